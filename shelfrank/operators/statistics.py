@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import round_statistic, total
-from shelfrank.operators.groups import per_key, top_per_group, union_all
+from shelfrank.operators.groups import per_key, top_per_group
 from shelfrank.schemas import CUSTOMER, PRODUCT, SKIN
 from shelfrank.sources.scratch import materialize
 

@@ -12,8 +12,8 @@ from shelfrank.operators import evaluation, leakage
 from shelfrank.operators.experiments import time_split_comparison
 from shelfrank.operators.factorization import model_lists
 from shelfrank.operators.popularity import baseline_lists
+from shelfrank.plans.inputs import read_holdout, run_training
 from shelfrank.plans.sql_parts import GAIN, RECALL, ROUNDED_METRICS, statement
-from shelfrank.plans.training import read_holdout, run_training
 from shelfrank.schemas import SKIN
 from shelfrank.settings import ListSettings
 from shelfrank.sources.scratch import scratch_folder

@@ -5,17 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.jobs import features
 from shelfrank.operators import interactions, reports, statistics
 from shelfrank.operators.skin_inference import infer_skin_types
+from shelfrank.plans.inputs import read_interactions
 from shelfrank.plans.sql_parts import exact_mean, statement
 from shelfrank.schemas import SKIN
 from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.tables import read_table
 
 
-def read_interactions(spark: SparkSession, tables: str) -> DataFrame:
-    """The interactions of the stored reviews, without the skin tone that no statistic uses."""
-    return interactions.build_interactions(read_table(spark, tables, "reviews").drop("skin_tone"))
-
-
 def build_features(spark: SparkSession, tables: str) -> DataFrame:
     """Run the feature job, and return the interactions that it stored."""
     stage = scratch_folder(spark)

@@ -2,28 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.concurrency import run_together
 from shelfrank.jobs import ingest
 from shelfrank.operators import audits, cleaning, reports
+from shelfrank.plans.inputs import restore_landing
 from shelfrank.plans.sql_parts import statement, to_date, to_double, to_int
-from shelfrank.sources.csv_files import CATALOG_NAME, replace_csv
 from shelfrank.sources.landing import unpack_files
 from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.shards import ShardScan, scan_shards
 from shelfrank.sources.tables import read_table, replace_table
 
 
-def restore_landing(spark: SparkSession, tables: str) -> str:
-    """A scratch folder with the archived `review_files` and, as CSV, the catalog export."""
-    landing = scratch_folder(spark)
-    run_together(
-        spark,
-        lambda: unpack_files(read_table(spark, tables, "review_files"), landing),
-        lambda: replace_csv(read_table(spark, tables, "raw_products"), landing, CATALOG_NAME),
-    )
-    return landing
-
-
 def _scan_archive(spark: SparkSession, tables: str) -> ShardScan:
     landing = scratch_folder(spark)
     unpack_files(read_table(spark, tables, "review_files"), landing)

@@ -11,9 +11,8 @@ from shelfrank.operators.factorization import fit_and_recommend
 from shelfrank.operators.interactions import reviewed_pairs
 from shelfrank.operators.reranking import rerank
 from shelfrank.operators.serving import unpack_lists
-from shelfrank.plans.features import read_interactions
+from shelfrank.plans.inputs import read_history, read_holdout, read_interactions
 from shelfrank.plans.sql_parts import neighbours_of, statement
-from shelfrank.plans.training import read_history, read_holdout
 from shelfrank.schemas import CUSTOMER, SKIN
 from shelfrank.settings import LIST_LENGTH, MIN_REVIEWS, POOL_SIZE, ListSettings
 from shelfrank.sources.scratch import materialize, scratch_folder

@@ -8,8 +8,8 @@ from shelfrank.jobs.features import build_features
 from shelfrank.operators import reports, statistics
 from shelfrank.operators.groups import HotGroups, stack
 from shelfrank.operators.interactions import latest_ratings, reviewed_pairs
-from shelfrank.plans.features import product_features, read_interactions
-from shelfrank.plans.loading import restore_landing
+from shelfrank.plans.features import product_features
+from shelfrank.plans.inputs import read_interactions, restore_landing
 from shelfrank.plans.sql_parts import exact_mean, statement
 from shelfrank.sources.csv_files import read_csv
 from shelfrank.sources.scratch import scratch_folder

@@ -68,6 +68,8 @@ neighbours AS (
     FROM cosines QUALIFY rank <= 10)"""
 
 
+RECOMMENDED = """ifnull(round(TRY_CAST(avg(is_recommended) AS DECIMAL(30, 12)), 3)::DOUBLE,
+                        avg(is_recommended))"""
 GAIN = "CASE WHEN hit_position > 0 THEN 1 / log2(hit_position + 1) ELSE 0 END"
 RECALL = "avg((hit_position > 0)::INT)"
 ROUNDED_METRICS = f"round_even({RECALL}, 4) AS recall_at_10, round_even(avg({GAIN}), 4) AS ndcg_at_10"
@@ -99,7 +101,7 @@ profiles AS (
 product_features AS (
     SELECT * FROM (
         SELECT product_id, count(*) AS n_reviews, {exact_mean("rating")} AS avg_rating,
-               {exact_mean("is_recommended")} AS pct_recommended
+               {RECOMMENDED} AS pct_recommended
         FROM interactions GROUP BY 1)
     LEFT JOIN products USING (product_id)),
 skin_stats AS (

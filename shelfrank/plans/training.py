@@ -8,28 +8,12 @@ from shelfrank.jobs.models import load_dictionaries, load_model
 from shelfrank.operators import experiments, splitting
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.indexing import IdDictionaries, both_sides
-from shelfrank.operators.interactions import RATING_COLUMNS, build_interactions, reviewed_pairs
+from shelfrank.operators.interactions import RATING_COLUMNS, reviewed_pairs
+from shelfrank.plans.inputs import read_history, read_holdout, run_training
 from shelfrank.plans.sql_parts import statement
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
 from shelfrank.sources.scratch import materialize, scratch_folder
-from shelfrank.sources.tables import read_table, replace_table
-
-
-def read_history(spark: SparkSession, tables: str) -> DataFrame:
-    return splitting.stored_history(read_table(spark, tables, "reviews"))
-
-
-def read_holdout(spark: SparkSession, tables: str) -> splitting.Holdout:
-    """The stored reviews with each regular customer's newest interaction held out."""
-    return splitting.Holdout.of_history(read_history(spark, tables))
-
-
-def run_training(spark: SparkSession, tables: str) -> tuple[str, str]:
-    """Stage the interactions and run the training job. Returns the stage and model folders."""
-    stage, model_folder = scratch_folder(spark), scratch_folder(spark)
-    replace_table(build_interactions(read_table(spark, tables, "reviews")), stage, "interactions")
-    training.train_model(spark, stage, model_folder)
-    return stage, model_folder
+from shelfrank.sources.tables import read_table
 
 
 def leave_last_out(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfrank.jobs.followers import PRODUCT_STATISTICS, Follower, product_stati
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.indexing import IdDictionaries, both_sides
 from shelfrank.operators.interactions import reviewed_pairs
-from shelfrank.plans.sql_parts import exact_mean, interactions_of, statement
+from shelfrank.plans.sql_parts import RECOMMENDED, exact_mean, interactions_of, statement
 from shelfrank.schemas import PAIR, PRODUCT
 from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.store import Store
@@ -60,7 +60,7 @@ def refresh_product_stats(spark: SparkSession, tables: str) -> DataFrame:
 REFRESH_PRODUCT_STATS_SQL = statement(
     f"""
 SELECT product_id, count(*) AS n_reviews, {exact_mean("rating")} AS avg_rating,
-       {exact_mean("is_recommended")} AS pct_recommended,
+       {RECOMMENDED} AS pct_recommended,
        count(*) FILTER (outcome = 'inserted') AS n_inserted,
        count(*) FILTER (outcome = 'updated') AS n_updated
 FROM merged GROUP BY 1""",

@@ -1,14 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime
-import inspect
 import math
 import os
-import pkgutil
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -17,7 +14,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfrank import plans
 from shelfrank.schemas import TABLES
 from shelfrank.settings import Limit
 
@@ -37,17 +33,6 @@ def sample_tables(scale: str = "sf0.001") -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def stated_queries() -> dict[str, tuple]:
-    """Every query that has a SQL statement, with that statement."""
-    found = {}
-    for info in pkgutil.iter_modules(plans.__path__):
-        module = import_module(f"{plans.__name__}.{info.name}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL"):
-                found[name] = (query, getattr(module, f"{name.upper()}_SQL"))
-    return found
-
-
 def day(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
 
