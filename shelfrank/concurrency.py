@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,12 @@ MAX_CONCURRENT_ACTIONS = 6
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions concurrently, so that one fills the cores that another leaves idle.
 
-    Results come back in the order given. The actions inherit the caller's job group and tags.
+    Results come back in the order given. The actions inherit the caller's job group, tags and
+    scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in started]

@@ -33,8 +33,9 @@ def count_overlaps(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cells(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
-    n_left, n_right = (pc.list_value_length(tiles[side]).fill_null(0).to_numpy() for side in ("left", "right"))
-    entries = pa.concat_arrays([pc.list_flatten(tiles[side]) for side in ("left", "right")])
+    sides = tiles["left"], tiles["right"]
+    n_left, n_right = (pc.list_value_length(side).fill_null(0).to_numpy() for side in sides)
+    entries = pa.concat_arrays([pc.list_flatten(side) for side in sides])
     item, day, rating = (entries.field(name).to_numpy() for name in ("item", "day", "rating"))
     item = item.astype(np.uint64)
 

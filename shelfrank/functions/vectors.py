@@ -1,19 +1,20 @@
 """Factor vectors as Spark expressions, Arrow columns and NumPy matrices."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Scores computed at a time: small enough to stay in the processor's cache while they are ranked.
 CELLS_PER_STEP = 1 << 18
 
 
-def dot_product(left: Column, right: Column, rank: int) -> Column:
-    """The double-precision dot product of two array columns, unrolled so that it is compiled."""
-    return sum(left[i].cast("double") * right[i] for i in range(rank))
+def vector_length(vector: Column | str) -> Column:
+    """The Euclidean length of an array column, in double precision."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -27,10 +28,29 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_struct_lists(sizes: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.Array:
+    """A column of lists of the given `sizes`, filled with consecutive values of the `fields`."""
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+
+
 def locate(id_lists: pa.Array, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every element of `id_lists`: the row of its list, and its position in `ids`."""
+    """For every element of `id_lists` that is in `ids`: its list's row, and its position there."""
     positions = pc.index_in(pc.list_flatten(id_lists), ids)
-    return pc.list_parent_indices(id_lists).to_numpy(), positions.to_numpy()
+    rows = pc.list_parent_indices(id_lists).filter(positions.is_valid())
+    return rows.to_numpy(), positions.drop_null().to_numpy()
+
+
+def larger_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `n_bytes`, for work that has a high cost per batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= n_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def score_steps(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -46,6 +66,8 @@ def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
     count = min(count, scores.shape[1])
     lowest_kept = np.partition(scores, -count, axis=1)[:, [-count]]
     kept = scores >= lowest_kept
+
+    # Where scores tie across the cut, give up the last of the tied columns.
     surplus = np.count_nonzero(kept, axis=1, keepdims=True) - count
     crowded = np.flatnonzero(surplus)
     tied = scores[crowded] == lowest_kept[crowded]

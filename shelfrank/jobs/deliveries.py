@@ -1,23 +1,25 @@
 """Jobs that apply one delivery to stored tables.
 
-Each makes a single commit, so a stopped job leaves the tables as they were and can be run again.
+Each is a single transaction, so a stopped job leaves the tables as they were and can be run again.
 Applying the same delivery twice changes no stored row.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfrank.concurrency import run_together
 from shelfrank.jobs.followers import Follower
 from shelfrank.operators import merging
-from shelfrank.operators.cleaning import clean_reviews, type_products
+from shelfrank.operators.cleaning import type_products
+from shelfrank.operators.groups import with_key_in
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.interactions import reviewed_pairs
 from shelfrank.operators.merging import Revision
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, PRODUCT_ATTRIBUTES, REVIEWS, TABLES
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.store import Changes, Store, Table
+from shelfrank.sources.store import Store, Table
 
 INTERACTIONS = Table("interactions", TABLES["interactions"], key=(CUSTOMER,))
 CATALOG = Table("products", TABLES["products"], key=(PRODUCT,))
@@ -25,50 +27,55 @@ CUSTOMER_IDS = Table("customer_ids", TABLES["customer_ids"], append=True)
 PRODUCT_IDS = Table("product_ids", TABLES["product_ids"], append=True)
 
 
-def merge_reviews(store: Store, reviews: DataFrame, followers: Sequence[Follower] = ()) -> DataFrame:
+def merge_reviews(
+    store: Store, reviews: DataFrame, followers: Sequence[Follower] = ()
+) -> DataFrame:
     """Upsert a stored table of clean reviews into the interactions, and update the `followers`.
 
     Returns the `outcome` for every pair of the delivery's customers.
     """
-    revision = merging.revise_interactions(store.read(INTERACTIONS), reviews)
-    store.commit(revision_changes(store, revision, followers))
+    with store.transaction():
+        revision = write_reviews(store, reviews, followers)
     return merging.outcomes(revision.before, revision.after, PAIR, REVIEWS.names)
 
 
-def revision_changes(store: Store, revision: Revision, followers: Sequence[Follower]) -> Changes:
-    """What has to be committed for a revision of the interactions."""
-    changes = {INTERACTIONS: revision.after}
-    for follower in followers:
-        changes |= follower(store, revision)
-    return changes
+def write_reviews(store: Store, reviews: DataFrame, followers: Sequence[Follower]) -> Revision:
+    """The writes of `merge_reviews`. Other customers' rows are scanned but never rewritten."""
+    before = store.read(INTERACTIONS)
+    if not store.is_empty:
+        before = materialize(with_key_in(before, CUSTOMER, reviews))
+    after = store.write(INTERACTIONS, merging.merge_interactions(before, reviews))
+    revision = Revision(before, after)
+    run_together(store.spark, *(partial(follow, store, revision) for follow in followers))
+    return revision
 
 
 def upsert_catalog(store: Store, export: DataFrame) -> DataFrame:
-    """Replace or insert the export's products, keep the others, and return the former's `outcome`."""
+    """Replace or insert an export's products, and return their `outcome`. The others stay."""
     before = store.read(CATALOG)
-    exported = materialize(merging.one_row_per_product(type_products(export)))
-    store.commit({CATALOG: exported})
+    with store.transaction():
+        exported = store.write(CATALOG, merging.one_row_per_product(type_products(export)))
     return merging.outcomes(before, exported, [PRODUCT], PRODUCT_ATTRIBUTES.names)
 
 
-def append_entries(store: Store, ids: IdDictionaries) -> None:
-    """Append entries to both stored dictionaries."""
-    store.commit({CUSTOMER_IDS: ids.customers, PRODUCT_IDS: ids.products})
-
-
 def stored_ids(store: Store) -> IdDictionaries:
     return IdDictionaries(store.read(CUSTOMER_IDS), store.read(PRODUCT_IDS))
 
 
-def extend_dictionaries(store: Store, records: DataFrame) -> IdDictionaries:
-    """Give the new ids in delivered records the next free indices, and return those entries."""
-    known = stored_ids(store)
-    pairs = materialize(reviewed_pairs(clean_reviews(records)))
-    customers, products = run_together(
-        store.spark,
-        lambda: merging.index_new_ids(known.customers, pairs, CUSTOMER),
-        lambda: merging.index_new_ids(known.products, pairs, PRODUCT),
-    )
-    added = IdDictionaries(customers, products)
-    append_entries(store, added)
-    return added
+def extend_dictionaries(store: Store, reviews: DataFrame) -> IdDictionaries:
+    """Give the new ids among clean reviews the next free indices, and return those entries.
+
+    In an empty store, this makes the same dictionaries as the training job.
+    """
+    pairs = materialize(reviewed_pairs(reviews))
+
+    def extend(table: Table, key: str) -> DataFrame:
+        return store.write(table, merging.index_new_ids(store.read(table), pairs, key))
+
+    with store.transaction():
+        customers, products = run_together(
+            store.spark,
+            lambda: extend(CUSTOMER_IDS, CUSTOMER),
+            lambda: extend(PRODUCT_IDS, PRODUCT),
+        )
+    return IdDictionaries(customers, products)

@@ -22,11 +22,13 @@ def evaluate_methods(
     report_folder: str,
     lists: ListSettings = ListSettings(),
 ) -> Findings:
-    """Score all three methods on the stored `test` table, and replace the report of the results."""
+    """Score all three methods on the stored `test` table, and replace the report of results."""
     holdout = Holdout.of_tables(read_table(spark, stage, "train"), read_table(spark, stage, "test"))
     model, ids = load_model(spark, model_folder), load_dictionaries(spark, model_folder)
     baselines, personal = run_together(
-        spark, lambda: baseline_lists(holdout, lists), lambda: model_lists(model, holdout, lists, ids)
+        spark,
+        lambda: baseline_lists(holdout, lists),
+        lambda: model_lists(model, holdout, lists, ids),
     )
     results = compare_methods(holdout.test, baselines | {FACTOR_MODEL: personal}, lists.length)
     return write_reports({RESULTS: results.drop("n_customers")}, report_folder)

@@ -5,30 +5,40 @@ from pyspark.sql import SparkSession
 from shelfrank.concurrency import run_together
 from shelfrank.jobs.findings import Findings, store_findings
 from shelfrank.operators import reports, statistics
-from shelfrank.operators.interactions import build_interactions, customer_profiles
+from shelfrank.operators.interactions import build_interactions
 from shelfrank.schemas import SKIN
 from shelfrank.sources.tables import read_table, replace_table
 
 
 def build_features(spark: SparkSession, source: str, stage: str) -> Findings:
-    """Replace `interactions`, `product_features` and `product_skin_stats`, and describe them.
-
-    `source` holds the tables `reviews` and `products`, and may be the same folder as `stage`.
-    """
-    reviews, products = (read_table(spark, source, name) for name in ("reviews", "products"))
-    interactions = replace_table(build_interactions(reviews), stage, "interactions")
-    features = statistics.product_features(interactions, products)
-    by_skin_type = statistics.skin_type_stats(interactions)
-    _, ranked = run_together(
-        spark,
-        lambda: replace_table(features, stage, "product_features"),
-        lambda: replace_table(statistics.rank_within_skin_type(by_skin_type), stage, "product_skin_stats"),
-    )
-    customers = customer_profiles(interactions)
+    """Run `store_features`, and report how much data there is and for whom."""
+    store_features(spark, source, stage)
+    interactions = read_table(spark, stage, "interactions")
+    ranked = read_table(spark, stage, "product_skin_stats")
+    products = read_table(spark, source, "products")
     findings = {
         "corpus_counts": statistics.corpus_counts(interactions),
-        "customers_per_activity": reports.value_counts(customers, "reviews_per_customer"),
+        "customers_per_activity": reports.activity_counts(interactions),
         "interactions_per_skin_type": reports.value_counts(interactions, SKIN),
         "skin_type_leaders": reports.skin_type_leaders(ranked, products),
     }
     return store_findings(findings, stage)
+
+
+def store_features(spark: SparkSession, source: str, stage: str) -> None:
+    """Replace the stage tables `interactions`, `product_features` and `product_skin_stats`.
+
+    `source` holds the tables `reviews` and `products`, and may be the same folder as `stage`.
+    """
+    reviews, products = (read_table(spark, source, name) for name in ("reviews", "products"))
+    interactions = replace_table(build_interactions(reviews), stage, "interactions")
+
+    def store_product_features() -> None:
+        features = statistics.product_features(interactions, products)
+        replace_table(features, stage, "product_features")
+
+    def store_skin_type_stats() -> None:
+        ranked = statistics.rank_within_skin_type(statistics.skin_type_stats(interactions))
+        replace_table(ranked, stage, "product_skin_stats")
+
+    run_together(spark, store_product_features, store_skin_type_stats)

@@ -7,6 +7,7 @@ and adds what they count for now, so no follower reads the other customers' inte
 from collections.abc import Callable
 
 from shelfrank.functions.measures import review_month
+from shelfrank.operators.groups import with_key_in
 from shelfrank.operators.merging import (
     Revision,
     revise_tally,
@@ -27,10 +28,10 @@ from shelfrank.schemas import (
     TEXT,
     schema,
 )
-from shelfrank.sources.scratch import materialize
-from shelfrank.sources.store import Changes, Store, Table
+from shelfrank.sources.store import Store, Table
 
-Follower = Callable[[Store, Revision], Changes]
+# Writes, within the transaction of a revision, the tables that depend on the interactions.
+Follower = Callable[[Store, Revision], None]
 
 PRODUCT_TALLY = Table(
     "product_tally",
@@ -46,27 +47,25 @@ SKIN_TYPE_TALLY = Table(
 SKIN_TYPE_RANKING = Table("top_products_by_skin_type", TABLES["product_skin_stats"])
 
 
-def product_statistics(store: Store, revision: Revision) -> Changes:
+def product_statistics(store: Store, revision: Revision) -> None:
     """Review count and means of the products that the revision touches."""
-    touched = materialize(revision.after.select(PRODUCT).distinct())
-    stored = store.read(PRODUCT_TALLY).join(touched, PRODUCT, "left_semi")
-    tally = materialize(revise_tally(stored, revision, PRODUCT, "rating", "is_recommended"))
+    touched = with_key_in(store.read(PRODUCT_TALLY), PRODUCT, revision.after)
+    revised = revise_tally(touched, revision, PRODUCT, "rating", "is_recommended")
+    per_product = store.write(PRODUCT_TALLY, revised).groupBy(PRODUCT)
     recommended = tallied_mean("is_recommended").alias("pct_recommended")
-    statistics = tally.groupBy(PRODUCT).agg(*tallied_volume_and_rating(), recommended)
-    return {PRODUCT_TALLY: tally, PRODUCT_STATISTICS: statistics}
+    store.write(PRODUCT_STATISTICS, per_product.agg(*tallied_volume_and_rating(), recommended))
 
 
-def monthly_report(store: Store, revision: Revision) -> Changes:
+def monthly_report(store: Store, revision: Revision) -> None:
     """Volume and mean rating per month. A pair that is reviewed again leaves its old month."""
-    tally = materialize(revise_tally(store.read(MONTH_TALLY), revision, review_month(), "rating"))
-    report = tally.groupBy("month").agg(*tallied_volume_and_rating())
-    return {MONTH_TALLY: tally, MONTHLY_REPORT: report}
+    revised = revise_tally(store.read(MONTH_TALLY), revision, review_month(), "rating")
+    per_month = store.write(MONTH_TALLY, revised).groupBy("month")
+    store.write(MONTHLY_REPORT, per_month.agg(*tallied_volume_and_rating()))
 
 
-def skin_type_ranking(store: Store, revision: Revision) -> Changes:
+def skin_type_ranking(store: Store, revision: Revision) -> None:
     """Each skin type's most reviewed products. A customer whose type changes moves all rows."""
-    tally = revise_tally(store.read(SKIN_TYPE_TALLY), revision, SKIN, PRODUCT, "rating")
-    tally = materialize(tally.dropna(subset=SKIN))
+    revised = revise_tally(store.read(SKIN_TYPE_TALLY), revision, SKIN, PRODUCT, "rating")
+    tally = store.write(SKIN_TYPE_TALLY, revised.dropna(subset=SKIN))
     stats = tally.groupBy(SKIN, PRODUCT).agg(*tallied_volume_and_rating())
-    ranking = top_within_skin_type(stats, TOP_PRODUCTS_PER_SKIN_TYPE)
-    return {SKIN_TYPE_TALLY: tally, SKIN_TYPE_RANKING: ranking}
+    store.write(SKIN_TYPE_RANKING, top_within_skin_type(stats, TOP_PRODUCTS_PER_SKIN_TYPE))

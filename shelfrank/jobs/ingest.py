@@ -21,10 +21,11 @@ def ingest_files(
     # The raw records are counted as they pass, so the files are parsed only once.
     raw = Observation()
     records = shards.records.observe(raw, F.count("*").alias("rows"))
+    export = read_catalog_export(spark, landing)
     reviews, products = run_together(
         spark,
         lambda: replace_table(clean_reviews(records), stage, "reviews"),
-        lambda: replace_table(type_products(read_catalog_export(spark, landing)), stage, "products"),
+        lambda: replace_table(type_products(export), stage, "products"),
     )
     row_counts = reviews.agg(
         F.lit(raw.get["rows"]).cast("long").alias("raw_review_rows"),

@@ -15,22 +15,27 @@ from shelfrank.sources.tables import read_table, replace_table
 
 
 def save_model(model: FactorModel, settings: ModelSettings, folder: str) -> None:
+    """Replace both tables of vectors, in single precision, and note the settings beside them."""
     spark = model.products.sparkSession
+    customers = single_precision(model.customers, CUSTOMER)
+    products = single_precision(model.products, PRODUCT)
     run_together(
         spark,
-        lambda: replace_table(single_precision(model.customers, CUSTOMER), folder, "customer_factors"),
-        lambda: replace_table(single_precision(model.products, PRODUCT), folder, "product_factors"),
+        lambda: replace_table(customers, folder, "customer_factors"),
+        lambda: replace_table(products, folder, "product_factors"),
     )
     write_text(spark, f"{folder}/settings.json", json.dumps(asdict(settings)))
 
 
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
+    """Scans of the saved vectors. They are keyed by id, so scoring needs no dictionary."""
     return FactorModel(
         read_table(spark, folder, "customer_factors"), read_table(spark, folder, "product_factors")
     )
 
 
 def save_dictionaries(ids: IdDictionaries, folder: str) -> None:
+    """Keep the indices with the model, since the stored `train` and `test` tables use them."""
     replace_table(ids.customers, folder, "customer_ids")
     replace_table(ids.products, folder, "product_ids")
 

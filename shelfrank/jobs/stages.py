@@ -24,6 +24,7 @@ from shelfrank.schemas import SHARD_COLUMNS
 from shelfrank.settings import MIN_REVIEWS, ListSettings, ModelSettings
 from shelfrank.sources.csv_files import csv_path, read_csv
 from shelfrank.sources.folders import exists, list_files, read_text, write_text
+from shelfrank.sources.scratch import scratch_scope
 from shelfrank.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -108,7 +109,9 @@ def run_stages(spark: SparkSession, run: Run, only: str | None = None) -> dict[s
     With `only`, just that stage runs, finished or not. The stages that feed it must be finished.
     """
     if only is None:
-        return {name: _run(spark, run, name) for name in STAGES if not is_finished(spark, run, name)}
+        # Each stage is checked only after those before it have run.
+        unfinished = (name for name in STAGES if not is_finished(spark, run, name))
+        return {name: _run(spark, run, name) for name in unfinished}
     for name, stage in STAGES.items():
         if set(stage.writes) & set(STAGES[only].reads) and not is_finished(spark, run, name):
             raise RuntimeError(f"{only} needs {name} to be finished with the same settings")
@@ -145,7 +148,8 @@ def output_counts(spark: SparkSession, run: Run) -> DataFrame:
 def _run(spark: SparkSession, run: Run, name: str) -> Findings:
     log.info("running %s", name)
     given = _given(spark, run, name)
-    findings = STAGES[name].job(spark, *STAGES[name].arguments(run))
+    with scratch_scope(spark):
+        findings = STAGES[name].job(spark, *STAGES[name].arguments(run))
     write_text(spark, _receipt_path(run, name), given + _made(spark, run, name))
     return findings or {}
 

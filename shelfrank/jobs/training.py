@@ -7,14 +7,14 @@ from shelfrank.concurrency import run_together
 from shelfrank.jobs.models import save_dictionaries, save_model
 from shelfrank.operators.alternation import alternation
 from shelfrank.operators.factorization import FactorModel, fit_model, fold_in, single_precision
-from shelfrank.operators.groups import union_all
+from shelfrank.operators.groups import union_all, with_key_in
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.interactions import latest_ratings
 from shelfrank.operators.solving import solved_schema
 from shelfrank.operators.splitting import Holdout, history_of_interactions
-from shelfrank.schemas import CUSTOMER, INT, PAIR, PRODUCT, TEXT, schema
+from shelfrank.schemas import CUSTOMER, INT, PRODUCT, TEXT, schema
 from shelfrank.settings import MIN_REVIEWS, ModelSettings
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.store import Store, Table
 from shelfrank.sources.tables import read_table, replace_table
 
@@ -33,7 +33,9 @@ def train_model(
     """Split the stored `interactions` into `train` and `test`, and fit and save the model."""
     interactions = read_table(spark, stage, "interactions")
     ids, history = run_together(
-        spark, lambda: IdDictionaries.fit(interactions), lambda: history_of_interactions(interactions)
+        spark,
+        lambda: IdDictionaries.fit(interactions),
+        lambda: history_of_interactions(interactions),
     )
     holdout = Holdout.of_history(materialize(ids.encode(history)), min_reviews)
     model, *_ = run_together(
@@ -42,6 +44,7 @@ def train_model(
         lambda: replace_table(holdout.train, stage, "train"),
         lambda: replace_table(holdout.test, stage, "test"),
     )
+    # The old model is left alone until the new one is complete.
     run_together(
         spark,
         lambda: save_model(model, settings, model_folder),
@@ -61,7 +64,7 @@ def fold_in_customers(
     The vectors are stored as `customer_factors` in `folder`, and returned in double precision.
     """
     delivered = materialize(delivered)
-    earlier = reviews.join(delivered.select(CUSTOMER), CUSTOMER, "left_semi")
+    earlier = with_key_in(reviews, CUSTOMER, delivered)
     ratings = materialize(latest_ratings(earlier.unionByName(delivered)))
     vectors = materialize(fold_in(ratings, products, settings))
     replace_table(single_precision(vectors, CUSTOMER), folder, "customer_factors")
@@ -79,15 +82,12 @@ def refresh_model(
     spark, progress_folder = reviews.sparkSession, f"{folder}/progress"
     progress = Store(spark, progress_folder)
     if progress.is_empty:
-        liked = materialize(latest_ratings(reviews).where(F.col("rating") > 0).select(*PAIR, "rating"))
-        start = F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank))
-        rated = liked.select(PRODUCT).distinct().join(products, PRODUCT, "left")
-        first = rated.withColumns({"features": start, "loss": F.lit(None)})
-        progress.commit({RATINGS: liked, PRODUCT_VECTORS: first})
+        _store_starting_point(progress, reviews, products, settings.rank)
 
     steps = alternation(progress.read(RATINGS), progress.read(PRODUCT_VECTORS), settings)
     while progress.version < settings.iterations:
-        progress.commit({PRODUCT_VECTORS: steps.next_products(progress.read(PRODUCT_VECTORS))})
+        with scratch_scope(spark), progress.transaction():
+            progress.write(PRODUCT_VECTORS, steps.next_products(progress.read(PRODUCT_VECTORS)))
 
     after = [
         Store(spark, progress_folder, iteration).read(PRODUCT_VECTORS)
@@ -99,3 +99,14 @@ def refresh_model(
         for iteration, vectors in enumerate(after[1:], start=1)
     )
     return losses.groupBy("iteration").agg(F.sum("loss").alias("loss")).orderBy("iteration")
+
+
+def _store_starting_point(
+    progress: Store, reviews: DataFrame, products: DataFrame, rank: int
+) -> None:
+    """The positive ratings, and each of their products' stored vector, or zeros."""
+    start = F.coalesce("features", F.array_repeat(F.lit(0.0), rank))
+    with progress.transaction():
+        liked = progress.write(RATINGS, latest_ratings(reviews).where(F.col("rating") > 0))
+        rated = liked.select(PRODUCT).distinct().join(products, PRODUCT, "left")
+        progress.write(PRODUCT_VECTORS, rated.withColumns({"features": start, "loss": F.lit(None)}))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.least_squares import rating_sums, solve_runs, sums_width
-from shelfrank.functions.vectors import locate, to_lists, to_matrix
+from shelfrank.functions.vectors import larger_batches, locate, to_lists, to_matrix
 from shelfrank.operators.solving import solve_from_sums, solve_side, sums_batch, sums_schema
 from shelfrank.schemas import CUSTOMER, PRODUCT
 from shelfrank.settings import BLOCK_VECTORS, ModelSettings, task_count
 from shelfrank.sources.scratch import materialize
 
 # Every task sends one row of sums per product, so it should digest this many ratings for each.
-MIN_RATINGS_PER_SUM = 40
+MIN_RATINGS_PER_SUM = 20
+# Updating those sums costs as much for a small batch as for a large one: about 150,000 ratings.
+BATCH_BYTES = 2 << 20
 
 
 class JoinedAlternation:
@@ -62,7 +65,8 @@ class BroadcastAlternation:
         shared, model = self._share(products), self.model
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, vectors in _solve_customers(batches, shared.value, model):
+            for batch in batches:
+                vectors = _solve_customers(batch, shared.value, model).vectors
                 yield pa.record_batch({CUSTOMER: batch[CUSTOMER], "features": to_lists(vectors)})
 
         return self.histories.mapInArrow(run, f"{CUSTOMER} string, features array<double>")
@@ -75,12 +79,11 @@ class BroadcastAlternation:
             ids = shared.value[PRODUCT].combine_chunks()
             sums = np.zeros((len(ids), sums_width(model.rank)))
             gram = np.zeros((model.rank, model.rank))
-            for batch, vectors in _solve_customers(batches, shared.value, model):
-                writers, positions = locate(batch["products"], ids)
-                ratings = pc.list_flatten(batch["ratings"]).to_numpy()
+            for batch in larger_batches(batches, BATCH_BYTES):
+                vectors, writers, positions, ratings = _solve_customers(batch, shared.value, model)
                 order = np.argsort(positions, kind="stable")
-                rated, sizes = np.unique(positions, return_counts=True)
-                sums[rated] += rating_sums(sizes, vectors[writers[order]], ratings[order], model)
+                sizes = np.bincount(positions, minlength=len(ids))
+                sums += rating_sums(sizes, vectors[writers[order]], ratings[order], model)
                 gram += vectors.T @ vectors
             # Each product's row carries this task's part of the customers' Gram matrix along.
             triangle = gram[np.triu_indices(model.rank)]
@@ -96,18 +99,24 @@ class BroadcastAlternation:
         return self.spark.sparkContext.broadcast(products.select(PRODUCT, "features").toArrow())
 
 
+class _Solved(NamedTuple):
+    """A vector per customer; and per rating, its customer's row, product's position and value."""
+
+    vectors: np.ndarray
+    writers: np.ndarray
+    positions: np.ndarray
+    ratings: np.ndarray
+
+
 def _solve_customers(
-    histories: Iterator[pa.RecordBatch], products: pa.Table, model: ModelSettings
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    if not products.num_rows:
-        return
-    ids, matrix = products[PRODUCT].combine_chunks(), to_matrix(products["features"])
-    gram = matrix.T @ matrix
-    for batch in histories:
-        _, positions = locate(batch["products"], ids)
-        sizes = pc.list_value_length(batch["ratings"]).to_numpy()
-        ratings = pc.list_flatten(batch["ratings"]).to_numpy()
-        yield batch, solve_runs(sizes, matrix[positions], ratings, gram, model)
+    histories: pa.RecordBatch, products: pa.Table, model: ModelSettings
+) -> _Solved:
+    matrix = to_matrix(products["features"])
+    writers, positions = locate(histories["products"], products[PRODUCT].combine_chunks())
+    ratings = pc.list_flatten(histories["ratings"]).to_numpy()
+    sizes = np.bincount(writers, minlength=len(histories))
+    vectors = solve_runs(sizes, matrix[positions], ratings, matrix.T @ matrix, model)
+    return _Solved(vectors, writers, positions, ratings)
 
 
 def alternation(

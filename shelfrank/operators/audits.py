@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import total
-from shelfrank.operators.groups import stack
-from shelfrank.schemas import PAIR, PRODUCT, REVIEWS
+from shelfrank.operators.groups import per_key, stack, union_all
+from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, REVIEWS
 from shelfrank.settings import SKIN_TYPES
 
 
@@ -32,41 +32,37 @@ def catalog_keys(export: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def review_faults(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per kind of fault in stored reviews, with how often it occurs.
+    """One row per kind of fault in stored reviews, with how often it occurs."""
+    repeats = per_key(reviews, CUSTOMER, lambda rows, _: _repeats_per_pair(rows))
+    counts = union_all([_odd_values_per_product(reviews, products), repeats]).drop(*PAIR)
+    found = counts.select([total(name).alias(name) for name in counts.columns])
+    checks = found.unpivot("n_rows", None, "check_name", "n_found")
+    return checks.select("check_name", "n_found", "n_rows")
 
-    One scan is folded to distinct rows, then to pairs and then to products, so that only one row
-    per product is looked up in the catalog.
-    """
-    copies = F.col("count")
-    bad_values = {
-        "rating_out_of_range": ~F.col("rating").between(1, 5),
-        "flag_not_binary": ~F.col("is_recommended").isin(0.0, 1.0),
-        "unknown_skin_type": ~F.col("skin_type").isin(*SKIN_TYPES),
-    }
-    # Both name a row of the pair's newest day, the one its highest and the other its lowest.
-    day = F.unix_date("review_date")
-    content = F.struct("rating", "is_recommended", "skin_type", "skin_tone").alias("content")
-    highest, lowest = F.max(F.struct(day, content)), F.min(F.struct(-day, content))
-    pairs = (
-        reviews.groupBy(REVIEWS.names)
-        .count()
-        .groupBy(PAIR)
-        .agg(
-            F.sum(copies).alias("n_rows"),
-            *(F.sum(F.when(is_bad, copies)).alias(name) for name, is_bad in bad_values.items()),
-            F.sum(copies - 1).alias("exact_repeat"),
-            (F.sum(copies) - 1).alias("repeated_pair"),
-            (highest["content"] != lowest["content"]).cast("long").alias("same_day_conflict"),
-        )
+
+def _odd_values_per_product(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    per_product = reviews.groupBy(PRODUCT).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(~F.col("rating").between(1, 5)).alias("rating_out_of_range"),
+        F.count_if(~F.col("is_recommended").isin(0.0, 1.0)).alias("flag_not_binary"),
+        F.count_if(~F.col("skin_type").isin(*SKIN_TYPES)).alias("unknown_skin_type"),
     )
-    counts = pairs.columns[len(PAIR) :]
     listed = products.select(PRODUCT, F.lit(True).alias("is_listed")).distinct()
-    per_product = (
-        pairs.groupBy(PRODUCT)
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .join(listed, PRODUCT, "left")
+    return (
+        per_product.join(listed, PRODUCT, "left")
         .withColumn("uncatalogued_product", F.when(F.isnull("is_listed"), F.col("n_rows")))
+        .drop("is_listed")
+    )
+
+
+def _repeats_per_pair(reviews: DataFrame) -> DataFrame:
+    """Fold equal rows into versions, versions into days and days into pairs."""
+    versions = reviews.groupBy(REVIEWS.names).count()
+    days = versions.groupBy(*PAIR, "review_date").agg(
+        F.sum("count").alias("n_copies"), F.count("*").alias("n_versions")
+    )
+    return days.groupBy(PAIR).agg(
+        (F.sum("n_copies") - F.sum("n_versions")).alias("exact_repeat"),
+        (F.sum("n_copies") - 1).alias("repeated_pair"),
+        (F.max_by("n_versions", "review_date") > 1).cast("long").alias("same_day_conflict"),
     )
-    found = per_product.select([total(name).alias(name) for name in [*counts, "uncatalogued_product"]])
-    checks = found.unpivot("n_rows", None, "check_name", "n_found")
-    return checks.select("check_name", "n_found", "n_rows")

@@ -13,8 +13,9 @@ from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
 from shelfrank.settings import BLOCK_VECTORS, task_count
 from shelfrank.sources.scratch import materialize
 
+Batches = Iterable[pa.RecordBatch]
 # Takes batches of customers in id order and one non-empty block of products in tie-break order.
-Kernel = Callable[[Iterable[pa.RecordBatch], pa.RecordBatch], Iterator[pa.RecordBatch]]
+Kernel = Callable[[Batches, pa.RecordBatch], Batches]
 
 
 class ProductBlocks:
@@ -57,12 +58,12 @@ class ProductBlocks:
     ) -> DataFrame:
         shared = self.spark.sparkContext.broadcast(_one_batch(self.products.toArrow(), self.order))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Batches) -> Iterator[pa.RecordBatch]:
             for block in shared.value:
                 yield from kernel(batches, block)
 
         if seen is not None:
-            customers = customers.join(self._seen_lists(seen).drop("block"), CUSTOMER, "left")
+            customers = customers.join(self._seen_lists(seen, []), CUSTOMER, "left")
         return customers.sortWithinPartitions(CUSTOMER).mapInArrow(run, schema)
 
     def _by_tiles(
@@ -81,18 +82,17 @@ class ProductBlocks:
             return pa.Table.from_batches(found, arrow_schema)
 
         tile = ["shard", "block"]
+        own_block = _bucket([PRODUCT], self.count).alias("block")
         left = customers.withColumn("block", _each_of(self.count))
         if seen is not None:
-            left = left.join(self._seen_lists(seen), [CUSTOMER, "block"], "left")
-        right = self.products.withColumn("block", _bucket([PRODUCT], self.count))
-        right = right.withColumn("shard", _each_of(n_shards))
+            left = left.join(self._seen_lists(seen, [own_block]), [CUSTOMER, "block"], "left")
+        right = self.products.select("*", own_block, _each_of(n_shards).alias("shard"))
         left, right = (side.repartition(task_count(self.spark), *tile) for side in (left, right))
         return left.groupBy(tile).cogroup(right.groupBy(tile)).applyInArrow(run, schema)
 
-    def _seen_lists(self, seen: DataFrame) -> DataFrame:
+    def _seen_lists(self, seen: DataFrame, block: list[Column]) -> DataFrame:
         known = seen.select(PAIR).join(self.products.select(PRODUCT), PRODUCT, "left_semi")
-        block = _bucket([PRODUCT], self.count) if self.count > 1 else F.lit(0)
-        return known.groupBy(CUSTOMER, block.alias("block")).agg(F.collect_set(PRODUCT).alias("seen"))
+        return known.groupBy(CUSTOMER, *block).agg(F.collect_set(PRODUCT).alias("seen"))
 
 
 def _one_batch(table: pa.Table, order: str) -> list[pa.RecordBatch]:

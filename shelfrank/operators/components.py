@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.groups import skew_joinable
 from shelfrank.sources.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links)))
     return links
 
 
@@ -26,7 +27,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     smallest = F.least(F.min("root"), "node").alias("smallest")
-    return links.join(materialize(links.groupBy("node").agg(smallest)), "node")
+    return links.join(skew_joinable(links.groupBy("node").agg(smallest)), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -43,5 +44,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    around = _both_ways(links).groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("low"))
-    return around.where((F.col("n") > 1) & (F.col("low") < F.col("node"))).isEmpty()
+    is_unsettled = (F.count("*") > 1) & (F.min("root") < F.col("node"))
+    nodes = _both_ways(links).groupBy("node").agg(is_unsettled.alias("is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

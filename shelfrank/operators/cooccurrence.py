@@ -5,15 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import run_together
+from shelfrank.functions.measures import SIMILARITY_DECIMALS
 from shelfrank.functions.overlaps import count_overlaps
 from shelfrank.operators.components import smallest_connected
-from shelfrank.operators.groups import Groups, hot_keys, per_key, top_per_group, union_all
+from shelfrank.operators.groups import (
+    Groups,
+    hot_keys,
+    per_key,
+    skew_joinable,
+    top_per_group,
+    union_all,
+)
 from shelfrank.operators.indexing import index_ids
+from shelfrank.operators.lists import best_lists
 from shelfrank.schemas import CUSTOMER, INT, LONG, PAIR, PRODUCT, schema
 from shelfrank.settings import BASKET_PRODUCTS, LIST_LENGTH, task_count
 from shelfrank.sources.scratch import materialize
 
-SIMILARITY_DECIMALS = 6
 # Two products are variants if they share this many reviews, and this share of the smaller one's.
 MIN_SHARED_REVIEWS = 3
 MIN_SHARED_FRACTION = 0.5
@@ -32,8 +41,11 @@ def product_overlaps(interactions: DataFrame, alike_in: Sequence[str] = ()) -> D
     This is a sparse matrix product in tiles. Tasks sum their tiles before the shuffle, so rows
     grow with the number of distinct product pairs and not with the number of customers.
     """
-    index = index_ids(interactions, PRODUCT)
-    tiles = _tiles(interactions, index, alike_in).repartition(task_count(interactions.sparkSession))
+    spark = interactions.sparkSession
+    index, hot = run_together(
+        spark, lambda: index_ids(interactions, PRODUCT), lambda: hot_keys(interactions, CUSTOMER)
+    )
+    tiles = _tiles(interactions.join(index, PRODUCT), alike_in, hot).repartition(task_count(spark))
     cells = schema(item_a=INT, item_b=INT, **dict.fromkeys(COUNTS, LONG))
     overlaps = (
         tiles.mapInArrow(count_overlaps, cells)
@@ -46,7 +58,7 @@ def product_overlaps(interactions: DataFrame, alike_in: Sequence[str] = ()) -> D
     return overlaps.select("product_a", "product_b", *COUNTS, "n_a", "n_b")
 
 
-def _tiles(interactions: DataFrame, index: DataFrame, alike_in: Sequence[str]) -> DataFrame:
+def _tiles(interactions: DataFrame, alike_in: Sequence[str], hot: list[str]) -> DataFrame:
     """Cut each customer's products into pieces of bounded size, and pair up the pieces.
 
     Nearly every customer is one piece and one tile. The tiles of a heavy one spread over tasks.
@@ -67,10 +79,10 @@ def _tiles(interactions: DataFrame, index: DataFrame, alike_in: Sequence[str]) -
         grouped = sized.groupBy(*basket, piece.alias("piece"), (n_pieces > 1).alias("is_cut"))
         return grouped.agg(F.collect_list("entry").alias("left"))
 
-    entries = interactions.join(index, PRODUCT).select(*basket, entry.alias("entry"))
-    pieces = materialize(per_key(entries, CUSTOMER, cut, hot=hot_keys(interactions, CUSTOMER)))
+    entries = interactions.select(*basket, entry.alias("entry"))
+    pieces = materialize(per_key(entries, CUSTOMER, cut, hot, is_costly=True))
     of_heavy = pieces.where("is_cut")
-    earlier = of_heavy.select(*basket, F.col("piece").alias("partner"), F.col("left").alias("right"))
+    earlier = of_heavy.withColumnsRenamed({"piece": "partner", "left": "right"})
     across = (
         of_heavy.where(F.col("piece") > 0)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("piece") - 1)))
@@ -103,20 +115,26 @@ def neighbours(pairs: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
 
 
 def lists_from_neighbours(seen: DataFrame, near: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """Each customer's best unseen products by their summed similarity to the `seen` ones."""
-    votes = seen.join(near, PRODUCT).select(CUSTOMER, F.col("neighbour_id").alias(PRODUCT), "similarity")
-    # The seen products join in without a similarity, which vetoes them within the same shuffle.
-    scores = (
-        union_all([votes, seen.select(PAIR)])
-        .groupBy(PAIR)
-        .agg(
-            F.round(F.sum("similarity"), SIMILARITY_DECIMALS).alias("score"),
-            F.bool_and(F.isnotnull("similarity")).alias("is_new"),
+    """Each customer's best unseen products by their summed similarity to the `seen` ones.
+
+    `near` is the stored result of `neighbours`.
+    """
+    # Every product also votes for itself, without a similarity, which vetoes it as a candidate.
+    vetoes = near.where(F.col("rank") == 1).select(PRODUCT, F.col(PRODUCT).alias("neighbour_id"))
+    votes = union_all([near.select(PRODUCT, "neighbour_id", "similarity"), vetoes])
+
+    def count_votes(rows: DataFrame, _: Groups) -> DataFrame:
+        candidates = (
+            rows.join(votes, PRODUCT)
+            .groupBy(CUSTOMER, F.col("neighbour_id").alias(PRODUCT))
+            .agg(
+                F.round(F.sum("similarity"), SIMILARITY_DECIMALS).alias("score"),
+                F.bool_and(F.isnotnull("similarity")).alias("is_new"),
+            )
         )
-        .where("is_new")
-    )
-    ranked = top_per_group(scores, [CUSTOMER], [F.desc("score"), PRODUCT], length)
-    return ranked.select(CUSTOMER, "rank", PRODUCT, "score")
+        return best_lists(candidates.where("is_new"), length)
+
+    return per_key(seen.select(PAIR), CUSTOMER, count_votes, is_costly=True)
 
 
 def product_families(interactions: DataFrame) -> DataFrame:
@@ -130,11 +148,14 @@ def product_families(interactions: DataFrame) -> DataFrame:
         (shared >= MIN_SHARED_REVIEWS) & (shared >= MIN_SHARED_FRACTION * F.least("n_a", "n_b"))
     )
     linked = smallest_connected(links.select("product_a", "product_b")).toDF(PRODUCT, "family_id")
-    members = interactions.join(linked, PRODUCT, "left").select(
-        *PAIR, F.coalesce("family_id", PRODUCT).alias("family_id")
-    )
-    sizes = members.groupBy("family_id").agg(
-        F.count_distinct(PRODUCT).alias("n_products"), F.count_distinct(CUSTOMER).alias("n_customers")
+    families = materialize(
+        interactions.select(PRODUCT)
+        .distinct()
+        .join(linked, PRODUCT, "left")
+        .withColumn("family_id", F.coalesce("family_id", PRODUCT))
     )
-    products = members.select(PRODUCT, "family_id").distinct()
-    return products.join(materialize(sizes), "family_id").select(PRODUCT, *sizes.columns)
+    sizes = families.groupBy("family_id").agg(F.count("*").alias("n_products"))
+    members = interactions.join(families, PRODUCT)
+    reach = members.groupBy("family_id").agg(F.count_distinct(CUSTOMER).alias("n_customers"))
+    totals = skew_joinable(sizes.join(reach, "family_id"))
+    return families.join(totals, "family_id").select(PRODUCT, *totals.columns)

@@ -1,7 +1,7 @@
 """Judging recommendation lists against held-out reviews.
 
-Lists are rows of customer, `rank` and product. Every measure starts from the test rows, so a
-customer without a list is a miss and stays in the denominator.
+Every measure starts from the test rows, so a customer without a list is a miss and stays in the
+denominator.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,100 +13,97 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import discounted_gain, round_metric, total
 from shelfrank.operators.groups import stack
-from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
+from shelfrank.operators.lists import list_entries
+from shelfrank.schemas import CUSTOMER, LIST, PAIR, PRODUCT
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.scratch import materialize
 
 CUTOFFS = (1, 5, 10, 20, 50, 100)
 DIFFERENCE = "Difference"
 
+# Each method's lists, by the name under which reports show it.
+Methods = dict[str, DataFrame]
+
 
 def metric_names(length: int = LIST_LENGTH) -> tuple[str, str]:
     return f"recall_at_{length}", f"ndcg_at_{length}"
 
 
-def hit_positions(test: DataFrame, lists: DataFrame, name: str = "hit_position") -> DataFrame:
-    """The test rows, each with its product's rank in the customer's list, or 0 if it is absent."""
-    ranks = lists.select(*PAIR, F.col("rank").cast("long").alias(name))
-    return test.join(ranks, PAIR, "left").fillna(0, name)
-
+def hit_positions(test: DataFrame, lists: DataFrame) -> DataFrame:
+    """The test rows with their customer's `list_length`, and the product's `hit_position` in it.
 
-def list_outcomes(test: DataFrame, lists: DataFrame) -> DataFrame:
-    """Per test row: the length of the customer's list, the hit position and its gain."""
-    entries = lists.select(CUSTOMER, "rank", F.col(PRODUCT).alias("listed"))
-    position = F.max(F.when(F.col("listed") == F.col(PRODUCT), F.col("rank")).otherwise(0))
+    Positions count from 1. A product that is not listed has position 0 and no `gain`.
+    """
+    listed = lists.select(CUSTOMER, F.col(LIST)[PRODUCT].alias("listed"))
     return (
-        test.join(entries, CUSTOMER, "left")
-        .groupBy(PAIR)
-        .agg(
-            F.count("rank").cast("int").alias("list_length"),
-            position.cast("long").alias("hit_position"),
-            discounted_gain(position).alias("gain"),
-        )
+        test.join(listed, CUSTOMER, "left")
+        .withColumn("list_length", F.zeroifnull(F.array_size("listed")))
+        .withColumn("hit_position", F.zeroifnull(F.array_position("listed", F.col(PRODUCT))))
+        .withColumn("gain", discounted_gain(F.col("hit_position")))
+        .drop("listed")
     )
 
 
-def per_customer_values(position: Column) -> list[Column]:
-    """A customer's recall and NDCG when they have one held-out product, at this position."""
-    return [(position > 0).cast("double"), discounted_gain(position)]
+def _hit() -> Column:
+    return (F.col("hit_position") > 0).cast("double")
 
 
-def mean_metrics(length: int = LIST_LENGTH, rounded: bool = True) -> list[Column]:
-    """Recall and NDCG as aggregates over one `hit_position` per customer."""
-    means = map(F.avg, per_customer_values(F.col("hit_position")))
-    return [
-        (round_metric(mean) if rounded else mean).alias(name)
-        for mean, name in zip(means, metric_names(length))
-    ]
-
-
-def list_quality(test: DataFrame, lists: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """One row with `n_customers`, recall and NDCG, for any number of test products per customer."""
-    position = F.col("hit_position")
-    per_customer = (
+def _per_customer(test: DataFrame, lists: DataFrame, length: int) -> DataFrame:
+    """Each test customer's `recall` and `ndcg`, for any number of test products."""
+    found = (
         hit_positions(test, lists)
         .groupBy(CUSTOMER)
         .agg(
-            F.avg((position > 0).cast("double")).alias("recall"),
-            F.sum(discounted_gain(position)).alias("gain"),
+            F.avg(_hit()).alias("recall"),
+            F.sum("gain").alias("gain"),
             F.least(F.count("*"), F.lit(length)).alias("n_reachable"),
+            F.max("list_length").alias("list_length"),
         )
     )
     best_gain = F.aggregate(
         F.sequence(F.lit(1), "n_reachable"), F.lit(0.0), lambda sum_, at: sum_ + discounted_gain(at)
     )
+    return found.withColumn("ndcg", F.col("gain") / best_gain)
+
+
+def list_quality(test: DataFrame, lists: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """One row with `n_customers`, how many of them have a list, and their mean recall and NDCG."""
     recall, ndcg = metric_names(length)
-    return per_customer.agg(
+    return _per_customer(test, lists, length).agg(
         F.count("*").alias("n_customers"),
+        F.count_if(F.col("list_length") > 0).alias("n_with_list"),
         round_metric(F.avg("recall")).alias(recall),
-        round_metric(F.avg(F.col("gain") / best_gain)).alias(ndcg),
+        round_metric(F.avg("ndcg")).alias(ndcg),
     )
 
 
 def per_method(
-    measure: Callable[[DataFrame, DataFrame], DataFrame], test: DataFrame, lists: dict[str, DataFrame]
+    measure: Callable[[DataFrame, DataFrame], DataFrame], test: DataFrame, methods: Methods
 ) -> DataFrame:
     """A measure of the test rows and one method's lists, taken for every `method`."""
-    return stack("method", {name: measure(test, own) for name, own in lists.items()})
+    return stack("method", {name: measure(test, lists) for name, lists in methods.items()})
 
 
-def compare_methods(
-    test: DataFrame, lists: dict[str, DataFrame], length: int = LIST_LENGTH
-) -> DataFrame:
-    """`list_quality` for every method, in the order given."""
-    rows = per_method(partial(list_quality, length=length), test, lists)
-    return rows.coalesce(1).sortWithinPartitions(F.array_position(F.lit(list(lists)), F.col("method")))
+def compare_methods(test: DataFrame, methods: Methods, length: int = LIST_LENGTH) -> DataFrame:
+    """One row per method, in the order given, with `n_customers`, recall and NDCG."""
+    rows = per_method(partial(list_quality, length=length), test, methods).drop("n_with_list")
+    return rows.orderBy(F.array_position(F.lit(list(methods)), F.col("method")))
 
 
 def quality_by_slice(test: DataFrame, lists: DataFrame, slices: list[str]) -> DataFrame:
-    """Customers, hits and unrounded metrics per combination of the test rows' `slices` columns."""
+    """Customers, hits and unrounded metrics per combination of the test rows' `slices` columns.
+
+    Like the measures below, this takes one test row per customer.
+    """
+    recall, ndcg = metric_names()
     return (
         hit_positions(test, lists)
         .groupBy(slices)
         .agg(
             F.count("*").alias("n_customers"),
             F.count_if(F.col("hit_position") > 0).alias("n_hits"),
-            *mean_metrics(rounded=False),
+            F.avg(_hit()).alias(recall),
+            F.avg("gain").alias(ndcg),
         )
     )
 
@@ -116,27 +113,26 @@ def quality_by_cutoff(
 ) -> DataFrame:
     """Hits and unrounded metrics if lists were cut at each `k`, from one pass over long lists."""
 
-    def at(k: int) -> Column:
-        position = F.when(F.col("hit_position") <= k, F.col("hit_position")).otherwise(0)
-        recall, ndcg = map(F.avg, per_customer_values(position))
-        n_hits = F.count_if(position > 0).alias("n_hits")
-        return F.struct(F.lit(k).alias("k"), n_hits, recall.alias("recall"), ndcg.alias("ndcg"))
+    def cut_at(k: int) -> Column:
+        is_hit = F.col("hit_position").between(1, k)
+        return F.struct(
+            F.lit(k).alias("k"),
+            F.count_if(is_hit).alias("n_hits"),
+            F.avg(is_hit.cast("double")).alias("recall"),
+            F.avg(F.when(is_hit, F.col("gain")).otherwise(0.0)).alias("ndcg"),
+        )
 
-    per_cutoff = F.array([at(k) for k in cutoffs]).alias("per_cutoff")
+    per_cutoff = F.array([cut_at(k) for k in cutoffs]).alias("per_cutoff")
     return hit_positions(test, long_lists).agg(per_cutoff).select(F.inline("per_cutoff"))
 
 
-def confidence_intervals(
-    test: DataFrame, lists: dict[str, DataFrame], confidence: float = 0.95
-) -> DataFrame:
+def confidence_intervals(test: DataFrame, methods: Methods, confidence: float = 0.95) -> DataFrame:
     """Intervals for two methods' metrics, and for the second's paired difference from the first.
 
     Under resampling of customers, the standard error of a mean is exactly the values' population
     deviation over the root of their number. So the normal bootstrap interval takes one pass and
     no random draws.
     """
-    (first, first_lists), (second, second_lists) = lists.items()
-    paired = hit_positions(hit_positions(test, first_lists, "first"), second_lists, "second")
     z = NormalDist().inv_cdf((1 + confidence) / 2)
 
     def interval(method: str, metric: str, value: Column) -> Column:
@@ -150,32 +146,38 @@ def confidence_intervals(
             (mean + margin).alias("ci_high"),
         )
 
-    values = (per_customer_values(F.col(position)) for position in ("first", "second"))
-    intervals = [
-        interval(method, metric, value)
-        for metric, one, other in zip(metric_names(), *values)
-        for method, value in ((first, one), (second, other), (DIFFERENCE, other - one))
-    ]
+    (first, first_lists), (second, second_lists) = methods.items()
+    recall, ndcg = metric_names()
+    values = F.struct(_hit().alias(recall), F.col("gain").alias(ndcg))
+    paired = hit_positions(test.select(PAIR), first_lists).select(*PAIR, values.alias("first"))
+    paired = hit_positions(paired, second_lists).select("first", values.alias("second"))
+
+    intervals = []
+    for metric in (recall, ndcg):
+        one, other = F.col("first")[metric], F.col("second")[metric]
+        compared = {first: one, second: other, DIFFERENCE: other - one}
+        intervals += [interval(method, metric, value) for method, value in compared.items()]
     return paired.agg(F.array(intervals).alias("intervals")).select(F.inline("intervals"))
 
 
 def coverage(
     train: DataFrame,
     test: DataFrame,
-    lists: dict[str, DataFrame],
+    methods: Methods,
     catalog: DataFrame,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Per method: how often lists run short, how much of the range they show, and how popular it is.
+    """Per method: how often lists run short, how much of the range they show, and its popularity.
 
     Ranks have no gaps, so a list exists if it has a rank 1 and is full if it has a rank `length`.
     One count per method and product is therefore enough for all measures.
     """
-    entries = stack("method", {name: own.select(PRODUCT, "rank") for name, own in lists.items()})
+    entries = {name: list_entries(own).select(PRODUCT, "rank") for name, own in methods.items()}
     shown = materialize(
-        entries.groupBy("method", PRODUCT)
+        stack("method", entries)
+        .groupBy("method", PRODUCT)
         .agg(
-            F.count("*").alias("n_entries"),
+            F.count("*").cast("double").alias("n_entries"),
             F.count_if(F.col("rank") == 1).alias("n_first"),
             F.count_if(F.col("rank") == length).alias("n_last"),
         )
@@ -184,13 +186,14 @@ def coverage(
         .fillna(0)
     )
     n_customers, n_catalog = (rows.agg(F.count("*")).scalar() for rows in (test, catalog))
+    n_entries = F.col("n_entries")
     measures = [
         (n_customers - total("n_first")).alias("n_without_list"),
         (total("n_first") - total("n_last")).alias("n_short"),
         F.count("*").alias("n_products"),
         F.try_divide(total("n_listed"), n_catalog).alias("catalog_coverage"),
-        (F.sum(F.col("n_train").cast("double") * F.col("n_entries")) / F.sum("n_entries")).alias(
-            "avg_popularity"
-        ),
+        (F.sum(F.col("n_train") * n_entries) / F.sum(n_entries)).alias("avg_popularity"),
     ]
-    return stack("method", {name: shown.where(F.col("method") == name).agg(*measures) for name in lists})
+    # One aggregate per method gives a row also to a method that lists nothing.
+    rows = {name: shown.where(F.col("method") == name).agg(*measures) for name in methods}
+    return stack("method", rows)

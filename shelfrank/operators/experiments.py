@@ -49,7 +49,8 @@ def tune(
             *metric_names(lists.length),
         )
 
-    results = run_together(history.sparkSession, *(partial(try_out, one) for one in grid.values()))
+    trials = (partial(try_out, settings) for settings in grid.values())
+    results = run_together(history.sparkSession, *trials)
     table = materialize(stack("setting", dict(zip(grid, results))))
     _, ndcg = metric_names(lists.length)
     place = F.array_position(F.lit(list(grid)), F.col("setting"))
@@ -72,10 +73,11 @@ def low_star_variants(
     ids = IdDictionaries.fit(holdout.rows)
     encoded = materialize(ids.encode(holdout.train))
     pleased = replace(holdout, test=holdout.test.where(~is_low))
+    signed_rating = F.when(is_low, -F.abs(rating.cast("long"))).otherwise(rating)
     variants = {
         "as_is": encoded,
         "drop_low": encoded.where(~is_low),
-        "low_as_dislike": encoded.withColumn("rating", F.when(is_low, -F.abs(rating)).otherwise(rating)),
+        "low_as_dislike": encoded.withColumn("rating", signed_rating),
     }
 
     def try_out(train: DataFrame) -> DataFrame:
@@ -87,7 +89,8 @@ def low_star_variants(
             *metric_names(lists.length),
         )
 
-    results = run_together(encoded.sparkSession, *(partial(try_out, one) for one in variants.values()))
+    trials = (partial(try_out, train) for train in variants.values())
+    results = run_together(encoded.sparkSession, *trials)
     return stack("variant", dict(zip(variants, results)))
 
 

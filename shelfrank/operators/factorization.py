@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
 from shelfrank.operators.alternation import alternation
-from shelfrank.operators.groups import hot_keys
+from shelfrank.operators.groups import hot_keys, with_key_in
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.solving import solve_side
@@ -22,9 +22,10 @@ from shelfrank.sources.scratch import materialize, shared_folder
 # The name under which reports show the model.
 FACTOR_MODEL = "ALS"
 
-# MLlib gets a block per core while each holds this many ratings, and more blocks beyond the second.
+# MLlib gets a block per core while that leaves each block between these numbers of ratings.
 MIN_BLOCK_RATINGS = 20_000
 MAX_BLOCK_RATINGS = 5_000_000
+MIN_IDS_PER_FACTOR = 3
 CHECKPOINT_INTERVAL = 5
 
 
@@ -50,13 +51,14 @@ def fit_model(train: DataFrame, ids: IdDictionaries, settings: ModelSettings) ->
     """
     spark = train.sparkSession
     ratings = train.select(*PAIR, "rating")
-    (n_ratings, *n_ids), *hot = run_together(
+    liked_ids = [F.approx_count_distinct(F.when(F.col("rating") > 0, F.col(key))) for key in PAIR]
+    (n_ratings, n_ids), hot_customers, hot_products = run_together(
         spark,
-        ratings.agg(F.count("*"), *map(F.approx_count_distinct, PAIR)).first,
+        ratings.agg(F.count("*"), F.least(*liked_ids)).first,
         lambda: hot_keys(ratings, CUSTOMER),
         lambda: hot_keys(ratings, PRODUCT),
     )
-    if any(hot) or min(n_ids) < 3 * settings.rank:
+    if hot_customers or hot_products or n_ids < MIN_IDS_PER_FACTOR * settings.rank:
         fitted = _fit_by_alternation(ratings, settings)
     else:
         fitted = _fit_with_mllib(train, ids, n_ratings, settings)
@@ -114,7 +116,8 @@ def fold_in(ratings: DataFrame, products: DataFrame, settings: ModelSettings) ->
 
     Only positive ratings of products with a vector count; a customer without any gets no row.
     """
-    return solve_side(ratings.where(F.col("rating") > 0), products, CUSTOMER, settings).drop("loss")
+    liked = ratings.where(F.col("rating") > 0)
+    return solve_side(liked, products, CUSTOMER, settings).drop("loss")
 
 
 def model_lists(
@@ -128,7 +131,7 @@ def model_lists(
     With `ids`, scores have the vectors' own single precision and ties go to the product with the
     smaller index. Without, scores are doubles and ties go to the smaller product id.
     """
-    customers = model.customers.join(holdout.test.select(CUSTOMER), CUSTOMER, "left_semi")
+    customers = with_key_in(model.customers, CUSTOMER, holdout.test)
     if ids is None:
         return best_products(customers, model.products, lists, holdout.seen)
     indexed = model.products.join(ids.products, PRODUCT)
@@ -137,7 +140,9 @@ def model_lists(
 
 
 def fit_and_recommend(
-    holdout: Holdout, settings: ModelSettings = ModelSettings(), lists: ListSettings = ListSettings()
+    holdout: Holdout,
+    settings: ModelSettings = ModelSettings(),
+    lists: ListSettings = ListSettings(),
 ) -> DataFrame:
     """Index both sides of the split, fit on the training rows and list for the test customers."""
     ids = IdDictionaries.fit(holdout.rows)

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.settings import GROUP_ROWS
+from shelfrank.settings import GROUP_ROWS, task_count
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -75,17 +75,20 @@ def per_key(
     key: str,
     step: Callable[[DataFrame, Groups], DataFrame],
     hot: list | None = None,
+    is_costly: bool = False,
 ) -> DataFrame:
     """Apply `step`, which treats every non-null `key` on its own, to all rows.
 
     Ordinary keys are shuffled once, after which no window or aggregate that includes `key` needs
-    another shuffle. Pass `hot` if the hot keys are known from a table that is cheaper to probe.
+    another shuffle. Pass `hot` if the hot keys are known from a table that is cheaper to probe. A
+    step that `is_costly` per row gets all tasks, where Spark would go by the size of its input.
     """
     hot = hot_keys(rows, key) if hot is None else hot
+    partitioning = [task_count(rows.sparkSession), key] if is_costly else [key]
     if not hot:
-        return step(rows.repartition(key), OrdinaryGroups(key))
+        return step(rows.repartition(*partitioning), OrdinaryGroups(key))
     is_hot = F.col(key).isin(hot)
-    ordinary = step(rows.where(~is_hot).repartition(key), OrdinaryGroups(key))
+    ordinary = step(rows.where(~is_hot).repartition(*partitioning), OrdinaryGroups(key))
     return ordinary.unionByName(step(rows.where(is_hot), HotGroups(key)))
 
 
@@ -133,6 +136,20 @@ def best_per_group(rows: DataFrame, keys: list[str], order: Order) -> DataFrame:
     return top_per_group(rows, keys, order, 1, "place").drop("place")
 
 
+def skew_joinable(totals: DataFrame) -> DataFrame:
+    """Prepare one row per key for a join with rows among which a key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate that is already partitioned by the join key would not, so this makes Spark forget it.
+    """
+    return totals.coalesce(task_count(totals.sparkSession))
+
+
+def with_key_in(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """The rows whose `key` occurs in `others`. A hot key on either side is harmless."""
+    return rows.join(skew_joinable(others.select(key).distinct()), key, "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -1,15 +1,34 @@
-"""From reviews to interactions: one row per customer and product, with customer features."""
+"""From reviews to interactions: one row per customer and product, with customer features.
+
+Each function that takes `reviews` shuffles them once, by customer, and leaves its result
+partitioned that way for the next step.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import activity_bucket
-from shelfrank.operators.groups import Groups, best_per_group, per_key
+from shelfrank.operators.groups import Groups, best_per_group, per_key, skew_joinable
 from shelfrank.schemas import CUSTOMER, PAIR, SKIN
 from shelfrank.sources.scratch import materialize
 
 RATING_COLUMNS = [*PAIR, "rating", "review_date"]
 
+# Which of a pair's reviews is kept: the newest, and on one day the first by the other columns.
+REVIEW_PREFERENCE = {
+    "review_date": F.desc,
+    "rating": F.desc,
+    "is_recommended": F.desc_nulls_last,
+    "skin_type": F.asc_nulls_last,
+    "skin_tone": F.asc_nulls_last,
+}
+
+
+def keep_latest(rows: DataFrame) -> DataFrame:
+    """The step of `latest_reviews`, for use within a larger step of `per_key`."""
+    order = [first(name) for name, first in REVIEW_PREFERENCE.items() if name in rows.columns]
+    return best_per_group(rows, PAIR, order)
+
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """Each customer's newest review of each product.
@@ -17,15 +36,7 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     Same-day ties are settled by the remaining review columns, with null always losing, so the
     result does not depend on row order. Columns that `reviews` lacks play no part.
     """
-    preference = {
-        "review_date": F.desc,
-        "rating": F.desc,
-        "is_recommended": F.desc_nulls_last,
-        "skin_type": F.asc_nulls_last,
-        "skin_tone": F.asc_nulls_last,
-    }
-    order = [first(name) for name, first in preference.items() if name in reviews.columns]
-    return best_per_group(reviews, PAIR, order)
+    return per_key(reviews, CUSTOMER, lambda rows, _: keep_latest(rows))
 
 
 def latest_ratings(reviews: DataFrame) -> DataFrame:
@@ -35,7 +46,7 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
 
 def reviewed_pairs(reviews: DataFrame) -> DataFrame:
     """The distinct pairs of customer and product."""
-    return reviews.select(PAIR).distinct()
+    return per_key(reviews.select(PAIR), CUSTOMER, lambda rows, _: rows.distinct())
 
 
 def add_customer_features(interactions: DataFrame, customers: Groups) -> DataFrame:
@@ -53,11 +64,11 @@ def add_customer_features(interactions: DataFrame, customers: Groups) -> DataFra
 
 def build_interactions(reviews: DataFrame) -> DataFrame:
     """The latest reviews with their customer features."""
-    return per_key(
-        reviews,
-        CUSTOMER,
-        lambda rows, customers: add_customer_features(latest_reviews(rows), customers),
-    )
+
+    def step(rows: DataFrame, customers: Groups) -> DataFrame:
+        return add_customer_features(keep_latest(rows), customers)
+
+    return per_key(reviews, CUSTOMER, step)
 
 
 def customer_profiles(interactions: DataFrame) -> DataFrame:
@@ -70,14 +81,14 @@ def features_as_of(reviews: DataFrame) -> DataFrame:
     """Each interaction with the customer features known from strictly earlier days."""
 
     def look_back(rows: DataFrame, customers: Groups) -> DataFrame:
-        interactions = latest_reviews(rows).select(*PAIR, "review_date", "skin_type")
+        interactions = keep_latest(rows).select(*PAIR, "review_date", "skin_type")
         if not customers.are_hot:
             return _add_prior_features(interactions.withColumn("count", F.lit(1)))
         # Counted per day and skin type, a hot customer's history is no longer than the calendar.
         day = [CUSTOMER, "review_date"]
         interactions = materialize(interactions)
         days = _add_prior_features(interactions.groupBy(*day, "skin_type").count())
-        return interactions.join(materialize(days.drop("skin_type").distinct()), day)
+        return interactions.join(skew_joinable(days.drop("skin_type").distinct()), day)
 
     return per_key(reviews, CUSTOMER, look_back).select(
         *PAIR,

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.groups import Groups, per_key, top_per_group
-from shelfrank.operators.interactions import add_customer_features, latest_reviews
+from shelfrank.operators.interactions import add_customer_features, keep_latest
+from shelfrank.operators.lists import entries_by_rank
 from shelfrank.operators.splitting import Holdout, add_recency
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
 from shelfrank.settings import MIN_REVIEWS, ListSettings
@@ -12,14 +13,14 @@ from shelfrank.sources.scratch import materialize
 
 
 def holdout_leaks(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
-    """Per test customer, what training knows that was unknown when the held-out review was written.
+    """Per test customer, what training knows that was unknown when the test review was written.
 
     That is the customer's own rows of the same day, everybody's rows of later days, those of them
     for the same product, and whether the held-out review decided the customer's skin type.
     """
 
     def step(rows: DataFrame, customers: Groups) -> DataFrame:
-        history = add_recency(add_customer_features(latest_reviews(rows), customers), customers)
+        history = add_recency(add_customer_features(keep_latest(rows), customers), customers)
         older_votes = F.when(F.col("recency") > 1, F.col("skin_type"))
         return customers.add_totals(history, type_before=F.mode(older_votes, deterministic=True))
 
@@ -32,12 +33,13 @@ def holdout_leaks(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFra
     )
     holdout = Holdout.of_history(materialize(history), min_reviews)
     same_day = holdout.seen.groupBy(CUSTOMER, "review_date").agg(F.count("*").alias("n_same_day"))
+    leaks = ["n_same_day", "n_later", "n_later_same_product", "skin_type_changed"]
     return (
-        holdout.test.join(materialize(_later_rows(holdout, [], "n_later")), "review_date")
-        .join(materialize(_later_rows(holdout, [PRODUCT], "n_later_same_product")), [PRODUCT, "review_date"])
+        holdout.test.join(_later_rows(holdout, [], "n_later"), "review_date")
+        .join(_later_rows(holdout, [PRODUCT], "n_later_same_product"), [PRODUCT, "review_date"])
         .join(same_day, [CUSTOMER, "review_date"], "left")
         .fillna(0, "n_same_day")
-        .select(*PAIR, "review_date", "n_same_day", "n_later", "n_later_same_product", "skin_type_changed")
+        .select(*PAIR, "review_date", *leaks)
     )
 
 
@@ -57,7 +59,9 @@ def monthly_backtest(reviews: DataFrame, lists: ListSettings = ListSettings()) -
     pool rank, less the products ahead of it that the customer already had, is within the length.
     """
     first_month = F.trunc(F.min("review_date"), "month").alias("month")
-    events = materialize(reviews.groupBy(PAIR).agg(first_month))
+    events = materialize(
+        per_key(reviews, CUSTOMER, lambda rows, _: rows.groupBy(PAIR).agg(first_month))
+    )
     counts = materialize(events.groupBy(PRODUCT, "month").count())
     pools = materialize(_monthly_pools(counts, lists.pool_size))
 
@@ -99,5 +103,5 @@ def _monthly_pools(counts: DataFrame, size: int) -> DataFrame:
     standing = contenders.withColumn("calendar", calendar).select(
         PRODUCT, "score", F.explode(in_force).alias("month")
     )
-    ranked = F.sort_array(F.collect_list(F.struct("rank", PRODUCT)))[PRODUCT]
-    return top_per_group(standing, ["month"], best_first, size).groupBy("month").agg(ranked.alias("pool"))
+    ranked = top_per_group(standing, ["month"], best_first, size)
+    return ranked.groupBy("month").agg(entries_by_rank()[PRODUCT].alias("pool"))

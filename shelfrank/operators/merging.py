@@ -9,8 +9,7 @@ from shelfrank.functions.measures import round_statistic
 from shelfrank.operators.groups import best_per_group, union_all
 from shelfrank.operators.indexing import index_ids
 from shelfrank.operators.interactions import build_interactions
-from shelfrank.schemas import CUSTOMER, PRODUCT, REVIEWS
-from shelfrank.sources.scratch import materialize
+from shelfrank.schemas import PRODUCT, REVIEWS
 
 
 @dataclass(frozen=True)
@@ -21,15 +20,14 @@ class Revision:
     after: DataFrame
 
 
-def revise_interactions(interactions: DataFrame, delivered: DataFrame) -> Revision:
-    """Rebuild the interactions of the customers in a stored delivery of clean reviews.
+def merge_interactions(interactions: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The interactions of some customers after a delivery of clean reviews from them.
 
     The newest review of a pair wins whenever it arrives, so merging is repeatable and the order
-    of deliveries does not matter. Other customers' rows are scanned but never rewritten.
+    of deliveries does not matter.
     """
-    before = materialize(interactions.join(delivered.select(CUSTOMER), CUSTOMER, "left_semi"))
-    reviews = union_all(rows.select(REVIEWS.names) for rows in (before, delivered))
-    return Revision(before, materialize(build_interactions(reviews)))
+    reviews = union_all(rows.select(REVIEWS.names) for rows in (interactions, delivered))
+    return build_interactions(reviews)
 
 
 def outcomes(before: DataFrame, after: DataFrame, key: list[str], compared: list[str]) -> DataFrame:

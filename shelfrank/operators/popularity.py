@@ -8,10 +8,11 @@ which nobody has one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.groups import top_per_group
+from shelfrank.operators.groups import top_per_group, union_all
+from shelfrank.operators.lists import entries_by_rank
 from shelfrank.operators.splitting import Holdout
-from shelfrank.schemas import CUSTOMER, PRODUCT, SKIN
-from shelfrank.settings import POOL_SIZE, ListSettings
+from shelfrank.schemas import CUSTOMER, LIST, PRODUCT, SKIN
+from shelfrank.settings import LIST_LENGTH, POOL_SIZE, ListSettings
 from shelfrank.sources.scratch import materialize
 
 # The names under which reports show the baselines.
@@ -19,6 +20,16 @@ OVERALL = "Most popular overall"
 BY_SKIN_TYPE = "Most popular for skin type"
 
 
+def popularity(interactions: DataFrame) -> DataFrame:
+    """Each product's number of interactions, as `score`, per skin type and, under null, overall."""
+    own_and_overall = F.explode(F.array_distinct(F.array(SKIN, F.lit(None))))
+    return (
+        interactions.select(own_and_overall.alias(SKIN), PRODUCT)
+        .groupBy(SKIN, PRODUCT)
+        .agg(F.count("*").alias("score"))
+    )
+
+
 def popularity_pools(
     interactions: DataFrame, size: int = POOL_SIZE, break_ties_by: DataFrame | None = None
 ) -> DataFrame:
@@ -26,16 +37,10 @@ def popularity_pools(
 
     Ties go to the product with more rows in `break_ties_by`, if given, then to the smaller id.
     """
-    own_and_overall = F.explode(F.array_distinct(F.array(SKIN, F.lit(None))))
-    scores = (
-        interactions.select(own_and_overall.alias(SKIN), PRODUCT)
-        .groupBy(SKIN, PRODUCT)
-        .agg(F.count("*").alias("score"))
-    )
-    order = [F.desc("score"), PRODUCT]
+    scores, order = popularity(interactions), [F.desc("score"), PRODUCT]
     if break_ties_by is not None:
         scores = scores.join(break_ties_by.groupBy(PRODUCT).count(), PRODUCT)
-        order.insert(1, F.desc("count"))
+        order = [F.desc("score"), F.desc("count"), PRODUCT]
     return top_per_group(scores, [SKIN], order, size).select(SKIN, "rank", PRODUCT, "score")
 
 
@@ -44,33 +49,35 @@ def training_pools(holdout: Holdout, size: int = POOL_SIZE) -> DataFrame:
     return popularity_pools(holdout.train, size, break_ties_by=holdout.rows)
 
 
+def store_pools(pools: DataFrame) -> DataFrame:
+    """Pools as one row each. They are stored so that Spark knows their size when it joins them."""
+    per_type = pools.groupBy(F.col(SKIN).alias("pool_type"))
+    return materialize(per_type.agg(entries_by_rank().alias("pool")))
+
+
 def lists_from_pools(
-    customers: DataFrame, seen: DataFrame, pools: DataFrame, lists: ListSettings = ListSettings()
+    customers: DataFrame, seen: DataFrame, stored_pools: DataFrame, length: int = LIST_LENGTH
 ) -> DataFrame:
     """For each of `customers`, the first products of their skin type's pool that are not `seen`.
 
-    Customers are never paired with whole pools. Each is reduced to the pool ranks that they have
-    reviewed, at most `pool_size` numbers however much they write, and only the first free ranks
-    become rows. A pool is not refilled, so a heavy customer may get a short list or none.
+    A customer never becomes a row per candidate. They are reduced to the places in their pool that
+    they have reviewed, at most a pool's worth of numbers however much they write, and their list is
+    the first free places. A pool is not refilled, so a heavy customer may get a short list or none.
     """
-    pools = pools.select(F.col(SKIN).alias("pool"), F.col("rank").alias("slot"), PRODUCT, "score")
-    own_pool = F.col(SKIN).eqNullSafe(F.col("pool"))
-    taken = seen.join(pools, PRODUCT).where(own_pool).select(CUSTOMER, SKIN, "slot")
-    # No pool has a slot 0, so it can mark who is to be served.
-    wanted = customers.select(CUSTOMER, SKIN, F.lit(0).alias("slot"))
-    served = (
-        wanted.unionByName(taken)
+    is_own_pool = F.col(SKIN).eqNullSafe(F.col("pool_type"))
+    places = stored_pools.select("pool_type", F.posexplode("pool.product_id").alias("at", PRODUCT))
+    reviewed = seen.join(places, PRODUCT).where(is_own_pool).select(CUSTOMER, SKIN, "at")
+    taken = (
+        union_all([reviewed, customers.select(CUSTOMER, SKIN)])
         .groupBy(CUSTOMER, SKIN)
-        .agg(F.collect_set("slot").alias("taken"))
-        .where(F.array_contains("taken", 0))
+        .agg(F.collect_set("at").alias("taken"))
     )
-    leading = F.sequence(F.lit(1), F.size("taken") + lists.length)
-    free = F.slice(F.array_except(leading, "taken"), 1, lists.length)
+    within_reach = F.sequence(F.lit(0), F.least(F.size("taken") + length, F.size("pool")) - 1)
+    free = F.slice(F.array_except(within_reach, "taken"), 1, length)
     return (
-        served.select(CUSTOMER, SKIN, F.posexplode(free).alias("position", "slot"))
-        .join(pools, "slot")
-        .where(own_pool)
-        .select(CUSTOMER, SKIN, (F.col("position") + 1).alias("rank"), PRODUCT, "score")
+        taken.join(stored_pools, is_own_pool)
+        .where(F.size("taken") < F.size("pool"))
+        .select(CUSTOMER, SKIN, F.transform(free, lambda at: F.col("pool")[at]).alias(LIST))
     )
 
 
@@ -78,12 +85,10 @@ def baseline_lists(
     holdout: Holdout, lists: ListSettings = ListSettings(), pools: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """Both baselines' lists for the test customers, by name, from `training_pools` by default."""
-    pools = materialize(training_pools(holdout, lists.pool_size) if pools is None else pools)
-
-    def untyped(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SKIN, F.lit(None).cast("string"))
-
+    stored = store_pools(training_pools(holdout, lists.pool_size) if pools is None else pools)
+    own_type = holdout.test, holdout.seen
+    no_type = (rows.withColumn(SKIN, F.lit(None).cast("string")) for rows in own_type)
     return {
-        OVERALL: lists_from_pools(untyped(holdout.test), untyped(holdout.seen), pools, lists),
-        BY_SKIN_TYPE: lists_from_pools(holdout.test, holdout.seen, pools, lists),
+        OVERALL: lists_from_pools(*no_type, stored, lists.length).drop(SKIN),
+        BY_SKIN_TYPE: lists_from_pools(*own_type, stored, lists.length),
     }

@@ -40,6 +40,12 @@ def customer_activity(interactions: DataFrame) -> DataFrame:
     )
 
 
+def activity_counts(interactions: DataFrame) -> DataFrame:
+    """The `count` of customers per activity bucket, the fullest bucket first."""
+    buckets = customer_activity(interactions).withColumnRenamed("n_customers", "count")
+    return buckets.orderBy(F.desc("count"), "reviews_per_customer").drop("sort_order")
+
+
 def product_summary(features: DataFrame) -> DataFrame:
     """Every reviewed product with its labels and statistics, the most reviewed first."""
     summary = features.select(PRODUCT, *LABELS, "n_reviews", "avg_rating", "pct_recommended")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
-from shelfrank.functions.vectors import dot_product
-from shelfrank.operators.factorization import fit_model
-from shelfrank.operators.groups import top_per_group, union_all
+from shelfrank.operators.factorization import FactorModel, fit_model, fold_in, model_lists
+from shelfrank.operators.groups import union_all
 from shelfrank.operators.indexing import IdDictionaries
-from shelfrank.operators.popularity import training_pools
-from shelfrank.operators.scoring import best_products
+from shelfrank.operators.lists import best_lists
+from shelfrank.operators.popularity import baseline_lists, popularity
+from shelfrank.operators.scoring import score_candidates
 from shelfrank.operators.splitting import Holdout
-from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
+from shelfrank.schemas import CUSTOMER, LIST, PAIR, PRODUCT, SKIN
 from shelfrank.settings import ListSettings, ModelSettings
 from shelfrank.sources.scratch import materialize
 
@@ -21,92 +21,91 @@ SIGNALS = ["model_score", "overall_popularity", "skin_type_popularity"]
 # The blend to use when the examples are too few to learn from: the model's own order.
 MODEL_ONLY = [1.0, 0.0, 0.0]
 MIN_HITS_TO_LEARN = 20
+# Examples are counted on a grid with this many steps per unit of a signal.
+GRID_STEPS = 10
 
 
 def rerank(
-    history: DataFrame, model: ModelSettings = ModelSettings(), lists: ListSettings = ListSettings()
+    history: DataFrame,
+    settings: ModelSettings = ModelSettings(),
+    lists: ListSettings = ListSettings(),
 ) -> DataFrame:
-    """Each test customer's best candidates under a learnt blend of the three signals.
+    """Each test customer's list of the best candidates under a learnt blend of three signals.
 
-    The blend is learnt one step back in time: the newest training row of each test customer is the
-    label, and the signals come from a second model that has not seen those rows either. A model
-    scores its own training rows too well, so learning on them would overrate it.
+    The blend is learnt one step back in time, with each test customer's newest training row as the
+    label. A model scores a customer's own training rows far too well, so for that rehearsal their
+    vector is solved again without the label. The product vectors are kept, which saves a second
+    training and leaves the label only its small share in one of them.
     """
     holdout, rehearsal = (Holdout.of_history(history, recency=recency) for recency in (1, 2))
     ids = IdDictionaries.fit(history)
-    candidates, weights = run_together(
-        history.sparkSession,
-        lambda: candidate_signals(holdout, ids, model, lists),
-        lambda: learn_blend(candidate_signals(rehearsal, ids, model, lists), rehearsal.test),
+    model = fit_model(holdout.train, ids, settings)
+
+    def rehearse() -> list[float]:
+        earlier = materialize(fold_in(rehearsal.seen, model.products, settings))
+        examples = candidate_signals(rehearsal, FactorModel(earlier, model.products), ids, lists)
+        return learn_blend(examples)
+
+    weights, candidates = run_together(
+        history.sparkSession, rehearse, lambda: candidate_signals(holdout, model, ids, lists)
     )
     score = sum(weight * F.col(signal) for weight, signal in zip(weights, SIGNALS))
-    scored = candidates.select(*PAIR, score.alias("score"))
-    ranked = top_per_group(scored, [CUSTOMER], [F.desc("score"), PRODUCT], lists.length)
-    return ranked.select(CUSTOMER, "rank", PRODUCT, "score")
+    return best_lists(candidates.select(*PAIR, score.alias("score")), lists.length)
 
 
 def candidate_signals(
-    holdout: Holdout, ids: IdDictionaries, settings: ModelSettings, lists: ListSettings
+    holdout: Holdout, model: FactorModel, ids: IdDictionaries, lists: ListSettings
 ) -> DataFrame:
-    """Fit on the training rows, and give each test customer's unseen candidates their `SIGNALS`.
+    """Each test customer's unseen candidates with their `SIGNALS`, and which one `is_chosen`.
 
     Candidates are the model's pool, the overall pool and the pool of the customer's skin type.
     """
-    model, pools, per_type = run_together(
+    whole_pool = ListSettings(lists.pool_size, lists.pool_size)
+    personal, baselines, counts = run_together(
         holdout.train.sparkSession,
-        lambda: fit_model(holdout.train, ids, settings),
-        lambda: materialize(training_pools(holdout, lists.pool_size)),
-        lambda: materialize(holdout.train.groupBy(SKIN, PRODUCT).agg(F.count("*").alias("n_type"))),
+        lambda: model_lists(model, holdout, whole_pool, ids),
+        lambda: baseline_lists(holdout, whole_pool),
+        lambda: materialize(popularity(holdout.train)),
     )
-    overall = materialize(per_type.groupBy(PRODUCT).agg(F.sum("n_type").alias("n_overall")))
-    customers = materialize(holdout.test.select(CUSTOMER, SKIN).join(model.customers, CUSTOMER))
-    pooled = materialize(
-        pools.join(model.products, PRODUCT).select(
-            F.col(SKIN).alias("pool"), PRODUCT, F.col("features").alias("vector")
-        )
+    pools = union_all(
+        pool.select(CUSTOMER, F.col(LIST)[PRODUCT].alias("pool"))
+        for pool in (personal, *baselines.values())
     )
+    merged = F.array_distinct(F.flatten(F.collect_list("pool"))).alias("candidates")
+    customers = pools.groupBy(CUSTOMER).agg(merged).join(model.customers, CUSTOMER)
 
-    whole_pool = ListSettings(lists.pool_size, lists.pool_size)
-    by_model = best_products(customers.drop(SKIN), model.products, whole_pool).drop("rank")
-    score = dot_product(F.col("features"), F.col("vector"), settings.rank)
-    by_popularity = (
-        customers.withColumn("wanted", F.explode(F.array_distinct(F.array(SKIN, F.lit(None)))))
-        .join(pooled, F.col("wanted").eqNullSafe(F.col("pool")))
-        .select(*PAIR, score.alias("score"))
-    )
+    test = holdout.test.select(CUSTOMER, SKIN, F.col(PRODUCT).alias("chosen"))
+    overall = counts.where(F.isnull(SKIN)).select(PRODUCT, F.col("score").alias("n_overall"))
+    per_type = counts.withColumnRenamed("score", "n_type")
+    # Without a skin type of their own, everybody counts as the customer's kind.
+    n_alike = F.when(F.isnull(SKIN), F.col("n_overall")).otherwise(F.col("n_type"))
     return (
-        union_all([by_model, by_popularity])
-        .repartition(CUSTOMER)
-        .groupBy(PAIR)
-        .agg(F.max("score").alias("model_score"))
-        .join(customers.select(CUSTOMER, SKIN), CUSTOMER)
-        .join(holdout.seen, PAIR, "left_anti")
-        .join(overall, PRODUCT)
+        score_candidates(customers, model.products)
+        .join(test, CUSTOMER)
+        .join(overall, PRODUCT, "left")
         .join(per_type, [SKIN, PRODUCT], "left")
         .select(
             *PAIR,
-            "model_score",
-            F.log1p("n_overall").alias("overall_popularity"),
-            # Without a skin type of their own, everybody counts as the customer's kind.
-            F.log1p(
-                F.when(F.isnull(SKIN), F.col("n_overall")).otherwise(F.zeroifnull("n_type"))
-            ).alias("skin_type_popularity"),
+            F.col("score").alias("model_score"),
+            F.log1p(F.zeroifnull("n_overall")).alias("overall_popularity"),
+            F.log1p(F.zeroifnull(n_alike)).alias("skin_type_popularity"),
+            (F.col(PRODUCT) == F.col("chosen")).alias("is_chosen"),
         )
     )
 
 
-def learn_blend(candidates: DataFrame, chosen: DataFrame) -> list[float]:
-    """The weights of the `SIGNALS` in a logistic regression on whether a candidate was `chosen`.
+def learn_blend(candidates: DataFrame) -> list[float]:
+    """The weights of the `SIGNALS` in a logistic regression on whether a candidate `is_chosen`.
 
     Candidates are first counted on a fine grid of the signals. All of them take part, yet the
     regression iterates over a table whose size does not grow with the customers.
     """
-    labelled = candidates.join(chosen.select(*PAIR, F.lit(1.0).alias("label")), PAIR, "left")
-    grid = [(F.floor(F.col(signal) * 10) / 10).alias(signal) for signal in SIGNALS]
-    examples = materialize(labelled.fillna(0.0, "label").groupBy("label", *grid).count())
+    grid = [(F.floor(F.col(name) * GRID_STEPS) / GRID_STEPS).alias(name) for name in SIGNALS]
+    label = F.col("is_chosen").cast("double").alias("label")
+    examples = materialize(candidates.groupBy(label, *grid).count())
     per_label = dict(examples.groupBy("label").sum("count").collect())
     if min(per_label.get(0.0, 0), per_label.get(1.0, 0)) < MIN_HITS_TO_LEARN:
         return MODEL_ONLY
     assembled = VectorAssembler(inputCols=SIGNALS, outputCol="features").transform(examples)
-    fitted = LogisticRegression(weightCol="count", maxIter=50).fit(assembled)
+    fitted = LogisticRegression(weightCol="count", tol=1e-4).fit(assembled)
     return fitted.coefficients.toArray().tolist()

@@ -4,26 +4,37 @@ Tasks multiply batches of customers with a block of products and keep only the w
 full matrix of scores never becomes rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from shelfrank.functions.vectors import best_columns, locate, score_steps, to_matrix
-from shelfrank.operators.blocks import ProductBlocks
+from pyspark.sql.types import ArrayType, DataType
+
+from shelfrank.functions.vectors import (
+    best_columns,
+    locate,
+    score_steps,
+    to_matrix,
+    to_struct_lists,
+)
+from shelfrank.operators.blocks import Batches, ProductBlocks
 from shelfrank.operators.groups import top_per_group
-from shelfrank.schemas import BOOLEAN, CUSTOMER, DOUBLE, INT, LONG, PAIR, PRODUCT, TEXT, schema
+from shelfrank.schemas import (
+    BOOLEAN,
+    CUSTOMER,
+    DOUBLE,
+    LIST,
+    LONG,
+    PAIR,
+    PRODUCT,
+    TEXT,
+    list_schema,
+    schema,
+)
 from shelfrank.settings import LIST_LENGTH, ListSettings
-from shelfrank.sources.scratch import materialize
-
-SIMILARITY_DECIMALS = 6
-# Customers scored in full to choose a shortlist, and the share of their winners it has to hold.
-PROBE_CUSTOMERS = 600
-SHORTLIST_RECALL = 0.97
 
 
 @dataclass(frozen=True)
@@ -43,47 +54,98 @@ def best_products(
     ranking: Ranking = Ranking(),
 ) -> DataFrame:
     """Each customer's list: their best `pool_size` products, less the `seen`, cut to `length`."""
-    blocks = ProductBlocks(products.select(PRODUCT, "features", F.col(ranking.ties).alias("tie")), "tie")
-    listed = schema(author_id=TEXT, rank=INT, product_id=TEXT, score=ranking.score_type)
-    if blocks.count == 1:
-        return blocks.meet(customers, _list_kernel(lists, ranking, is_final=True), listed, seen)
+    tie = F.col(ranking.ties).alias("tie")
+    blocks = ProductBlocks(products.select(PRODUCT, "features", tie), order="tie")
+    find_lists = _lists_from_one_block if blocks.count == 1 else _lists_from_many_blocks
+    return find_lists(customers, blocks, lists, seen, ranking)
+
+
+def _pools(
+    batch: pa.RecordBatch, block: pa.RecordBatch, size: int, ranking: Ranking
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per customer, their best products' positions in the block, scores, and being unseen."""
+    steps = score_steps(to_matrix(batch["features"]), to_matrix(block["features"]))
+    best = [best_columns(ranking.finish(scores), size) for _, scores in steps]
+    columns, scores = map(np.vstack, zip(*best))
+    if "seen" not in batch.schema.names:
+        return columns, scores, np.ones(columns.shape, dtype=bool)
+    seen_rows, seen_columns = locate(batch["seen"], block[PRODUCT])
+    cells = np.arange(len(batch))[:, None] * len(block) + columns
+    is_seen = np.isin(cells, seen_rows * len(block) + seen_columns, assume_unique=True)
+    return columns, scores, ~is_seen
+
+
+def _lists_from_one_block(
+    customers: DataFrame,
+    blocks: ProductBlocks,
+    lists: ListSettings,
+    seen: DataFrame | None,
+    ranking: Ranking,
+) -> DataFrame:
+    def kernel(batches: Batches, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, scores, is_new = _pools(batch, block, lists.pool_size, ranking)
+            kept = is_new & (np.cumsum(is_new, axis=1) <= lists.length)
+            entries = to_struct_lists(
+                kept.sum(axis=1), product_id=block[PRODUCT].take(columns[kept]), score=scores[kept]
+            )
+            found = pa.record_batch({CUSTOMER: batch[CUSTOMER], LIST: entries})
+            yield found.filter(kept.any(axis=1))
+
+    return blocks.meet(customers, kernel, list_schema(ranking.score_type), seen)
 
-    pooled = schema(listed, tie=products.schema[ranking.ties].dataType, is_new=BOOLEAN)
-    per_block = blocks.meet(customers, _list_kernel(lists, ranking, is_final=False), pooled, seen)
-    best_first = [F.desc("score"), "tie"]
-    unseen = top_per_group(per_block, [CUSTOMER], best_first, lists.pool_size).where("is_new")
-    return top_per_group(unseen, [CUSTOMER], best_first, lists.length).select(listed.names)
 
+def _lists_from_many_blocks(
+    customers: DataFrame,
+    blocks: ProductBlocks,
+    lists: ListSettings,
+    seen: DataFrame | None,
+    ranking: Ranking,
+) -> DataFrame:
+    """Every block sends a whole pool, because seen products use up places in the merged pool."""
+
+    def kernel(batches: Batches, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, scores, is_new = _pools(batch, block, lists.pool_size, ranking)
+            pool = to_struct_lists(
+                np.full(len(batch), columns.shape[1]),
+                negated=-scores.ravel(),
+                tie=block["tie"].take(columns.ravel()),
+                product_id=block[PRODUCT].take(columns.ravel()),
+                is_new=is_new.ravel(),
+            )
+            yield pa.record_batch({CUSTOMER: batch[CUSTOMER], "pool": pool})
+
+    # The fields come in the order in which the merged entries are to be sorted.
+    tie_type = blocks.products.schema["tie"].dataType
+    entry = schema(negated=ranking.score_type, tie=tie_type, product_id=TEXT, is_new=BOOLEAN)
+    pools = blocks.meet(customers, kernel, schema(author_id=TEXT, pool=ArrayType(entry)), seen)
+
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("pool"))), 1, lists.pool_size)
+    unseen = F.slice(F.filter(merged, lambda one: one.is_new), 1, lists.length)
+    entries = F.transform(
+        unseen, lambda one: F.struct(one[PRODUCT].alias(PRODUCT), (-one.negated).alias("score"))
+    )
+    return pools.groupBy(CUSTOMER).agg(entries.alias(LIST)).where(F.size(LIST) > 0)
 
-def _list_kernel(lists: ListSettings, ranking: Ranking, is_final: bool):
-    """Emit finished lists if the block holds all products, and else the block's whole pool."""
 
-    def kernel(batches: Iterable[pa.RecordBatch], block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        products = to_matrix(block["features"])
+def score_candidates(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """A row with the `score` for each product in a customer's bounded array of `candidates`."""
+
+    def kernel(batches: Batches, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        vectors = to_matrix(block["features"])
         for batch in batches:
-            steps = score_steps(to_matrix(batch["features"]), products)
-            pools = [best_columns(ranking.finish(scores), lists.pool_size) for _, scores in steps]
-            columns, scores = map(np.vstack, zip(*pools))
-
-            is_new = np.ones(columns.shape, dtype=bool)
-            if "seen" in batch.schema.names:
-                seen_rows, seen_columns = locate(batch["seen"], block[PRODUCT])
-                cells = np.arange(len(batch))[:, None] * len(block) + columns
-                is_new = ~np.isin(cells, seen_rows * len(block) + seen_columns, assume_unique=True)
-            ranks = np.cumsum(is_new, axis=1, dtype=np.int32)
-            kept = is_new & (ranks <= lists.length) if is_final else np.ones_like(is_new)
-
-            found = {
-                CUSTOMER: batch[CUSTOMER].take(np.nonzero(kept)[0]),
-                "rank": ranks[kept],
-                PRODUCT: block[PRODUCT].take(columns[kept]),
-                "score": scores[kept],
-            }
-            if not is_final:
-                found |= {"tie": block["tie"].take(columns[kept]), "is_new": is_new[kept]}
-            yield pa.record_batch(found)
+            owners, columns = locate(batch["candidates"], block[PRODUCT])
+            wanted = np.empty(len(columns))
+            for rows, scores in score_steps(to_matrix(batch["features"]), vectors):
+                here = slice(*np.searchsorted(owners, [rows.start, rows.stop]))
+                wanted[here] = scores[owners[here] - rows.start, columns[here]]
+            sizes = np.bincount(owners, minlength=len(batch))
+            entries = to_struct_lists(sizes, product_id=block[PRODUCT].take(columns), score=wanted)
+            yield pa.record_batch({CUSTOMER: batch[CUSTOMER], LIST: entries})
 
-    return kernel
+    scored = ProductBlocks(products).meet(customers, kernel, list_schema())
+    return scored.select(CUSTOMER, F.inline(LIST))
 
 
 def best_customers(
@@ -94,14 +156,14 @@ def best_customers(
     Every task keeps a running best few per product, so that is all it sends to the shuffle.
     """
 
-    def kernel(batches: Iterable[pa.RecordBatch], block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        products = to_matrix(block["features"])
+    def kernel(batches: Batches, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        vectors = to_matrix(block["features"])
         best = np.full((len(block), count), -np.inf)
         holders = np.full(best.shape, None, dtype=object)
         for batch in batches:
             ids = batch[CUSTOMER].to_numpy(zero_copy_only=False)
             writers, reviewed = locate(batch["seen"], block[PRODUCT])
-            for rows, scores in score_steps(products, to_matrix(batch["features"])):
+            for rows, scores in score_steps(vectors, to_matrix(batch["features"])):
                 here = (reviewed >= rows.start) & (reviewed < rows.stop)
                 scores[reviewed[here] - rows.start, writers[here]] = -np.inf
                 columns, values = best_columns(scores, count)
@@ -130,8 +192,8 @@ def score_pairs(pairs: DataFrame, customers: DataFrame, products: DataFrame) ->
     Pairs whose customer or product has no vector are left out.
     """
 
-    def kernel(batches: Iterable[pa.RecordBatch], block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        products = to_matrix(block["features"])
+    def kernel(batches: Batches, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rivals = to_matrix(block["features"])
         for batch in batches:
             vectors = to_matrix(batch["features"])
             terms = vectors * to_matrix(batch["own_product"])
@@ -140,7 +202,7 @@ def score_pairs(pairs: DataFrame, customers: DataFrame, products: DataFrame) ->
             to_beat = own + np.abs(terms).sum(axis=1) * terms.shape[1] * np.finfo(float).eps
             n_better = [
                 np.count_nonzero(scores > to_beat[rows, None], axis=1)
-                for rows, scores in score_steps(vectors, products)
+                for rows, scores in score_steps(vectors, rivals)
             ]
             found = {"score": own, "n_better": np.concatenate(n_better)}
             yield pa.record_batch({name: batch[name] for name in PAIR} | found)
@@ -148,60 +210,9 @@ def score_pairs(pairs: DataFrame, customers: DataFrame, products: DataFrame) ->
     own_vectors = products.select(PRODUCT, F.col("features").alias("own_product"))
     known = pairs.select(PAIR).distinct().join(customers, CUSTOMER).join(own_vectors, PRODUCT)
     blocks = ProductBlocks(products)
-    scored = blocks.meet(known, kernel, schema(author_id=TEXT, product_id=TEXT, score=DOUBLE, n_better=LONG), spread_by=PAIR)
+    columns = schema(author_id=TEXT, product_id=TEXT, score=DOUBLE, n_better=LONG)
+    scored = blocks.meet(known, kernel, columns, spread_by=PAIR)
     if blocks.count == 1:
         return scored
-    return scored.groupBy(PAIR).agg(F.max("score").alias("score"), F.sum("n_better").alias("n_better"))
-
-
-def vector_length(vector: Column | str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x))
-
-
-def similar_products(products: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
-    """Each product's nearest other products by rounded cosine. Zero vectors have no direction."""
-
-    def rounded(cosines: np.ndarray) -> np.ndarray:
-        scale = 10**SIMILARITY_DECIMALS
-        return np.trunc(cosines * scale + np.copysign(0.5, cosines)) / scale + 0.0
-
-    directions = (
-        products.withColumn("length", vector_length("features"))
-        .where(F.col("length") > 0)
-        .select(PRODUCT, F.transform("features", lambda x: x / F.col("length")).alias("features"))
-    )
-    # Every product asks for a list like a customer who has seen only that product.
-    asking = directions.withColumnRenamed(PRODUCT, CUSTOMER).withColumn("seen", F.array(CUSTOMER))
-    nearest = best_products(asking, directions, ListSettings(count + 1, count), None, Ranking(rounded))
-    return nearest.toDF(PRODUCT, "rank", "similar_product_id", "similarity")
-
-
-def shortlist(
-    customers: DataFrame,
-    products: DataFrame,
-    count: int = LIST_LENGTH,
-    recall: float = SHORTLIST_RECALL,
-) -> DataFrame:
-    """The few products that hold about `recall` of all customers' best `count`.
-
-    A random probe of customers is scored in full. Whatever wins for one half of it is kept. The
-    other half shows what that misses, and so sets the vector length above which further products
-    are kept: long vectors win most often. Where winners are spread evenly, the shortlist grows
-    towards the whole range, and costs time rather than accuracy.
-    """
-    n_customers = customers.count()
-    if n_customers <= 2 * PROBE_CUSTOMERS:
-        return products
-    probe = customers.sample(PROBE_CUSTOMERS / n_customers, seed=0)
-    winners = materialize(best_products(probe, products, ListSettings(count, count)))
-    votes = F.xxhash64(CUSTOMER) < 0
-    per_product = winners.groupBy(PRODUCT).agg(
-        F.bool_or(votes).alias("is_voted"), F.count_if(~votes).alias("n_checks")
-    )
-    merit = F.when(F.col("is_voted"), float("inf")).otherwise(vector_length("features"))
-    rated = products.join(per_product, PRODUCT, "left").withColumn("merit", merit)
-    checks = rated.where(F.col("n_checks") > 0).select(
-        F.explode(F.array_repeat("merit", F.col("n_checks").cast("int"))).alias("merit")
-    )
-    (least_merit,) = checks.agg(F.percentile_approx("merit", 1 - recall)).first()
-    return materialize(rated.where(F.col("merit") >= least_merit).select(products.columns))
+    per_pair = scored.groupBy(PAIR)
+    return per_pair.agg(F.max("score").alias("score"), F.sum("n_better").alias("n_better"))

@@ -1,12 +1,14 @@
-"""Lists for real customers, with nothing held out, and the form in which they are stored."""
+"""Lists for real customers, with nothing held out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import run_together
 from shelfrank.operators.factorization import FactorModel
-from shelfrank.operators.popularity import lists_from_pools, popularity_pools
+from shelfrank.operators.groups import with_key_in
+from shelfrank.operators.popularity import lists_from_pools, popularity_pools, store_pools
 from shelfrank.operators.scoring import best_products
-from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
+from shelfrank.schemas import CUSTOMER, PAIR, SKIN
 from shelfrank.settings import ListSettings
 from shelfrank.sources.scratch import materialize
 
@@ -14,29 +16,17 @@ from shelfrank.sources.scratch import materialize
 def lists_for_everyone(
     interactions: DataFrame, model: FactorModel, lists: ListSettings = ListSettings()
 ) -> DataFrame:
-    """Every customer's packed list from the first `source` that applies: model, skin type, overall."""
+    """Every customer's list from the first `source` that applies: model, skin type or overall."""
     seen = materialize(interactions.select(*PAIR, SKIN))
-    modelled = model.customers.join(seen, CUSTOMER, "left_semi")
-    personal = pack_lists(best_products(modelled, model.products, lists, seen))
-
+    modelled = with_key_in(model.customers, CUSTOMER, seen)
     others = seen.join(model.customers, CUSTOMER, "left_anti")
-    pools = materialize(popularity_pools(seen, lists.pool_size))
+    personal, pools = run_together(
+        seen.sparkSession,
+        lambda: best_products(modelled, model.products, lists, seen),
+        lambda: store_pools(popularity_pools(seen, lists.pool_size)),
+    )
+    popular = lists_from_pools(others, others, pools, lists.length)
     source = F.when(F.isnull(SKIN), "overall").otherwise("skin_type")
-    popular = pack_lists(lists_from_pools(others, others, pools, lists), SKIN)
     return personal.withColumn("source", F.lit("model")).unionByName(
         popular.withColumn("source", source).drop(SKIN)
     )
-
-
-def pack_lists(lists: DataFrame, *per_list: str) -> DataFrame:
-    """One row per customer, with an array of `recommendations` whose order survives any shuffle."""
-    by_rank = F.sort_array(F.collect_list(F.struct("rank", F.struct(PRODUCT, "score").alias("entry"))))
-    return lists.groupBy(CUSTOMER, *per_list).agg(by_rank["entry"].alias("recommendations"))
-
-
-def unpack_lists(packed: DataFrame, *per_list: str) -> DataFrame:
-    """The inverse of `pack_lists`."""
-    entries = F.posexplode("recommendations").alias("position", "entry")
-    return packed.select(CUSTOMER, entries, *per_list).select(
-        CUSTOMER, (F.col("position") + 1).alias("rank"), "entry.*", *per_list
-    )

@@ -48,7 +48,10 @@ def customers_by_period(summaries: DataFrame) -> DataFrame:
         "year": F.format_string("%04d", F.year("month")),
         "all": F.lit("all"),
     }
-    within = [F.struct(F.lit(level).alias("level"), at.alias("period")) for level, at in periods.items()]
+    within = [
+        F.struct(F.lit(level).alias("level"), period.alias("period"))
+        for level, period in periods.items()
+    ]
     return (
         summaries.select(F.inline(F.array(within)), "n_rows", "customers")
         .groupBy("level", "period")
@@ -75,7 +78,8 @@ def activity_percentiles(reviews: DataFrame, percentiles: Sequence[int] = PERCEN
 
 def dominant_products(reviews: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:
     """The products estimated to hold at least `share` of the rows, from a frequent-items sketch."""
-    top = F.call_function("approx_top_k", PRODUCT, F.lit(int(1 / share) * 2), F.lit(TRACKED_PRODUCTS))
+    n_reported = min(2 * int(1 / share), TRACKED_PRODUCTS)
+    top = F.call_function("approx_top_k", PRODUCT, F.lit(n_reported), F.lit(TRACKED_PRODUCTS))
     return (
         reviews.agg(F.count("*").alias("n_rows"), top.alias("top"))
         .select("n_rows", F.inline("top"))

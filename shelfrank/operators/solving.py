@@ -45,7 +45,7 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
 
 
 def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, model: ModelSettings) -> DataFrame:
-    """The best `features`, and their part of the `loss`, for every `key` rated with a fixed vector.
+    """The best `features`, and their part of the `loss`, for each `key` that meets a fixed vector.
 
     An ordinary id's ratings are sent to one task. A hot id's are summed up where they lie.
     """
@@ -87,7 +87,9 @@ def total_sums(parts: DataFrame, key: str) -> DataFrame:
     return parts.repartition(key).sortWithinPartitions(key).mapInArrow(run, sums_schema(key))
 
 
-def solve_from_sums(parts: DataFrame, key: str, gram: np.ndarray, model: ModelSettings) -> DataFrame:
+def solve_from_sums(
+    parts: DataFrame, key: str, gram: np.ndarray, model: ModelSettings
+) -> DataFrame:
     """Add up the partial sums of each `key` and solve for its `features` and `loss`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +102,8 @@ def sums_batch(key: str, ids: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
     """Rows of sums travel as plain bytes, which Spark moves without looking at each number."""
     offsets = np.arange(len(sums) + 1, dtype=np.int32) * sums[0].nbytes
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(sums))]
-    return pa.record_batch({key: ids, "sums": pa.Array.from_buffers(pa.binary(), len(ids), buffers)})
+    as_bytes = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+    return pa.record_batch({key: ids, "sums": as_bytes})
 
 
 def solved_schema(key: str) -> StructType:
@@ -117,7 +120,8 @@ def _of_ratings(batches: Iterable[pa.RecordBatch], model: ModelSettings) -> Sums
     for batch in batches:
         ids, starts = _runs(batch[0])
         sizes = np.diff(starts, append=len(batch))
-        yield ids, rating_sums(sizes, to_matrix(batch["features"]), batch["rating"].to_numpy(), model)
+        vectors, ratings = to_matrix(batch["features"]), batch["rating"].to_numpy()
+        yield ids, rating_sums(sizes, vectors, ratings, model)
 
 
 def _of_parts(batches: Iterable[pa.RecordBatch]) -> Sums:

@@ -5,12 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.groups import Groups, best_per_group, per_key, stack
+from shelfrank.operators.groups import (
+    Groups,
+    best_per_group,
+    per_key,
+    skew_joinable,
+    stack,
+    with_key_in,
+)
 from shelfrank.operators.interactions import (
     RATING_COLUMNS,
     add_customer_features,
     build_interactions,
-    latest_reviews,
+    keep_latest,
 )
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
 from shelfrank.settings import MIN_REVIEWS
@@ -29,7 +36,8 @@ class Holdout:
 
     @classmethod
     def of_tables(cls, train: DataFrame, test: DataFrame) -> "Holdout":
-        return cls(train, test, train.join(test.select(CUSTOMER), CUSTOMER, "left_semi"))
+        """The split whose two sides are given."""
+        return cls(train, test, with_key_in(train, CUSTOMER, test))
 
     @classmethod
     def of_history(
@@ -68,7 +76,7 @@ def history_of_reviews(reviews: DataFrame) -> DataFrame:
     """Interactions with customer features and `recency`, in one shuffle of the reviews."""
 
     def step(rows: DataFrame, customers: Groups) -> DataFrame:
-        return add_recency(add_customer_features(latest_reviews(rows), customers), customers)
+        return add_recency(add_customer_features(keep_latest(rows), customers), customers)
 
     return per_key(reviews, CUSTOMER, step)
 
@@ -123,9 +131,9 @@ def split_at(reviews: DataFrame, cutoff: Column) -> DataFrame:
 
 def hold_out_after(reviews: DataFrame, cutoff: Column) -> Holdout:
     """The sides of `split_at`, with skin types that know nothing written after the cutoff."""
-    early = build_interactions(reviews.where(F.col("review_date") <= cutoff).drop("skin_tone"))
+    is_early = F.col("review_date") <= cutoff
+    early = build_interactions(reviews.where(is_early).drop("skin_tone"))
     train = materialize(early.select(*PAIR, "rating", SKIN))
-    late = reviews.where(F.col("review_date") > cutoff).select(PAIR).distinct()
-    known = materialize(train.select(CUSTOMER, SKIN).distinct())
-    test = materialize(late.join(train, PAIR, "left_anti").join(known, CUSTOMER))
-    return Holdout.of_tables(train, test)
+    new_pairs = reviews.where(~is_early).select(PAIR).distinct().join(train, PAIR, "left_anti")
+    known = skew_joinable(train.select(CUSTOMER, SKIN).distinct())
+    return Holdout.of_tables(train, materialize(new_pairs.join(known, CUSTOMER)))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import round_statistic, total
-from shelfrank.operators.groups import per_key, top_per_group
-from shelfrank.schemas import CUSTOMER, PRODUCT, SKIN
+from shelfrank.operators.groups import per_key, skew_joinable, top_per_group
+from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
 from shelfrank.sources.scratch import materialize
 
 # The catalog's hierarchy from the top down, and the level that grouping by its first n columns is.
@@ -83,7 +83,7 @@ def skin_type_affinity(interactions: DataFrame) -> DataFrame:
     others = F.try_divide(F.col("product_stars") - stars, F.col("product_reviews") - n_reviews)
     return (
         cells.join(of_product, PRODUCT)
-        .join(materialize(of_type), SKIN)
+        .join(skew_joinable(of_type), SKIN)
         .select(
             SKIN,
             PRODUCT,
@@ -102,9 +102,7 @@ def category_totals(interactions: DataFrame, products: DataFrame) -> DataFrame:
     those gives exact distinct counts, and even the grand total is spread over the cluster.
     """
     labelled = interactions.join(products.select(PRODUCT, *HIERARCHY), PRODUCT, "left")
-    members = [
-        [*HIERARCHY[:depth], member] for depth in range(len(LEVELS)) for member in (PRODUCT, CUSTOMER)
-    ]
+    members = [[*HIERARCHY[:depth], member] for depth in range(len(LEVELS)) for member in PAIR]
     depth = sum(1 - F.grouping(name) for name in HIERARCHY)
     per_member = labelled.groupingSets(members, *HIERARCHY, PRODUCT, CUSTOMER).agg(
         F.lit(LEVELS)[depth].alias("level"), F.count("*").alias("n"), F.sum("rating").alias("stars")

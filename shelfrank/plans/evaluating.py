@@ -14,7 +14,7 @@ from shelfrank.operators.factorization import model_lists
 from shelfrank.operators.popularity import baseline_lists
 from shelfrank.plans.inputs import read_holdout, run_training
 from shelfrank.plans.sql_parts import GAIN, RECALL, ROUNDED_METRICS, statement
-from shelfrank.schemas import SKIN
+from shelfrank.schemas import PAIR, SKIN
 from shelfrank.settings import ListSettings
 from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.tables import read_table
@@ -32,7 +32,8 @@ def evaluate_methods(spark: SparkSession, tables: str) -> DataFrame:
 def held_out_positions(spark: SparkSession, tables: str) -> DataFrame:
     """Where each baseline placed every test customer's held-out product."""
     holdout = read_holdout(spark, tables)
-    return evaluation.per_method(evaluation.list_outcomes, holdout.test, baseline_lists(holdout))
+    test = holdout.test.select(PAIR)
+    return evaluation.per_method(evaluation.hit_positions, test, baseline_lists(holdout))
 
 
 HELD_OUT_POSITIONS_SQL = statement("SELECT * FROM positions")
@@ -53,11 +54,7 @@ def stored_model_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The stored model's reach and quality on today's held-out reviews: is it time to retrain?"""
     holdout = read_holdout(spark, tables)
     lists = model_lists(load_model(spark, tables), holdout)
-    return evaluation.list_outcomes(holdout.test, lists).agg(
-        F.count("*").alias("n_test"),
-        F.count_if(F.col("list_length") > 0).alias("n_with_list"),
-        *evaluation.mean_metrics(),
-    )
+    return evaluation.list_quality(holdout.test, lists).withColumnRenamed("n_customers", "n_test")
 
 
 STORED_MODEL_METRICS_SQL = statement(f"""
@@ -70,7 +67,8 @@ FROM (SELECT count(rank) AS list_length,
 def metrics_by_slice(spark: SparkSession, tables: str) -> DataFrame:
     """The baselines' quality per skin type and activity bucket, to show who is served badly."""
     holdout = read_holdout(spark, tables)
-    test = holdout.test.withColumn("reviews_per_customer", activity_bucket(F.col("user_review_count")))
+    bucket = activity_bucket(F.col("user_review_count"))
+    test = holdout.test.withColumn("reviews_per_customer", bucket)
     by_slice = partial(evaluation.quality_by_slice, slices=[SKIN, "reviews_per_customer"])
     return evaluation.per_method(by_slice, test, baseline_lists(holdout))
 
@@ -103,15 +101,16 @@ SELECT method, k, ifnull(n_hits, 0) AS n_hits, recall, ndcg FROM cutoffs LEFT JO
 
 
 def metric_intervals(spark: SparkSession, tables: str) -> DataFrame:
-    """95% intervals for the baselines' metrics and their difference: does skin type really help?"""
+    """95% intervals for the baselines' metrics and their difference: does skin type help?"""
     holdout = read_holdout(spark, tables)
     return evaluation.confidence_intervals(holdout.test, baseline_lists(holdout))
 
 
 def recommendation_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of the range each method shows, how popular that is, and how often lists run short."""
+    """How much of the range each method shows, how popular that is, and its short lists."""
     holdout = read_holdout(spark, tables)
-    lists = baseline_lists(holdout) | {STORED_MODEL: model_lists(load_model(spark, tables), holdout)}
+    lists = baseline_lists(holdout)
+    lists[STORED_MODEL] = model_lists(load_model(spark, tables), holdout)
     catalog = read_table(spark, tables, "products")
     return evaluation.coverage(holdout.train, holdout.test, lists, catalog)
 
@@ -148,7 +147,8 @@ SELECT author_id, product_id, review_date,
         WHERE s.author_id = t.author_id AND s.review_date = t.review_date) AS n_same_day,
        (SELECT count(*) FROM train s WHERE s.review_date > t.review_date) AS n_later,
        (SELECT count(*) FROM train s
-        WHERE s.product_id = t.product_id AND s.review_date > t.review_date) AS n_later_same_product,
+        WHERE s.product_id = t.product_id AND s.review_date > t.review_date
+       ) AS n_later_same_product,
        user_skin_type IS DISTINCT FROM type_before AS skin_type_changed
 FROM test t LEFT JOIN training_votes USING (author_id)""",
     """

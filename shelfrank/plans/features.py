@@ -68,6 +68,17 @@ SELECT count(DISTINCT (author_id, product_id)) AS n_interactions,
 FROM reviews"""
 
 
+def activity_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers per activity bucket, the fullest first: how many write enough to be tested."""
+    pairs = interactions.reviewed_pairs(read_table(spark, tables, "reviews"))
+    return reports.activity_counts(pairs)
+
+
+ACTIVITY_COUNTS_SQL = statement("""
+SELECT reviews_per_customer, count(*) AS count FROM profiles GROUP BY 1
+ORDER BY 2 DESC, 1""")
+
+
 def skin_type_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Interactions per usual skin type: how much each skin type's lists have to go on."""
     return reports.value_counts(read_interactions(spark, tables), SKIN)
@@ -106,7 +117,8 @@ def skin_type_affinity(spark: SparkSession, tables: str) -> DataFrame:
 
 SKIN_TYPE_AFFINITY_SQL = statement("""
 SELECT user_skin_type, product_id, n AS n_reviews,
-       (n / sum(n) OVER (PARTITION BY user_skin_type)) / (sum(n) OVER product / sum(n) OVER ()) AS lift,
+       (n / sum(n) OVER (PARTITION BY user_skin_type))
+           / (sum(n) OVER product / sum(n) OVER ()) AS lift,
        stars / n AS avg_rating,
        (sum(stars) OVER product - stars) / nullif(sum(n) OVER product - n, 0) AS others_avg_rating
 FROM (SELECT user_skin_type, product_id, count(*) AS n, sum(rating) AS stars
@@ -122,7 +134,8 @@ def category_brand_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 CATEGORY_BRAND_TOTALS_SQL = statement(f"""
 SELECT CASE grouping(primary_category, secondary_category, brand_name)
-           WHEN 0 THEN 'brand' WHEN 1 THEN 'secondary' WHEN 3 THEN 'primary' ELSE 'total' END AS level,
+           WHEN 0 THEN 'brand' WHEN 1 THEN 'secondary' WHEN 3 THEN 'primary' ELSE 'total'
+       END AS level,
        primary_category, secondary_category, brand_name, count(*) AS n_reviews,
        count(DISTINCT product_id) AS n_products, count(DISTINCT author_id) AS n_customers,
        {exact_mean("rating")} AS avg_rating

@@ -148,7 +148,8 @@ SELECT *, (SELECT count(*) FROM reviews) AS n_rows FROM (
     FROM reviews ANTI JOIN products USING (product_id)
     UNION ALL SELECT 'exact_repeat',
         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM reviews)) FROM reviews
-    UNION ALL SELECT 'repeated_pair', count(*) - count(DISTINCT (author_id, product_id)) FROM reviews
+    UNION ALL SELECT 'repeated_pair',
+        count(*) - count(DISTINCT (author_id, product_id)) FROM reviews
     UNION ALL SELECT 'same_day_conflict', count(*) FROM (
         SELECT 1 FROM (
             SELECT DISTINCT * FROM reviews

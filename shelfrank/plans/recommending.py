@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.jobs import publishing
 from shelfrank.jobs.models import load_model
-from shelfrank.operators import cooccurrence, popularity, scoring
+from shelfrank.operators import cooccurrence, popularity, retrieval, scoring
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.factorization import fit_and_recommend
 from shelfrank.operators.interactions import reviewed_pairs
+from shelfrank.operators.lists import list_entries
 from shelfrank.operators.reranking import rerank
-from shelfrank.operators.serving import unpack_lists
 from shelfrank.plans.inputs import read_history, read_holdout, read_interactions
 from shelfrank.plans.sql_parts import neighbours_of, statement
 from shelfrank.schemas import CUSTOMER, SKIN
@@ -34,12 +34,15 @@ def popular_products_by_skin_type(spark: SparkSession, tables: str) -> DataFrame
     return popularity.training_pools(read_holdout(spark, tables)).dropna(subset=SKIN)
 
 
-POPULAR_PRODUCTS_BY_SKIN_TYPE_SQL = statement("SELECT * FROM pools WHERE user_skin_type IS NOT NULL")
+POPULAR_PRODUCTS_BY_SKIN_TYPE_SQL = statement(
+    "SELECT * FROM pools WHERE user_skin_type IS NOT NULL"
+)
 
 
 def recommend_popular(spark: SparkSession, tables: str) -> DataFrame:
     """For each test customer, the ten most reviewed products that they have not reviewed."""
-    return popularity.baseline_lists(read_holdout(spark, tables))[popularity.OVERALL].drop(SKIN)
+    baselines = popularity.baseline_lists(read_holdout(spark, tables))
+    return list_entries(baselines[popularity.OVERALL])
 
 
 RECOMMEND_POPULAR_SQL = statement("""
@@ -49,7 +52,8 @@ WHERE method = 'Most popular overall'""")
 
 def recommend_by_skin_type(spark: SparkSession, tables: str) -> DataFrame:
     """For each test customer, the ten unseen products that their skin type reviews most."""
-    return popularity.baseline_lists(read_holdout(spark, tables))[popularity.BY_SKIN_TYPE]
+    baselines = popularity.baseline_lists(read_holdout(spark, tables))
+    return list_entries(baselines[popularity.BY_SKIN_TYPE])
 
 
 RECOMMEND_BY_SKIN_TYPE_SQL = statement(
@@ -61,7 +65,7 @@ def recommend_co_reviewed(spark: SparkSession, tables: str) -> DataFrame:
     """For each test customer, the ten products most often reviewed together with their own."""
     holdout = read_holdout(spark, tables)
     near = materialize(cooccurrence.neighbours(holdout.train))
-    return cooccurrence.lists_from_neighbours(holdout.seen, near)
+    return list_entries(cooccurrence.lists_from_neighbours(holdout.seen, near))
 
 
 RECOMMEND_CO_REVIEWED_SQL = statement(
@@ -79,30 +83,33 @@ QUALIFY rank <= 10""",
 
 def recommend_als(spark: SparkSession, tables: str) -> DataFrame:
     """Fit the factor model, and list each test customer's ten best unseen products."""
-    return fit_and_recommend(read_holdout(spark, tables))
+    return list_entries(fit_and_recommend(read_holdout(spark, tables)))
 
 
 def rerank_candidates(spark: SparkSession, tables: str) -> DataFrame:
     """Each test customer's ten best products by a learnt blend of model score and popularity."""
-    return rerank(read_history(spark, tables))
+    return list_entries(rerank(read_history(spark, tables)))
 
 
 def model_candidates(spark: SparkSession, tables: str) -> DataFrame:
     """The stored model's 100 best products for each test customer, reviewed ones included."""
     model = load_model(spark, tables)
     counts = reviewed_pairs(read_table(spark, tables, "reviews")).groupBy(CUSTOMER).count()
-    regular = model.customers.join(counts.where(F.col("count") >= MIN_REVIEWS), CUSTOMER, "left_semi")
-    return scoring.best_products(regular, model.products, ListSettings(POOL_SIZE, POOL_SIZE))
+    regular = counts.where(F.col("count") >= MIN_REVIEWS)
+    customers = model.customers.join(regular, CUSTOMER, "left_semi")
+    whole_pool = ListSettings(POOL_SIZE, POOL_SIZE)
+    return list_entries(scoring.best_products(customers, model.products, whole_pool))
 
 
 MODEL_CANDIDATES_SQL = statement("SELECT * FROM model_pools SEMI JOIN test USING (author_id)")
 
 
 def approx_model_candidates(spark: SparkSession, tables: str) -> DataFrame:
-    """Nearly the best ten products for every customer, from scoring only a calibrated shortlist."""
+    """Nearly the best ten products for every customer, from scoring only a shortlist."""
     model = load_model(spark, tables)
-    likely = scoring.shortlist(model.customers, model.products)
-    return scoring.best_products(model.customers, likely, ListSettings(LIST_LENGTH, LIST_LENGTH))
+    likely = retrieval.shortlist(model.customers, model.products)
+    best_only = ListSettings(LIST_LENGTH, LIST_LENGTH)
+    return list_entries(scoring.best_products(model.customers, likely, best_only))
 
 
 def publish_recommendations(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,7 +117,7 @@ def publish_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     stored = publishing.publish_recommendations(
         read_interactions(spark, tables), load_model(spark, tables), scratch_folder(spark)
     )
-    return unpack_lists(stored, "source")
+    return list_entries(stored)
 
 
 PUBLISH_RECOMMENDATIONS_SQL = statement(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import cooccurrence, scoring
+from shelfrank.operators import cooccurrence, retrieval
 from shelfrank.operators.interactions import latest_ratings, reviewed_pairs
 from shelfrank.plans.sql_parts import dot, neighbours_of, statement
 from shelfrank.sources.scratch import materialize
@@ -11,7 +11,7 @@ from shelfrank.sources.tables import read_table
 
 def similar_products(spark: SparkSession, tables: str) -> DataFrame:
     """Each product's ten nearest products in the stored model."""
-    return scoring.similar_products(read_table(spark, tables, "product_factors"))
+    return retrieval.similar_products(read_table(spark, tables, "product_factors"))
 
 
 SIMILAR_PRODUCTS_SQL = f"""
@@ -44,7 +44,8 @@ SAME_DAY_PRODUCT_PAIRS_SQL = statement("""
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_both,
        count(*) FILTER (a.review_date = b.review_date) AS n_same_day,
        count(*) FILTER (a.review_date = b.review_date AND a.rating = b.rating) AS n_identical
-FROM interactions a JOIN interactions b ON a.author_id = b.author_id AND a.product_id < b.product_id
+FROM interactions a
+JOIN interactions b ON a.author_id = b.author_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING n_same_day > 0""")
 
 

@@ -10,7 +10,7 @@ from shelfrank.jobs.deliveries import INTERACTIONS
 from shelfrank.jobs.models import load_model
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.indexing import both_sides
-from shelfrank.operators.serving import unpack_lists
+from shelfrank.operators.lists import list_entries
 from shelfrank.plans.reporting import REVIEWS_BY_MONTH_SQL
 from shelfrank.plans.sql_parts import interactions_of, statement
 from shelfrank.schemas import PRODUCT, SKIN
@@ -92,7 +92,7 @@ def stream_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """The lists of the customers who write, refreshed so that none offers what they reviewed."""
     model, earlier = load_model(spark, tables), read_table(spark, tables, "reviews")
     store = _replay_delivery(spark, tables, partial(follow_lists, model=model, earlier=earlier))
-    return unpack_lists(store.read(LISTS))
+    return list_entries(store.read(LISTS))
 
 
 STREAM_RECOMMENDATIONS_SQL = statement("""
@@ -109,4 +109,5 @@ def stream_model_updates(spark: SparkSession, tables: str) -> DataFrame:
     model, earlier = load_model(spark, tables), read_table(spark, tables, "reviews")
     store = _replay_delivery(spark, tables, partial(follow_model, model=model, earlier=earlier))
     latest = published_model(store)
-    return both_sides(latest.customers, latest.products).select("side", "id", "version", "features")
+    vectors = both_sides(latest.customers, latest.products)
+    return vectors.select("side", "id", "version", "features")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.jobs import export, stages
-from shelfrank.jobs.features import build_features
+from shelfrank.jobs.features import store_features
 from shelfrank.operators import reports, statistics
 from shelfrank.operators.groups import HotGroups, stack
 from shelfrank.operators.interactions import latest_ratings, reviewed_pairs
@@ -108,9 +108,9 @@ ORDER BY n_reviews DESC, product_id""")
 
 
 def export_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the feature and export jobs, and return the five files' records, numbered as written."""
+    """Store the features, run the export job, and return its files' records, numbered."""
     stage, folder = scratch_folder(spark), scratch_folder(spark)
-    build_features(spark, tables, stage)
+    store_features(spark, tables, stage)
     written = export.export_reports(spark, stage, folder)
     files = {name: read_csv(spark, folder, name, rows.schema) for name, rows in written.items()}
     records = HotGroups("report").add_numbers(stack("report", files), "record_no", ["file_order"])
@@ -139,7 +139,7 @@ SELECT report, record_no, {", ".join(REPORT_COLUMNS)} FROM (
 
 
 def run_all_stages(spark: SparkSession, tables: str) -> DataFrame:
-    """Run all five jobs on the archived delivery, and count the rows of everything they stored."""
+    """Run all five jobs on the archived delivery, and count the rows of all that they stored."""
     run = stages.Run.under(restore_landing(spark, tables), scratch_folder(spark))
     stages.run_stages(spark, run)
     return stages.output_counts(spark, run)

@@ -72,7 +72,8 @@ RECOMMENDED = """ifnull(round(TRY_CAST(avg(is_recommended) AS DECIMAL(30, 12)),
                         avg(is_recommended))"""
 GAIN = "CASE WHEN hit_position > 0 THEN 1 / log2(hit_position + 1) ELSE 0 END"
 RECALL = "avg((hit_position > 0)::INT)"
-ROUNDED_METRICS = f"round_even({RECALL}, 4) AS recall_at_10, round_even(avg({GAIN}), 4) AS ndcg_at_10"
+ROUNDED_METRICS = f"""round_even({RECALL}, 4) AS recall_at_10,
+                      round_even(avg({GAIN}), 4) AS ndcg_at_10"""
 
 CLEANING = f"""
 typed AS (
@@ -114,12 +115,13 @@ SPLIT = """
 history AS (
     SELECT *, CASE WHEN recency = 1 AND user_review_count >= 5 THEN 'test' ELSE 'train' END AS split
     FROM (SELECT *, row_number() OVER (
-                        PARTITION BY author_id ORDER BY review_date DESC, product_id)::INT AS recency
+              PARTITION BY author_id ORDER BY review_date DESC, product_id)::INT AS recency
           FROM interactions)),
 train AS (SELECT * FROM history WHERE split = 'train'),
 test AS (SELECT * FROM history WHERE split = 'test'),
 ids AS (
-    SELECT side, id, row_number() OVER (PARTITION BY side ORDER BY count(*) DESC, id)::INT - 1 AS idx,
+    SELECT side, id,
+           row_number() OVER (PARTITION BY side ORDER BY count(*) DESC, id)::INT - 1 AS idx,
            count(*) AS n_interactions
     FROM (SELECT 'customer' AS side, author_id AS id FROM interactions
           UNION ALL SELECT 'product', product_id FROM interactions)
@@ -148,7 +150,8 @@ baseline_lists AS (SELECT * FROM long_lists WHERE rank <= 10),
 positions AS (
     SELECT *, {GAIN} AS gain FROM (
         SELECT t.method, t.author_id, t.product_id, count(rank)::INT AS list_length,
-               max(CASE WHEN l.product_id = t.product_id THEN rank ELSE 0 END)::BIGINT AS hit_position
+               max(CASE WHEN l.product_id = t.product_id THEN rank ELSE 0 END)::BIGINT
+                   AS hit_position
         FROM (SELECT * FROM test, methods) t
         LEFT JOIN baseline_lists l ON l.method = t.method AND l.author_id = t.author_id
         GROUP BY 1, 2, 3))"""

@@ -23,7 +23,8 @@ def leave_last_out(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LEAVE_LAST_OUT_SQL = statement("""
-SELECT author_id, product_id, rating, review_date, user_review_count, recency, split FROM history""")
+SELECT author_id, product_id, rating, review_date, user_review_count, recency, split
+FROM history""")
 
 
 def time_split(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +79,7 @@ JOIN ids p ON p.side = 'product' AND p.id = product_id""")
 
 
 def train_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the training job, and return the reloaded vectors with their indices and training rows."""
+    """Run the training job, and return the reloaded vectors with their index and training rows."""
     stage, folder = run_training(spark, tables)
     model, ids = load_model(spark, folder), load_dictionaries(spark, folder)
     train = read_table(spark, stage, "train")

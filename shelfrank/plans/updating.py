@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.jobs import deliveries
 from shelfrank.jobs.followers import PRODUCT_STATISTICS, Follower, product_statistics
 from shelfrank.operators.cleaning import clean_reviews
-from shelfrank.operators.indexing import IdDictionaries, both_sides
-from shelfrank.operators.interactions import reviewed_pairs
+from shelfrank.operators.indexing import both_sides
 from shelfrank.plans.sql_parts import RECOMMENDED, exact_mean, interactions_of, statement
 from shelfrank.schemas import PAIR, PRODUCT
 from shelfrank.sources.scratch import materialize, scratch_folder
@@ -31,7 +30,7 @@ merged AS (
 def _merge_delivery(
     spark: SparkSession, tables: str, followers: Sequence[Follower] = ()
 ) -> tuple[Store, DataFrame]:
-    """A store of the loaded reviews with the delivery merged in, and the pairs that this changed."""
+    """A store of the loaded reviews with the delivery merged in, and the pairs that changed."""
     store = Store(spark, scratch_folder(spark))
     deliveries.merge_reviews(store, read_table(spark, tables, "reviews"), followers)
     delivered = materialize(clean_reviews(read_table(spark, tables, "raw_reviews")))
@@ -54,7 +53,8 @@ def refresh_product_stats(spark: SparkSession, tables: str) -> DataFrame:
     store, changed = _merge_delivery(spark, tables, [product_statistics])
     counts = {f"n_{kind}": F.count_if(F.col("outcome") == kind) for kind in ("inserted", "updated")}
     per_product = changed.groupBy(PRODUCT).agg(*(n.alias(name) for name, n in counts.items()))
-    return store.read(PRODUCT_STATISTICS).join(per_product, PRODUCT, "left").fillna(0, list(counts))
+    statistics = store.read(PRODUCT_STATISTICS).join(per_product, PRODUCT, "left")
+    return statistics.fillna(0, list(counts))
 
 
 REFRESH_PRODUCT_STATS_SQL = statement(
@@ -71,7 +71,8 @@ FROM merged GROUP BY 1""",
 def upsert_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """The stored catalog after the new export, each product with what the upsert did to it."""
     store = Store(spark, scratch_folder(spark))
-    store.commit({deliveries.CATALOG: read_table(spark, tables, "products")})
+    with store.transaction():
+        store.write(deliveries.CATALOG, read_table(spark, tables, "products"))
     outcomes = deliveries.upsert_catalog(store, read_table(spark, tables, "raw_products"))
     catalog = store.read(deliveries.CATALOG)
     return catalog.join(outcomes, PRODUCT, "left").fillna("retained", "outcome")
@@ -97,9 +98,8 @@ exported AS (
 def extend_id_dictionaries(spark: SparkSession, tables: str) -> DataFrame:
     """The stored id dictionaries after the delivery's new ids were added behind the old ones."""
     store = Store(spark, scratch_folder(spark))
-    old = IdDictionaries.fit(materialize(reviewed_pairs(read_table(spark, tables, "reviews"))))
-    deliveries.append_entries(store, old)
-    deliveries.extend_dictionaries(store, read_table(spark, tables, "raw_reviews"))
+    old = deliveries.extend_dictionaries(store, read_table(spark, tables, "reviews"))
+    deliveries.extend_dictionaries(store, clean_reviews(read_table(spark, tables, "raw_reviews")))
     ids = deliveries.stored_ids(store)
     return both_sides(
         ids.customers.withColumn("is_new", F.col("user_idx") >= old.customers.count()),
@@ -116,6 +116,7 @@ SELECT side, id, ((SELECT count(*) FROM ids WHERE ids.side = d.side) - 1
 FROM delivered d ANTI JOIN ids USING (side, id)""",
     """
 delivered AS (
-    SELECT 'customer' AS side, author_id AS id, count(DISTINCT product_id) AS n FROM clean GROUP BY 2
+    SELECT 'customer' AS side, author_id AS id, count(DISTINCT product_id) AS n
+    FROM clean GROUP BY 2
     UNION ALL SELECT 'product', product_id, count(DISTINCT author_id) FROM clean GROUP BY 2)""",
 )

@@ -20,6 +20,8 @@ PRODUCT = "product_id"
 PAIR = [CUSTOMER, PRODUCT]
 # The customer's usual skin type, as opposed to the `skin_type` that one review states.
 SKIN = "user_skin_type"
+# A customer's list: an array of `product_id` and `score`, best first.
+LIST = "recommendations"
 
 TEXT, DATE, BOOLEAN, BINARY = StringType(), DateType(), BooleanType(), BinaryType()
 INT, LONG, FLOAT, DOUBLE = IntegerType(), LongType(), FloatType(), DoubleType()
@@ -37,6 +39,11 @@ def text_schema(names: list[str]) -> StructType:
     return schema(**dict.fromkeys(names, TEXT))
 
 
+def list_schema(score: DataType = DOUBLE) -> StructType:
+    """One row per customer, with their list."""
+    return schema(author_id=TEXT, recommendations=ArrayType(schema(product_id=TEXT, score=score)))
+
+
 SHARD_COLUMNS = [
     "author_id",
     "product_id",
@@ -70,9 +77,6 @@ PRODUCTS = schema(schema(product_id=TEXT), PRODUCT_ATTRIBUTES)
 INTERACTIONS = schema(REVIEWS, user_review_count=LONG, user_skin_type=TEXT)
 PRODUCT_STATS = schema(product_id=TEXT, n_reviews=LONG, avg_rating=DOUBLE, pct_recommended=DOUBLE)
 ENCODED_INTERACTIONS = schema(INTERACTIONS, recency=INT, user_idx=INT, item_idx=INT)
-PACKED_LISTS = schema(
-    author_id=TEXT, recommendations=ArrayType(schema(product_id=TEXT, score=DOUBLE))
-)
 
 TABLES = {
     "review_files": text_schema(["file_name", "content"]),
@@ -91,7 +95,7 @@ TABLES = {
     "product_ids": schema(product_id=TEXT, item_idx=INT, n_interactions=LONG),
     "customer_factors": schema(author_id=TEXT, features=VECTOR),
     "product_factors": schema(product_id=TEXT, features=VECTOR),
-    "recommendations": schema(PACKED_LISTS, source=TEXT),
+    "recommendations": schema(list_schema(), source=TEXT),
     "quarantine": schema(RAW_REVIEWS, reasons=TEXT),
     "monthly_summaries": schema(month=DATE, n_rows=LONG, customers=BINARY),
 }

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.folders import hadoop_path
 
+# The folders that `scratch_folder` has made in the innermost `scratch_scope`.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -21,14 +27,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that is removed again when the application ends."""
+    """Make a new, empty folder. It lasts to the end of its scope, or else of the application."""
     folder = f"{shared_folder(spark)}/shelfrank-{uuid.uuid4().hex}"
     system, location = hadoop_path(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends.
+
+    Without this, a stream that runs for months would keep the intermediate tables of every batch.
+    """
+    made: list[str] = []
+    outer_scope = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer_scope)
+        for folder in made:
+            system, location = hadoop_path(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return a scan of that table.
 

@@ -1,22 +1,22 @@
 """Parquet tables that are updated together, atomically, and without being rewritten.
 
-Plain Parquet has no upsert. A commit here writes only the changed rows, into new folders, and then
+Plain Parquet has no upsert. A transaction writes only the changed rows, into new folders, and then
 publishes one small manifest that lists the folders of every table. Readers follow the newest
-manifest, so a commit that stops half-way is never seen and can simply be made again. There is one
-writer at a time, and nothing is ever deleted: `unused_folders` names what may be expired.
+manifest, so a transaction that stops half-way is never seen and can simply be made again. There is
+one writer at a time, and nothing is ever deleted: `unused_folders` names what may be expired.
 """
 
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.concurrency import run_together
 from shelfrank.sources.folders import list_files, publish_text, read_text
 
 # A table with more folders than this has its newer ones folded together.
@@ -25,7 +25,7 @@ MAX_PARTS = 12
 
 @dataclass(frozen=True)
 class Table:
-    """What a commit does with a table's new rows depends on how it is declared.
+    """What a write does with a table's new rows depends on how it is declared.
 
     With a non-null `key` they replace all stored rows of their keys. With `append` they are added.
     With neither they replace the table.
@@ -37,17 +37,15 @@ class Table:
     append: bool = False
 
 
-Changes = dict[Table, DataFrame]
-
-
 class Store:
-    """The tables under one folder, as of the newest commit or of a given `version`."""
+    """The tables under one folder, as of the newest transaction or of a given `version`."""
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self.spark = spark
         self.folder = folder
         self.version = max(self._versions(), default=-1) if version is None else version
         self._manifest = {"batch": -1, "parts": {}}
+        self._written: dict[Table, str] | None = None
         if not self.is_empty:
             self._manifest = json.loads(read_text(spark, self._manifest_path(self.version)))
 
@@ -61,66 +59,86 @@ class Store:
         return self._manifest["batch"]
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows. Later commits do not change what the result returns."""
-        return self._resolve(table, self._manifest["parts"].get(table.name, []))
-
-    def commit(self, changes: Changes, batch: int | None = None) -> None:
-        """Apply changes to several tables as one new version."""
-        writes = (partial(self._apply, table, rows) for table, rows in changes.items())
-        parts = {table.name: new for table, new in zip(changes, run_together(self.spark, *writes))}
-        manifest = {
-            "batch": self.last_batch if batch is None else batch,
-            "parts": self._manifest["parts"] | parts,
-        }
-        publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
-        self.version, self._manifest = self.version + 1, manifest
+        """The table's committed rows. Later writes do not change what the result returns."""
+        return self._resolve(table, self._parts(table))
+
+    @contextmanager
+    def transaction(self, batch: int | None = None) -> Iterator[None]:
+        """Commit the writes of a block as one new version, or none of them if the block fails."""
+        self._written = {}
+        try:
+            yield
+            self._commit(self.last_batch if batch is None else batch)
+        finally:
+            self._written = None
+
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write a table's new rows, once per transaction, and return a scan of just those rows."""
+        if self._written is None or table in self._written:
+            raise RuntimeError(f"{table.name} must be written in a transaction, and only once")
+        self._written[table] = self._write_part(table, rows)
+        return self._scan(table, [self._written[table]])
 
     def unused_folders(self) -> list[str]:
-        """The data folders that only older versions or stopped commits refer to."""
+        """The data folders that only older versions or stopped transactions refer to."""
         files = list_files(self.spark, f"{self.folder}/tables", recursive=True)
         present = {"/".join(file.path.split("/tables/")[-1].split("/")[:2]) for file in files}
         used = {part for parts in self._manifest["parts"].values() for part in parts}
         return [self._part_path(part) for part in sorted(present - used)]
 
-    def _apply(self, table: Table, rows: DataFrame) -> list[str]:
-        kept = self._manifest["parts"].get(table.name, []) if table.key or table.append else []
-        parts = [*kept, self._write(table, rows)]
+    def _commit(self, batch: int) -> None:
+        parts = dict(self._manifest["parts"])
+        for table, part in self._written.items():
+            kept = self._parts(table) if table.key or table.append else []
+            parts[table.name] = self._compact(table, [*kept, part])
+        manifest = {"batch": batch, "parts": parts}
+        publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
+        self.version, self._manifest = self.version + 1, manifest
+
+    def _compact(self, table: Table, parts: list[str]) -> list[str]:
+        """A folder is rewritten only once the newer ones together have outgrown it."""
         if len(parts) <= MAX_PARTS:
             return parts
-        # A folder is rewritten only once the newer ones together have outgrown it.
-        sizes = [sum(file.size for file in list_files(self.spark, self._part_path(part))) for part in parts]
+        listings = (list_files(self.spark, self._part_path(part)) for part in parts)
+        sizes = [sum(file.size for file in files) for files in listings]
         outgrown = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
         first = next(outgrown, len(parts) - 2)
-        return [*parts[:first], self._write(table, self._resolve(table, parts[first:]))]
+        return [*parts[:first], self._write_part(table, self._resolve(table, parts[first:]))]
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write_part(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
         typed.write.parquet(self._part_path(part))
         return part
 
     def _resolve(self, table: Table, parts: list[str]) -> DataFrame:
+        """Each key's rows from the last part that has it. The large oldest part is not grouped."""
         if not table.key or len(parts) < 2:
             return self._scan(table, parts)
         key = list(table.key)
         oldest, newer = self._scan(table, parts[:1]), self._scan(table, parts[1:])
-        version = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+$", 1).cast("long")
-        newer = newer.withColumn("written_in", version)
         current = newer
         if len(parts) > 2:
-            last_write = newer.groupBy(key).agg(F.max("written_in").alias("written_in"))
-            current = newer.join(last_write, [*key, "written_in"], "left_semi")
+            version = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+$", 1)
+            dated = newer.withColumn("written_in", version.cast("long"))
+            last_write = dated.groupBy(key).agg(F.max("written_in").alias("written_in"))
+            current = dated.join(last_write, [*key, "written_in"], "left_semi")
         untouched = oldest.join(newer.select(key), key, "left_anti")
         return current.select(table.schema.names).unionByName(untouched)
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
+            # The limit tells the optimiser that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], table.schema).limit(0)
         return self.spark.read.schema(table.schema).parquet(*map(self._part_path, parts))
 
+    def _parts(self, table: Table) -> list[str]:
+        return self._manifest["parts"].get(table.name, [])
+
     def _versions(self) -> list[int]:
-        names = (file.base_name for file in list_files(self.spark, f"{self.folder}/versions"))
-        return [int(name.removesuffix(".json")) for name in names if re.fullmatch(r"\d+\.json", name)]
+        files = list_files(self.spark, f"{self.folder}/versions")
+        matches = (re.fullmatch(r"(\d+)\.json", file.base_name) for file in files)
+        return [int(match[1]) for match in matches if match]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/versions/{version:08d}.json"

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.folders import exists, make_folder, move
-from shelfrank.sources.scratch import materialize, scratch_folder
-from shelfrank.sources.store import Changes, Store
+from shelfrank.sources.scratch import materialize, scratch_folder, scratch_scope
+from shelfrank.sources.store import Store
 
 REPLAY_BATCHES = 3
 
@@ -25,22 +25,24 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 def feed(
     stream: DataFrame,
     store: Store,
-    changes_for: Callable[[DataFrame], Changes],
+    write_batch: Callable[[DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start committing `changes_for` each batch of a stream, which it gets as a stored table.
+    """Start handing each batch of a stream, as a stored table, to `write_batch` in a transaction.
 
     The query stops when it has caught up, or with `every`, such as '5 minutes', keeps looking for
-    more. Its progress lies in the store's folder, and each commit records its batch number. A
+    more. Its progress lies in the store's folder, and each transaction records its batch number. A
     batch that Spark offers again after a stop is therefore recognised and skipped.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        # Even a skipped batch is computed, because that is what advances a stream's own state.
-        rows = materialize(batch, reader=store.spark)
-        if number > store.last_batch:
-            store.commit(changes_for(rows), batch=number)
+        with scratch_scope(store.spark):
+            # Even a skipped batch is computed, because that is what advances a stream's own state.
+            rows = materialize(batch, reader=store.spark)
+            if number > store.last_batch:
+                with store.transaction(batch=number):
+                    write_batch(rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.operators.cleaning import REVIEW_FIELDS, clean_reviews
 from shelfrank.schemas import REVIEWS, SHARD_COLUMNS, TEXT, schema, text_schema
 from shelfrank.sources import shards
-from shelfrank.sources.scratch import materialize
-from shelfrank.sources.store import Changes, Store, Table
+from shelfrank.sources.store import Store, Table
 from shelfrank.streaming.feeds import feed
 
 LOADED_REVIEWS = Table("reviews", schema(schema(file_name=TEXT), REVIEWS), append=True)
@@ -31,10 +30,10 @@ def load_shards(
     parsed = reader.schema(shards.shard_schema(header)).csv(landing)
     records = parsed.select(shards.source_file_name().alias("file_name"), *REVIEW_FIELDS)
 
-    def changes_for(batch: DataFrame) -> Changes:
-        files = materialize(shards.check_headers(batch.select("file_name").distinct(), landing, header))
+    def write_batch(batch: DataFrame) -> None:
+        names = batch.select("file_name").distinct()
+        files = store.write(SHARD_LOG, shards.check_headers(names, landing, header))
         accepted = batch.where(~F.col("file_name").isin(shards.report_refused(files)))
-        reviews = clean_reviews(shards.tidy_records(accepted), "file_name")
-        return {LOADED_REVIEWS: reviews, SHARD_LOG: files}
+        store.write(LOADED_REVIEWS, clean_reviews(shards.tidy_records(accepted), "file_name"))
 
-    return feed(records, store, changes_for, every)
+    return feed(records, store, write_batch, every)

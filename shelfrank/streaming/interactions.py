@@ -5,24 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.jobs.deliveries import INTERACTIONS, revision_changes
+from shelfrank.jobs.deliveries import write_reviews
 from shelfrank.jobs.followers import Follower
-from shelfrank.operators.merging import revise_interactions
-from shelfrank.sources.store import Changes, Store
+from shelfrank.sources.store import Store
 from shelfrank.streaming.feeds import feed
 
 
 def follow_reviews(
     reviews: DataFrame, store: Store, followers: Sequence[Follower] = (), every: str | None = None
 ) -> StreamingQuery:
-    """Upsert a stream of clean reviews into the interactions, in one commit with the `followers`.
+    """Upsert a stream of clean reviews into the interactions, together with the `followers`.
 
     A new review can supersede one of any age and change the features on all of a customer's rows.
     No watermark could be right, so the stored table is the state and no row is ever too late.
     """
-
-    def changes_for(batch: DataFrame) -> Changes:
-        revision = revise_interactions(store.read(INTERACTIONS), batch)
-        return revision_changes(store, revision, followers)
-
-    return feed(reviews, store, changes_for, every)
+    return feed(reviews, store, lambda batch: write_reviews(store, batch, followers), every)

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -20,12 +20,13 @@ from shelfrank.concurrency import run_together
 from shelfrank.jobs.deliveries import INTERACTIONS
 from shelfrank.operators import solving
 from shelfrank.operators.factorization import FactorModel, fold_in, single_precision
+from shelfrank.operators.groups import union_all, with_key_in
 from shelfrank.operators.interactions import build_interactions
 from shelfrank.operators.merging import Revision
 from shelfrank.schemas import CUSTOMER, DOUBLE, INT, PRODUCT, TABLES, schema
 from shelfrank.settings import ModelSettings
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.store import Changes, Store, Table
+from shelfrank.sources.store import Store, Table
 from shelfrank.streaming.interactions import follow_reviews
 
 # `version` is the version of the store in which a vector was last solved; 0 is the starting model.
@@ -45,9 +46,13 @@ def follow_model(
     settings: ModelSettings = ModelSettings(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Update the store's model from clean reviews. An empty store starts from `model` and `earlier`."""
+    """Update the store's model from a stream of clean reviews.
+
+    An empty store starts from `model` and from the `earlier` reviews.
+    """
     if store.is_empty:
-        store.commit(_starting_point(model, materialize(build_interactions(earlier)), settings))
+        with store.transaction():
+            _write_starting_point(store, model, earlier, settings)
     return follow_reviews(reviews, store, [partial(_learn, settings=settings)], every)
 
 
@@ -56,43 +61,52 @@ def published_model(store: Store) -> FactorModel:
     return FactorModel(store.read(CUSTOMER_VECTORS), store.read(PRODUCT_VECTORS))
 
 
-def _starting_point(model: FactorModel, interactions: DataFrame, settings: ModelSettings) -> Changes:
-    gram = solving.gram_matrix(model.customers, settings.rank)
-    return {
-        INTERACTIONS: interactions,
-        CUSTOMER_VECTORS: model.customers.withColumn("version", F.lit(0)),
-        PRODUCT_VECTORS: model.products.withColumn("version", F.lit(0)),
-        PRODUCT_SUMS: solving.total_sums(_terms(interactions, model.customers, settings), PRODUCT),
-        CUSTOMER_GRAM: _gram_table(interactions.sparkSession, gram),
-    }
+def _write_starting_point(
+    store: Store, model: FactorModel, earlier: DataFrame, settings: ModelSettings
+) -> None:
+    def write_sums() -> None:
+        interactions = store.write(INTERACTIONS, build_interactions(earlier))
+        terms = _terms(interactions, model.customers, settings)
+        store.write(PRODUCT_SUMS, solving.total_sums(terms, PRODUCT))
+
+    run_together(
+        store.spark,
+        write_sums,
+        lambda: store.write(CUSTOMER_VECTORS, model.customers.withColumn("version", F.lit(0))),
+        lambda: store.write(PRODUCT_VECTORS, model.products.withColumn("version", F.lit(0))),
+        lambda: _write_gram(store, solving.gram_matrix(model.customers, settings.rank)),
+    )
 
 
-def _learn(store: Store, revision: Revision, settings: ModelSettings) -> Changes:
-    model, version = published_model(store), F.lit(store.version + 1)
+def _learn(store: Store, revision: Revision, settings: ModelSettings) -> None:
+    """Solve the revision's customers against the stored products, then all products again."""
+    model, version = published_model(store), store.version + 1
     old, solved = run_together(
         store.spark,
-        lambda: materialize(model.customers.join(revision.after, CUSTOMER, "left_semi")),
-        lambda: materialize(single_precision(fold_in(revision.after, model.products, settings), CUSTOMER)),
+        lambda: materialize(with_key_in(model.customers, CUSTOMER, revision.after)),
+        lambda: materialize(fold_in(revision.after, model.products, settings)),
     )
-    new = _overlay(old, solved.withColumn("version", version), CUSTOMER)
-
-    taken_back = _terms(revision.before, old, settings, sign=-1)
-    parts = store.read(PRODUCT_SUMS).union(taken_back).union(_terms(revision.after, new, settings))
-    sums, (gram,), old_gram, new_gram = run_together(
+    new = store.write(CUSTOMER_VECTORS, _overlay(old, solved, CUSTOMER, version))
+
+    parts = [
+        store.read(PRODUCT_SUMS),
+        _terms(revision.before, old, settings, sign=-1),
+        _terms(revision.after, new, settings),
+    ]
+    sums, stored_gram, old_gram, new_gram = run_together(
         store.spark,
-        lambda: materialize(solving.total_sums(parts, PRODUCT)),
-        store.read(CUSTOMER_GRAM).first,
+        lambda: store.write(PRODUCT_SUMS, solving.total_sums(union_all(parts), PRODUCT)),
+        lambda: np.array(store.read(CUSTOMER_GRAM).first()["matrix"]),
         lambda: solving.gram_matrix(old, settings.rank),
         lambda: solving.gram_matrix(new, settings.rank),
     )
-    gram = np.array(gram) - old_gram + new_gram
-    products = single_precision(solving.solve_from_sums(sums, PRODUCT, gram, settings), PRODUCT)
-    return {
-        CUSTOMER_VECTORS: new,
-        PRODUCT_VECTORS: _overlay(model.products, products.withColumn("version", version), PRODUCT),
-        PRODUCT_SUMS: sums,
-        CUSTOMER_GRAM: _gram_table(store.spark, gram),
-    }
+    gram = stored_gram - old_gram + new_gram
+    products = materialize(solving.solve_from_sums(sums, PRODUCT, gram, settings))
+    run_together(
+        store.spark,
+        lambda: store.write(PRODUCT_VECTORS, _overlay(model.products, products, PRODUCT, version)),
+        lambda: _write_gram(store, gram),
+    )
 
 
 def _terms(
@@ -103,9 +117,11 @@ def _terms(
     return solving.partial_sums(rated, PRODUCT, settings, sign)
 
 
-def _overlay(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    return new.unionByName(old.join(new, key, "left_anti"))
+def _overlay(old: DataFrame, solved: DataFrame, key: str, version: int) -> DataFrame:
+    """The solved vectors as of `version`, and the old ones that were not solved again."""
+    new = single_precision(solved, key).withColumn("version", F.lit(version))
+    return new.unionByName(old.join(solved, key, "left_anti"))
 
 
-def _gram_table(spark: SparkSession, gram: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({"matrix": [gram.tolist()]}))
+def _write_gram(store: Store, gram: np.ndarray) -> None:
+    store.write(CUSTOMER_GRAM, store.spark.createDataFrame(pa.table({"matrix": [gram.tolist()]})))

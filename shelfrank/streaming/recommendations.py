@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.concurrency import run_together
 from shelfrank.operators.factorization import FactorModel
-from shelfrank.operators.groups import union_all
+from shelfrank.operators.groups import union_all, with_key_in
 from shelfrank.operators.scoring import best_products
-from shelfrank.operators.serving import pack_lists
-from shelfrank.schemas import CUSTOMER, PACKED_LISTS, PAIR, text_schema
+from shelfrank.schemas import CUSTOMER, PAIR, list_schema, text_schema
 from shelfrank.settings import ListSettings
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.store import Changes, Store, Table
+from shelfrank.sources.store import Store, Table
 from shelfrank.streaming.feeds import feed
 
-LISTS = Table("recommendations", PACKED_LISTS, key=(CUSTOMER,))
+LISTS = Table("recommendations", list_schema(), key=(CUSTOMER,))
 STREAMED_PAIRS = Table("streamed_pairs", text_schema(PAIR), append=True)
 
 
@@ -30,14 +30,20 @@ def follow_lists(
     A list leaves out what the customer has in `earlier` reviews or anywhere in the stream so far.
     """
 
-    def changes_for(batch: DataFrame) -> Changes:
-        served = materialize(model.customers.join(batch, CUSTOMER, "left_semi"))
+    def write_lists(batch: DataFrame) -> None:
+        served = materialize(with_key_in(model.customers, CUSTOMER, batch))
         customers = served.select(CUSTOMER)
-        fresh = batch.select(PAIR).join(customers, CUSTOMER, "left_semi").distinct()
-        written = union_all(rows.select(PAIR) for rows in (earlier, store.read(STREAMED_PAIRS), batch))
+        written = union_all([earlier.select(PAIR), store.read(STREAMED_PAIRS), batch])
         seen = written.join(customers, CUSTOMER, "left_semi")
-        packed = pack_lists(best_products(served, model.products, lists, seen))
+        found = best_products(served, model.products, lists, seen)
         # A customer with nothing left to offer keeps a row, which is what removes their old list.
-        return {LISTS: customers.join(packed, CUSTOMER, "left"), STREAMED_PAIRS: fresh}
+        store.write(LISTS, customers.join(found, CUSTOMER, "left"))
 
-    return feed(reviews.select(PAIR), store, changes_for, every)
+    def write_batch(batch: DataFrame) -> None:
+        run_together(
+            store.spark,
+            lambda: write_lists(batch),
+            lambda: store.write(STREAMED_PAIRS, batch.distinct()),
+        )
+
+    return feed(reviews.select(PAIR), store, write_batch, every)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.operators.groups import top_per_group
 from shelfrank.schemas import DATE, INT, LONG, PAIR, PRODUCT, TEXT, schema
 from shelfrank.settings import LIST_LENGTH
-from shelfrank.sources.store import Changes, Store, Table
+from shelfrank.sources.store import Store, Table
 from shelfrank.streaming.feeds import feed
 
 WEEKLY_LEADERS = Table(
@@ -34,17 +34,17 @@ def follow_weekly_leaders(
         .agg(F.count("*").alias("n_customers"))
     )
 
-    def changes_for(changed: DataFrame) -> Changes:
+    def write_batch(changed: DataFrame) -> None:
         unchanged = store.read(WEEKLY_LEADERS).join(changed, ["week", PRODUCT], "left_anti")
         contenders = unchanged.drop("rank").unionByName(changed)
         most_first = [F.desc("n_customers"), PRODUCT]
-        return {WEEKLY_LEADERS: top_per_group(contenders, ["week"], most_first, count)}
+        store.write(WEEKLY_LEADERS, top_per_group(contenders, ["week"], most_first, count))
 
     # A query copies the session's settings as it starts, so the session can have its own back.
     settings = reviews.sparkSession.conf
     provider = settings.get(STATE_PROVIDER)
     settings.set(STATE_PROVIDER, ROCKSDB)
     try:
-        return feed(counts, store, changes_for, every, output_mode="update")
+        return feed(counts, store, write_batch, every, output_mode="update")
     finally:
         settings.set(STATE_PROVIDER, provider)
