@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from shelfrank.concurrency import run_together
 from shelfrank.jobs.findings import Findings, write_reports
 from shelfrank.jobs.models import load_dictionaries, load_model
-from shelfrank.operators.evaluation import compare_methods
+from shelfrank.operators.evaluation import compare_methods, metric_names
 from shelfrank.operators.factorization import FACTOR_MODEL, model_lists
 from shelfrank.operators.popularity import baseline_lists
 from shelfrank.operators.splitting import Holdout
@@ -30,5 +30,6 @@ def evaluate_methods(
         lambda: baseline_lists(holdout, lists),
         lambda: model_lists(model, holdout, lists, ids),
     )
-    results = compare_methods(holdout.test, baselines | {FACTOR_MODEL: personal}, lists.length)
-    return write_reports({RESULTS: results.drop("n_customers")}, report_folder)
+    results = compare_methods(holdout.test, baselines.plus(FACTOR_MODEL, personal), lists.length)
+    report = results.select("method", *metric_names(lists.length))
+    return write_reports({RESULTS: report}, report_folder)

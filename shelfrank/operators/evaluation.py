@@ -1,104 +1,103 @@
 """Judging recommendation lists against held-out reviews.
 
 Every measure starts from the test rows, so a customer without a list is a miss and stays in the
-denominator.
+denominator. All methods are judged in one join.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import discounted_gain, round_metric, total
-from shelfrank.operators.groups import stack
-from shelfrank.operators.lists import list_entries
+from shelfrank.operators.groups import union_all
+from shelfrank.operators.lists import Methods, list_entries
+from shelfrank.operators.splitting import Holdout
 from shelfrank.schemas import CUSTOMER, LIST, PAIR, PRODUCT
 from shelfrank.settings import LIST_LENGTH
-from shelfrank.sources.scratch import materialize
 
 CUTOFFS = (1, 5, 10, 20, 50, 100)
 DIFFERENCE = "Difference"
 
-# Each method's lists, by the name under which reports show it.
-Methods = dict[str, DataFrame]
-
 
 def metric_names(length: int = LIST_LENGTH) -> tuple[str, str]:
     return f"recall_at_{length}", f"ndcg_at_{length}"
 
 
-def hit_positions(test: DataFrame, lists: DataFrame) -> DataFrame:
-    """The test rows with their customer's `list_length`, and the product's `hit_position` in it.
+def _each_method(names: list[str]) -> Column:
+    return F.explode(F.lit(names)).alias("method")
+
+
+def _with_every_method(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Add a row of nulls per method, so that each is reported even when it has nothing to show."""
+    blanks = rows.sparkSession.range(1, numPartitions=1).select(_each_method(names))
+    return union_all([rows, blanks])
+
+
+def _hit() -> Column:
+    return (F.col("hit_position") > 0).cast("double")
+
+
+def hit_positions(test: DataFrame, methods: Methods) -> DataFrame:
+    """Per `method` and test row: the `list_length`, and the product's `hit_position` in the list.
 
     Positions count from 1. A product that is not listed has position 0 and no `gain`.
     """
-    listed = lists.select(CUSTOMER, F.col(LIST)[PRODUCT].alias("listed"))
+    listed = methods.lists.select("method", CUSTOMER, F.col(LIST)[PRODUCT].alias("listed"))
+    position = F.zeroifnull(F.array_position("listed", F.col(PRODUCT)))
     return (
-        test.join(listed, CUSTOMER, "left")
-        .withColumn("list_length", F.zeroifnull(F.array_size("listed")))
-        .withColumn("hit_position", F.zeroifnull(F.array_position("listed", F.col(PRODUCT))))
-        .withColumn("gain", discounted_gain(F.col("hit_position")))
-        .drop("listed")
+        test.select(_each_method(methods.names), "*")
+        .join(listed, ["method", CUSTOMER], "left")
+        .select(
+            "method",
+            *test.columns,
+            F.zeroifnull(F.array_size("listed")).alias("list_length"),
+            position.alias("hit_position"),
+            discounted_gain(position).alias("gain"),
+        )
     )
 
 
-def _hit() -> Column:
-    return (F.col("hit_position") > 0).cast("double")
-
+def compare_methods(test: DataFrame, methods: Methods, length: int = LIST_LENGTH) -> DataFrame:
+    """Per method, in their order: `n_customers`, `n_with_list`, and the mean recall and NDCG.
 
-def _per_customer(test: DataFrame, lists: DataFrame, length: int) -> DataFrame:
-    """Each test customer's `recall` and `ndcg`, for any number of test products."""
-    found = (
-        hit_positions(test, lists)
-        .groupBy(CUSTOMER)
+    A customer may have any number of test products.
+    """
+    per_customer = (
+        hit_positions(test.select(PAIR), methods)
+        .groupBy("method", CUSTOMER)
         .agg(
+            F.max("list_length").alias("list_length"),
             F.avg(_hit()).alias("recall"),
             F.sum("gain").alias("gain"),
             F.least(F.count("*"), F.lit(length)).alias("n_reachable"),
-            F.max("list_length").alias("list_length"),
         )
     )
     best_gain = F.aggregate(
         F.sequence(F.lit(1), "n_reachable"), F.lit(0.0), lambda sum_, at: sum_ + discounted_gain(at)
     )
-    return found.withColumn("ndcg", F.col("gain") / best_gain)
-
-
-def list_quality(test: DataFrame, lists: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """One row with `n_customers`, how many of them have a list, and their mean recall and NDCG."""
     recall, ndcg = metric_names(length)
-    return _per_customer(test, lists, length).agg(
-        F.count("*").alias("n_customers"),
+    per_method = _with_every_method(per_customer, methods.names).groupBy("method")
+    results = per_method.agg(
+        F.count(CUSTOMER).alias("n_customers"),
         F.count_if(F.col("list_length") > 0).alias("n_with_list"),
         round_metric(F.avg("recall")).alias(recall),
-        round_metric(F.avg("ndcg")).alias(ndcg),
+        round_metric(F.avg(F.col("gain") / best_gain)).alias(ndcg),
     )
+    in_order = F.array_position(F.lit(methods.names), F.col("method"))
+    return results.coalesce(1).sortWithinPartitions(in_order)
 
 
-def per_method(
-    measure: Callable[[DataFrame, DataFrame], DataFrame], test: DataFrame, methods: Methods
-) -> DataFrame:
-    """A measure of the test rows and one method's lists, taken for every `method`."""
-    return stack("method", {name: measure(test, lists) for name, lists in methods.items()})
-
-
-def compare_methods(test: DataFrame, methods: Methods, length: int = LIST_LENGTH) -> DataFrame:
-    """One row per method, in the order given, with `n_customers`, recall and NDCG."""
-    rows = per_method(partial(list_quality, length=length), test, methods).drop("n_with_list")
-    return rows.orderBy(F.array_position(F.lit(list(methods)), F.col("method")))
-
-
-def quality_by_slice(test: DataFrame, lists: DataFrame, slices: list[str]) -> DataFrame:
+def quality_by_slice(test: DataFrame, methods: Methods, slices: list[str]) -> DataFrame:
     """Customers, hits and unrounded metrics per combination of the test rows' `slices` columns.
 
     Like the measures below, this takes one test row per customer.
     """
     recall, ndcg = metric_names()
     return (
-        hit_positions(test, lists)
-        .groupBy(slices)
+        hit_positions(test, methods)
+        .groupBy("method", *slices)
         .agg(
             F.count("*").alias("n_customers"),
             F.count_if(F.col("hit_position") > 0).alias("n_hits"),
@@ -109,21 +108,21 @@ def quality_by_slice(test: DataFrame, lists: DataFrame, slices: list[str]) -> Da
 
 
 def quality_by_cutoff(
-    test: DataFrame, long_lists: DataFrame, cutoffs: Sequence[int] = CUTOFFS
+    test: DataFrame, long_lists: Methods, cutoffs: Sequence[int] = CUTOFFS
 ) -> DataFrame:
     """Hits and unrounded metrics if lists were cut at each `k`, from one pass over long lists."""
-
-    def cut_at(k: int) -> Column:
-        is_hit = F.col("hit_position").between(1, k)
-        return F.struct(
-            F.lit(k).alias("k"),
+    is_hit = F.col("hit_position").between(1, F.col("k"))
+    hit = is_hit.cast("double")
+    return (
+        _with_every_method(hit_positions(test, long_lists), long_lists.names)
+        .withColumn("k", F.explode(F.lit(list(cutoffs))))
+        .groupBy("method", "k")
+        .agg(
             F.count_if(is_hit).alias("n_hits"),
-            F.avg(is_hit.cast("double")).alias("recall"),
-            F.avg(F.when(is_hit, F.col("gain")).otherwise(0.0)).alias("ndcg"),
+            F.avg(hit).alias("recall"),
+            F.avg(hit * F.col("gain")).alias("ndcg"),
         )
-
-    per_cutoff = F.array([cut_at(k) for k in cutoffs]).alias("per_cutoff")
-    return hit_positions(test, long_lists).agg(per_cutoff).select(F.inline("per_cutoff"))
+    )
 
 
 def confidence_intervals(test: DataFrame, methods: Methods, confidence: float = 0.95) -> DataFrame:
@@ -133,67 +132,62 @@ def confidence_intervals(test: DataFrame, methods: Methods, confidence: float =
     deviation over the root of their number. So the normal bootstrap interval takes one pass and
     no random draws.
     """
-    z = NormalDist().inv_cdf((1 + confidence) / 2)
-
-    def interval(method: str, metric: str, value: Column) -> Column:
-        mean, margin = F.avg(value), z * F.sqrt(F.try_divide(F.var_pop(value), F.count("*")))
-        return F.struct(
-            F.lit(method).alias("method"),
-            F.lit(metric).alias("metric"),
-            F.count("*").alias("n_customers"),
-            round_metric(mean).alias("estimate"),
-            (mean - margin).alias("ci_low"),
-            (mean + margin).alias("ci_high"),
-        )
-
-    (first, first_lists), (second, second_lists) = methods.items()
+    first, second = methods.names
+    values = hit_positions(test, methods).withColumn("hit", _hit())
+    sign = F.when(F.col("method") == second, 1).otherwise(-1)
+    # Every row counts once for its method, and once, with its sign, for the difference.
+    roles = F.create_map("method", F.lit(1), F.lit(DIFFERENCE), sign)
+    per_customer = (
+        values.select(CUSTOMER, "hit", "gain", F.explode(roles).alias("method", "sign"))
+        .groupBy("method", CUSTOMER)
+        .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in ("hit", "gain")))
+    )
     recall, ndcg = metric_names()
-    values = F.struct(_hit().alias(recall), F.col("gain").alias(ndcg))
-    paired = hit_positions(test.select(PAIR), first_lists).select(*PAIR, values.alias("first"))
-    paired = hit_positions(paired, second_lists).select("first", values.alias("second"))
-
-    intervals = []
-    for metric in (recall, ndcg):
-        one, other = F.col("first")[metric], F.col("second")[metric]
-        compared = {first: one, second: other, DIFFERENCE: other - one}
-        intervals += [interval(method, metric, value) for method, value in compared.items()]
-    return paired.agg(F.array(intervals).alias("intervals")).select(F.inline("intervals"))
+    per_metric = (
+        _with_every_method(per_customer, [first, second, DIFFERENCE])
+        .withColumnsRenamed({"hit": recall, "gain": ndcg})
+        .unpivot("method", [recall, ndcg], "metric", "value")
+    )
+    mean, n_customers = F.avg("value"), F.count("value")
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    margin = z * F.sqrt(F.try_divide(F.var_pop("value"), n_customers))
+    return per_metric.groupBy("method", "metric").agg(
+        n_customers.alias("n_customers"),
+        round_metric(mean).alias("estimate"),
+        (mean - margin).alias("ci_low"),
+        (mean + margin).alias("ci_high"),
+    )
 
 
 def coverage(
-    train: DataFrame,
-    test: DataFrame,
-    methods: Methods,
-    catalog: DataFrame,
-    length: int = LIST_LENGTH,
+    holdout: Holdout, methods: Methods, catalog: DataFrame, length: int = LIST_LENGTH
 ) -> DataFrame:
     """Per method: how often lists run short, how much of the range they show, and its popularity.
 
     Ranks have no gaps, so a list exists if it has a rank 1 and is full if it has a rank `length`.
     One count per method and product is therefore enough for all measures.
     """
-    entries = {name: list_entries(own).select(PRODUCT, "rank") for name, own in methods.items()}
-    shown = materialize(
-        stack("method", entries)
+    shown = (
+        list_entries(methods.lists)
         .groupBy("method", PRODUCT)
         .agg(
             F.count("*").cast("double").alias("n_entries"),
             F.count_if(F.col("rank") == 1).alias("n_first"),
             F.count_if(F.col("rank") == length).alias("n_last"),
         )
-        .join(train.groupBy(PRODUCT).agg(F.count("*").alias("n_train")), PRODUCT, "left")
+        .join(holdout.train.groupBy(PRODUCT).agg(F.count("*").alias("n_train")), PRODUCT, "left")
         .join(catalog.groupBy(PRODUCT).agg(F.count("*").alias("n_listed")), PRODUCT, "left")
-        .fillna(0)
     )
-    n_customers, n_catalog = (rows.agg(F.count("*")).scalar() for rows in (test, catalog))
-    n_entries = F.col("n_entries")
-    measures = [
-        (n_customers - total("n_first")).alias("n_without_list"),
-        (total("n_first") - total("n_last")).alias("n_short"),
-        F.count("*").alias("n_products"),
-        F.try_divide(total("n_listed"), n_catalog).alias("catalog_coverage"),
-        (F.sum(F.col("n_train") * n_entries) / F.sum(n_entries)).alias("avg_popularity"),
-    ]
-    # One aggregate per method gives a row also to a method that lists nothing.
-    rows = {name: shown.where(F.col("method") == name).agg(*measures) for name in methods}
-    return stack("method", rows)
+    n_customers, n_catalog = (rows.agg(F.count("*")).scalar() for rows in (holdout.test, catalog))
+    popularity = F.sum(F.zeroifnull("n_train") * F.col("n_entries")) / F.sum("n_entries")
+    return (
+        _with_every_method(shown, methods.names)
+        .groupBy("method")
+        .agg(
+            (n_customers - total("n_first")).alias("n_without_list"),
+            (total("n_first") - total("n_last")).alias("n_short"),
+            F.count(PRODUCT).alias("n_products"),
+            F.try_divide(total("n_listed"), n_catalog).alias("catalog_coverage"),
+            popularity.alias("avg_popularity"),
+        )
+    )

@@ -1,16 +1,16 @@
 """Comparisons that each fit the factor model under other conditions."""
 
-from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
-from shelfrank.operators.evaluation import compare_methods, list_quality, metric_names
+from shelfrank.operators.evaluation import compare_methods, metric_names
 from shelfrank.operators.factorization import FACTOR_MODEL, fit_model, model_lists
 from shelfrank.operators.groups import stack
 from shelfrank.operators.indexing import IdDictionaries
+from shelfrank.operators.lists import Methods
 from shelfrank.operators.popularity import baseline_lists, popularity_pools
 from shelfrank.operators.splitting import Holdout, cutoff_date, hold_out_after
 from shelfrank.settings import ListSettings, ModelSettings
@@ -26,6 +26,21 @@ TUNING_GRID = {
 LOW_BELOW_STARS = 3
 
 
+def _fit_side_by_side(
+    trials: dict[str, tuple[DataFrame, ModelSettings]],
+    holdout: Holdout,
+    ids: IdDictionaries,
+    lists: ListSettings,
+) -> Methods:
+    """Fit a model on each trial's rows with its settings, and list for the test customers."""
+
+    def try_out(train: DataFrame, settings: ModelSettings) -> DataFrame:
+        return model_lists(fit_model(train, ids, settings), holdout, lists, ids)
+
+    fits = (partial(try_out, *trial) for trial in trials.values())
+    return Methods.named(dict(zip(trials, run_together(holdout.rows.sparkSession, *fits))))
+
+
 def tune(
     history: DataFrame,
     grid: dict[str, ModelSettings] = TUNING_GRID,
@@ -38,24 +53,28 @@ def tune(
     validation = Holdout.of_history(history, recency=2)
     ids = IdDictionaries.fit(validation.train)
     encoded = materialize(ids.encode(validation.train))
-
-    def try_out(settings: ModelSettings) -> DataFrame:
-        found = model_lists(fit_model(encoded, ids, settings), validation, lists, ids)
-        return list_quality(validation.test, found, lists.length).select(
-            F.lit(settings.rank).alias("rank"),
-            F.lit(float(settings.reg_param)).alias("reg_param"),
-            F.lit(float(settings.alpha)).alias("alpha"),
-            F.col("n_customers").alias("n_validation"),
-            *metric_names(lists.length),
-        )
-
-    trials = (partial(try_out, settings) for settings in grid.values())
-    results = run_together(history.sparkSession, *trials)
-    table = materialize(stack("setting", dict(zip(grid, results))))
-    _, ndcg = metric_names(lists.length)
-    place = F.array_position(F.lit(list(grid)), F.col("setting"))
-    best = table.agg(F.max_by("setting", F.struct(ndcg, -place))).scalar()
-    return table.withColumn("is_best", F.col("setting") == best).orderBy(place)
+    trials = {name: (encoded, settings) for name, settings in grid.items()}
+    methods = _fit_side_by_side(trials, validation, ids, lists)
+    results = materialize(compare_methods(validation.test, methods, lists.length))
+
+    recall, ndcg = metric_names(lists.length)
+    place = F.array_position(F.lit(methods.names), F.col("method"))
+    best = results.agg(F.max_by("method", F.struct(ndcg, -place))).scalar()
+
+    def parameter(name: str, kind: type) -> Column:
+        values = [kind(getattr(settings, name)) for settings in grid.values()]
+        return F.element_at(F.lit(values), place.cast("int")).alias(name)
+
+    return results.orderBy(place).select(
+        F.col("method").alias("setting"),
+        parameter("rank", int),
+        parameter("reg_param", float),
+        parameter("alpha", float),
+        F.col("n_customers").alias("n_validation"),
+        recall,
+        ndcg,
+        (F.col("method") == best).alias("is_best"),
+    )
 
 
 def low_star_variants(
@@ -70,28 +89,27 @@ def low_star_variants(
     """
     rating = F.col("rating")
     is_low = rating < LOW_BELOW_STARS
+    signed_rating = F.when(is_low, -F.abs(rating.cast("long"))).otherwise(rating)
     ids = IdDictionaries.fit(holdout.rows)
     encoded = materialize(ids.encode(holdout.train))
-    pleased = replace(holdout, test=holdout.test.where(~is_low))
-    signed_rating = F.when(is_low, -F.abs(rating.cast("long"))).otherwise(rating)
     variants = {
         "as_is": encoded,
         "drop_low": encoded.where(~is_low),
         "low_as_dislike": encoded.withColumn("rating", signed_rating),
     }
-
-    def try_out(train: DataFrame) -> DataFrame:
-        found = model_lists(fit_model(train, ids, settings), pleased, lists, ids)
-        return list_quality(pleased.test, found, lists.length).select(
-            train.agg(F.count("*")).scalar().alias("n_fitted"),
-            train.agg(F.count_if(rating > 0)).scalar().alias("n_positive"),
-            F.col("n_customers").alias("n_test"),
-            *metric_names(lists.length),
-        )
-
-    trials = (partial(try_out, train) for train in variants.values())
-    results = run_together(encoded.sparkSession, *trials)
-    return stack("variant", dict(zip(variants, results)))
+    trials = {name: (train, settings) for name, train in variants.items()}
+    methods = _fit_side_by_side(trials, holdout, ids, lists)
+    results = compare_methods(holdout.test.where(~is_low), methods, lists.length)
+
+    counts = F.count("*").alias("n_fitted"), F.count_if(rating > 0).alias("n_positive")
+    sizes = stack("method", {name: train.agg(*counts) for name, train in variants.items()})
+    return results.join(sizes, "method").select(
+        F.col("method").alias("variant"),
+        "n_fitted",
+        "n_positive",
+        F.col("n_customers").alias("n_test"),
+        *metric_names(lists.length),
+    )
 
 
 def time_split_comparison(
@@ -106,5 +124,5 @@ def time_split_comparison(
         lambda: baseline_lists(holdout, lists, popularity_pools(holdout.train, lists.pool_size)),
         lambda: fit_model(holdout.train, IdDictionaries.fit(holdout.train), settings),
     )
-    methods = baselines | {FACTOR_MODEL: model_lists(model, holdout, lists)}
-    return compare_methods(holdout.test, methods, lists.length)
+    methods = baselines.plus(FACTOR_MODEL, model_lists(model, holdout, lists))
+    return compare_methods(holdout.test, methods, lists.length).drop("n_with_list")

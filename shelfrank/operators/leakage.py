@@ -46,7 +46,7 @@ def holdout_leaks(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFra
 def _later_rows(holdout: Holdout, keys: list[str], name: str) -> DataFrame:
     """Per `keys` and day, the training rows of later days: a running sum over the calendar."""
     per_day = holdout.rows.groupBy(*keys, "review_date").agg(
-        F.count_if(F.col("split") == "train").alias("n")
+        F.count_if(~F.col("is_test")).alias("n")
     )
     from_the_end = Window.partitionBy(*keys).orderBy(F.desc("review_date"))
     return per_day.withColumn(name, F.sum("n").over(from_the_end) - F.col("n")).drop("n")

@@ -4,13 +4,38 @@ Every recommender returns this form. It keeps its order through any shuffle, and
 without regrouping. A customer for whom a method has nothing has no row.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.groups import top_per_group
+from shelfrank.operators.groups import stack, top_per_group, union_all
 from shelfrank.schemas import CUSTOMER, LIST, PRODUCT
 
 
+@dataclass(frozen=True)
+class Methods:
+    """The `lists` of several methods in one table, told apart by `method`, to be judged at once.
+
+    `names` gives their order in reports, and remembers a method that has no list at all.
+    """
+
+    names: list[str]
+    lists: DataFrame
+
+    @classmethod
+    def named(cls, lists: dict[str, DataFrame]) -> "Methods":
+        return cls(list(lists), stack("method", lists))
+
+    def plus(self, name: str, lists: DataFrame) -> "Methods":
+        """These methods and one more."""
+        return Methods([*self.names, name], union_all([self.lists, stack("method", {name: lists})]))
+
+    def only(self, name: str) -> DataFrame:
+        """One method's lists."""
+        return self.lists.where(F.col("method") == name).drop("method")
+
+
 def entries_by_rank() -> Column:
     """The aggregate that folds rows of `rank`, product and `score`, already cut, into a list."""
     entry = F.struct(PRODUCT, "score").alias("entry")

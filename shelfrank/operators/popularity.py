@@ -5,11 +5,11 @@ A customer without a skin type thereby falls back to it, and the overall baselin
 which nobody has one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.groups import top_per_group, union_all
-from shelfrank.operators.lists import entries_by_rank
+from shelfrank.operators.groups import Order, top_per_group
+from shelfrank.operators.lists import Methods, entries_by_rank
 from shelfrank.operators.splitting import Holdout
 from shelfrank.schemas import CUSTOMER, LIST, PRODUCT, SKIN
 from shelfrank.settings import LIST_LENGTH, POOL_SIZE, ListSettings
@@ -20,33 +20,34 @@ OVERALL = "Most popular overall"
 BY_SKIN_TYPE = "Most popular for skin type"
 
 
-def popularity(interactions: DataFrame) -> DataFrame:
-    """Each product's number of interactions, as `score`, per skin type and, under null, overall."""
+def _per_pool_and_product(interactions: DataFrame) -> GroupedData:
     own_and_overall = F.explode(F.array_distinct(F.array(SKIN, F.lit(None))))
-    return (
-        interactions.select(own_and_overall.alias(SKIN), PRODUCT)
-        .groupBy(SKIN, PRODUCT)
-        .agg(F.count("*").alias("score"))
-    )
+    return interactions.withColumn(SKIN, own_and_overall).groupBy(SKIN, PRODUCT)
 
 
-def popularity_pools(
-    interactions: DataFrame, size: int = POOL_SIZE, break_ties_by: DataFrame | None = None
-) -> DataFrame:
-    """Each pool's `size` products with the most interactions, with `rank` and `score`.
-
-    Ties go to the product with more rows in `break_ties_by`, if given, then to the smaller id.
-    """
-    scores, order = popularity(interactions), [F.desc("score"), PRODUCT]
-    if break_ties_by is not None:
-        scores = scores.join(break_ties_by.groupBy(PRODUCT).count(), PRODUCT)
-        order = [F.desc("score"), F.desc("count"), PRODUCT]
+def _leading(scores: DataFrame, order: Order, size: int) -> DataFrame:
     return top_per_group(scores, [SKIN], order, size).select(SKIN, "rank", PRODUCT, "score")
 
 
+def popularity(interactions: DataFrame) -> DataFrame:
+    """Each product's number of interactions, as `score`, per skin type and, under null, overall."""
+    return _per_pool_and_product(interactions).agg(F.count("*").alias("score"))
+
+
+def popularity_pools(interactions: DataFrame, size: int = POOL_SIZE) -> DataFrame:
+    """Each pool's `size` most popular products, with their `rank`; ties go to the smaller id."""
+    return _leading(popularity(interactions), [F.desc("score"), PRODUCT], size)
+
+
 def training_pools(holdout: Holdout, size: int = POOL_SIZE) -> DataFrame:
-    """The pools of the training rows, with ties in the order of the product index."""
-    return popularity_pools(holdout.train, size, break_ties_by=holdout.rows)
+    """The pools of the training rows. Ties follow the product index, which counts test rows too."""
+    scores = (
+        _per_pool_and_product(holdout.rows)
+        .agg(F.count_if(~F.col("is_test")).alias("score"), F.count("*").alias("n_rows"))
+        .withColumn("n_interactions", F.max("n_rows").over(Window.partitionBy(PRODUCT)))
+        .where(F.col("score") > 0)
+    )
+    return _leading(scores, [F.desc("score"), F.desc("n_interactions"), PRODUCT], size)
 
 
 def store_pools(pools: DataFrame) -> DataFrame:
@@ -56,20 +57,23 @@ def store_pools(pools: DataFrame) -> DataFrame:
 
 
 def lists_from_pools(
-    customers: DataFrame, seen: DataFrame, stored_pools: DataFrame, length: int = LIST_LENGTH
+    seen: DataFrame, stored_pools: DataFrame, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """For each of `customers`, the first products of their skin type's pool that are not `seen`.
+    """For each customer, the first products of their skin type's pool that they have not `seen`.
+
+    A row with a null product asks for a list without excluding anything. Further columns of `seen`
+    are part of a list's key.
 
     A customer never becomes a row per candidate. They are reduced to the places in their pool that
     they have reviewed, at most a pool's worth of numbers however much they write, and their list is
     the first free places. A pool is not refilled, so a heavy customer may get a short list or none.
     """
+    key = seen.drop(PRODUCT).columns
+    places = stored_pools.select("pool_type", F.posexplode("pool.product_id").alias("at", "pooled"))
     is_own_pool = F.col(SKIN).eqNullSafe(F.col("pool_type"))
-    places = stored_pools.select("pool_type", F.posexplode("pool.product_id").alias("at", PRODUCT))
-    reviewed = seen.join(places, PRODUCT).where(is_own_pool).select(CUSTOMER, SKIN, "at")
     taken = (
-        union_all([reviewed, customers.select(CUSTOMER, SKIN)])
-        .groupBy(CUSTOMER, SKIN)
+        seen.join(places, is_own_pool & (F.col(PRODUCT) == F.col("pooled")), "left")
+        .groupBy(key)
         .agg(F.collect_set("at").alias("taken"))
     )
     within_reach = F.sequence(F.lit(0), F.least(F.size("taken") + length, F.size("pool")) - 1)
@@ -77,18 +81,20 @@ def lists_from_pools(
     return (
         taken.join(stored_pools, is_own_pool)
         .where(F.size("taken") < F.size("pool"))
-        .select(CUSTOMER, SKIN, F.transform(free, lambda at: F.col("pool")[at]).alias(LIST))
+        .select(*key, F.transform(free, lambda at: F.col("pool")[at]).alias(LIST))
     )
 
 
 def baseline_lists(
     holdout: Holdout, lists: ListSettings = ListSettings(), pools: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """Both baselines' lists for the test customers, by name, from `training_pools` by default."""
+) -> Methods:
+    """Both baselines' lists for the test customers, from the `training_pools` by default."""
     stored = store_pools(training_pools(holdout, lists.pool_size) if pools is None else pools)
-    own_type = holdout.test, holdout.seen
-    no_type = (rows.withColumn(SKIN, F.lit(None).cast("string")) for rows in own_type)
-    return {
-        OVERALL: lists_from_pools(*no_type, stored, lists.length).drop(SKIN),
-        BY_SKIN_TYPE: lists_from_pools(*own_type, stored, lists.length),
-    }
+    names = [OVERALL, BY_SKIN_TYPE]
+    seen = holdout.tested.withColumn("method", F.explode(F.lit(names))).select(
+        "method",
+        CUSTOMER,
+        F.when(F.col("method") == BY_SKIN_TYPE, F.col(SKIN)).alias(SKIN),
+        F.when(~F.col("is_test"), F.col(PRODUCT)).alias(PRODUCT),
+    )
+    return Methods(names, lists_from_pools(seen, stored, lists.length))

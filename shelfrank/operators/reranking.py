@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
-from shelfrank.operators.factorization import FactorModel, fit_model, fold_in, model_lists
-from shelfrank.operators.groups import union_all
+from shelfrank.operators.factorization import (
+    FACTOR_MODEL,
+    FactorModel,
+    fit_model,
+    fold_in,
+    model_lists,
+)
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.lists import best_lists
 from shelfrank.operators.popularity import baseline_lists, popularity
@@ -67,11 +72,8 @@ def candidate_signals(
         lambda: baseline_lists(holdout, whole_pool),
         lambda: materialize(popularity(holdout.train)),
     )
-    pools = union_all(
-        pool.select(CUSTOMER, F.col(LIST)[PRODUCT].alias("pool"))
-        for pool in (personal, *baselines.values())
-    )
-    merged = F.array_distinct(F.flatten(F.collect_list("pool"))).alias("candidates")
+    pools = baselines.plus(FACTOR_MODEL, personal).lists
+    merged = F.array_distinct(F.flatten(F.collect_list(F.col(LIST)[PRODUCT]))).alias("candidates")
     customers = pools.groupBy(CUSTOMER).agg(merged).join(model.customers, CUSTOMER)
 
     test = holdout.test.select(CUSTOMER, SKIN, F.col(PRODUCT).alias("chosen"))

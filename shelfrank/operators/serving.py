@@ -25,7 +25,7 @@ def lists_for_everyone(
         lambda: best_products(modelled, model.products, lists, seen),
         lambda: store_pools(popularity_pools(seen, lists.pool_size)),
     )
-    popular = lists_from_pools(others, others, pools, lists.length)
+    popular = lists_from_pools(others, pools, lists.length)
     source = F.when(F.isnull(SKIN), "overall").otherwise("skin_type")
     return personal.withColumn("source", F.lit("model")).unionByName(
         popular.withColumn("source", source).drop(SKIN)

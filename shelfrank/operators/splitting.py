@@ -10,7 +10,7 @@ from shelfrank.operators.groups import (
     best_per_group,
     per_key,
     skew_joinable,
-    stack,
+    union_all,
     with_key_in,
 )
 from shelfrank.operators.interactions import (
@@ -28,16 +28,20 @@ TRAINING_PERCENT = 90
 
 @dataclass(frozen=True)
 class Holdout:
-    """The two sides of a split. `seen` is the part of `train` that the test customers wrote."""
+    """Both sides of a split in `rows`, told apart by `is_test`.
 
-    train: DataFrame
-    test: DataFrame
-    seen: DataFrame
+    `tested` is the part of them that the test customers wrote, again from both sides.
+    """
+
+    rows: DataFrame
+    tested: DataFrame
 
     @classmethod
     def of_tables(cls, train: DataFrame, test: DataFrame) -> "Holdout":
         """The split whose two sides are given."""
-        return cls(train, test, with_key_in(train, CUSTOMER, test))
+        train = train.withColumn("is_test", F.lit(False))
+        test = test.withColumn("is_test", F.lit(True))
+        return cls(union_all([train, test]), union_all([with_key_in(train, CUSTOMER, test), test]))
 
     @classmethod
     def of_history(
@@ -49,17 +53,22 @@ class Holdout:
         the newest is then on neither side.
         """
         is_regular = F.col("user_review_count") >= min_reviews
-        is_older = F.col("recency") > recency
-        return cls(
-            train=history.where(~is_regular | is_older),
-            test=history.where(is_regular & (F.col("recency") == recency)),
-            seen=history.where(is_regular & is_older),
-        )
+        rows = history.where(~is_regular | (F.col("recency") >= recency))
+        rows = rows.withColumn("is_test", is_regular & (F.col("recency") == recency))
+        return cls(rows, rows.where(is_regular))
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where(~F.col("is_test"))
+
+    @property
+    def test(self) -> DataFrame:
+        return self.tested.where(F.col("is_test"))
 
     @property
-    def rows(self) -> DataFrame:
-        """Both sides together, told apart by `split`."""
-        return stack("split", {"train": self.train, "test": self.test})
+    def seen(self) -> DataFrame:
+        """The training rows of the test customers, which no list may offer them again."""
+        return self.tested.where(~F.col("is_test"))
 
 
 def add_recency(interactions: DataFrame, customers: Groups) -> DataFrame:

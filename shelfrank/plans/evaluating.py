@@ -1,7 +1,5 @@
 """How good the recommendation methods are, for whom, and how far the numbers can be trusted."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from shelfrank.jobs.models import load_model
 from shelfrank.operators import evaluation, leakage
 from shelfrank.operators.experiments import time_split_comparison
 from shelfrank.operators.factorization import model_lists
+from shelfrank.operators.lists import Methods
 from shelfrank.operators.popularity import baseline_lists
 from shelfrank.plans.inputs import read_holdout, run_training
 from shelfrank.plans.sql_parts import GAIN, RECALL, ROUNDED_METRICS, statement
@@ -32,8 +31,7 @@ def evaluate_methods(spark: SparkSession, tables: str) -> DataFrame:
 def held_out_positions(spark: SparkSession, tables: str) -> DataFrame:
     """Where each baseline placed every test customer's held-out product."""
     holdout = read_holdout(spark, tables)
-    test = holdout.test.select(PAIR)
-    return evaluation.per_method(evaluation.hit_positions, test, baseline_lists(holdout))
+    return evaluation.hit_positions(holdout.test.select(PAIR), baseline_lists(holdout))
 
 
 HELD_OUT_POSITIONS_SQL = statement("SELECT * FROM positions")
@@ -42,7 +40,8 @@ HELD_OUT_POSITIONS_SQL = statement("SELECT * FROM positions")
 def baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Recall and NDCG at 10 of both popularity baselines."""
     holdout = read_holdout(spark, tables)
-    return evaluation.compare_methods(holdout.test, baseline_lists(holdout)).drop("n_customers")
+    results = evaluation.compare_methods(holdout.test, baseline_lists(holdout))
+    return results.select("method", *evaluation.metric_names())
 
 
 BASELINE_METRICS_SQL = statement(f"""
@@ -53,8 +52,9 @@ LEFT JOIN (SELECT method, {ROUNDED_METRICS} FROM positions GROUP BY 1) USING (me
 def stored_model_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The stored model's reach and quality on today's held-out reviews: is it time to retrain?"""
     holdout = read_holdout(spark, tables)
-    lists = model_lists(load_model(spark, tables), holdout)
-    return evaluation.list_quality(holdout.test, lists).withColumnRenamed("n_customers", "n_test")
+    stored = Methods.named({STORED_MODEL: model_lists(load_model(spark, tables), holdout)})
+    results = evaluation.compare_methods(holdout.test, stored)
+    return results.drop("method").withColumnRenamed("n_customers", "n_test")
 
 
 STORED_MODEL_METRICS_SQL = statement(f"""
@@ -69,8 +69,8 @@ def metrics_by_slice(spark: SparkSession, tables: str) -> DataFrame:
     holdout = read_holdout(spark, tables)
     bucket = activity_bucket(F.col("user_review_count"))
     test = holdout.test.withColumn("reviews_per_customer", bucket)
-    by_slice = partial(evaluation.quality_by_slice, slices=[SKIN, "reviews_per_customer"])
-    return evaluation.per_method(by_slice, test, baseline_lists(holdout))
+    slices = [SKIN, "reviews_per_customer"]
+    return evaluation.quality_by_slice(test, baseline_lists(holdout), slices)
 
 
 METRICS_BY_SLICE_SQL = statement(f"""
@@ -84,7 +84,7 @@ def metrics_by_cutoff(spark: SparkSession, tables: str) -> DataFrame:
     """How the baselines' quality grows with the length of the list."""
     holdout = read_holdout(spark, tables)
     long_lists = baseline_lists(holdout, ListSettings(length=max(evaluation.CUTOFFS)))
-    return evaluation.per_method(evaluation.quality_by_cutoff, holdout.test, long_lists)
+    return evaluation.quality_by_cutoff(holdout.test, long_lists)
 
 
 METRICS_BY_CUTOFF_SQL = statement(
@@ -109,10 +109,9 @@ def metric_intervals(spark: SparkSession, tables: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """How much of the range each method shows, how popular that is, and its short lists."""
     holdout = read_holdout(spark, tables)
-    lists = baseline_lists(holdout)
-    lists[STORED_MODEL] = model_lists(load_model(spark, tables), holdout)
-    catalog = read_table(spark, tables, "products")
-    return evaluation.coverage(holdout.train, holdout.test, lists, catalog)
+    personal = model_lists(load_model(spark, tables), holdout)
+    methods = baseline_lists(holdout).plus(STORED_MODEL, personal)
+    return evaluation.coverage(holdout, methods, read_table(spark, tables, "products"))
 
 
 RECOMMENDATION_COVERAGE_SQL = statement(

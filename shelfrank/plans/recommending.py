@@ -42,7 +42,7 @@ POPULAR_PRODUCTS_BY_SKIN_TYPE_SQL = statement(
 def recommend_popular(spark: SparkSession, tables: str) -> DataFrame:
     """For each test customer, the ten most reviewed products that they have not reviewed."""
     baselines = popularity.baseline_lists(read_holdout(spark, tables))
-    return list_entries(baselines[popularity.OVERALL])
+    return list_entries(baselines.only(popularity.OVERALL).drop(SKIN))
 
 
 RECOMMEND_POPULAR_SQL = statement("""
@@ -53,7 +53,7 @@ WHERE method = 'Most popular overall'""")
 def recommend_by_skin_type(spark: SparkSession, tables: str) -> DataFrame:
     """For each test customer, the ten unseen products that their skin type reviews most."""
     baselines = popularity.baseline_lists(read_holdout(spark, tables))
-    return list_entries(baselines[popularity.BY_SKIN_TYPE])
+    return list_entries(baselines.only(popularity.BY_SKIN_TYPE))
 
 
 RECOMMEND_BY_SKIN_TYPE_SQL = statement(
