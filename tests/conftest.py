@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_shop
+from tests.planted_shop import planted_reviews
 from tests.support import write_tables
 
 
@@ -11,6 +12,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -28,3 +30,8 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def planted_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("planted"), reviews=planted_reviews())

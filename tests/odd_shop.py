@@ -16,6 +16,35 @@ FLAGS = [1.0] * 30 + [0.0] * 10 + [None] * 10 + [0.5, NAN, INFINITY]
 DAYS = [datetime.date(2023, 12, 25) + datetime.timedelta(days=n * n) for n in range(14)]
 LABELS = ['a, "b"', " padded ", "back\\slash", "two\nlines", "sèche", "#1", "", None, "plain"]
 HEADER = ",".join(SHARD_COLUMNS)
+RECORD = "a1,P1,5,1.0,2024-07-05,dry,fair,nice"
+
+# Deliberately awkward files, by name.
+LANDED_FILES = {
+    "reviews_plain.csv": f"{HEADER}\n{RECORD}\n{RECORD}\n",
+    "reviews_quoted.csv": (
+        f'{HEADER}\n"a2","P1","4","","2024-07","","","soft, ""light""\n\n{RECORD}\nand quick"\n'
+        'a3,P2, 4 ,true,2024-07-05 10:00:00, dry ,,"ends in a backslash \\"\n'
+        '#a4,P2,9,1e0,2024,sèche,tan,"""\U0001f484"""'
+    ),
+    "reviews_crlf.csv": (
+        f'{HEADER}\r\n{RECORD}\r\n\r\nb1,P3,2,,2024-7-5,,,\r\nb2,P3,1,,2024,,,"x"\r\n'
+    ),
+    "reviews_mixed ends+50%.csv": f"{HEADER}\r\n{RECORD}\nb3,P4,3,0.0,2024-08-01\r\n\n{RECORD}",
+    "reviews_ragged.csv": f"{HEADER}\nc1,P5\n\n{RECORD},surplus,fields\n,,,,,,,\n{HEADER}\n",
+    "reviews_dropped.csv": (
+        f"{HEADER}\n,P1,5,,2024\nd1,,5,,2024\nd2,P1,4.0,,2024\nd3,P1,4,,2024-2-30\n"
+    ),
+    "reviews_long.csv": f'{HEADER}\n{RECORD[:-4]}"{"word, " * 9000}"\n',
+    "reviews_header_only.csv": HEADER,
+    "reviews_empty.csv": "",
+    "reviews_reordered.csv": f"{','.join(reversed(SHARD_COLUMNS))}\n{RECORD}\n",
+    "reviews_short_header.csv": f"{','.join(SHARD_COLUMNS[:-1])}\n{RECORD}\n",
+    "reviews_padded_header.csv": f"{HEADER} \n{RECORD}\n",
+    "reviews_late_header.csv": f"\n{HEADER}\n{RECORD}\n",
+    "reviews_unfinished.csv.tmp": f"{HEADER}\n{RECORD}\n",
+    "old_reviews_1.csv": f"{HEADER}\n{RECORD}\n",
+    "Reviews_capital.csv": f"{HEADER}\n{RECORD}\n",
+}
 
 
 def odd_shop() -> dict[str, list[tuple]]:
@@ -29,6 +58,7 @@ def odd_shop() -> dict[str, list[tuple]]:
         "raw_products": _raw_products(dice, products),
         "customer_factors": _vectors(dice, CUSTOMERS[:60] + ["everything", "silent", "new1"]),
         "product_factors": _vectors(dice, PRODUCTS[2:] + ["unsold"]),
+        "review_files": list(LANDED_FILES.items()),
     }
 
 
@@ -50,7 +80,8 @@ def _reviews(dice: random.Random) -> list[tuple]:
     # Size variants that form one chain, each sharing three reviews with the next.
     chain = [f"V{number}" for number in dice.sample(range(6), 6)]
     for link, ends in enumerate(zip(chain, chain[1:])):
-        rows += [(f"v{link}-{n}", end, 5, 1.0, DAYS[0], None, None) for n in range(3) for end in ends]
+        customers = [f"v{link}-{number}" for number in range(3)]
+        rows += [(who, end, 5, 1.0, DAYS[0], None, None) for who in customers for end in ends]
     dice.shuffle(rows)
     return rows
 
@@ -68,14 +99,19 @@ def _as_text(row: tuple) -> list[str | None]:
 
 def _raw_reviews(dice: random.Random, reviews: list[tuple]) -> list[tuple]:
     writers = CUSTOMERS[::2] + ["everything", "new1", "new2", "new3", None]
+    delivered = PRODUCTS + ["N1"] * 9
     rows = dice.sample(reviews, 30) + [_review(dice, *row[:2]) for row in dice.sample(reviews, 90)]
     rows += [_review(dice, *row[:2]) for row in reviews if row[3] in (NAN, INFINITY)]
-    rows += [(dice.choice(writers), *_review(dice, "", dice.choice(PRODUCTS + ["N1"] * 9))[1:]) for _ in range(150)]
+    for _ in range(150):
+        rows.append((dice.choice(writers), *_review(dice, "", dice.choice(delivered))[1:]))
     # Deliberately malformed values by the position of their field.
     faults = {
         2: [" 4 ", "+5", "05", "4.0", "five", "99999999999", " ", "", None],
         3: ["1", "1e0", "true", "1d", "", None],
-        4: ["2024", "2024-7", " 2024-7-5 ", "2024-01-01T23:00-08:00", "2024-02-30", "07/05/2024", None],
+        4: [
+            *("2024", "2024-7", " 2024-7-5 ", "2024-01-01T23:00-08:00"),
+            *("2024-02-30", "07/05/2024", None),
+        ],
     }
     records = []
     for row in rows:
@@ -90,7 +126,8 @@ def _raw_products(dice: random.Random, products: list[tuple]) -> list[tuple]:
     rows = [_as_text(row) for row in dice.sample(products, 50)]
     rows += [_as_text(_product(dice, dice.choice(PRODUCTS[:40] + ["N1", None]))) for _ in range(70)]
     for row in rows[-25:]:
-        row[5:] = dice.choice(["$24.00", "24,00", "-1", "1.2e2", "NaN"]), dice.choice(["12.0", "12 "])
+        row[5] = dice.choice(["$24.00", "24,00", "-1", "1.2e2", "NaN"])
+        row[6] = dice.choice(["12.0", "12 "])
     return [tuple(row) for row in rows]
 
 

@@ -1,11 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime
+import io
 import math
 import os
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,6 +56,11 @@ def write_tables(folder: Path, **contents: list[tuple]) -> str:
     return str(folder)
 
 
+def table_rows(tables: str, name: str) -> list[tuple]:
+    """An input table's rows, read without Spark."""
+    return [tuple(row.values()) for row in pq.read_table(f"{tables}/{name}.parquet").to_pylist()]
+
+
 def run_sql(sql: str, tables: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB statement."""
     with duckdb.connect() as database:
@@ -99,6 +105,13 @@ def _same(one, other) -> bool:
     return one == other
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of `explain`, which after an action is the plan that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: dict[Limit | str, object]) -> Iterator[None]:
     """Override size limits or Spark settings for the length of a block."""
