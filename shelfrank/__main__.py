@@ -1,86 +1,6 @@
-"""The command line: `python -m shelfrank run | query | list`, or this file with spark-submit."""
-
-import argparse
-import inspect
-import logging
-from dataclasses import fields
-
-from pyspark.sql import SparkSession
-
-from shelfrank.jobs.stages import STAGES, Run, run_stages
-from shelfrank.plans.catalog import all_queries
-from shelfrank.schemas import SHARD_COLUMNS
-from shelfrank.settings import MIN_REVIEWS, ListSettings, ModelSettings
-
-
-def parse_arguments(argv: list[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="shelfrank")
-    commands = parser.add_subparsers(required=True)
-
-    run = commands.add_parser("run", help="run the jobs from landed files to model and reports")
-    run.set_defaults(command=run_jobs)
-    run.add_argument("landing", help="folder with reviews_*.csv and product_info.csv")
-    run.add_argument("output", help="folder for stage/, model/ and reports/")
-    run.add_argument("--only", choices=STAGES, help="run just this stage, even if it is finished")
-    run.add_argument("--header", default=",".join(SHARD_COLUMNS), help="the shards' first line")
-    run.add_argument("--min-reviews", type=int, default=MIN_REVIEWS, help="default: %(default)s")
-    for setting in (*fields(ModelSettings), *fields(ListSettings)):
-        option = "--" + setting.name.replace("_", "-")
-        run.add_argument(option, type=setting.type, default=setting.default, help="default: %(default)s")
-
-    query = commands.add_parser("query", help="run one ready-made query")
-    query.set_defaults(command=run_query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see `list`")
-    query.add_argument("tables", help="folder with the Parquet tables that the query reads")
-    query.add_argument("--output", help="new folder for the result as Parquet; default: show it")
-
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=list_queries)
-    return parser.parse_args(argv)
-
-
-def run_jobs(arguments: argparse.Namespace) -> None:
-    def chosen(settings: type):
-        return settings(**{field.name: getattr(arguments, field.name) for field in fields(settings)})
-
-    run = Run.under(
-        arguments.landing,
-        arguments.output,
-        header=arguments.header.split(","),
-        min_reviews=arguments.min_reviews,
-        model=chosen(ModelSettings),
-        lists=chosen(ListSettings),
-    )
-    ran = run_stages(_session(), run, arguments.only)
-    for stage, findings in ran.items():
-        for name, rows in findings.items():
-            print(f"{stage}: {name}")
-            rows.show(truncate=40)
-    print(f"stages run: {', '.join(ran) or 'none, all were finished'}")
-
-
-def run_query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](_session(), arguments.tables)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
-
-
-def list_queries(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-
-
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("shelfrank").getOrCreate()
-
-
-def main(argv: list[str] | None = None) -> None:
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("shelfrank").setLevel(logging.INFO)
-    arguments = parse_arguments(argv)
-    arguments.command(arguments)
+"""`python -m shelfrank`, or this file as the application of spark-submit."""
 
+from shelfrank.cli import main
 
 if __name__ == "__main__":
     main()

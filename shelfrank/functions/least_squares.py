@@ -11,34 +11,64 @@ which is what lets the ratings of one popular product be spread over the cluster
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from shelfrank.settings import ModelSettings
 
+# Ratings worked on at a time: few enough for their vectors to stay in the processor's cache.
+RATINGS_PER_STEP = 2_048
+
+
+class Runs(NamedTuple):
+    """Ratings in consecutive runs, one run per id to be solved, of the given `sizes`.
+
+    `partners` gives, for each rating, the row of the other side's vector in a matrix.
+    """
+
+    sizes: np.ndarray
+    partners: np.ndarray
+    ratings: np.ndarray
+
+    def transposed(self, n_partners: int) -> "Runs":
+        """The same ratings in one run per partner."""
+        order = np.argsort(self.partners, kind="stable")
+        owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        sizes = np.bincount(self.partners, minlength=n_partners)
+        return Runs(sizes, owners[order], self.ratings[order])
+
+    def by_size(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Non-empty runs of one length, with a matrix of their ratings' places, a few at a time."""
+        starts = np.cumsum(self.sizes) - self.sizes
+        for size in np.unique(self.sizes[self.sizes > 0]):
+            alike = np.flatnonzero(self.sizes == size)
+            n_at_once = max(1, RATINGS_PER_STEP // size)
+            for runs in np.split(alike, range(n_at_once, len(alike), n_at_once)):
+                yield runs, starts[runs, None] + np.arange(size)
+
 
 def sums_width(rank: int) -> int:
     """A row of sums holds a matrix's upper triangle, the right-hand side, n and a loss term."""
     return rank * (rank + 1) // 2 + rank + 2
 
 
-def rating_sums(
-    sizes: np.ndarray, vectors: np.ndarray, ratings: np.ndarray, model: ModelSettings
-) -> np.ndarray:
-    """One row of sums for each run of consecutive ratings; `sizes` gives the runs' lengths."""
+def rating_sums(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.ndarray:
+    """One row of sums for each run, given the other side's `vectors`."""
     rank = vectors.shape[1]
-    upper = np.triu_indices(rank)
-    extra, target = _weights(ratings, model)
-    is_positive = ratings > 0
+    upper = np.flatnonzero(np.triu(np.ones((rank, rank))))
+    extra, target = _weights(runs.ratings, model)
+    is_positive = runs.ratings > 0
     # The loss of a zero vector, with the regularisation that these ratings cost the other side.
-    base_loss = target + is_positive * model.reg_param * np.einsum("ij,ij->i", vectors, vectors)
-    linear = np.column_stack([target[:, None] * vectors, is_positive, base_loss])
-
-    sums = np.zeros((len(sizes), sums_width(rank)))
-    for runs, rows in _runs_by_size(sizes):
-        y = vectors[rows]
-        outer = (y * extra[rows, None]).mT @ y
-        sums[runs] = np.hstack([outer[:, *upper], linear[rows].sum(axis=1)])
+    penalty = model.reg_param * np.einsum("ij,ij->i", vectors, vectors)
+    scalars = np.column_stack([is_positive, target + is_positive * penalty[runs.partners]])
+
+    sums = np.zeros((len(runs.sizes), sums_width(rank)))
+    for ids, at in runs.by_size():
+        y = vectors.take(runs.partners[at], axis=0)
+        triangle = ((y * extra[at, None]).mT @ y).reshape(len(ids), -1).take(upper, axis=1)
+        right = (y.mT @ target[at, None])[..., 0]
+        sums[ids] = np.hstack([triangle, right, scalars[at].sum(axis=1)])
     return sums
 
 
@@ -58,45 +88,31 @@ def solve_sums(
     return best, base_loss[:, 0] - np.einsum("ij,ij->i", best, right)
 
 
-def solve_runs(
-    sizes: np.ndarray,
-    vectors: np.ndarray,
-    ratings: np.ndarray,
-    gram: np.ndarray,
-    model: ModelSettings,
-) -> np.ndarray:
-    """The best vector for each run, where a run holds all the ratings of its id.
+def solve_runs(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.ndarray:
+    """The best vector for each run, given all ratings of its id and all the other side's `vectors`.
 
     Most customers have a handful of ratings. In the eigenbasis of G the rest of their matrix is
     diagonal, so a system with one equation per rating gives the same vector for far less work.
     """
-    rank = len(gram)
-    spectrum, basis = np.linalg.eigh(gram)
+    rank = vectors.shape[1]
+    spectrum, basis = np.linalg.eigh(vectors.T @ vectors)
     rotated = vectors @ basis
-    extra, target = _weights(ratings, model)
+    extra, target = _weights(runs.ratings, model)
 
-    best = np.zeros((len(sizes), rank))
-    for runs, rows in _runs_by_size(sizes):
-        y, c, right = rotated[rows], extra[rows, None], target[rows, None]
+    best = np.zeros((len(runs.sizes), rank))
+    for ids, at in runs.by_size():
+        y, c, right = rotated.take(runs.partners[at], axis=0), extra[at, None], target[at, None]
         n_positive = np.maximum(np.count_nonzero(right, axis=1), 1)
         scaled = (y / (spectrum + model.reg_param * n_positive)[:, None]).mT
-        if rows.shape[1] < rank:
-            found = scaled @ np.linalg.solve(np.eye(rows.shape[1]) + c * (y @ scaled), right)
+        if at.shape[1] < rank:
+            found = scaled @ np.linalg.solve(np.eye(at.shape[1]) + c * (y @ scaled), right)
         else:
             found = np.linalg.solve(np.eye(rank) + scaled @ (c * y), scaled @ right)
-        best[runs] = found[..., 0]
-    return best @ basis.T
+        best[ids] = found[..., 0] @ basis.T
+    return best
 
 
 def _weights(ratings: np.ndarray, model: ModelSettings) -> tuple[np.ndarray, np.ndarray]:
     """Each rating's c and (1 + c) * p."""
     extra = model.alpha * np.abs(ratings.astype(np.float64))
     return extra, (1 + extra) * (ratings > 0)
-
-
-def _runs_by_size(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The non-empty runs of each length, with a matrix of their rows, to be worked on at once."""
-    starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes[sizes > 0]):
-        runs = np.flatnonzero(sizes == size)
-        yield runs, starts[runs, None] + np.arange(size)

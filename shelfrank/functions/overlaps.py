@@ -16,8 +16,8 @@ STEP_CELLS, HELD_CELLS = 1 << 20, 1 << 24
 def count_overlaps(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the outer products of many tiles into the non-zero cells of one sparse count matrix.
 
-    A tile holds two lists of (`item`, `day`, `rating`), `left` and `right`. A null `right` stands
-    for the pairs within `left`. Memory is bounded by the two constants above.
+    A tile holds two lists of (`item`, `day`, `rating`), `left` and `right`. An empty `right`
+    stands for the pairs within `left`. Memory is bounded by the two constants above.
     """
     held: list[np.ndarray] = []
     n_held = 0
@@ -34,7 +34,7 @@ def count_overlaps(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cells(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
     sides = tiles["left"], tiles["right"]
-    n_left, n_right = (pc.list_value_length(side).fill_null(0).to_numpy() for side in sides)
+    n_left, n_right = (pc.list_value_length(side).to_numpy() for side in sides)
     entries = pa.concat_arrays([pc.list_flatten(side) for side in sides])
     item, day, rating = (entries.field(name).to_numpy() for name in ("item", "day", "rating"))
     item = item.astype(np.uint64)

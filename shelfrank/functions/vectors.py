@@ -8,9 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores computed at a time: small enough to stay in the processor's cache while they are ranked.
-CELLS_PER_STEP = 1 << 18
-
 
 def vector_length(vector: Column | str) -> Column:
     """The Euclidean length of an array column, in double precision."""
@@ -35,7 +32,7 @@ def to_struct_lists(sizes: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.Ar
 
 
 def locate(id_lists: pa.Array, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every element of `id_lists` that is in `ids`: its list's row, and its position there."""
+    """For every element of `id_lists` that is in `ids`, in order: its row, and its place there."""
     positions = pc.index_in(pc.list_flatten(id_lists), ids)
     rows = pc.list_parent_indices(id_lists).filter(positions.is_valid())
     return rows.to_numpy(), positions.drop_null().to_numpy()
@@ -51,30 +48,3 @@ def larger_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[
             held = []
     if held:
         yield pa.concat_batches(held)
-
-
-def score_steps(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """All dot products of the rows of `left` with those of `right`, a few left rows at a time."""
-    step = max(16, CELLS_PER_STEP // len(right))
-    for start in range(0, len(left), step):
-        rows = slice(start, min(start + step, len(left)))
-        yield rows, left[rows] @ right.T
-
-
-def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's `count` highest scores. Ties go to the lower column."""
-    count = min(count, scores.shape[1])
-    lowest_kept = np.partition(scores, -count, axis=1)[:, [-count]]
-    kept = scores >= lowest_kept
-
-    # Where scores tie across the cut, give up the last of the tied columns.
-    surplus = np.count_nonzero(kept, axis=1, keepdims=True) - count
-    crowded = np.flatnonzero(surplus)
-    tied = scores[crowded] == lowest_kept[crowded]
-    ties_from_here = np.cumsum(tied[:, ::-1], axis=1)[:, ::-1]
-    kept[crowded] &= ~tied | (ties_from_here > surplus[crowded])
-
-    columns = np.flatnonzero(kept).reshape(-1, count) % scores.shape[1]
-    values = np.take_along_axis(scores, columns, axis=1)
-    order = np.argsort(-values, axis=1, kind="stable")
-    return np.take_along_axis(columns, order, axis=1), np.take_along_axis(values, order, axis=1)

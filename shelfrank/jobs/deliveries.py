@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from shelfrank.concurrency import run_together
 from shelfrank.jobs.followers import Follower
 from shelfrank.operators import merging
-from shelfrank.operators.cleaning import type_products
 from shelfrank.operators.groups import with_key_in
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.interactions import reviewed_pairs
@@ -51,14 +50,15 @@ def write_reviews(store: Store, reviews: DataFrame, followers: Sequence[Follower
 
 
 def upsert_catalog(store: Store, export: DataFrame) -> DataFrame:
-    """Replace or insert an export's products, and return their `outcome`. The others stay."""
+    """Replace or insert a typed export's products, and return their `outcome`. The others stay."""
     before = store.read(CATALOG)
     with store.transaction():
-        exported = store.write(CATALOG, merging.one_row_per_product(type_products(export)))
+        exported = store.write(CATALOG, merging.one_row_per_product(export))
     return merging.outcomes(before, exported, [PRODUCT], PRODUCT_ATTRIBUTES.names)
 
 
 def stored_ids(store: Store) -> IdDictionaries:
+    """All entries that `extend_dictionaries` has made."""
     return IdDictionaries(store.read(CUSTOMER_IDS), store.read(PRODUCT_IDS))
 
 

@@ -1,7 +1,8 @@
 """Stored results that follow the stored interactions, in a batch merge or in a stream.
 
 Each keeps a tally beside its result. A revision takes back what its customers counted for before
-and adds what they count for now, so no follower reads the other customers' interactions.
+and adds what they count for now, so no follower reads the other customers' interactions. It
+therefore has to take part in every revision of its store, from the first.
 """
 
 from collections.abc import Callable
@@ -69,3 +70,6 @@ def skin_type_ranking(store: Store, revision: Revision) -> None:
     tally = store.write(SKIN_TYPE_TALLY, revised.dropna(subset=SKIN))
     stats = tally.groupBy(SKIN, PRODUCT).agg(*tallied_volume_and_rating())
     store.write(SKIN_TYPE_RANKING, top_within_skin_type(stats, TOP_PRODUCTS_PER_SKIN_TYPE))
+
+
+ALL_FOLLOWERS = (product_statistics, monthly_report, skin_type_ranking)

@@ -41,6 +41,7 @@ def save_dictionaries(ids: IdDictionaries, folder: str) -> None:
 
 
 def load_dictionaries(spark: SparkSession, folder: str) -> IdDictionaries:
+    """Scans of the dictionaries that were saved with a model."""
     return IdDictionaries(
         read_table(spark, folder, "customer_ids"), read_table(spark, folder, "product_ids")
     )

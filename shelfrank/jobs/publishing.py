@@ -1,11 +1,12 @@
-"""The publishing job: one stored list per customer, for the shop to look up."""
+"""Handing results over: a list per customer for the shop to look up, and a store's tables."""
 
 from pyspark.sql import DataFrame
 
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.serving import lists_for_everyone
 from shelfrank.settings import ListSettings
-from shelfrank.sources.tables import replace_table
+from shelfrank.sources.store import Store
+from shelfrank.sources.tables import replace_table, table_path
 
 
 def publish_recommendations(
@@ -13,3 +14,9 @@ def publish_recommendations(
 ) -> DataFrame:
     """Replace the table `recommendations` and return it as read back."""
     return replace_table(lists_for_everyone(interactions, model, lists), folder, "recommendations")
+
+
+def publish_tables(store: Store, folder: str) -> None:
+    """Copy all tables of one version of a store into a new folder, as plain Parquet."""
+    for table in store.tables:
+        store.read(table).write.parquet(table_path(folder, table.name))

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +10,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.least_squares import rating_sums, solve_runs, sums_width
+from shelfrank.concurrency import run_together
+from shelfrank.functions.least_squares import Runs, rating_sums, solve_runs, sums_width
 from shelfrank.functions.vectors import larger_batches, locate, to_lists, to_matrix
 from shelfrank.operators.solving import solve_from_sums, solve_side, sums_batch, sums_schema
+from shelfrank.partitioning import task_count
 from shelfrank.schemas import CUSTOMER, PRODUCT
-from shelfrank.settings import BLOCK_VECTORS, ModelSettings, task_count
+from shelfrank.settings import BLOCK_VECTORS, ModelSettings
 from shelfrank.sources.scratch import materialize
 
 # Every task sends one row of sums per product, so it should digest this many ratings for each.
@@ -50,40 +51,28 @@ class BroadcastAlternation:
     """
 
     def __init__(self, ratings: DataFrame, n_products: int, model: ModelSettings):
-        self.spark = ratings.sparkSession
         self.model = model
-        worthwhile = math.ceil((ratings.count() + 1) / ((n_products + 1) * MIN_RATINGS_PER_SUM))
-        self.n_tasks = min(task_count(self.spark), worthwhile)
-        rated = F.sort_array(F.collect_list(F.struct(PRODUCT, "rating")))
-        per_customer = ratings.repartition(task_count(self.spark), CUSTOMER).groupBy(CUSTOMER)
-        self.histories = materialize(
-            per_customer.agg(rated[PRODUCT].alias("products"), rated["rating"].alias("ratings"))
+        self.histories, n_ratings = run_together(
+            ratings.sparkSession, lambda: materialize(_histories(ratings)), ratings.count
         )
+        worthwhile = math.ceil((n_ratings + 1) / ((n_products + 1) * MIN_RATINGS_PER_SUM))
+        self.n_tasks = min(task_count(ratings.sparkSession), worthwhile)
 
     def customers(self, products: DataFrame) -> DataFrame:
         """The best customer vectors for the given product vectors."""
-        shared, model = self._share(products), self.model
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                vectors = _solve_customers(batch, shared.value, model).vectors
-                yield pa.record_batch({CUSTOMER: batch[CUSTOMER], "features": to_lists(vectors)})
-
-        return self.histories.mapInArrow(run, f"{CUSTOMER} string, features array<double>")
+        return _solve_histories(self.histories, products, self.model)
 
     def next_products(self, products: DataFrame) -> DataFrame:
         """The best product vectors for those `customers`, with each one's part of the `loss`."""
-        shared, model = self._share(products), self.model
+        shared, model = _share(products), self.model
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = shared.value[PRODUCT].combine_chunks()
             sums = np.zeros((len(ids), sums_width(model.rank)))
             gram = np.zeros((model.rank, model.rank))
             for batch in larger_batches(batches, BATCH_BYTES):
-                vectors, writers, positions, ratings = _solve_customers(batch, shared.value, model)
-                order = np.argsort(positions, kind="stable")
-                sizes = np.bincount(positions, minlength=len(ids))
-                sums += rating_sums(sizes, vectors[writers[order]], ratings[order], model)
+                runs, vectors = _solve_batch(batch, shared.value, model)
+                sums += rating_sums(runs.transposed(len(ids)), vectors, model)
                 gram += vectors.T @ vectors
             # Each product's row carries this task's part of the customers' Gram matrix along.
             triangle = gram[np.triu_indices(model.rank)]
@@ -95,29 +84,6 @@ class BroadcastAlternation:
         parts = histories.mapInArrow(run, sums_schema(PRODUCT))
         return solve_from_sums(parts, PRODUCT, np.zeros((model.rank, model.rank)), model)
 
-    def _share(self, products: DataFrame) -> Broadcast:
-        return self.spark.sparkContext.broadcast(products.select(PRODUCT, "features").toArrow())
-
-
-class _Solved(NamedTuple):
-    """A vector per customer; and per rating, its customer's row, product's position and value."""
-
-    vectors: np.ndarray
-    writers: np.ndarray
-    positions: np.ndarray
-    ratings: np.ndarray
-
-
-def _solve_customers(
-    histories: pa.RecordBatch, products: pa.Table, model: ModelSettings
-) -> _Solved:
-    matrix = to_matrix(products["features"])
-    writers, positions = locate(histories["products"], products[PRODUCT].combine_chunks())
-    ratings = pc.list_flatten(histories["ratings"]).to_numpy()
-    sizes = np.bincount(writers, minlength=len(histories))
-    vectors = solve_runs(sizes, matrix[positions], ratings, matrix.T @ matrix, model)
-    return _Solved(vectors, writers, positions, ratings)
-
 
 def alternation(
     ratings: DataFrame, products: DataFrame, model: ModelSettings
@@ -127,3 +93,45 @@ def alternation(
     if n_products <= BLOCK_VECTORS.of(ratings.sparkSession):
         return BroadcastAlternation(ratings, n_products, model)
     return JoinedAlternation(ratings, model)
+
+
+def solve_customers(ratings: DataFrame, products: DataFrame, model: ModelSettings) -> DataFrame:
+    """Half an iteration on its own. Ratings of products without a vector play no part."""
+    if products.count() > BLOCK_VECTORS.of(ratings.sparkSession):
+        return JoinedAlternation(ratings, model).customers(products)
+    known = ratings.join(products.select(PRODUCT), PRODUCT, "left_semi")
+    return _solve_histories(_histories(known), products, model)
+
+
+def _histories(ratings: DataFrame) -> DataFrame:
+    """A row per customer with their `products`, at most one block of them, and `ratings`."""
+    rated = F.sort_array(F.collect_list(F.struct(PRODUCT, "rating")))
+    per_customer = ratings.repartition(task_count(ratings.sparkSession), CUSTOMER).groupBy(CUSTOMER)
+    return per_customer.agg(rated[PRODUCT].alias("products"), rated["rating"].alias("ratings"))
+
+
+def _share(products: DataFrame) -> Broadcast:
+    """Broadcast product vectors that are known to fit into one block."""
+    context = products.sparkSession.sparkContext
+    return context.broadcast(products.select(PRODUCT, "features").toArrow())
+
+
+def _solve_histories(histories: DataFrame, products: DataFrame, model: ModelSettings) -> DataFrame:
+    shared = _share(products)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, vectors = _solve_batch(batch, shared.value, model)
+            yield pa.record_batch({CUSTOMER: batch[CUSTOMER], "features": to_lists(vectors)})
+
+    return histories.mapInArrow(run, f"{CUSTOMER} string, features array<double>")
+
+
+def _solve_batch(
+    histories: pa.RecordBatch, products: pa.Table, model: ModelSettings
+) -> tuple[Runs, np.ndarray]:
+    """The ratings of a batch of customers, and a vector for each customer."""
+    writers, positions = locate(histories["products"], products[PRODUCT].combine_chunks())
+    sizes = np.bincount(writers, minlength=len(histories))
+    runs = Runs(sizes, positions, pc.list_flatten(histories["ratings"]).to_numpy())
+    return runs, solve_runs(runs, to_matrix(products["features"]), model)

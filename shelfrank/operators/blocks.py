@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.partitioning import task_count
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
-from shelfrank.settings import BLOCK_VECTORS, task_count
+from shelfrank.settings import BLOCK_VECTORS
 from shelfrank.sources.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]
@@ -63,7 +64,7 @@ class ProductBlocks:
                 yield from kernel(batches, block)
 
         if seen is not None:
-            customers = customers.join(self._seen_lists(seen, []), CUSTOMER, "left")
+            customers = self._with_seen(customers, seen)
         return customers.sortWithinPartitions(CUSTOMER).mapInArrow(run, schema)
 
     def _by_tiles(
@@ -85,14 +86,16 @@ class ProductBlocks:
         own_block = _bucket([PRODUCT], self.count).alias("block")
         left = customers.withColumn("block", _each_of(self.count))
         if seen is not None:
-            left = left.join(self._seen_lists(seen, [own_block]), [CUSTOMER, "block"], "left")
+            left = self._with_seen(left, seen, own_block)
         right = self.products.select("*", own_block, _each_of(n_shards).alias("shard"))
         left, right = (side.repartition(task_count(self.spark), *tile) for side in (left, right))
         return left.groupBy(tile).cogroup(right.groupBy(tile)).applyInArrow(run, schema)
 
-    def _seen_lists(self, seen: DataFrame, block: list[Column]) -> DataFrame:
+    def _with_seen(self, customers: DataFrame, seen: DataFrame, *block: Column) -> DataFrame:
         known = seen.select(PAIR).join(self.products.select(PRODUCT), PRODUCT, "left_semi")
-        return known.groupBy(CUSTOMER, *block).agg(F.collect_set(PRODUCT).alias("seen"))
+        lists = known.groupBy(CUSTOMER, *block).agg(F.collect_set(PRODUCT).alias("seen"))
+        joined = customers.join(lists, lists.drop("seen").columns, "left")
+        return joined.withColumn("seen", F.coalesce("seen", F.array()))
 
 
 def _one_batch(table: pa.Table, order: str) -> list[pa.RecordBatch]:

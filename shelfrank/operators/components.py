@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.groups import skew_joinable
+from shelfrank.partitioning import forget_partitioning
 from shelfrank.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     smallest = F.least(F.min("root"), "node").alias("smallest")
-    return links.join(skew_joinable(links.groupBy("node").agg(smallest)), "node")
+    return links.join(forget_partitioning(links.groupBy("node").agg(smallest)), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Products that the same customers review: overlaps, neighbours, families and a recommender."""
+"""Products that the same customers review: overlaps, neighbours and a recommender."""
 
 from collections.abc import Sequence
 
@@ -8,25 +8,14 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import run_together
 from shelfrank.functions.measures import SIMILARITY_DECIMALS
 from shelfrank.functions.overlaps import count_overlaps
-from shelfrank.operators.components import smallest_connected
-from shelfrank.operators.groups import (
-    Groups,
-    hot_keys,
-    per_key,
-    skew_joinable,
-    top_per_group,
-    union_all,
-)
+from shelfrank.operators.groups import Groups, hot_keys, per_key, top_per_group, union_all
 from shelfrank.operators.indexing import index_ids
 from shelfrank.operators.lists import best_lists
+from shelfrank.partitioning import task_count
 from shelfrank.schemas import CUSTOMER, INT, LONG, PAIR, PRODUCT, schema
-from shelfrank.settings import BASKET_PRODUCTS, LIST_LENGTH, task_count
+from shelfrank.settings import BASKET_PRODUCTS, LIST_LENGTH
 from shelfrank.sources.scratch import materialize
 
-# Two products are variants if they share this many reviews, and this share of the smaller one's.
-MIN_SHARED_REVIEWS = 3
-MIN_SHARED_FRACTION = 0.5
-
 COUNTS = ["n_both", "n_same_day", "n_identical"]
 
 
@@ -77,7 +66,8 @@ def _tiles(interactions: DataFrame, alike_in: Sequence[str], hot: list[str]) ->
         n_pieces = F.ceil(F.col("n_products") / piece_size)
         piece = F.pmod(F.xxhash64("entry.item"), n_pieces)
         grouped = sized.groupBy(*basket, piece.alias("piece"), (n_pieces > 1).alias("is_cut"))
-        return grouped.agg(F.collect_list("entry").alias("left"))
+        pieces = grouped.agg(F.collect_list("entry").alias("left"))
+        return pieces.where(F.col("is_cut") | (F.size("left") > 1))
 
     entries = interactions.select(*basket, entry.alias("entry"))
     pieces = materialize(per_key(entries, CUSTOMER, cut, hot, is_costly=True))
@@ -88,7 +78,8 @@ def _tiles(interactions: DataFrame, alike_in: Sequence[str], hot: list[str]) ->
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("piece") - 1)))
         .join(earlier, [*basket, "partner"])
     )
-    return union_all([pieces.select("left"), across.select("left", "right")])
+    within = pieces.select("left", F.array().alias("right"))
+    return within.union(across.select("left", "right"))
 
 
 def same_day_pairs(interactions: DataFrame) -> DataFrame:
@@ -135,27 +126,3 @@ def lists_from_neighbours(seen: DataFrame, near: DataFrame, length: int = LIST_L
         return best_lists(candidates.where("is_new"), length)
 
     return per_key(seen.select(PAIR), CUSTOMER, count_votes, is_costly=True)
-
-
-def product_families(interactions: DataFrame) -> DataFrame:
-    """Group products that show the same reviews, through chains of any length.
-
-    Every product gets its `family_id`, the smallest id in the family, and the family's numbers of
-    products and of distinct customers.
-    """
-    shared = F.col("n_identical")
-    links = product_overlaps(interactions, alike_in=["review_date", "rating"]).where(
-        (shared >= MIN_SHARED_REVIEWS) & (shared >= MIN_SHARED_FRACTION * F.least("n_a", "n_b"))
-    )
-    linked = smallest_connected(links.select("product_a", "product_b")).toDF(PRODUCT, "family_id")
-    families = materialize(
-        interactions.select(PRODUCT)
-        .distinct()
-        .join(linked, PRODUCT, "left")
-        .withColumn("family_id", F.coalesce("family_id", PRODUCT))
-    )
-    sizes = families.groupBy("family_id").agg(F.count("*").alias("n_products"))
-    members = interactions.join(families, PRODUCT)
-    reach = members.groupBy("family_id").agg(F.count_distinct(CUSTOMER).alias("n_customers"))
-    totals = skew_joinable(sizes.join(reach, "family_id"))
-    return families.join(totals, "family_id").select(PRODUCT, *totals.columns)

@@ -1,7 +1,8 @@
 """Judging recommendation lists against held-out reviews.
 
 Every measure starts from the test rows, so a customer without a list is a miss and stays in the
-denominator. All methods are judged in one join.
+denominator. All methods are judged in one join. Except in `compare_on_many_products`, a customer
+has one test row.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ DIFFERENCE = "Difference"
 
 
 def metric_names(length: int = LIST_LENGTH) -> tuple[str, str]:
+    """The column names of recall and NDCG for lists of a given length."""
     return f"recall_at_{length}", f"ndcg_at_{length}"
 
 
@@ -60,40 +62,51 @@ def hit_positions(test: DataFrame, methods: Methods) -> DataFrame:
 
 
 def compare_methods(test: DataFrame, methods: Methods, length: int = LIST_LENGTH) -> DataFrame:
-    """Per method, in their order: `n_customers`, `n_with_list`, and the mean recall and NDCG.
+    """Per method, in their order: `n_customers`, `n_with_list`, and the mean recall and NDCG."""
+    scores = {"recall": _hit(), "ndcg": F.col("gain")}
+    per_customer = hit_positions(test.select(PAIR), methods).withColumns(scores)
+    n_with_list = F.count_if(F.col("list_length") > 0).alias("n_with_list")
+    return _means(per_customer, methods.names, length, n_with_list)
 
-    A customer may have any number of test products.
+
+def compare_on_many_products(
+    test: DataFrame, methods: Methods, length: int = LIST_LENGTH
+) -> DataFrame:
+    """`n_customers`, recall and NDCG per method, for any number of test products per customer.
+
+    Hits are looked up by pair, so even a customer with most of the test rows crowds no task.
     """
-    per_customer = (
-        hit_positions(test.select(PAIR), methods)
+    hits = (
+        list_entries(methods.lists)
+        .join(test, PAIR, "left_semi")
         .groupBy("method", CUSTOMER)
-        .agg(
-            F.max("list_length").alias("list_length"),
-            F.avg(_hit()).alias("recall"),
-            F.sum("gain").alias("gain"),
-            F.least(F.count("*"), F.lit(length)).alias("n_reachable"),
-        )
-    )
-    best_gain = F.aggregate(
-        F.sequence(F.lit(1), "n_reachable"), F.lit(0.0), lambda sum_, at: sum_ + discounted_gain(at)
+        .agg(F.count("*").alias("n_hits"), F.sum(discounted_gain(F.col("rank"))).alias("gain"))
     )
+    wanted = test.groupBy(CUSTOMER).count().select(_each_method(methods.names), "*")
+    reachable = F.sequence(F.lit(1), F.least("count", F.lit(length)))
+    best_gain = F.aggregate(reachable, F.lit(0.0), lambda sum_, at: sum_ + discounted_gain(at))
+    scores = {
+        "recall": F.zeroifnull("n_hits") / F.col("count"),
+        "ndcg": F.zeroifnull("gain") / best_gain,
+    }
+    per_customer = wanted.join(hits, ["method", CUSTOMER], "left").withColumns(scores)
+    return _means(per_customer, methods.names, length)
+
+
+def _means(per_customer: DataFrame, names: list[str], length: int, *counts: Column) -> DataFrame:
     recall, ndcg = metric_names(length)
-    per_method = _with_every_method(per_customer, methods.names).groupBy("method")
+    per_method = _with_every_method(per_customer, names).groupBy("method")
     results = per_method.agg(
         F.count(CUSTOMER).alias("n_customers"),
-        F.count_if(F.col("list_length") > 0).alias("n_with_list"),
+        *counts,
         round_metric(F.avg("recall")).alias(recall),
-        round_metric(F.avg(F.col("gain") / best_gain)).alias(ndcg),
+        round_metric(F.avg("ndcg")).alias(ndcg),
     )
-    in_order = F.array_position(F.lit(methods.names), F.col("method"))
-    return results.coalesce(1).sortWithinPartitions(in_order)
+    return results.orderBy(F.array_position(F.lit(names), F.col("method")))
 
 
 def quality_by_slice(test: DataFrame, methods: Methods, slices: list[str]) -> DataFrame:
-    """Customers, hits and unrounded metrics per combination of the test rows' `slices` columns.
-
-    Like the measures below, this takes one test row per customer.
-    """
+    """Customers, hits and unrounded metrics per combination of the test rows' `slices`."""
     recall, ndcg = metric_names()
     return (
         hit_positions(test, methods)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
-from shelfrank.operators.evaluation import compare_methods, metric_names
+from shelfrank.operators.evaluation import compare_methods, compare_on_many_products, metric_names
 from shelfrank.operators.factorization import FACTOR_MODEL, fit_model, model_lists
 from shelfrank.operators.groups import stack
 from shelfrank.operators.indexing import IdDictionaries
@@ -125,4 +125,4 @@ def time_split_comparison(
         lambda: fit_model(holdout.train, IdDictionaries.fit(holdout.train), settings),
     )
     methods = baselines.plus(FACTOR_MODEL, model_lists(model, holdout, lists))
-    return compare_methods(holdout.test, methods, lists.length).drop("n_with_list")
+    return compare_on_many_products(holdout.test, methods, lists.length)

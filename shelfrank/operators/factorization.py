@@ -4,19 +4,19 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
-from shelfrank.operators.alternation import alternation
-from shelfrank.operators.groups import hot_keys, with_key_in
+from shelfrank.operators.alternation import alternation, solve_customers
+from shelfrank.operators.groups import with_key_in
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.scoring import Ranking, best_products
-from shelfrank.operators.solving import solve_side
 from shelfrank.operators.splitting import Holdout
 from shelfrank.schemas import CUSTOMER, FLOAT, PAIR, PRODUCT, VECTOR
-from shelfrank.settings import ListSettings, ModelSettings
+from shelfrank.settings import GROUP_ROWS, ListSettings, ModelSettings
 from shelfrank.sources.scratch import materialize, shared_folder
 
 # The name under which reports show the model.
@@ -25,6 +25,7 @@ FACTOR_MODEL = "ALS"
 # MLlib gets a block per core while that leaves each block between these numbers of ratings.
 MIN_BLOCK_RATINGS = 20_000
 MAX_BLOCK_RATINGS = 5_000_000
+# With fewer ids than this on a side, their vectors may well not span all factors.
 MIN_IDS_PER_FACTOR = 3
 CHECKPOINT_INTERVAL = 5
 
@@ -45,23 +46,15 @@ def single_precision(vectors: DataFrame, key: str) -> DataFrame:
 def fit_model(train: DataFrame, ids: IdDictionaries, settings: ModelSettings) -> FactorModel:
     """Fit a vector for every customer and product in `train`, with stars as confidence.
 
-    MLlib does the fit where it can. It gathers all ratings of an id in one task, and fails on a
-    singular matrix when there are hardly more ids than factors. In those two cases the same loss
-    is minimised by `alternation` instead.
+    MLlib does the fit where it can. It gathers all ratings of an id in one task, and it has no
+    answer for an id without a positive rating unless the other side's vectors span all factors.
+    With a hot id or such thin data, the same loss is minimised by `alternation` instead.
     """
     spark = train.sparkSession
-    ratings = train.select(*PAIR, "rating")
-    liked_ids = [F.approx_count_distinct(F.when(F.col("rating") > 0, F.col(key))) for key in PAIR]
-    (n_ratings, n_ids), hot_customers, hot_products = run_together(
-        spark,
-        ratings.agg(F.count("*"), F.least(*liked_ids)).first,
-        lambda: hot_keys(ratings, CUSTOMER),
-        lambda: hot_keys(ratings, PRODUCT),
-    )
-    if hot_customers or hot_products or n_ids < MIN_IDS_PER_FACTOR * settings.rank:
-        fitted = _fit_by_alternation(ratings, settings)
-    else:
-        fitted = _fit_with_mllib(train, ids, n_ratings, settings)
+    is_even = ids.extent.most_per_id <= GROUP_ROWS.of(spark)
+    is_ample = ids.extent.fewest_ids >= MIN_IDS_PER_FACTOR * settings.rank
+    fitted = _fit_with_mllib(train, ids, settings) if is_even and is_ample else None
+    fitted = fitted or _fit_by_alternation(train.select(*PAIR, "rating"), settings)
     stored = run_together(
         spark,
         lambda: materialize(single_precision(fitted.customers, CUSTOMER)),
@@ -71,9 +64,12 @@ def fit_model(train: DataFrame, ids: IdDictionaries, settings: ModelSettings) ->
 
 
 def _fit_with_mllib(
-    train: DataFrame, ids: IdDictionaries, n_ratings: int, settings: ModelSettings
-) -> FactorModel:
-    context = train.sparkSession.sparkContext
+    train: DataFrame, ids: IdDictionaries, settings: ModelSettings
+) -> FactorModel | None:
+    """MLlib's model, or None if the ratings turn out too thin for it."""
+    if train.isEmpty():
+        return None
+    context, n_ratings = train.sparkSession.sparkContext, ids.extent.n_interactions
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(train.sparkSession))
     n_blocks = max(
@@ -89,7 +85,12 @@ def _fit_with_mllib(
         .setNumBlocks(n_blocks)
         .setCheckpointInterval(CHECKPOINT_INTERVAL)
     )
-    fitted = estimator.fit(train if "user_idx" in train.columns else ids.encode(train))
+    try:
+        fitted = estimator.fit(train if "user_idx" in train.columns else ids.encode(train))
+    except Py4JJavaError as error:
+        if "SingularMatrixException" in str(error):
+            return None
+        raise
     return FactorModel(
         fitted.userFactors.withColumnRenamed("id", "user_idx").join(ids.customers, "user_idx"),
         fitted.itemFactors.withColumnRenamed("id", "item_idx").join(ids.products, "item_idx"),
@@ -116,8 +117,7 @@ def fold_in(ratings: DataFrame, products: DataFrame, settings: ModelSettings) ->
 
     Only positive ratings of products with a vector count; a customer without any gets no row.
     """
-    liked = ratings.where(F.col("rating") > 0)
-    return solve_side(liked, products, CUSTOMER, settings).drop("loss")
+    return solve_customers(ratings.where(F.col("rating") > 0), products, settings)
 
 
 def model_lists(

@@ -13,7 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.settings import GROUP_ROWS, task_count
+from shelfrank.partitioning import forget_partitioning, task_count
+from shelfrank.settings import GROUP_ROWS
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -136,18 +137,9 @@ def best_per_group(rows: DataFrame, keys: list[str], order: Order) -> DataFrame:
     return top_per_group(rows, keys, order, 1, "place").drop("place")
 
 
-def skew_joinable(totals: DataFrame) -> DataFrame:
-    """Prepare one row per key for a join with rows among which a key may be hot.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate that is already partitioned by the join key would not, so this makes Spark forget it.
-    """
-    return totals.coalesce(task_count(totals.sparkSession))
-
-
 def with_key_in(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
     """The rows whose `key` occurs in `others`. A hot key on either side is harmless."""
-    return rows.join(skew_joinable(others.select(key).distinct()), key, "left_semi")
+    return rows.join(forget_partitioning(others.select(key).distinct()), key, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

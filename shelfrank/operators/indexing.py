@@ -1,8 +1,9 @@
 """Dense integer indices for customers and products, kept as tables of any size."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
@@ -52,6 +53,22 @@ class IdDictionaries:
         )
         return cls(customers, products)
 
+    @cached_property
+    def extent(self) -> Row:
+        """The `n_interactions` in all, `most_per_id` of them, and the `fewest_ids` of a side."""
+        sides = both_sides(self.customers, self.products).groupBy("side")
+        per_side = sides.agg(
+            F.sum("n_interactions").alias("total"),
+            F.max("n_interactions").alias("most"),
+            F.count("*").alias("n_ids"),
+        )
+        both = per_side.agg(
+            F.max("total").alias("n_interactions"),
+            F.max("most").alias("most_per_id"),
+            F.min("n_ids").alias("fewest_ids"),
+        )
+        return both.fillna(0).first()
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add `user_idx` and `item_idx` to rows whose ids the dictionaries hold."""
         with_items = rows.join(self.products.select(PRODUCT, "item_idx"), PRODUCT)

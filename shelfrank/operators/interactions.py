@@ -1,14 +1,15 @@
 """From reviews to interactions: one row per customer and product, with customer features.
 
-Each function that takes `reviews` shuffles them once, by customer, and leaves its result
-partitioned that way for the next step.
+Work on single pairs is reduced in every task and then shuffled by both ids, so no key can crowd a
+task. Work that needs a customer's whole history is shuffled once, by customer, through `per_key`.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import activity_bucket
-from shelfrank.operators.groups import Groups, best_per_group, per_key, skew_joinable
+from shelfrank.operators.groups import Groups, best_per_group, per_key
+from shelfrank.partitioning import forget_partitioning
 from shelfrank.schemas import CUSTOMER, PAIR, SKIN
 from shelfrank.sources.scratch import materialize
 
@@ -22,12 +23,8 @@ REVIEW_PREFERENCE = {
     "skin_type": F.asc_nulls_last,
     "skin_tone": F.asc_nulls_last,
 }
-
-
-def keep_latest(rows: DataFrame) -> DataFrame:
-    """The step of `latest_reviews`, for use within a larger step of `per_key`."""
-    order = [first(name) for name, first in REVIEW_PREFERENCE.items() if name in rows.columns]
-    return best_per_group(rows, PAIR, order)
+# A day and a rating fit into one 64-bit number, with the rating in these low bits.
+RATING_BITS = 32
 
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
@@ -36,17 +33,27 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     Same-day ties are settled by the remaining review columns, with null always losing, so the
     result does not depend on row order. Columns that `reviews` lacks play no part.
     """
-    return per_key(reviews, CUSTOMER, lambda rows, _: keep_latest(rows))
+    order = [first(name) for name, first in REVIEW_PREFERENCE.items() if name in reviews.columns]
+    return best_per_group(reviews, PAIR, order)
 
 
 def latest_ratings(reviews: DataFrame) -> DataFrame:
-    """`latest_reviews` for work that needs only the rating and the date, reading nothing else."""
-    return latest_reviews(reviews.select(RATING_COLUMNS))
+    """`latest_reviews` for work that needs only the rating and the date.
+
+    Packed into one number, the two have a plain maximum, so no row has to be sorted.
+    """
+    unsigned = 2 ** (RATING_BITS - 1)
+    day = F.unix_date("review_date").cast("long")
+    latest = F.max(F.shiftleft(day, RATING_BITS) + F.col("rating") + unsigned)
+    return reviews.groupBy(PAIR).agg(
+        (latest.bitwiseAND(2**RATING_BITS - 1) - unsigned).cast("int").alias("rating"),
+        F.date_from_unix_date(F.shiftright(latest, RATING_BITS).cast("int")).alias("review_date"),
+    )
 
 
 def reviewed_pairs(reviews: DataFrame) -> DataFrame:
     """The distinct pairs of customer and product."""
-    return per_key(reviews.select(PAIR), CUSTOMER, lambda rows, _: rows.distinct())
+    return reviews.select(PAIR).distinct()
 
 
 def add_customer_features(interactions: DataFrame, customers: Groups) -> DataFrame:
@@ -66,7 +73,7 @@ def build_interactions(reviews: DataFrame) -> DataFrame:
     """The latest reviews with their customer features."""
 
     def step(rows: DataFrame, customers: Groups) -> DataFrame:
-        return add_customer_features(keep_latest(rows), customers)
+        return add_customer_features(latest_reviews(rows), customers)
 
     return per_key(reviews, CUSTOMER, step)
 
@@ -81,14 +88,14 @@ def features_as_of(reviews: DataFrame) -> DataFrame:
     """Each interaction with the customer features known from strictly earlier days."""
 
     def look_back(rows: DataFrame, customers: Groups) -> DataFrame:
-        interactions = keep_latest(rows).select(*PAIR, "review_date", "skin_type")
+        interactions = latest_reviews(rows).select(*PAIR, "review_date", "skin_type")
         if not customers.are_hot:
             return _add_prior_features(interactions.withColumn("count", F.lit(1)))
         # Counted per day and skin type, a hot customer's history is no longer than the calendar.
         day = [CUSTOMER, "review_date"]
         interactions = materialize(interactions)
         days = _add_prior_features(interactions.groupBy(*day, "skin_type").count())
-        return interactions.join(skew_joinable(days.drop("skin_type").distinct()), day)
+        return interactions.join(forget_partitioning(days.drop("skin_type").distinct()), day)
 
     return per_key(reviews, CUSTOMER, look_back).select(
         *PAIR,

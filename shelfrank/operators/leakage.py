@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.groups import Groups, per_key, top_per_group
-from shelfrank.operators.interactions import add_customer_features, keep_latest
 from shelfrank.operators.lists import entries_by_rank
-from shelfrank.operators.splitting import Holdout, add_recency
+from shelfrank.operators.splitting import Holdout, to_history
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
 from shelfrank.settings import MIN_REVIEWS, ListSettings
 from shelfrank.sources.scratch import materialize
@@ -20,7 +19,7 @@ def holdout_leaks(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFra
     """
 
     def step(rows: DataFrame, customers: Groups) -> DataFrame:
-        history = add_recency(add_customer_features(keep_latest(rows), customers), customers)
+        history = to_history(rows, customers)
         older_votes = F.when(F.col("recency") > 1, F.col("skin_type"))
         return customers.add_totals(history, type_before=F.mode(older_votes, deterministic=True))
 
@@ -52,6 +51,24 @@ def _later_rows(holdout: Holdout, keys: list[str], name: str) -> DataFrame:
     return per_day.withColumn(name, F.sum("n").over(from_the_end) - F.col("n")).drop("n")
 
 
+def held_out_by_company(holdout: Holdout) -> DataFrame:
+    """The test pairs, each with the closest `company` that it has among the customer's own rows.
+
+    That is 'same day and rating', which is how a size variant of the held-out product shows up,
+    'same day' or 'none'.
+    """
+    day = [CUSTOMER, "review_date"]
+    held_out = F.max(F.when(F.col("is_test"), F.col(PRODUCT))).alias(PRODUCT)
+    alike = holdout.tested.groupBy(*day, "rating").agg(held_out, F.count("*").alias("n"))
+    company = (
+        F.when(F.bool_or(F.isnotnull(PRODUCT) & (F.col("n") > 1)), "same day and rating")
+        .when(F.sum("n") > 1, "same day")
+        .otherwise("none")
+    )
+    days = alike.groupBy(day).agg(F.max(PRODUCT).alias(PRODUCT), company.alias("company"))
+    return days.dropna(subset=PRODUCT).select(*PAIR, "company")
+
+
 def monthly_backtest(reviews: DataFrame, lists: ListSettings = ListSettings()) -> DataFrame:
     """Per month, how many first reviews the popularity list as of that month would have foreseen.
 

@@ -5,7 +5,7 @@ A customer without a skin type thereby falls back to it, and the overall baselin
 which nobody has one.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.groups import Order, top_per_group
@@ -56,6 +56,11 @@ def store_pools(pools: DataFrame) -> DataFrame:
     return materialize(per_type.agg(entries_by_rank().alias("pool")))
 
 
+def is_own_pool() -> Column:
+    """The condition that joins a customer to their skin type's row of `store_pools`."""
+    return F.col(SKIN).eqNullSafe(F.col("pool_type"))
+
+
 def lists_from_pools(
     seen: DataFrame, stored_pools: DataFrame, length: int = LIST_LENGTH
 ) -> DataFrame:
@@ -70,16 +75,15 @@ def lists_from_pools(
     """
     key = seen.drop(PRODUCT).columns
     places = stored_pools.select("pool_type", F.posexplode("pool.product_id").alias("at", "pooled"))
-    is_own_pool = F.col(SKIN).eqNullSafe(F.col("pool_type"))
     taken = (
-        seen.join(places, is_own_pool & (F.col(PRODUCT) == F.col("pooled")), "left")
+        seen.join(places, is_own_pool() & (F.col(PRODUCT) == F.col("pooled")), "left")
         .groupBy(key)
         .agg(F.collect_set("at").alias("taken"))
     )
     within_reach = F.sequence(F.lit(0), F.least(F.size("taken") + length, F.size("pool")) - 1)
     free = F.slice(F.array_except(within_reach, "taken"), 1, length)
     return (
-        taken.join(stored_pools, is_own_pool)
+        taken.join(stored_pools, is_own_pool())
         .where(F.size("taken") < F.size("pool"))
         .select(*key, F.transform(free, lambda at: F.col("pool")[at]).alias(LIST))
     )

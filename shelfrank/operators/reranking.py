@@ -1,25 +1,34 @@
-"""One skin-type-aware list from the factor model and both kinds of popularity."""
+"""One skin-type-aware list from the factor model and both kinds of popularity.
 
+A customer has a few hundred candidates. They exist only inside the task that scores them, which
+sends on either counts of examples to learn from or the customer's best few.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.concurrency import run_together
-from shelfrank.operators.factorization import (
-    FACTOR_MODEL,
-    FactorModel,
-    fit_model,
-    fold_in,
-    model_lists,
-)
+from shelfrank.functions.matching import best_matches, cells_in, leading, score_steps
+from shelfrank.functions.vectors import locate, to_matrix
+from shelfrank.operators.blocks import Batches, ProductBlocks
+from shelfrank.operators.factorization import FactorModel, fit_model, fold_in
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.lists import best_lists
-from shelfrank.operators.popularity import baseline_lists, popularity
-from shelfrank.operators.scoring import score_candidates
+from shelfrank.operators.popularity import is_own_pool, store_pools, training_pools
+from shelfrank.operators.scoring import best_products
 from shelfrank.operators.splitting import Holdout
-from shelfrank.schemas import CUSTOMER, LIST, PAIR, PRODUCT, SKIN
-from shelfrank.settings import ListSettings, ModelSettings
+from shelfrank.schemas import CUSTOMER, DOUBLE, LIST, LONG, PRODUCT, SKIN, TEXT, schema
+from shelfrank.settings import SKIN_TYPES, ListSettings, ModelSettings
 from shelfrank.sources.scratch import materialize
 
 SIGNALS = ["model_score", "overall_popularity", "skin_type_popularity"]
@@ -35,7 +44,7 @@ def rerank(
     settings: ModelSettings = ModelSettings(),
     lists: ListSettings = ListSettings(),
 ) -> DataFrame:
-    """Each test customer's list of the best candidates under a learnt blend of three signals.
+    """Each test customer's list of the best candidates under a learnt blend of the `SIGNALS`.
 
     The blend is learnt one step back in time, with each test customer's newest training row as the
     label. A model scores a customer's own training rows far too well, so for that rehearsal their
@@ -43,71 +52,142 @@ def rerank(
     training and leaves the label only its small share in one of them.
     """
     holdout, rehearsal = (Holdout.of_history(history, recency=recency) for recency in (1, 2))
-    ids = IdDictionaries.fit(history)
-    model = fit_model(holdout.train, ids, settings)
+    model = fit_model(holdout.train, IdDictionaries.fit(history), settings)
 
     def rehearse() -> list[float]:
-        earlier = materialize(fold_in(rehearsal.seen, model.products, settings))
-        examples = candidate_signals(rehearsal, FactorModel(earlier, model.products), ids, lists)
-        return learn_blend(examples)
+        earlier = FactorModel(fold_in(rehearsal.seen, model.products, settings), model.products)
+        return learn_blend(Candidates.of(rehearsal, earlier, lists.pool_size).examples())
 
     weights, candidates = run_together(
-        history.sparkSession, rehearse, lambda: candidate_signals(holdout, model, ids, lists)
-    )
-    score = sum(weight * F.col(signal) for weight, signal in zip(weights, SIGNALS))
-    return best_lists(candidates.select(*PAIR, score.alias("score")), lists.length)
-
-
-def candidate_signals(
-    holdout: Holdout, model: FactorModel, ids: IdDictionaries, lists: ListSettings
-) -> DataFrame:
-    """Each test customer's unseen candidates with their `SIGNALS`, and which one `is_chosen`.
-
-    Candidates are the model's pool, the overall pool and the pool of the customer's skin type.
-    """
-    whole_pool = ListSettings(lists.pool_size, lists.pool_size)
-    personal, baselines, counts = run_together(
-        holdout.train.sparkSession,
-        lambda: model_lists(model, holdout, whole_pool, ids),
-        lambda: baseline_lists(holdout, whole_pool),
-        lambda: materialize(popularity(holdout.train)),
-    )
-    pools = baselines.plus(FACTOR_MODEL, personal).lists
-    merged = F.array_distinct(F.flatten(F.collect_list(F.col(LIST)[PRODUCT]))).alias("candidates")
-    customers = pools.groupBy(CUSTOMER).agg(merged).join(model.customers, CUSTOMER)
-
-    test = holdout.test.select(CUSTOMER, SKIN, F.col(PRODUCT).alias("chosen"))
-    overall = counts.where(F.isnull(SKIN)).select(PRODUCT, F.col("score").alias("n_overall"))
-    per_type = counts.withColumnRenamed("score", "n_type")
-    # Without a skin type of their own, everybody counts as the customer's kind.
-    n_alike = F.when(F.isnull(SKIN), F.col("n_overall")).otherwise(F.col("n_type"))
-    return (
-        score_candidates(customers, model.products)
-        .join(test, CUSTOMER)
-        .join(overall, PRODUCT, "left")
-        .join(per_type, [SKIN, PRODUCT], "left")
-        .select(
-            *PAIR,
-            F.col("score").alias("model_score"),
-            F.log1p(F.zeroifnull("n_overall")).alias("overall_popularity"),
-            F.log1p(F.zeroifnull(n_alike)).alias("skin_type_popularity"),
-            (F.col(PRODUCT) == F.col("chosen")).alias("is_chosen"),
-        )
+        history.sparkSession, rehearse, lambda: Candidates.of(holdout, model, lists.pool_size)
     )
+    return candidates.best(weights, lists.length)
 
 
-def learn_blend(candidates: DataFrame) -> list[float]:
-    """The weights of the `SIGNALS` in a logistic regression on whether a candidate `is_chosen`.
-
-    Candidates are first counted on a fine grid of the signals. All of them take part, yet the
-    regression iterates over a table whose size does not grow with the customers.
-    """
-    grid = [(F.floor(F.col(name) * GRID_STEPS) / GRID_STEPS).alias(name) for name in SIGNALS]
-    label = F.col("is_chosen").cast("double").alias("label")
-    examples = materialize(candidates.groupBy(label, *grid).count())
+def learn_blend(examples: DataFrame) -> list[float]:
+    """The weights of the `SIGNALS` in a logistic regression on counted, labelled examples."""
+    examples = materialize(examples)
     per_label = dict(examples.groupBy("label").sum("count").collect())
     if min(per_label.get(0.0, 0), per_label.get(1.0, 0)) < MIN_HITS_TO_LEARN:
         return MODEL_ONLY
     assembled = VectorAssembler(inputCols=SIGNALS, outputCol="features").transform(examples)
     fitted = LogisticRegression(weightCol="count", tol=1e-4).fit(assembled)
     return fitted.coefficients.toArray().tolist()
+
+
+class _Found(NamedTuple):
+    """Per candidate: its customer's row in a batch, its position in a block, and its `SIGNALS`."""
+
+    rows: np.ndarray
+    positions: np.ndarray
+    signals: np.ndarray
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """Each test customer's unseen products in the model's, the overall or the skin type's pool."""
+
+    customers: DataFrame
+    blocks: ProductBlocks
+    seen: DataFrame
+    # The size of the model's pool if tasks have to find it, or None if it is among the `offered`.
+    pool_size: int | None
+
+    @classmethod
+    def of(cls, holdout: Holdout, model: FactorModel, pool_size: int) -> "Candidates":
+        """The candidates under a split, from a model that has not seen its test rows."""
+        blocks, offers = run_together(
+            holdout.rows.sparkSession,
+            lambda: ProductBlocks(materialize(_with_popularity(model.products, holdout.train))),
+            lambda: _popular_offers(holdout, pool_size),
+        )
+        customers = offers.join(model.customers, CUSTOMER)
+        if blocks.count == 1:
+            return cls(customers, blocks, holdout.seen, pool_size)
+        # No task sees all products, so the model's pool has to be found beforehand.
+        vectors = customers.select(CUSTOMER, "features")
+        pools = best_products(vectors, model.products, ListSettings(pool_size, pool_size))
+        offered = F.concat("offered", F.col(LIST)[PRODUCT])
+        customers = customers.join(pools, CUSTOMER).withColumn("offered", offered).drop(LIST)
+        return cls(customers, blocks, holdout.seen, None)
+
+    def examples(self) -> DataFrame:
+        """The `count` of candidates per `label`, 1 if held out, and point on a grid of signals.
+
+        All candidates take part, yet the table does not grow with the number of customers.
+        """
+        point = [*SIGNALS, "label"]
+
+        def count(found: _Found, batch: pa.RecordBatch, block: pa.RecordBatch) -> pa.Table:
+            chosen = pc.index_in(batch["chosen"], block[PRODUCT]).fill_null(-1).to_numpy()
+            label = (found.positions == chosen[found.rows]).astype(float)
+            points = pa.table([*np.floor(found.signals * GRID_STEPS) / GRID_STEPS, label], point)
+            return points.group_by(point, use_threads=False).aggregate([([], "count_all")])
+
+        counted = self._digest(count, schema(**dict.fromkeys(point, DOUBLE), count_all=LONG))
+        return counted.groupBy(point).agg(F.sum("count_all").alias("count"))
+
+    def best(self, weights: list[float], length: int) -> DataFrame:
+        """Each customer's list by the weighted sum of the `SIGNALS`."""
+
+        def select(found: _Found, batch: pa.RecordBatch, block: pa.RecordBatch) -> pa.Table:
+            scores = sum(weight * signal for weight, signal in zip(weights, found.signals))
+            kept = leading(found.rows, scores, length)
+            ids = batch[CUSTOMER].take(found.rows[kept]), block[PRODUCT].take(found.positions[kept])
+            return pa.table([*ids, scores[kept]], [CUSTOMER, PRODUCT, "score"])
+
+        per_block = self._digest(select, schema(author_id=TEXT, product_id=TEXT, score=DOUBLE))
+        return best_lists(per_block, length)
+
+    def _digest(self, digest: Callable[..., pa.Table], columns: StructType) -> DataFrame:
+        pool_size = self.pool_size
+
+        def kernel(batches: Batches, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from digest(_find(batch, block, pool_size), batch, block).to_batches()
+
+        return self.blocks.meet(self.customers, kernel, columns, self.seen)
+
+
+def _with_popularity(products: DataFrame, train: DataFrame) -> DataFrame:
+    """Add `popularity`: the log of a product's training rows overall, then per skin type."""
+    counts = [F.count("*"), *(F.count_if(F.col(SKIN) == skin) for skin in SKIN_TYPES)]
+    counted = train.groupBy(PRODUCT).agg(F.array(*map(F.log1p, counts)).alias("popularity"))
+    or_none = F.coalesce("popularity", F.array_repeat(F.lit(0.0), len(counts)))
+    return products.join(counted, PRODUCT, "left").withColumn("popularity", or_none)
+
+
+def _popular_offers(holdout: Holdout, pool_size: int) -> DataFrame:
+    """Per test customer: the `offered` products of both baselines, and the `chosen` one.
+
+    `kind` is the place of their skin type in `popularity`. For a customer without one of the
+    form's skin types, everybody counts as their kind.
+    """
+    pools = store_pools(training_pools(holdout, pool_size))
+    overall = pools.where(F.isnull("pool_type")).select("pool.product_id").scalar()
+    offers = pools.select("pool_type", F.array_union("pool.product_id", overall).alias("offered"))
+    kind = F.zeroifnull(F.array_position(F.lit(list(SKIN_TYPES)), F.col(SKIN)))
+    return holdout.test.join(offers, is_own_pool()).select(
+        CUSTOMER, "offered", F.col(PRODUCT).alias("chosen"), kind.alias("kind")
+    )
+
+
+def _find(batch: pa.RecordBatch, block: pa.RecordBatch, pool_size: int | None) -> _Found:
+    """The candidates that a batch of customers has in one block of products."""
+    customers, products = to_matrix(batch["features"]), to_matrix(block["features"])
+    offered, seen = (locate(batch[name], block[PRODUCT]) for name in ("offered", "seen"))
+    pools = best_matches(customers, products, pool_size)[0] if pool_size else None
+    found = []
+    for step, scores in score_steps(customers, products):
+        is_candidate = np.zeros(scores.shape, dtype=bool)
+        if pools is not None:
+            np.put_along_axis(is_candidate, pools[step], True, axis=1)
+        is_candidate[cells_in(offered, step)] = True
+        is_candidate[cells_in(seen, step)] = False
+        cells = np.flatnonzero(is_candidate)
+        found.append((cells + step.start * len(block), scores.take(cells)))
+    cells, model_scores = map(np.concatenate, zip(*found))
+    rows, positions = np.divmod(cells, len(block))
+    popularity, kinds = to_matrix(block["popularity"]), batch["kind"].to_numpy()
+    signals = [model_scores, popularity[positions, 0], popularity[positions, kinds[rows]]]
+    return _Found(rows, positions, np.array(signals))

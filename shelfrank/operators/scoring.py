@@ -13,13 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from shelfrank.functions.vectors import (
-    best_columns,
-    locate,
-    score_steps,
-    to_matrix,
-    to_struct_lists,
-)
+from shelfrank.functions.matching import best_matches, score_steps
+from shelfrank.functions.vectors import locate, to_matrix, to_struct_lists
 from shelfrank.operators.blocks import Batches, ProductBlocks
 from shelfrank.operators.groups import top_per_group
 from shelfrank.schemas import (
@@ -64,9 +59,8 @@ def _pools(
     batch: pa.RecordBatch, block: pa.RecordBatch, size: int, ranking: Ranking
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per customer, their best products' positions in the block, scores, and being unseen."""
-    steps = score_steps(to_matrix(batch["features"]), to_matrix(block["features"]))
-    best = [best_columns(ranking.finish(scores), size) for _, scores in steps]
-    columns, scores = map(np.vstack, zip(*best))
+    customers, products = to_matrix(batch["features"]), to_matrix(block["features"])
+    columns, scores = best_matches(customers, products, size, ranking.finish)
     if "seen" not in batch.schema.names:
         return columns, scores, np.ones(columns.shape, dtype=bool)
     seen_rows, seen_columns = locate(batch["seen"], block[PRODUCT])
@@ -129,25 +123,6 @@ def _lists_from_many_blocks(
     return pools.groupBy(CUSTOMER).agg(entries.alias(LIST)).where(F.size(LIST) > 0)
 
 
-def score_candidates(customers: DataFrame, products: DataFrame) -> DataFrame:
-    """A row with the `score` for each product in a customer's bounded array of `candidates`."""
-
-    def kernel(batches: Batches, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        vectors = to_matrix(block["features"])
-        for batch in batches:
-            owners, columns = locate(batch["candidates"], block[PRODUCT])
-            wanted = np.empty(len(columns))
-            for rows, scores in score_steps(to_matrix(batch["features"]), vectors):
-                here = slice(*np.searchsorted(owners, [rows.start, rows.stop]))
-                wanted[here] = scores[owners[here] - rows.start, columns[here]]
-            sizes = np.bincount(owners, minlength=len(batch))
-            entries = to_struct_lists(sizes, product_id=block[PRODUCT].take(columns), score=wanted)
-            yield pa.record_batch({CUSTOMER: batch[CUSTOMER], LIST: entries})
-
-    scored = ProductBlocks(products).meet(customers, kernel, list_schema())
-    return scored.select(CUSTOMER, F.inline(LIST))
-
-
 def best_customers(
     customers: DataFrame, products: DataFrame, seen: DataFrame, count: int = LIST_LENGTH
 ) -> DataFrame:
@@ -163,14 +138,14 @@ def best_customers(
         for batch in batches:
             ids = batch[CUSTOMER].to_numpy(zero_copy_only=False)
             writers, reviewed = locate(batch["seen"], block[PRODUCT])
-            for rows, scores in score_steps(vectors, to_matrix(batch["features"])):
-                here = (reviewed >= rows.start) & (reviewed < rows.stop)
-                scores[reviewed[here] - rows.start, writers[here]] = -np.inf
-                columns, values = best_columns(scores, count)
-                # Earlier batches hold smaller ids, so they stand first and win ties.
-                winners, best[rows] = best_columns(np.hstack([best[rows], values]), count)
-                contenders = np.hstack([holders[rows], ids[columns]])
-                holders[rows] = np.take_along_axis(contenders, winners, axis=1)
+            by_product = np.argsort(reviewed)
+            barred = reviewed[by_product], writers[by_product]
+            audience = to_matrix(batch["features"])
+            found, scores = best_matches(vectors, audience, count, barred=barred)
+            # Earlier batches hold smaller ids, so they stand first and win ties.
+            rivals = np.hstack([best, scores]), np.hstack([holders, ids[found]])
+            winners = np.argsort(-rivals[0], axis=1, kind="stable")[:, :count]
+            best, holders = (np.take_along_axis(part, winners, axis=1) for part in rivals)
         filled = best > -np.inf
         yield pa.record_batch(
             {

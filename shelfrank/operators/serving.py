@@ -19,13 +19,13 @@ def lists_for_everyone(
     """Every customer's list from the first `source` that applies: model, skin type or overall."""
     seen = materialize(interactions.select(*PAIR, SKIN))
     modelled = with_key_in(model.customers, CUSTOMER, seen)
-    others = seen.join(model.customers, CUSTOMER, "left_anti")
     personal, pools = run_together(
         seen.sparkSession,
         lambda: best_products(modelled, model.products, lists, seen),
         lambda: store_pools(popularity_pools(seen, lists.pool_size)),
     )
-    popular = lists_from_pools(others, pools, lists.length)
+    # By now a customer is one row, so no customer can crowd this join.
+    popular = lists_from_pools(seen, pools, lists.length).join(model.customers, CUSTOMER, "anti")
     source = F.when(F.isnull(SKIN), "overall").otherwise("skin_type")
     return personal.withColumn("source", F.lit("model")).unionByName(
         popular.withColumn("source", source).drop(SKIN)

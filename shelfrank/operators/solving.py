@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
-from shelfrank.functions.least_squares import rating_sums, solve_sums
+from shelfrank.functions.least_squares import Runs, rating_sums, solve_sums
 from shelfrank.functions.vectors import to_lists, to_matrix
 from shelfrank.operators.groups import Groups, hot_keys, per_key
 from shelfrank.schemas import BINARY, CUSTOMER, DOUBLE, PRODUCT, TEXT, schema
@@ -26,6 +26,7 @@ Sums = Iterable[tuple[pa.Array, np.ndarray]]
 
 
 def sums_schema(key: str) -> StructType:
+    """An id with one row of sums."""
     return schema(**{key: TEXT}, sums=BINARY)
 
 
@@ -107,6 +108,7 @@ def sums_batch(key: str, ids: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
 
 
 def solved_schema(key: str) -> StructType:
+    """An id with its vector in double precision and its part of the loss."""
     return schema(**{key: TEXT}, features=ArrayType(DOUBLE), loss=DOUBLE)
 
 
@@ -120,8 +122,8 @@ def _of_ratings(batches: Iterable[pa.RecordBatch], model: ModelSettings) -> Sums
     for batch in batches:
         ids, starts = _runs(batch[0])
         sizes = np.diff(starts, append=len(batch))
-        vectors, ratings = to_matrix(batch["features"]), batch["rating"].to_numpy()
-        yield ids, rating_sums(sizes, vectors, ratings, model)
+        runs = Runs(sizes, np.arange(len(batch)), batch["rating"].to_numpy())
+        yield ids, rating_sums(runs, to_matrix(batch["features"]), model)
 
 
 def _of_parts(batches: Iterable[pa.RecordBatch]) -> Sums:

@@ -5,20 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.groups import (
-    Groups,
-    best_per_group,
-    per_key,
-    skew_joinable,
-    union_all,
-    with_key_in,
-)
+from shelfrank.operators.groups import Groups, best_per_group, per_key, union_all, with_key_in
 from shelfrank.operators.interactions import (
     RATING_COLUMNS,
     add_customer_features,
     build_interactions,
-    keep_latest,
+    latest_reviews,
 )
+from shelfrank.partitioning import forget_partitioning
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
 from shelfrank.settings import MIN_REVIEWS
 from shelfrank.sources.scratch import materialize
@@ -81,19 +75,20 @@ def history_of_interactions(interactions: DataFrame) -> DataFrame:
     return per_key(interactions, CUSTOMER, add_recency)
 
 
-def history_of_reviews(reviews: DataFrame) -> DataFrame:
-    """Interactions with customer features and `recency`, in one shuffle of the reviews."""
+def to_history(reviews: DataFrame, customers: Groups) -> DataFrame:
+    """The step of `history_of_reviews`, for use within a larger step of `per_key`."""
+    return add_recency(add_customer_features(latest_reviews(reviews), customers), customers)
 
-    def step(rows: DataFrame, customers: Groups) -> DataFrame:
-        return add_recency(add_customer_features(keep_latest(rows), customers), customers)
 
-    return per_key(reviews, CUSTOMER, step)
+def history_of_reviews(reviews: DataFrame) -> DataFrame:
+    """Interactions with customer features and `recency`, in one shuffle of the reviews."""
+    return per_key(reviews, CUSTOMER, to_history)
 
 
 def stored_history(reviews: DataFrame) -> DataFrame:
     """The columns of `history_of_reviews` that recommenders use, computed once for all of them."""
     history = history_of_reviews(reviews.drop("skin_tone"))
-    return materialize(history.select(*PAIR, "rating", "user_review_count", SKIN, "recency"))
+    return materialize(history.select(*RATING_COLUMNS, "user_review_count", SKIN, "recency"))
 
 
 def split_label(min_reviews: int = MIN_REVIEWS) -> Column:
@@ -144,5 +139,5 @@ def hold_out_after(reviews: DataFrame, cutoff: Column) -> Holdout:
     early = build_interactions(reviews.where(is_early).drop("skin_tone"))
     train = materialize(early.select(*PAIR, "rating", SKIN))
     new_pairs = reviews.where(~is_early).select(PAIR).distinct().join(train, PAIR, "left_anti")
-    known = skew_joinable(train.select(CUSTOMER, SKIN).distinct())
+    known = forget_partitioning(train.select(CUSTOMER, SKIN).distinct())
     return Holdout.of_tables(train, materialize(new_pairs.join(known, CUSTOMER)))

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import round_statistic, total
-from shelfrank.operators.groups import per_key, skew_joinable, top_per_group
-from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
+from shelfrank.operators.groups import Groups, per_key, top_per_group, union_all
+from shelfrank.operators.interactions import latest_ratings
+from shelfrank.partitioning import forget_partitioning
+from shelfrank.schemas import CUSTOMER, PRODUCT, SKIN
 from shelfrank.sources.scratch import materialize
 
 # The catalog's hierarchy from the top down, and the level that grouping by its first n columns is.
@@ -19,6 +21,7 @@ def volume_and_rating() -> list[Column]:
 
 
 def most_reviewed_first() -> list[Column]:
+    """The order of every popularity ranking in a report. Ties go to the smaller id."""
     return [F.desc("n_reviews"), F.asc(PRODUCT)]
 
 
@@ -83,7 +86,7 @@ def skin_type_affinity(interactions: DataFrame) -> DataFrame:
     others = F.try_divide(F.col("product_stars") - stars, F.col("product_reviews") - n_reviews)
     return (
         cells.join(of_product, PRODUCT)
-        .join(skew_joinable(of_type), SKIN)
+        .join(forget_partitioning(of_type), SKIN)
         .select(
             SKIN,
             PRODUCT,
@@ -95,23 +98,32 @@ def skin_type_affinity(interactions: DataFrame) -> DataFrame:
     )
 
 
-def category_totals(interactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Reviews, products, customers and mean rating per brand, with subtotals up the hierarchy.
+def category_totals(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Interactions, products, customers and mean rating per brand, with subtotals above it.
 
-    Rows are first reduced to one per group and product and one per group and customer. Counting
-    those gives exact distinct counts, and even the grand total is spread over the cluster.
+    Rows are first reduced to one per group and customer, within the shuffle that deduplicates
+    them, and to one per group and product. Counting those gives exact distinct counts, and even
+    the grand total is spread over the cluster.
     """
-    labelled = interactions.join(products.select(PRODUCT, *HIERARCHY), PRODUCT, "left")
-    members = [[*HIERARCHY[:depth], member] for depth in range(len(LEVELS)) for member in PAIR]
-    depth = sum(1 - F.grouping(name) for name in HIERARCHY)
-    per_member = labelled.groupingSets(members, *HIERARCHY, PRODUCT, CUSTOMER).agg(
-        F.lit(LEVELS)[depth].alias("level"), F.count("*").alias("n"), F.sum("rating").alias("stars")
-    )
-    is_product = F.col(PRODUCT).isNotNull()
-    n_reviews, stars = (F.sum(F.when(is_product, F.col(name))) for name in ("n", "stars"))
-    return per_member.groupBy("level", *HIERARCHY).agg(
-        n_reviews.alias("n_reviews"),
+    group = ["level", *HIERARCHY]
+
+    def per_customer(rows: DataFrame, _: Groups) -> DataFrame:
+        grouped = _at_every_level(latest_ratings(rows), products).groupBy(CUSTOMER, *group)
+        return grouped.agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+
+    per_product = _at_every_level(reviews.select(PRODUCT).distinct(), products)
+    members = union_all([per_key(reviews, CUSTOMER, per_customer), per_product])
+    return members.groupBy(group).agg(
+        F.sum("n").alias("n_reviews"),
         F.count(PRODUCT).alias("n_products"),
         F.count(CUSTOMER).alias("n_customers"),
-        round_statistic(stars / n_reviews).alias("avg_rating"),
+        round_statistic(F.sum("stars") / F.sum("n")).alias("avg_rating"),
     )
+
+
+def _at_every_level(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Repeat each row for every `level`, with as much of its product's hierarchy as that has."""
+    labelled = rows.join(products.select(PRODUCT, *HIERARCHY), PRODUCT, "left")
+    repeated = labelled.select("*", F.posexplode(F.lit(LEVELS)).alias("depth", "level"))
+    cut = {name: F.when(F.col("depth") > at, F.col(name)) for at, name in enumerate(HIERARCHY)}
+    return repeated.withColumns(cut).drop("depth")

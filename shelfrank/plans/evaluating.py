@@ -8,7 +8,7 @@ from shelfrank.jobs import evaluation as evaluation_job
 from shelfrank.jobs.models import load_model
 from shelfrank.operators import evaluation, leakage
 from shelfrank.operators.experiments import time_split_comparison
-from shelfrank.operators.factorization import model_lists
+from shelfrank.operators.factorization import FACTOR_MODEL, fit_and_recommend, model_lists
 from shelfrank.operators.lists import Methods
 from shelfrank.operators.popularity import baseline_lists
 from shelfrank.plans.inputs import read_holdout, run_training
@@ -157,6 +157,13 @@ training_votes AS (
 )
 
 
+def metrics_by_same_day_company(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each method's quality comes from reviews written on the held-out one's day."""
+    holdout = read_holdout(spark, tables)
+    methods = baseline_lists(holdout).plus(FACTOR_MODEL, fit_and_recommend(holdout))
+    return evaluation.quality_by_slice(leakage.held_out_by_company(holdout), methods, ["company"])
+
+
 def time_split_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """The model against both baselines when training ends at one date for all customers."""
     return time_split_comparison(read_table(spark, tables, "reviews"))

@@ -40,8 +40,9 @@ CUSTOMER_PROFILES_SQL = statement("SELECT * FROM profiles")
 
 def product_features(spark: SparkSession, tables: str) -> DataFrame:
     """Per reviewed product: its review statistics and catalog attributes."""
-    products = read_table(spark, tables, "products")
-    return statistics.product_features(read_interactions(spark, tables), products)
+    reviews, products = (read_table(spark, tables, name) for name in ("reviews", "products"))
+    latest = interactions.latest_reviews(reviews.drop("skin_type", "skin_tone"))
+    return statistics.product_features(latest, products)
 
 
 PRODUCT_FEATURES_SQL = statement("SELECT * FROM product_features")
@@ -128,8 +129,8 @@ WINDOW product AS (PARTITION BY product_id)""")
 
 def category_brand_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Reviews, products, customers and mean rating per brand, category and the whole shop."""
-    ratings = interactions.latest_ratings(read_table(spark, tables, "reviews"))
-    return statistics.category_totals(ratings, read_table(spark, tables, "products"))
+    reviews, products = (read_table(spark, tables, name) for name in ("reviews", "products"))
+    return statistics.category_totals(reviews, products)
 
 
 CATEGORY_BRAND_TOTALS_SQL = statement(f"""

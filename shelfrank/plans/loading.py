@@ -6,6 +6,7 @@ from shelfrank.jobs import ingest
 from shelfrank.operators import audits, cleaning, reports
 from shelfrank.plans.inputs import restore_landing
 from shelfrank.plans.sql_parts import statement, to_date, to_double, to_int
+from shelfrank.sources.csv_files import CATALOG_NAME, read_catalog_export, replace_csv
 from shelfrank.sources.landing import unpack_files
 from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.shards import ShardScan, scan_shards
@@ -36,6 +37,16 @@ def check_shard_headers(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.shard_yields(scan.files, scan.records)
 
 
+def scan_catalog_export(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalog export as the ingest job reads it from CSV, to see that no name is mangled."""
+    landing = scratch_folder(spark)
+    replace_csv(read_table(spark, tables, "raw_products"), landing, CATALOG_NAME)
+    return read_catalog_export(spark, landing)
+
+
+SCAN_CATALOG_EXPORT_SQL = "SELECT nullif(COLUMNS(*), '') FROM raw_products"
+
+
 def clean_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """The delivered records that have a customer, product, rating and date, typed."""
     return cleaning.clean_reviews(read_table(spark, tables, "raw_reviews"))

@@ -13,12 +13,33 @@ from shelfrank.operators.lists import list_entries
 from shelfrank.operators.reranking import rerank
 from shelfrank.plans.inputs import read_history, read_holdout, read_interactions
 from shelfrank.plans.sql_parts import neighbours_of, statement
-from shelfrank.schemas import CUSTOMER, SKIN
+from shelfrank.schemas import CUSTOMER, PAIR, SKIN
 from shelfrank.settings import LIST_LENGTH, MIN_REVIEWS, POOL_SIZE, ListSettings
 from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.tables import read_table
 
 
+def seen_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The test customers' training products, which no method may offer them again."""
+    return read_holdout(spark, tables).seen.select(PAIR)
+
+
+SEEN_PRODUCTS_SQL = statement(
+    "SELECT author_id, product_id FROM train SEMI JOIN test USING (author_id)"
+)
+
+
+def product_popularity(spark: SparkSession, tables: str) -> DataFrame:
+    """The baselines' uncut scores: training rows per product, by skin type and, as null, in all."""
+    return popularity.popularity(read_holdout(spark, tables).train)
+
+
+PRODUCT_POPULARITY_SQL = statement("""
+SELECT user_skin_type, product_id, count(*) AS score
+FROM train WHERE user_skin_type IS NOT NULL GROUP BY 1, 2
+UNION ALL SELECT NULL, product_id, count(*) FROM train GROUP BY 2""")
+
+
 def popular_products(spark: SparkSession, tables: str) -> DataFrame:
     """The overall baseline's pool: the 100 products with the most training rows."""
     return popularity.training_pools(read_holdout(spark, tables)).where(F.isnull(SKIN)).drop(SKIN)

@@ -2,12 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import cooccurrence, retrieval
+from shelfrank.operators import cooccurrence, families, retrieval
 from shelfrank.operators.interactions import latest_ratings, reviewed_pairs
+from shelfrank.plans.inputs import read_interactions
 from shelfrank.plans.sql_parts import dot, neighbours_of, statement
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_table
 
+FAMILIES = """
+sized AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM interactions),
+links AS (
+    SELECT a.product_id AS one, b.product_id AS other
+    FROM sized a JOIN sized b USING (author_id, review_date, rating)
+    GROUP BY 1, 2, a.n, b.n HAVING count(*) >= 3 AND 2 * count(*) >= least(a.n, b.n)),
+reach(product_id, reached) AS (
+    SELECT DISTINCT product_id, product_id FROM interactions
+    UNION SELECT product_id, other FROM reach JOIN links ON one = reached),
+families AS (SELECT product_id, min(reached) AS family_id FROM reach GROUP BY 1)"""
+
 
 def similar_products(spark: SparkSession, tables: str) -> DataFrame:
     """Each product's ten nearest products in the stored model."""
@@ -52,7 +64,7 @@ GROUP BY 1, 2 HAVING n_same_day > 0""")
 def product_families(spark: SparkSession, tables: str) -> DataFrame:
     """Size variants that show the same reviews, grouped so that they need not count twice."""
     ratings = materialize(latest_ratings(read_table(spark, tables, "reviews")))
-    return cooccurrence.product_families(ratings)
+    return families.product_families(ratings)
 
 
 PRODUCT_FAMILIES_SQL = statement(
@@ -61,14 +73,23 @@ SELECT product_id, family_id, n_products, n_customers FROM families JOIN (
     SELECT family_id, count(DISTINCT product_id) AS n_products,
            count(DISTINCT author_id) AS n_customers
     FROM interactions JOIN families USING (product_id) GROUP BY 1) USING (family_id)""",
+    FAMILIES,
+)
+
+
+def top_families_by_skin_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Each skin type's top 20 with size variants counted once, by their distinct customers."""
+    return families.top_families_by_skin_type(materialize(read_interactions(spark, tables)))
+
+
+TOP_FAMILIES_BY_SKIN_TYPE_SQL = statement(
     """
-sized AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM interactions),
-links AS (
-    SELECT a.product_id AS one, b.product_id AS other
-    FROM sized a JOIN sized b USING (author_id, review_date, rating)
-    GROUP BY 1, 2, a.n, b.n HAVING count(*) >= 3 AND 2 * count(*) >= least(a.n, b.n)),
-reach(product_id, reached) AS (
-    SELECT DISTINCT product_id, product_id FROM interactions
-    UNION SELECT product_id, other FROM reach JOIN links ON one = reached),
-families AS (SELECT product_id, min(reached) AS family_id FROM reach GROUP BY 1)""",
+SELECT user_skin_type, row_number() OVER (
+           PARTITION BY user_skin_type ORDER BY n_customers DESC, family_id)::INT AS rank,
+       family_id, n_customers
+FROM (SELECT user_skin_type, family_id, count(DISTINCT author_id) AS n_customers
+      FROM interactions JOIN families USING (product_id)
+      WHERE user_skin_type IS NOT NULL GROUP BY 1, 2)
+QUALIFY rank <= 20""",
+    FAMILIES,
 )

@@ -118,7 +118,12 @@ def export_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 EXPORT_REPORTS_SQL = f"""
-SELECT report, record_no, {", ".join(REPORT_COLUMNS)} FROM (
+SELECT report, record_no, nullif(skin_type, '') AS skin_type, popularity_rank, month, rating,
+       reviews_per_customer, nullif(product_id, '') AS product_id,
+       nullif(brand_name, '') AS brand_name, nullif(product_name, '') AS product_name,
+       nullif(secondary_category, '') AS secondary_category, price_usd, n_reviews, avg_rating,
+       pct_recommended, n_customers, sort_order
+FROM (
     SELECT 'top_products_by_skin_type' AS report, *,
            row_number() OVER (ORDER BY skin_type, popularity_rank) AS record_no
     FROM ({TOP_PRODUCTS_BY_SKIN_TYPE_SQL})

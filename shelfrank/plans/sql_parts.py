@@ -13,21 +13,25 @@ def exact_mean(column: str) -> str:
 
 
 def to_int(text: str) -> str:
+    """The lenient conversion to a whole number."""
     return rf"TRY_CAST(regexp_extract({text}, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER)"
 
 
 def to_double(text: str) -> str:
+    """The lenient conversion to a decimal number."""
     number = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)"
     return rf"TRY_CAST(regexp_extract({text}, '^\s*({number})\s*$', 1) AS DOUBLE)"
 
 
 def to_date(text: str) -> str:
+    """The lenient conversion to a date."""
     shape = r"(?s)^\s*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\s*$"
     year, month, day = (f"nullif(regexp_extract({text}, '{shape}', {n}), '')" for n in (1, 2, 3))
     return f"TRY_CAST({year} || '-' || ifnull({month}, '1') || '-' || ifnull({day}, '1') AS DATE)"
 
 
 def dot(left: str, right: str) -> str:
+    """The dot product, in double precision, of two relations' `features`."""
     return f"list_dot_product({left}.features::DOUBLE[], {right}.features::DOUBLE[])"
 
 

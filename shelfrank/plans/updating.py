@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.jobs import deliveries
 from shelfrank.jobs.followers import PRODUCT_STATISTICS, Follower, product_statistics
-from shelfrank.operators.cleaning import clean_reviews
+from shelfrank.operators.cleaning import clean_reviews, type_products
 from shelfrank.operators.indexing import both_sides
 from shelfrank.plans.sql_parts import RECOMMENDED, exact_mean, interactions_of, statement
 from shelfrank.schemas import PAIR, PRODUCT
@@ -73,7 +73,8 @@ def upsert_catalog(spark: SparkSession, tables: str) -> DataFrame:
     store = Store(spark, scratch_folder(spark))
     with store.transaction():
         store.write(deliveries.CATALOG, read_table(spark, tables, "products"))
-    outcomes = deliveries.upsert_catalog(store, read_table(spark, tables, "raw_products"))
+    export = type_products(read_table(spark, tables, "raw_products"))
+    outcomes = deliveries.upsert_catalog(store, export)
     catalog = store.read(deliveries.CATALOG)
     return catalog.join(outcomes, PRODUCT, "left").fillna("retained", "outcome")
 

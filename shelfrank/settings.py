@@ -45,16 +45,10 @@ class Limit:
 
 
 # Rows of one key that may meet in one task.
-GROUP_ROWS = Limit("spark.shelfrank.maxGroupRows", 200_000)
+GROUP_ROWS = Limit("spark.shelfrank.maxGroupRows", 100_000)
 # Vectors that may be broadcast or held by one task: 13 MB at rank 32.
 BLOCK_VECTORS = Limit("spark.shelfrank.maxBlockVectors", 50_000)
 # Products of one customer that are counted against each other in one piece.
 BASKET_PRODUCTS = Limit("spark.shelfrank.maxBasketProducts", 1_000)
 # Bytes of a CSV shard that one task parses.
 SHARD_BYTES = Limit("spark.shelfrank.maxShardBytes", 1 << 30)
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where the work per row, not the number of bytes, sets the pace."""
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_width)

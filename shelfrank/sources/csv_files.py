@@ -21,6 +21,7 @@ WRITE_OPTIONS = {
 
 
 def csv_path(folder: str, name: str) -> str:
+    """Where a named export or report lies: one file, or a folder of part files."""
     return f"{folder}/{name}.csv"
 
 

@@ -29,11 +29,13 @@ def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     system, location = hadoop_path(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
     system, location = hadoop_path(spark, path)
     system.mkdirs(location)
 
@@ -48,6 +50,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = hadoop_path(spark, path)
     stream = system.open(location)
     try:
@@ -57,6 +60,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small UTF-8 file."""
     system, location = hadoop_path(spark, path)
     stream = system.create(location)
     try:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.partitioning import forget_partitioning
 from shelfrank.sources.folders import list_files, publish_text, read_text
 
 # A table with more folders than this has its newer ones folded together.
@@ -44,13 +45,14 @@ class Store:
         self.spark = spark
         self.folder = folder
         self.version = max(self._versions(), default=-1) if version is None else version
-        self._manifest = {"batch": -1, "parts": {}}
+        self._manifest = {"batch": -1, "tables": {}}
         self._written: dict[Table, str] | None = None
         if not self.is_empty:
             self._manifest = json.loads(read_text(spark, self._manifest_path(self.version)))
 
     @property
     def is_empty(self) -> bool:
+        """Whether no transaction has been committed yet."""
         return self.version < 0
 
     @property
@@ -58,6 +60,14 @@ class Store:
         """The number of the last stream batch that was committed, or -1."""
         return self._manifest["batch"]
 
+    @property
+    def tables(self) -> list[Table]:
+        """Every table that has been written, as it was declared."""
+        return [
+            Table(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]), entry["append"])
+            for name, entry in self._manifest["tables"].items()
+        ]
+
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows. Later writes do not change what the result returns."""
         return self._resolve(table, self._parts(table))
@@ -83,15 +93,20 @@ class Store:
         """The data folders that only older versions or stopped transactions refer to."""
         files = list_files(self.spark, f"{self.folder}/tables", recursive=True)
         present = {"/".join(file.path.split("/tables/")[-1].split("/")[:2]) for file in files}
-        used = {part for parts in self._manifest["parts"].values() for part in parts}
+        used = {part for table in self.tables for part in self._parts(table)}
         return [self._part_path(part) for part in sorted(present - used)]
 
     def _commit(self, batch: int) -> None:
-        parts = dict(self._manifest["parts"])
+        entries = dict(self._manifest["tables"])
         for table, part in self._written.items():
             kept = self._parts(table) if table.key or table.append else []
-            parts[table.name] = self._compact(table, [*kept, part])
-        manifest = {"batch": batch, "parts": parts}
+            entries[table.name] = {
+                "schema": table.schema.jsonValue(),
+                "key": table.key,
+                "append": table.append,
+                "parts": self._compact(table, [*kept, part]),
+            }
+        manifest = {"batch": batch, "tables": entries}
         publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
         self.version, self._manifest = self.version + 1, manifest
 
@@ -122,8 +137,8 @@ class Store:
             version = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+$", 1)
             dated = newer.withColumn("written_in", version.cast("long"))
             last_write = dated.groupBy(key).agg(F.max("written_in").alias("written_in"))
-            current = dated.join(last_write, [*key, "written_in"], "left_semi")
-        untouched = oldest.join(newer.select(key), key, "left_anti")
+            current = dated.join(forget_partitioning(last_write), last_write.columns, "left_semi")
+        untouched = oldest.join(forget_partitioning(newer.select(key).distinct()), key, "left_anti")
         return current.select(table.schema.names).unionByName(untouched)
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:
@@ -133,7 +148,7 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(*map(self._part_path, parts))
 
     def _parts(self, table: Table) -> list[str]:
-        return self._manifest["parts"].get(table.name, [])
+        return self._manifest["tables"].get(table.name, {}).get("parts", [])
 
     def _versions(self) -> list[int]:
         files = list_files(self.spark, f"{self.folder}/versions")

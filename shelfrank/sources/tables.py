@@ -6,6 +6,7 @@ from shelfrank.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a named table lies: one file, or a folder of part files."""
     return f"{folder}/{name}.parquet"
 
 

@@ -7,6 +7,7 @@ from shelfrank.concurrency import run_together
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.groups import union_all, with_key_in
 from shelfrank.operators.scoring import best_products
+from shelfrank.partitioning import forget_partitioning
 from shelfrank.schemas import CUSTOMER, PAIR, list_schema, text_schema
 from shelfrank.settings import ListSettings
 from shelfrank.sources.scratch import materialize
@@ -34,7 +35,7 @@ def follow_lists(
         served = materialize(with_key_in(model.customers, CUSTOMER, batch))
         customers = served.select(CUSTOMER)
         written = union_all([earlier.select(PAIR), store.read(STREAMED_PAIRS), batch])
-        seen = written.join(customers, CUSTOMER, "left_semi")
+        seen = forget_partitioning(written.join(customers, CUSTOMER, "left_semi"))
         found = best_products(served, model.products, lists, seen)
         # A customer with nothing left to offer keeps a row, which is what removes their old list.
         store.write(LISTS, customers.join(found, CUSTOMER, "left"))

@@ -1,5 +1,8 @@
 """Each week's products with the most customers, to catch launches that all-time counts miss."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +31,7 @@ def follow_weekly_leaders(
     that the batch changed. No row is too late, so the state has no watermark and is kept on disk.
     """
     counts = (
-        reviews.select(F.trunc("review_date", "week").alias("week"), *PAIR)
+        _without_nearby_repeats(reviews.select(F.trunc("review_date", "week").alias("week"), *PAIR))
         .dropDuplicates()
         .groupBy("week", PRODUCT)
         .agg(F.count("*").alias("n_customers"))
@@ -48,3 +51,18 @@ def follow_weekly_leaders(
         return feed(counts, store, write_batch, every, output_mode="update")
     finally:
         settings.set(STATE_PROVIDER, provider)
+
+
+def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each task's batches of rows.
+
+    On a stream, `dropDuplicates` has no such step before its shuffle, so all copies of a record
+    that a sender repeats millions of times would meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

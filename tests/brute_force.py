@@ -90,7 +90,7 @@ def loss(ratings: Ratings, customers: Vectors, products: Vectors, model: ModelSe
     return error + model.reg_param * sum(lengths)
 
 
-def recall_and_ndcg(lists: dict[str, list[str]], wanted: dict[str, set[str]]) -> tuple[float, float]:
+def recall_and_ndcg(lists: dict[str, list], wanted: dict[str, set]) -> tuple[float, float]:
     """The means over the customers in `wanted`, for lists of up to ten."""
     recalls, ndcgs = [], []
     for customer, products in wanted.items():

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfrank.schemas import TABLES
 from shelfrank.settings import Limit
@@ -38,26 +39,32 @@ def day(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
 
 
-def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
-    schema = to_arrow_schema(TABLES[name])
+def stop(*_) -> None:
+    """Stands in for a step during which a job is stopped."""
+    raise InterruptedError
+
+
+def arrow_table(columns: StructType, rows: list[tuple]) -> pa.Table:
+    """Rows with the given columns. Missing trailing values are null."""
+    schema = to_arrow_schema(columns)
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
-    """Rows in the shape of a named table. Missing trailing values are null."""
-    return spark.createDataFrame(arrow_table(name, rows))
+def frame(spark: SparkSession, columns: StructType, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(columns, rows))
 
 
 def write_tables(folder: Path, **contents: list[tuple]) -> str:
     """A folder with all input tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name in INPUT_TABLES:
-        pq.write_table(arrow_table(name, contents.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(TABLES[name], contents.get(name, []))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
 def table_rows(tables: str, name: str) -> list[tuple]:
-    """An input table's rows, read without Spark."""
+    """A stored table's rows, read without Spark."""
     return [tuple(row.values()) for row in pq.read_table(f"{tables}/{name}.parquet").to_pylist()]
 
 

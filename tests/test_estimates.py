@@ -28,7 +28,8 @@ def about(count: int):
 def test_corpus_counts(spark, tables):
     (exact,) = sql_rows(features.CORPUS_COUNTS_SQL, tables)
     ((n_rows,),) = sql_rows("SELECT count(*) FROM reviews", tables)
-    assert tuple(estimating.approx_corpus_counts(spark, tables).first()) == (n_rows, *map(about, exact))
+    found = estimating.approx_corpus_counts(spark, tables).first()
+    assert tuple(found) == (n_rows, *map(about, exact))
 
 
 def test_customers_by_period(spark, tables):
@@ -89,7 +90,8 @@ def test_intervals_match_a_bootstrap(spark):
         values[method, "recall_at_10"].append(float(position > 0))
         values[method, "ndcg_at_10"].append(gain)
     for metric in ("recall_at_10", "ndcg_at_10"):
-        values[DIFFERENCE, metric] = np.subtract(values[BY_SKIN_TYPE, metric], values[OVERALL, metric])
+        by_type, overall = values[BY_SKIN_TYPE, metric], values[OVERALL, metric]
+        values[DIFFERENCE, metric] = np.subtract(by_type, overall)
 
     rows = evaluating.metric_intervals(spark, tables).collect()
     assert sorted(row[:2] for row in rows) == sorted(values)
@@ -134,5 +136,4 @@ def test_predicted_skin_types_beat_the_commonest(spark):
     labelled = [row for row in predictions if row.user_skin_type in SKIN_TYPES]
     n_right = sum(row.predicted_skin_type == row.user_skin_type for row in labelled)
     n_commonest = max(Counter(row.user_skin_type for row in labelled).values())
-    print(len(labelled), n_right / len(labelled), n_commonest / len(labelled))
     assert n_right - n_commonest >= 0.08 * len(labelled)

@@ -10,11 +10,12 @@ from shelfrank.operators.factorization import fit_model
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.plans import loading, training
 from shelfrank.plans.inputs import read_holdout
+from shelfrank.schemas import REVIEWS
 from shelfrank.settings import BLOCK_VECTORS, GROUP_ROWS, ModelSettings
 from shelfrank.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import best_vectors, transposed, vectors_of
-from tests.support import assert_rows, session_settings, sql_rows, table_rows
+from tests.support import assert_rows, frame, session_settings, sql_rows, table_rows
 
 DEFAULTS = ModelSettings()
 BRIEF = ModelSettings(iterations=2)
@@ -52,7 +53,8 @@ def test_the_saved_model_has_a_solved_vector_per_training_id(spark, planted_tabl
     index = {row[:2]: row[2] for row in sql_rows(training.ID_DICTIONARIES_SQL, planted_tables)}
     sides = [("customer", customer) for customer, _ in ratings]
     sides += [("product", product) for _, product in ratings]
-    assert_rows([row[:4] for row in rows], [(*id_, index[id_], sides.count(id_)) for id_ in {*sides}])
+    expected = [(*id_, index[id_], sides.count(id_)) for id_ in set(sides)]
+    assert_rows([row[:4] for row in rows], expected)
 
     customers, products = (
         vectors_of((row.id, row.features) for row in rows if row.side == side)
@@ -72,7 +74,15 @@ def test_every_route_fits_odd_ratings(spark, odd_tables, route):
     assert_one_side_solves_the_other(training_ratings(odd_tables), customers, products)
 
 
-@pytest.mark.parametrize("route", ["ordinary", "hot ids"])
+def test_many_ids_with_hardly_a_positive_rating_are_fitted_too(spark):
+    ratings = {(f"c{number}", f"P{number}"): 5 if number < 3 else 0 for number in range(120)}
+    train = frame(spark, REVIEWS, [(*pair, stars) for pair, stars in ratings.items()])
+    model = fit_model(train, IdDictionaries.fit(train), BRIEF)
+    customers, products = (vectors_of(side.collect()) for side in (model.customers, model.products))
+    assert_one_side_solves_the_other(ratings, customers, products)
+
+
+@pytest.mark.parametrize("route", ROUTES)
 def test_folding_in(spark, odd_tables, route):
     delivered = sql_rows(loading.CLEAN_REVIEWS_SQL, odd_tables)
     writers = {review[0] for review in delivered}

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from shelfrank.operators.experiments import TUNING_GRID
@@ -70,10 +71,29 @@ def test_reranked_lists_are_as_good_as_the_model(spark, planted_tables, model_en
     assert recall >= 0.9 * model_recall
 
 
+def test_quality_by_same_day_company(spark, odd_tables):
+    split, gains = sql_rows(training.LEAVE_LAST_OUT_SQL, odd_tables), defaultdict(list)
+    held_out = {row[0]: row[2:4] for row in split if row[-1] == "test"}
+    for method, customer, *_, gain in sql_rows(evaluating.HELD_OUT_POSITIONS_SQL, odd_tables):
+        rating, day = held_out[customer]
+        others = [r[2] for r in split if (r[0], r[3], r[-1]) == (customer, day, "train")]
+        company = "same day and rating" if rating in others else "same day" if others else "none"
+        gains[method, company].append(gain)
+    expected = [
+        (*group, len(own), np.count_nonzero(own), float(np.sign(own).mean()), float(np.mean(own)))
+        for group, own in gains.items()
+    ]
+    assert len(expected) == 6
+
+    rows = evaluating.metrics_by_same_day_company(spark, odd_tables).collect()
+    assert_rows(sorted(row for row in rows if row.method != FACTOR_MODEL), sorted(expected), True)
+    assert {row[1:3] for row in rows if row.method == FACTOR_MODEL} == {r[1:3] for r in expected}
+
+
 def test_tuning(spark, planted_tables, split):
     rows = training.tune_als(spark, planted_tables).collect()
-    n_customers = len(side(split, "test"))
-    expected = [(name, s.rank, s.reg_param, s.alpha, n_customers) for name, s in TUNING_GRID.items()]
+    n_tested = len(side(split, "test"))
+    expected = [(name, s.rank, s.reg_param, s.alpha, n_tested) for name, s in TUNING_GRID.items()]
     assert_rows([row[:5] for row in rows], expected, ordered=True)
     assert all(row.ndcg_at_10 <= row.recall_at_10 > GOOD_RECALL / 2 for row in rows)
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.ndcg_at_10)]

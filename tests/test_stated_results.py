@@ -1,10 +1,14 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from shelfrank.plans.catalog import all_queries, sql_of
 from shelfrank.settings import BASKET_PRODUCTS, BLOCK_VECTORS, GROUP_ROWS
-from tests.support import assert_matches_sql, sample_tables, session_settings
+from tests.support import assert_matches_sql, physical_plan, sample_tables, session_settings
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
@@ -21,6 +25,7 @@ TIGHT_LIMITS = {
 ROUTED = [
     "product_skin_stats",
     "skin_type_as_of",
+    "category_brand_totals",
     "encode_ids",
     "time_split",
     "holdout_leakage_audit",
@@ -30,30 +35,46 @@ ROUTED = [
     "similar_products",
     "same_day_product_pairs",
     "product_families",
+    "merge_new_reviews",
 ]
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+SIDE_BY_SIDE = 6
 
 
-def check(spark, name: str, tables: str) -> None:
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, tables), sql_of(query), tables)
+def compare(spark, name: str, tables: str) -> DataFrame:
+    result = QUERIES[name](spark, tables)
+    assert_matches_sql(result, sql_of(QUERIES[name]), tables)
+    return result
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, sample_tables())
+def selected(request, test) -> list[dict]:
+    """The parameters with which this session runs a test."""
+    return [item.callspec.params for item in request.session.items if item.function is test]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_tables, empty_tables) -> dict[tuple[str, str], Future]:
+    """One query on small tables leaves most cores idle, so several are compared at a time."""
+    folders = {"sample": sample_tables(), "odd": odd_tables, "empty": empty_tables}
+    cases = [(case["name"], case["tables"]) for case in selected(request, test_result)]
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return {case: pool.submit(compare, spark, case[0], folders[case[1]]) for case in cases}
 
 
-@pytest.mark.parametrize("name", ROUTED)
-def test_size_limits_do_not_change_results(spark, odd_tables, name):
-    with session_settings(spark, TIGHT_LIMITS):
-        check(spark, name, odd_tables)
+@pytest.fixture(scope="module")
+def tight_comparisons(request, spark, odd_tables) -> dict[str, Future]:
+    names = [case["name"] for case in selected(request, test_size_limits_do_not_change_results)]
+    with session_settings(spark, TIGHT_LIMITS), ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return {name: pool.submit(compare, spark, name, odd_tables) for name in names}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_result(comparisons, name, tables):
+    result = comparisons[name, tables].result()
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+
+
+@pytest.mark.parametrize("name", ROUTED)
+def test_size_limits_do_not_change_results(tight_comparisons, name):
+    tight_comparisons[name].result()

@@ -88,7 +88,8 @@ def test_of_two_newest_reviews_the_smaller_product_is_held_out(holdout):
 
 def test_only_a_customer_without_a_skin_type_falls_back(holdout):
     baselines = baseline_lists(holdout)
-    overall, by_type = (lists_of(list_entries(baselines.only(n)).collect()) for n in baselines.names)
+    entries = (list_entries(baselines.only(name)).collect() for name in baselines.names)
+    overall, by_type = map(lists_of, entries)
     assert overall == {"u1": ["P6", "P4"], "u2": ["P4", "P5"]}
     assert by_type == {"u1": ["P4"], "u2": ["P4", "P5"]}
 
