@@ -13,7 +13,7 @@ from shelfrank.concurrency import run_together
 from shelfrank.jobs.followers import Follower
 from shelfrank.operators import merging
 from shelfrank.operators.groups import with_key_in
-from shelfrank.operators.indexing import IdDictionaries
+from shelfrank.operators.indexing import IdDictionaries, index_ids
 from shelfrank.operators.interactions import reviewed_pairs
 from shelfrank.operators.merging import Revision
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, PRODUCT_ATTRIBUTES, REVIEWS, TABLES
@@ -70,7 +70,7 @@ def extend_dictionaries(store: Store, reviews: DataFrame) -> IdDictionaries:
     pairs = materialize(reviewed_pairs(reviews))
 
     def extend(table: Table, key: str) -> DataFrame:
-        return store.write(table, merging.index_new_ids(store.read(table), pairs, key))
+        return store.write(table, index_ids(pairs, key, known=store.read(table)))
 
     with store.transaction():
         customers, products = run_together(

@@ -1,5 +1,8 @@
 """The training job, and the two cheaper ways of bringing a stored model up to date."""
 
+import hashlib
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from shelfrank.operators.alternation import alternation
 from shelfrank.operators.factorization import FactorModel, fit_model, fold_in, single_precision
 from shelfrank.operators.groups import union_all, with_key_in
 from shelfrank.operators.indexing import IdDictionaries
-from shelfrank.operators.interactions import latest_ratings
+from shelfrank.operators.interactions import RATING_COLUMNS, latest_ratings
 from shelfrank.operators.solving import solved_schema
 from shelfrank.operators.splitting import Holdout, history_of_interactions
 from shelfrank.schemas import CUSTOMER, INT, PRODUCT, TEXT, schema
@@ -76,10 +79,11 @@ def refresh_model(
 ) -> DataFrame:
     """Retrain from stored product vectors, save the model, and return each iteration's loss.
 
-    Every iteration is committed under `folder`. Called again with the same folder, the job goes on
-    from the last finished iteration, with the ratings of the first call.
+    Every iteration is committed under `folder`. Called again with the same input and settings, the
+    job goes on from the last finished iteration; with others, it starts anew.
     """
-    spark, progress_folder = reviews.sparkSession, f"{folder}/progress"
+    spark = reviews.sparkSession
+    progress_folder = f"{folder}/progress/{_fingerprint(reviews, products, settings)}"
     progress = Store(spark, progress_folder)
     if progress.is_empty:
         _store_starting_point(progress, reviews, products, settings.rank)
@@ -101,6 +105,16 @@ def refresh_model(
     return losses.groupBy("iteration").agg(F.sum("loss").alias("loss")).orderBy("iteration")
 
 
+def _fingerprint(reviews: DataFrame, products: DataFrame, settings: ModelSettings) -> str:
+    """A name for all that an iteration's result depends on, whatever the order of the rows."""
+    hashes = union_all(
+        rows.select(F.xxhash64(*columns).cast("decimal(28, 0)").alias("hash"))
+        for rows, columns in ((reviews, RATING_COLUMNS), (products, [PRODUCT, "features"]))
+    )
+    (content,) = hashes.agg(F.sum("hash")).first()
+    return hashlib.sha256(f"{content} {replace(settings, iterations=0)}".encode()).hexdigest()[:16]
+
+
 def _store_starting_point(
     progress: Store, reviews: DataFrame, products: DataFrame, rank: int
 ) -> None:

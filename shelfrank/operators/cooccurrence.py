@@ -1,91 +1,24 @@
 """Products that the same customers review: overlaps, neighbours and a recommender."""
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.concurrency import run_together
 from shelfrank.functions.measures import SIMILARITY_DECIMALS
-from shelfrank.functions.overlaps import count_overlaps
-from shelfrank.operators.groups import Groups, hot_keys, per_key, top_per_group, union_all
-from shelfrank.operators.indexing import index_ids
+from shelfrank.operators.baskets import COUNTS, ITEMS, pairs_in_baskets, product_overlaps
+from shelfrank.operators.groups import Groups, per_key, top_per_group, union_all
 from shelfrank.operators.lists import best_lists
-from shelfrank.partitioning import task_count
-from shelfrank.schemas import CUSTOMER, INT, LONG, PAIR, PRODUCT, schema
-from shelfrank.settings import BASKET_PRODUCTS, LIST_LENGTH
+from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
+from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.scratch import materialize
 
-COUNTS = ["n_both", "n_same_day", "n_identical"]
-
-
-def product_overlaps(interactions: DataFrame, alike_in: Sequence[str] = ()) -> DataFrame:
-    """For every two products with a common customer, how many they have, exactly.
-
-    `n_both` counts those customers, `n_same_day` those whose two reviews have one date, and
-    `n_identical` those with one rating too. `n_a` and `n_b` are the interactions of `product_a`
-    and `product_b`, which come in no set order. Only reviews that agree in the `alike_in` columns
-    are compared. `interactions` should be stored; its date and rating are optional.
-
-    This is a sparse matrix product in tiles. Tasks sum their tiles before the shuffle, so rows
-    grow with the number of distinct product pairs and not with the number of customers.
-    """
-    spark = interactions.sparkSession
-    index, hot = run_together(
-        spark, lambda: index_ids(interactions, PRODUCT), lambda: hot_keys(interactions, CUSTOMER)
-    )
-    tiles = _tiles(interactions.join(index, PRODUCT), alike_in, hot).repartition(task_count(spark))
-    cells = schema(item_a=INT, item_b=INT, **dict.fromkeys(COUNTS, LONG))
-    overlaps = (
-        tiles.mapInArrow(count_overlaps, cells)
-        .groupBy("item_a", "item_b")
-        .agg(*(F.sum(name).alias(name) for name in COUNTS))
-    )
-    for end in "ab":
-        named = index.toDF(f"product_{end}", f"item_{end}", f"n_{end}")
-        overlaps = overlaps.join(named, f"item_{end}")
-    return overlaps.select("product_a", "product_b", *COUNTS, "n_a", "n_b")
-
-
-def _tiles(interactions: DataFrame, alike_in: Sequence[str], hot: list[str]) -> DataFrame:
-    """Cut each customer's products into pieces of bounded size, and pair up the pieces.
-
-    Nearly every customer is one piece and one tile. The tiles of a heavy one spread over tasks.
-    """
-    piece_size = BASKET_PRODUCTS.of(interactions.sparkSession)
-    basket = [CUSTOMER, *alike_in]
-    is_dated = "review_date" in interactions.columns
-    entry = F.struct(
-        F.col("item_idx").alias("item"),
-        (F.unix_date("review_date") if is_dated else F.lit(0)).alias("day"),
-        (F.col("rating") if is_dated else F.lit(0)).alias("rating"),
-    )
-
-    def cut(rows: DataFrame, customers: Groups) -> DataFrame:
-        sized = customers.add_totals(rows, n_products=F.count("*")).where(F.col("n_products") > 1)
-        n_pieces = F.ceil(F.col("n_products") / piece_size)
-        piece = F.pmod(F.xxhash64("entry.item"), n_pieces)
-        grouped = sized.groupBy(*basket, piece.alias("piece"), (n_pieces > 1).alias("is_cut"))
-        pieces = grouped.agg(F.collect_list("entry").alias("left"))
-        return pieces.where(F.col("is_cut") | (F.size("left") > 1))
-
-    entries = interactions.select(*basket, entry.alias("entry"))
-    pieces = materialize(per_key(entries, CUSTOMER, cut, hot, is_costly=True))
-    of_heavy = pieces.where("is_cut")
-    earlier = of_heavy.withColumnsRenamed({"piece": "partner", "left": "right"})
-    across = (
-        of_heavy.where(F.col("piece") > 0)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("piece") - 1)))
-        .join(earlier, [*basket, "partner"])
-    )
-    within = pieces.select("left", F.array().alias("right"))
-    return within.union(across.select("left", "right"))
-
 
 def same_day_pairs(interactions: DataFrame) -> DataFrame:
     """The overlaps of products that somebody reviewed on one day, the smaller id first."""
+    on_one_day = partial(pairs_in_baskets, basket=COUNTS["n_same_day"])
+    together = product_overlaps(interactions, [*COUNTS], on_one_day).where(F.col("n_same_day") > 0)
     ends = "product_a", "product_b"
-    together = product_overlaps(interactions).where(F.col("n_same_day") > 0)
     return together.select(F.least(*ends).alias(ends[0]), F.greatest(*ends).alias(ends[1]), *COUNTS)
 
 
@@ -97,7 +30,7 @@ def neighbours(pairs: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
         for one, other in (("product_a", "product_b"), ("product_b", "product_a"))
     ]
     scored = (
-        product_overlaps(pairs.select(PAIR))
+        product_overlaps(pairs, ["n_both"], partial(_with_rare_products, count=count))
         .withColumn("similarity", F.round(cosine, SIMILARITY_DECIMALS))
         .select(F.inline(F.array(both_ways)), "n_both", "similarity")
     )
@@ -105,6 +38,31 @@ def neighbours(pairs: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     return ranked.select(PRODUCT, "rank", "neighbour_id", "n_both", "similarity")
 
 
+def _with_rare_products(of_heavy: DataFrame, count: int) -> DataFrame:
+    """The pairs that may be among the closest `count` through heavy customers alone.
+
+    Products with the same heavy customers share equally many of them with any other product, so
+    the rarer of two is the closer. A product is no contender if more than `count` of its kind are
+    as rare and have smaller ids, or are rarer by more than the rounding of a cosine can hide.
+    """
+    audience = F.col("n_interactions")
+    products = of_heavy.groupBy(PRODUCT, "item_idx", audience).agg(
+        F.sort_array(F.collect_list(CUSTOMER)).alias("kind")
+    )
+    firsts = top_per_group(products, ["kind", "n_interactions"], [PRODUCT], count + 1)
+    to_beat = F.nth_value(audience, count + 1).over(Window.partitionBy("kind").orderBy(audience))
+    largest = of_heavy.agg(F.max(audience)).scalar()
+    least_gap = (1 / F.sqrt("to_beat") - 1 / F.sqrt(audience)) / F.sqrt(largest)
+    contenders = materialize(
+        firsts.withColumn("to_beat", F.coalesce(to_beat, audience))
+        .where(least_gap < 2 * 10**-SIMILARITY_DECIMALS)
+        .select(F.explode("kind").alias(CUSTOMER), F.col("item_idx").alias("contender"))
+    )
+    ends = F.col("item_idx"), F.col("contender")
+    paired = of_heavy.join(contenders, CUSTOMER).where(ends[0] != ends[1])
+    return paired.select(F.least(*ends), F.greatest(*ends)).toDF(*ITEMS)
+
+
 def lists_from_neighbours(seen: DataFrame, near: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each customer's best unseen products by their summed similarity to the `seen` ones.
 

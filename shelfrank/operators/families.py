@@ -1,10 +1,10 @@
 """Size variants of a product show the same reviews. Such products make a family."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.baskets import COUNTS, pairs_in_baskets, product_overlaps
 from shelfrank.operators.components import smallest_connected
-from shelfrank.operators.cooccurrence import product_overlaps
 from shelfrank.operators.groups import top_per_group
 from shelfrank.operators.reports import TOP_PRODUCTS_PER_SKIN_TYPE
 from shelfrank.partitioning import forget_partitioning
@@ -20,7 +20,7 @@ MIN_SHARED_FRACTION = 0.5
 def find_families(interactions: DataFrame) -> DataFrame:
     """Every product's `family_id`: the smallest id that a chain of variants leads to."""
     shared = F.col("n_identical")
-    links = product_overlaps(interactions, alike_in=["review_date", "rating"]).where(
+    links = product_overlaps(interactions, ["n_identical"], _linkable_by_heavy_customers).where(
         (shared >= MIN_SHARED_REVIEWS) & (shared >= MIN_SHARED_FRACTION * F.least("n_a", "n_b"))
     )
     linked = smallest_connected(links.select("product_a", "product_b")).toDF(PRODUCT, FAMILY)
@@ -28,6 +28,13 @@ def find_families(interactions: DataFrame) -> DataFrame:
     return materialize(products.withColumn(FAMILY, F.coalesce(FAMILY, PRODUCT)))
 
 
+def _linkable_by_heavy_customers(of_heavy: DataFrame) -> DataFrame:
+    """The pairs that share a review and have enough heavy customers for a link without others."""
+    counted = of_heavy.withColumn("n_heavy", F.count("*").over(Window.partitionBy(PRODUCT)))
+    with_enough = counted.where(F.col("n_heavy") >= MIN_SHARED_REVIEWS)
+    return pairs_in_baskets(with_enough, COUNTS["n_identical"])
+
+
 def product_families(interactions: DataFrame) -> DataFrame:
     """Every product with its family, and the family's numbers of products and of customers."""
     families = find_families(interactions)

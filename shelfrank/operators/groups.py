@@ -93,13 +93,13 @@ def per_key(
     return ordinary.unionByName(step(rows.where(is_hot), HotGroups(key)))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that may have more rows than one task should get.
+def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> list:
+    """The keys that may have more than `limit` rows: by default, more than one task should get.
 
     The sizes are estimates from a thin probe of one column. They only choose each key's route;
     every row is processed, with the same result, on either.
     """
-    limit = GROUP_ROWS.of(rows.sparkSession)
+    limit = limit or GROUP_ROWS.of(rows.sparkSession)
     share = min(1.0, PROBE_HITS / limit)
     probe = rows.select(key).dropna().sample(share, seed=0)
     crowded = probe.groupBy(key).count().where(F.col("count") > limit * share / 2)

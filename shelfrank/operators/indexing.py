@@ -14,9 +14,14 @@ from shelfrank.schemas import CUSTOMER, PRODUCT
 INDEX_OF = {CUSTOMER: "user_idx", PRODUCT: "item_idx"}
 
 
-def index_ids(interactions: DataFrame, key: str, start: int = 0) -> DataFrame:
-    """Index the values of `key` from `start`: most interactions first, then the smaller id."""
-    counts = interactions.groupBy(key).agg(F.count("*").alias("n_interactions"))
+def index_ids(interactions: DataFrame, key: str, known: DataFrame | None = None) -> DataFrame:
+    """Index the values of `key` from 0: most interactions first, then the smaller id.
+
+    Given a dictionary of `known` ids, only the others are indexed, continuing from its size.
+    """
+    counts, start = interactions.groupBy(key).agg(F.count("*").alias("n_interactions")), 0
+    if known is not None:
+        counts, start = counts.join(known, key, "left_anti"), known.count()
     numbered = number_rows(counts, "number", [F.desc("n_interactions"), key])
     index = F.coalesce(
         (F.col("number") + start).try_cast("int"),

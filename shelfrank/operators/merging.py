@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import round_statistic
 from shelfrank.operators.groups import best_per_group, union_all
-from shelfrank.operators.indexing import index_ids
 from shelfrank.operators.interactions import build_interactions
 from shelfrank.schemas import PRODUCT, REVIEWS
 
@@ -48,11 +47,6 @@ def one_row_per_product(export: DataFrame) -> DataFrame:
     return best_per_group(export.dropna(subset=PRODUCT), [PRODUCT], order)
 
 
-def index_new_ids(dictionary: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
-    """Entries for the values of `key` that a dictionary lacks, continuing its indices."""
-    return index_ids(pairs.join(dictionary, key, "left_anti"), key, start=dictionary.count())
-
-
 def revise_tally(tally: DataFrame, revision: Revision, *by: Column | str) -> DataFrame:
     """Bring a `count` of interactions per combination of `by` up to date.
 

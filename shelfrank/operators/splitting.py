@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.groups import Groups, best_per_group, per_key, union_all, with_key_in
@@ -17,7 +17,7 @@ from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
 from shelfrank.settings import MIN_REVIEWS
 from shelfrank.sources.scratch import materialize
 
-TRAINING_PERCENT = 90
+TRAINING_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -41,10 +41,10 @@ class Holdout:
     def of_history(
         cls, history: DataFrame, min_reviews: int = MIN_REVIEWS, recency: int = 1
     ) -> "Holdout":
-        """Hold out one interaction of each regular customer in a stored `history`.
+        """Hold out one interaction of each regular customer in a `history`.
 
         That is the newest by default. With `recency` 2 it is the one before, for validation, and
-        the newest is then on neither side.
+        the newest is then on neither side. Store the history first if it is read more than once.
         """
         is_regular = F.col("user_review_count") >= min_reviews
         rows = history.where(~is_regular | (F.col("recency") >= recency))
@@ -97,16 +97,13 @@ def split_label(min_reviews: int = MIN_REVIEWS) -> Column:
     return F.when(is_held_out, "test").otherwise("train").alias("split")
 
 
-def cutoff_date(reviews: DataFrame, percent: int = TRAINING_PERCENT) -> Column:
-    """The earliest day by which `percent` of the reviews were written, exactly, as a literal.
+def cutoff_date(reviews: DataFrame, share: float = TRAINING_SHARE) -> Column:
+    """The earliest day by which `share` of the reviews were written, as a literal.
 
-    The running total is taken over one count per calendar day.
+    This is exact, and cheap all the same: each task sends only a count per calendar day.
     """
-    days = reviews.groupBy(F.unix_date("review_date").alias("day")).count()
-    so_far = F.sum("count").over(Window.orderBy("day"))
-    in_all = F.sum("count").over(Window.partitionBy())
-    reached = days.select("day", (so_far * 100 >= in_all * percent).alias("is_enough"))
-    (day,) = reached.where("is_enough").agg(F.min("day")).first()
+    reached = F.expr(f"percentile_disc({share:f}) WITHIN GROUP (ORDER BY unix_date(review_date))")
+    (day,) = reviews.agg(reached).first()
     return F.date_from_unix_date(F.lit(day).cast("int"))
 
 

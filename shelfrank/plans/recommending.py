@@ -11,6 +11,7 @@ from shelfrank.operators.factorization import fit_and_recommend
 from shelfrank.operators.interactions import reviewed_pairs
 from shelfrank.operators.lists import list_entries
 from shelfrank.operators.reranking import rerank
+from shelfrank.operators.splitting import Holdout, history_of_reviews
 from shelfrank.plans.inputs import read_history, read_holdout, read_interactions
 from shelfrank.plans.sql_parts import neighbours_of, statement
 from shelfrank.schemas import CUSTOMER, PAIR, SKIN
@@ -19,9 +20,14 @@ from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.tables import read_table
 
 
+def _holdout_for_one_pass(spark: SparkSession, tables: str) -> Holdout:
+    reviews = read_table(spark, tables, "reviews")
+    return Holdout.of_history(history_of_reviews(reviews.drop("skin_tone")))
+
+
 def seen_products(spark: SparkSession, tables: str) -> DataFrame:
     """The test customers' training products, which no method may offer them again."""
-    return read_holdout(spark, tables).seen.select(PAIR)
+    return _holdout_for_one_pass(spark, tables).seen.select(PAIR)
 
 
 SEEN_PRODUCTS_SQL = statement(
@@ -31,7 +37,7 @@ SEEN_PRODUCTS_SQL = statement(
 
 def product_popularity(spark: SparkSession, tables: str) -> DataFrame:
     """The baselines' uncut scores: training rows per product, by skin type and, as null, in all."""
-    return popularity.popularity(read_holdout(spark, tables).train)
+    return popularity.popularity(_holdout_for_one_pass(spark, tables).train)
 
 
 PRODUCT_POPULARITY_SQL = statement("""
@@ -42,7 +48,8 @@ UNION ALL SELECT NULL, product_id, count(*) FROM train GROUP BY 2""")
 
 def popular_products(spark: SparkSession, tables: str) -> DataFrame:
     """The overall baseline's pool: the 100 products with the most training rows."""
-    return popularity.training_pools(read_holdout(spark, tables)).where(F.isnull(SKIN)).drop(SKIN)
+    pools = popularity.training_pools(_holdout_for_one_pass(spark, tables))
+    return pools.where(F.isnull(SKIN)).drop(SKIN)
 
 
 POPULAR_PRODUCTS_SQL = statement(
@@ -52,7 +59,7 @@ POPULAR_PRODUCTS_SQL = statement(
 
 def popular_products_by_skin_type(spark: SparkSession, tables: str) -> DataFrame:
     """The skin type baseline's pools: the 100 products with the most training rows per type."""
-    return popularity.training_pools(read_holdout(spark, tables)).dropna(subset=SKIN)
+    return popularity.training_pools(_holdout_for_one_pass(spark, tables)).dropna(subset=SKIN)
 
 
 POPULAR_PRODUCTS_BY_SKIN_TYPE_SQL = statement(

@@ -7,6 +7,7 @@ from shelfrank.jobs.findings import write_reports
 from tests.support import assert_rows, session_settings
 
 TEXTS = ['a, "b"', "  padded ", "back\\slash\\", "two\nlines", "sèche \U0001f484", "#1", None]
+TEXTS += ["two\r\nlines", "lone\rreturn", "ends in a return\r", "\n", '"', "\ttab"]
 
 
 def read_with_python(report: Path) -> list[list[str]]:

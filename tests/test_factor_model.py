@@ -145,3 +145,10 @@ def test_a_stopped_refresh_resumes_and_saves_its_model(spark, odd_tables, tmp_pa
         found = vectors_of(table.collect())
         assert found.keys() == expected.keys()
         assert all(np.allclose(found[id_], expected[id_], atol=1e-6) for id_ in found)
+
+
+def test_a_refresh_with_other_reviews_starts_anew(spark, odd_tables, tmp_path):
+    reviews, products = (read_table(spark, odd_tables, n) for n in ("reviews", "product_factors"))
+    jobs.refresh_model(reviews.where("rating = 5"), products, str(tmp_path), BRIEF)
+    losses, *_ = refreshed_by_brute_force(odd_tables, BRIEF.iterations)
+    assert_rows(refresh(spark, odd_tables, tmp_path, BRIEF), losses)

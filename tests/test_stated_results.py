@@ -33,6 +33,7 @@ ROUTED = [
     "score_delivered_pairs",
     "product_audiences",
     "similar_products",
+    "recommend_co_reviewed",
     "same_day_product_pairs",
     "product_families",
     "merge_new_reviews",
