@@ -38,13 +38,19 @@ def locate(id_lists: pa.Array, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows.to_numpy(), positions.drop_null().to_numpy()
 
 
-def larger_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `n_bytes`, for work that has a high cost per batch."""
+def find_runs(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values of a sorted column, and where each one's rows start."""
+    encoded = pc.run_end_encode(ids)
+    return encoded.values, np.append(0, encoded.run_ends.to_numpy()[:-1])
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by `key`, in batches that never end amid the rows of one key."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= n_bytes:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
+        joined = pa.concat_batches([*held, batch])
+        last_start = find_runs(joined[key])[1][-1]
+        held = [joined.slice(last_start)]
+        if last_start:
+            yield joined.slice(0, last_start)
+    yield from held

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from shelfrank.concurrency import run_together
 from shelfrank.jobs.followers import Follower
 from shelfrank.operators import merging
-from shelfrank.operators.groups import with_key_in
 from shelfrank.operators.indexing import IdDictionaries, index_ids
 from shelfrank.operators.interactions import reviewed_pairs
 from shelfrank.operators.merging import Revision
@@ -40,9 +39,9 @@ def merge_reviews(
 
 def write_reviews(store: Store, reviews: DataFrame, followers: Sequence[Follower]) -> Revision:
     """The writes of `merge_reviews`. Other customers' rows are scanned but never rewritten."""
-    before = store.read(INTERACTIONS)
+    before = store.read(INTERACTIONS, keys=reviews)
     if not store.is_empty:
-        before = materialize(with_key_in(before, CUSTOMER, reviews))
+        before = materialize(before)
     after = store.write(INTERACTIONS, merging.merge_interactions(before, reviews))
     revision = Revision(before, after)
     run_together(store.spark, *(partial(follow, store, revision) for follow in followers))

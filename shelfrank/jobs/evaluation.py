@@ -10,6 +10,7 @@ from shelfrank.operators.factorization import FACTOR_MODEL, model_lists
 from shelfrank.operators.popularity import baseline_lists
 from shelfrank.operators.splitting import Holdout
 from shelfrank.settings import ListSettings
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_table
 
 RESULTS = "model_results"
@@ -23,12 +24,13 @@ def evaluate_methods(
     lists: ListSettings = ListSettings(),
 ) -> Findings:
     """Score all three methods on the stored `test` table, and replace the report of results."""
-    holdout = Holdout.of_tables(read_table(spark, stage, "train"), read_table(spark, stage, "test"))
+    train, test = (read_table(spark, stage, name) for name in ("train", "test"))
+    holdout = Holdout.of_split_history(train, test)
     model, ids = load_model(spark, model_folder), load_dictionaries(spark, model_folder)
     baselines, personal = run_together(
         spark,
         lambda: baseline_lists(holdout, lists),
-        lambda: model_lists(model, holdout, lists, ids),
+        lambda: materialize(model_lists(model, holdout, lists, ids)),
     )
     results = compare_methods(holdout.test, baselines.plus(FACTOR_MODEL, personal), lists.length)
     report = results.select("method", *metric_names(lists.length))

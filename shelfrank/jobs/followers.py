@@ -8,7 +8,6 @@ therefore has to take part in every revision of its store, from the first.
 from collections.abc import Callable
 
 from shelfrank.functions.measures import review_month
-from shelfrank.operators.groups import with_key_in
 from shelfrank.operators.merging import (
     Revision,
     revise_tally,
@@ -50,7 +49,7 @@ SKIN_TYPE_RANKING = Table("top_products_by_skin_type", TABLES["product_skin_stat
 
 def product_statistics(store: Store, revision: Revision) -> None:
     """Review count and means of the products that the revision touches."""
-    touched = with_key_in(store.read(PRODUCT_TALLY), PRODUCT, revision.after)
+    touched = store.read(PRODUCT_TALLY, keys=revision.after)
     revised = revise_tally(touched, revision, PRODUCT, "rating", "is_recommended")
     per_product = store.write(PRODUCT_TALLY, revised).groupBy(PRODUCT)
     recommended = tallied_mean("is_recommended").alias("pct_recommended")

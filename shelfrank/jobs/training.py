@@ -14,7 +14,7 @@ from shelfrank.operators.groups import union_all, with_key_in
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.interactions import RATING_COLUMNS, latest_ratings
 from shelfrank.operators.solving import solved_schema
-from shelfrank.operators.splitting import Holdout, history_of_interactions
+from shelfrank.operators.splitting import split_interactions
 from shelfrank.schemas import CUSTOMER, INT, PRODUCT, TEXT, schema
 from shelfrank.settings import MIN_REVIEWS, ModelSettings
 from shelfrank.sources.scratch import materialize, scratch_scope
@@ -35,19 +35,17 @@ def train_model(
 ) -> None:
     """Split the stored `interactions` into `train` and `test`, and fit and save the model."""
     interactions = read_table(spark, stage, "interactions")
-    ids, history = run_together(
+    ids, (train, test) = run_together(
         spark,
         lambda: IdDictionaries.fit(interactions),
-        lambda: history_of_interactions(interactions),
+        lambda: split_interactions(interactions, min_reviews),
     )
-    holdout = Holdout.of_history(materialize(ids.encode(history)), min_reviews)
-    model, *_ = run_together(
+    model, _ = run_together(
         spark,
-        lambda: fit_model(holdout.train, ids, settings),
-        lambda: replace_table(holdout.train, stage, "train"),
-        lambda: replace_table(holdout.test, stage, "test"),
+        lambda: fit_model(replace_table(ids.encode(train), stage, "train"), ids, settings),
+        lambda: replace_table(ids.encode(test), stage, "test"),
     )
-    # The old model is left alone until the new one is complete.
+    # The old model is left alone until the fit has succeeded.
     run_together(
         spark,
         lambda: save_model(model, settings, model_folder),

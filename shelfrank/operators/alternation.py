@@ -1,7 +1,7 @@
 """One iteration of alternating least squares: new customer vectors, then new product vectors."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
 from shelfrank.functions.least_squares import Runs, rating_sums, solve_runs, sums_width
-from shelfrank.functions.vectors import larger_batches, locate, to_lists, to_matrix
+from shelfrank.functions.vectors import find_runs, to_lists, to_matrix, whole_runs
 from shelfrank.operators.solving import solve_from_sums, solve_side, sums_batch, sums_schema
 from shelfrank.partitioning import task_count
-from shelfrank.schemas import CUSTOMER, PRODUCT
+from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
 from shelfrank.settings import BLOCK_VECTORS, ModelSettings
 from shelfrank.sources.scratch import materialize
 
+# A bundle is one row with all ratings of some customers, as the fields of `Runs`. Spark hands
+# long arrays of numbers to a task far faster than it does one row per customer.
+BUNDLE = "customers array<string>, sizes array<long>, partners array<int>, ratings array<long>"
+CUSTOMERS_PER_BUNDLE = 200
+BUNDLES_PER_STEP = 500
+CUSTOMER_VECTORS = f"{CUSTOMER} string, features array<double>"
 # Every task sends one row of sums per product, so it should digest this many ratings for each.
 MIN_RATINGS_PER_SUM = 20
-# Updating those sums costs as much for a small batch as for a large one: about 150,000 ratings.
-BATCH_BYTES = 2 << 20
+
+Batches = Iterable[pa.RecordBatch]
 
 
 class JoinedAlternation:
@@ -34,7 +40,7 @@ class JoinedAlternation:
 
     def customers(self, products: DataFrame) -> DataFrame:
         """The best customer vectors for the given product vectors."""
-        return solve_side(self.ratings, products, CUSTOMER, self.model).drop("loss")
+        return solve_side(self.ratings, materialize(products), CUSTOMER, self.model).drop("loss")
 
     def next_products(self, products: DataFrame) -> DataFrame:
         """The best product vectors for those `customers`, with each one's part of the `loss`."""
@@ -44,94 +50,120 @@ class JoinedAlternation:
 class BroadcastAlternation:
     """The same results for products that fit into one block, without shuffling any rating again.
 
-    Ratings are stored once as a row per customer, which the number of products bounds. In an
-    iteration, each task solves its customers against the broadcast product vectors and at once
-    folds them into one row of sums per product. Customer vectors never leave their task, and the
-    most reviewed product costs the shuffle no more than any other.
+    Ratings are stored once in bundles of customers. In an iteration, each task solves its customers
+    against the broadcast product vectors and at once folds them into one row of sums per product.
+    Customer vectors never leave their task, and the most reviewed product costs the shuffle no more
+    than any other. No customer is hot here, since none has more ratings than there are products.
     """
 
-    def __init__(self, ratings: DataFrame, n_products: int, model: ModelSettings):
+    def __init__(self, ratings: DataFrame, products: DataFrame, model: ModelSettings):
         self.model = model
-        self.histories, n_ratings = run_together(
-            ratings.sparkSession, lambda: materialize(_histories(ratings)), ratings.count
+        shared = _share(products)
+        bundles = _by_customer(ratings).mapInArrow(lambda rows: _bundle(rows, shared.value), BUNDLE)
+        self.bundles, n_ratings = run_together(
+            ratings.sparkSession, lambda: materialize(bundles), ratings.count
         )
-        worthwhile = math.ceil((n_ratings + 1) / ((n_products + 1) * MIN_RATINGS_PER_SUM))
+        worthwhile = math.ceil((n_ratings + 1) / ((len(shared.value) + 1) * MIN_RATINGS_PER_SUM))
         self.n_tasks = min(task_count(ratings.sparkSession), worthwhile)
 
     def customers(self, products: DataFrame) -> DataFrame:
         """The best customer vectors for the given product vectors."""
-        return _solve_histories(self.histories, products, self.model)
+        shared, model = _share(products), self.model
+        return self.bundles.mapInArrow(
+            lambda bundles: _customer_vectors(bundles, shared.value, model), CUSTOMER_VECTORS
+        )
 
     def next_products(self, products: DataFrame) -> DataFrame:
         """The best product vectors for those `customers`, with each one's part of the `loss`."""
         shared, model = _share(products), self.model
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids = shared.value[PRODUCT].combine_chunks()
-            sums = np.zeros((len(ids), sums_width(model.rank)))
-            gram = np.zeros((model.rank, model.rank))
-            for batch in larger_batches(batches, BATCH_BYTES):
-                runs, vectors = _solve_batch(batch, shared.value, model)
-                sums += rating_sums(runs.transposed(len(ids)), vectors, model)
-                gram += vectors.T @ vectors
-            # Each product's row carries this task's part of the customers' Gram matrix along.
-            triangle = gram[np.triu_indices(model.rank)]
-            sums[:, : len(triangle)] += triangle
-            if len(ids):
-                yield sums_batch(PRODUCT, ids, sums)
-
-        histories = self.histories.drop(CUSTOMER).coalesce(self.n_tasks)
-        parts = histories.mapInArrow(run, sums_schema(PRODUCT))
+        bundles = self.bundles.drop("customers").coalesce(self.n_tasks)
+        parts = bundles.mapInArrow(
+            lambda own: _product_sums(own, shared.value, model), sums_schema(PRODUCT)
+        )
         return solve_from_sums(parts, PRODUCT, np.zeros((model.rank, model.rank)), model)
 
 
 def alternation(
     ratings: DataFrame, products: DataFrame, model: ModelSettings
 ) -> JoinedAlternation | BroadcastAlternation:
-    """The way to iterate over stored `ratings`, given a starting vector for each rated product."""
-    n_products = products.count()
-    if n_products <= BLOCK_VECTORS.of(ratings.sparkSession):
-        return BroadcastAlternation(ratings, n_products, model)
+    """The way to iterate over stored `ratings`, given a starting vector for each rated product.
+
+    A step broadcasts or stores the vectors that it is given, so lineage does not pile up.
+    """
+    if _fit_one_block(products):
+        return BroadcastAlternation(ratings, products, model)
     return JoinedAlternation(ratings, model)
 
 
 def solve_customers(ratings: DataFrame, products: DataFrame, model: ModelSettings) -> DataFrame:
     """Half an iteration on its own. Ratings of products without a vector play no part."""
-    if products.count() > BLOCK_VECTORS.of(ratings.sparkSession):
+    if not _fit_one_block(products):
         return JoinedAlternation(ratings, model).customers(products)
-    known = ratings.join(products.select(PRODUCT), PRODUCT, "left_semi")
-    return _solve_histories(_histories(known), products, model)
-
-
-def _histories(ratings: DataFrame) -> DataFrame:
-    """A row per customer with their `products`, at most one block of them, and `ratings`."""
-    rated = F.sort_array(F.collect_list(F.struct(PRODUCT, "rating")))
-    per_customer = ratings.repartition(task_count(ratings.sparkSession), CUSTOMER).groupBy(CUSTOMER)
-    return per_customer.agg(rated[PRODUCT].alias("products"), rated["rating"].alias("ratings"))
-
-
-def _share(products: DataFrame) -> Broadcast:
-    """Broadcast product vectors that are known to fit into one block."""
-    context = products.sparkSession.sparkContext
-    return context.broadcast(products.select(PRODUCT, "features").toArrow())
+    shared = _share(products)
 
+    def run(rows: Batches) -> Iterator[pa.RecordBatch]:
+        return _customer_vectors(_bundle(rows, shared.value), shared.value, model)
 
-def _solve_histories(histories: DataFrame, products: DataFrame, model: ModelSettings) -> DataFrame:
-    shared = _share(products)
+    known = ratings.join(products.select(PRODUCT), PRODUCT, "left_semi")
+    return _by_customer(known).mapInArrow(run, CUSTOMER_VECTORS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, vectors = _solve_batch(batch, shared.value, model)
-            yield pa.record_batch({CUSTOMER: batch[CUSTOMER], "features": to_lists(vectors)})
 
-    return histories.mapInArrow(run, f"{CUSTOMER} string, features array<double>")
+def _fit_one_block(products: DataFrame) -> bool:
+    return products.count() <= BLOCK_VECTORS.of(products.sparkSession)
 
 
-def _solve_batch(
-    histories: pa.RecordBatch, products: pa.Table, model: ModelSettings
-) -> tuple[Runs, np.ndarray]:
-    """The ratings of a batch of customers, and a vector for each customer."""
-    writers, positions = locate(histories["products"], products[PRODUCT].combine_chunks())
-    sizes = np.bincount(writers, minlength=len(histories))
-    runs = Runs(sizes, positions, pc.list_flatten(histories["ratings"]).to_numpy())
-    return runs, solve_runs(runs, to_matrix(products["features"]), model)
+def _share(products: DataFrame) -> Broadcast:
+    """Broadcast product vectors that `_fit_one_block`, in the order of their ids."""
+    block = products.select(PRODUCT, "features").toArrow().sort_by(PRODUCT)
+    return products.sparkSession.sparkContext.broadcast(block)
+
+
+def _by_customer(ratings: DataFrame) -> DataFrame:
+    rows = ratings.select(*PAIR, F.col("rating").cast("long"))
+    return rows.repartition(task_count(ratings.sparkSession), CUSTOMER).sortWithinPartitions(PAIR)
+
+
+def _bundle(rows: Batches, products: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in whole_runs(rows, CUSTOMER):
+        customers, starts = find_runs(batch[CUSTOMER])
+        bounds = np.append(starts, len(batch))
+        cuts = np.append(np.arange(0, len(customers), CUSTOMERS_PER_BUNDLE), len(customers))
+        fields = {
+            "customers": (cuts, customers),
+            "sizes": (cuts, np.diff(bounds)),
+            "partners": (bounds[cuts], pc.index_in(batch[PRODUCT], products[PRODUCT])),
+            "ratings": (bounds[cuts], batch["rating"]),
+        }
+        yield pa.record_batch({name: pa.ListArray.from_arrays(*it) for name, it in fields.items()})
+
+
+def _solve(
+    bundles: Batches, products: pa.Table, model: ModelSettings
+) -> Iterator[tuple[pa.RecordBatch, Runs, np.ndarray]]:
+    """A few bundles at a time, with their ratings and a vector for each of their customers."""
+    for batch in bundles:
+        for start in range(0, len(batch), BUNDLES_PER_STEP):
+            step = batch.slice(start, BUNDLES_PER_STEP)
+            runs = Runs(*(pc.list_flatten(step[name]).to_numpy() for name in Runs._fields))
+            yield step, runs, solve_runs(runs, to_matrix(products["features"]), model)
+
+
+def _customer_vectors(
+    bundles: Batches, products: pa.Table, model: ModelSettings
+) -> Iterator[pa.RecordBatch]:
+    for step, _, vectors in _solve(bundles, products, model):
+        customers = pc.list_flatten(step["customers"])
+        yield pa.record_batch({CUSTOMER: customers, "features": to_lists(vectors)})
+
+
+def _product_sums(
+    bundles: Batches, products: pa.Table, model: ModelSettings
+) -> Iterator[pa.RecordBatch]:
+    """One row of sums per product. Each carries this task's part of the Gram matrix along."""
+    sums = np.zeros((len(products), sums_width(model.rank)))
+    for _, runs, vectors in _solve(bundles, products, model):
+        sums += rating_sums(runs.transposed(len(products)), vectors, model)
+        gram = (vectors.T @ vectors)[np.triu_indices(model.rank)]
+        sums[:, : len(gram)] += gram
+    if len(products):
+        yield sums_batch(PRODUCT, products[PRODUCT].combine_chunks(), sums)

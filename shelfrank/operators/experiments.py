@@ -52,8 +52,7 @@ def tune(
     """
     validation = Holdout.of_history(history, recency=2)
     ids = IdDictionaries.fit(validation.train)
-    encoded = materialize(ids.encode(validation.train))
-    trials = {name: (encoded, settings) for name, settings in grid.items()}
+    trials = {name: (validation.train, settings) for name, settings in grid.items()}
     methods = _fit_side_by_side(trials, validation, ids, lists)
     results = materialize(compare_methods(validation.test, methods, lists.length))
 
@@ -91,11 +90,10 @@ def low_star_variants(
     is_low = rating < LOW_BELOW_STARS
     signed_rating = F.when(is_low, -F.abs(rating.cast("long"))).otherwise(rating)
     ids = IdDictionaries.fit(holdout.rows)
-    encoded = materialize(ids.encode(holdout.train))
     variants = {
-        "as_is": encoded,
-        "drop_low": encoded.where(~is_low),
-        "low_as_dislike": encoded.withColumn("rating", signed_rating),
+        "as_is": holdout.train,
+        "drop_low": holdout.train.where(~is_low),
+        "low_as_dislike": holdout.train.withColumn("rating", signed_rating),
     }
     trials = {name: (train, settings) for name, train in variants.items()}
     methods = _fit_side_by_side(trials, holdout, ids, lists)

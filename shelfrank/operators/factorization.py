@@ -9,7 +9,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.concurrency import run_together
 from shelfrank.operators.alternation import alternation, solve_customers
 from shelfrank.operators.groups import with_key_in
 from shelfrank.operators.indexing import IdDictionaries
@@ -50,17 +49,12 @@ def fit_model(train: DataFrame, ids: IdDictionaries, settings: ModelSettings) ->
     answer for an id without a positive rating unless the other side's vectors span all factors.
     With a hot id or such thin data, the same loss is minimised by `alternation` instead.
     """
-    spark = train.sparkSession
-    is_even = ids.extent.most_per_id <= GROUP_ROWS.of(spark)
+    is_even = ids.extent.most_per_id <= GROUP_ROWS.of(train.sparkSession)
     is_ample = ids.extent.fewest_ids >= MIN_IDS_PER_FACTOR * settings.rank
     fitted = _fit_with_mllib(train, ids, settings) if is_even and is_ample else None
     fitted = fitted or _fit_by_alternation(train.select(*PAIR, "rating"), settings)
-    stored = run_together(
-        spark,
-        lambda: materialize(single_precision(fitted.customers, CUSTOMER)),
-        lambda: materialize(single_precision(fitted.products, PRODUCT)),
-    )
-    return FactorModel(*stored)
+    products = materialize(single_precision(fitted.products, PRODUCT))
+    return FactorModel(single_precision(fitted.customers, CUSTOMER), products)
 
 
 def _fit_with_mllib(
@@ -106,10 +100,10 @@ def _fit_by_alternation(ratings: DataFrame, settings: ModelSettings) -> FactorMo
     )
     products = materialize(ratings.select(PRODUCT).distinct().withColumn("features", start))
     steps = alternation(ratings, products, settings)
-    previous = products
-    for _ in range(settings.iterations):
-        previous, products = products, materialize(steps.next_products(products))
-    return FactorModel(steps.customers(previous), products)
+    for _ in range(settings.iterations - 1):
+        products = steps.next_products(products)
+    last_but_one = materialize(products)
+    return FactorModel(steps.customers(last_but_one), steps.next_products(last_but_one))
 
 
 def fold_in(ratings: DataFrame, products: DataFrame, settings: ModelSettings) -> DataFrame:

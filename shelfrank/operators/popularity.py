@@ -5,6 +5,8 @@ A customer without a skin type thereby falls back to it, and the overall baselin
 which nobody has one.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +14,15 @@ from shelfrank.operators.groups import Order, top_per_group
 from shelfrank.operators.lists import Methods, entries_by_rank
 from shelfrank.operators.splitting import Holdout
 from shelfrank.schemas import CUSTOMER, LIST, PRODUCT, SKIN
-from shelfrank.settings import LIST_LENGTH, POOL_SIZE, ListSettings
+from shelfrank.settings import POOL_SIZE, ListSettings
 from shelfrank.sources.scratch import materialize
 
 # The names under which reports show the baselines.
 OVERALL = "Most popular overall"
 BY_SKIN_TYPE = "Most popular for skin type"
 
+WORD_BITS = 64
+
 
 def _per_pool_and_product(interactions: DataFrame) -> GroupedData:
     own_and_overall = F.explode(F.array_distinct(F.array(SKIN, F.lit(None))))
@@ -61,31 +65,36 @@ def is_own_pool() -> Column:
     return F.col(SKIN).eqNullSafe(F.col("pool_type"))
 
 
-def lists_from_pools(
-    seen: DataFrame, stored_pools: DataFrame, length: int = LIST_LENGTH
-) -> DataFrame:
+def lists_from_pools(seen: DataFrame, stored_pools: DataFrame, lists: ListSettings) -> DataFrame:
     """For each customer, the first products of their skin type's pool that they have not `seen`.
 
     A row with a null product asks for a list without excluding anything. Further columns of `seen`
     are part of a list's key.
 
-    A customer never becomes a row per candidate. They are reduced to the places in their pool that
-    they have reviewed, at most a pool's worth of numbers however much they write, and their list is
-    the first free places. A pool is not refilled, so a heavy customer may get a short list or none.
+    A customer never becomes a row per candidate. However much they write, they are reduced to one
+    bit for each place in their pool, and their list is the first free places. A pool is not
+    refilled, so a heavy customer may get a short list or none.
     """
     key = seen.drop(PRODUCT).columns
     places = stored_pools.select("pool_type", F.posexplode("pool.product_id").alias("at", "pooled"))
+    words = [
+        F.expr(f"bit_or(if(at div {WORD_BITS} = {number}, shiftleft(1L, at % {WORD_BITS}), 0L))")
+        for number in range(math.ceil(lists.pool_size / WORD_BITS))
+    ]
     taken = (
         seen.join(places, is_own_pool() & (F.col(PRODUCT) == F.col("pooled")), "left")
         .groupBy(key)
-        .agg(F.collect_set("at").alias("taken"))
+        .agg(F.array(words).alias("taken"), sum(map(F.bit_count, words)).alias("n_taken"))
     )
-    within_reach = F.sequence(F.lit(0), F.least(F.size("taken") + length, F.size("pool")) - 1)
-    free = F.slice(F.array_except(within_reach, "taken"), 1, length)
+
+    def is_free(_: Column, at: Column) -> Column:
+        return F.bit_get(F.col("taken")[(at / WORD_BITS).cast("int")], at % WORD_BITS) == 0
+
+    free = F.filter(F.slice("pool", 1, F.col("n_taken") + lists.length), is_free)
     return (
         taken.join(stored_pools, is_own_pool())
-        .where(F.size("taken") < F.size("pool"))
-        .select(*key, F.transform(free, lambda at: F.col("pool")[at]).alias(LIST))
+        .where(F.col("n_taken") < F.size("pool"))
+        .select(*key, F.slice(free, 1, lists.length).alias(LIST))
     )
 
 
@@ -101,4 +110,4 @@ def baseline_lists(
         F.when(F.col("method") == BY_SKIN_TYPE, F.col(SKIN)).alias(SKIN),
         F.when(~F.col("is_test"), F.col(PRODUCT)).alias(PRODUCT),
     )
-    return Methods(names, lists_from_pools(seen, stored, lists.length))
+    return Methods(names, lists_from_pools(seen, stored, lists))

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import activity_bucket, review_month
-from shelfrank.operators.statistics import most_reviewed_first, volume_and_rating
-from shelfrank.schemas import CUSTOMER, PRODUCT, SKIN
+from shelfrank.operators.statistics import (
+    customers_per_review_count,
+    most_reviewed_first,
+    volume_and_rating,
+)
+from shelfrank.schemas import PRODUCT, SKIN
 
 LEADERS_PER_SKIN_TYPE = 3
 TOP_PRODUCTS_PER_SKIN_TYPE = 20
@@ -32,10 +36,11 @@ def reviews_by_month(interactions: DataFrame) -> DataFrame:
 
 def customer_activity(interactions: DataFrame) -> DataFrame:
     """Customers per activity bucket. `sort_order` is the smallest count seen in the bucket."""
-    per_customer = interactions.groupBy(CUSTOMER).count()
+    count = F.col("user_review_count")
     return (
-        per_customer.groupBy(activity_bucket(F.col("count")).alias("reviews_per_customer"))
-        .agg(F.count("*").alias("n_customers"), F.min("count").alias("sort_order"))
+        customers_per_review_count(interactions)
+        .groupBy(activity_bucket(count).alias("reviews_per_customer"))
+        .agg(F.sum("n_customers").alias("n_customers"), F.min(count).alias("sort_order"))
         .orderBy("sort_order")
     )
 

@@ -25,7 +25,7 @@ def lists_for_everyone(
         lambda: store_pools(popularity_pools(seen, lists.pool_size)),
     )
     # By now a customer is one row, so no customer can crowd this join.
-    popular = lists_from_pools(seen, pools, lists.length).join(model.customers, CUSTOMER, "anti")
+    popular = lists_from_pools(seen, pools, lists).join(model.customers, CUSTOMER, "left_anti")
     source = F.when(F.isnull(SKIN), "overall").otherwise("skin_type")
     return personal.withColumn("source", F.lit("model")).unionByName(
         popular.withColumn("source", source).drop(SKIN)

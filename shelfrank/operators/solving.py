@@ -9,12 +9,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfrank.functions.least_squares import Runs, rating_sums, solve_sums
-from shelfrank.functions.vectors import to_lists, to_matrix
+from shelfrank.functions.vectors import find_runs, to_lists, to_matrix
 from shelfrank.operators.groups import Groups, hot_keys, per_key
 from shelfrank.schemas import BINARY, CUSTOMER, DOUBLE, PRODUCT, TEXT, schema
 from shelfrank.settings import ModelSettings
@@ -112,15 +111,9 @@ def solved_schema(key: str) -> StructType:
     return schema(**{key: TEXT}, features=ArrayType(DOUBLE), loss=DOUBLE)
 
 
-def _runs(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct values of a sorted column, and where each one's rows start."""
-    encoded = pc.run_end_encode(ids)
-    return encoded.values, np.append(0, encoded.run_ends.to_numpy()[:-1])
-
-
 def _of_ratings(batches: Iterable[pa.RecordBatch], model: ModelSettings) -> Sums:
     for batch in batches:
-        ids, starts = _runs(batch[0])
+        ids, starts = find_runs(batch[0])
         sizes = np.diff(starts, append=len(batch))
         runs = Runs(sizes, np.arange(len(batch)), batch["rating"].to_numpy())
         yield ids, rating_sums(runs, to_matrix(batch["features"]), model)
@@ -128,7 +121,7 @@ def _of_ratings(batches: Iterable[pa.RecordBatch], model: ModelSettings) -> Sums
 
 def _of_parts(batches: Iterable[pa.RecordBatch]) -> Sums:
     for batch in batches:
-        ids, starts = _runs(batch[0])
+        ids, starts = find_runs(batch[0])
         parts = np.frombuffer(b"".join(batch["sums"].to_pylist())).reshape(len(batch), -1)
         yield ids, np.add.reduceat(parts, starts)
 

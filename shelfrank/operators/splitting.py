@@ -1,11 +1,20 @@
 """Setting reviews aside so that recommendations can be judged on what the method has not seen."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.groups import Groups, best_per_group, per_key, union_all, with_key_in
+from shelfrank.operators.groups import (
+    Groups,
+    Order,
+    best_per_group,
+    per_key,
+    top_per_group,
+    union_all,
+    with_key_in,
+)
 from shelfrank.operators.interactions import (
     RATING_COLUMNS,
     add_customer_features,
@@ -51,12 +60,20 @@ class Holdout:
         rows = rows.withColumn("is_test", is_regular & (F.col("recency") == recency))
         return cls(rows, rows.where(is_regular))
 
+    @classmethod
+    def of_split_history(cls, train: DataFrame, test: DataFrame) -> "Holdout":
+        """The split that `split_interactions` made. A filter finds the test customers' rows."""
+        (min_reviews,) = test.agg(F.min("user_review_count")).first()
+        return cls.of_history(train.unionByName(test), min_reviews or sys.maxsize)
+
     @property
     def train(self) -> DataFrame:
+        """The rows from which a method may learn."""
         return self.rows.where(~F.col("is_test"))
 
     @property
     def test(self) -> DataFrame:
+        """The rows by which its lists are judged."""
         return self.tested.where(F.col("is_test"))
 
     @property
@@ -65,14 +82,25 @@ class Holdout:
         return self.tested.where(~F.col("is_test"))
 
 
+def _newest_first() -> Order:
+    return [F.desc("review_date"), PRODUCT]
+
+
 def add_recency(interactions: DataFrame, customers: Groups) -> DataFrame:
     """Number each customer's interactions from the newest; on one day, by product id as text."""
-    return customers.add_numbers(interactions, "recency", [F.desc("review_date"), PRODUCT])
+    return customers.add_numbers(interactions, "recency", _newest_first())
+
 
+def split_interactions(
+    interactions: DataFrame, min_reviews: int = MIN_REVIEWS
+) -> tuple[DataFrame, DataFrame]:
+    """The training and test rows of stored interactions, each as a plan of its own.
 
-def history_of_interactions(interactions: DataFrame) -> DataFrame:
-    """Stored interactions with their `recency`."""
-    return per_key(interactions, CUSTOMER, add_recency)
+    Only the training rows need everybody's `recency`; the test rows are picked before the shuffle.
+    """
+    train = Holdout.of_history(per_key(interactions, CUSTOMER, add_recency), min_reviews).train
+    regular = interactions.where(F.col("user_review_count") >= min_reviews)
+    return train, top_per_group(regular, [CUSTOMER], _newest_first(), 1, "recency")
 
 
 def to_history(reviews: DataFrame, customers: Groups) -> DataFrame:

@@ -55,12 +55,25 @@ def top_within_skin_type(stats: DataFrame, count: int) -> DataFrame:
     return top_per_group(stats, [SKIN], most_reviewed_first(), count, "popularity_rank")
 
 
+def customers_per_review_count(interactions: DataFrame) -> DataFrame:
+    """The `n_customers` who have each `user_review_count`.
+
+    Where the rows carry that count, each such customer has exactly that many of them, so there is
+    no need to group by customer.
+    """
+    count = "user_review_count"
+    if count in interactions.columns:
+        return interactions.groupBy(count).agg(F.expr(f"count(*) div {count} AS n_customers"))
+    per_customer = interactions.groupBy(CUSTOMER).agg(F.count("*").alias(count))
+    return per_customer.groupBy(count).agg(F.count("*").alias("n_customers"))
+
+
 def corpus_counts(interactions: DataFrame) -> DataFrame:
     """One row with the numbers of interactions, customers and products."""
-    ids = interactions.groupingSets([[CUSTOMER], [PRODUCT]], CUSTOMER, PRODUCT).count()
-    return ids.agg(
-        total(F.when(F.col(PRODUCT).isNotNull(), F.col("count"))).alias("n_interactions"),
-        F.count(CUSTOMER).alias("n_customers"),
+    products = interactions.select(PRODUCT).distinct()
+    return union_all([customers_per_review_count(interactions), products]).agg(
+        total(F.col("user_review_count") * F.col("n_customers")).alias("n_interactions"),
+        total("n_customers").alias("n_customers"),
         F.count(PRODUCT).alias("n_products"),
     )
 

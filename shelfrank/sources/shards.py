@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.schemas import SHARD_COLUMNS, text_schema
+from shelfrank.schemas import SHARD_COLUMNS, TEXT, schema, text_schema
 from shelfrank.settings import SHARD_BYTES
 from shelfrank.sources.csv_files import QUOTING, READ_OPTIONS
 from shelfrank.sources.folders import arrow_uri, list_files
@@ -25,8 +25,9 @@ log = logging.getLogger(__name__)
 
 SHARD_NAMES = "reviews_*.csv"
 # Left to itself the parser settles on one line end per file, and loses records where LF and CRLF
-# are mixed. So records always end at LF, and `tidy_records` removes what is left of a CRLF.
+# are mixed. So records always end at LF, and `_tidy` removes what is left of a CRLF.
 SHARD_OPTIONS = {**READ_OPTIONS, "lineSep": "\n", "pathGlobFilter": SHARD_NAMES}
+LISTING = pa.schema({"file_name": pa.string(), "is_large": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,33 @@ def scan_shards(spark: SparkSession, folder: str, header: list[str] = SHARD_COLU
     """Read the shards whose first line is exactly `header`, and log the others."""
     # The reader fixes its list of files first, so it cannot meet one that landed after the check.
     parsed = spark.read.schema(shard_schema(header)).options(**SHARD_OPTIONS).csv(folder)
-    listing = list_files(spark, folder)
-    names = pa.table({"file_name": pa.array([file.base_name for file in listing], pa.string())})
-    files = materialize(check_headers(spark.createDataFrame(names), folder, header))
-    refused = report_refused(files)
-
     limit = SHARD_BYTES.of(spark)
-    large = {file.base_name for file in listing if file.size > limit} - refused
+    is_large = {file.base_name: file.size > limit for file in list_files(spark, folder)}
+    listing = pa.table([list(is_large), list(is_large.values())], schema=LISTING)
+    files = materialize(check_headers(spark.createDataFrame(listing), folder, header))
     records = parsed.select(source_file_name().alias("file_name"), "*")
-    records = records.where(~F.col("file_name").isin(refused | large))
+    return ShardScan(files.drop("is_large"), accepted_records(records, files, folder, header))
+
+
+def accepted_records(
+    parsed: DataFrame, files: DataFrame, folder: str, header: list[str]
+) -> DataFrame:
+    """The tidy records of the accepted among checked `files`. Refused shards are logged.
+
+    The records come from `parsed`, unless their shard `is_large`. The names that are collected are
+    a part of the listing that Spark holds anyway.
+    """
+    is_split = F.col("is_large") & (F.col("status") == "accepted")
+    set_aside = dict(files.where(_is_refused() | is_split).select("file_name", "status").collect())
+    large = {name for name, status in set_aside.items() if status == "accepted"}
+    for name in sorted(set_aside.keys() - large):
+        log.warning("refused shard %s: %s", name, set_aside[name])
+
+    records = parsed.where(~F.col("file_name").isin(list(set_aside)))
     if large:
-        records = records.unionByName(_parse_in_splits(spark, folder, large, header))
-    return ShardScan(files, tidy_records(records))
+        in_splits = _parse_in_splits(files.sparkSession, folder, large, header)
+        records = records.union(in_splits.select(records.columns))
+    return _tidy(records)
 
 
 def shard_schema(header: list[str]) -> StructType:
@@ -66,21 +82,22 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def check_headers(names: DataFrame, folder: str, header: list[str] = SHARD_COLUMNS) -> DataFrame:
+def check_headers(files: DataFrame, folder: str, header: list[str] = SHARD_COLUMNS) -> DataFrame:
     """Give each `file_name` a `status`. Tasks read only as many bytes as the header takes.
 
     The status is 'ignored' (not named like a shard), 'empty', 'accepted', 'reordered' (the right
     columns in the wrong order) or 'mismatch'.
     """
-    uri = arrow_uri(names.sparkSession, folder)
+    uri = arrow_uri(files.sparkSession, folder)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            statuses = [_status(system, root, name, header) for name in batch[0].to_pylist()]
+            names = batch["file_name"].to_pylist()
+            statuses = [_status(system, root, name, header) for name in names]
             yield batch.append_column("status", pa.array(statuses, pa.string()))
 
-    return names.select("file_name").mapInArrow(judge, "file_name string, status string")
+    return files.mapInArrow(judge, schema(files.schema, status=TEXT))
 
 
 def _status(system: fs.FileSystem, folder: str, name: str, header: list[str]) -> str:
@@ -99,21 +116,18 @@ def _status(system: fs.FileSystem, folder: str, name: str, header: list[str]) ->
 
 def refused_shards(files: DataFrame) -> DataFrame:
     """The checked files that are named like shards but cannot be loaded."""
-    return files.where(~F.col("status").isin("accepted", "ignored"))
+    return files.where(_is_refused())
 
 
-def report_refused(files: DataFrame) -> set[str]:
-    """Log the refused shards and return their names, a part of the listing that Spark holds."""
-    refused = dict(refused_shards(files).select("file_name", "status").collect())
-    for name, status in sorted(refused.items()):
-        log.warning("refused shard %s: %s", name, status)
-    return set(refused)
+def _is_refused() -> Column:
+    return ~F.col("status").isin("accepted", "ignored")
 
 
-def tidy_records(records: DataFrame) -> DataFrame:
+def _tidy(records: DataFrame) -> DataFrame:
     """Drop blank lines and the carriage return that ends a record, and make empty fields null."""
     fields = [name for name in records.columns if name != "file_name"]
-    blank = F.col(fields[0]).eqNullSafe("\r") & F.coalesce(*fields[1:]).isNull()
+    # Looking at no further fields lets the parser skip the long texts when nobody needs them.
+    blank = F.col(fields[0]).eqNullSafe("\r") & F.isnull(fields[1])
 
     def tidy(field: Column) -> Column:
         bare = F.when(field.endswith("\r"), F.left(field, F.length(field) - 1)).otherwise(field)

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,12 @@ class Store:
             for name, entry in self._manifest["tables"].items()
         ]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's committed rows. Later writes do not change what the result returns."""
-        return self._resolve(table, self._parts(table))
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The table's committed rows. Later writes do not change what the result returns.
+
+        With `keys`, only the rows of the keys that occur there, picked before any other step.
+        """
+        return self._resolve(table, self._parts(table), keys)
 
     @contextmanager
     def transaction(self, batch: int | None = None) -> Iterator[None]:
@@ -126,19 +130,23 @@ class Store:
         typed.write.parquet(self._part_path(part))
         return part
 
-    def _resolve(self, table: Table, parts: list[str]) -> DataFrame:
+    def _resolve(self, table: Table, parts: list[str], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows from the last part that has it. The large oldest part is not grouped."""
-        if not table.key or len(parts) < 2:
-            return self._scan(table, parts)
         key = list(table.key)
-        oldest, newer = self._scan(table, parts[:1]), self._scan(table, parts[1:])
-        current = newer
-        if len(parts) > 2:
-            version = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+$", 1)
-            dated = newer.withColumn("written_in", version.cast("long"))
-            last_write = dated.groupBy(key).agg(F.max("written_in").alias("written_in"))
-            current = dated.join(forget_partitioning(last_write), last_write.columns, "left_semi")
-        untouched = oldest.join(forget_partitioning(newer.select(key).distinct()), key, "left_anti")
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if keys is None:
+                return rows
+            return rows.join(forget_partitioning(keys.select(key).distinct()), key, "left_semi")
+
+        if not key or len(parts) < 2:
+            return wanted(self._scan(table, parts))
+        scans = (self._scan(table, [part]) for part in parts[1:])
+        numbered = (scan.withColumn("part", F.lit(number)) for number, scan in enumerate(scans))
+        newer = wanted(reduce(DataFrame.unionByName, numbered))
+        last = forget_partitioning(newer.groupBy(key).agg(F.max("part").alias("last_part")))
+        current = newer.join(last, key).where("part = last_part") if len(parts) > 2 else newer
+        untouched = wanted(self._scan(table, parts[:1])).join(last, key, "left_anti")
         return current.select(table.schema.names).unionByName(untouched)
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:

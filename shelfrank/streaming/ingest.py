@@ -1,19 +1,24 @@
 """Loading review shards as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfrank.operators.cleaning import REVIEW_FIELDS, clean_reviews
-from shelfrank.schemas import REVIEWS, SHARD_COLUMNS, TEXT, schema, text_schema
+from shelfrank.operators.groups import union_all
+from shelfrank.schemas import BOOLEAN, REVIEWS, SHARD_COLUMNS, TEXT, schema
+from shelfrank.settings import SHARD_BYTES
 from shelfrank.sources import shards
 from shelfrank.sources.store import Store, Table
 from shelfrank.streaming.feeds import feed
 
 LOADED_REVIEWS = Table("reviews", schema(schema(file_name=TEXT), REVIEWS), append=True)
-SHARD_LOG = Table("shards", text_schema(["file_name", "status"]), append=True)
+SHARD_LOG = Table("shards", schema(file_name=TEXT, is_large=BOOLEAN, status=TEXT), append=True)
 
+# Further files wait for the next batch.
 MAX_FILES_PER_BATCH = 10_000
+# The columns of Spark's source of whole files.
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def load_shards(
@@ -23,17 +28,27 @@ def load_shards(
 
     A file without a single record, not even a header, never reaches a batch and is not logged.
     """
-    # Headers are read as records, so that a shard with nothing else is checked too. Cleaning
-    # drops them again, since a column's name is no rating.
-    reader = store.spark.readStream.options(**shards.SHARD_OPTIONS).option("header", False)
-    reader = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-    parsed = reader.schema(shards.shard_schema(header)).csv(landing)
-    records = parsed.select(shards.source_file_name().alias("file_name"), *REVIEW_FIELDS)
 
     def write_batch(batch: DataFrame) -> None:
-        names = batch.select("file_name").distinct()
-        files = store.write(SHARD_LOG, shards.check_headers(names, landing, header))
-        accepted = batch.where(~F.col("file_name").isin(shards.report_refused(files)))
-        store.write(LOADED_REVIEWS, clean_reviews(shards.tidy_records(accepted), "file_name"))
+        arrived = batch.select("file_name", "is_large").distinct()
+        files = store.write(SHARD_LOG, shards.check_headers(arrived, landing, header))
+        records = shards.accepted_records(batch.drop("is_large"), files, landing, header)
+        store.write(LOADED_REVIEWS, clean_reviews(records, "file_name"))
+
+    return feed(_arrivals(store.spark, landing, header), store, write_batch, every)
+
 
-    return feed(records, store, write_batch, every)
+def _arrivals(spark: SparkSession, landing: str, header: list[str]) -> DataFrame:
+    """The records of each new shard, or just one row with its name if it `is_large`."""
+
+    def reader() -> DataStreamReader:
+        options = shards.SHARD_OPTIONS | {"maxFilesPerTrigger": MAX_FILES_PER_BATCH}
+        return spark.readStream.options(**options)
+
+    is_large = F.col("_metadata.file_size") > SHARD_BYTES.of(spark)
+    file = shards.source_file_name().alias("file_name"), is_large.alias("is_large")
+    # Headers are read as records, so that a shard with nothing else is checked too. Cleaning
+    # drops them again, since a column's name is no rating.
+    parsed = reader().csv(landing, shards.shard_schema(header), header=False).where(~is_large)
+    listed = reader().load(landing, "binaryFile", BINARY_FILE).where(is_large)
+    return union_all([parsed.select(*file, *REVIEW_FIELDS), listed.select(*file)])

@@ -20,7 +20,7 @@ from shelfrank.concurrency import run_together
 from shelfrank.jobs.deliveries import INTERACTIONS
 from shelfrank.operators import solving
 from shelfrank.operators.factorization import FactorModel, fold_in, single_precision
-from shelfrank.operators.groups import union_all, with_key_in
+from shelfrank.operators.groups import union_all
 from shelfrank.operators.interactions import build_interactions
 from shelfrank.operators.merging import Revision
 from shelfrank.schemas import CUSTOMER, DOUBLE, INT, PRODUCT, TABLES, schema
@@ -80,11 +80,11 @@ def _write_starting_point(
 
 def _learn(store: Store, revision: Revision, settings: ModelSettings) -> None:
     """Solve the revision's customers against the stored products, then all products again."""
-    model, version = published_model(store), store.version + 1
+    stored, version = store.read(PRODUCT_VECTORS), store.version + 1
     old, solved = run_together(
         store.spark,
-        lambda: materialize(with_key_in(model.customers, CUSTOMER, revision.after)),
-        lambda: materialize(fold_in(revision.after, model.products, settings)),
+        lambda: materialize(store.read(CUSTOMER_VECTORS, keys=revision.after)),
+        lambda: materialize(fold_in(revision.after, stored, settings)),
     )
     new = store.write(CUSTOMER_VECTORS, _overlay(old, solved, CUSTOMER, version))
 
@@ -104,7 +104,7 @@ def _learn(store: Store, revision: Revision, settings: ModelSettings) -> None:
     products = materialize(solving.solve_from_sums(sums, PRODUCT, gram, settings))
     run_together(
         store.spark,
-        lambda: store.write(PRODUCT_VECTORS, _overlay(model.products, products, PRODUCT, version)),
+        lambda: store.write(PRODUCT_VECTORS, _overlay(stored, products, PRODUCT, version)),
         lambda: _write_gram(store, gram),
     )
 

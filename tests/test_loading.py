@@ -79,6 +79,12 @@ def test_streamed_reviews(spark, tables, tmp_path):
     assert_rows(replaying.stream_ingest_files(spark, tables), expected_reviews(tables, tmp_path))
 
 
+def test_large_shards_are_streamed_in_splits_too(spark, odd_tables, tmp_path):
+    with session_settings(spark, {SHARD_BYTES: 150, "spark.sql.files.maxPartitionBytes": 8192}):
+        loaded = replaying.stream_ingest_files(spark, odd_tables)
+    assert_rows(loaded, expected_reviews(odd_tables, tmp_path))
+
+
 def test_the_job_replaces_its_tables_and_audits_the_load(spark, odd_tables, tmp_path):
     landing, stage = restore_landing(spark, odd_tables), str(tmp_path / "stage")
     ingest_files(spark, landing, stage)

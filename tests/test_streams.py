@@ -91,7 +91,7 @@ def test_a_shard_is_loaded_once_across_a_stop(spark, tmp_path, interrupted):
     store = Store(spark, folder)
     per_file = store.read(LOADED_REVIEWS).groupBy("file_name").count()
     assert_rows(per_file, [("reviews_plain.csv", 2), ("reviews_crlf.csv", 3)])
-    refused = store.read(SHARD_LOG).where("status != 'accepted'")
+    refused = store.read(SHARD_LOG).where("status != 'accepted'").select("file_name", "status")
     assert_rows(refused, [("reviews_reordered.csv", "reordered")])
 
 
