@@ -39,7 +39,7 @@ def merge_reviews(
 
 def write_reviews(store: Store, reviews: DataFrame, followers: Sequence[Follower]) -> Revision:
     """The writes of `merge_reviews`. Other customers' rows are scanned but never rewritten."""
-    before = store.read(INTERACTIONS, keys=reviews)
+    before = store.lookup(INTERACTIONS, reviews)
     if not store.is_empty:
         before = materialize(before)
     after = store.write(INTERACTIONS, merging.merge_interactions(before, reviews))

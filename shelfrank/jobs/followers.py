@@ -49,7 +49,7 @@ SKIN_TYPE_RANKING = Table("top_products_by_skin_type", TABLES["product_skin_stat
 
 def product_statistics(store: Store, revision: Revision) -> None:
     """Review count and means of the products that the revision touches."""
-    touched = store.read(PRODUCT_TALLY, keys=revision.after)
+    touched = store.lookup(PRODUCT_TALLY, revision.after)
     revised = revise_tally(touched, revision, PRODUCT, "rating", "is_recommended")
     per_product = store.write(PRODUCT_TALLY, revised).groupBy(PRODUCT)
     recommended = tallied_mean("is_recommended").alias("pct_recommended")

@@ -50,7 +50,8 @@ class ProductBlocks:
             spread = customers.repartition(task_count(self.spark), *spread_by)
             return self._by_broadcast(spread, kernel, schema, seen)
         customers = materialize(customers)
-        n_shards = max(1, math.ceil(customers.count() / self.block_size))
+        to_fill_tasks = task_count(self.spark) / self.count
+        n_shards = math.ceil(max(customers.count() / self.block_size, to_fill_tasks))
         sharded = customers.withColumn("shard", _bucket(spread_by, n_shards))
         return self._by_tiles(sharded, n_shards, kernel, schema, seen)
 

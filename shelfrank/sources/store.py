@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.partitioning import forget_partitioning
 from shelfrank.sources.folders import list_files, publish_text, read_text
+from shelfrank.sources.scratch import materialize
 
 # A table with more folders than this has its newer ones folded together.
 MAX_PARTS = 12
@@ -69,12 +70,23 @@ class Store:
             for name, entry in self._manifest["tables"].items()
         ]
 
-    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
-        """The table's committed rows. Later writes do not change what the result returns.
+    def read(self, table: Table) -> DataFrame:
+        """The table's committed rows. Later writes do not change what the result returns."""
+        return self._resolve(table, self._parts(table))
 
-        With `keys`, only the rows of the keys that occur there, picked before any other step.
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The committed rows of the keys that occur in `keys`.
+
+        Which part holds each key is settled first, on the keys alone. The stored rows then pass a
+        single join, which Spark broadcasts if the keys are few and splits if one of them is hot.
         """
-        return self._resolve(table, self._parts(table), keys)
+        key, parts = list(table.key), self._parts(table)
+        wanted = keys.select(key).distinct()
+        if len(parts) < 2:
+            return self._scan(table, parts).join(forget_partitioning(wanted), key, "left_semi")
+        rows, rewritten = self._numbered(table, parts)
+        holders = materialize(wanted.join(rewritten, key, "left").fillna(0, "part"))
+        return rows.join(holders, holders.columns, "left_semi").select(table.schema.names)
 
     @contextmanager
     def transaction(self, batch: int | None = None) -> Iterator[None]:
@@ -130,24 +142,27 @@ class Store:
         typed.write.parquet(self._part_path(part))
         return part
 
-    def _resolve(self, table: Table, parts: list[str], keys: DataFrame | None = None) -> DataFrame:
-        """Each key's rows from the last part that has it. The large oldest part is not grouped."""
-        key = list(table.key)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if keys is None:
-                return rows
-            return rows.join(forget_partitioning(keys.select(key).distinct()), key, "left_semi")
-
-        if not key or len(parts) < 2:
-            return wanted(self._scan(table, parts))
-        scans = (self._scan(table, [part]) for part in parts[1:])
+    def _resolve(self, table: Table, parts: list[str]) -> DataFrame:
+        """Each key's rows from the last part that has it."""
+        if not table.key or len(parts) < 2:
+            return self._scan(table, parts)
+        rows, rewritten = self._numbered(table, parts)
+        untouched = rows.where("part = 0").join(rewritten, list(table.key), "left_anti")
+        newer = rows.where("part > 0")
+        if len(parts) > 2:
+            newer = newer.join(rewritten, rewritten.columns, "left_semi")
+        return newer.unionByName(untouched).select(table.schema.names)
+
+    def _numbered(self, table: Table, parts: list[str]) -> tuple[DataFrame, DataFrame]:
+        """All rows with the number of their `part`, and the last `part` of each rewritten key.
+
+        The oldest part is by far the largest, and is never grouped.
+        """
+        scans = (self._scan(table, [part]) for part in parts)
         numbered = (scan.withColumn("part", F.lit(number)) for number, scan in enumerate(scans))
-        newer = wanted(reduce(DataFrame.unionByName, numbered))
-        last = forget_partitioning(newer.groupBy(key).agg(F.max("part").alias("last_part")))
-        current = newer.join(last, key).where("part = last_part") if len(parts) > 2 else newer
-        untouched = wanted(self._scan(table, parts[:1])).join(last, key, "left_anti")
-        return current.select(table.schema.names).unionByName(untouched)
+        rows = reduce(DataFrame.unionByName, numbered)
+        rewritten = rows.where("part > 0").groupBy(*table.key).agg(F.max("part").alias("part"))
+        return rows, forget_partitioning(rewritten)
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:

@@ -83,7 +83,7 @@ def _learn(store: Store, revision: Revision, settings: ModelSettings) -> None:
     stored, version = store.read(PRODUCT_VECTORS), store.version + 1
     old, solved = run_together(
         store.spark,
-        lambda: materialize(store.read(CUSTOMER_VECTORS, keys=revision.after)),
+        lambda: materialize(store.lookup(CUSTOMER_VECTORS, revision.after)),
         lambda: materialize(fold_in(revision.after, stored, settings)),
     )
     new = store.write(CUSTOMER_VECTORS, _overlay(old, solved, CUSTOMER, version))

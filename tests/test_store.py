@@ -73,7 +73,7 @@ def test_many_writes_are_folded_together(store, monkeypatch):
     assert_rows(store.read(KEYED), dict(written).items())
     assert_rows(store.read(LOG), written)
     keys = frame(store.spark, COLUMNS, [("often",), ("often",), ("2",), ("99",), ("absent",)])
-    assert_rows(store.read(KEYED, keys), [("often", 6), ("2", 2), ("99", 0)])
+    assert_rows(store.lookup(KEYED, keys), [("often", 6), ("2", 2), ("99", 0)])
     assert len({Path(file).parent for file in store.read(LOG).inputFiles()}) <= 3
 
 
