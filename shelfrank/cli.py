@@ -52,15 +52,16 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--min-reviews", type=int, default=MIN_REVIEWS, help=DEFAULT)
     run.add_argument("--only", choices=STAGES, help="run just this stage, even if it is finished")
     add(commands.publish, "stage", "model", "output", settings=[ListSettings])
-    add(commands.fold_in, "stage", "delivery", "model", "output", settings=[ModelSettings])
-    add(commands.refresh, "stage", "model", "output", settings=[ModelSettings])
+    add(commands.fold_in, "stage", "delivery", "model", "output")
+    refresh = add(commands.refresh, "stage", "model", "output")
+    refresh.add_argument("--iterations", type=int, default=ModelSettings.iterations, help=DEFAULT)
     add(commands.merge, "delivery", "store")
     add(commands.snapshot, "store", "output")
     add(commands.watch_shards, "landing", "store")
     add(commands.watch_reviews, "inbox", "store")
     add(commands.watch_leaders, "inbox", "store")
     add(commands.watch_lists, "inbox", "store", "stage", "model", settings=[ListSettings])
-    add(commands.watch_model, "inbox", "store", "stage", "model", settings=[ModelSettings])
+    add(commands.watch_model, "inbox", "store", "stage", "model")
 
     query = add(commands.query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")

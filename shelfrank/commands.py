@@ -1,19 +1,20 @@
 """What the command line can do. A command's docstring is its help text."""
 
 from argparse import Namespace
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs import deliveries, publishing, training
 from shelfrank.jobs.followers import ALL_FOLLOWERS
-from shelfrank.jobs.models import load_model
+from shelfrank.jobs.models import load_model, load_settings
 from shelfrank.jobs.stages import Run, run_stages
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.reports import value_counts
 from shelfrank.plans.catalog import all_queries
 from shelfrank.schemas import RAW_REVIEWS
 from shelfrank.settings import ListSettings, ModelSettings
+from shelfrank.sources.folders import arrow_uri
 from shelfrank.sources.store import Store
 from shelfrank.sources.tables import read_table
 from shelfrank.streaming.feeds import watch_folder
@@ -50,19 +51,21 @@ def publish(spark: SparkSession, given: Namespace) -> None:
 
 def fold_in(spark: SparkSession, given: Namespace) -> None:
     """Solve vectors for the customers of a delivery, keeping the model's product vectors."""
+    if arrow_uri(spark, given.output) == arrow_uri(spark, given.model):
+        raise ValueError("the new vectors would replace the whole model's; choose another folder")
     training.fold_in_customers(
         read_table(spark, given.stage, "reviews"),
         read_table(spark, given.delivery, "reviews"),
         load_model(spark, given.model).products,
         given.output,
-        _chosen(ModelSettings, given),
+        load_settings(spark, given.model),
     )
 
 
 def refresh(spark: SparkSession, given: Namespace) -> None:
     """Retrain on all reviews, starting from the model's product vectors."""
     reviews, model = read_table(spark, given.stage, "reviews"), load_model(spark, given.model)
-    settings = _chosen(ModelSettings, given)
+    settings = replace(load_settings(spark, given.model), iterations=given.iterations)
     _show("losses", training.refresh_model(reviews, model.products, given.output, settings))
 
 
@@ -110,7 +113,7 @@ def watch_model(spark: SparkSession, given: Namespace) -> None:
     """Keep a model learning from new reviews, with a new version per batch."""
     reviews, store = _stream_and_store(spark, given)
     model, earlier = load_model(spark, given.model), read_table(spark, given.stage, "reviews")
-    settings = _chosen(ModelSettings, given)
+    settings = load_settings(spark, given.model)
     follow_model(reviews, store, model, earlier, settings, given.every).awaitTermination()
 
 

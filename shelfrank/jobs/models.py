@@ -10,9 +10,11 @@ from shelfrank.operators.factorization import FactorModel, single_precision
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.schemas import CUSTOMER, PRODUCT
 from shelfrank.settings import ModelSettings
-from shelfrank.sources.folders import write_text
+from shelfrank.sources.folders import exists, read_text, write_text
 from shelfrank.sources.tables import read_table, replace_table
 
+SETTINGS_FILE = "settings.json"
+
 
 def save_model(model: FactorModel, settings: ModelSettings, folder: str) -> None:
     """Replace both tables of vectors, in single precision, and note the settings beside them."""
@@ -24,7 +26,7 @@ def save_model(model: FactorModel, settings: ModelSettings, folder: str) -> None
         lambda: replace_table(customers, folder, "customer_factors"),
         lambda: replace_table(products, folder, "product_factors"),
     )
-    write_text(spark, f"{folder}/settings.json", json.dumps(asdict(settings)))
+    write_text(spark, f"{folder}/{SETTINGS_FILE}", json.dumps(asdict(settings)))
 
 
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
@@ -34,6 +36,13 @@ def load_model(spark: SparkSession, folder: str) -> FactorModel:
     )
 
 
+def load_settings(spark: SparkSession, folder: str) -> ModelSettings:
+    """The settings with which a model was saved, or the defaults if it came without any."""
+    path = f"{folder}/{SETTINGS_FILE}"
+    saved = json.loads(read_text(spark, path)) if exists(spark, path) else {}
+    return ModelSettings(**saved)
+
+
 def save_dictionaries(ids: IdDictionaries, folder: str) -> None:
     """Keep the indices with the model, since the stored `train` and `test` tables use them."""
     replace_table(ids.customers, folder, "customer_ids")

@@ -1,12 +1,12 @@
 """The training job, and the two cheaper ways of bringing a stored model up to date."""
 
 import hashlib
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
+from shelfrank.functions.measures import total
 from shelfrank.jobs.models import save_dictionaries, save_model
 from shelfrank.operators.alternation import alternation
 from shelfrank.operators.factorization import FactorModel, fit_model, fold_in, single_precision
@@ -96,11 +96,11 @@ def refresh_model(
         for iteration in range(settings.iterations + 1)
     ]
     save_model(FactorModel(steps.customers(after[-2]), after[-1]), settings, folder)
-    losses = union_all(
-        vectors.select(F.lit(iteration).alias("iteration"), "loss")
+    losses = (
+        vectors.agg(F.lit(iteration).alias("iteration"), total("loss").alias("loss"))
         for iteration, vectors in enumerate(after[1:], start=1)
     )
-    return losses.groupBy("iteration").agg(F.sum("loss").alias("loss")).orderBy("iteration")
+    return union_all(losses).orderBy("iteration")
 
 
 def _fingerprint(reviews: DataFrame, products: DataFrame, settings: ModelSettings) -> str:
@@ -110,7 +110,8 @@ def _fingerprint(reviews: DataFrame, products: DataFrame, settings: ModelSetting
         for rows, columns in ((reviews, RATING_COLUMNS), (products, [PRODUCT, "features"]))
     )
     (content,) = hashes.agg(F.sum("hash")).first()
-    return hashlib.sha256(f"{content} {replace(settings, iterations=0)}".encode()).hexdigest()[:16]
+    described = f"{content} {settings.rank} {settings.reg_param} {settings.alpha}"
+    return hashlib.sha256(described.encode()).hexdigest()[:16]
 
 
 def _store_starting_point(

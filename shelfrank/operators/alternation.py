@@ -17,7 +17,7 @@ from shelfrank.operators.solving import solve_from_sums, solve_side, sums_batch,
 from shelfrank.partitioning import task_count
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
 from shelfrank.settings import BLOCK_VECTORS, ModelSettings
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A bundle is one row with all ratings of some customers, as the fields of `Runs`. Spark hands
 # long arrays of numbers to a task far faster than it does one row per customer.
@@ -40,11 +40,17 @@ class JoinedAlternation:
 
     def customers(self, products: DataFrame) -> DataFrame:
         """The best customer vectors for the given product vectors."""
-        return solve_side(self.ratings, materialize(products), CUSTOMER, self.model).drop("loss")
+        return solve_side(self.ratings, products, CUSTOMER, self.model).drop("loss")
 
     def next_products(self, products: DataFrame) -> DataFrame:
         """The best product vectors for those `customers`, with each one's part of the `loss`."""
-        return solve_side(self.ratings, materialize(self.customers(products)), PRODUCT, self.model)
+        spark = self.ratings.sparkSession
+        kept = scratch_folder(spark)
+        with scratch_scope(spark):
+            customers = materialize(self.customers(products))
+            solved = solve_side(self.ratings, customers, PRODUCT, self.model)
+            solved.write.parquet(kept, mode="append")
+        return spark.read.schema(solved.schema).parquet(kept)
 
 
 class BroadcastAlternation:
@@ -88,7 +94,7 @@ def alternation(
 ) -> JoinedAlternation | BroadcastAlternation:
     """The way to iterate over stored `ratings`, given a starting vector for each rated product.
 
-    A step broadcasts or stores the vectors that it is given, so lineage does not pile up.
+    Each iteration broadcasts its input or stores its result, so lineage does not pile up.
     """
     if _fit_one_block(products):
         return BroadcastAlternation(ratings, products, model)

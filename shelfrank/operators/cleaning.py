@@ -47,9 +47,15 @@ def clean_reviews(records: DataFrame, *carried: str) -> DataFrame:
 
     Repeats stay, ratings are not range-checked, and text keeps its case and white space.
     """
-    typed = [_typed(field).alias(field) for field in REVIEW_FIELDS]
-    reviews = records.where(is_usable()).select(*carried, *typed)
-    return reviews.withColumnRenamed("submission_time", "review_date")
+    # Passing through a generator makes Spark convert once, and not again for the filter.
+    required = F.struct([_typed(field).alias(field) for field in REQUIRED_FIELDS])
+    others = [_typed(field).alias(field) for field in REVIEW_FIELDS if field not in REQUIRED_FIELDS]
+    return (
+        records.select(*carried, F.inline(F.array(required)), *others)
+        .dropna(subset=REQUIRED_FIELDS)
+        .select(*carried, *REVIEW_FIELDS)
+        .withColumnRenamed("submission_time", "review_date")
+    )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

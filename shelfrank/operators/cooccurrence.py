@@ -9,6 +9,7 @@ from shelfrank.functions.measures import SIMILARITY_DECIMALS
 from shelfrank.operators.baskets import COUNTS, ITEMS, pairs_in_baskets, product_overlaps
 from shelfrank.operators.groups import Groups, per_key, top_per_group, union_all
 from shelfrank.operators.lists import best_lists
+from shelfrank.partitioning import task_count
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.scratch import materialize
@@ -59,7 +60,8 @@ def _with_rare_products(of_heavy: DataFrame, count: int) -> DataFrame:
         .select(F.explode("kind").alias(CUSTOMER), F.col("item_idx").alias("contender"))
     )
     ends = F.col("item_idx"), F.col("contender")
-    paired = of_heavy.join(contenders, CUSTOMER).where(ends[0] != ends[1])
+    spread = of_heavy.repartition(task_count(of_heavy.sparkSession), PRODUCT)
+    paired = spread.join(contenders, CUSTOMER).where(ends[0] != ends[1])
     return paired.select(F.least(*ends), F.greatest(*ends)).toDF(*ITEMS)
 
 

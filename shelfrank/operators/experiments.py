@@ -101,7 +101,8 @@ def low_star_variants(
 
     counts = F.count("*").alias("n_fitted"), F.count_if(rating > 0).alias("n_positive")
     sizes = stack("method", {name: train.agg(*counts) for name, train in variants.items()})
-    return results.join(sizes, "method").select(
+    sized = results.join(sizes, "method").orderBy("method")
+    return sized.select(
         F.col("method").alias("variant"),
         "n_fitted",
         "n_positive",

@@ -52,9 +52,7 @@ def fit_model(train: DataFrame, ids: IdDictionaries, settings: ModelSettings) ->
     is_even = ids.extent.most_per_id <= GROUP_ROWS.of(train.sparkSession)
     is_ample = ids.extent.fewest_ids >= MIN_IDS_PER_FACTOR * settings.rank
     fitted = _fit_with_mllib(train, ids, settings) if is_even and is_ample else None
-    fitted = fitted or _fit_by_alternation(train.select(*PAIR, "rating"), settings)
-    products = materialize(single_precision(fitted.products, PRODUCT))
-    return FactorModel(single_precision(fitted.customers, CUSTOMER), products)
+    return fitted or _fit_by_alternation(train.select(*PAIR, "rating"), settings)
 
 
 def _fit_with_mllib(
@@ -85,10 +83,10 @@ def _fit_with_mllib(
         if "SingularMatrixException" in str(error):
             return None
         raise
-    return FactorModel(
-        fitted.userFactors.withColumnRenamed("id", "user_idx").join(ids.customers, "user_idx"),
-        fitted.itemFactors.withColumnRenamed("id", "item_idx").join(ids.products, "item_idx"),
-    )
+    customers = fitted.userFactors.join(ids.customers, F.col("id") == F.col("user_idx"))
+    products = fitted.itemFactors.join(ids.products, F.col("id") == F.col("item_idx"))
+    products = materialize(single_precision(products, PRODUCT))
+    return FactorModel(single_precision(customers, CUSTOMER), products)
 
 
 def _fit_by_alternation(ratings: DataFrame, settings: ModelSettings) -> FactorModel:
@@ -100,10 +98,10 @@ def _fit_by_alternation(ratings: DataFrame, settings: ModelSettings) -> FactorMo
     )
     products = materialize(ratings.select(PRODUCT).distinct().withColumn("features", start))
     steps = alternation(ratings, products, settings)
-    for _ in range(settings.iterations - 1):
+    for _ in range(settings.iterations):
         products = steps.next_products(products)
-    last_but_one = materialize(products)
-    return FactorModel(steps.customers(last_but_one), steps.next_products(last_but_one))
+    products = materialize(single_precision(products, PRODUCT))
+    return FactorModel(single_precision(steps.customers(products), CUSTOMER), products)
 
 
 def fold_in(ratings: DataFrame, products: DataFrame, settings: ModelSettings) -> DataFrame:

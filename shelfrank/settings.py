@@ -24,6 +24,10 @@ class ModelSettings:
     alpha: float = 10.0
     seed: int = 42
 
+    def __post_init__(self):
+        if min(self.rank, self.iterations, self.reg_param) <= 0 or self.alpha < 0:
+            raise ValueError(f"rank, iterations and reg_param must be > 0, and alpha >= 0: {self}")
+
 
 @dataclass(frozen=True)
 class ListSettings:
@@ -32,6 +36,10 @@ class ListSettings:
     pool_size: int = POOL_SIZE
     length: int = LIST_LENGTH
 
+    def __post_init__(self):
+        if not 1 <= self.length <= self.pool_size:
+            raise ValueError(f"length must lie between 1 and pool_size: {self}")
+
 
 @dataclass(frozen=True)
 class Limit:

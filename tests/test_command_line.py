@@ -10,12 +10,15 @@ import pytest
 
 from shelfrank.cli import build_parser
 from shelfrank.jobs import stages, training
+from shelfrank.jobs.export import REPORT_NAMES
 from shelfrank.jobs.stages import STAGES, Run, is_finished, run_stages
-from shelfrank.plans import evaluating, features, replaying, reporting
+from shelfrank.plans import evaluating, features, loading, replaying, reporting
+from shelfrank.plans.catalog import all_queries, sql_of
 from shelfrank.schemas import PRODUCTS, SHARD_COLUMNS
 from shelfrank.settings import ListSettings, ModelSettings
+from tests.brute_force import shard_records
 from tests.planted_shop import planted_reviews
-from tests.support import assert_rows, sql_rows, stop, table_rows
+from tests.support import assert_rows, sql_rows, stop, table_rows, write_tables
 
 BRIEF = ModelSettings(rank=16, iterations=3)
 BRIEF_OPTIONS = "--rank", 16, "--iterations", 3
@@ -69,6 +72,20 @@ def test_the_outputs_of_a_resumed_run(spark, run, planted_tables):
     assert model[0] == "ALS" and float(model[1]) > 0.7
 
 
+def test_a_run_on_awkward_files_with_nobody_to_test(spark, odd_tables, tmp_path):
+    records = [record[1:] for record in shard_records(table_rows(odd_tables, "review_files"))]
+    reviews = sql_rows(loading.CLEAN_REVIEWS_SQL, write_tables(tmp_path, raw_reviews=records))
+    products = sql_rows(loading.TYPE_PRODUCTS_SQL, odd_tables)
+    staged = write_tables(tmp_path, reviews=reviews, products=products)
+    ((n_pairs, *n_ids),) = sql_rows(features.CORPUS_COUNTS_SQL, staged)
+
+    expected = {"reviews": len(reviews), "products": len(products), "interactions": n_pairs}
+    expected |= {"train": n_pairs, "test": 0, "model": sum(n_ids), "model_results": 3}
+    for name in ("product_features", "product_skin_stats", *REPORT_NAMES):
+        expected[name] = len(sql_rows(sql_of(all_queries()[name]), staged))
+    assert_rows(reporting.run_all_stages(spark, odd_tables).drop("stage"), expected.items())
+
+
 def test_a_finished_run_is_left_alone(spark, run, capsys):
     command(spark, "run", run.landing, Path(run.stage).parent, *BRIEF_OPTIONS)
     assert "all were finished" in capsys.readouterr().out
@@ -93,9 +110,11 @@ def test_publishing_and_updating_the_model(spark, run, tmp_path):
     lengths = {row["author_id"]: len(row["recommendations"]) for row in lists}
     assert lengths == dict.fromkeys(customers, 3)
 
+    with pytest.raises(ValueError, match="another folder"):
+        command(spark, "fold-in", run.stage, run.stage, run.model_folder, f"{run.model_folder}/")
     folded, refreshed = tmp_path / "folded", tmp_path / "refreshed"
-    command(spark, "fold-in", run.stage, run.stage, run.model_folder, folded, *BRIEF_OPTIONS)
-    command(spark, "refresh", run.stage, run.model_folder, refreshed, *BRIEF_OPTIONS)
+    command(spark, "fold-in", run.stage, run.stage, run.model_folder, folded)
+    command(spark, "refresh", run.stage, run.model_folder, refreshed, "--iterations", 2)
     for folder in (folded, refreshed):
         ranks = {who: len(vector) for who, vector in table_rows(folder, "customer_factors")}
         assert ranks == dict.fromkeys(customers - {"grumpy", "blank"}, BRIEF.rank)

@@ -12,7 +12,7 @@ from shelfrank.operators.popularity import BY_SKIN_TYPE, OVERALL
 from shelfrank.plans import estimating, evaluating, features, recommending
 from shelfrank.settings import SKIN_TYPES
 from tests.brute_force import lists_of, vectors_of
-from tests.support import assert_rows, sample_tables, sql_rows, table_rows
+from tests.support import assert_rows, sample_tables, sql_rows, table_rows, write_tables
 
 
 @pytest.fixture(params=["odd", "sample", "empty"])
@@ -66,9 +66,19 @@ def test_dominant_products(spark, tables):
         assert abs(estimate - exact[product]) <= 0.001 * n_rows
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
-def test_shortlists_hold_nearly_all_of_the_best_products(spark, odd_tables, scale):
-    tables = odd_tables if scale == "odd" else sample_tables(scale)
+def write_evenly_spread_model(folder) -> str:
+    """Made-up vectors of one length, among which no product wins more often than another."""
+    vectors = np.random.default_rng(4).normal(size=(3_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[[0, -1]] = 0
+    rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    return write_tables(folder, customer_factors=rows[:1_500], product_factors=rows[1_500:])
+
+
+@pytest.mark.parametrize("model", ["odd", "even", "sf0.01", "sf0.1"])
+def test_shortlists_hold_nearly_all_of_the_best_products(spark, odd_tables, tmp_path, model):
+    made_up = {"odd": odd_tables, "even": write_evenly_spread_model(tmp_path)}
+    tables = made_up.get(model) or sample_tables(model)
     customers, products = (
         vectors_of(table_rows(tables, name)) for name in ("customer_factors", "product_factors")
     )
@@ -83,8 +93,7 @@ def test_shortlists_hold_nearly_all_of_the_best_products(spark, odd_tables, scal
     assert np.mean([row.score >= tenth_best[row.author_id] - 1e-9 for row in entries]) > 0.93
 
 
-def test_intervals_match_a_bootstrap(spark):
-    tables = sample_tables("sf0.01")
+def values_per_customer(tables: str) -> dict[tuple[str, str], list[float]]:
     values = defaultdict(list)
     for method, *_, position, gain in sorted(sql_rows(evaluating.HELD_OUT_POSITIONS_SQL, tables)):
         values[method, "recall_at_10"].append(float(position > 0))
@@ -92,7 +101,21 @@ def test_intervals_match_a_bootstrap(spark):
     for metric in ("recall_at_10", "ndcg_at_10"):
         by_type, overall = values[BY_SKIN_TYPE, metric], values[OVERALL, metric]
         values[DIFFERENCE, metric] = np.subtract(by_type, overall)
+    return values
+
 
+def test_intervals_on_odd_rows(spark, odd_tables):
+    values = values_per_customer(odd_tables)
+    for method, metric, *_, low, high in evaluating.metric_intervals(spark, odd_tables).collect():
+        own = np.array(values.pop((method, metric)))
+        margin = 1.96 * own.std() / np.sqrt(len(own))
+        assert (low, high) == pytest.approx((own.mean() - margin, own.mean() + margin), abs=1e-5)
+    assert not values
+
+
+def test_intervals_match_a_bootstrap(spark):
+    tables = sample_tables("sf0.01")
+    values = values_per_customer(tables)
     rows = evaluating.metric_intervals(spark, tables).collect()
     assert sorted(row[:2] for row in rows) == sorted(values)
     dice = np.random.default_rng(3)

@@ -118,6 +118,16 @@ def test_refresh_losses(spark, odd_tables):
     assert sorted(losses, key=lambda row: -row[1]) == losses
 
 
+def test_refresh_without_any_reviews(spark, empty_tables, tmp_path):
+    assert_rows(refresh(spark, empty_tables, tmp_path, BRIEF), [(1, 0.0), (2, 0.0)])
+
+
+@pytest.mark.parametrize("name", ["rank", "iterations", "reg_param"])
+def test_settings_that_leave_nothing_to_solve_are_refused(name):
+    with pytest.raises(ValueError, match=name):
+        ModelSettings(**{name: 0})
+
+
 def test_refresh_with_hot_ids_and_many_products(spark, odd_tables, tmp_path):
     losses, *_ = refreshed_by_brute_force(odd_tables, BRIEF.iterations)
     with session_settings(spark, ROUTES["hot ids and many products"]):

@@ -11,12 +11,12 @@ from pyspark.errors import StreamingQueryException
 from shelfrank.jobs import followers
 from shelfrank.jobs.models import load_model
 from shelfrank.operators.lists import list_entries
-from shelfrank.plans import loading
+from shelfrank.plans import loading, replaying
 from shelfrank.schemas import REVIEWS
 from shelfrank.settings import ListSettings, ModelSettings
 from shelfrank.sources.store import Store
 from shelfrank.sources.tables import read_table
-from shelfrank.streaming.feeds import watch_folder
+from shelfrank.streaming.feeds import REPLAY_BATCHES, watch_folder
 from shelfrank.streaming.ingest import LOADED_REVIEWS, SHARD_LOG, load_shards
 from shelfrank.streaming.interactions import follow_reviews
 from shelfrank.streaming.model_updates import follow_model, published_model
@@ -24,7 +24,7 @@ from shelfrank.streaming.recommendations import LISTS, follow_lists
 from shelfrank.streaming.weekly import WEEKLY_LEADERS, follow_weekly_leaders
 from tests.brute_force import best_vectors, latest_ratings, lists_of, transposed, vectors_of
 from tests.odd_shop import LANDED_FILES
-from tests.support import arrow_table, assert_rows, day, sql_rows, stop, write_tables
+from tests.support import arrow_table, assert_rows, day, sql_rows, stop, table_rows, write_tables
 
 JANUARY, MARCH = day("2024-01-01"), day("2024-03-01")
 
@@ -146,3 +146,13 @@ def test_each_model_version_is_one_exact_step_on_all_reviews_so_far(spark, odd_t
             found = vectors_of(table.collect())
             assert table.count() == len(expected) and found.keys() == expected.keys()
             assert all(np.allclose(found[id_], expected[id_], atol=1e-4) for id_ in found)
+
+
+def test_a_replay_adds_new_ids_and_leaves_silent_customers_alone(spark, odd_tables):
+    rows = replaying.stream_model_updates(spark, odd_tables).collect()
+    model = {(row.side, row.id): row for row in rows}
+    assert len(model) == len(rows)
+    assert any(model["customer", "new2"].features) and any(model["product", "N1"].features)
+    assert model["product", "N1"].version == REPLAY_BATCHES
+    stored = dict(table_rows(odd_tables, "customer_factors"))
+    assert model["customer", "silent"][2:] == (0, stored["silent"])
