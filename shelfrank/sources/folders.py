@@ -1,7 +1,12 @@
-"""Small file operations on whatever file system a path names."""
+"""Small file operations on whatever file system a path names.
+
+They go through Hadoop's file systems, as Spark does. Only long listings, and files that tasks open,
+go through PyArrow's.
+"""
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -28,6 +33,18 @@ def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[
     return sorted((entry for entry in entries if entry.is_file), key=lambda entry: entry.path)
 
 
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a pattern, the greatest first. A missing folder has none."""
+    system, location = hadoop_path(spark, f"{folder}/{pattern}")
+    return (child.getPath().getName() for child in reversed(system.globStatus(location)))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = hadoop_path(spark, path)

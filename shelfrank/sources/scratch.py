@@ -54,13 +54,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return a scan of that table.
 
     Unlike a cache, the table outlives the executors that wrote it. It also gives Spark a measured
-    size to check before it broadcasts a join side. `reader` is the session for the scan, if that
-    should not be the one of `rows`.
+    size to check before it broadcasts a join side. `spark` is the session that gets the table, if
+    that should not be the one of `rows`.
     """
-    folder = scratch_folder(rows.sparkSession)
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark)
     rows.write.parquet(folder, mode="append")
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -7,7 +7,6 @@ one writer at a time, and nothing is ever deleted: `unused_folders` names what m
 """
 
 import json
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.partitioning import forget_partitioning
-from shelfrank.sources.folders import list_files, publish_text, read_text
+from shelfrank.sources.folders import child_names, publish_text, read_text, size_of
 from shelfrank.sources.scratch import materialize
 
 # A table with more folders than this has its newer ones folded together.
@@ -46,7 +45,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self.spark = spark
         self.folder = folder
-        self.version = max(self._versions(), default=-1) if version is None else version
+        self.version = self._newest_version() if version is None else version
         self._manifest = {"batch": -1, "tables": {}}
         self._written: dict[Table, str] | None = None
         if not self.is_empty:
@@ -107,8 +106,11 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """The data folders that only older versions or stopped transactions refer to."""
-        files = list_files(self.spark, f"{self.folder}/tables", recursive=True)
-        present = {"/".join(file.path.split("/tables/")[-1].split("/")[:2]) for file in files}
+        present = {
+            f"{name}/{part}"
+            for name in child_names(self.spark, f"{self.folder}/tables")
+            for part in child_names(self.spark, f"{self.folder}/tables/{name}")
+        }
         used = {part for table in self.tables for part in self._parts(table)}
         return [self._part_path(part) for part in sorted(present - used)]
 
@@ -130,8 +132,7 @@ class Store:
         """A folder is rewritten only once the newer ones together have outgrown it."""
         if len(parts) <= MAX_PARTS:
             return parts
-        listings = (list_files(self.spark, self._part_path(part)) for part in parts)
-        sizes = [sum(file.size for file in files) for files in listings]
+        sizes = [size_of(self.spark, self._part_path(part)) for part in parts]
         outgrown = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
         first = next(outgrown, len(parts) - 2)
         return [*parts[:first], self._write_part(table, self._resolve(table, parts[first:]))]
@@ -173,10 +174,9 @@ class Store:
     def _parts(self, table: Table) -> list[str]:
         return self._manifest["tables"].get(table.name, {}).get("parts", [])
 
-    def _versions(self) -> list[int]:
-        files = list_files(self.spark, f"{self.folder}/versions")
-        matches = (re.fullmatch(r"(\d+)\.json", file.base_name) for file in files)
-        return [int(match[1]) for match in matches if match]
+    def _newest_version(self) -> int:
+        newest = next(child_names(self.spark, f"{self.folder}/versions", "*.json"), None)
+        return int(newest.removesuffix(".json")) if newest else -1
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/versions/{version:08d}.json"

@@ -1,25 +1,41 @@
 """Feeding stream batches into a store exactly once, and replaying stored rows as a stream."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfrank.partitioning import task_count
 from shelfrank.sources.folders import exists, make_folder, move
 from shelfrank.sources.scratch import materialize, scratch_folder, scratch_scope
 from shelfrank.sources.store import Store
 
 REPLAY_BATCHES = 3
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Starts a query that keeps a store current from a stream.
 StreamJob = Callable[[DataFrame, Store], StreamingQuery]
 
 
+def watching_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session for a file stream, which would otherwise start a task per new file."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
+    copy.conf.set(LISTING_TASKS, task_count(spark))
+    return copy
+
+
 def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under a folder, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    reader = watching_session(spark).readStream.schema(schema)
+    return reader.option("recursiveFileLookup", True).parquet(folder)
 
 
 def feed(
@@ -39,7 +55,7 @@ def feed(
     def commit(batch: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
             # Even a skipped batch is computed, because that is what advances a stream's own state.
-            rows = materialize(batch, reader=store.spark)
+            rows = materialize(batch, store.spark)
             if number > store.last_batch:
                 with store.transaction(batch=number):
                     write_batch(rows)

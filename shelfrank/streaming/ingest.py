@@ -10,7 +10,7 @@ from shelfrank.schemas import BOOLEAN, REVIEWS, SHARD_COLUMNS, TEXT, schema
 from shelfrank.settings import SHARD_BYTES
 from shelfrank.sources import shards
 from shelfrank.sources.store import Store, Table
-from shelfrank.streaming.feeds import feed
+from shelfrank.streaming.feeds import feed, watching_session
 
 LOADED_REVIEWS = Table("reviews", schema(schema(file_name=TEXT), REVIEWS), append=True)
 SHARD_LOG = Table("shards", schema(file_name=TEXT, is_large=BOOLEAN, status=TEXT), append=True)
@@ -35,7 +35,8 @@ def load_shards(
         records = shards.accepted_records(batch.drop("is_large"), files, landing, header)
         store.write(LOADED_REVIEWS, clean_reviews(records, "file_name"))
 
-    return feed(_arrivals(store.spark, landing, header), store, write_batch, every)
+    arrivals = _arrivals(watching_session(store.spark), landing, header)
+    return feed(arrivals, store, write_batch, every)
 
 
 def _arrivals(spark: SparkSession, landing: str, header: list[str]) -> DataFrame:
