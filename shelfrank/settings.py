@@ -37,8 +37,8 @@ class ListSettings:
     length: int = LIST_LENGTH
 
     def __post_init__(self):
-        if not 1 <= self.length <= self.pool_size:
-            raise ValueError(f"length must lie between 1 and pool_size: {self}")
+        if min(self.pool_size, self.length) <= 0:
+            raise ValueError(f"pool_size and length must be > 0: {self}")
 
 
 @dataclass(frozen=True)
