@@ -59,7 +59,7 @@ def best_matches(
             rough[cells_in(barred, step)] = -np.inf
         passed = np.flatnonzero(rough >= _safe_cut(rough, count) - SCREENING_MARGIN)
         rows, columns = np.divmod(passed, len(right))
-        exact = finish(np.einsum("ij,ij->i", left[step].take(rows, 0), right.take(columns, 0)))
+        exact = finish(_row_dots(left[step].take(rows, 0), right.take(columns, 0)))
         exact[np.isneginf(rough.take(passed))] = -np.inf
         kept = leading(rows, exact, count).reshape(-1, count)
         positions.append(columns[kept])
@@ -67,6 +67,28 @@ def best_matches(
     return np.vstack(positions), np.vstack(scores)
 
 
+def own_standing(
+    left: np.ndarray, own: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each left vector's score with its row of `own`, and how many right vectors score higher.
+
+    As in `best_matches`, the scores that come too close to call are computed again one by one.
+    """
+    scores = _row_dots(left, own)
+    margins = SCREENING_MARGIN * _row_dots(np.abs(left), np.abs(own))
+    n_higher = np.zeros(len(left), dtype=np.int64)
+    for step, rough in score_steps(left, right):
+        lead, margin = rough - scores[step, None], margins[step, None]
+        rows, columns = np.divmod(np.flatnonzero(np.abs(lead) <= margin), len(right))
+        wins = _row_dots(left[step].take(rows, 0), right.take(columns, 0)) > scores[step][rows]
+        n_higher[step] = (lead > margin).sum(axis=1) + np.bincount(rows[wins], minlength=len(lead))
+    return scores, n_higher
+
+
+def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
 def _shortened(vectors: np.ndarray, length: np.ndarray) -> np.ndarray:
     return (vectors / np.where(length > 0, length, 1)).astype(np.float32)
 

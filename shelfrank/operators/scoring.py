@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from shelfrank.functions.matching import best_matches, score_steps
+from shelfrank.functions.matching import best_matches, own_standing
 from shelfrank.functions.vectors import locate, to_matrix, to_struct_lists
 from shelfrank.operators.blocks import Batches, ProductBlocks
 from shelfrank.operators.groups import top_per_group
@@ -170,16 +170,8 @@ def score_pairs(pairs: DataFrame, customers: DataFrame, products: DataFrame) ->
     def kernel(batches: Batches, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rivals = to_matrix(block["features"])
         for batch in batches:
-            vectors = to_matrix(batch["features"])
-            terms = vectors * to_matrix(batch["own_product"])
-            own = terms.sum(axis=1)
-            # The same terms added in another order can differ by this much, and are still a tie.
-            to_beat = own + np.abs(terms).sum(axis=1) * terms.shape[1] * np.finfo(float).eps
-            n_better = [
-                np.count_nonzero(scores > to_beat[rows, None], axis=1)
-                for rows, scores in score_steps(vectors, rivals)
-            ]
-            found = {"score": own, "n_better": np.concatenate(n_better)}
+            vectors, own = to_matrix(batch["features"]), to_matrix(batch["own_product"])
+            found = dict(zip(["score", "n_better"], own_standing(vectors, own, rivals)))
             yield pa.record_batch({name: batch[name] for name in PAIR} | found)
 
     own_vectors = products.select(PRODUCT, F.col("features").alias("own_product"))

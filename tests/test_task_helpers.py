@@ -44,6 +44,16 @@ def test_differences_below_single_precision_still_decide(seed, scale):
     assert found.tolist() == np.argsort(-left @ right.T, axis=1)[:, :10].tolist()
 
 
+@repeatable
+@given(COARSE_VECTORS, COARSE_VECTORS)
+def test_only_strictly_higher_scores_count_however_small_the_lead(left, right):
+    right = np.vstack([right, right * 2.0**-140])
+    own = np.resize(right, left.shape)
+    scores, n_higher = matching.own_standing(left, own, right)
+    assert scores.tolist() == (left * own).sum(axis=1).tolist()
+    assert n_higher.tolist() == (left @ right.T > scores[:, None]).sum(axis=1).tolist()
+
+
 def test_equal_vectors_tie_wherever_they_stand():
     dice = np.random.default_rng(1)
     left, right = dice.normal(size=(19, 32)), np.tile(dice.normal(size=32), (1_003, 1))
