@@ -32,7 +32,10 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def sample_tables(scale: str = "sf0.001") -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{folder}/{scale}"
 
 
 def day(text: str) -> datetime.date:
@@ -123,10 +126,14 @@ def physical_plan(rows: DataFrame) -> str:
 def session_settings(spark: SparkSession, values: dict[Limit | str, object]) -> Iterator[None]:
     """Override size limits or Spark settings for the length of a block."""
     names = [key.name if isinstance(key, Limit) else key for key in values]
+    before = {name: spark.conf.get(name, None) for name in names}
     for name, value in zip(names, values.values()):
         spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        for name in names:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
