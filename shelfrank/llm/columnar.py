@@ -58,8 +58,7 @@ def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def slices_by_size(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole rows whose sizes add up to at most `limit` plus that of their last row."""
-    _, firsts = np.unique(offsets_of(sizes + 1)[:-1] // limit, return_index=True)
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)]))
+    return runs_of(offsets_of(sizes + 1)[:-1] // limit)
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
@@ -95,15 +94,22 @@ SPLIT_AT_SPACE = folding_table(b" \t\n\v\f\r")
 SPLIT_AT_PUNCTUATION = folding_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 
-def word_hashes(texts: pa.Array, folding: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every whole word, and the offsets of the texts among these hashes."""
-    data, offsets = bytes_of(texts)
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, folding: bytes
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The folded bytes, with eight spaces after them, and the start and length of every word."""
     folded = np.frombuffer(data.tobytes().translate(folding) + b" " * 8, np.uint8)
     in_word = folded != SPACE
     continues = in_word & np.roll(in_word, 1)
     continues[offsets] = False
     starts = np.flatnonzero(in_word ^ continues)
-    lengths = np.flatnonzero(in_word[:-1] ^ continues[1:]) + 1 - starts
+    return folded, starts, np.flatnonzero(in_word[:-1] ^ continues[1:]) + 1 - starts
+
+
+def word_hashes(texts: pa.Array, folding: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every whole word, and the offsets of the texts among these hashes."""
+    data, offsets = bytes_of(texts)
+    folded, starts, lengths = word_spans(data, offsets, folding)
 
     # Words are read eight bytes at a time, and most need only one such read.
     eight_from = np.ndarray(len(folded) - 7, "<u8", folded, strides=1)
@@ -117,6 +123,12 @@ def word_hashes(texts: pa.Array, folding: bytes) -> tuple[np.ndarray, np.ndarray
     return hashes + lengths.view(np.uint64) * SPREAD, np.searchsorted(starts, offsets)
 
 
+def sequence_hashes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One signed 64-bit hash per row, which depends on all its values and on their order."""
+    placed = scramble(hashes + ranges(0, np.diff(offsets)).view(np.uint64) * SPREAD)
+    return np.diff(offsets_of(placed.view(np.int64))[offsets])
+
+
 def distinct_per_row(
     rows: np.ndarray, hashes: np.ndarray, bits: int, n_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -135,6 +147,24 @@ def starts_of_runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by `key`, in batches that never end within a key."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last_run = starts_of_runs(rows[key].to_numpy())[-1]
+        held = [rows[last_run:]]
+        if last_run:
+            yield rows[:last_run]
+    yield from held
+
+
+def runs_of(values: np.ndarray) -> Iterator[slice]:
+    """The stretches in which a value stays the same."""
+    bounds = [*starts_of_runs(values).tolist(), len(values)]
+    return (slice(first, end) for first, end in pairwise(bounds))
+
+
 class WordMemo:
     """Remembers a costly result per word, for the first `capacity` bytes of distinct words.
 

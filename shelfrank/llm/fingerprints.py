@@ -12,7 +12,7 @@ against accidental collisions, not against forged ones.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LANES = 64
+LANES = 128
 LANE_BITS = 32
 ENTRY_BITS = 16
 

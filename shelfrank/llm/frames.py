@@ -10,6 +10,8 @@ from shelfrank.sources.tables import table_path
 
 # Makes Spark delete an action's shuffle files when it ends, not at some later garbage collection.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The columns that `document_key` makes.
+DOCUMENT_KEY = ["doc_no", "text_hash"]
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,22 +29,34 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_or_empty())
 
 
+def document_key() -> list[Column]:
+    """Two columns, never null, that tell documents apart even where an id is null or repeated.
+
+    They sort by `doc_id` first, with a null id last.
+    """
+    doc_no = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return [doc_no.alias("doc_no"), F.xxhash64("text").alias("text_hash")]
+
+
 def uniform_draw(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends on `keys` alone, so retries repeat it."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
 
 
-def pack_row() -> Column:
-    """All input columns as one, `row`, where none can clash with an operator's working columns."""
-    return F.struct("*").alias("row")
+def set_aside(documents: DataFrame) -> list[Column]:
+    """All columns under numbered names, where none can clash with an operator's working columns."""
+    quoted = (name.replace("`", "``") for name in documents.columns)
+    return [F.col(f"`{name}`").alias(f"input_{no}") for no, name in enumerate(quoted)]
+
 
+def restored(documents: DataFrame, results: dict[str | None, Column] | None = None) -> list[Column]:
+    """The columns that were set aside, with `results` added or in place of their namesakes.
 
-def unpack_row(rows: DataFrame, **results: Column) -> DataFrame:
-    """The columns that `pack_row` packed, with `results` added or in place of their namesakes."""
-    row = F.col("row")
-    for name in results:
-        row = row.withField(name, F.col(name))
-    return rows.withColumns(results).select(row.alias("row")).select("row.*")
+    A result whose name is None is not wanted.
+    """
+    inputs = [(name, F.col(f"input_{no}")) for no, name in enumerate(documents.columns)]
+    named = [*inputs, *(results or {}).items()]
+    return list({name.lower(): value.alias(name) for name, value in named if name}.values())
 
 
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

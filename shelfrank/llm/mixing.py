@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.frames import pack_row, uniform_draw, unpack_row
+from shelfrank.llm.frames import restored, set_aside, uniform_draw
 from shelfrank.partitioning import task_count
 from shelfrank.sources.scratch import materialize
 
@@ -50,23 +50,29 @@ def source_rates(
     return sizes.withColumns({"target_weight": target, "rate": rate})
 
 
-def mix_sources(documents: DataFrame, rates: DataFrame | None = None, seed: int = 0) -> DataFrame:
-    """Every document as often as its draw says, numbered from 0 in `copy`, in a random order.
+def mix_sources(
+    documents: DataFrame,
+    rates: DataFrame | None = None,
+    seed: int = 0,
+    copy_column: str | None = "copy",
+) -> DataFrame:
+    """Every document as often as its draw says, in a random order, its copies numbered from 0.
 
     `rates` come from `source_rates`, by default with its defaults. The same seed gives the same
     copies under any partitioning. A null source is a source of its own. The draw depends on
     `doc_id`, or on `text` where the id is null, so repeated rows each get the same number of copies.
-    Texts pass unchanged, whether null, empty or long, as do all other columns but one named `copy`.
+    Texts pass unchanged, whether null, empty or long, as do all columns not named `copy_column`.
     """
     rates = source_rates(documents) if rates is None else rates
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    rows = documents.select(pack_row(), identity.alias("identity"))
+    rows = documents.select(*set_aside(documents), "source", identity.alias("identity"))
     # The rates are a stored table, so Spark broadcasts them only if their measured size allows it.
     # Otherwise adaptive execution splits the hot source.
-    rated = rows.join(rates.select("source", "rate"), F.col("row.source").eqNullSafe(F.col("source")))
+    of_source = rates.select(F.col("source").alias("rated_source"), "rate")
+    rated = rows.join(of_source, F.equal_null("source", "rated_source"))
     # Marked as it is, the draw is computed once instead of once more for a pushed-down filter.
     draw = F.arrow_udf(poisson_quantiles, "long").asNondeterministic()
-    drawn = rated.select("row", "identity", draw(uniform_draw("identity"), "rate").alias("n_copies"))
+    drawn = rated.withColumn("n_copies", draw(uniform_draw("identity"), "rate"))
 
     last = F.col("n_copies") - 1
     run_starts = F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN)))
@@ -74,10 +80,11 @@ def mix_sources(documents: DataFrame, rates: DataFrame | None = None, seed: int
     if not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty():
         runs = runs.repartition(task_count(runs.sparkSession), "identity", "first")
     run = F.sequence("first", F.least(last, F.col("first") + COPIES_PER_RUN - 1))
-    copies = runs.select("row", "identity", F.explode(run).alias("copy"))
+    copies = runs.withColumn("copy", F.explode(run))
 
     place = F.xxhash64("identity", "copy")
-    return unpack_row(copies.repartition(place).sortWithinPartitions(place), copy=F.col("copy"))
+    shuffled = copies.repartition(place).sortWithinPartitions(place)
+    return shuffled.select(restored(documents, {copy_column: F.col("copy")}))
 
 
 def poisson_quantiles(levels: pa.Array, means: pa.Array) -> pa.Array:

@@ -4,12 +4,55 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.frames import read_corpus_table
+from shelfrank.llm.jaccard_join import Resemblance, similarity_classes
+from shelfrank.llm.language import fit_languages, identify_languages
 from shelfrank.llm.licenses import COMMON_NOTICES, scan_licenses
+from shelfrank.llm.line_dedup import dedup_lines
 from shelfrank.llm.mixing import mix_sources
+from shelfrank.llm.neighbours import nearest_neighbours
 from shelfrank.llm.packing import pack_documents
 from shelfrank.llm.tokenizing import vocabulary_file
+from shelfrank.llm.toxicity import fit_toxicity, score_toxicity
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOXIC_FROM_SCORE = 0.3
+
+
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five nearest among all others."""
+    embeddings = read_corpus_table(spark, tables, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 50 == 0), embeddings)
+
+
+def line_deduplicated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without the lines that an earlier line equals or nearly equals."""
+    deduplicated = dedup_lines(read_corpus_table(spark, tables, "documents"))
+    return deduplicated.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's class, where a Jaccard similarity of 0.9 on three-word shingles links two."""
+    documents = read_corpus_table(spark, tables, "documents")
+    return similarity_classes(documents, Resemblance(shingle_words=3, threshold=0.9))
+
+
+def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the third that is `held_out`."""
+    documents = read_corpus_table(spark, tables, "documents")
+    held_out = _in_fold(1, n_folds=3)
+    model = fit_languages(documents.where(~held_out), vocabulary_file(LANGUAGE_VOCABULARY))
+    identified = identify_languages(documents.select("doc_id", "text"), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the quarter that is `held_out`."""
+    documents, labels = (read_corpus_table(spark, tables, name) for name in ("documents", "labels"))
+    held_out = _in_fold(2, n_folds=4)
+    scored = score_toxicity(documents, fit_toxicity(documents, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,3 +89,7 @@ def license_report(spark: SparkSession, tables: str) -> DataFrame:
         labels("notices").alias("labels"),
         F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold

@@ -7,14 +7,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfrank.llm.columnar import SPACE, WordMemo, binary_column, bytes_of
 
+# What the byte-level pattern leaves in one piece: Latin, Greek or Cyrillic letters after a space.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žΑ-ΡΣ-ωЀ-џ]+$"
 # Bytes with which a white space character can begin: ASCII controls, the space, and the UTF-8 lead
 # bytes of U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-IS_VISIBLE_ASCII = np.isin(np.arange(256), range(SPACE + 1, 0x7F))
+# A byte-level vocabulary spells bytes as Latin-1, but the invisible ones as U+0100 and onwards.
+INVISIBLE_BYTES = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+BYTE_SPELLING = {byte: 0x100 + no for no, byte in enumerate(INVISIBLE_BYTES)}
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -40,11 +45,11 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
         if not self.encodes_words_alone:
-            ids = self._encode_each(texts)
+            ids = pa.array(map(self._encode_text, texts.to_pylist()), pa.list_(pa.uint32()))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, offsets = bytes_of(texts)
         cuts = _word_cuts(data, offsets)
-        ids = self.memo.lookup(binary_column(data, cuts), self._encode_each)
+        ids = self.memo.lookup(binary_column(data, cuts), self._encode_words)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     @cached_property
@@ -55,9 +60,19 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encode, strings = self._tokenizer.encode, texts.cast(pa.string()).to_pylist()
-        ids = [encode(text, add_special_tokens=False).ids for text in strings]
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the model, since splitting them costs more than merging."""
+        merge = self._tokenizer.model.tokenize
+        are_plain = pc.match_substring_regex(words.view(pa.string()), PLAIN_WORD).to_pylist()
+        ids = [
+            [token.id for token in merge(word.decode("latin-1").translate(BYTE_SPELLING))]
+            if is_plain
+            else self._encode_text(word.decode())
+            for word, is_plain in zip(words.to_pylist(), are_plain)
+        ]
         return pa.array(ids, pa.list_(pa.uint32()))
 
 
@@ -76,12 +91,12 @@ def _encodes_words_alone(definition: dict) -> bool:
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Offsets at which the byte-level pattern is sure to split, whatever surrounds them.
 
-    These are the ends of the texts, a space or line feed after a visible character, and a space
-    before one.
+    These are the ends of the texts, other ASCII after an ASCII letter, and a space that leads a word.
     """
-    gaps = np.flatnonzero((data[1:-1] == SPACE) | (data[1:-1] == ord("\n"))) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
-    leads_word = (data[gaps] == SPACE) & ~MAY_BEGIN_SPACE[data[gaps + 1]] & ~is_cut[gaps + 1]
-    is_cut[gaps[IS_VISIBLE_ASCII[data[gaps - 1]] | leads_word]] = True
+    spaces = np.flatnonzero(data[:-1] == SPACE)
+    is_cut[spaces[~MAY_BEGIN_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     return np.flatnonzero(is_cut)
