@@ -44,13 +44,15 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(option, type=field.type, default=field.default, help=DEFAULT)
         if command.__name__.startswith("watch"):
             own.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
-        if "landing" in folders:
+        if command in (commands.run, commands.watch_shards):
             own.add_argument("--header", default=",".join(SHARD_COLUMNS), help="a shard's header")
         return own
 
     run = add(commands.run, "landing", "output", settings=[ModelSettings, ListSettings])
     run.add_argument("--min-reviews", type=int, default=MIN_REVIEWS, help=DEFAULT)
     run.add_argument("--only", choices=STAGES, help="run just this stage, even if it is finished")
+    run.add_argument("--by-name", action="store_true", help="take any header with the columns")
+    add(commands.load_reviews, "landing", "stage")
     add(commands.publish, "stage", "model", "output", settings=[ListSettings])
     add(commands.fold_in, "stage", "delivery", "model", "output")
     refresh = add(commands.refresh, "stage", "model", "output")

@@ -5,7 +5,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import deliveries, publishing, training
+from shelfrank.jobs import deliveries, ingest, publishing, training
 from shelfrank.jobs.followers import ALL_FOLLOWERS
 from shelfrank.jobs.models import load_model, load_settings
 from shelfrank.jobs.stages import Run, run_stages
@@ -30,7 +30,7 @@ def run(spark: SparkSession, given: Namespace) -> None:
     folders = Run.under(
         given.landing,
         given.output,
-        header=given.header.split(","),
+        header=None if given.by_name else given.header.split(","),
         min_reviews=given.min_reviews,
         model=_chosen(ModelSettings, given),
         lists=_chosen(ListSettings, given),
@@ -42,6 +42,12 @@ def run(spark: SparkSession, given: Namespace) -> None:
     print(f"stages run: {', '.join(ran) or 'none, all were finished'}")
 
 
+def load_reviews(spark: SparkSession, given: Namespace) -> None:
+    """Load only the review shards, finding their columns by name."""
+    for name, rows in ingest.ingest_shards_by_name(spark, given.landing, given.stage).items():
+        _show(name, rows)
+
+
 def publish(spark: SparkSession, given: Namespace) -> None:
     """Store a list of recommendations for every customer."""
     interactions = read_table(spark, given.stage, "interactions")

@@ -5,19 +5,32 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
 from shelfrank.jobs.findings import Findings, store_findings
-from shelfrank.operators.cleaning import clean_reviews, type_products
+from shelfrank.operators.cleaning import REVIEW_FIELDS, clean_reviews, type_products
 from shelfrank.operators.reports import rating_counts, value_counts
 from shelfrank.schemas import PRODUCT, SHARD_COLUMNS
 from shelfrank.sources.csv_files import read_catalog_export
-from shelfrank.sources.shards import refused_shards, scan_shards
-from shelfrank.sources.tables import replace_table
+from shelfrank.sources.shards import refused_shards, scan_shards, scan_shards_by_name
+from shelfrank.sources.tables import replace_table, table_path
 
 
 def ingest_files(
-    spark: SparkSession, landing: str, stage: str, header: list[str] = SHARD_COLUMNS
+    spark: SparkSession,
+    landing: str,
+    stage: str,
+    header: list[str] | None = SHARD_COLUMNS,
+    may_refuse_all: bool = False,
 ) -> Findings:
-    """Load `reviews_*.csv` and `product_info.csv`, replace both stage tables and audit the load."""
-    shards = scan_shards(spark, landing, header)
+    """Load `reviews_*.csv` and `product_info.csv`, replace both stage tables and audit the load.
+
+    Without a `header`, each shard's columns are found by name. If every shard is refused, the job
+    fails and leaves the tables alone, unless it `may_refuse_all`.
+    """
+    if header is None:
+        shards = scan_shards_by_name(spark, landing, list(REVIEW_FIELDS))
+    else:
+        shards = scan_shards(spark, landing, header)
+    if not may_refuse_all:
+        shards.require_accepted()
     # The raw records are counted as they pass, so the files are parsed only once.
     raw = Observation()
     records = shards.records.observe(raw, F.count("*").alias("rows"))
@@ -41,3 +54,17 @@ def ingest_files(
         "repeated_catalog_keys": per_key.where(F.col("count") > 1),
     }
     return store_findings(findings, stage)
+
+
+def ingest_shards_by_name(spark: SparkSession, landing: str, stage: str) -> Findings:
+    """Replace just the stage table `reviews`, from shards of any layout, with each row's file.
+
+    If every shard is refused, the job fails and leaves the table alone.
+    """
+    shards = scan_shards_by_name(spark, landing, list(REVIEW_FIELDS))
+    refused = refused_shards(shards.files).orderBy("file_name")
+    findings = store_findings({"refused_shards": refused}, stage)
+    shards.require_accepted()
+    reviews = clean_reviews(shards.records, "file_name")
+    reviews.write.parquet(table_path(stage, "reviews"), mode="overwrite")
+    return findings

@@ -41,7 +41,8 @@ class Run:
     stage: str
     model_folder: str
     report_folder: str
-    header: list[str] = field(default_factory=SHARD_COLUMNS.copy)
+    header: list[str] | None = field(default_factory=SHARD_COLUMNS.copy)
+    may_refuse_all: bool = False
     min_reviews: int = MIN_REVIEWS
     model: ModelSettings = ModelSettings()
     lists: ListSettings = ListSettings()
@@ -72,7 +73,7 @@ FEATURE_TABLES = ("interactions", "product_features", "product_skin_stats")
 STAGES = {
     "ingest_files": Stage(
         ingest_files,
-        lambda run: (run.landing, run.stage, run.header),
+        lambda run: (run.landing, run.stage, run.header, run.may_refuse_all),
         reads=(LANDING,),
         writes=("reviews", "products"),
     ),

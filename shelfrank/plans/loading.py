@@ -6,34 +6,42 @@ from shelfrank.jobs import ingest
 from shelfrank.operators import audits, cleaning, reports
 from shelfrank.plans.inputs import restore_landing
 from shelfrank.plans.sql_parts import statement, to_date, to_double, to_int
+from shelfrank.schemas import SOURCED_REVIEWS
 from shelfrank.sources.csv_files import CATALOG_NAME, read_catalog_export, replace_csv
 from shelfrank.sources.landing import unpack_files
 from shelfrank.sources.scratch import scratch_folder
-from shelfrank.sources.shards import ShardScan, scan_shards
-from shelfrank.sources.tables import read_table, replace_table
+from shelfrank.sources.shards import scan_shards
+from shelfrank.sources.tables import read_table, replace_table, table_path
 
 
-def _scan_archive(spark: SparkSession, tables: str) -> ShardScan:
+def _unpack_archive(spark: SparkSession, tables: str) -> str:
     landing = scratch_folder(spark)
     unpack_files(read_table(spark, tables, "review_files"), landing)
-    return scan_shards(spark, landing)
+    return landing
 
 
 def ingest_files(spark: SparkSession, tables: str) -> DataFrame:
     """Run the ingest job on the archived delivery, and return the reviews that it stored."""
     stage = scratch_folder(spark)
-    ingest.ingest_files(spark, restore_landing(spark, tables), stage)
+    ingest.ingest_files(spark, restore_landing(spark, tables), stage, may_refuse_all=True)
     return read_table(spark, stage, "reviews")
 
 
+def ingest_shards_by_name(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the archived shards by column name, whatever their layouts, and return the reviews."""
+    stage = scratch_folder(spark)
+    ingest.ingest_shards_by_name(spark, _unpack_archive(spark, tables), stage)
+    return spark.read.schema(SOURCED_REVIEWS).parquet(table_path(stage, "reviews"))
+
+
 def scan_review_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every record of the accepted CSV shards as text, with the name of its file."""
-    return _scan_archive(spark, tables).records
+    return scan_shards(spark, _unpack_archive(spark, tables)).records
 
 
 def check_shard_headers(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each landed file would be loaded, and how many records it would yield."""
-    scan = _scan_archive(spark, tables)
+    scan = scan_shards(spark, _unpack_archive(spark, tables))
     return cleaning.shard_yields(scan.files, scan.records)
 
 

@@ -145,6 +145,7 @@ FROM (
 
 def run_all_stages(spark: SparkSession, tables: str) -> DataFrame:
     """Run all five jobs on the archived delivery, and count the rows of all that they stored."""
-    run = stages.Run.under(restore_landing(spark, tables), scratch_folder(spark))
+    landing, output = restore_landing(spark, tables), scratch_folder(spark)
+    run = stages.Run.under(landing, output, may_refuse_all=True)
     stages.run_stages(spark, run)
     return stages.output_counts(spark, run)

@@ -65,6 +65,7 @@ REVIEWS = schema(
     skin_type=TEXT,
     skin_tone=TEXT,
 )
+SOURCED_REVIEWS = schema(schema(file_name=TEXT), REVIEWS)
 PRODUCT_ATTRIBUTES = schema(
     product_name=TEXT,
     brand_name=TEXT,

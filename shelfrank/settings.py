@@ -58,5 +58,3 @@ GROUP_ROWS = Limit("spark.shelfrank.maxGroupRows", 100_000)
 BLOCK_VECTORS = Limit("spark.shelfrank.maxBlockVectors", 50_000)
 # Products of one customer that are counted against each other in one piece.
 BASKET_PRODUCTS = Limit("spark.shelfrank.maxBasketProducts", 1_000)
-# Bytes of a CSV shard that one task parses.
-SHARD_BYTES = Limit("spark.shelfrank.maxShardBytes", 1 << 30)

@@ -1,6 +1,8 @@
 """Headed CSV: the catalog export that comes in and the reports that go out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +12,9 @@ CATALOG_NAME = "product_info"
 
 # RFC 4180: a quoted field may span lines, and a quote inside it is doubled.
 QUOTING = {"quote": '"', "escape": '"'}
-READ_OPTIONS = {"header": True, "multiLine": True, **QUOTING}
+# Left to itself the parser settles on one line end per file, and loses records where LF and CRLF
+# are mixed. So records always end at LF, and `tidy_records` removes what is left of a CRLF.
+READ_OPTIONS = {"header": True, "multiLine": True, "lineSep": "\n", **QUOTING}
 WRITE_OPTIONS = {
     "header": True,
     "emptyValue": "",
@@ -28,7 +32,23 @@ def csv_path(folder: str, name: str) -> str:
 def read_catalog_export(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog columns of `product_info.csv` as text, found by name among any others."""
     export = spark.read.options(**READ_OPTIONS).csv(csv_path(folder, CATALOG_NAME))
-    return export.select(PRODUCTS.names)
+    names = [name.removesuffix("\r") for name in export.columns]
+    if missing := [name for name in PRODUCTS.names if name not in names]:
+        raise ValueError(f"the catalog export has no column {', '.join(missing)}")
+    fields = [name if name in PRODUCTS.names else f"column_{no}" for no, name in enumerate(names)]
+    return tidy_records(export.toDF(*fields), fields).select(PRODUCTS.names)
+
+
+def tidy_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Drop blank lines and the carriage return that ends a record, and make empty `fields` null."""
+    # Looking at no further fields lets the parser skip the long texts when nobody needs them.
+    blank = F.col(fields[0]).eqNullSafe("\r") & F.isnull(fields[1])
+
+    def tidy(field: Column) -> Column:
+        bare = F.when(field.endswith("\r"), F.left(field, F.length(field) - 1)).otherwise(field)
+        return F.when(~field.isin("", "\r"), bare)
+
+    return records.where(~blank).withColumns({name: tidy(F.col(name)) for name in fields})
 
 
 def replace_csv(rows: DataFrame, folder: str, name: str) -> None:
@@ -44,7 +64,7 @@ def read_csv(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
     """Read what `replace_csv` wrote. Sorting by the added `file_order` restores the row order."""
-    reader = spark.read.options(**READ_OPTIONS, lineSep="\n")
+    reader = spark.read.options(**READ_OPTIONS)
     file_name = F.col("_metadata.file_name")
     file_order = F.struct(
         F.regexp_extract(file_name, r"^part-(\d+)", 1).try_cast("long").alias("part"),

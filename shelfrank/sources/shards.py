@@ -1,33 +1,38 @@
 """Review shards: the CSV files that arrive in a landing folder.
 
 Spark binds CSV fields by position, so a shard with other columns would be misread without any
-error. Each file's header is therefore checked first, and only accepted shards are parsed.
+error. Each file's header is therefore checked first, and only accepted shards give records.
+
+A quoted field may span lines, so a file of any size is parsed by one task. Send many files.
 """
 
+import csv
 import fnmatch
+import io
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from shelfrank.schemas import SHARD_COLUMNS, TEXT, schema, text_schema
-from shelfrank.settings import SHARD_BYTES
-from shelfrank.sources.csv_files import QUOTING, READ_OPTIONS
+from shelfrank.schemas import INT, SHARD_COLUMNS, TEXT, schema, text_schema
+from shelfrank.sources.csv_files import READ_OPTIONS, tidy_records
 from shelfrank.sources.folders import arrow_uri, list_files
 from shelfrank.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 SHARD_NAMES = "reviews_*.csv"
-# Left to itself the parser settles on one line end per file, and loses records where LF and CRLF
-# are mixed. So records always end at LF, and `_tidy` removes what is left of a CRLF.
-SHARD_OPTIONS = {**READ_OPTIONS, "lineSep": "\n", "pathGlobFilter": SHARD_NAMES}
-LISTING = pa.schema({"file_name": pa.string(), "is_large": pa.bool_()})
+SHARD_OPTIONS = {**READ_OPTIONS, "pathGlobFilter": SHARD_NAMES}
+STATUSES = schema(file_name=TEXT, status=TEXT)
+LAYOUTS = schema(STATUSES, positions=ArrayType(INT))
 
 
 @dataclass(frozen=True)
@@ -37,38 +42,62 @@ class ShardScan:
     files: DataFrame
     records: DataFrame
 
+    def require_accepted(self) -> None:
+        """Fail if there are shards and all are refused, as when a sender has changed its layout."""
+        statuses = dict(self.files.where("status != 'ignored'").groupBy("status").count().collect())
+        if statuses and "accepted" not in statuses:
+            raise RuntimeError(f"every review shard was refused: {statuses}")
+
 
 def scan_shards(spark: SparkSession, folder: str, header: list[str] = SHARD_COLUMNS) -> ShardScan:
     """Read the shards whose first line is exactly `header`, and log the others."""
     # The reader fixes its list of files first, so it cannot meet one that landed after the check.
     parsed = spark.read.schema(shard_schema(header)).options(**SHARD_OPTIONS).csv(folder)
-    limit = SHARD_BYTES.of(spark)
-    is_large = {file.base_name: file.size > limit for file in list_files(spark, folder)}
-    listing = pa.table([list(is_large), list(is_large.values())], schema=LISTING)
-    files = materialize(check_headers(spark.createDataFrame(listing), folder, header))
-    records = parsed.select(source_file_name().alias("file_name"), "*")
-    return ShardScan(files.drop("is_large"), accepted_records(records, files, folder, header))
+    files = materialize(check_headers(landed_files(spark, folder), folder, header))
+    log_refusals(files)
+    return ShardScan(files, accepted_records(parsed.select(source_file_name(), "*"), files))
 
 
-def accepted_records(
-    parsed: DataFrame, files: DataFrame, folder: str, header: list[str]
-) -> DataFrame:
-    """The tidy records of the accepted among checked `files`. Refused shards are logged.
+def scan_shards_by_name(spark: SparkSession, folder: str, needed: Sequence[str]) -> ShardScan:
+    """Read the `needed` fields wherever each shard's own header has them, and log the others.
 
-    The records come from `parsed`, unless their shard `is_large`. The names that are collected are
-    a part of the listing that Spark holds anyway.
+    A shard is refused as 'empty', 'missing column' or 'repeated column'.
     """
-    is_split = F.col("is_large") & (F.col("status") == "accepted")
-    set_aside = dict(files.where(_is_refused() | is_split).select("file_name", "status").collect())
-    large = {name for name, status in set_aside.items() if status == "accepted"}
-    for name in sorted(set_aside.keys() - large):
-        log.warning("refused shard %s: %s", name, set_aside[name])
+    locate = partial(_locate_columns, needed=needed)
+    files = materialize(_inspect(landed_files(spark, folder), folder, locate, LAYOUTS))
+    log_refusals(files)
+    (last,) = files.agg(F.max(F.array_max("positions"))).first()
+    by_position = shard_schema([""] * (1 + (last or 1)))
+    parsed = spark.read.schema(by_position).options(**SHARD_OPTIONS).csv(folder)
+    tidy = tidy_records(parsed.select(source_file_name(), "*"), by_position.names)
+    placed = tidy.select("file_name", F.array(by_position.names).alias("fields"))
+    named = [F.col("fields")[F.col("positions")[no]].alias(name) for no, name in enumerate(needed)]
+    records = placed.join(files.dropna(), "file_name").select("file_name", *named)
+    return ShardScan(files.drop("positions"), records)
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of every file in a folder, also of those from which Spark reads no row."""
+    names = pa.array([file.base_name for file in list_files(spark, folder)], pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))
+
+
+def accepted_records(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """The tidy records that are not from a refused one of the stored, checked `files`."""
+    kept = parsed.join(refused_shards(files), "file_name", "left_anti")
+    return tidy_records(kept, kept.drop("file_name").columns)
+
 
-    records = parsed.where(~F.col("file_name").isin(list(set_aside)))
-    if large:
-        in_splits = _parse_in_splits(files.sparkSession, folder, large, header)
-        records = records.union(in_splits.select(records.columns))
-    return _tidy(records)
+def refused_shards(files: DataFrame) -> DataFrame:
+    """The checked files that are named like shards but cannot be loaded."""
+    return files.where(~F.col("status").isin("accepted", "ignored"))
+
+
+def log_refusals(files: DataFrame) -> None:
+    """One warning per reason for which any of the checked `files` is refused."""
+    per_status = refused_shards(files).groupBy("status").agg(F.count("*"), F.min("file_name"))
+    for status, n_shards, first in sorted(per_status.collect()):
+        log.warning("refused %d shards as %s, such as %s", n_shards, status, first)
 
 
 def shard_schema(header: list[str]) -> StructType:
@@ -77,9 +106,9 @@ def shard_schema(header: list[str]) -> StructType:
 
 
 def source_file_name() -> Column:
-    """The bare name of the file that a scanned row came from."""
+    """The column `file_name`: the bare name of the file that a scanned row came from."""
     encoded = F.col("_metadata.file_name")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def check_headers(files: DataFrame, folder: str, header: list[str] = SHARD_COLUMNS) -> DataFrame:
@@ -88,97 +117,53 @@ def check_headers(files: DataFrame, folder: str, header: list[str] = SHARD_COLUM
     The status is 'ignored' (not named like a shard), 'empty', 'accepted', 'reordered' (the right
     columns in the wrong order) or 'mismatch'.
     """
-    uri = arrow_uri(files.sparkSession, folder)
+    return _inspect(files, folder, partial(_compare_header, header=header), STATUSES)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _inspect(
+    files: DataFrame, folder: str, judge: Callable[[BinaryIO], dict], columns: StructType
+) -> DataFrame:
+    """What `judge` says, inside a task, about each file that is named like a shard."""
+    uri, arrow_columns = arrow_uri(files.sparkSession, folder), to_arrow_schema(columns)
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
+
+        def verdict(name: str) -> dict:
+            if not fnmatch.fnmatchcase(name, SHARD_NAMES):
+                return {"file_name": name, "status": "ignored"}
+            with system.open_input_file(f"{root}/{name}") as file:
+                return {"file_name": name, **judge(file)}
+
         for batch in batches:
             names = batch["file_name"].to_pylist()
-            statuses = [_status(system, root, name, header) for name in names]
-            yield batch.append_column("status", pa.array(statuses, pa.string()))
+            yield pa.RecordBatch.from_pylist(list(map(verdict, names)), arrow_columns)
 
-    return files.mapInArrow(judge, schema(files.schema, status=TEXT))
+    return files.mapInArrow(inspect, columns)
 
 
-def _status(system: fs.FileSystem, folder: str, name: str, header: list[str]) -> str:
-    if not fnmatch.fnmatchcase(name, SHARD_NAMES):
-        return "ignored"
+def _compare_header(file: BinaryIO, header: list[str]) -> dict:
     expected = ",".join(header).encode()
-    with system.open_input_file(f"{folder}/{name}") as file:
-        start = file.read(len(expected) + len(b"\r\n"))
+    start = file.read(len(expected) + len(b"\r\n"))
     if not start:
-        return "empty"
+        return {"status": "empty"}
     found = start.replace(b"\r\n", b"\n").split(b"\n")[0]
     if found == expected:
-        return "accepted"
-    return "reordered" if sorted(found.split(b",")) == sorted(expected.split(b",")) else "mismatch"
-
-
-def refused_shards(files: DataFrame) -> DataFrame:
-    """The checked files that are named like shards but cannot be loaded."""
-    return files.where(_is_refused())
-
-
-def _is_refused() -> Column:
-    return ~F.col("status").isin("accepted", "ignored")
-
-
-def _tidy(records: DataFrame) -> DataFrame:
-    """Drop blank lines and the carriage return that ends a record, and make empty fields null."""
-    fields = [name for name in records.columns if name != "file_name"]
-    # Looking at no further fields lets the parser skip the long texts when nobody needs them.
-    blank = F.col(fields[0]).eqNullSafe("\r") & F.isnull(fields[1])
-
-    def tidy(field: Column) -> Column:
-        bare = F.when(field.endswith("\r"), F.left(field, F.length(field) - 1)).otherwise(field)
-        return F.when(~field.isin("", "\r"), bare)
-
-    return records.where(~blank).withColumns({name: tidy(F.col(name)) for name in fields})
-
-
-def _parse_in_splits(
-    spark: SparkSession, folder: str, names: set[str], header: list[str]
-) -> DataFrame:
-    """Parse shards that are too large for the one task that a multi-line CSV file gets.
-
-    Plain lines can be read in splits. A line with an odd number of quotes opens or closes a record
-    that spans lines, so counting such lines from the start of the file tells which belong together.
-    """
-    line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = (
-        spark.read.options(lineSep="\n", pathGlobFilter=SHARD_NAMES)
-        .text(folder)
-        .where(source_file_name().isin(names))
-        .select(
-            source_file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            n_quotes.bitwiseAND(1).alias("is_odd"),
-            line,
-        )
-    )
-    earlier_splits = Window.partitionBy("file_name").orderBy("split")
-    splits = (
-        lines.groupBy("file_name", "split")
-        .agg(F.sum("is_odd").alias("n"))
-        .select("file_name", "split", (F.sum("n").over(earlier_splits) - F.col("n")).alias("carry"))
-    )
-    so_far = Window.partitionBy("file_name", "split").orderBy("position")
-    counted = materialize(
-        lines.join(splits, ["file_name", "split"])
-        .withColumn("n_odd", F.col("carry") + F.sum("is_odd").over(so_far))
-        .withColumn("line_no", F.row_number().over(so_far))
-        .where((F.col("split") > 0) | (F.col("line_no") > 1))
-    )
-    stands_alone = (F.col("is_odd") == 0) & (F.col("n_odd").bitwiseAND(1) == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "value")))["value"]
-    rejoined = (
-        counted.where(~stands_alone)
-        .groupBy("file_name", F.shiftright(F.col("n_odd") + 1, 1))
-        .agg(F.array_join(in_order, "\n").alias("value"))
-    )
-    texts = counted.where(stands_alone & (line != "")).select("file_name", "value")
-    texts = texts.unionByName(rejoined.select("file_name", "value"))
-    fields = F.from_csv(line, shard_schema(header).toDDL(), QUOTING)
-    return texts.select("file_name", fields.alias("fields")).select("file_name", "fields.*")
+        return {"status": "accepted"}
+    is_reordered = sorted(found.split(b",")) == sorted(expected.split(b","))
+    return {"status": "reordered" if is_reordered else "mismatch"}
+
+
+def _locate_columns(file: BinaryIO, needed: Sequence[str]) -> dict:
+    lines = io.TextIOWrapper(file, encoding="utf-8", errors="replace", newline="")
+    try:
+        names = next(filter(None, csv.reader(lines)), None)
+    except csv.Error:
+        # A field beyond the reader's size limit, as after a quote that is never closed.
+        return {"status": "missing column"}
+    if names is None:
+        return {"status": "empty"}
+    counts = set(map(names.count, needed))
+    if counts != {1}:
+        return {"status": "missing column" if 0 in counts else "repeated column"}
+    return {"status": "accepted", "positions": list(map(names.index, needed))}

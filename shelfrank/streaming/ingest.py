@@ -1,24 +1,20 @@
 """Loading review shards as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.cleaning import REVIEW_FIELDS, clean_reviews
-from shelfrank.operators.groups import union_all
-from shelfrank.schemas import BOOLEAN, REVIEWS, SHARD_COLUMNS, TEXT, schema
-from shelfrank.settings import SHARD_BYTES
+from shelfrank.schemas import SHARD_COLUMNS, SOURCED_REVIEWS
 from shelfrank.sources import shards
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store, Table
 from shelfrank.streaming.feeds import feed, watching_session
 
-LOADED_REVIEWS = Table("reviews", schema(schema(file_name=TEXT), REVIEWS), append=True)
-SHARD_LOG = Table("shards", schema(file_name=TEXT, is_large=BOOLEAN, status=TEXT), append=True)
+LOADED_REVIEWS = Table("reviews", SOURCED_REVIEWS, append=True)
+SHARD_LOG = Table("shards", shards.STATUSES, append=True)
 
 # Further files wait for the next batch.
 MAX_FILES_PER_BATCH = 10_000
-# The columns of Spark's source of whole files.
-BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def load_shards(
@@ -26,30 +22,22 @@ def load_shards(
 ) -> StreamingQuery:
     """Append the clean records of each accepted shard once, and log every shard's status.
 
-    A file without a single record, not even a header, never reaches a batch and is not logged.
+    An empty or blank file starts a batch but has no row in it. So each batch also checks the listed
+    files that the log lacks, and logs those that it must refuse.
     """
 
     def write_batch(batch: DataFrame) -> None:
-        arrived = batch.select("file_name", "is_large").distinct()
-        files = store.write(SHARD_LOG, shards.check_headers(arrived, landing, header))
-        records = shards.accepted_records(batch.drop("is_large"), files, landing, header)
+        logged, arrived = store.read(SHARD_LOG), batch.select("file_name").distinct()
+        unlogged = shards.landed_files(store.spark, landing).join(logged, "file_name", "left_anti")
+        files = materialize(shards.check_headers(arrived.union(unlogged).distinct(), landing, header))
+        settled = files.join(arrived, "file_name").union(shards.refused_shards(files))
+        shards.log_refusals(store.write(SHARD_LOG, settled.subtract(logged)))
+        records = shards.accepted_records(batch, files)
         store.write(LOADED_REVIEWS, clean_reviews(records, "file_name"))
 
-    arrivals = _arrivals(watching_session(store.spark), landing, header)
-    return feed(arrivals, store, write_batch, every)
-
-
-def _arrivals(spark: SparkSession, landing: str, header: list[str]) -> DataFrame:
-    """The records of each new shard, or just one row with its name if it `is_large`."""
-
-    def reader() -> DataStreamReader:
-        options = shards.SHARD_OPTIONS | {"maxFilesPerTrigger": MAX_FILES_PER_BATCH}
-        return spark.readStream.options(**options)
-
-    is_large = F.col("_metadata.file_size") > SHARD_BYTES.of(spark)
-    file = shards.source_file_name().alias("file_name"), is_large.alias("is_large")
-    # Headers are read as records, so that a shard with nothing else is checked too. Cleaning
+    reader = watching_session(store.spark).readStream.options(**shards.SHARD_OPTIONS)
+    # Headers are read as records, so that a shard with nothing else is in a batch too. Cleaning
     # drops them again, since a column's name is no rating.
-    parsed = reader().csv(landing, shards.shard_schema(header), header=False).where(~is_large)
-    listed = reader().load(landing, "binaryFile", BINARY_FILE).where(is_large)
-    return union_all([parsed.select(*file, *REVIEW_FIELDS), listed.select(*file)])
+    reader = reader.options(header=False, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+    parsed = reader.csv(landing, shards.shard_schema(header))
+    return feed(parsed.select(shards.source_file_name(), *REVIEW_FIELDS), store, write_batch, every)

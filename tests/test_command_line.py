@@ -86,6 +86,14 @@ def test_a_run_on_awkward_files_with_nobody_to_test(spark, odd_tables, tmp_path)
     assert_rows(reporting.run_all_stages(spark, odd_tables).drop("stage"), expected.items())
 
 
+def test_a_run_fails_if_every_shard_is_refused(spark, tmp_path):
+    write_csv(tmp_path / "reviews_0.csv", ["number", *SHARD_COLUMNS], [])
+    write_csv(tmp_path / "product_info.csv", PRODUCTS.names, [])
+    with pytest.raises(RuntimeError, match="every review shard was refused"):
+        command(spark, "run", tmp_path, tmp_path / "output")
+    assert not (tmp_path / "output").exists()
+
+
 def test_a_finished_run_is_left_alone(spark, run, capsys):
     command(spark, "run", run.landing, Path(run.stage).parent, *BRIEF_OPTIONS)
     assert "all were finished" in capsys.readouterr().out

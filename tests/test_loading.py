@@ -4,14 +4,14 @@ from collections import Counter
 
 import pytest
 
-from shelfrank.jobs.ingest import ingest_files
+from shelfrank.jobs.ingest import ingest_files, ingest_shards_by_name
 from shelfrank.plans import loading, replaying
 from shelfrank.plans.inputs import restore_landing
 from shelfrank.schemas import PRODUCTS
-from shelfrank.settings import SHARD_BYTES
+from shelfrank.sources.csv_files import read_catalog_export
 from shelfrank.sources.tables import read_table
 from tests.brute_force import file_status, shard_records
-from tests.odd_shop import LANDED_FILES
+from tests.odd_shop import HEADER, LANDED_FILES, RECORD
 from tests.support import (
     assert_rows,
     day,
@@ -46,17 +46,21 @@ def test_records(spark, tables):
     assert_rows(loading.scan_review_shards(spark, tables), expected_records(tables))
 
 
-def test_large_shards_give_the_same_records_when_read_in_splits(spark, odd_tables):
-    tiny_splits = {SHARD_BYTES: 90, "spark.sql.files.maxPartitionBytes": 2048}
-    with session_settings(spark, tiny_splits):
-        assert_rows(loading.scan_review_shards(spark, odd_tables), expected_records(odd_tables))
+def test_a_stray_quote_loses_no_record_in_a_file_of_many_splits(spark, tmp_path):
+    records = [RECORD] * 10 + [f'{RECORD} 5" brush'] + [RECORD] * 989
+    tables = write_tables(tmp_path, review_files=[("reviews_1.csv", "\n".join([HEADER, *records]))])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        assert loading.scan_review_shards(spark, tables).count() == 1_000
+        assert replaying.stream_ingest_files(spark, tables).count() == 1_000
 
 
-def test_a_record_may_span_many_splits(spark, tmp_path):
-    files = [("reviews_quoted.csv", LANDED_FILES["reviews_quoted.csv"])]
-    tables = write_tables(tmp_path, review_files=files)
-    with session_settings(spark, {SHARD_BYTES: 1, "spark.sql.files.maxPartitionBytes": 16}):
-        assert_rows(loading.scan_review_shards(spark, tables), shard_records(files))
+def test_a_catalog_may_change_its_line_ends(spark, tmp_path):
+    ends = ["\r\n"] * 5 + ["\r\n\r\n"] + ["\n"] * 94
+    records = [f'P{no},"Balm\n{no}",Acme,Care,,9.5,{no}{end}' for no, end in enumerate(ends)]
+    content = "".join([",".join(PRODUCTS.names), "\r\n", *records])
+    (tmp_path / "product_info.csv").write_text(content, newline="")
+    expected = [(f"P{no}", f"Balm\n{no}", "Acme", "Care", None, "9.5", str(no)) for no in range(100)]
+    assert_rows(read_catalog_export(spark, str(tmp_path)), expected)
 
 
 def test_statuses_and_yields(spark, tables, tmp_path):
@@ -79,10 +83,37 @@ def test_streamed_reviews(spark, tables, tmp_path):
     assert_rows(replaying.stream_ingest_files(spark, tables), expected_reviews(tables, tmp_path))
 
 
-def test_large_shards_are_streamed_in_splits_too(spark, odd_tables, tmp_path):
-    with session_settings(spark, {SHARD_BYTES: 150, "spark.sql.files.maxPartitionBytes": 8192}):
-        loaded = replaying.stream_ingest_files(spark, odd_tables)
-    assert_rows(loaded, expected_reviews(odd_tables, tmp_path))
+def test_loading_by_name_gives_the_same_reviews_for_the_usual_header(spark, tables, tmp_path):
+    files = table_rows(tables, "review_files")
+    usual = {name for name, content in files if file_status(name, content) == "accepted"}
+    loaded = loading.ingest_shards_by_name(spark, tables).collect()
+    assert_rows([row for row in loaded if row[0] in usual], expected_reviews(tables, tmp_path))
+
+
+def test_each_shard_is_read_by_its_own_header(spark, tmp_path):
+    landing, stage = tmp_path / "landing", str(tmp_path / "stage")
+    wider = ',"skin_tone","a,\nb",skin_type,submission_time,is_recommended,rating,product_id'
+    files = {
+        "usual": f"\r\n{HEADER}\n{RECORD}",
+        "wider": f'{wider},"author_id"\r\n0,fair,"x\ny",dry,2024-07-05,1.0,5,P1,a1\r\n1,tan\r\n',
+        "lacking": f"{HEADER.replace('rating', 'Rating')}\n{RECORD}",
+        "repeating": f"{HEADER},rating\n{RECORD},1",
+        "empty": "",
+    }
+    landing.mkdir()
+    for name, content in files.items():
+        (landing / f"reviews_{name}.csv").write_text(content, newline="")
+
+    refused = ingest_shards_by_name(spark, str(landing), stage)["refused_shards"].collect()
+    assert [row.status for row in refused] == ["empty", "missing column", "repeated column"]
+    review = "a1", "P1", 5, 1.0, day("2024-07-05"), "dry", "fair"
+    assert_rows(read_table(spark, stage, "reviews"), [review, review])
+
+    for name in ("usual", "wider"):
+        (landing / f"reviews_{name}.csv").write_text(files["lacking"])
+    with pytest.raises(RuntimeError, match="every review shard was refused"):
+        ingest_shards_by_name(spark, str(landing), stage)
+    assert_rows(read_table(spark, stage, "reviews"), [review, review])
 
 
 def test_the_job_replaces_its_tables_and_audits_the_load(spark, odd_tables, tmp_path):
@@ -105,7 +136,8 @@ def test_the_job_replaces_its_tables_and_audits_the_load(spark, odd_tables, tmp_
     assert_rows(findings["repeated_catalog_keys"], [key for key in keys.items() if key[1] > 1])
 
 
-def test_files_may_have_more_columns_than_the_job_uses(spark, tmp_path):
+@pytest.mark.parametrize("by_name", [False, True])
+def test_files_may_have_more_columns_than_the_job_uses(spark, tmp_path, by_name):
     header = ["", "rating", "author_id", "is_recommended", "submission_time", "title"]
     header += ["skin_tone", "skin_type", "product_id"]
     landing, stage = tmp_path / "landing", str(tmp_path / "stage")
@@ -114,7 +146,7 @@ def test_files_may_have_more_columns_than_the_job_uses(spark, tmp_path):
     (landing / "product_info.csv").write_text(
         f"size,{','.join(PRODUCTS.names)}\r\n50 mL,P1,Balm,Acme,Care,Lips,9.5,3\r\n"
     )
-    ingest_files(spark, str(landing), stage, header)
+    ingest_files(spark, str(landing), stage, None if by_name else header)
     review = "a1", "P1", 5, None, day("2023-02-01"), "dry", None
     assert_rows(read_table(spark, stage, "reviews"), [review])
     product = "P1", "Balm", "Acme", "Care", "Lips", 9.5, 3

@@ -14,6 +14,7 @@ from shelfrank.operators.lists import list_entries
 from shelfrank.plans import loading, replaying
 from shelfrank.schemas import REVIEWS
 from shelfrank.settings import ListSettings, ModelSettings
+from shelfrank.sources.shards import scan_shards
 from shelfrank.sources.store import Store
 from shelfrank.sources.tables import read_table
 from shelfrank.streaming.feeds import REPLAY_BATCHES, watch_folder
@@ -95,6 +96,18 @@ def test_a_shard_is_loaded_once_across_a_stop(spark, tmp_path, interrupted):
     assert_rows(refused, [("reviews_reordered.csv", "reordered")])
 
 
+def test_the_stream_refuses_the_same_shards_as_the_batch_job(spark, tmp_path):
+    landing, folder = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    for files in (LANDED_FILES, {"reviews_blank.csv": "\n\n"}, {"reviews_zero_bytes.csv": ""}):
+        for name, content in files.items():
+            Path(landing, name).write_text(content, newline="")
+        load_shards(str(landing), Store(spark, folder)).awaitTermination()
+
+    in_batch = scan_shards(spark, str(landing)).files.where("status != 'ignored'")
+    assert_rows(Store(spark, folder).read(SHARD_LOG), in_batch.collect())
+
+
 def test_a_weekly_leader_is_overtaken_across_a_stop(deliver, interrupted):
     job, sunday = partial(follow_weekly_leaders, count=1), day("2024-01-07")
     first = [("a", "P1", 5, None, JANUARY), *[("b", "P2", 5, None, JANUARY)] * 3]
