@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
-from shelfrank.functions.least_squares import Runs, rating_sums, solve_runs, sums_width
+from shelfrank.functions.least_squares import Runs, rating_sums, solve_runs, solve_sums, sums_width
 from shelfrank.functions.vectors import find_runs, to_lists, to_matrix, whole_runs
-from shelfrank.operators.solving import solve_from_sums, solve_side, sums_batch, sums_schema
+from shelfrank.operators.solving import solve_side, solved_schema
 from shelfrank.partitioning import task_count
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
 from shelfrank.settings import BLOCK_VECTORS, ModelSettings
@@ -25,8 +25,12 @@ BUNDLE = "customers array<string>, sizes array<long>, partners array<int>, ratin
 CUSTOMERS_PER_BUNDLE = 200
 BUNDLES_PER_STEP = 500
 CUSTOMER_VECTORS = f"{CUSTOMER} string, features array<double>"
-# Every task sends one row of sums per product, so it should digest this many ratings for each.
+# A task may send sums for every product, so it should digest this many ratings for each.
 MIN_RATINGS_PER_SUM = 20
+# Products are solved in sections, by their place in id order. A task sends each section one row:
+# its part of the customers' Gram matrix, and its sums for the products that it has `touched`.
+SECTION_PRODUCTS = 512
+SECTION_SUMS = "section int, gram binary, touched array<long>, sums binary"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -57,14 +61,14 @@ class BroadcastAlternation:
     """The same results for products that fit into one block, without shuffling any rating again.
 
     Ratings are stored once in bundles of customers. In an iteration, each task solves its customers
-    against the broadcast product vectors and at once folds them into one row of sums per product.
-    Customer vectors never leave their task, and the most reviewed product costs the shuffle no more
-    than any other. No customer is hot here, since none has more ratings than there are products.
+    against the broadcast product vectors and at once folds them into sums for the products that they
+    rated. Customer vectors never leave their task, and a bestseller costs the shuffle one row of
+    sums per task. No customer is hot here, since none has more ratings than there are products.
     """
 
     def __init__(self, ratings: DataFrame, products: DataFrame, model: ModelSettings):
         self.model = model
-        shared = _share(products)
+        shared = self.last_shared = _share(products)
         bundles = _by_customer(ratings).mapInArrow(lambda rows: _bundle(rows, shared.value), BUNDLE)
         self.bundles, n_ratings = run_together(
             ratings.sparkSession, lambda: materialize(bundles), ratings.count
@@ -82,11 +86,16 @@ class BroadcastAlternation:
     def next_products(self, products: DataFrame) -> DataFrame:
         """The best product vectors for those `customers`, with each one's part of the `loss`."""
         shared, model = _share(products), self.model
-        bundles = self.bundles.drop("customers").coalesce(self.n_tasks)
-        parts = bundles.mapInArrow(
-            lambda own: _product_sums(own, shared.value, model), sums_schema(PRODUCT)
+        self.last_shared.unpersist()
+        self.last_shared = shared
+        n_sections = max(1, math.ceil(len(shared.value) / SECTION_PRODUCTS))
+        return (
+            self.bundles.drop("customers")
+            .coalesce(self.n_tasks)
+            .mapInArrow(lambda own: _section_sums(own, shared.value, model), SECTION_SUMS)
+            .repartitionById(n_sections, "section")
+            .mapInArrow(lambda own: _solve_section(own, shared.value, model), solved_schema(PRODUCT))
         )
-        return solve_from_sums(parts, PRODUCT, np.zeros((model.rank, model.rank)), model)
 
 
 def alternation(
@@ -162,14 +171,35 @@ def _customer_vectors(
         yield pa.record_batch({CUSTOMER: customers, "features": to_lists(vectors)})
 
 
-def _product_sums(
+def _section_sums(
     bundles: Batches, products: pa.Table, model: ModelSettings
 ) -> Iterator[pa.RecordBatch]:
-    """One row of sums per product. Each carries this task's part of the Gram matrix along."""
+    # Zeros take up memory only where they are written to.
     sums = np.zeros((len(products), sums_width(model.rank)))
+    gram, is_touched = np.zeros((model.rank, model.rank)), np.zeros(len(products), dtype=bool)
     for _, runs, vectors in _solve(bundles, products, model):
-        sums += rating_sums(runs.transposed(len(products)), vectors, model)
-        gram = (vectors.T @ vectors)[np.triu_indices(model.rank)]
-        sums[:, : len(gram)] += gram
-    if len(products):
-        yield sums_batch(PRODUCT, products[PRODUCT].combine_chunks(), sums)
+        by_product = runs.transposed(len(products))
+        rated = np.flatnonzero(by_product.sizes)
+        sums[rated] += rating_sums(by_product._replace(sizes=by_product.sizes[rated]), vectors, model)
+        gram += vectors.T @ vectors
+        is_touched[rated] = True
+    for section, first in enumerate(range(0, len(products), SECTION_PRODUCTS)):
+        touched = np.flatnonzero(is_touched[first : first + SECTION_PRODUCTS])
+        row = np.int32(section), gram.tobytes(), touched, sums[first + touched].tobytes()
+        yield pa.record_batch([[value] for value in row], ["section", "gram", "touched", "sums"])
+
+
+def _solve_section(
+    parts: Batches, products: pa.Table, model: ModelSettings
+) -> Iterator[pa.RecordBatch]:
+    """Add up what all tasks sent for one section, and solve its products."""
+    sums = np.zeros((SECTION_PRODUCTS, sums_width(model.rank)))
+    gram, ids = np.zeros((model.rank, model.rank)), []
+    for part in (row for batch in parts for row in batch.to_pylist()):
+        ids = products[PRODUCT].slice(part["section"] * SECTION_PRODUCTS, SECTION_PRODUCTS)
+        gram += np.frombuffer(part["gram"]).reshape(gram.shape)
+        sums[part["touched"]] += np.frombuffer(part["sums"]).reshape(-1, sums.shape[1])
+    if len(ids):
+        vectors, losses = solve_sums(sums[: len(ids)], gram, model)
+        solved = {PRODUCT: ids.combine_chunks(), "features": to_lists(vectors), "loss": losses}
+        yield pa.record_batch(solved)

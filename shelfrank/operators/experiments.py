@@ -35,7 +35,7 @@ def _fit_side_by_side(
     """Fit a model on each trial's rows with its settings, and list for the test customers."""
 
     def try_out(train: DataFrame, settings: ModelSettings) -> DataFrame:
-        return model_lists(fit_model(train, ids, settings), holdout, lists, ids)
+        return model_lists(fit_model(train, settings), holdout, lists, ids)
 
     fits = (partial(try_out, *trial) for trial in trials.values())
     return Methods.named(dict(zip(trials, run_together(holdout.rows.sparkSession, *fits))))
@@ -121,7 +121,7 @@ def time_split_comparison(
     baselines, model = run_together(
         reviews.sparkSession,
         lambda: baseline_lists(holdout, lists, popularity_pools(holdout.train, lists.pool_size)),
-        lambda: fit_model(holdout.train, IdDictionaries.fit(holdout.train), settings),
+        lambda: fit_model(holdout.train, settings),
     )
     methods = baselines.plus(FACTOR_MODEL, model_lists(model, holdout, lists))
     return compare_on_many_products(holdout.test, methods, lists.length)

@@ -4,30 +4,22 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from py4j.protocol import Py4JJavaError
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import run_together
 from shelfrank.operators.alternation import alternation, solve_customers
 from shelfrank.operators.groups import with_key_in
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.splitting import Holdout
 from shelfrank.schemas import CUSTOMER, FLOAT, PAIR, PRODUCT, VECTOR
-from shelfrank.settings import GROUP_ROWS, ListSettings, ModelSettings
-from shelfrank.sources.scratch import materialize, shared_folder
+from shelfrank.settings import ListSettings, ModelSettings
+from shelfrank.sources.scratch import materialize
 
 # The name under which reports show the model.
 FACTOR_MODEL = "ALS"
 
-# MLlib gets a block per core while that leaves each block between these numbers of ratings.
-MIN_BLOCK_RATINGS = 20_000
-MAX_BLOCK_RATINGS = 5_000_000
-# With fewer ids than this on a side, their vectors may well not span all factors.
-MIN_IDS_PER_FACTOR = 3
-CHECKPOINT_INTERVAL = 5
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -42,61 +34,25 @@ def single_precision(vectors: DataFrame, key: str) -> DataFrame:
     return vectors.select(key, F.col("features").cast(VECTOR))
 
 
-def fit_model(train: DataFrame, ids: IdDictionaries, settings: ModelSettings) -> FactorModel:
-    """Fit a vector for every customer and product in `train`, with stars as confidence.
-
-    MLlib does the fit where it can. It gathers all ratings of an id in one task, and it has no
-    answer for an id without a positive rating unless the other side's vectors span all factors.
-    With a hot id or such thin data, the same loss is minimised by `alternation` instead.
-    """
-    is_even = ids.extent.most_per_id <= GROUP_ROWS.of(train.sparkSession)
-    is_ample = ids.extent.fewest_ids >= MIN_IDS_PER_FACTOR * settings.rank
-    fitted = _fit_with_mllib(train, ids, settings) if is_even and is_ample else None
-    return fitted or _fit_by_alternation(train.select(*PAIR, "rating"), settings)
-
-
-def _fit_with_mllib(
-    train: DataFrame, ids: IdDictionaries, settings: ModelSettings
-) -> FactorModel | None:
-    """MLlib's model, or None if the ratings turn out too thin for it."""
-    if train.isEmpty():
-        return None
-    context, n_ratings = train.sparkSession.sparkContext, ids.extent.n_interactions
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(train.sparkSession))
-    n_blocks = max(
-        min(context.defaultParallelism, math.ceil(n_ratings / MIN_BLOCK_RATINGS)),
-        math.ceil(n_ratings / MAX_BLOCK_RATINGS),
-    )
-    estimator = (
-        ALS(implicitPrefs=True, userCol="user_idx", itemCol="item_idx", seed=settings.seed)
-        .setRank(settings.rank)
-        .setMaxIter(settings.iterations)
-        .setRegParam(settings.reg_param)
-        .setAlpha(settings.alpha)
-        .setNumBlocks(n_blocks)
-        .setCheckpointInterval(CHECKPOINT_INTERVAL)
-    )
-    try:
-        fitted = estimator.fit(train if "user_idx" in train.columns else ids.encode(train))
-    except Py4JJavaError as error:
-        if "SingularMatrixException" in str(error):
-            return None
-        raise
-    customers = fitted.userFactors.join(ids.customers, F.col("id") == F.col("user_idx"))
-    products = fitted.itemFactors.join(ids.products, F.col("id") == F.col("item_idx"))
-    products = materialize(single_precision(products, PRODUCT))
-    return FactorModel(single_precision(customers, CUSTOMER), products)
-
-
-def _fit_by_alternation(ratings: DataFrame, settings: ModelSettings) -> FactorModel:
-    # Hashes give each product a random start of about unit length that no retry can change.
+def starting_vectors(products: DataFrame, settings: ModelSettings) -> DataFrame:
+    """For each distinct product, a random vector of about unit length that no retry can change."""
     scale = math.sqrt(3 / settings.rank) / 2**63
     start = F.transform(
         F.sequence(F.lit(1), F.lit(settings.rank)),
         lambda factor: F.xxhash64(PRODUCT, F.lit(settings.seed), factor) * scale,
     )
-    products = materialize(ratings.select(PRODUCT).distinct().withColumn("features", start))
+    return products.select(PRODUCT).distinct().withColumn("features", start)
+
+
+def fit_model(train: DataFrame, settings: ModelSettings) -> FactorModel:
+    """Fit a vector for every customer and product in stored `train` rows, with stars as confidence.
+
+    The model depends on the ratings and the settings alone, up to the rounding of sums. MLlib's ALS
+    minimises the same loss, but gathers all ratings of an id in one task, and a bestseller can hold
+    a large share of them.
+    """
+    ratings = train.select(*PAIR, "rating")
+    products = materialize(starting_vectors(ratings, settings))
     steps = alternation(ratings, products, settings)
     for _ in range(settings.iterations):
         products = steps.next_products(products)
@@ -137,5 +93,9 @@ def fit_and_recommend(
     lists: ListSettings = ListSettings(),
 ) -> DataFrame:
     """Index both sides of the split, fit on the training rows and list for the test customers."""
-    ids = IdDictionaries.fit(holdout.rows)
-    return model_lists(fit_model(holdout.train, ids, settings), holdout, lists, ids)
+    ids, model = run_together(
+        holdout.rows.sparkSession,
+        lambda: IdDictionaries.fit(holdout.rows),
+        lambda: fit_model(holdout.train, settings),
+    )
+    return model_lists(model, holdout, lists, ids)

@@ -22,7 +22,6 @@ from shelfrank.functions.matching import best_matches, cells_in, leading, score_
 from shelfrank.functions.vectors import locate, to_matrix
 from shelfrank.operators.blocks import Batches, ProductBlocks
 from shelfrank.operators.factorization import FactorModel, fit_model, fold_in
-from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.lists import best_lists
 from shelfrank.operators.popularity import is_own_pool, store_pools, training_pools
 from shelfrank.operators.scoring import best_products
@@ -52,7 +51,7 @@ def rerank(
     training and leaves the label only its small share in one of them.
     """
     holdout, rehearsal = (Holdout.of_history(history, recency=recency) for recency in (1, 2))
-    model = fit_model(holdout.train, IdDictionaries.fit(history), settings)
+    model = fit_model(holdout.train, settings)
 
     def rehearse() -> list[float]:
         earlier = FactorModel(fold_in(rehearsal.seen, model.products, settings), model.products)

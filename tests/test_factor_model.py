@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from shelfrank.jobs import training as jobs
 from shelfrank.jobs.models import load_model
+from shelfrank.operators import alternation
 from shelfrank.operators.alternation import BroadcastAlternation
-from shelfrank.operators.factorization import fit_model
+from shelfrank.operators.factorization import fit_and_recommend, fit_model
 from shelfrank.operators.indexing import IdDictionaries
+from shelfrank.operators.lists import list_entries
 from shelfrank.plans import loading, training
 from shelfrank.plans.inputs import read_holdout
 from shelfrank.schemas import REVIEWS
@@ -68,16 +71,44 @@ def test_the_saved_model_has_a_solved_vector_per_training_id(spark, planted_tabl
 def test_every_route_fits_odd_ratings(spark, odd_tables, route):
     holdout = read_holdout(spark, odd_tables)
     with session_settings(spark, ROUTES[route]):
-        model = fit_model(holdout.train, IdDictionaries.fit(holdout.rows), BRIEF)
+        model = fit_model(holdout.train, BRIEF)
     customers, products = (vectors_of(side.collect()) for side in (model.customers, model.products))
     assert any(vector.any() for vector in products.values())
     assert_one_side_solves_the_other(training_ratings(odd_tables), customers, products)
 
 
+def test_no_size_limit_changes_a_recommendation(spark, planted_tables, monkeypatch):
+    holdout, entries = read_holdout(spark, planted_tables), []
+    for limits in ROUTES.values():
+        with session_settings(spark, limits):
+            entries.append(sorted(list_entries(fit_and_recommend(holdout, BRIEF)).collect()))
+        monkeypatch.setattr(alternation, "SECTION_PRODUCTS", 50)
+    for other in entries[1:]:
+        assert [row[:3] for row in other] == [row[:3] for row in entries[0]]
+        assert np.allclose([row.score for row in other], [row.score for row in entries[0]])
+
+
+def test_the_fit_reaches_the_loss_of_mllib(spark, planted_tables):
+    train = read_holdout(spark, planted_tables).train
+    ids, model = IdDictionaries.fit(train), fit_model(train, DEFAULTS)
+    estimator = ALS(rank=32, alpha=10, implicitPrefs=True, userCol="user_idx", itemCol="item_idx")
+    fitted = estimator.setNumBlocks(2).setSeed(1).fit(ids.encode(train))
+    theirs = [
+        factors.join(index.toDF("name", "id", "n"), "id").select("name", "features")
+        for factors, index in ((fitted.userFactors, ids.customers), (fitted.itemFactors, ids.products))
+    ]
+
+    def loss(*sides) -> float:
+        vectors = (vectors_of(side.collect()) for side in sides)
+        return brute_force.loss(training_ratings(planted_tables), *vectors, DEFAULTS)
+
+    assert loss(model.customers, model.products) < 1.05 * loss(*theirs)
+
+
 def test_many_ids_with_hardly_a_positive_rating_are_fitted_too(spark):
     ratings = {(f"c{number}", f"P{number}"): 5 if number < 3 else 0 for number in range(120)}
     train = frame(spark, REVIEWS, [(*pair, stars) for pair, stars in ratings.items()])
-    model = fit_model(train, IdDictionaries.fit(train), BRIEF)
+    model = fit_model(train, BRIEF)
     customers, products = (vectors_of(side.collect()) for side in (model.customers, model.products))
     assert_one_side_solves_the_other(ratings, customers, products)
 
