@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -14,23 +15,36 @@ from shelfrank.sources.folders import exists, read_text, write_text
 from shelfrank.sources.tables import read_table, replace_table
 
 SETTINGS_FILE = "settings.json"
+# Says whether the last save was finished. Vectors that come from elsewhere have no such file.
+STATE_FILE, SAVING, SAVED = "state.txt", "saving", "saved"
 
 
-def save_model(model: FactorModel, settings: ModelSettings, folder: str) -> None:
-    """Replace both tables of vectors, in single precision, and note the settings beside them."""
+def save_model(
+    model: FactorModel, settings: ModelSettings, folder: str, ids: IdDictionaries | None = None
+) -> None:
+    """Replace both tables of vectors, in single precision, the settings and any dictionaries.
+
+    Until all of these are written, the folder is marked so that `load_model` refuses it.
+    """
     spark = model.products.sparkSession
-    customers = single_precision(model.customers, CUSTOMER)
-    products = single_precision(model.products, PRODUCT)
-    run_together(
-        spark,
-        lambda: replace_table(customers, folder, "customer_factors"),
-        lambda: replace_table(products, folder, "product_factors"),
-    )
+    tables = {
+        "customer_factors": single_precision(model.customers, CUSTOMER),
+        "product_factors": single_precision(model.products, PRODUCT),
+    }
+    writes = [partial(replace_table, rows, folder, name) for name, rows in tables.items()]
+    if ids is not None:
+        writes.append(partial(save_dictionaries, ids, folder))
+    write_text(spark, f"{folder}/{STATE_FILE}", SAVING)
+    run_together(spark, *writes)
     write_text(spark, f"{folder}/{SETTINGS_FILE}", json.dumps(asdict(settings)))
+    write_text(spark, f"{folder}/{STATE_FILE}", SAVED)
 
 
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
     """Scans of the saved vectors. They are keyed by id, so scoring needs no dictionary."""
+    state = f"{folder}/{STATE_FILE}"
+    if exists(spark, state) and read_text(spark, state) != SAVED:
+        raise RuntimeError(f"the model in {folder} is only half saved; run its job again")
     return FactorModel(
         read_table(spark, folder, "customer_factors"), read_table(spark, folder, "product_factors")
     )

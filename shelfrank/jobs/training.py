@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
 from shelfrank.functions.measures import total
-from shelfrank.jobs.models import save_dictionaries, save_model
+from shelfrank.jobs.models import save_model
 from shelfrank.operators.alternation import alternation
 from shelfrank.operators.factorization import FactorModel, fit_model, fold_in, single_precision
 from shelfrank.operators.groups import union_all, with_key_in
@@ -48,11 +48,7 @@ def train_model(
         spark, store_split, lambda: fit_model(materialize(train.select(*PAIR, "rating")), settings)
     )
     # The old model is left alone until the fit has succeeded.
-    run_together(
-        spark,
-        lambda: save_model(model, settings, model_folder),
-        lambda: save_dictionaries(ids, model_folder),
-    )
+    save_model(model, settings, model_folder, ids)
 
 
 def fold_in_customers(

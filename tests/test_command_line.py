@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.cli import build_parser
-from shelfrank.jobs import stages, training
+from shelfrank.jobs import models, stages
 from shelfrank.jobs.export import REPORT_NAMES
 from shelfrank.jobs.stages import STAGES, Run, is_finished, run_stages
 from shelfrank.plans import evaluating, features, loading, replaying, reporting
@@ -48,7 +48,7 @@ def run(spark, tmp_path_factory) -> Run:
     folders = Run.under(str(landing), str(output), model=BRIEF)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(training, "save_dictionaries", stop)
+        patch.setattr(models, "save_dictionaries", stop)
         command(spark, "run", landing, output, *BRIEF_OPTIONS)
     assert list(run_stages(spark, folders)) == ["train_model", "evaluate_methods", "export_reports"]
     return folders

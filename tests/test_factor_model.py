@@ -1,11 +1,14 @@
 """The factor model's vectors solve the stated loss, whichever way they are computed."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from shelfrank.jobs import training as jobs
-from shelfrank.jobs.models import load_model
+from shelfrank.jobs.models import load_model, save_model
 from shelfrank.operators import alternation
 from shelfrank.operators.alternation import BroadcastAlternation
 from shelfrank.operators.factorization import fit_and_recommend, fit_model
@@ -113,6 +116,18 @@ def test_many_ids_with_hardly_a_positive_rating_are_fitted_too(spark):
     assert_one_side_solves_the_other(ratings, customers, products)
 
 
+def test_a_half_saved_model_is_refused_until_it_is_saved_again(spark, odd_tables, tmp_path):
+    model, folder = load_model(spark, odd_tables), str(tmp_path)
+    save_model(model, DEFAULTS, folder)
+    failing = model.products.withColumn("product_id", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        save_model(replace(model, products=failing), DEFAULTS, folder)
+    with pytest.raises(RuntimeError, match="half saved"):
+        load_model(spark, folder)
+    save_model(model, DEFAULTS, folder)
+    assert_rows(load_model(spark, folder).products, model.products.collect())
+
+
 @pytest.mark.parametrize("route", ROUTES)
 def test_folding_in(spark, odd_tables, route):
     delivered = sql_rows(loading.CLEAN_REVIEWS_SQL, odd_tables)
