@@ -11,6 +11,11 @@ CELLS_PER_STEP = 1 << 18
 SCREENING_MARGIN = 1e-4
 # The cut is taken from the maxima of this many groups of scores for every place to be filled.
 GROUPS_PER_PLACE = 4
+# A pruned search takes the right vectors in this many tiers, the longest first, with at least this
+# many in a tier for every place to be filled.
+N_TIERS, TIER_SIZE_PER_PLACE = 16, 10
+# It allows for cosines this far above the best that it has seen, and at least this high.
+COSINE_HEADROOM, LEAST_COSINE_BOUND = 0.15, 0.7
 
 # The rows and the columns of some cells in a matrix of scores.
 Cells = tuple[np.ndarray, np.ndarray]
@@ -67,6 +72,56 @@ def best_matches(
     return np.vstack(positions), np.vstack(scores)
 
 
+def search_depths(left: np.ndarray, longest_first: np.ndarray, count: int) -> np.ndarray:
+    """For each left vector, how many of the right ones are long enough to be among its best.
+
+    A dot product is two lengths times a cosine. The first tier is scored in full, which gives each
+    left vector a score to beat and a bound on the cosines that it can expect. The further tiers
+    are needed only as long as their longest vector could beat that score under that bound. So a
+    vector that is passed over scores at most 1 / `LEAST_COSINE_BOUND` times the last one found.
+    """
+    tier = max(len(longest_first) // N_TIERS, TIER_SIZE_PER_PLACE * count)
+    if tier >= len(longest_first):
+        return np.full(len(left), len(longest_first))
+    lengths = np.linalg.norm(longest_first, axis=1)
+    head, lengths = _shortened(longest_first[:tier], lengths[0]), _shortened(lengths, lengths[0])
+    directions = _shortened(left, np.linalg.norm(left, axis=1, keepdims=True))
+    n_tiers = np.ones(len(left), dtype=np.int64)
+    for step, scores in score_steps(directions, head):
+        best_cosine = _shortened(scores, lengths[:tier]).max(axis=1, keepdims=True)
+        bound = np.clip(best_cosine + COSINE_HEADROOM, LEAST_COSINE_BOUND, 1)
+        to_beat = np.partition(scores, -count, axis=1)[:, [-count]]
+        n_tiers[step] += (bound * lengths[tier::tier] > to_beat).sum(axis=1)
+    return np.minimum(n_tiers * tier, len(longest_first))
+
+
+def likely_matches(
+    left: np.ndarray,
+    right: np.ndarray,
+    count: int,
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """`best_matches` among the right vectors within each left one's own `search_depths`."""
+    by_length = np.argsort(-np.linalg.norm(right, axis=1), kind="stable")
+    depths = search_depths(left, right[by_length], count)
+    order, positions, scores = [], [], []
+    for depth in np.unique(depths):
+        rows, searched = np.flatnonzero(depths == depth), np.sort(by_length[:depth])
+        found, found_scores = best_matches(left[rows], right[searched], count, finish)
+        order.append(rows)
+        positions.append(searched[found])
+        scores.append(found_scores)
+    as_given = np.argsort(np.concatenate(order))
+    return np.vstack(positions)[as_given], np.vstack(scores)[as_given]
+
+
+def round_half_away(values: np.ndarray, decimals: int) -> np.ndarray:
+    """Round as Spark does, with halves away from zero."""
+    scale = 10**decimals
+    # Adding zero turns a negative zero into a plain one.
+    return np.trunc(values * scale + np.copysign(0.5, values)) / scale + 0.0
+
+
 def own_standing(
     left: np.ndarray, own: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,30 +1,22 @@
-"""Searching the product vectors: nearest products, and a shortlist that makes scoring cheap."""
+"""Searching the product vectors: nearest products, and nearly the best ones at less cost."""
+
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.matching import likely_matches, round_half_away
 from shelfrank.functions.measures import SIMILARITY_DECIMALS
 from shelfrank.functions.vectors import vector_length
 from shelfrank.operators.lists import list_entries
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.schemas import CUSTOMER, PRODUCT
 from shelfrank.settings import LIST_LENGTH, ListSettings
-from shelfrank.sources.scratch import materialize
-
-# Customers scored in full to choose a shortlist, and the share of their winners it has to hold.
-PROBE_CUSTOMERS = 600
-SHORTLIST_RECALL = 0.97
 
 
 def similar_products(products: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """Each product's nearest other products by rounded cosine. Zero vectors have no direction."""
-
-    def rounded(cosines: np.ndarray) -> np.ndarray:
-        scale = 10**SIMILARITY_DECIMALS
-        # Adding zero turns a negative zero into a plain one.
-        return np.trunc(cosines * scale + np.copysign(0.5, cosines)) / scale + 0.0
-
+    rounded = partial(round_half_away, decimals=SIMILARITY_DECIMALS)
     directions = (
         products.withColumn("length", vector_length("features"))
         .where(F.col("length") > 0)
@@ -37,30 +29,14 @@ def similar_products(products: DataFrame, count: int = LIST_LENGTH) -> DataFrame
     return list_entries(nearest).toDF(PRODUCT, "rank", "similar_product_id", "similarity")
 
 
-def shortlist(
-    customers: DataFrame,
-    products: DataFrame,
-    count: int = LIST_LENGTH,
-    recall: float = SHORTLIST_RECALL,
+def likely_products(
+    customers: DataFrame, products: DataFrame, count: int = LIST_LENGTH
 ) -> DataFrame:
-    """The few products that hold about `recall` of all customers' best `count`.
+    """Each customer's list of nearly their best `count` products, with true scores.
 
-    A random probe of customers is scored in full. Whatever wins for one half of it is kept. The
-    other half shows what that misses, and so sets the vector length above which further products
-    are kept: long vectors win most often. Where winners are spread evenly, the shortlist grows
-    towards the whole range, and costs time rather than accuracy.
+    A customer searches the products from the longest vector down, and stops where the rest are too
+    short to be likely to win. That depends on their own vector alone: one whom the long vectors do
+    not suit goes on, if need be through the whole range.
     """
-    n_customers = customers.count()
-    if n_customers <= 2 * PROBE_CUSTOMERS:
-        return products
-    probe = customers.sample(PROBE_CUSTOMERS / n_customers, seed=0)
-    winners = list_entries(best_products(probe, products, ListSettings(count, count)))
-    is_voter = F.xxhash64(CUSTOMER) < 0
-    wins = winners.groupBy(PRODUCT).agg(
-        F.bool_or(is_voter).alias("is_voted"), F.count_if(~is_voter).alias("n_checks")
-    )
-    merit = F.when(F.col("is_voted"), float("inf")).otherwise(vector_length("features"))
-    rated = materialize(products.join(wins, PRODUCT, "left").withColumn("merit", merit))
-    checks = rated.select(F.explode(F.array_repeat("merit", F.col("n_checks").cast("int"))))
-    (least_merit,) = checks.agg(F.percentile_approx("col", 1 - recall)).first()
-    return rated.where(F.col("merit") >= (least_merit or 0.0)).select(products.columns)
+    pruned = Ranking(search=likely_matches)
+    return best_products(customers, products, ListSettings(count, count), ranking=pruned)

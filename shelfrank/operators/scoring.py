@@ -34,11 +34,12 @@ from shelfrank.settings import LIST_LENGTH, ListSettings
 
 @dataclass(frozen=True)
 class Ranking:
-    """How dot products become scores of `score_type`, and the product column that breaks ties."""
+    """How dot products become scores, which product column breaks ties, and how to search."""
 
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray
     score_type: DataType = DOUBLE
     ties: str = PRODUCT
+    search: Callable[..., tuple[np.ndarray, np.ndarray]] = best_matches
 
 
 def best_products(
@@ -60,7 +61,7 @@ def _pools(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per customer, their best products' positions in the block, scores, and being unseen."""
     customers, products = to_matrix(batch["features"]), to_matrix(block["features"])
-    columns, scores = best_matches(customers, products, size, ranking.finish)
+    columns, scores = ranking.search(customers, products, size, ranking.finish)
     if "seen" not in batch.schema.names:
         return columns, scores, np.ones(columns.shape, dtype=bool)
     seen_rows, seen_columns = locate(batch["seen"], block[PRODUCT])

@@ -15,7 +15,7 @@ from shelfrank.operators.splitting import Holdout, history_of_reviews
 from shelfrank.plans.inputs import read_history, read_holdout, read_interactions
 from shelfrank.plans.sql_parts import neighbours_of, statement
 from shelfrank.schemas import CUSTOMER, PAIR, SKIN
-from shelfrank.settings import LIST_LENGTH, MIN_REVIEWS, POOL_SIZE, ListSettings
+from shelfrank.settings import MIN_REVIEWS, POOL_SIZE, ListSettings
 from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.tables import read_table
 
@@ -133,11 +133,9 @@ MODEL_CANDIDATES_SQL = statement("SELECT * FROM model_pools SEMI JOIN test USING
 
 
 def approx_model_candidates(spark: SparkSession, tables: str) -> DataFrame:
-    """Nearly the best ten products for every customer, from scoring only a shortlist."""
+    """Nearly the best ten products for every customer, from scoring only those that could win."""
     model = load_model(spark, tables)
-    likely = retrieval.shortlist(model.customers, model.products)
-    best_only = ListSettings(LIST_LENGTH, LIST_LENGTH)
-    return list_entries(scoring.best_products(model.customers, likely, best_only))
+    return list_entries(retrieval.likely_products(model.customers, model.products))
 
 
 def publish_recommendations(spark: SparkSession, tables: str) -> DataFrame:

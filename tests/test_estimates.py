@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shelfrank.functions.matching import search_depths
 from shelfrank.operators import skin_inference
 from shelfrank.operators.evaluation import DIFFERENCE
 from shelfrank.operators.popularity import BY_SKIN_TYPE, OVERALL
@@ -76,7 +77,7 @@ def write_evenly_spread_model(folder) -> str:
 
 
 @pytest.mark.parametrize("model", ["odd", "even", "sf0.01", "sf0.1"])
-def test_shortlists_hold_nearly_all_of_the_best_products(spark, odd_tables, tmp_path, model):
+def test_pruned_lists_hold_nearly_all_of_the_best_products(spark, odd_tables, tmp_path, model):
     made_up = {"odd": odd_tables, "even": write_evenly_spread_model(tmp_path)}
     tables = made_up.get(model) or sample_tables(model)
     customers, products = (
@@ -93,6 +94,32 @@ def test_shortlists_hold_nearly_all_of_the_best_products(spark, odd_tables, tmp_
     assert np.mean([row.score >= tenth_best[row.author_id] - 1e-9 for row in entries]) > 0.93
 
 
+def test_a_rare_taste_gets_its_own_products_in_every_run(spark, tmp_path):
+    dice = np.random.default_rng(3)
+    customers, products = dice.normal(size=(3_000, 32)), dice.normal(size=(1_000, 32))
+    # Only three customers and the ten shortest products have anything of the first factor.
+    customers[:, 0] = products[:, 0] = 0
+    customers[:3], products[:10] = customers[:3] / 500, products[:10] / 50
+    customers[:3, 0] = products[:10, 0] = 1
+    tables = write_tables(
+        tmp_path,
+        customer_factors=[(f"c{no}", vector) for no, vector in enumerate(customers.tolist())],
+        product_factors=[(f"P{no}", vector) for no, vector in enumerate(products.tolist())],
+    )
+    lists, again = (lists_of(recommending.approx_model_candidates(spark, tables).collect()) for _ in "12")
+    assert lists == again
+    assert all(set(lists[f"c{no}"]) == {f"P{no}" for no in range(10)} for no in range(3))
+
+
+def test_pruning_scores_under_half_of_the_pairs():
+    customers, products = (
+        np.array([row[1] for row in table_rows(sample_tables("sf0.01"), name)])
+        for name in ("customer_factors", "product_factors")
+    )
+    longest_first = products[np.argsort(-np.linalg.norm(products, axis=1))]
+    assert search_depths(customers, longest_first, 10).mean() < len(products) / 2
+
+
 def values_per_customer(tables: str) -> dict[tuple[str, str], list[float]]:
     values = defaultdict(list)
     for method, *_, position, gain in sorted(sql_rows(evaluating.HELD_OUT_POSITIONS_SQL, tables)):
