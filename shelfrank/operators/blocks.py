@@ -23,15 +23,17 @@ class ProductBlocks:
     """Product vectors in as many blocks as it takes for one block to fit into a task.
 
     A single block is broadcast. Several blocks are each sent to every shard of the customers, and
-    the caller has to merge the results of the blocks.
+    the caller has to merge the results of the blocks. Where a product's row holds more than its
+    vector, `room` says as how many vectors it counts.
     """
 
-    def __init__(self, products: DataFrame, order: str = PRODUCT):
+    def __init__(self, products: DataFrame, order: str = PRODUCT, room: Column | None = None):
         self.spark = products.sparkSession
         self.products = products
         self.order = order
         self.block_size = BLOCK_VECTORS.of(self.spark)
-        self.count = max(1, math.ceil(products.count() / self.block_size))
+        needed = products.count() if room is None else products.agg(F.sum(room)).first()[0]
+        self.count = math.ceil((needed or 1) / self.block_size)
 
     def meet(
         self,

@@ -4,6 +4,7 @@ A customer has a few hundred candidates. They exist only inside the task that sc
 sends on either counts of examples to learn from or the customer's best few.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,17 +24,20 @@ from shelfrank.functions.vectors import locate, to_matrix
 from shelfrank.operators.blocks import Batches, ProductBlocks
 from shelfrank.operators.factorization import FactorModel, fit_model, fold_in
 from shelfrank.operators.lists import best_lists
-from shelfrank.operators.popularity import is_own_pool, store_pools, training_pools
+from shelfrank.operators.popularity import is_own_pool, popularity, store_pools, training_pools
 from shelfrank.operators.scoring import best_products
 from shelfrank.operators.splitting import Holdout
 from shelfrank.schemas import CUSTOMER, DOUBLE, LIST, LONG, PRODUCT, SKIN, TEXT, schema
-from shelfrank.settings import SKIN_TYPES, ListSettings, ModelSettings
+from shelfrank.settings import ListSettings, ModelSettings
 from shelfrank.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SIGNALS = ["model_score", "overall_popularity", "skin_type_popularity"]
-# The blend to use when the examples are too few to learn from: the model's own order.
+# The blend to use if the examples have no hit, or nothing else: the model's own order.
 MODEL_ONLY = [1.0, 0.0, 0.0]
-MIN_HITS_TO_LEARN = 20
+# A product's counts for this many skin types take as much room in a block as a vector does.
+COUNTS_PER_VECTOR = 16
 # Examples are counted on a grid with this many steps per unit of a signal.
 GRID_STEPS = 10
 
@@ -64,13 +68,19 @@ def rerank(
 
 
 def learn_blend(examples: DataFrame) -> list[float]:
-    """The weights of the `SIGNALS` in a logistic regression on counted, labelled examples."""
+    """The weights of the `SIGNALS` in a logistic regression on counted, labelled examples.
+
+    The penalty is that of a standard normal prior. It keeps the weights finite on a handful of
+    examples, and fades as they become more.
+    """
     examples = materialize(examples)
     per_label = dict(examples.groupBy("label").sum("count").collect())
-    if min(per_label.get(0.0, 0), per_label.get(1.0, 0)) < MIN_HITS_TO_LEARN:
+    if len(per_label) < 2:
+        log.warning("the examples do not have both labels, so the model's order is kept")
         return MODEL_ONLY
     assembled = VectorAssembler(inputCols=SIGNALS, outputCol="features").transform(examples)
-    fitted = LogisticRegression(weightCol="count", tol=1e-4).fit(assembled)
+    penalty = 1 / sum(per_label.values())
+    fitted = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4).fit(assembled)
     return fitted.coefficients.toArray().tolist()
 
 
@@ -97,7 +107,7 @@ class Candidates:
         """The candidates under a split, from a model that has not seen its test rows."""
         blocks, offers = run_together(
             holdout.rows.sparkSession,
-            lambda: ProductBlocks(materialize(_with_popularity(model.products, holdout.train))),
+            lambda: _blocks_with_popularity(model.products, holdout.train),
             lambda: _popular_offers(holdout, pool_size),
         )
         customers = offers.join(model.customers, CUSTOMER)
@@ -148,26 +158,21 @@ class Candidates:
         return self.blocks.meet(self.customers, kernel, columns, self.seen)
 
 
-def _with_popularity(products: DataFrame, train: DataFrame) -> DataFrame:
-    """Add `popularity`: the log of a product's training rows overall, then per skin type."""
-    counts = [F.count("*"), *(F.count_if(F.col(SKIN) == skin) for skin in SKIN_TYPES)]
-    counted = train.groupBy(PRODUCT).agg(F.array(*map(F.log1p, counts)).alias("popularity"))
-    or_none = F.coalesce("popularity", F.array_repeat(F.lit(0.0), len(counts)))
-    return products.join(counted, PRODUCT, "left").withColumn("popularity", or_none)
+def _blocks_with_popularity(products: DataFrame, train: DataFrame) -> ProductBlocks:
+    """Add `popularity`: a product's training rows for each skin type and, under null, overall."""
+    counts = F.collect_list(F.struct(SKIN, "score")).alias("popularity")
+    counted = products.join(popularity(train).groupBy(PRODUCT).agg(counts), PRODUCT, "left")
+    room = 1 + F.zeroifnull(F.array_size("popularity")) / COUNTS_PER_VECTOR
+    return ProductBlocks(materialize(counted), room=room)
 
 
 def _popular_offers(holdout: Holdout, pool_size: int) -> DataFrame:
-    """Per test customer: the `offered` products of both baselines, and the `chosen` one.
-
-    `kind` is the place of their skin type in `popularity`. For a customer without one of the
-    form's skin types, everybody counts as their kind.
-    """
+    """Per test customer: their skin type, both baselines' `offered` products, and the `chosen`."""
     pools = store_pools(training_pools(holdout, pool_size))
     overall = pools.where(F.isnull("pool_type")).select("pool.product_id").scalar()
     offers = pools.select("pool_type", F.array_union("pool.product_id", overall).alias("offered"))
-    kind = F.zeroifnull(F.array_position(F.lit(list(SKIN_TYPES)), F.col(SKIN)))
     return holdout.test.join(offers, is_own_pool()).select(
-        CUSTOMER, "offered", F.col(PRODUCT).alias("chosen"), kind.alias("kind")
+        CUSTOMER, SKIN, "offered", F.col(PRODUCT).alias("chosen")
     )
 
 
@@ -187,6 +192,20 @@ def _find(batch: pa.RecordBatch, block: pa.RecordBatch, pool_size: int | None) -
         found.append((cells + step.start * len(block), scores.take(cells)))
     cells, model_scores = map(np.concatenate, zip(*found))
     rows, positions = np.divmod(cells, len(block))
-    popularity, kinds = to_matrix(block["popularity"]), batch["kind"].to_numpy()
-    signals = [model_scores, popularity[positions, 0], popularity[positions, kinds[rows]]]
-    return _Found(rows, positions, np.array(signals))
+    skin_types = batch[SKIN].dictionary_encode("encode")
+    own_types = skin_types.indices.to_numpy()[rows]
+    overall = _popularity(block, pa.nulls(1, pa.string()), np.zeros_like(rows), positions)
+    among_own = _popularity(block, skin_types.dictionary, own_types, positions)
+    return _Found(rows, positions, np.array([model_scores, overall, among_own]))
+
+
+def _popularity(
+    block: pa.RecordBatch, skin_types: pa.Array, type_nos: np.ndarray, positions: np.ndarray
+) -> np.ndarray:
+    """The log of the training rows that each of some `skin_types` has for a product in a block."""
+    counts = block["popularity"]
+    listed_types, scores = pc.list_flatten(counts).flatten()
+    listed = pc.index_in(listed_types, skin_types).fill_null(-1).to_numpy().astype(np.int64)
+    cells = listed * len(block) + pc.list_parent_indices(counts).to_numpy()
+    places = pc.index_in(type_nos.astype(np.int64) * len(block) + positions, pa.array(cells))
+    return np.log1p(scores.take(places).fill_null(0).to_numpy())

@@ -7,11 +7,11 @@ import pytest
 
 from shelfrank.jobs.models import load_model
 from shelfrank.operators.lists import list_entries
-from shelfrank.operators.reranking import GRID_STEPS, Candidates
+from shelfrank.operators.reranking import GRID_STEPS, MODEL_ONLY, SIGNALS, Candidates, learn_blend
 from shelfrank.plans import recommending
 from shelfrank.plans.inputs import read_holdout
 from shelfrank.plans.sql_parts import statement
-from shelfrank.settings import BLOCK_VECTORS, SKIN_TYPES
+from shelfrank.settings import BLOCK_VECTORS
 from tests.brute_force import vectors_of
 from tests.support import assert_rows, session_settings, sql_rows, table_rows
 
@@ -29,6 +29,7 @@ def candidates_by_loop(tables: str) -> dict[str, list[tuple]]:
     )
     counts = Counter({r[:2]: r[2] for r in sql_rows(recommending.PRODUCT_POPULARITY_SQL, tables)})
     pools = sql_rows(statement(f"SELECT * FROM pools WHERE rank <= {POOL_SIZE}"), tables)
+    assert {"Dry", "oily ", ""} & {skin for customer, _, skin in test if customer in customers}
 
     candidates = {}
     for customer, held_out, skin in (row for row in test if row[0] in customers):
@@ -36,7 +37,7 @@ def candidates_by_loop(tables: str) -> dict[str, list[tuple]]:
         pool = set(sorted(score, key=lambda product: (-score[product], product))[:POOL_SIZE])
         pool |= {product for owner, _, product, _ in pools if owner in (None, skin)}
         pool -= {product for writer, product, _ in train if writer == customer}
-        kinds = None, skin if skin in SKIN_TYPES else None
+        kinds = None, skin
         candidates[customer] = [
             (one, one == held_out, [score[one], *(math.log1p(counts[k, one]) for k in kinds)])
             for one in pool & products.keys()
@@ -59,3 +60,20 @@ def test_examples_and_lists(spark, odd_tables, limits):
         candidates = Candidates.of(holdout, model, POOL_SIZE)
         assert_rows(candidates.examples(), [(*point, n) for point, n in examples.items()])
         assert_rows(list_entries(candidates.best(WEIGHTS, LENGTH)), entries)
+
+
+def test_a_few_hits_teach_that_popularity_counts_and_a_useless_score_does_not(spark):
+    hits_and_misses = {0.0: (1, 200), 3.0: (4, 6)}
+    examples = [
+        (score, 1.0, popularity, label, count)
+        for score in (0.0, 1.0)
+        for popularity, counts in hits_and_misses.items()
+        for label, count in zip((1.0, 0.0), counts)
+    ]
+    model, _, skin_type = learn_blend(spark.createDataFrame(examples, [*SIGNALS, "label", "count"]))
+    assert abs(model) < 0.05 and skin_type > 1
+
+
+def test_without_any_hit_the_model_keeps_its_order_and_says_so(spark, caplog):
+    misses = spark.createDataFrame([(0.5, 1.0, 1.0, 0.0, 9)], [*SIGNALS, "label", "count"])
+    assert learn_blend(misses) == MODEL_ONLY and "both labels" in caplog.text
