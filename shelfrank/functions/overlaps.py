@@ -13,16 +13,27 @@ INDEX_BITS, AGREEMENT_BITS = 31, 2
 STEP_CELLS, HELD_CELLS = 1 << 20, 1 << 24
 
 
-def count_overlaps(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pair_numbers(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Pairs of product indices, the smaller first, as one number each."""
+    return low.astype(np.uint64) << INDEX_BITS | high.astype(np.uint64)
+
+
+def count_overlaps(
+    tiles: Iterable[pa.RecordBatch], wanted: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
     """Sum the outer products of many tiles into the non-zero cells of one sparse count matrix.
 
     A tile holds two lists of (`item`, `day`, `rating`), `left` and `right`. An empty `right`
-    stands for the pairs within `left`. Memory is bounded by the two constants above.
+    stands for the pairs within `left`. Given the sorted `pair_numbers` that are `wanted`, no others
+    are counted. Memory is bounded by the two constants above.
     """
     held: list[np.ndarray] = []
     n_held = 0
     for batch in tiles:
         for cells in _cells(batch):
+            if wanted is not None:
+                pairs = cells >> AGREEMENT_BITS
+                cells = cells[wanted.searchsorted(pairs) < wanted.searchsorted(pairs, "right")]
             held.append(cells)
             n_held += len(cells)
             if n_held >= HELD_CELLS:
@@ -37,7 +48,6 @@ def _cells(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
     n_left, n_right = (pc.list_value_length(side).to_numpy() for side in sides)
     entries = pa.concat_arrays([pc.list_flatten(side) for side in sides])
     item, day, rating = (entries.field(name).to_numpy() for name in ("item", "day", "rating"))
-    item = item.astype(np.uint64)
 
     # Each left entry's partners are consecutive: its tile's right list, or the rest of its own.
     tile = np.repeat(np.arange(len(tiles)), n_left)
@@ -52,7 +62,7 @@ def _cells(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
         other = np.arange(len(one)) + np.repeat(shift, n_partners[step])
         agreement = (day[one] == day[other]) * (1 + (rating[one] == rating[other]))
         low, high = np.minimum(item[one], item[other]), np.maximum(item[one], item[other])
-        yield (low << INDEX_BITS | high) << AGREEMENT_BITS | agreement.astype(np.uint64)
+        yield pair_numbers(low, high) << AGREEMENT_BITS | agreement.astype(np.uint64)
 
 
 def _tally(held: list[np.ndarray]) -> pa.RecordBatch:

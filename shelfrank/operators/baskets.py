@@ -10,16 +10,17 @@ lists are intersected for those pairs that can matter to the result.
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
-from shelfrank.functions.overlaps import count_overlaps
-from shelfrank.operators.groups import hot_keys, union_all
+from shelfrank.functions.overlaps import count_overlaps, pair_numbers
+from shelfrank.operators.groups import hot_groups, union_all
 from shelfrank.operators.indexing import index_ids
 from shelfrank.partitioning import task_count
 from shelfrank.schemas import CUSTOMER, INT, LONG, PRODUCT, schema
-from shelfrank.settings import BASKET_PRODUCTS
+from shelfrank.settings import BASKET_PRODUCTS, BROADCAST_PAIRS
 from shelfrank.sources.scratch import materialize
 
 # Each count, and the columns in which two interactions have to agree for it.
@@ -45,35 +46,75 @@ def product_overlaps(
     A pair has a row if an ordinary customer counts for it, or if it is nominated. `n_a` and `n_b`
     are the interactions of `product_a` and `product_b`, which come in no set order.
     """
+    index, of_ordinary, of_heavy = _indexed(interactions, COUNTS[counts[-1]])
+    cells = pairs_in_baskets(of_ordinary, COUNTS[counts[0]])
+    if of_heavy is None:
+        return _with_products(_added_up([cells], counts), index, counts)
+    overlaps = _added_up([cells, nominate(of_heavy).select(ITEMS)], counts)
+    return _with_products(_add_heavy_customers(overlaps, of_heavy, counts), index, counts)
+
+
+def same_day_overlaps(interactions: DataFrame) -> DataFrame:
+    """`product_overlaps` with all `COUNTS`, for just the pairs that somebody reviewed on one day.
+
+    Those pairs are found first, from each day's small baskets. Only they are then counted further.
+    """
+    index, of_ordinary, of_heavy = _indexed(interactions, COUNTS["n_identical"])
+    of_all = of_ordinary if of_heavy is None else of_ordinary.unionByName(of_heavy)
+    on_one_day = pairs_in_baskets(of_all, COUNTS["n_same_day"])
+    together = materialize(_added_up([on_one_day], ["n_same_day", "n_identical"]))
+    on_any_day = pairs_in_baskets(of_ordinary, COUNTS["n_both"], together).select(*ITEMS, "n_both")
+    overlaps = _added_up([together, on_any_day], list(COUNTS)).dropna(subset="n_same_day")
+    if of_heavy is not None:
+        overlaps = _add_heavy_customers(overlaps, of_heavy, ["n_both"])
+    return _with_products(overlaps, index, list(COUNTS))
+
+
+def pairs_in_baskets(
+    indexed: DataFrame, basket: list[str], wanted: DataFrame | None = None
+) -> DataFrame:
+    """Each task's part of the `COUNTS` for the `ITEMS` whose rows agree in the `basket` columns.
+
+    If the stored `wanted` pairs are few enough to broadcast, tasks neither count nor send others.
+    """
+    spark = indexed.sparkSession
+    tiles = _tiles(indexed, basket).repartition(task_count(spark))
+    cells = schema(**dict.fromkeys(ITEMS, INT), **dict.fromkeys(COUNTS, LONG))
+    if wanted is None or wanted.count() > BROADCAST_PAIRS.of(spark):
+        return tiles.mapInArrow(count_overlaps, cells)
+    ends = (end.to_numpy() for end in wanted.select(ITEMS).toArrow().columns)
+    shared = spark.sparkContext.broadcast(np.sort(pair_numbers(*ends)))
+    return tiles.mapInArrow(lambda batches: count_overlaps(batches, shared.value), cells)
+
+
+def _indexed(
+    interactions: DataFrame, columns: list[str]
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The product index, and with it the rows of the ordinary and of any heavy customers."""
     spark = interactions.sparkSession
     index, heavy = run_together(
         spark,
         lambda: index_ids(interactions, PRODUCT),
-        lambda: hot_keys(interactions, CUSTOMER, HEAVY_PIECES * BASKET_PRODUCTS.of(spark)),
+        lambda: hot_groups(interactions, CUSTOMER, HEAVY_PIECES * BASKET_PRODUCTS.of(spark)),
     )
-    indexed = interactions.select(PRODUCT, *COUNTS[counts[-1]]).join(index, PRODUCT)
-    is_heavy = F.col(CUSTOMER).isin(heavy)
-    cells = pairs_in_baskets(indexed.where(~is_heavy), COUNTS[counts[0]])
-    sums = [F.sum(name).alias(name) for name in counts]
-    if heavy:
-        of_heavy = materialize(indexed.where(is_heavy))
-        cells = union_all([cells, nominate(of_heavy).select(ITEMS)])
-        overlaps = _add_heavy_customers(cells.groupBy(ITEMS).agg(*sums), of_heavy, counts)
-    else:
-        overlaps = cells.groupBy(ITEMS).agg(*sums)
+    indexed = interactions.select(PRODUCT, *columns).join(index, PRODUCT)
+    if heavy is None:
+        return index, indexed, None
+    of_ordinary, of_heavy = heavy.split(indexed)
+    return index, of_ordinary, materialize(of_heavy)
+
+
+def _added_up(parts: list[DataFrame], counts: Sequence[str]) -> DataFrame:
+    return union_all(parts).groupBy(ITEMS).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _with_products(overlaps: DataFrame, index: DataFrame, counts: Sequence[str]) -> DataFrame:
     for end in "ab":
         named = index.toDF(f"product_{end}", f"item_{end}", f"n_{end}")
         overlaps = overlaps.join(named, f"item_{end}")
     return overlaps.select("product_a", "product_b", *counts, "n_a", "n_b")
 
 
-def pairs_in_baskets(indexed: DataFrame, basket: list[str]) -> DataFrame:
-    """Each task's part of the `COUNTS` for the `ITEMS` whose rows agree in the `basket` columns."""
-    tiles = _tiles(indexed, basket).repartition(task_count(indexed.sparkSession))
-    cells = schema(**dict.fromkeys(ITEMS, INT), **dict.fromkeys(COUNTS, LONG))
-    return tiles.mapInArrow(count_overlaps, cells)
-
-
 def _tiles(indexed: DataFrame, basket: list[str]) -> DataFrame:
     """Cut each basket into pieces of bounded size, and pair up the pieces.
 
@@ -106,7 +147,7 @@ def _tiles(indexed: DataFrame, basket: list[str]) -> DataFrame:
 
 
 def _add_heavy_customers(pairs: DataFrame, of_heavy: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Complete the pairs' counts. A product's lists are no longer than the list of hot keys."""
+    """Complete the pairs' counts. A product's lists have at most one entry per heavy customer."""
     # Dates and ratings hold no commas, so equal texts mean equal values.
     listed = [F.collect_list(F.concat_ws(",", *COUNTS[name])).alias(name) for name in counts]
     marks = materialize(of_heavy.groupBy("item_idx").agg(F.struct(listed).alias("heavy")))
@@ -117,4 +158,4 @@ def _add_heavy_customers(pairs: DataFrame, of_heavy: DataFrame, counts: Sequence
         shared = F.array_intersect(F.col("heavy_a")[name], F.col("heavy_b")[name])
         return F.zeroifnull(name) + F.zeroifnull(F.array_size(shared))
 
-    return pairs.select(*ITEMS, *(completed(name).alias(name) for name in counts))
+    return pairs.withColumns({name: completed(name) for name in counts})

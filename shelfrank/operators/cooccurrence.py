@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import SIMILARITY_DECIMALS
-from shelfrank.operators.baskets import COUNTS, ITEMS, pairs_in_baskets, product_overlaps
+from shelfrank.operators.baskets import COUNTS, ITEMS, product_overlaps, same_day_overlaps
 from shelfrank.operators.groups import Groups, per_key, top_per_group, union_all
 from shelfrank.operators.lists import best_lists
 from shelfrank.partitioning import task_count
@@ -17,9 +17,7 @@ from shelfrank.sources.scratch import materialize
 
 def same_day_pairs(interactions: DataFrame) -> DataFrame:
     """The overlaps of products that somebody reviewed on one day, the smaller id first."""
-    on_one_day = partial(pairs_in_baskets, basket=COUNTS["n_same_day"])
-    together = product_overlaps(interactions, [*COUNTS], on_one_day).where(F.col("n_same_day") > 0)
-    ends = "product_a", "product_b"
+    together, ends = same_day_overlaps(interactions), ("product_a", "product_b")
     return together.select(F.least(*ends).alias(ends[0]), F.greatest(*ends).alias(ends[1]), *COUNTS)
 
 

@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.partitioning import forget_partitioning, task_count
-from shelfrank.settings import GROUP_ROWS
+from shelfrank.settings import BROADCAST_KEYS, GROUP_ROWS
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# Beyond this many hot keys, each further one holds under 0.1% of the rows and runs as ordinary.
-MAX_HOT_KEYS = 1_000
 # How often a key of exactly the limit is expected in the probe. Half as often makes it hot.
 PROBE_HITS = 200
 # `monotonically_increasing_id` keeps a row's position in these low bits and its partition above.
@@ -47,11 +45,18 @@ class OrdinaryGroups:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """At most `MAX_HOT_KEYS` groups of any size, none of which ever meets in one task."""
+    """Groups of any size, none of which ever meets in one task. `keys` is a stored table of them."""
 
     key: str
+    keys: DataFrame
+    count: int
     are_hot = True
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of all other keys, and the rows of these."""
+        keys = self._for_join(self.keys)
+        return rows.join(keys, self.key, "left_anti"), rows.join(keys, self.key, "left_semi")
+
     def add_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Give each row the named aggregates over its group."""
         return self._join_totals(materialize(rows), **aggregates)
@@ -65,7 +70,11 @@ class HotGroups:
 
     def _join_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         named = [value.alias(name) for name, value in aggregates.items()]
-        return rows.join(F.broadcast(rows.groupBy(self.key).agg(*named)), self.key)
+        return rows.join(self._for_join(rows.groupBy(self.key).agg(*named)), self.key)
+
+    def _for_join(self, row_per_key: DataFrame) -> DataFrame:
+        are_few = self.count <= BROADCAST_KEYS.of(self.keys.sparkSession)
+        return F.broadcast(row_per_key) if are_few else forget_partitioning(row_per_key)
 
 
 Groups = OrdinaryGroups | HotGroups
@@ -75,35 +84,38 @@ def per_key(
     rows: DataFrame,
     key: str,
     step: Callable[[DataFrame, Groups], DataFrame],
-    hot: list | None = None,
+    probed: DataFrame | None = None,
     is_costly: bool = False,
 ) -> DataFrame:
     """Apply `step`, which treats every non-null `key` on its own, to all rows.
 
     Ordinary keys are shuffled once, after which no window or aggregate that includes `key` needs
-    another shuffle. Pass `hot` if the hot keys are known from a table that is cheaper to probe. A
+    another shuffle. `probed` may be a table with the same keys that is cheaper to read. A
     step that `is_costly` per row gets all tasks, where Spark would go by the size of its input.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
+    hot = hot_groups(rows if probed is None else probed, key)
     partitioning = [task_count(rows.sparkSession), key] if is_costly else [key]
-    if not hot:
+    if hot is None:
         return step(rows.repartition(*partitioning), OrdinaryGroups(key))
-    is_hot = F.col(key).isin(hot)
-    ordinary = step(rows.where(~is_hot).repartition(*partitioning), OrdinaryGroups(key))
-    return ordinary.unionByName(step(rows.where(is_hot), HotGroups(key)))
+    of_ordinary, of_hot = (part.select(rows.columns) for part in hot.split(rows))
+    ordinary = step(of_ordinary.repartition(*partitioning), OrdinaryGroups(key))
+    return ordinary.unionByName(step(of_hot, hot))
 
 
-def hot_keys(rows: DataFrame, key: str, limit: int | None = None) -> list:
-    """The keys that may have more than `limit` rows: by default, more than one task should get.
+def hot_groups(rows: DataFrame, key: str, limit: int | None = None) -> HotGroups | None:
+    """The keys, if any, that may have over `limit` rows: by default, more than a task should get.
 
     The sizes are estimates from a thin probe of one column. They only choose each key's route;
     every row is processed, with the same result, on either.
     """
     limit = limit or GROUP_ROWS.of(rows.sparkSession)
     share = min(1.0, PROBE_HITS / limit)
-    probe = rows.select(key).dropna().sample(share, seed=0)
-    crowded = probe.groupBy(key).count().where(F.col("count") > limit * share / 2)
-    return [row[key] for row in crowded.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)]
+    probe = rows.select(key).dropna().sample(fraction=share, seed=0)
+    crowded = probe.groupBy(key).count().where(F.col("count") > limit * share / 2).select(key)
+    if crowded.isEmpty():
+        return None
+    keys = materialize(crowded)
+    return HotGroups(key, keys, keys.count())
 
 
 def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:

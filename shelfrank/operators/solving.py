@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shelfrank.functions.least_squares import Runs, rating_sums, solve_sums
 from shelfrank.functions.vectors import find_runs, to_lists, to_matrix
-from shelfrank.operators.groups import Groups, hot_keys, per_key
+from shelfrank.operators.groups import Groups, per_key
 from shelfrank.schemas import BINARY, CUSTOMER, DOUBLE, PRODUCT, TEXT, schema
 from shelfrank.settings import ModelSettings
 
@@ -60,7 +60,7 @@ def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, model: ModelSetti
         return rows.sortWithinPartitions(key).mapInArrow(solve_in_place, solved_schema(key))
 
     rated = ratings.join(fixed, OTHER_SIDE[key]).select(key, "rating", "features")
-    return per_key(rated, key, step, hot=hot_keys(ratings, key))
+    return per_key(rated, key, step, probed=ratings)
 
 
 def partial_sums(rated: DataFrame, key: str, model: ModelSettings, sign: int = 1) -> DataFrame:

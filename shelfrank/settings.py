@@ -54,7 +54,11 @@ class Limit:
 
 # Rows of one key that may meet in one task.
 GROUP_ROWS = Limit("spark.shelfrank.maxGroupRows", 100_000)
+# Hot keys that may be broadcast. With more of them, Spark splits the joins that route their rows.
+BROADCAST_KEYS = Limit("spark.shelfrank.maxBroadcastKeys", 100_000)
 # Vectors that may be broadcast or held by one task: 13 MB at rank 32.
 BLOCK_VECTORS = Limit("spark.shelfrank.maxBlockVectors", 50_000)
 # Products of one customer that are counted against each other in one piece.
 BASKET_PRODUCTS = Limit("spark.shelfrank.maxBasketProducts", 1_000)
+# Product pairs that may be broadcast, so that tasks count only those: 32 MB.
+BROADCAST_PAIRS = Limit("spark.shelfrank.maxBroadcastPairs", 4_000_000)

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from shelfrank.operators import cooccurrence
+from shelfrank.operators.baskets import pairs_in_baskets
 from shelfrank.plans import related_products
 from shelfrank.plans.catalog import sql_of
 from shelfrank.settings import BASKET_PRODUCTS
@@ -47,6 +48,13 @@ def test_results(spark, tables, query):
         assert_matches_sql(query(spark, tables), sql_of(query), tables)
 
 
+def test_only_the_wanted_pairs_leave_a_task(spark):
+    basket = spark.createDataFrame([("a", no) for no in range(50)], "author_id string, item_idx int")
+    wanted = spark.createDataFrame([(3, 7), (0, 49), (8, 99)], "item_a int, item_b int")
+    counted = pairs_in_baskets(basket, ["author_id"], wanted)
+    assert_rows(counted.select("item_a", "item_b", "n_both"), [(3, 7, 1), (0, 49, 1)])
+
+
 def test_rounding_may_tie_a_neighbour_with_rarer_ones(spark, tmp_path, monkeypatch):
     """With two decimals, small audiences tie the way that huge ones do with six."""
     audiences = {"hit": 900, "A": 4, **{f"B{number}": 3 for number in range(12)}}

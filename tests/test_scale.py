@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators.components import smallest_connected
-from shelfrank.operators.groups import hot_keys, number_rows, per_key, with_key_in
+from shelfrank.operators.groups import hot_groups, number_rows, per_key, with_key_in
 from shelfrank.operators.splitting import history_of_reviews
 from shelfrank.plans import reporting
 from shelfrank.schemas import CUSTOMER
-from shelfrank.settings import GROUP_ROWS
+from shelfrank.settings import BROADCAST_KEYS, GROUP_ROWS
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_table
 from tests.support import assert_rows, physical_plan, sample_tables, session_settings
@@ -31,9 +31,27 @@ def skewed(spark):
 
 
 def test_only_a_crowded_key_is_hot(spark, skewed):
-    assert hot_keys(skewed, CUSTOMER) == []
+    assert hot_groups(skewed, CUSTOMER) is None
     with session_settings(spark, SMALL_CLUSTER):
-        assert hot_keys(skewed, CUSTOMER) == ["guest"]
+        assert hot_groups(skewed, CUSTOMER).keys.collect() == [("guest",)]
+
+
+def test_the_probe_names_the_same_keys_every_time(spark):
+    borderline = spark.range(100_000).withColumn("key", F.col("id") % 100)
+    first, second = (sorted(hot_groups(borderline, "key", 2_000).keys.collect()) for _ in "12")
+    assert first == second and 0 < len(first) < 100
+
+
+@pytest.mark.parametrize("broadcast_keys", [BROADCAST_KEYS.default, 10])
+def test_any_number_of_hot_keys_takes_the_split_route(spark, broadcast_keys):
+    def step(rows, groups):
+        numbered = groups.add_numbers(groups.add_totals(rows, n=F.count("*")), "number", ["id"])
+        return numbered.select("id", "n", "number", F.lit(groups.are_hot).alias("is_split"))
+
+    rows = spark.range(9_000).withColumn("key", F.col("id") % 1_500)
+    with session_settings(spark, SMALL_CLUSTER | {GROUP_ROWS: 5, BROADCAST_KEYS: broadcast_keys}):
+        expected = [(number, 6, number // 1_500 + 1, True) for number in range(9_000)]
+        assert_rows(per_key(rows, "key", step), expected)
 
 
 def test_a_hot_key_is_spread_over_tasks_with_the_same_result(spark, skewed):

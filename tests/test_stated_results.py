@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfrank.plans.catalog import all_queries, sql_of
-from shelfrank.settings import BASKET_PRODUCTS, BLOCK_VECTORS, GROUP_ROWS
+from shelfrank.settings import BASKET_PRODUCTS, BLOCK_VECTORS, BROADCAST_PAIRS, GROUP_ROWS
 from tests.support import assert_matches_sql, physical_plan, sample_tables, session_settings
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
@@ -17,6 +17,7 @@ TIGHT_LIMITS = {
     GROUP_ROWS: 40,
     BLOCK_VECTORS: 45,
     BASKET_PRODUCTS: 16,
+    BROADCAST_PAIRS: 10,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
