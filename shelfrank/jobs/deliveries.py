@@ -38,11 +38,12 @@ def merge_reviews(
 
 
 def write_reviews(store: Store, reviews: DataFrame, followers: Sequence[Follower]) -> Revision:
-    """The writes of `merge_reviews`. Other customers' rows are scanned but never rewritten."""
+    """The writes of `merge_reviews`. Only the buckets of its customers are read."""
     before = store.lookup(INTERACTIONS, reviews)
     if not store.is_empty:
         before = materialize(before)
-    after = store.write(INTERACTIONS, merging.merge_interactions(before, reviews))
+    n_rows = before.select(CUSTOMER).union(reviews.select(CUSTOMER)).count()
+    after = store.write(INTERACTIONS, merging.merge_interactions(before, reviews), n_rows)
     revision = Revision(before, after)
     run_together(store.spark, *(partial(follow, store, revision) for follow in followers))
     return revision

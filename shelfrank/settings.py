@@ -56,6 +56,8 @@ class Limit:
 GROUP_ROWS = Limit("spark.shelfrank.maxGroupRows", 100_000)
 # Hot keys that may be broadcast. With more of them, Spark splits the joins that route their rows.
 BROADCAST_KEYS = Limit("spark.shelfrank.maxBroadcastKeys", 100_000)
+# Rows in one bucket of a stored table, all of which are read when a key in it is looked up.
+BUCKET_ROWS = Limit("spark.shelfrank.maxBucketRows", 1_000_000)
 # Vectors that may be broadcast or held by one task: 13 MB at rank 32.
 BLOCK_VECTORS = Limit("spark.shelfrank.maxBlockVectors", 50_000)
 # Products of one customer that are counted against each other in one piece.

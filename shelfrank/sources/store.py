@@ -4,33 +4,40 @@ Plain Parquet has no upsert. A transaction writes only the changed rows, into ne
 publishes one small manifest that lists the folders of every table. Readers follow the newest
 manifest, so a transaction that stops half-way is never seen and can simply be made again. There is
 one writer at a time, and nothing is ever deleted: `unused_folders` names what may be expired.
+
+A large folder is divided into buckets by a hash of the key. A lookup opens only the buckets of its
+keys, so what a batch reads follows the size of the batch and not that of the table.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.partitioning import forget_partitioning
-from shelfrank.sources.folders import child_names, publish_text, read_text, size_of
+from shelfrank.settings import BUCKET_ROWS
+from shelfrank.sources.folders import child_names, exists, publish_text, read_text, size_of
 from shelfrank.sources.scratch import materialize
 
 # A table with more folders than this has its newer ones folded together.
 MAX_PARTS = 12
+# The name of a folder that is divided into buckets ends in this and their number.
+BUCKETED = "-buckets-"
 
 
 @dataclass(frozen=True)
 class Table:
     """What a write does with a table's new rows depends on how it is declared.
 
-    With a non-null `key` they replace all stored rows of their keys. With `append` they are added.
-    With neither they replace the table.
+    With `append` they are added. Otherwise they replace all stored rows of their non-null `key`, or
+    the whole table if it has none.
     """
 
     name: str
@@ -38,6 +45,15 @@ class Table:
     key: tuple[str, ...] = ()
     append: bool = False
 
+    @property
+    def upserts(self) -> bool:
+        return bool(self.key) and not self.append
+
+    def bucket(self, n_buckets: int) -> Column:
+        """The column `bucket`: where among `n_buckets` the rows of a key lie."""
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in self.key]
+        return F.pmod(F.xxhash64(*typed), n_buckets).alias("bucket")
+
 
 class Store:
     """The tables under one folder, as of the newest transaction or of a given `version`."""
@@ -81,9 +97,11 @@ class Store:
         """
         key, parts = list(table.key), self._parts(table)
         wanted = keys.select(key).distinct()
-        if len(parts) < 2:
-            return self._scan(table, parts).join(forget_partitioning(wanted), key, "left_semi")
-        rows, rewritten = self._numbered(table, parts)
+        folders = [self._buckets_of(table, part, wanted) for part in parts]
+        if not table.upserts or len(parts) < 2:
+            rows = self._scan(table, sum(folders, []))
+            return rows.join(forget_partitioning(wanted), key, "left_semi")
+        rows, rewritten = self._numbered(table, folders)
         holders = materialize(wanted.join(rewritten, key, "left").fillna(0, "part"))
         return rows.join(holders, holders.columns, "left_semi").select(table.schema.names)
 
@@ -97,11 +115,14 @@ class Store:
         finally:
             self._written = None
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write a table's new rows, once per transaction, and return a scan of just those rows."""
+    def write(self, table: Table, rows: DataFrame, expected_rows: int = 0) -> DataFrame:
+        """Write a table's new rows, once per transaction, and return a scan of just those rows.
+
+        For a table whose keys are looked up, a rough number of `expected_rows` sizes the buckets.
+        """
         if self._written is None or table in self._written:
             raise RuntimeError(f"{table.name} must be written in a transaction, and only once")
-        self._written[table] = self._write_part(table, rows)
+        self._written[table] = self._write_part(table, rows, expected_rows)
         return self._scan(table, [self._written[table]])
 
     def unused_folders(self) -> list[str]:
@@ -135,41 +156,60 @@ class Store:
         sizes = [size_of(self.spark, self._part_path(part)) for part in parts]
         outgrown = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
         first = next(outgrown, len(parts) - 2)
-        return [*parts[:first], self._write_part(table, self._resolve(table, parts[first:]))]
+        folded, n_rows = self._resolve(table, parts[first:]), self._scan(table, parts[first:]).count()
+        return [*parts[:first], self._write_part(table, folded, n_rows)]
 
-    def _write_part(self, table: Table, rows: DataFrame) -> str:
+    def _write_part(self, table: Table, rows: DataFrame, expected_rows: int) -> str:
         part = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
-        typed.write.parquet(self._part_path(part))
+        n_buckets = math.ceil(expected_rows / BUCKET_ROWS.of(self.spark))
+        if not table.key or n_buckets < 2:
+            typed.write.parquet(self._part_path(part))
+            return part
+        part = f"{part}{BUCKETED}{n_buckets}"
+        # Unlike a repartition, a rebalance lets Spark split the bucket of a hot key.
+        bucketed = typed.select("*", table.bucket(n_buckets)).hint("rebalance", "bucket")
+        in_order = bucketed.sortWithinPartitions("bucket", *table.key)
+        in_order.write.partitionBy("bucket").parquet(self._part_path(part))
         return part
 
+    def _buckets_of(self, table: Table, part: str, keys: DataFrame) -> list[str]:
+        """The folders of a part in which `keys` can lie. At most one number per bucket is collected."""
+        _, is_bucketed, n_buckets = part.rpartition(BUCKETED)
+        if not is_bucketed:
+            return [part]
+        numbers = keys.select(table.bucket(int(n_buckets))).distinct().collect()
+        folders = (f"{part}/bucket={number}" for (number,) in numbers)
+        return [folder for folder in folders if exists(self.spark, self._part_path(folder))]
+
     def _resolve(self, table: Table, parts: list[str]) -> DataFrame:
         """Each key's rows from the last part that has it."""
-        if not table.key or len(parts) < 2:
+        if not table.upserts or len(parts) < 2:
             return self._scan(table, parts)
-        rows, rewritten = self._numbered(table, parts)
+        rows, rewritten = self._numbered(table, [[part] for part in parts])
         untouched = rows.where("part = 0").join(rewritten, list(table.key), "left_anti")
         newer = rows.where("part > 0")
         if len(parts) > 2:
             newer = newer.join(rewritten, rewritten.columns, "left_semi")
         return newer.unionByName(untouched).select(table.schema.names)
 
-    def _numbered(self, table: Table, parts: list[str]) -> tuple[DataFrame, DataFrame]:
+    def _numbered(self, table: Table, folders: list[list[str]]) -> tuple[DataFrame, DataFrame]:
         """All rows with the number of their `part`, and the last `part` of each rewritten key.
 
         The oldest part is by far the largest, and is never grouped.
         """
-        scans = (self._scan(table, [part]) for part in parts)
+        scans = (self._scan(table, of_part) for of_part in folders)
         numbered = (scan.withColumn("part", F.lit(number)) for number, scan in enumerate(scans))
         rows = reduce(DataFrame.unionByName, numbered)
         rewritten = rows.where("part > 0").groupBy(*table.key).agg(F.max("part").alias("part"))
         return rows, forget_partitioning(rewritten)
 
-    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
-        if not parts:
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
             # The limit tells the optimiser that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*map(self._part_path, parts))
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._part_path, folders))
 
     def _parts(self, table: Table) -> list[str]:
         return self._manifest["tables"].get(table.name, {}).get("parts", [])

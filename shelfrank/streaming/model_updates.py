@@ -65,14 +65,15 @@ def _write_starting_point(
     store: Store, model: FactorModel, earlier: DataFrame, settings: ModelSettings
 ) -> None:
     def write_sums() -> None:
-        interactions = store.write(INTERACTIONS, build_interactions(earlier))
+        interactions = store.write(INTERACTIONS, build_interactions(earlier), earlier.count())
         terms = _terms(interactions, model.customers, settings)
         store.write(PRODUCT_SUMS, solving.total_sums(terms, PRODUCT))
 
+    customers = model.customers.withColumn("version", F.lit(0))
     run_together(
         store.spark,
         write_sums,
-        lambda: store.write(CUSTOMER_VECTORS, model.customers.withColumn("version", F.lit(0))),
+        lambda: store.write(CUSTOMER_VECTORS, customers, customers.count()),
         lambda: store.write(PRODUCT_VECTORS, model.products.withColumn("version", F.lit(0))),
         lambda: _write_gram(store, solving.gram_matrix(model.customers, settings.rank)),
     )
@@ -86,7 +87,7 @@ def _learn(store: Store, revision: Revision, settings: ModelSettings) -> None:
         lambda: materialize(store.lookup(CUSTOMER_VECTORS, revision.after)),
         lambda: materialize(fold_in(revision.after, stored, settings)),
     )
-    new = store.write(CUSTOMER_VECTORS, _overlay(old, solved, CUSTOMER, version))
+    new = store.write(CUSTOMER_VECTORS, _overlay(old, solved, CUSTOMER, version), solved.count())
 
     parts = [
         store.read(PRODUCT_SUMS),

@@ -5,9 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.concurrency import run_together
 from shelfrank.operators.factorization import FactorModel
-from shelfrank.operators.groups import union_all, with_key_in
+from shelfrank.operators.groups import with_key_in
+from shelfrank.operators.interactions import reviewed_pairs
 from shelfrank.operators.scoring import best_products
-from shelfrank.partitioning import forget_partitioning
 from shelfrank.schemas import CUSTOMER, PAIR, list_schema, text_schema
 from shelfrank.settings import ListSettings
 from shelfrank.sources.scratch import materialize
@@ -15,7 +15,7 @@ from shelfrank.sources.store import Store, Table
 from shelfrank.streaming.feeds import feed
 
 LISTS = Table("recommendations", list_schema(), key=(CUSTOMER,))
-STREAMED_PAIRS = Table("streamed_pairs", text_schema(PAIR), append=True)
+SEEN_PAIRS = Table("seen_pairs", text_schema(PAIR), key=(CUSTOMER,), append=True)
 
 
 def follow_lists(
@@ -29,22 +29,25 @@ def follow_lists(
     """Replace the list of each customer in a batch of clean reviews whom the model knows.
 
     A list leaves out what the customer has in `earlier` reviews or anywhere in the stream so far.
+    The store holds each such pair once; `earlier` is read only when the store is new.
     """
+    if store.is_empty:
+        with store.transaction():
+            store.write(SEEN_PAIRS, reviewed_pairs(earlier), earlier.count())
 
-    def write_lists(batch: DataFrame) -> None:
-        served = materialize(with_key_in(model.customers, CUSTOMER, batch))
-        customers = served.select(CUSTOMER)
-        written = union_all([earlier.select(PAIR), store.read(STREAMED_PAIRS), batch])
-        seen = forget_partitioning(written.join(customers, CUSTOMER, "left_semi"))
-        found = best_products(served, model.products, lists, seen)
-        # A customer with nothing left to offer keeps a row, which is what removes their old list.
-        store.write(LISTS, customers.join(found, CUSTOMER, "left"))
+    def note_pairs(batch: DataFrame) -> DataFrame:
+        known = materialize(store.lookup(SEEN_PAIRS, batch))
+        new = reviewed_pairs(batch).join(known, PAIR, "left_anti")
+        return known.union(store.write(SEEN_PAIRS, new, batch.count()))
 
     def write_batch(batch: DataFrame) -> None:
-        run_together(
+        seen, served = run_together(
             store.spark,
-            lambda: write_lists(batch),
-            lambda: store.write(STREAMED_PAIRS, batch.distinct()),
+            lambda: note_pairs(batch),
+            lambda: materialize(with_key_in(model.customers, CUSTOMER, batch)),
         )
+        found = best_products(served, model.products, lists, seen)
+        # A customer with nothing left to offer keeps a row, which is what removes their old list.
+        store.write(LISTS, served.select(CUSTOMER).join(found, CUSTOMER, "left"))
 
     return feed(reviews.select(PAIR), store, write_batch, every)

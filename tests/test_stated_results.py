@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfrank.plans.catalog import all_queries, sql_of
-from shelfrank.settings import BASKET_PRODUCTS, BLOCK_VECTORS, BROADCAST_PAIRS, GROUP_ROWS
+from shelfrank.settings import (
+    BASKET_PRODUCTS,
+    BLOCK_VECTORS,
+    BROADCAST_PAIRS,
+    BUCKET_ROWS,
+    GROUP_ROWS,
+)
 from tests.support import assert_matches_sql, physical_plan, sample_tables, session_settings
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
@@ -18,6 +24,7 @@ TIGHT_LIMITS = {
     BLOCK_VECTORS: 45,
     BASKET_PRODUCTS: 16,
     BROADCAST_PAIRS: 10,
+    BUCKET_ROWS: 100,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
@@ -38,6 +45,7 @@ ROUTED = [
     "same_day_product_pairs",
     "product_families",
     "merge_new_reviews",
+    "stream_recommendations",
 ]
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 SIDE_BY_SIDE = 6

@@ -8,10 +8,11 @@ import pytest
 
 from shelfrank.concurrency import run_together
 from shelfrank.schemas import INT, TEXT, schema
+from shelfrank.settings import BUCKET_ROWS
 from shelfrank.sources import store as store_module
 from shelfrank.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from shelfrank.sources.store import Store, Table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, session_settings
 
 COLUMNS = schema(owner=TEXT, value=INT)
 KEYED = Table("keyed", COLUMNS, key=("owner",))
@@ -27,7 +28,7 @@ def store(spark, tmp_path) -> Store:
 def commit(store: Store, rows: list[tuple], *tables: Table) -> None:
     with store.transaction():
         for table in tables:
-            store.write(table, frame(store.spark, COLUMNS, rows))
+            store.write(table, frame(store.spark, COLUMNS, rows), len(rows))
 
 
 def test_a_write_upserts_appends_or_replaces(spark, store):
@@ -62,12 +63,14 @@ def test_a_writer_that_missed_a_version_is_refused(spark, store):
     assert_rows(Store(spark, store.folder).read(KEYED), [("a", 1)])
 
 
-def test_many_writes_are_folded_together(store, monkeypatch):
+@pytest.mark.parametrize("bucket_rows", [BUCKET_ROWS.default, 100])
+def test_many_writes_are_folded_together(store, monkeypatch, bucket_rows):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     writes = [[(str(owner), 0) for owner in range(2_000)]]
     writes += [[(str(number), number), ("often", number)] for number in range(1, 7)]
-    for rows in writes:
-        commit(store, rows, KEYED, LOG)
+    with session_settings(store.spark, {BUCKET_ROWS: bucket_rows}):
+        for rows in writes:
+            commit(store, rows, KEYED, LOG)
 
     written = [row for rows in writes for row in rows]
     assert_rows(store.read(KEYED), dict(written).items())

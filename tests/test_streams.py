@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.jobs import followers
+from shelfrank.jobs.deliveries import INTERACTIONS
 from shelfrank.jobs.models import load_model
 from shelfrank.operators.lists import list_entries
 from shelfrank.plans import loading, replaying
 from shelfrank.schemas import REVIEWS
-from shelfrank.settings import ListSettings, ModelSettings
+from shelfrank.settings import BUCKET_ROWS, ListSettings, ModelSettings
 from shelfrank.sources.shards import scan_shards
 from shelfrank.sources.store import Store
 from shelfrank.sources.tables import read_table
@@ -21,11 +22,21 @@ from shelfrank.streaming.feeds import REPLAY_BATCHES, watch_folder
 from shelfrank.streaming.ingest import LOADED_REVIEWS, SHARD_LOG, load_shards
 from shelfrank.streaming.interactions import follow_reviews
 from shelfrank.streaming.model_updates import follow_model, published_model
-from shelfrank.streaming.recommendations import LISTS, follow_lists
+from shelfrank.streaming.recommendations import LISTS, SEEN_PAIRS, follow_lists
 from shelfrank.streaming.weekly import WEEKLY_LEADERS, follow_weekly_leaders
 from tests.brute_force import best_vectors, latest_ratings, lists_of, transposed, vectors_of
 from tests.odd_shop import LANDED_FILES
-from tests.support import arrow_table, assert_rows, day, sql_rows, stop, table_rows, write_tables
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    day,
+    frame,
+    session_settings,
+    sql_rows,
+    stop,
+    table_rows,
+    write_tables,
+)
 
 JANUARY, MARCH = day("2024-01-01"), day("2024-03-01")
 
@@ -77,6 +88,28 @@ def test_a_newer_review_moves_its_pair_and_its_customer(deliver):
     assert_rows(store.read(followers.PRODUCT_STATISTICS), statistics)
 
 
+@pytest.mark.parametrize("table", [INTERACTIONS, SEEN_PAIRS], ids=lambda table: table.name)
+def test_a_small_batch_reads_a_small_share_of_the_files(spark, deliver, odd_tables, monkeypatch, table):
+    nothing = frame(spark, REVIEWS, [])
+    listing = partial(follow_lists, model=load_model(spark, odd_tables), earlier=nothing)
+    job, lookup, files_read = follow_reviews if table is INTERACTIONS else listing, Store.lookup, set()
+
+    def watched_lookup(*arguments):
+        found = lookup(*arguments)
+        files_read.update(found.inputFiles())
+        return found
+
+    history = [(f"c{no}", "P1", 5, None, JANUARY) for no in range(2_000)]
+    batch = [(f"c{no}", product, 4, None, MARCH) for no in range(10) for product in ("P1", "P2")]
+    with session_settings(spark, {BUCKET_ROWS: 25}):
+        stored = set(deliver(job, history).read(table).inputFiles())
+        monkeypatch.setattr(Store, "lookup", watched_lookup)
+        store = deliver(job, batch)
+    assert len(stored) == 80 and 0 < len(stored & files_read) <= 10
+    pairs = {review[:2] for review in history + batch}
+    assert_rows(store.read(table).select("author_id", "product_id"), pairs)
+
+
 def test_a_shard_is_loaded_once_across_a_stop(spark, tmp_path, interrupted):
     landing, folder = tmp_path / "landing", str(tmp_path / "store")
     landing.mkdir()
