@@ -4,7 +4,10 @@ Each batch makes one exact alternating step: its customers are solved against th
 and then the products against all customer vectors. The second half would normally read every
 rating. Instead the store keeps each product's sums and the customers' Gram matrix, and a batch
 swaps its own customers' old terms in them for new ones. The work thus follows the size of the
-batch and of the catalog, and the loss over the reviews known so far never rises in a step.
+batch and of the catalog.
+
+A new product gets the random start of a full training first. Without it, a launch that only new
+customers review would give neither side anything to be solved against.
 """
 
 from functools import partial
@@ -19,7 +22,12 @@ from pyspark.sql.types import ArrayType
 from shelfrank.concurrency import run_together
 from shelfrank.jobs.deliveries import INTERACTIONS
 from shelfrank.operators import solving
-from shelfrank.operators.factorization import FactorModel, fold_in, single_precision
+from shelfrank.operators.factorization import (
+    FactorModel,
+    fold_in,
+    single_precision,
+    starting_vectors,
+)
 from shelfrank.operators.groups import union_all
 from shelfrank.operators.interactions import build_interactions
 from shelfrank.operators.merging import Revision
@@ -82,10 +90,12 @@ def _write_starting_point(
 def _learn(store: Store, revision: Revision, settings: ModelSettings) -> None:
     """Solve the revision's customers against the stored products, then all products again."""
     stored, version = store.read(PRODUCT_VECTORS), store.version + 1
+    liked = starting_vectors(revision.after.where(F.col("rating") > 0), settings)
+    starts = materialize(union_all([stored, liked.join(stored, PRODUCT, "left_anti")]))
     old, solved = run_together(
         store.spark,
         lambda: materialize(store.lookup(CUSTOMER_VECTORS, revision.after)),
-        lambda: materialize(fold_in(revision.after, stored, settings)),
+        lambda: materialize(fold_in(revision.after, starts, settings)),
     )
     new = store.write(CUSTOMER_VECTORS, _overlay(old, solved, CUSTOMER, version), solved.count())
 

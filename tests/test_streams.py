@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from shelfrank.jobs import followers
 from shelfrank.jobs.deliveries import INTERACTIONS
 from shelfrank.jobs.models import load_model
+from shelfrank.operators.factorization import starting_vectors
 from shelfrank.operators.lists import list_entries
 from shelfrank.plans import loading, replaying
 from shelfrank.schemas import REVIEWS
@@ -184,7 +185,8 @@ def test_each_model_version_is_one_exact_step_on_all_reviews_so_far(spark, odd_t
         known += batch
         writers = {review[0] for review in batch}
         own = {pair: stars for pair, stars in liked().items() if pair[0] in writers}
-        customers |= best_vectors(own, products, ModelSettings())
+        starts = starting_vectors(frame(spark, REVIEWS, list(own)), ModelSettings())
+        customers |= best_vectors(own, vectors_of(starts.collect()) | products, ModelSettings())
         products |= solved | best_vectors(transposed(liked()), customers, ModelSettings())
 
         published = published_model(deliver(job, batch))
@@ -194,6 +196,15 @@ def test_each_model_version_is_one_exact_step_on_all_reviews_so_far(spark, odd_t
             assert all(np.allclose(found[id_], expected[id_], atol=1e-4) for id_ in found)
 
 
+def test_a_launch_that_only_new_customers_review_is_learnt(spark, odd_tables, deliver):
+    model, earlier = load_model(spark, odd_tables), read_table(spark, odd_tables, "reviews")
+    fans = [f"fan{number}" for number in range(30)]
+    job = partial(follow_model, model=model, earlier=earlier)
+    learnt = published_model(deliver(job, [(fan, "launch", 5, 1.0, MARCH) for fan in fans]))
+    customers, products = (vectors_of(side.collect()) for side in (learnt.customers, learnt.products))
+    assert all(customers[fan] @ products["launch"] > 0.5 for fan in fans)
+
+
 def test_a_replay_adds_new_ids_and_leaves_silent_customers_alone(spark, odd_tables):
     rows = replaying.stream_model_updates(spark, odd_tables).collect()
     model = {(row.side, row.id): row for row in rows}
