@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What each type may look like. Spark's casts alone would also take '1d', '0x1p3' or year 02024.
+# What each type may look like. Spark's casts alone would also take control codes or year 02024.
 INTEGER = r"[+-]?\d+"
 DECIMAL = r"[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)"
+ANY_NUMBER = r"[\w.+-]+"
 DATE = r"\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?"
 
 
@@ -19,11 +20,16 @@ def to_int(text: Column) -> Column:
     return _convert(text, INTEGER, "int")
 
 
-def to_double(text: Column) -> Column:
+def to_price(text: Column) -> Column:
     """A decimal number with optional sign and exponent, NaN or Infinity."""
     return _convert(text, DECIMAL, "double")
 
 
+def to_double(text: Column) -> Column:
+    """A decimal or hexadecimal number, perhaps with suffix d or f, NaN or Inf[inity], in any case."""
+    return _convert(text, ANY_NUMBER, "double")
+
+
 def to_date(text: Column) -> Column:
     """A year, year-month or full date. Missing parts are 1; a time of day and zone are ignored."""
     return _convert(text, DATE, "date")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.casts import to_date, to_double, to_int, to_text
+from shelfrank.functions.casts import to_date, to_double, to_int, to_price, to_text
 from shelfrank.operators.groups import union_all
 from shelfrank.schemas import PRODUCTS
 
@@ -19,7 +19,7 @@ REVIEW_FIELDS = {
 }
 REQUIRED_FIELDS = ("author_id", "product_id", "rating", "submission_time")
 # The catalog fields that do not stay text.
-CATALOG_NUMBERS = {"price_usd": to_double, "loves_count": to_int}
+CATALOG_NUMBERS = {"price_usd": to_price, "loves_count": to_int}
 
 
 def _typed(field: str) -> Column:

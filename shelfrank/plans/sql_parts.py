@@ -17,12 +17,28 @@ def to_int(text: str) -> str:
     return rf"TRY_CAST(regexp_extract({text}, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER)"
 
 
-def to_double(text: str) -> str:
+def to_price(text: str) -> str:
     """The lenient conversion to a decimal number."""
     number = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)"
     return rf"TRY_CAST(regexp_extract({text}, '^\s*({number})\s*$', 1) AS DOUBLE)"
 
 
+def to_double(text: str) -> str:
+    """The lenient conversion to a floating-point number."""
+    number = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?"
+    decimal, special = (
+        rf"TRY_CAST(regexp_extract(lower({text}), '^\s*{shape}\s*$', 1) AS DOUBLE)"
+        for shape in (f"({number})[df]?", "(nan|[+-]?inf(?:inity)?)")
+    )
+    shape = r"^\s*([+-]?)0x([0-9a-f]*)\.?([0-9a-f]*)p([+-]?\d+)[df]?\s*$"
+    sign, whole, fraction, power = (
+        f"regexp_extract(lower({text}), '{shape}', {group})" for group in (1, 2, 3, 4)
+    )
+    digits = f"TRY_CAST('0x' || {whole} || {fraction} AS UBIGINT)"
+    scale = f"pow(2, TRY_CAST({power} AS BIGINT) - 4 * length({fraction}))"
+    return f"coalesce({decimal}, {special}, ({sign} || '1')::DOUBLE * {digits} * {scale})"
+
+
 def to_date(text: str) -> str:
     """The lenient conversion to a date."""
     shape = r"(?s)^\s*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\s*$"
@@ -93,7 +109,7 @@ typed_products AS (
     SELECT nullif(product_id, '') AS product_id, nullif(product_name, '') AS product_name,
            nullif(brand_name, '') AS brand_name, nullif(primary_category, '') AS primary_category,
            nullif(secondary_category, '') AS secondary_category,
-           {to_double("price_usd")} AS price_usd, {to_int("loves_count")} AS loves_count
+           {to_price("price_usd")} AS price_usd, {to_int("loves_count")} AS loves_count
     FROM raw_products)"""
 
 FEATURES = f"""

@@ -1,12 +1,14 @@
 """Lenient conversion takes exactly the documented spellings, and never fails."""
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.functions.casts import to_date, to_double, to_int, to_text
+from shelfrank.functions.casts import to_date, to_double, to_int, to_price, to_text
+from shelfrank.plans import sql_parts
 from tests.support import assert_rows, day
 
-INFINITY = float("inf")
+INFINITY, NAN = float("inf"), float("nan")
 # Per conversion: texts with their values, and texts that are deliberately malformed.
 CASES = {
     to_text: ({" a ": " a ", "é": "é", " ": " "}, [""]),
@@ -14,10 +16,14 @@ CASES = {
         {"5": 5, " 4\t": 4, "+5": 5, "05": 5, "-1": -1, "2147483647": 2**31 - 1},
         ["", " ", "4.0", "five", "1,204", "1e1", "2147483648", "+", "٤", " 4", "4\x00"],
     ),
+    to_price: (
+        {"24": 24.0, " 0.0\n": 0.0, "1.2e2": 120.0, "-.5": -0.5, "-Infinity": -INFINITY, "NaN": NAN},
+        ["", "true", "$24.00", "24,00", "1d", "1f", "0x1p3", "e5", "."],
+    ),
     to_double: (
         {"1": 1.0, " 0.0\n": 0.0, "1.2e2": 120.0, "-.5": -0.5, "2.": 2.0, "-Infinity": -INFINITY}
-        | {"NaN": float("nan")},
-        ["", "true", "$24.00", "24,00", "1d", "1f", "0x1p3", "e5", "."],
+        | {"NaN": NAN, "nan": NAN, " +INF": INFINITY, "1d": 1.0, "1E1F": 10.0, "-0X1.8p3": -12.0},
+        ["", "true", "$24.00", "24,00", "1_0", "1dd", "0x1", "infd", "e5", ".", "1\x00"],
     ),
     to_date: (
         {
@@ -39,3 +45,11 @@ def test_conversion(spark, convert):
     expected = values | dict.fromkeys([*malformed, None])
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     assert_rows(texts.select("text", convert(F.col("text"))), list(expected.items()))
+
+
+@pytest.mark.parametrize("convert", [to_int, to_double, to_date], ids=lambda each: each.__name__)
+def test_the_statements_convert_alike(convert):
+    values, malformed = CASES[convert]
+    expected = values | dict.fromkeys(malformed)
+    sql = f"SELECT text, {getattr(sql_parts, convert.__name__)('text')} FROM unnest(?) AS t(text)"
+    assert_rows(duckdb.execute(sql, [list(expected)]).fetchall(), list(expected.items()))
