@@ -14,8 +14,8 @@ GROUPS_PER_PLACE = 4
 # A pruned search takes the right vectors in this many tiers, the longest first, with at least this
 # many in a tier for every place to be filled.
 N_TIERS, TIER_SIZE_PER_PLACE = 16, 10
-# It allows for cosines this far above the best that it has seen, and at least this high.
-COSINE_HEADROOM, LEAST_COSINE_BOUND = 0.15, 0.7
+# It allows for a cosine this high even where it has met only lower ones.
+LEAST_COSINE_BOUND = 0.7
 
 # The rows and the columns of some cells in a matrix of scores.
 Cells = tuple[np.ndarray, np.ndarray]
@@ -72,27 +72,29 @@ def best_matches(
     return np.vstack(positions), np.vstack(scores)
 
 
-def search_depths(left: np.ndarray, longest_first: np.ndarray, count: int) -> np.ndarray:
-    """For each left vector, how many of the right ones are long enough to be among its best.
+def scored_tiers(
+    directions: np.ndarray, longest_first: np.ndarray, count: int
+) -> tuple[list[tuple[np.ndarray, int, np.ndarray]], np.ndarray]:
+    """Score unit vectors against tier after tier of others, for as long as each is likely to gain.
 
-    A dot product is two lengths times a cosine. The first tier is scored in full, which gives each
-    left vector a score to beat and a bound on the cosines that it can expect. The further tiers
-    are needed only as long as their longest vector could beat that score under that bound. So a
-    vector that is passed over scores at most 1 / `LEAST_COSINE_BOUND` times the last one found.
+    A dot product is a length times a cosine. A direction drops out once the next tier's longest
+    vector could not beat its `count`-th best score even at the highest cosine that it has met.
+    Returns each tier's rows, first column and scores, and every direction's `count`-th best score.
     """
-    tier = max(len(longest_first) // N_TIERS, TIER_SIZE_PER_PLACE * count)
-    if tier >= len(longest_first):
-        return np.full(len(left), len(longest_first))
+    size = max(len(longest_first) // N_TIERS, TIER_SIZE_PER_PLACE * count)
     lengths = np.linalg.norm(longest_first, axis=1)
-    head, lengths = _shortened(longest_first[:tier], lengths[0]), _shortened(lengths, lengths[0])
-    directions = _shortened(left, np.linalg.norm(left, axis=1, keepdims=True))
-    n_tiers = np.ones(len(left), dtype=np.int64)
-    for step, scores in score_steps(directions, head):
-        best_cosine = _shortened(scores, lengths[:tier]).max(axis=1, keepdims=True)
-        bound = np.clip(best_cosine + COSINE_HEADROOM, LEAST_COSINE_BOUND, 1)
-        to_beat = np.partition(scores, -count, axis=1)[:, [-count]]
-        n_tiers[step] += (bound * lengths[tier::tier] > to_beat).sum(axis=1)
-    return np.minimum(n_tiers * tier, len(longest_first))
+    per_length = _shortened(np.ones(len(lengths)), lengths)
+    best = np.full((len(directions), count), -np.inf, dtype=directions.dtype)
+    bound = np.full(len(directions), LEAST_COSINE_BOUND)
+    rows, tiers = np.arange(len(directions)), []
+    for first in range(0, len(longest_first), size):
+        rows = rows[bound[rows] * lengths[first] >= best[rows, 0]]
+        scores = directions[rows] @ longest_first[first : first + size].T
+        best[rows] = np.partition(np.hstack([best[rows], scores]), -count, axis=1)[:, -count:]
+        cosines = scores * per_length[first : first + size]
+        bound[rows] = np.maximum(bound[rows], cosines.max(axis=1))
+        tiers.append((rows, first, scores))
+    return tiers, best[:, 0]
 
 
 def likely_matches(
@@ -101,18 +103,29 @@ def likely_matches(
     count: int,
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """`best_matches` among the right vectors within each left one's own `search_depths`."""
-    by_length = np.argsort(-np.linalg.norm(right, axis=1), kind="stable")
-    depths = search_depths(left, right[by_length], count)
-    order, positions, scores = [], [], []
-    for depth in np.unique(depths):
-        rows, searched = np.flatnonzero(depths == depth), np.sort(by_length[:depth])
-        found, found_scores = best_matches(left[rows], right[searched], count, finish)
-        order.append(rows)
-        positions.append(searched[found])
-        scores.append(found_scores)
-    as_given = np.argsort(np.concatenate(order))
-    return np.vstack(positions)[as_given], np.vstack(scores)[as_given]
+    """`best_matches` among the pairs in the `scored_tiers`.
+
+    A right vector that is passed over scores at most 1 / `LEAST_COSINE_BOUND` times the last found.
+    """
+    count, lengths = min(count, len(right)), np.linalg.norm(right, axis=1)
+    by_length = np.argsort(-lengths, kind="stable")
+    longest_first = _shortened(right[by_length], lengths.max())
+    positions, scores = [], []
+    n_rows = max(8, N_TIERS * CELLS_PER_STEP // len(right))
+    for step in np.split(left, range(n_rows, len(left), n_rows)):
+        directions = _shortened(step, np.linalg.norm(step, axis=1, keepdims=True))
+        tiers, cut = scored_tiers(directions, longest_first, count)
+        passed = []
+        for active, first, rough in tiers:
+            cells = np.flatnonzero(rough >= cut[active, None] - SCREENING_MARGIN)
+            rows, columns = np.divmod(cells, rough.shape[1])
+            passed.append(active[rows] * len(right) + by_length[first + columns])
+        rows, columns = np.divmod(np.sort(np.concatenate(passed)), len(right))
+        exact = finish(_row_dots(step.take(rows, 0), right.take(columns, 0)))
+        kept = leading(rows, exact, count).reshape(-1, count)
+        positions.append(columns[kept])
+        scores.append(exact[kept])
+    return np.vstack(positions), np.vstack(scores)
 
 
 def round_half_away(values: np.ndarray, decimals: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfrank.functions.matching import search_depths
+from shelfrank.functions.matching import scored_tiers
 from shelfrank.operators import skin_inference
 from shelfrank.operators.evaluation import DIFFERENCE
 from shelfrank.operators.popularity import BY_SKIN_TYPE, OVERALL
@@ -117,7 +117,9 @@ def test_pruning_scores_under_half_of_the_pairs():
         for name in ("customer_factors", "product_factors")
     )
     longest_first = products[np.argsort(-np.linalg.norm(products, axis=1))]
-    assert search_depths(customers, longest_first, 10).mean() < len(products) / 2
+    lengths = np.linalg.norm(customers, axis=1, keepdims=True)
+    tiers, _ = scored_tiers(customers / np.where(lengths > 0, lengths, 1), longest_first, 10)
+    assert sum(scores.size for *_, scores in tiers) < len(customers) * len(products) / 2
 
 
 def values_per_customer(tables: str) -> dict[tuple[str, str], list[float]]:
