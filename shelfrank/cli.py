@@ -57,6 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.fold_in, "stage", "delivery", "model", "output")
     refresh = add(commands.refresh, "stage", "model", "output")
     refresh.add_argument("--iterations", type=int, default=ModelSettings.iterations, help=DEFAULT)
+    add(commands.cold_start, "stage", "model", "output")
+    add(commands.export_model, "stage", "model", "output")
     add(commands.merge, "delivery", "store")
     add(commands.snapshot, "store", "output")
     add(commands.watch_shards, "landing", "store")

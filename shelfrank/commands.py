@@ -5,7 +5,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import deliveries, ingest, publishing, training
+from shelfrank.jobs import deliveries, ingest, publishing, standard_model, training
 from shelfrank.jobs.followers import ALL_FOLLOWERS
 from shelfrank.jobs.models import load_model, load_settings
 from shelfrank.jobs.stages import Run, run_stages
@@ -57,8 +57,7 @@ def publish(spark: SparkSession, given: Namespace) -> None:
 
 def fold_in(spark: SparkSession, given: Namespace) -> None:
     """Solve vectors for the customers of a delivery, keeping the model's product vectors."""
-    if arrow_uri(spark, given.output) == arrow_uri(spark, given.model):
-        raise ValueError("the new vectors would replace the whole model's; choose another folder")
+    _require_other_output(spark, given)
     training.fold_in_customers(
         read_table(spark, given.stage, "reviews"),
         read_table(spark, given.delivery, "reviews"),
@@ -75,6 +74,22 @@ def refresh(spark: SparkSession, given: Namespace) -> None:
     _show("losses", training.refresh_model(reviews, model.products, given.output, settings))
 
 
+def cold_start(spark: SparkSession, given: Namespace) -> None:
+    """Store a vector for every catalog product, predicting those that the model lacks."""
+    _require_other_output(spark, given)
+    catalog, model = read_table(spark, given.stage, "products"), load_model(spark, given.model)
+    rank = load_settings(spark, given.model).rank
+    publishing.publish_catalog_vectors(catalog, model.products, rank, given.output)
+
+
+def export_model(spark: SparkSession, given: Namespace) -> None:
+    """Save the model in MLlib's format, with its id dictionaries."""
+    _require_other_output(spark, given)
+    reviews, model = read_table(spark, given.stage, "reviews"), load_model(spark, given.model)
+    rank = load_settings(spark, given.model).rank
+    standard_model.export_standard_model(model, rank, reviews, given.output)
+
+
 def merge(spark: SparkSession, given: Namespace) -> None:
     """Apply a delivery to a store's interactions, statistics, catalog and id dictionaries."""
     store = Store(spark, given.store)
@@ -132,6 +147,11 @@ def query(spark: SparkSession, given: Namespace) -> None:
         _show(given.name, result)
 
 
+def _require_other_output(spark: SparkSession, given: Namespace) -> None:
+    if arrow_uri(spark, given.output) == arrow_uri(spark, given.model):
+        raise ValueError("the output would replace a part of the model; choose another folder")
+
+
 def _chosen(settings: type, given: Namespace):
     return settings(**{field.name: getattr(given, field.name) for field in fields(settings)})
 

@@ -57,7 +57,7 @@ def rating_sums(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.nda
     """One row of sums for each run, given the other side's `vectors`."""
     rank = vectors.shape[1]
     upper = np.flatnonzero(np.triu(np.ones((rank, rank))))
-    extra, target = _weights(runs.ratings, model)
+    extra, target = rating_weights(runs.ratings, model)
     is_positive = runs.ratings > 0
     # The loss of a zero vector, with the regularisation that these ratings cost the other side.
     penalty = model.reg_param * np.einsum("ij,ij->i", vectors, vectors)
@@ -72,20 +72,28 @@ def rating_sums(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.nda
     return sums
 
 
-def solve_sums(
+def normal_equations(
     sums: np.ndarray, gram: np.ndarray, model: ModelSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best vector for each row of complete sums, and its part of the model's loss."""
+    """The matrix and the right-hand side for each row of complete sums."""
     rank = len(gram)
     upper, diagonal = np.triu_indices(rank), np.arange(rank)
-    triangle, right, n_positive, base_loss = np.split(sums, [-rank - 2, -2, -1], axis=1)
+    triangle, right, n_positive, _ = np.split(sums, [-rank - 2, -2, -1], axis=1)
     left = np.empty((len(sums), rank, rank))
     left[:, *upper] = left[:, *upper[::-1]] = triangle
     left += gram
     # Without a positive rating the solution is zero anyway; counting one keeps the matrix regular.
     left[:, diagonal, diagonal] += model.reg_param * np.maximum(n_positive, 1)
+    return left, right
+
+
+def solve_sums(
+    sums: np.ndarray, gram: np.ndarray, model: ModelSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best vector for each row of complete sums, and its part of the model's loss."""
+    left, right = normal_equations(sums, gram, model)
     best = np.linalg.solve(left, right[..., None])[..., 0]
-    return best, base_loss[:, 0] - np.einsum("ij,ij->i", best, right)
+    return best, sums[:, -1] - np.einsum("ij,ij->i", best, right)
 
 
 def solve_runs(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.ndarray:
@@ -97,7 +105,7 @@ def solve_runs(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.ndar
     rank = vectors.shape[1]
     spectrum, basis = np.linalg.eigh(vectors.T @ vectors)
     rotated = vectors @ basis
-    extra, target = _weights(runs.ratings, model)
+    extra, target = rating_weights(runs.ratings, model)
 
     best = np.zeros((len(runs.sizes), rank))
     for ids, at in runs.by_size():
@@ -112,7 +120,7 @@ def solve_runs(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.ndar
     return best
 
 
-def _weights(ratings: np.ndarray, model: ModelSettings) -> tuple[np.ndarray, np.ndarray]:
+def rating_weights(ratings: np.ndarray, model: ModelSettings) -> tuple[np.ndarray, np.ndarray]:
     """Each rating's c and (1 + c) * p."""
     extra = model.alpha * np.abs(ratings.astype(np.float64))
     return extra, (1 + extra) * (ratings > 0)

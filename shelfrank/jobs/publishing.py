@@ -1,10 +1,12 @@
-"""Handing results over: a list per customer for the shop to look up, and a store's tables."""
+"""Handing results over: a list per customer, a vector per product, and a store's tables."""
 
 from pyspark.sql import DataFrame
 
+from shelfrank.operators.cold_start import complete_vectors, predict_vectors
 from shelfrank.operators.factorization import FactorModel
 from shelfrank.operators.serving import lists_for_everyone
 from shelfrank.settings import ListSettings
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store
 from shelfrank.sources.tables import replace_table, table_path
 
@@ -16,6 +18,15 @@ def publish_recommendations(
     return replace_table(lists_for_everyone(interactions, model, lists), folder, "recommendations")
 
 
+def publish_catalog_vectors(
+    catalog: DataFrame, vectors: DataFrame, rank: int, folder: str
+) -> DataFrame:
+    """Replace `product_factors` by vectors for the whole catalog, and return all predictions."""
+    predictions = materialize(predict_vectors(catalog, vectors, rank))
+    replace_table(complete_vectors(vectors, predictions), folder, "product_factors")
+    return predictions
+
+
 def publish_tables(store: Store, folder: str) -> None:
     """Copy all tables of one version of a store into a new folder, as plain Parquet."""
     for table in store.tables:

@@ -68,9 +68,13 @@ class HotGroups:
         within_group = F.col(name) - F.col("group_start") + 1
         return numbered.withColumn(name, within_group.cast("int")).drop("group_start")
 
+    def attach(self, rows: DataFrame, row_per_key: DataFrame) -> DataFrame:
+        """Join rows with at most one row for each of these keys."""
+        return rows.join(self._for_join(row_per_key), self.key)
+
     def _join_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         named = [value.alias(name) for name, value in aggregates.items()]
-        return rows.join(self._for_join(rows.groupBy(self.key).agg(*named)), self.key)
+        return self.attach(rows, rows.groupBy(self.key).agg(*named))
 
     def _for_join(self, row_per_key: DataFrame) -> DataFrame:
         are_few = self.count <= BROADCAST_KEYS.of(self.keys.sparkSession)

@@ -18,9 +18,19 @@ def index_ids(interactions: DataFrame, key: str, known: DataFrame | None = None)
 
     Given a dictionary of `known` ids, only the others are indexed, continuing from its size.
     """
-    counts, start = interactions.groupBy(key).agg(F.count("*").alias("n_interactions")), 0
-    if known is not None:
-        counts, start = counts.join(known, key, "left_anti"), known.count()
+    counts = interactions_per(interactions, key)
+    if known is None:
+        return index_by_count(counts, key)
+    return index_by_count(counts.join(known, key, "left_anti"), key, known.count())
+
+
+def interactions_per(interactions: DataFrame, key: str) -> DataFrame:
+    """The `n_interactions` of each value of `key`."""
+    return interactions.groupBy(key).agg(F.count("*").alias("n_interactions"))
+
+
+def index_by_count(counts: DataFrame, key: str, start: int = 0) -> DataFrame:
+    """`index_ids` for ids whose `n_interactions` are given."""
     numbered = number_rows(counts, "number", [F.desc("n_interactions"), key])
     index = F.coalesce(
         (F.col("number") + start).try_cast("int"),

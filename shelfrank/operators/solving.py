@@ -106,6 +106,11 @@ def sums_batch(key: str, ids: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({key: ids, "sums": as_bytes})
 
 
+def sums_matrix(sums: pa.Array) -> np.ndarray:
+    """The rows of sums that `sums_batch` turned into bytes."""
+    return np.frombuffer(b"".join(sums.to_pylist())).reshape(len(sums), -1)
+
+
 def solved_schema(key: str) -> StructType:
     """An id with its vector in double precision and its part of the loss."""
     return schema(**{key: TEXT}, features=ArrayType(DOUBLE), loss=DOUBLE)
@@ -122,8 +127,7 @@ def _of_ratings(batches: Iterable[pa.RecordBatch], model: ModelSettings) -> Sums
 def _of_parts(batches: Iterable[pa.RecordBatch]) -> Sums:
     for batch in batches:
         ids, starts = find_runs(batch[0])
-        parts = np.frombuffer(b"".join(batch["sums"].to_pylist())).reshape(len(batch), -1)
-        yield ids, np.add.reduceat(parts, starts)
+        yield ids, np.add.reduceat(sums_matrix(batch["sums"]), starts)
 
 
 def _added_up(chunks: Sums) -> Sums:

@@ -7,14 +7,15 @@ from shelfrank.jobs import publishing
 from shelfrank.jobs.models import load_model
 from shelfrank.operators import cooccurrence, popularity, retrieval, scoring
 from shelfrank.operators.cleaning import clean_reviews
+from shelfrank.operators.explanations import explained_lists
 from shelfrank.operators.factorization import fit_and_recommend
-from shelfrank.operators.interactions import reviewed_pairs
+from shelfrank.operators.interactions import RATING_COLUMNS, latest_ratings, reviewed_pairs
 from shelfrank.operators.lists import list_entries
 from shelfrank.operators.reranking import rerank
-from shelfrank.operators.splitting import Holdout, history_of_reviews
+from shelfrank.operators.splitting import Holdout, history_of_reviews, stored_history
 from shelfrank.plans.inputs import read_history, read_holdout, read_interactions
 from shelfrank.plans.sql_parts import neighbours_of, statement
-from shelfrank.schemas import CUSTOMER, PAIR, SKIN
+from shelfrank.schemas import CUSTOMER, PAIR, SKIN, TEXT
 from shelfrank.settings import MIN_REVIEWS, POOL_SIZE, ListSettings
 from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.tables import read_table
@@ -69,7 +70,10 @@ POPULAR_PRODUCTS_BY_SKIN_TYPE_SQL = statement(
 
 def recommend_popular(spark: SparkSession, tables: str) -> DataFrame:
     """For each test customer, the ten most reviewed products that they have not reviewed."""
-    baselines = popularity.baseline_lists(read_holdout(spark, tables))
+    # Without skin types, none is read or voted on, and only the overall pool is built.
+    reviews = read_table(spark, tables, "reviews").select(RATING_COLUMNS)
+    history = stored_history(reviews.withColumn("skin_type", F.lit(None).cast(TEXT)))
+    baselines = popularity.baseline_lists(Holdout.of_history(history))
     return list_entries(baselines.only(popularity.OVERALL).drop(SKIN))
 
 
@@ -169,6 +173,12 @@ offers AS (
 )
 
 
+def explain_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """Every customer's ten best unseen products, each with the review that speaks most for it."""
+    ratings = materialize(latest_ratings(read_table(spark, tables, "reviews")))
+    return explained_lists(ratings, read_table(spark, tables, "product_factors"))
+
+
 def score_delivered_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """How highly the stored model had ranked the products that customers have now reviewed."""
     model = load_model(spark, tables)

@@ -1,10 +1,11 @@
 """Splitting and indexing the interactions, and fitting and updating the factor model."""
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.jobs import training
-from shelfrank.jobs.models import load_dictionaries, load_model
+from shelfrank.jobs import publishing, standard_model, training
+from shelfrank.jobs.models import load_dictionaries, load_model, load_settings
 from shelfrank.operators import experiments, splitting
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.indexing import IdDictionaries, both_sides
@@ -110,6 +111,35 @@ def refresh_stored_model(spark: SparkSession, tables: str) -> DataFrame:
     return training.refresh_model(reviews, products, scratch_folder(spark))
 
 
+def export_standard_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the stored model in MLlib's format, and return it as MLlib loads it, with its ids."""
+    folder, rank = scratch_folder(spark), load_settings(spark, tables).rank
+    reviews = read_table(spark, tables, "reviews")
+    standard_model.export_standard_model(load_model(spark, tables), rank, reviews, folder)
+    loaded, ids = ALSModel.load(standard_model.als_path(folder)), load_dictionaries(spark, folder)
+    return both_sides(
+        loaded.userFactors.toDF("user_idx", "features").join(ids.customers, "user_idx"),
+        loaded.itemFactors.toDF("item_idx", "features").join(ids.products, "item_idx"),
+    ).select("side", "id", "idx", "features")
+
+
+EXPORT_STANDARD_MODEL_SQL = statement("""
+SELECT side, id,
+       (row_number() OVER (PARTITION BY side ORDER BY ifnull(n_interactions, 0) DESC, id) - 1)::INT
+           AS idx,
+       features
+FROM (SELECT 'customer' AS side, author_id AS id, features FROM customer_factors
+      UNION ALL SELECT 'product', product_id, features FROM product_factors)
+LEFT JOIN ids USING (side, id)""")
+
+
+def cold_start_products(spark: SparkSession, tables: str) -> DataFrame:
+    """A vector for every catalog product, predicted from its brand and categories alone."""
+    catalog, vectors = (read_table(spark, tables, name) for name in ("products", "product_factors"))
+    rank = load_settings(spark, tables).rank
+    return publishing.publish_catalog_vectors(catalog, vectors, rank, scratch_folder(spark))
+
+
 def tune_als(spark: SparkSession, tables: str) -> DataFrame:
     """Four settings of the model, judged on validation reviews so that the test stays unseen."""
     return experiments.tune(read_history(spark, tables))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.cli import build_parser
 from shelfrank.schemas import TABLES
 from shelfrank.settings import Limit
 
@@ -28,7 +29,7 @@ INPUT_TABLES = (
     "customer_factors",
     "product_factors",
 )
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "FLOAT[]": "array<float>"}
 
 
 def sample_tables(scale: str = "sf0.001") -> str:
@@ -47,6 +48,12 @@ def stop(*_) -> None:
     raise InterruptedError
 
 
+def command(spark: SparkSession, *arguments) -> None:
+    """Run a command line in the given session."""
+    given = build_parser().parse_args([str(argument) for argument in arguments])
+    given.command(spark, given)
+
+
 def arrow_table(columns: StructType, rows: list[tuple]) -> pa.Table:
     """Rows with the given columns. Missing trailing values are null."""
     schema = to_arrow_schema(columns)

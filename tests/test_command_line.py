@@ -8,7 +8,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shelfrank.cli import build_parser
 from shelfrank.jobs import models, stages
 from shelfrank.jobs.export import REPORT_NAMES
 from shelfrank.jobs.stages import STAGES, Run, is_finished, run_stages
@@ -18,17 +17,12 @@ from shelfrank.schemas import PRODUCTS, SHARD_COLUMNS
 from shelfrank.settings import ListSettings, ModelSettings
 from tests.brute_force import shard_records
 from tests.planted_shop import planted_reviews
-from tests.support import assert_rows, sql_rows, stop, table_rows, write_tables
+from tests.support import assert_rows, command, sql_rows, stop, table_rows, write_tables
 
 BRIEF = ModelSettings(rank=16, iterations=3)
 BRIEF_OPTIONS = "--rank", 16, "--iterations", 3
 
 
-def command(spark, *arguments) -> None:
-    given = build_parser().parse_args([str(argument) for argument in arguments])
-    given.command(spark, given)
-
-
 def write_csv(path: Path, header: list[str], rows: list[tuple]) -> None:
     with path.open("w", newline="") as file:
         csv.writer(file).writerows([header, *rows])

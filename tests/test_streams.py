@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfrank.jobs import followers
 from shelfrank.jobs.deliveries import INTERACTIONS
@@ -103,7 +104,8 @@ def test_a_small_batch_reads_a_small_share_of_the_files(spark, deliver, odd_tabl
     history = [(f"c{no}", "P1", 5, None, JANUARY) for no in range(2_000)]
     batch = [(f"c{no}", product, 4, None, MARCH) for no in range(10) for product in ("P1", "P2")]
     with session_settings(spark, {BUCKET_ROWS: 25}):
-        stored = set(deliver(job, history).read(table).inputFiles())
+        filled = deliver(job, history).read(table).select(F.input_file_name()).distinct()
+        stored = {file for (file,) in filled.collect()}
         monkeypatch.setattr(Store, "lookup", watched_lookup)
         store = deliver(job, batch)
     assert len(stored) == 80 and 0 < len(stored & files_read) <= 10

@@ -33,12 +33,17 @@ REVIEWS = [
     ("u3", "P4", 3, 1.0, day("2023-02-20"), "dry"),
     ("u4", "P6", 4, 1.0, day("2023-04-15"), "oily"),
 ]
-PRODUCTS = [("P1", "Balm", "Acme"), ("P6", "Mist", "Acme")]
+PRODUCTS = [("P1", "Balm", "Acme", "Care", "Lips"), ("P6", "Mist", "Acme", "Care", "Face")]
+STORED_MODEL = {
+    "customer_factors": [("u1", [1.0])],
+    "product_factors": [("P1", [3.0]), ("P6", [2.0]), ("P9", [1.0])],
+}
 
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("worked"), reviews=REVIEWS, products=PRODUCTS)
+    folder = tmp_path_factory.mktemp("worked")
+    return write_tables(folder, reviews=REVIEWS, products=PRODUCTS, **STORED_MODEL)
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +109,64 @@ def test_a_customer_who_has_seen_the_whole_pool_is_a_miss(holdout):
     assert tuple(results.first()) == (OVERALL, 2, 0, 0.0, 0.0)
 
 
+def test_a_month_is_foreseen_from_the_months_before_it(spark, tables):
+    # February has only new products. In April, P4 and P6 are known from February.
+    expected = [(day("2023-01-01"), 5, 0, 0.0), (day("2023-02-01"), 4, 0, 0.0)]
+    expected += [(day("2023-04-01"), 4, 2, 0.5)]
+    assert_rows(evaluating.monthly_backtest(spark, tables), expected)
+
+
+def test_what_leaks_into_the_holdout(spark, tables):
+    expected = [
+        ("u1", "P4", day("2023-04-01"), 1, 1, 0, False),
+        ("u2", "P7", day("2023-04-09"), 0, 1, 0, False),
+    ]
+    assert_rows(evaluating.holdout_leakage_audit(spark, tables), expected)
+
+
+def test_features_as_of_a_review_know_only_earlier_days(spark, tables):
+    found = features.skin_type_as_of(spark, tables).where("author_id != 'u2'").drop("review_date")
+    expected = [
+        ("u1", "P1", 0, None, "dry"),
+        ("u1", "P2", 1, "dry", "dry"),
+        ("u1", "P3", 2, "dry", "dry"),
+        ("u1", "P4", 3, "dry", "oily"),
+        ("u1", "P5", 3, "dry", "dry"),
+        ("u3", "P1", 0, None, "oily"),
+        ("u3", "P4", 1, "oily", "dry"),
+        ("u4", "P6", 0, None, "oily"),
+    ]
+    assert_rows(found, expected)
+
+
+def test_lift_among_the_eight_interactions_with_a_skin_type(spark, tables):
+    only_dry = [("P1", 2, 3.0), ("P2", 1, 4.0), ("P3", 1, 3.0), ("P4", 2, 4.0), ("P5", 1, 1.0)]
+    expected = [("dry", product, n, 8 / 7, mean, None) for product, n, mean in only_dry]
+    expected += [("oily", "P6", 1, 8.0, 4.0, None)]
+    assert_rows(features.skin_type_affinity(spark, tables), expected)
+
+
+def test_subtotals_keep_uncatalogued_products_as_a_group(spark, tables):
+    lips, face, unknown = (3, 1, 3, 3.333), (2, 1, 2, 4.5), (8, 5, 3, 3.375)
+    expected = [
+        ("brand", "Care", "Lips", "Acme", *lips),
+        ("brand", "Care", "Face", "Acme", *face),
+        ("secondary", "Care", "Lips", None, *lips),
+        ("secondary", "Care", "Face", None, *face),
+        ("primary", "Care", None, None, 5, 2, 4, 3.8),
+        *((level, None, None, None, *unknown) for level in ("brand", "secondary", "primary")),
+        ("total", None, None, None, 13, 7, 4, 3.538),
+    ]
+    assert_rows(features.category_brand_totals(spark, tables), expected)
+
+
+def test_coverage_of_the_three_methods(spark, tables):
+    # The stored model offers u1 the products P6 and P9, and does not know u2.
+    expected = [(OVERALL, 0, 2, 3, 0.5, 1.25), (BY_SKIN_TYPE, 0, 2, 2, 0.0, 1.0)]
+    expected += [("Stored model", 1, 1, 2, 0.5, 1.0)]
+    assert_rows(evaluating.recommendation_coverage(spark, tables), expected)
+
+
 def test_indices_and_metrics_agree_with_mllib(spark):
     holdout = read_holdout(spark, sample_tables())
     indexer = StringIndexer(inputCols=PAIR, outputCols=["customer", "product"]).fit(holdout.rows)
