@@ -14,7 +14,7 @@ GROUPS_PER_PLACE = 4
 # A pruned search takes the right vectors in this many tiers, the longest first, with at least this
 # many in a tier for every place to be filled.
 N_TIERS, TIER_SIZE_PER_PLACE = 16, 10
-# It allows for a cosine this high even where it has met only lower ones.
+# A cosine is unlikely if it is above this, and above that of the last tier's best score.
 LEAST_COSINE_BOUND = 0.7
 
 # The rows and the columns of some cells in a matrix of scores.
@@ -75,25 +75,28 @@ def best_matches(
 def scored_tiers(
     directions: np.ndarray, longest_first: np.ndarray, count: int
 ) -> tuple[list[tuple[np.ndarray, int, np.ndarray]], np.ndarray]:
-    """Score unit vectors against tier after tier of others, for as long as each is likely to gain.
+    """Score unit vectors against tier after tier of others, as long as each is likely to gain.
 
     A dot product is a length times a cosine. A direction drops out once the next tier's longest
-    vector could not beat its `count`-th best score even at the highest cosine that it has met.
-    Returns each tier's rows, first column and scores, and every direction's `count`-th best score.
+    vector would need an unlikely cosine to beat its `count`-th best score. Returns each tier's
+    rows, first column and scores, and every direction's `count`-th best score.
     """
     size = max(len(longest_first) // N_TIERS, TIER_SIZE_PER_PLACE * count)
     lengths = np.linalg.norm(longest_first, axis=1)
-    per_length = _shortened(np.ones(len(lengths)), lengths)
     best = np.full((len(directions), count), -np.inf, dtype=directions.dtype)
     bound = np.full(len(directions), LEAST_COSINE_BOUND)
     rows, tiers = np.arange(len(directions)), []
     for first in range(0, len(longest_first), size):
         rows = rows[bound[rows] * lengths[first] >= best[rows, 0]]
         scores = directions[rows] @ longest_first[first : first + size].T
-        best[rows] = np.partition(np.hstack([best[rows], scores]), -count, axis=1)[:, -count:]
-        cosines = scores * per_length[first : first + size]
-        bound[rows] = np.maximum(bound[rows], cosines.max(axis=1))
         tiers.append((rows, first, scores))
+
+        leader = scores.argmax(axis=1)
+        top = scores[np.arange(len(rows)), leader]
+        bound[rows] = np.maximum(LEAST_COSINE_BOUND, _shortened(top, lengths[first + leader]))
+        gains = top > best[rows, 0]
+        rivals = np.hstack([best[rows[gains]], scores[gains]])
+        best[rows[gains]] = np.partition(rivals, -count, axis=1)[:, -count:]
     return tiers, best[:, 0]
 
 
