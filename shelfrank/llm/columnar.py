@@ -147,18 +147,6 @@ def starts_of_runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
-def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, which are sorted by `key`, in batches that never end within a key."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*held, batch])
-        last_run = starts_of_runs(rows[key].to_numpy())[-1]
-        held = [rows[last_run:]]
-        if last_run:
-            yield rows[:last_run]
-    yield from held
-
-
 def runs_of(values: np.ndarray) -> Iterator[slice]:
     """The stretches in which a value stays the same."""
     bounds = [*starts_of_runs(values).tolist(), len(values)]

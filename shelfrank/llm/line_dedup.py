@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.vectors import whole_runs
 from shelfrank.llm.columnar import (
     SPLIT_AT_PUNCTUATION,
     binary_column,
@@ -24,7 +25,6 @@ from shelfrank.llm.columnar import (
     sequence_hashes,
     slices_by_size,
     starts_of_runs,
-    whole_runs,
     word_hashes,
 )
 from shelfrank.llm.frames import (

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.columnar import runs_of, whole_runs
+from shelfrank.functions.vectors import whole_runs
+from shelfrank.llm.columnar import runs_of
 from shelfrank.operators.components import smallest_connected
 from shelfrank.operators.groups import top_per_group
 from shelfrank.partitioning import task_count

@@ -37,6 +37,29 @@ def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     return similarity_classes(documents, Resemblance(shingle_words=3, threshold=0.9))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE
+words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([concat_ws(' ', words[i], words[i + 1], words[i + 2])
+                                    FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM words WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 90 * (a.n + b.n - count(*))),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON r.other = l.doc_id)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
+       min(other) AS component_id, count(*) AS component_size
+FROM reached r GROUP BY doc_id"""
+
+
 def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's language, by a model that has not seen the third that is `held_out`."""
     documents = read_corpus_table(spark, tables, "documents")

@@ -27,7 +27,7 @@ from shelfrank.llm.columnar import (
     scramble,
     word_hashes,
 )
-from shelfrank.llm.frames import ids_and_texts
+from shelfrank.llm.frames import ids_and_texts, uniform_draw
 
 # Texts with more features than this are scaled down to the same Euclidean length.
 UNSCALED_FEATURES = 300
@@ -76,15 +76,16 @@ def fit_toxicity(
     toxic texts and does not depend on partitioning. Labels that are null or have a null id are
     ignored, and of conflicting ones the toxic wins. Without examples, every text scores 0.5.
     """
-    order = F.xxhash64("doc_id")
     known = labels.select(F.col("doc_id").cast("long"), "toxic").dropna()
     per_document = known.groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
-    sample = per_document.orderBy(order).limit(settings.max_examples)
-    n_shards = max(1, math.ceil(sample.count() / settings.shard_examples))
+    n_labels, limit, order = per_document.count(), settings.max_examples, uniform_draw("doc_id")
+    # Thinning comes first, or else every task would send its own `limit` rows to one place.
+    sample = per_document.where(order * n_labels < 2 * limit).orderBy(order).limit(limit)
+    n_shards = max(1, math.ceil(min(n_labels, limit) / settings.shard_examples))
     examples = (
         ids_and_texts(documents)
         .join(F.broadcast(sample), "doc_id")
-        .repartitionById(n_shards, F.pmod(order, n_shards).cast("int"))
+        .repartitionById(n_shards, F.pmod(F.hash("doc_id"), n_shards))
         .sortWithinPartitions(order, "text")
         .persist(StorageLevel.DISK_ONLY)
     )

@@ -4,12 +4,13 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from shelfrank.llm.jaccard_join import Resemblance, drop_near_duplicates, similarity_classes
 from shelfrank.llm.linking import CELL_ITEMS
-from shelfrank.llm.queries import near_duplicate_classes
-from tests.llm.corpora import components, documents, odd_documents, prose, sample_rows, with_edits
+from shelfrank.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
+from tests.llm.corpora import components, documents, odd_documents, prose, with_edits
 from tests.support import assert_rows, sample_tables, session_settings
 
 
@@ -65,7 +66,9 @@ def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_the_sample_corpus_gets_the_classes_of_all_pairs(spark):
-    rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
-    expected = classes_of_all_pairs(rows, Resemblance(3, 0.9))
-    assert_rows(near_duplicate_classes(spark, sample_tables("sf0.01")), expected)
+def test_the_sample_corpus_gets_the_classes_of_the_statement(spark):
+    tables = sample_tables("sf0.01")
+    with duckdb.connect() as database:
+        database.read_parquet(f"{tables}/documents.parquet").create_view("documents")
+        expected = database.sql(NEAR_DUPLICATE_CLASSES_SQL).fetchall()
+    assert_rows(near_duplicate_classes(spark, tables), expected)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfrank.llm.columnar import SPLIT_AT_SPACE, WordMemo, offsets_of, whole_runs, word_hashes
+from shelfrank.llm.columnar import SPLIT_AT_SPACE, WordMemo, offsets_of, word_hashes
 from shelfrank.llm.cross_polytope import CrossPolytopeHash
 from shelfrank.llm.lattice import Lattice, PieceTrie
 from shelfrank.llm.linking import first_connected
@@ -62,12 +62,6 @@ def test_a_full_memo_still_answers_every_word():
     assert asked == list("abcdcd")
 
 
-def test_batches_are_recut_between_keys():
-    batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1], [1, 2, 3], [3, 4])]
-    recut = [batch["key"].to_pylist() for batch in whole_runs(batches, "key")]
-    assert recut == [[1, 1, 1, 1, 2], [3, 3], [4]]
-
-
 @patient
 @given(st.text("abc", max_size=90), st.text("abc", max_size=90))
 def test_edit_distance_equals_the_full_table(one, other):
