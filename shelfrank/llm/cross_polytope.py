@@ -52,7 +52,8 @@ class CrossPolytopeHash:
 
     def numbers_per_vector(self, count: int) -> int:
         """About how many numbers `probes` holds at once for each vector."""
-        return self.n_tables * max(len(self.corners) * self.width, count * min(count, self.corners[0]))
+        combinations = count * min(count, self.corners[0])
+        return self.n_tables * max(len(self.corners) * self.width, combinations)
 
 
 def hadamard(vectors: np.ndarray) -> np.ndarray:

@@ -17,7 +17,9 @@ LANE_BITS = 32
 ENTRY_BITS = 16
 
 
-def add_fingerprints(documents: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+def add_fingerprints(
+    documents: DataFrame, text: str = "text", name: str = "fingerprint"
+) -> DataFrame:
     """Give every row the fingerprint of its whole `text`, without a shuffle.
 
     Paragraphs are the non-empty runs between line breaks, and a repeated one counts each time. A

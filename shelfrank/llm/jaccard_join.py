@@ -64,7 +64,7 @@ class Resemblance:
 
     @property
     def ratio(self) -> tuple[int, int]:
-        """The threshold as whole numbers, so that a pair exactly on it is never lost to rounding."""
+        """The threshold as whole numbers, so that rounding loses no pair exactly on it."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
     def max_misses(self) -> Column:
@@ -82,9 +82,10 @@ def similarity_classes(documents: DataFrame, rule: Resemblance = Resemblance())
     included. Shingles and sets are compared by 64-bit hashes.
 
     A null text or one without words has an empty set and no link. Repeated rows each get their
-    result. A row with a null id links others but never names a component. Other columns are ignored.
+    result. A row with a null id links others but names no component. Other columns are ignored.
     """
-    return _classes(documents, rule).select("doc_id", "n_shingles", "component_id", "component_size")
+    classes = _classes(documents, rule)
+    return classes.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -168,8 +169,8 @@ def _read_sets(texts: DataFrame, wanted: DataFrame, rule: Resemblance) -> DataFr
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             tokens, offsets = shingle_sets(chunk["text"], rule.shingle_words)
-            columns = [sequence_hashes(tokens, offsets), list_column(tokens.view(np.int64), offsets)]
-            yield pa.record_batch(columns, ["node", "tokens"])
+            lists = list_column(tokens.view(np.int64), offsets)
+            yield pa.record_batch({"node": sequence_hashes(tokens, offsets), "tokens": lists})
 
     once = texts.join(wanted, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY)
     sets = once.select("text").mapInArrow(shingle, "node long, tokens array<long>")
@@ -179,11 +180,11 @@ def _read_sets(texts: DataFrame, wanted: DataFrame, rule: Resemblance) -> DataFr
 def _place_in_groups(sets: DataFrame, rule: Resemblance) -> DataFrame:
     """Each set's `group`, its number of private tokens, and its `probes`.
 
-    A group is named by the smallest of a set's typical tokens: those about as frequent as its median
-    token. Near copies agree on that, whatever private edits or common boilerplate they also hold.
+    A group is named by the smallest of a set's typical tokens: those about as frequent as its
+    median one. Near copies agree on that, whatever private edits or boilerplate they also hold.
 
-    The probes are the shared ones among a set's `max_misses` + 1 rarest tokens. Two linked sets have
-    a probe in common, namely the rarest token that they share.
+    The probes are the shared ones among a set's `max_misses` + 1 rarest tokens. Two linked sets
+    have a probe in common, namely the rarest token that they share.
     """
     entries = sets.select("node", "n_shingles", F.explode("tokens").alias("token"))
     frequencies = entries.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > 1)

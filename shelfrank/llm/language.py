@@ -72,7 +72,8 @@ def fit_languages(
         counted = texts.mapInArrow(_count_words, "lang string, word binary, n long")
         words = materialize(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
         languages = tuple(sorted(row.lang for row in words.select("lang").distinct().collect()))
-        model = LanguageModel(trie, languages, _log_shares(np.ones((trie.n_pieces, len(languages)))))
+        even_counts = np.ones((trie.n_pieces, len(languages)))
+        model = LanguageModel(trie, languages, _log_shares(even_counts))
         for _ in range(iterations):
             model = replace(model, log_probabilities=_log_shares(_expected_counts(words, model)))
     return model
@@ -127,14 +128,16 @@ class TextScorer:
         best = pa.array(self.model.languages).take(totals.argmax(axis=1))
         posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, HAS_LETTER)
-        columns = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        language = pc.if_else(has_letter, best, UNDETERMINED)
+        score = pc.if_else(has_letter, posterior, 0.0)
+        return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language."""
         words, offsets = split_words(texts)
         per_word = self.memo.lookup(words, self._score_words).flatten().to_numpy()
-        by_language, text_no = per_word.reshape(-1, len(self.model.languages)).T, row_numbers(offsets)
+        by_language = per_word.reshape(-1, len(self.model.languages)).T
+        text_no = row_numbers(offsets)
         return np.column_stack([np.bincount(text_no, each, len(texts)) for each in by_language])
 
     def _score_words(self, words: pa.Array) -> pa.Array:
@@ -162,7 +165,8 @@ def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it really a language?")
     shares = F.create_map(*(F.lit(each) for lang, n in sizes for each in (lang, 2 * limit / n)))
-    thinned = labelled.where(uniform_draw("text") < shares.cast("map<string, double>")[F.col("lang")])
+    share = shares.cast("map<string, double>")[F.col("lang")]
+    thinned = labelled.where(uniform_draw("text") < share)
     chosen = top_per_group(thinned.distinct(), ["lang"], [F.xxhash64("text")], limit)
     return chosen.select("lang", "text").repartition(task_count(labelled.sparkSession))
 
@@ -176,7 +180,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         for language, rows in _by_language(chunk):
             words, counts = split_words(rows["text"])[0].value_counts().flatten()
-            yield pa.record_batch({"lang": pa.repeat(language, len(words)), "word": words, "n": counts})
+            languages = pa.repeat(language, len(words))
+            yield pa.record_batch({"lang": languages, "word": words, "n": counts})
 
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:

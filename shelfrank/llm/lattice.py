@@ -70,7 +70,8 @@ class Lattice:
                 break
             pieces = trie.piece_at[nodes]
             starts, pieces = walkers[pieces >= 0], pieces[pieces >= 0]
-            steps += [(starts[at], starts[at] + length, pieces[at]) for at in runs_of(depth[starts])]
+            for run in runs_of(depth[starts]):
+                steps.append((starts[run], starts[run] + length, pieces[run]))
         self.steps = sorted(steps, key=lambda step: depth[step[0][0]])
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:

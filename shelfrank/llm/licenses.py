@@ -141,11 +141,13 @@ class NoticeFinder:
         slack = self.allowed[phrase]
 
         def words_starting_near(position: int) -> range:
-            return range(bisect_left(starts, position - slack), bisect_right(starts, position + slack))
+            first = bisect_left(starts, position - slack)
+            return range(first, bisect_right(starts, position + slack))
 
         for first in words_starting_near(at):
             for after in words_starting_near(at + len(phrase) + 1):
-                if match := self.patterns[phrase].fullmatch(joined[starts[first] : starts[after] - 1]):
+                run = joined[starts[first] : starts[after] - 1] if first < after else ""
+                if match := self.patterns[phrase].fullmatch(run):
                     yield Place(sum(match.fuzzy_counts), first, after - 1, phrase)
 
 

@@ -40,7 +40,7 @@ from shelfrank.llm.simhash import edit_distance, simhashes
 from shelfrank.partitioning import forget_partitioning, task_count
 from shelfrank.sources.scratch import materialize
 
-# After its blocks, a SimHash has this many further bytes, by which chance agreements are told apart.
+# After its blocks, a SimHash has this many further bytes, which expose chance agreements.
 CHECK_BYTES = 8
 # How often a bucket of exactly the cell limit is expected in the probe for crowded buckets.
 PROBE_HITS = 8
@@ -78,8 +78,8 @@ def dedup_lines(
     """Every row, with only the first line of each group left in `text`, and how many it lost.
 
     Lines end at line feeds and are compared as their lower-case words, without ASCII punctuation.
-    Their similarity is 1 less the edits, in whole words, per word of the longer line. A group is all
-    lines that are equal or connected by links, and its first is that of the smallest `doc_id`, a
+    Their similarity is 1 less the edits, in whole words, per word of the longer line. A group is
+    all lines that are equal or connected by links. Its first is that of the smallest `doc_id`, a
     null id last, and then of the smallest line number. Equal lines are always found; near ones with
     a probability that rises with their similarity.
 
@@ -125,7 +125,9 @@ def _line_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(lines), SPLIT_AT_PUNCTUATION)
 
 
-def _hash_lines(matching: LineMatching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_lines(
+    matching: LineMatching, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For every line that has a word: its place, a hash of its words, and their SimHash."""
     block_bytes = matching.n_blocks * matching.block_bytes
     for chunk in chunks(batches):
@@ -210,7 +212,7 @@ def _with_words(candidates: DataFrame, lines: DataFrame, texts: DataFrame) -> Da
             yield pa.record_batch(known | {"size": np.diff(offsets), "content": content})
 
     line = F.struct("node", "buckets", (-F.col("n")).alias("oddness"), "check", "first.line_no")
-    wanted = candidates.join(lines, "node").select("first.doc_no", "first.text_hash", line.alias("line"))
+    wanted = candidates.join(lines, "node").select("first.*", line.alias("line"))
     per_document = wanted.groupBy(DOCUMENT_KEY).agg(F.collect_list("line").alias("wanted"))
 
     def pick(all_lines: Column) -> Column:
@@ -218,7 +220,8 @@ def _with_words(candidates: DataFrame, lines: DataFrame, texts: DataFrame) -> Da
 
     # Passing through a one-element array makes Spark split a text once, not once per wanted line.
     picked = F.flatten(F.transform(F.array(F.split("text", "\n")), pick))
-    return texts.join(per_document, DOCUMENT_KEY).select(F.inline(picked)).mapInArrow(hash_words, CANDIDATES)
+    read_again = texts.join(per_document, DOCUMENT_KEY).select(F.inline(picked))
+    return read_again.mapInArrow(hash_words, CANDIDATES)
 
 
 def _compare_lines(matching: LineMatching, contents: pa.Array) -> Similar:

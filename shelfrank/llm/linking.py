@@ -71,8 +71,9 @@ def _settled(links: DataFrame, crowded: DataFrame) -> DataFrame:
 def _straggler_cells(stragglers: DataFrame, sliced: DataFrame, n_slices: Column) -> DataFrame:
     """Tiles in which each slice of a bucket's stragglers meets each slice of the whole bucket."""
     counts = stragglers.groupBy("bucket").agg(n_slices.alias("n_rows"))
-    across = _in_cell(stragglers.join(counts, "bucket"), _own_slice("n_rows"), _all_slices("n_slices"))
-    down = _in_cell(sliced.join(counts, "bucket"), _all_slices("n_rows"), _own_slice("n_slices"))
+    stragglers, sliced = (rows.join(counts, "bucket") for rows in (stragglers, sliced))
+    across = _in_cell(stragglers, _own_slice("n_rows"), _all_slices("n_slices"))
+    down = _in_cell(sliced, _all_slices("n_rows"), _own_slice("n_slices"))
     return across.union(down)
 
 

@@ -34,7 +34,7 @@ def source_rates(
     omit gets none. Without them, a source's weight follows its size to the power 1 / `temperature`.
     The mixture's expected size is `epochs` times that of the input.
     """
-    if temperature <= 0 or epochs < 0 or any(not weight >= 0 for weight in (weights or {}).values()):
+    if temperature <= 0 or epochs < 0 or not all(each >= 0 for each in (weights or {}).values()):
         raise ValueError("temperature must be > 0, and epochs and all weights >= 0")
     measure = F.lit(1.0) if size is None else F.greatest(size.cast("double"), F.lit(0.0))
     sizes = documents.select("source", measure.alias("size"))
@@ -60,7 +60,7 @@ def mix_sources(
 
     `rates` come from `source_rates`, by default with its defaults. The same seed gives the same
     copies under any partitioning. A null source is a source of its own. The draw depends on
-    `doc_id`, or on `text` where the id is null, so repeated rows each get the same number of copies.
+    `doc_id`, or on `text` where the id is null, so repeated rows each get as many copies.
     Texts pass unchanged, whether null, empty or long, as do all columns not named `copy_column`.
     """
     rates = source_rates(documents) if rates is None else rates
@@ -101,7 +101,7 @@ def poisson_quantiles(levels: pa.Array, means: pa.Array) -> pa.Array:
         logs = np.cumsum(np.log(mean / np.maximum(counts, 1)))
         cumulative = np.cumsum(np.exp(logs - logs.max()))
         rows = means == mean
-        quantiles[rows] = counts[np.searchsorted(cumulative / cumulative[-1], levels[rows], "right")]
+        quantiles[rows] = counts[(cumulative / cumulative[-1]).searchsorted(levels[rows], "right")]
     return pa.array(quantiles)
 
 

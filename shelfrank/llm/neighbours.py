@@ -95,7 +95,9 @@ def _usable(queries: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFram
     """The rows of both that take part, as `vec_id` and `vector`, and the vectors' common length."""
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, each: total + F.pow(each, 2))
     takes_part = F.isnotnull("vec_id") & (squares > 0) & (squares < math.inf)
-    asked, known = (rows.select("vec_id", "embedding").where(takes_part) for rows in (queries, vectors))
+    asked, known = (
+        rows.select("vec_id", "embedding").where(takes_part) for rows in (queries, vectors)
+    )
     dimensions = asked.union(known).agg(F.max(F.size("embedding"))).first()[0] or 1
     padding = F.array_repeat(F.lit(0).cast("float"), dimensions - F.size("embedding"))
     columns = [F.col("vec_id").cast("long"), F.concat("embedding", padding).alias("vector")]
@@ -144,10 +146,8 @@ def _search_all(asked: DataFrame, known: DataFrame, k: int) -> DataFrame:
 
 def _search(asked: DataFrame, index: DataFrame, k: int) -> DataFrame:
     """Each query's best `k` among the indexed vectors with which it shares one of its `buckets`."""
-    spark = index.sparkSession
-    probes, entries = (
-        rows.select("vec_id", "vector", F.explode("buckets").alias("bucket")) for rows in (asked, index)
-    )
+    spark, bucket = index.sparkSession, F.explode("buckets").alias("bucket")
+    probes, entries = (rows.select("vec_id", "vector", bucket) for rows in (asked, index))
     slices = F.ceil(F.count("*") / CELL_VECTORS.of(spark)).alias("n_slices")
     crowded = materialize(entries.groupBy("bucket").agg(slices).where(F.col("n_slices") > 1))
 

@@ -74,8 +74,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     documents, labels = (read_corpus_table(spark, tables, name) for name in ("documents", "labels"))
     held_out = _in_fold(2, n_folds=4)
     scored = score_toxicity(documents, fit_toxicity(documents, labels.where(~held_out)))
-    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,7 +83,9 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     documents = read_corpus_table(spark, tables, "documents")
     pieces = pack_documents(documents, vocabulary_file(TRAINING_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

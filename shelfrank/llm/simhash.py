@@ -17,7 +17,8 @@ def simhashes(words: np.ndarray, offsets: np.ndarray, n_bits: int) -> np.ndarray
 
     Rows that share most of their words agree in most bits. No row may be empty.
     """
-    features, offsets = distinct_per_row(row_numbers(offsets), words, FEATURE_BITS, len(offsets) - 1)
+    n_rows = len(offsets) - 1
+    features, offsets = distinct_per_row(row_numbers(offsets), words, FEATURE_BITS, n_rows)
     sizes = np.diff(offsets)
     n_runs = (sizes - 1) // BYTE_COUNTER_LIMIT + 1
     runs = np.repeat(offsets[:-1], n_runs) + BYTE_COUNTER_LIMIT * ranges(0, n_runs)

@@ -91,7 +91,7 @@ def _encodes_words_alone(definition: dict) -> bool:
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Offsets at which the byte-level pattern is sure to split, whatever surrounds them.
 
-    These are the ends of the texts, other ASCII after an ASCII letter, and a space that leads a word.
+    These are the texts' ends, other ASCII after an ASCII letter, and a space that leads a word.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True

@@ -1,7 +1,7 @@
 """Scoring toxicity by logistic regression on hashed words, word pairs and skip-grams.
 
 The weights are learnt with FTRL-proximal (McMahan et al., KDD 2013). Every coordinate has a
-learning rate of its own, and the L1 term holds all but a few at exactly zero, so the model is small.
+learning rate of its own, and the L1 term holds all but a few at zero, so the model is small.
 Shards of the examples learn side by side, and their states are averaged after every epoch.
 """
 
@@ -102,8 +102,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row, its `doc_id` and a `score`: the probability that its whole text is toxic.
 
-    A null or empty text gets the model's base rate. Repeated rows and rows with a null `doc_id` each
-    get their score. Other columns are ignored. Nothing is shuffled.
+    A null or empty text gets the model's base rate. Repeated rows and rows with a null `doc_id`
+    each get their score. Other columns are ignored. Nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

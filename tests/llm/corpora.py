@@ -12,15 +12,16 @@ from tests.support import frame, sample_tables
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for working or result columns.
 CLASHING = (
-    "input_0 node root bucket first count size score rate identity n doc_no text_hash removed lines "
-    "lang_pred copy ids partition n_shingles component_id toxic place part turns vector rank"
+    "input_0 node root bucket first count size score rate identity n doc_no text_hash removed "
+    "lines lang_pred copy ids partition n_shingles component_id toxic place part turns vector rank"
 ).split()
 
 
 def table(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
     """Rows over three partitions, with an extra text column of every clashing name."""
     given = frame(spark, StructType.fromDDL(columns), rows).repartition(3)
-    return given.withColumns({name: F.lit("extra") for name in CLASHING if name not in given.columns})
+    extra = [name for name in CLASHING if name not in given.columns]
+    return given.withColumns(dict.fromkeys(extra, F.lit("extra")))
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -31,7 +32,8 @@ def prose(seed: object, n_words: int) -> str:
     """Random words, hardly any of which recur under another seed."""
     chance = random.Random(repr(seed))
     letters = "abcdefghijklmnopqrstuvwxyzéß"
-    return " ".join("".join(chance.choices(letters, k=chance.randint(4, 12))) for _ in range(n_words))
+    words = (chance.choices(letters, k=chance.randint(4, 12)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def with_edits(text: str, seed: object, n_edits: int) -> str:

@@ -23,7 +23,8 @@ def masked(part, template=ChatTemplate()):
 
 def test_a_conversation_is_written_with_its_template(spark):
     template = ChatTemplate("<|a|>", "<|b|>", "<|c|>", trained_roles=("bot",))
-    (part,) = formatted(spark, [(1, 1, "bot", "Ça va <|c|>"), (1, 0, "user", "Hi")], template=template)
+    rows = [(1, 1, "bot", "Ça va <|c|>"), (1, 0, "user", "Hi")]
+    (part,) = formatted(spark, rows, template=template)
     assert part.text == "<|a|>user<|b|>Hi<|c|><|a|>bot<|b|>Ça va <\\|c|><|c|>"
     assert part.n_turns == 2 and part.loss_spans == [(34, 46)]
 

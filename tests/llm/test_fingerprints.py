@@ -48,9 +48,9 @@ def test_lanes_wrap_around_and_back(spark):
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     paragraphs = [prose(no, 5) for no in range(80)]
-    shifted = [likeness(of(*paragraphs[:40]), of(*paragraphs[by : by + 40])) for by in (0, 4, 20, 40)]
-    same, most, half, none, *empty = values(spark, *shifted, likeness(of(), of()), likeness(of(), of("a")))
-    assert same == 1 and empty == [1, 0]
+    shifted = [of(*paragraphs[by : by + 40]) for by in (0, 4, 20, 40)]
+    same, most, half, none = values(spark, *(likeness(shifted[0], other) for other in shifted))
+    assert same == 1 and values(spark, likeness(of(), of()), likeness(of(), of("a"))) == [1, 0]
     assert most == pytest.approx(0.9, abs=0.06) and (half, none) == pytest.approx((0.5, 0), abs=0.2)
 
 

@@ -28,9 +28,10 @@ def classes_of_all_pairs(rows, rule):
         return (shared := len(one & other)) >= threshold * (smaller + larger - shared)
 
     places = list(range(len(rows)))
-    groups = components(places, [(a, b) for a, b in combinations(places, 2) if is_linked(sets[a], sets[b])])
-    ids = [{rows[other][0] for other in groups[no]} - {None} for no in places]
-    return [(rows[no][0], len(sets[no]), min(ids[no], default=None), len(groups[no])) for no in places]
+    links = [(a, b) for a, b in combinations(places, 2) if is_linked(sets[a], sets[b])]
+    groups = components(places, links)
+    names = [min({rows[other][0] for other in groups[no]} - {None}, default=None) for no in places]
+    return [(rows[no][0], len(sets[no]), names[no], len(groups[no])) for no in places]
 
 
 def tangled_texts():
@@ -51,7 +52,8 @@ def tangled_texts():
 def test_classes_equal_those_of_all_pairs(spark, rule, cell_items):
     rows = tangled_texts() + odd_documents()
     with session_settings(spark, {CELL_ITEMS: cell_items}):
-        assert_rows(similarity_classes(documents(spark, rows), rule), classes_of_all_pairs(rows, rule))
+        found = similarity_classes(documents(spark, rows), rule)
+    assert_rows(found, classes_of_all_pairs(rows, rule))
 
 
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):

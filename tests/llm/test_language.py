@@ -22,7 +22,7 @@ from tests.support import assert_rows, sample_tables
 # Made-up sentences.
 ENGLISH = "The children were walking through the garden with their mother and the dog. "
 GERMAN = "Die Kinder gingen mit ihrer Mutter und dem Hund durch den schönen Garten. "
-TAUGHT = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, "1 + 2", "xx"), (4, None, "yy"), (5, "Hola", None)]
+TAUGHT = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, "1 + 2", "xx"), (4, None, "yy"), (5, "Hola")]
 
 
 def fit(spark, rows, **options):
@@ -51,7 +51,8 @@ def test_more_iterations_make_the_taught_texts_likelier(spark, model):
 
 
 def test_odd_documents_are_judged_by_their_whole_text(spark, model):
-    rows = [*odd_documents(), (1, GERMAN * 500 + ENGLISH * 30_000, "de"), (2, "und die KINDER", "en")]
+    mostly_english = GERMAN * 500 + ENGLISH * 30_000
+    rows = [*odd_documents(), (1, mostly_english, "de"), (2, "und die KINDER", "en")]
     given = documents(spark, rows)
     identified = identify_languages(given, model)
     found = identified.drop("text").collect()
@@ -76,9 +77,9 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_empty_tables_teach_and_yield_nothing(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
-    untaught = fit(spark, [])
-    assert {row.lang_pred for row in identify_languages(documents(spark, TAUGHT), untaught).collect()} == {"und"}
-    assert keep_languages(documents(spark, TAUGHT), untaught).collect() == []
+    untaught, given = fit(spark, []), documents(spark, TAUGHT)
+    assert {row.lang_pred for row in identify_languages(given, untaught).collect()} == {"und"}
+    assert keep_languages(given, untaught).collect() == []
 
 
 def test_held_out_sample_documents_get_their_language(spark):

@@ -31,7 +31,7 @@ def test_spans_point_into_the_original_text():
 
 
 def test_parts_of_words_and_distant_spellings_are_no_notices():
-    assert found_in("submit license, acc by, cc bye, apache lucene, gnu gxnxral pxblic license") == []
+    assert not found_in("submit license, acc by, cc bye, apache lucene, gnu gxnxral pxblic license")
 
 
 @settings(deadline=None, max_examples=300)
@@ -61,7 +61,8 @@ def test_no_documents_give_no_rows(spark):
 def test_the_report_counts_every_exact_mention_in_the_sample(spark):
     expected = []
     for row in sample_rows("documents"):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row["text"].encode().lower().decode())
+        lowered = row["text"].encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = [
             (at, label)
             for phrase, label in COMMON_NOTICES.items()

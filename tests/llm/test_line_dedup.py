@@ -36,7 +36,8 @@ def test_the_first_of_equal_lines_stays_and_odd_rows_survive(spark):
 
 def test_most_lines_with_one_changed_word_go_and_no_other(spark):
     originals = [(no, prose(no, 60)) for no in range(200)]
-    left = texts_left(spark, originals + [(no + 200, with_edits(text, no, 1)) for no, text in originals])
+    copies = [(no + 200, with_edits(text, no, 1)) for no, text in originals]
+    left = texts_left(spark, originals + copies)
     assert all(left[no] == text for no, text in originals)
     assert sum(left[no] == "" for no in range(200, 400)) > 0.8 * 200
 
@@ -46,7 +47,8 @@ def test_ample_blocks_find_the_groups_of_all_similar_pairs(spark, cell_items):
     lines = [with_edits(prose("crowd", 30), no, no % 9) for no in range(120)]
     for no in range(8):
         lines.append(with_edits(lines[-1] if no else prose("chain", 30), ("chain", no), 3))
-    lines += [prose("edge", 20), with_edits(prose("edge", 20), 0, 4), with_edits(prose("edge", 20), 1, 5)]
+    edge = prose("edge", 20)
+    lines += [edge, with_edits(edge, 0, 4), with_edits(edge, 1, 5)]
     words = [line.split() for line in lines]
     similar = [
         (one, other)

@@ -38,7 +38,8 @@ def test_the_mixture_meets_given_weights_with_poisson_counts(spark, corpus):
     assert abs(np.corrcoef(range(len(mixed)), [row.doc_id for row in mixed])[0, 1]) < 0.05
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert_rows(mix_sources(corpus.repartition(5), rates).select("doc_id", "source", "copy"), mixed)
+        again = mix_sources(corpus.repartition(5), rates)
+        assert_rows(again.select("doc_id", "source", "copy"), mixed)
     assert mix_sources(corpus, rates, seed=1).count() != len(mixed)
 
 

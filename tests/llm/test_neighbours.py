@@ -1,6 +1,7 @@
 """The hashed search against all cosines computed in NumPy."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -29,8 +30,8 @@ def true_neighbours(vectors, query_ids, k):
 
 
 def assert_mostly_found(found, vectors, query_ids):
-    cosine = {(query, no): score for query, _, no, score in true_neighbours(vectors, query_ids, None)}
-    assert sorted(row[:2] for row in found) == [(no, rank) for no in query_ids for rank in range(1, 6)]
+    cosine = {row[::2]: row[-1] for row in true_neighbours(vectors, query_ids, None)}
+    assert sorted(row[:2] for row in found) == list(product(query_ids, range(1, 6)))
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     assert all(row.score == pytest.approx(cosine[row[::2]], abs=1e-12) for row in found)
     truth = {row[::2] for row in true_neighbours(vectors, query_ids, 5)}
@@ -40,14 +41,15 @@ def assert_mostly_found(found, vectors, query_ids):
 def test_the_sample_embeddings_are_searched_with_high_recall(spark):
     rows = sorted(sample_rows("embeddings", "sf0.1"), key=lambda row: row["vec_id"])
     found = embedding_neighbours(spark, sample_tables("sf0.1")).collect()
-    assert_mostly_found(found, np.array([row["embedding"] for row in rows]), range(0, len(rows), 50))
+    vectors = np.array([row["embedding"] for row in rows])
+    assert_mostly_found(found, vectors, range(0, len(rows), 50))
 
 
 def test_a_bucket_with_a_third_of_all_vectors_is_searched_in_slices(spark):
     vectors = np.random.default_rng(0).normal(size=(900, 12)).astype(np.float32).astype(float)
     vectors[::3] = vectors[0]
-    given, query_ids = table(spark, EMBEDDINGS, list(enumerate(vectors.tolist()))), range(0, 900, 10)
-    queries = given.where("vec_id % 10 = 0")
+    given = table(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
+    queries, query_ids = given.where("vec_id % 10 = 0"), range(0, 900, 10)
     with session_settings(spark, {CELL_VECTORS: 40}):
         found = nearest_neighbours(queries, given, SearchSettings(max_trial_queries=60)).collect()
         assert_rows(exact_neighbours(queries, given), true_neighbours(vectors, query_ids, 5))

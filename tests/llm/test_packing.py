@@ -49,7 +49,7 @@ def test_every_token_of_odd_documents_lies_in_one_piece(spark, ids_of):
 
 
 @pytest.mark.parametrize("n_words, padding", [(10, 5), (11, 0)])
-def test_the_short_sequence_is_padded_unless_it_ends_at_a_power_of_two(spark, ids_of, n_words, padding):
+def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, ids_of, n_words, padding):
     text = " the" * n_words
     full, short = sorted(assemble_sequences(pack(spark, [(7, text)], 8), 8, pad_id=9).collect())
     assert (*full.ids, *short.ids) == ids_of(text) + (9,) * padding

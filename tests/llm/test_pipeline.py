@@ -11,7 +11,8 @@ COLUMNS = f"{DOCUMENTS}, n_chars long"
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
     story, footer = prose("story", 200), prose("footer", 12)
-    rows = [(no, f"{prose(no, 40)}\n{footer}", "en", "web" if no < 50 else "books") for no in range(60)]
+    sources = ["web"] * 50 + ["books"] * 10
+    rows = [(no, f"{prose(no, 40)}\n{footer}", "en", source) for no, source in enumerate(sources)]
     rows += [(100, story, "en", "web"), (101, story, "en", "web")]
     rows += [(102, story.replace(" ", "\n", 150), "en", "web"), *odd_documents()]
 
@@ -20,16 +21,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         assert docs.dtypes == table(spark, COLUMNS, []).dtypes
         docs = materialize(stage(spark, docs, "unused"))
         kept[name] = docs.collect()
-    given, ids = {row[0] for row in rows}, {name: {row.doc_id for row in kept[name]} for name in kept}
+    ids = {name: {row.doc_id for row in kept[name]} for name in kept}
 
-    assert given - ids["language_id"] == {9_000, 9_001, 9_002, 2**62}
+    assert {row[0] for row in rows} - ids["language_id"] == {9_000, 9_001, 9_002, 2**62}
     assert ids["language_id"] - ids["line_dedup"] == {101}
     assert [row.doc_id for row in kept["line_dedup"] if footer in row.text] == [0]
     assert all(row.n_chars == len(row.text) for row in kept["line_dedup"])
     assert ids["line_dedup"] - ids["jaccard_join"] == {102}
     assert set(kept["source_mixing"]) < set(kept["jaccard_join"])
     packed = Counter(piece.doc_id for piece in kept["packing"] if piece.start == 0)
-    assert packed == Counter(row.doc_id for row in kept["source_mixing"]) and max(packed.values()) > 1
+    assert packed == Counter(row.doc_id for row in kept["source_mixing"])
+    assert max(packed.values()) > 1
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -19,7 +19,8 @@ from shelfrank.llm.simhash import edit_distance, simhashes
 from shelfrank.llm.tokenizing import TextEncoder, vocabulary_file
 from tests.llm.corpora import components
 
-TRICKY = [*"aAbsé1 \n\t\r.'-\x00\x1c\x85\xa0\u2003\u3000я漢😀", "'ll", "  ", "<|endoftext|>", "abcdefgh"]
+TRICKY = [*"aAbsé1 \n\t\r.'-\x00\x1c\x85\xa0\u2003\u3000я漢😀"]
+TRICKY += ["'ll", "  ", "<|endoftext|>", "abcdefgh"]
 texts = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join))
 patient = settings(deadline=None)
 
@@ -36,7 +37,8 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(rows):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
-    encoder, tokenizer = TextEncoder(vocabulary_file(name)), Tokenizer.from_file(vocabulary_file(name))
+    path = vocabulary_file(name)
+    encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
     @settings(patient, max_examples=300)
@@ -80,7 +82,8 @@ def test_simhash_distance_follows_the_angle_between_word_sets(size):
     rows = [words[:size][::-1], *(words[shift : shift + size] for shift in shifts)]
     first, *others = simhashes(np.concatenate(rows), offsets_of(np.full(len(rows), size)), 4_096)
     for shift, other in zip(shifts, others):
-        assert (first != other).mean() == pytest.approx(math.acos(1 - shift / size) / math.pi, abs=0.03)
+        angle = math.acos(1 - shift / size)
+        assert (first != other).mean() == pytest.approx(angle / math.pi, abs=0.03)
     assert first.mean() == pytest.approx(0.5, abs=0.03)
 
 
@@ -95,12 +98,14 @@ def test_the_search_in_a_cell_finds_whole_components(pairs):
 
 
 def test_the_lattice_sums_over_all_segmentations():
-    pieces = [bytes([byte]) for byte in range(256)] + [b" a", b"ab", b"aba", b"ba", b" abab", b"b\n"]
+    pieces = [bytes([byte]) for byte in range(256)]
+    pieces += [b" a", b"ab", b"aba", b"ba", b" abab", b"b\n"]
     chances = np.random.default_rng(0).dirichlet(np.ones(len(pieces)))
 
     def segmentations(rest):
-        heads = [(no, rest[len(piece) :]) for no, piece in enumerate(pieces) if rest.startswith(piece)]
-        return [[no, *tail] for no, left in heads for tail in segmentations(left)] if rest else [[]]
+        heads = [no for no, piece in enumerate(pieces) if rest.startswith(piece)]
+        ways = [[no, *tail] for no in heads for tail in segmentations(rest[len(pieces[no]) :])]
+        return ways if rest else [[]]
 
     words, counts = [b"ababa", b"b", "bäab".encode(), b"abab"], np.array([2, 1, 1, 5])
     likelihoods, uses = [], np.zeros(len(pieces))
@@ -124,8 +129,9 @@ def test_rotations_keep_angles_and_probes_go_from_near_to_far():
     # 64 corners of a whole polytope in 32 dimensions, times 4 of one that uses two axes.
     whole, partial = (np.hstack([axes, -axes]) for axes in (rotated[:, 0], rotated[:, 1, :2]))
     nearness = (whole[:, :, None] + partial[:, None, :]).reshape(5, 256)
+    in_order = 256 + np.argsort(-nearness)
     for count in (1, 9, 256):
-        assert (hashing.probes(vectors, count)[:, 1] == 256 + np.argsort(-nearness)[:, :count]).all()
+        assert (hashing.probes(vectors, count)[:, 1] == in_order[:, :count]).all()
 
 
 @pytest.mark.parametrize("mean", [0.0, 0.01, 1.0, 7.5, 5_000.0])

@@ -14,7 +14,8 @@ from tests.support import sample_tables
 LABELS = "doc_id long, toxic int"
 SETTINGS = ToxicitySettings(shard_examples=500)
 # Made-up insults. The harmless texts use the same words the other way round, except for the first.
-PATTERNS = [("grumph", 1), ("you blorp", 1), ("go {} snarf", 1), ("blorp you", 0), ("snarf {} go", 0)]
+PATTERNS = [("grumph", 1), ("you blorp", 1), ("go {} snarf", 1)]
+PATTERNS += [("blorp you", 0), ("snarf {} go", 0)]
 
 
 def example(no):
@@ -67,6 +68,6 @@ def test_held_out_sample_documents_are_mostly_judged_rightly(spark):
     scored = toxicity_scores(spark, sample_tables("sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scored)
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
-    judged = [(row.predicted, toxic[row.doc_id]) for row in scored if row.held_out and row.doc_id in toxic]
-    predicted, actual = np.array(judged, bool).T
+    judged = [row for row in scored if row.held_out and row.doc_id in toxic]
+    predicted, actual = np.array([(row.predicted, toxic[row.doc_id]) for row in judged], bool).T
     assert actual[predicted].mean() > 0.9 and predicted[actual].mean() > 0.75
