@@ -24,9 +24,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all equal or nearly equal lines, and drop the documents that this empties."""
+    """Keep the first of all equal or nearly equal lines, and drop the documents left blank."""
     shortened = dedup_lines(docs, count_column=None).where(F.col("text").rlike(r"\S"))
-    return shortened.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
+    measured = shortened.withColumn("n_chars", F.length("text"))
+    return measured.to(docs.schema.toNullable())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
