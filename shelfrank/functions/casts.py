@@ -26,7 +26,7 @@ def to_price(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """A decimal or hexadecimal number, perhaps with suffix d or f, NaN or Inf[inity], in any case."""
+    """In any case: a decimal or hexadecimal number, perhaps with d or f, NaN, Inf or Infinity."""
     return _convert(text, ANY_NUMBER, "double")
 
 

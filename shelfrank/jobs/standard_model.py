@@ -41,7 +41,8 @@ def export_standard_model(model: FactorModel, rank: int, reviews: DataFrame, fol
     users = factors(model.customers, customer_ids, CUSTOMER)
     items = factors(model.products, product_ids, PRODUCT)
     # Python has no way to make a model from given vectors, so the JVM's constructor is called.
-    made = spark._jvm.org.apache.spark.ml.recommendation.ALSModel("als", rank, users._jdf, items._jdf)
+    constructor = spark._jvm.org.apache.spark.ml.recommendation.ALSModel
+    made = constructor("als", rank, users._jdf, items._jdf)
     standard = ALSModel(made).setUserCol(INDEX_OF[CUSTOMER]).setItemCol(INDEX_OF[PRODUCT])
     standard.setColdStartStrategy("drop").write().overwrite().save(als_path(folder))
     save_dictionaries(IdDictionaries(customer_ids, product_ids), folder)

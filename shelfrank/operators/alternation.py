@@ -61,9 +61,9 @@ class BroadcastAlternation:
     """The same results for products that fit into one block, without shuffling any rating again.
 
     Ratings are stored once in bundles of customers. In an iteration, each task solves its customers
-    against the broadcast product vectors and at once folds them into sums for the products that they
-    rated. Customer vectors never leave their task, and a bestseller costs the shuffle one row of
-    sums per task. No customer is hot here, since none has more ratings than there are products.
+    against the broadcast product vectors and at once folds them into sums for the products that
+    they rated. Customer vectors never leave their task, and a bestseller costs the shuffle one row
+    of sums per task. No customer is hot here, since none has more ratings than there are products.
     """
 
     def __init__(self, ratings: DataFrame, products: DataFrame, model: ModelSettings):
@@ -89,12 +89,10 @@ class BroadcastAlternation:
         self.last_shared.unpersist()
         self.last_shared = shared
         n_sections = max(1, math.ceil(len(shared.value) / SECTION_PRODUCTS))
-        return (
-            self.bundles.drop("customers")
-            .coalesce(self.n_tasks)
-            .mapInArrow(lambda own: _section_sums(own, shared.value, model), SECTION_SUMS)
-            .repartitionById(n_sections, "section")
-            .mapInArrow(lambda own: _solve_section(own, shared.value, model), solved_schema(PRODUCT))
+        bundles = self.bundles.drop("customers").coalesce(self.n_tasks)
+        sums = bundles.mapInArrow(lambda own: _section_sums(own, shared.value, model), SECTION_SUMS)
+        return sums.repartitionById(n_sections, "section").mapInArrow(
+            lambda own: _solve_section(own, shared.value, model), solved_schema(PRODUCT)
         )
 
 
@@ -180,7 +178,8 @@ def _section_sums(
     for _, runs, vectors in _solve(bundles, products, model):
         by_product = runs.transposed(len(products))
         rated = np.flatnonzero(by_product.sizes)
-        sums[rated] += rating_sums(by_product._replace(sizes=by_product.sizes[rated]), vectors, model)
+        non_empty = by_product._replace(sizes=by_product.sizes[rated])
+        sums[rated] += rating_sums(non_empty, vectors, model)
         gram += vectors.T @ vectors
         is_touched[rated] = True
     for section, first in enumerate(range(0, len(products), SECTION_PRODUCTS)):

@@ -13,7 +13,7 @@ HALF_TRUST = {"brand_name": 20, "primary_category": 1_000, "secondary_category":
 
 
 def predict_vectors(catalog: DataFrame, vectors: DataFrame, rank: int) -> DataFrame:
-    """For each catalog product: whether it `is_known` by a non-zero vector, and predicted `features`.
+    """Per catalog product: whether it `is_known` by a non-zero vector, and predicted `features`.
 
     The prediction is the mean known vector plus, for each attribute, the shrunken lean of the known
     products with the same value, ignoring case and outer spaces. A product's own vector is left out
@@ -46,7 +46,8 @@ def predict_vectors(catalog: DataFrame, vectors: DataFrame, rank: int) -> DataFr
             prediction += (total - count * mean) / (count + half_trust)
         return prediction
 
-    return rows.select(PRODUCT, "is_known", F.transform("own", predict).cast(VECTOR).alias("features"))
+    features = F.transform("own", predict).cast(VECTOR)
+    return rows.select(PRODUCT, "is_known", features.alias("features"))
 
 
 def complete_vectors(vectors: DataFrame, predictions: DataFrame) -> DataFrame:

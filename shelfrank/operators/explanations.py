@@ -22,7 +22,7 @@ from shelfrank.operators.groups import Groups, best_per_group, per_key
 from shelfrank.operators.lists import list_entries
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.solving import gram_matrix, partial_sums, sums_matrix, total_sums
-from shelfrank.schemas import BINARY, CUSTOMER, DOUBLE, INT, PRODUCT, TEXT, schema
+from shelfrank.schemas import CUSTOMER, DOUBLE, INT, PRODUCT, TEXT, schema
 from shelfrank.settings import GROUP_ROWS, ListSettings, ModelSettings
 from shelfrank.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def explained_lists(
     model: ModelSettings = ModelSettings(),
     lists: ListSettings = ListSettings(),
 ) -> DataFrame:
-    """Each customer's best unseen products, each with the liked product that adds most to its score.
+    """Each customer's best unseen products, each with the liked one that adds most to its score.
 
     `ratings` is a stored table with one row per pair. A hot customer's are searched in pieces.
     """
@@ -68,7 +68,7 @@ def explained_lists(
         rows = rows.join(products, PRODUCT)
         rated, listed = gathered("rating").alias("rated"), gathered("rank").alias("listed")
         if not groups.are_hot:
-            whole = rows.groupBy(CUSTOMER).agg(rated, listed, F.lit(None).cast(BINARY).alias("sums"))
+            whole = rows.groupBy(CUSTOMER).agg(rated, listed)
             return whole.where(F.size("listed") > 0).mapInArrow(explain, EXPLANATIONS)
         reviews = rows.dropna(subset="rating")
         piece = F.pmod(F.xxhash64(PRODUCT), math.ceil(products.count() / GROUP_ROWS.of(spark)))
@@ -76,25 +76,25 @@ def explained_lists(
         common = rows.dropna(subset="rank").groupBy(CUSTOMER).agg(listed).join(sums, CUSTOMER)
         pieces = groups.attach(reviews.groupBy(CUSTOMER, piece.alias("piece")).agg(rated), common)
         strongest = [F.round("contribution", COMPARED_DECIMALS).desc(), "because_product_id"]
-        return best_per_group(pieces.mapInArrow(explain, EXPLANATIONS), [CUSTOMER, "rank"], strongest)
+        per_piece = pieces.mapInArrow(explain, EXPLANATIONS)
+        return best_per_group(per_piece, [CUSTOMER, "rank"], strongest)
 
     both = liked.unionByName(entries.drop("score"), allowMissingColumns=True)
     return per_key(both, CUSTOMER, step, probed=liked, is_costly=True)
 
 
 def _explain(customers: pa.RecordBatch, gram: np.ndarray, model: ModelSettings) -> pa.RecordBatch:
-    """Each row holds a list and ratings. If these are not all, its `sums` are those over all."""
+    """A row holds a list and either all ratings, or a piece of them with the `sums` over all."""
     rated, listed = (customers[name].flatten() for name in ("rated", "listed"))
     n_rated, n_listed = (customers[name].value_lengths().to_numpy() for name in ("rated", "listed"))
     runs = Runs(n_rated, np.arange(len(rated)), rated.field("rating").to_numpy())
     vectors = to_matrix(rated.field("features"))
-    if customers["sums"].null_count:
-        sums = rating_sums(runs, vectors, model)
-    else:
-        sums = sums_matrix(customers["sums"])
+    is_piece = "sums" in customers.schema.names
+    sums = sums_matrix(customers["sums"]) if is_piece else rating_sums(runs, vectors, model)
     left, right = normal_equations(sums, gram, model)
 
-    owner, place = np.repeat(np.arange(len(customers)), n_listed), listed.field("rank").to_numpy() - 1
+    owner = np.repeat(np.arange(len(customers)), n_listed)
+    place = listed.field("rank").to_numpy() - 1
     offered = np.zeros((len(customers), model.rank, n_listed.max()))
     offered[owner, :, place] = to_matrix(listed.field("features"))
     solved = np.linalg.solve(left, offered)

@@ -45,7 +45,7 @@ class OrdinaryGroups:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """Groups of any size, none of which ever meets in one task. `keys` is a stored table of them."""
+    """Groups of any size, none of which ever meets in one task. Their `keys` are stored."""
 
     key: str
     keys: DataFrame

@@ -156,7 +156,8 @@ class Store:
         sizes = [size_of(self.spark, self._part_path(part)) for part in parts]
         outgrown = (no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :]))
         first = next(outgrown, len(parts) - 2)
-        folded, n_rows = self._resolve(table, parts[first:]), self._scan(table, parts[first:]).count()
+        folded = self._resolve(table, parts[first:])
+        n_rows = self._scan(table, parts[first:]).count()
         return [*parts[:first], self._write_part(table, folded, n_rows)]
 
     def _write_part(self, table: Table, rows: DataFrame, expected_rows: int) -> str:
@@ -174,7 +175,7 @@ class Store:
         return part
 
     def _buckets_of(self, table: Table, part: str, keys: DataFrame) -> list[str]:
-        """The folders of a part in which `keys` can lie. At most one number per bucket is collected."""
+        """A part's folders in which `keys` can lie. At most a number per bucket is collected."""
         _, is_bucketed, n_buckets = part.rpartition(BUCKETED)
         if not is_bucketed:
             return [part]

@@ -29,7 +29,8 @@ def load_shards(
     def write_batch(batch: DataFrame) -> None:
         logged, arrived = store.read(SHARD_LOG), batch.select("file_name").distinct()
         unlogged = shards.landed_files(store.spark, landing).join(logged, "file_name", "left_anti")
-        files = materialize(shards.check_headers(arrived.union(unlogged).distinct(), landing, header))
+        unchecked = arrived.union(unlogged).distinct()
+        files = materialize(shards.check_headers(unchecked, landing, header))
         settled = files.join(arrived, "file_name").union(shards.refused_shards(files))
         shards.log_refusals(store.write(SHARD_LOG, settled.subtract(logged)))
         records = shards.accepted_records(batch, files)

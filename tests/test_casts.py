@@ -17,7 +17,8 @@ CASES = {
         ["", " ", "4.0", "five", "1,204", "1e1", "2147483648", "+", "٤", " 4", "4\x00"],
     ),
     to_price: (
-        {"24": 24.0, " 0.0\n": 0.0, "1.2e2": 120.0, "-.5": -0.5, "-Infinity": -INFINITY, "NaN": NAN},
+        {"24": 24.0, " 0.0\n": 0.0, "1.2e2": 120.0, "-.5": -0.5, "-Infinity": -INFINITY}
+        | {"NaN": NAN},
         ["", "true", "$24.00", "24,00", "1d", "1f", "0x1p3", "e5", "."],
     ),
     to_double: (

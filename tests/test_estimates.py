@@ -106,7 +106,8 @@ def test_a_rare_taste_gets_its_own_products_in_every_run(spark, tmp_path):
         customer_factors=[(f"c{no}", vector) for no, vector in enumerate(customers.tolist())],
         product_factors=[(f"P{no}", vector) for no, vector in enumerate(products.tolist())],
     )
-    lists, again = (lists_of(recommending.approx_model_candidates(spark, tables).collect()) for _ in "12")
+    runs = (recommending.approx_model_candidates(spark, tables).collect() for _ in range(2))
+    lists, again = map(lists_of, runs)
     assert lists == again
     assert all(set(lists[f"c{no}"]) == {f"P{no}" for no in range(10)} for no in range(3))
 

@@ -96,13 +96,14 @@ def test_the_fit_reaches_the_loss_of_mllib(spark, planted_tables):
     ids, model = IdDictionaries.fit(train), fit_model(train, DEFAULTS)
     estimator = ALS(rank=32, alpha=10, implicitPrefs=True, userCol="user_idx", itemCol="item_idx")
     fitted = estimator.setNumBlocks(2).setSeed(1).fit(ids.encode(train))
+    sides = (fitted.userFactors, ids.customers), (fitted.itemFactors, ids.products)
     theirs = [
         factors.join(index.toDF("name", "id", "n"), "id").select("name", "features")
-        for factors, index in ((fitted.userFactors, ids.customers), (fitted.itemFactors, ids.products))
+        for factors, index in sides
     ]
 
-    def loss(*sides) -> float:
-        vectors = (vectors_of(side.collect()) for side in sides)
+    def loss(*tables) -> float:
+        vectors = (vectors_of(side.collect()) for side in tables)
         return brute_force.loss(training_ratings(planted_tables), *vectors, DEFAULTS)
 
     assert loss(model.customers, model.products) < 1.05 * loss(*theirs)

@@ -49,7 +49,7 @@ def test_results(spark, tables, query):
 
 
 def test_only_the_wanted_pairs_leave_a_task(spark):
-    basket = spark.createDataFrame([("a", no) for no in range(50)], "author_id string, item_idx int")
+    basket = spark.range(50).selectExpr("'a' AS author_id", "int(id) AS item_idx")
     wanted = spark.createDataFrame([(3, 7), (0, 49), (8, 99)], "item_a int, item_b int")
     counted = pairs_in_baskets(basket, ["author_id"], wanted)
     assert_rows(counted.select("item_a", "item_b", "n_both"), [(3, 7, 1), (0, 49, 1)])

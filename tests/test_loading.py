@@ -59,7 +59,8 @@ def test_a_catalog_may_change_its_line_ends(spark, tmp_path):
     records = [f'P{no},"Balm\n{no}",Acme,Care,,9.5,{no}{end}' for no, end in enumerate(ends)]
     content = "".join([",".join(PRODUCTS.names), "\r\n", *records])
     (tmp_path / "product_info.csv").write_text(content, newline="")
-    expected = [(f"P{no}", f"Balm\n{no}", "Acme", "Care", None, "9.5", str(no)) for no in range(100)]
+    same = "Acme", "Care", None, "9.5"
+    expected = [(f"P{no}", f"Balm\n{no}", *same, str(no)) for no in range(100)]
     assert_rows(read_catalog_export(spark, str(tmp_path)), expected)
 
 

@@ -38,7 +38,7 @@ def test_only_a_crowded_key_is_hot(spark, skewed):
 
 def test_the_probe_names_the_same_keys_every_time(spark):
     borderline = spark.range(100_000).withColumn("key", F.col("id") % 100)
-    first, second = (sorted(hot_groups(borderline, "key", 2_000).keys.collect()) for _ in "12")
+    first, second = (sorted(hot_groups(borderline, "key", 2_000).keys.collect()) for _ in range(2))
     assert first == second and 0 < len(first) < 100
 
 

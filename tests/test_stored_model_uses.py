@@ -38,7 +38,7 @@ def test_predicted_vectors_beat_the_mean_and_fill_only_the_gaps(spark, tmp_path)
     tables = sample_tables()
     stored = vectors_of(table_rows(tables, "product_factors"))
     rows = training.cold_start_products(spark, tables).collect()
-    assert sorted(row[0] for row in rows) == sorted(row[0] for row in table_rows(tables, "products"))
+    assert_rows([row[:1] for row in rows], [row[:1] for row in table_rows(tables, "products")])
     assert all(row.is_known == np.any(stored.get(row.product_id, 0)) for row in rows)
 
     actual = np.array([stored[row.product_id] for row in rows if row.is_known])
@@ -82,7 +82,8 @@ def explanations_by_dense_algebra(tables: str) -> list[tuple]:
         pool = sorted(range(len(names)), key=lambda no: (-round(scores[no], 6), names[no]))[:100]
         for rank, no in enumerate([no for no in pool if (who, names[no]) not in ratings][:10], 1):
             why = min(own, key=lambda each: (-round(effects[no, each], 6), names[each]))
-            rows.append((who, rank, names[no], float(scores[no]), names[why], float(effects[no, why])))
+            reason = names[why], float(effects[no, why])
+            rows.append((who, rank, names[no], float(scores[no]), *reason))
     return rows
 
 

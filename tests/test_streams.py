@@ -91,10 +91,13 @@ def test_a_newer_review_moves_its_pair_and_its_customer(deliver):
 
 
 @pytest.mark.parametrize("table", [INTERACTIONS, SEEN_PAIRS], ids=lambda table: table.name)
-def test_a_small_batch_reads_a_small_share_of_the_files(spark, deliver, odd_tables, monkeypatch, table):
+def test_a_small_batch_reads_a_small_share_of_the_files(
+    spark, deliver, odd_tables, monkeypatch, table
+):
     nothing = frame(spark, REVIEWS, [])
     listing = partial(follow_lists, model=load_model(spark, odd_tables), earlier=nothing)
-    job, lookup, files_read = follow_reviews if table is INTERACTIONS else listing, Store.lookup, set()
+    job = follow_reviews if table is INTERACTIONS else listing
+    lookup, files_read = Store.lookup, set()
 
     def watched_lookup(*arguments):
         found = lookup(*arguments)
@@ -203,7 +206,8 @@ def test_a_launch_that_only_new_customers_review_is_learnt(spark, odd_tables, de
     fans = [f"fan{number}" for number in range(30)]
     job = partial(follow_model, model=model, earlier=earlier)
     learnt = published_model(deliver(job, [(fan, "launch", 5, 1.0, MARCH) for fan in fans]))
-    customers, products = (vectors_of(side.collect()) for side in (learnt.customers, learnt.products))
+    customers = vectors_of(learnt.customers.collect())
+    products = vectors_of(learnt.products.collect())
     assert all(customers[fan] @ products["launch"] > 0.5 for fan in fans)
 
 
