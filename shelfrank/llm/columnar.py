@@ -72,6 +72,12 @@ def chunks(
     """The same rows in batches that hold about `limit` bytes of `column`. No row is cut."""
     for batch in batches:
         yield from (batch[rows] for rows in slices_by_size(byte_lengths(batch[column]), limit))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow no longer uses. A worker would otherwise keep it while it sits idle."""
+    pa.default_memory_pool().release_unused()
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:

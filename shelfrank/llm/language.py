@@ -24,6 +24,7 @@ from shelfrank.llm.columnar import (
     folding_table,
     offsets_of,
     ranges,
+    release_memory,
     row_numbers,
     slices_by_size,
     word_spans,
@@ -125,6 +126,7 @@ class TextScorer:
         """The `lang_pred` and `score` of each text."""
         pieces = slices_by_size(byte_lengths(texts), self.chunk_bytes)
         totals = np.concatenate([self.log_likelihoods(texts[rows]) for rows in pieces])
+        release_memory()
         best = pa.array(self.model.languages).take(totals.argmax(axis=1))
         posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, HAS_LETTER)
