@@ -2,6 +2,7 @@
 
 import json
 import os
+from codecs import charmap_decode
 from functools import cached_property
 from pathlib import Path
 
@@ -19,7 +20,10 @@ PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žΑ-ΡΣ-ωЀ-џ]+$"
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 # A byte-level vocabulary spells bytes as Latin-1, but the invisible ones as U+0100 and onwards.
 INVISIBLE_BYTES = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
-BYTE_SPELLING = {byte: 0x100 + no for no, byte in enumerate(INVISIBLE_BYTES)}
+BYTE_SPELLING = "".join(
+    chr(0x100 + INVISIBLE_BYTES.index(byte) if byte in INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -68,7 +72,7 @@ class TextEncoder:
         merge = self._tokenizer.model.tokenize
         are_plain = pc.match_substring_regex(words.view(pa.string()), PLAIN_WORD).to_pylist()
         ids = [
-            [token.id for token in merge(word.decode("latin-1").translate(BYTE_SPELLING))]
+            [token.id for token in merge(charmap_decode(word, "strict", BYTE_SPELLING)[0])]
             if is_plain
             else self._encode_text(word.decode())
             for word, is_plain in zip(words.to_pylist(), are_plain)
