@@ -108,7 +108,8 @@ def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
     occurrences = materialize(texts.mapInArrow(partial(_hash_lines, matching), OCCURRENCES))
     equal_lines = occurrences.groupBy("node", "blocks", "check")
     lines = materialize(equal_lines.agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    candidates = materialize(_with_words(_candidate_buckets(lines, matching), lines, texts))
+    buckets = materialize(_candidate_buckets(lines, matching))
+    candidates = materialize(_with_words(buckets, lines, texts))
     components = connect_similar(candidates, partial(_compare_lines, matching))
 
     # A component's root is not among its linked nodes, but is a line of the group too.
