@@ -6,6 +6,7 @@ differ in fewer bits than there are blocks agree in a whole block; those somewha
 mostly do too. Only the lines that have such a partner are read again, to verify their edits.
 """
 
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -61,7 +62,7 @@ class LineMatching:
     """
 
     min_similarity: float = 0.8
-    n_blocks: int = 8
+    n_blocks: int = 12
     block_bytes: int = 3
     max_check_distance: int = 16
 
@@ -140,7 +141,7 @@ def _hash_lines(
                 continue
             worded = np.flatnonzero(np.diff(offsets))
             offsets, owner = np.append(offsets[worded], len(words)), owners[rows][worded]
-            hashes = np.packbits(simhashes(words, offsets, 8 * (block_bytes + CHECK_BYTES)), axis=1)
+            hashes = simhashes(words, offsets, block_bytes + CHECK_BYTES)
             blocks, check = (part.ravel() for part in np.hsplit(hashes, [block_bytes]))
             line_no = rows.start + worded - split.offsets.to_numpy()[owner]
             yield pa.record_batch(
@@ -234,6 +235,9 @@ def _compare_lines(matching: LineMatching, contents: pa.Array) -> Similar:
         shorter, longer = sorted((len(one), len(other)))
         if shorter / longer < matching.min_similarity:
             return False
+        # Words that agree in place need no edit, and mostly they alone are enough.
+        if sum(map(operator.eq, one, other)) / longer >= matching.min_similarity:
+            return True
         return (longer - edit_distance(one, other)) / longer >= matching.min_similarity
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:

@@ -12,28 +12,32 @@ BYTE_COUNTER_LIMIT = 255
 FEATURE_BITS = 40
 
 
-def simhashes(words: np.ndarray, offsets: np.ndarray, n_bits: int) -> np.ndarray:
-    """For each row of word hashes, `n_bits` majority votes of its distinct words (Charikar, 2002).
+def simhashes(words: np.ndarray, offsets: np.ndarray, n_bytes: int) -> np.ndarray:
+    """For each row of word hashes, `n_bytes` of majority votes by its distinct words.
 
-    Rows that share most of their words agree in most bits. No row may be empty.
+    Rows that share most of their words agree in most bits (Charikar, STOC 2002). None is empty.
     """
     n_rows = len(offsets) - 1
     features, offsets = distinct_per_row(row_numbers(offsets), words, FEATURE_BITS, n_rows)
-    sizes = np.diff(offsets)
+    sizes = np.diff(offsets).astype(np.int32)
     n_runs = (sizes - 1) // BYTE_COUNTER_LIMIT + 1
     runs = np.repeat(offsets[:-1], n_runs) + BYTE_COUNTER_LIMIT * ranges(0, n_runs)
-    counters, casting_votes = [], []
-    for draw in range(-(-n_bits // 64)):
-        votes = scramble(features | ((draw + 1) << FEATURE_BITS))
-        for _ in range(8):
-            eight_votes = votes & LOWEST_BIT_OF_EACH_BYTE
-            counters.append(np.add.reduceat(eight_votes, runs))
-            casting_votes.append(eight_votes[offsets[:-1]])
-            votes >>= 1
-    per_run = np.column_stack(counters).view(np.uint8)
-    ayes = np.add.reduceat(per_run, offsets_of(n_runs)[:-1], axis=0, dtype=np.int32)
+    counters = np.empty((len(runs), n_bytes), np.uint64)
+    casting_votes = np.empty((n_rows, n_bytes), np.uint64)
+    for byte in range(n_bytes):
+        draw, plane = divmod(byte, 8)
+        if plane == 0:
+            votes = scramble(features | ((draw + 1) << FEATURE_BITS))
+        eight_votes = (votes >> plane) & LOWEST_BIT_OF_EACH_BYTE
+        counters[:, byte] = np.add.reduceat(eight_votes, runs)
+        casting_votes[:, byte] = eight_votes[offsets[:-1]]
+
+    per_run, run_offsets = counters.view(np.uint8), offsets_of(n_runs)
+    ayes = per_run[run_offsets[:-1]].astype(np.int32)
+    for row in np.flatnonzero(n_runs > 1):
+        ayes[row] = per_run[run_offsets[row] : run_offsets[row + 1]].sum(axis=0)
     # The row's smallest feature decides a tie. Otherwise short rows would lean to one value.
-    return (2 * ayes + np.column_stack(casting_votes).view(np.uint8) > sizes[:, None])[:, :n_bits]
+    return np.packbits(2 * ayes + casting_votes.view(np.uint8) > sizes[:, None], axis=1)
 
 
 def edit_distance(one: Sequence[Hashable], other: Sequence[Hashable]) -> int:

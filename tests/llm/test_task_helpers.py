@@ -80,7 +80,8 @@ def test_simhash_distance_follows_the_angle_between_word_sets(size):
     words = np.random.default_rng(size).integers(0, 2**64, 2 * size, np.uint64)
     shifts = [0, size // 20, size // 2, size]
     rows = [words[:size][::-1], *(words[shift : shift + size] for shift in shifts)]
-    first, *others = simhashes(np.concatenate(rows), offsets_of(np.full(len(rows), size)), 4_096)
+    hashes = simhashes(np.concatenate(rows), offsets_of(np.full(len(rows), size)), n_bytes=512)
+    first, *others = np.unpackbits(hashes, axis=1)
     for shift, other in zip(shifts, others):
         angle = math.acos(1 - shift / size)
         assert (first != other).mean() == pytest.approx(angle / math.pi, abs=0.03)
