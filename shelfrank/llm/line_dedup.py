@@ -7,7 +7,7 @@ mostly do too. Only the lines that have such a partner are read again, to verify
 """
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -93,14 +93,25 @@ def dedup_lines(
     rows = documents.select(*set_aside(documents), *document_key())
     joined = rows.join(removals, DOCUMENT_KEY, "left")
     text = joined[rows.columns[documents.columns.index("text")]]
-    split = joined.withColumn("lines", F.when(F.isnotnull("removed"), F.split(text, "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
     results = {
-        "text": F.when(F.isnull("removed"), text).otherwise(shortened),
+        "text": F.when(F.isnull("removed"), text).otherwise(_from_lines(text, remaining)),
         count_column: F.coalesce(F.array_size("removed"), F.lit(0)),
     }
-    return split.select(restored(documents, results))
+    return joined.select(restored(documents, results))
+
+
+def _from_lines(text: Column, compute: Callable[[Column], Column]) -> Column:
+    """A function of a text's lines, which is sure to split the text only once.
+
+    A column of lines would not do. Spark pushes a later filter down by inlining the columns that it
+    uses, and would then split the text anew for every line.
+    """
+    return F.transform(F.array(F.split(text, "\n")), compute)[0]
 
 
 def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -220,10 +231,8 @@ def _with_words(candidates: DataFrame, lines: DataFrame, texts: DataFrame) -> Da
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda each: each.withField("line", all_lines[each.line_no]))
 
-    # Passing through a one-element array makes Spark split a text once, not once per wanted line.
-    picked = F.flatten(F.transform(F.array(F.split("text", "\n")), pick))
-    read_again = texts.join(per_document, DOCUMENT_KEY).select(F.inline(picked))
-    return read_again.mapInArrow(hash_words, CANDIDATES)
+    picked = F.inline(_from_lines(F.col("text"), pick))
+    return texts.join(per_document, DOCUMENT_KEY).select(picked).mapInArrow(hash_words, CANDIDATES)
 
 
 def _compare_lines(matching: LineMatching, contents: pa.Array) -> Similar:

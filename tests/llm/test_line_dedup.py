@@ -63,5 +63,11 @@ def test_ample_blocks_find_the_groups_of_all_similar_pairs(spark, cell_items):
         assert texts_left(spark, list(enumerate(lines)), ample) == expected
 
 
+def test_a_text_of_very_many_lines_takes_linear_time_under_a_filter(spark):
+    lines = [f"line{no}" for no in range(40_000)]
+    result = dedup_lines(documents(spark, [(1, "\n".join(lines * 2))])).where("text LIKE '%9'")
+    assert result.select("text", "n_lines_removed").collect() == [("\n".join(lines), len(lines))]
+
+
 def test_no_documents_give_no_rows(spark):
     assert texts_left(spark, []) == {}
