@@ -45,7 +45,7 @@ class OrdinaryGroups:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """Groups of any size, none of which ever meets in one task. Their `keys` are stored."""
+    """The groups of `count` `keys`, of any size, none of which ever meets in one task."""
 
     key: str
     keys: DataFrame

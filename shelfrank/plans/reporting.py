@@ -113,7 +113,9 @@ def export_reports(spark: SparkSession, tables: str) -> DataFrame:
     store_features(spark, tables, stage)
     written = export.export_reports(spark, stage, folder)
     files = {name: read_csv(spark, folder, name, rows.schema) for name, rows in written.items()}
-    records = HotGroups("report").add_numbers(stack("report", files), "record_no", ["file_order"])
+    stacked = stack("report", files)
+    per_report = HotGroups("report", stacked.select("report").distinct(), len(files))
+    records = per_report.add_numbers(stacked, "record_no", ["file_order"])
     return records.select("report", F.col("record_no").cast("long"), *REPORT_COLUMNS)
 
 
