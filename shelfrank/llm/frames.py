@@ -1,7 +1,9 @@
 """DataFrame helpers that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,19 @@ def restored(documents: DataFrame, results: dict[str | None, Column] | None = No
     return list({name.lower(): value.alias(name) for name, value in named if name}.values())
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with the code of its class, as task functions travel.
+
+    A plain broadcast only names the class, so executors would need to have this library installed.
+    """
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Run a computation of several stored steps, and keep nothing on disk but its result.
 

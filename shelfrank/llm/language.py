@@ -29,7 +29,7 @@ from shelfrank.llm.columnar import (
     slices_by_size,
     word_spans,
 )
-from shelfrank.llm.frames import restored, set_aside, text_or_empty, uniform_draw
+from shelfrank.llm.frames import broadcast_object, restored, set_aside, text_or_empty, uniform_draw
 from shelfrank.llm.lattice import Lattice, PieceTrie
 from shelfrank.operators.groups import top_per_group
 from shelfrank.partitioning import task_count
@@ -90,7 +90,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    scorer = documents.sparkSession.sparkContext.broadcast(TextScorer(model))
+    scorer = broadcast_object(documents.sparkSession, TextScorer(model))
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
@@ -188,7 +188,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     """One expectation step. At most one number per language and piece is collected."""
-    shared = words.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_object(words.sparkSession, model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = shared.value

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.columnar import binary_column, bytes_of, chunks, list_column, offsets_of, ranges
-from shelfrank.llm.frames import ids_and_texts
+from shelfrank.llm.frames import broadcast_object, ids_and_texts
 from shelfrank.llm.tokenizing import TextEncoder
 from shelfrank.sources.scratch import materialize
 
@@ -49,14 +49,14 @@ def pack_documents(
     """
     if length <= 0 or end_id < 0:
         raise ValueError(f"length must be > 0 and end_id >= 0: {length}, {end_id}")
-    context = documents.sparkSession.sparkContext
-    encoder = context.broadcast(TextEncoder(tokenizer_file))
-    stored_type = "<u2" if max(encoder.value.n_ids - 1, end_id) < 2**16 else "<u4"
+    spark, encoder = documents.sparkSession, TextEncoder(tokenizer_file)
+    shared = broadcast_object(spark, encoder)
+    stored_type = "<u2" if max(encoder.n_ids - 1, end_id) < 2**16 else "<u4"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, n_before = TaskContext.get().partitionId(), 0
         for chunk in chunks(batches, limit=ENCODED_BYTES):
-            ids, offsets = encoder.value.encode(chunk["text"])
+            ids, offsets = shared.value.encode(chunk["text"])
             ids = np.insert(ids.astype(stored_type), offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             yield pa.record_batch(
@@ -71,7 +71,7 @@ def pack_documents(
             n_before += len(ids)
 
     tokenized = materialize(ids_and_texts(documents).mapInArrow(tokenize, TOKENIZED))
-    partition_starts = context.broadcast(_partition_starts(tokenized))
+    partition_starts = spark.sparkContext.broadcast(_partition_starts(tokenized))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "ids"):

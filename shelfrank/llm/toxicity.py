@@ -27,7 +27,7 @@ from shelfrank.llm.columnar import (
     scramble,
     word_hashes,
 )
-from shelfrank.llm.frames import ids_and_texts, uniform_draw
+from shelfrank.llm.frames import broadcast_object, ids_and_texts, uniform_draw
 
 # Texts with more features than this are scaled down to the same Euclidean length.
 UNSCALED_FEATURES = 300
@@ -105,7 +105,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the model's base rate. Repeated rows and rows with a null `doc_id`
     each get their score. Other columns are ignored. Nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_object(documents.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settings = shared.value.settings

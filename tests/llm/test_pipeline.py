@@ -1,10 +1,15 @@
 """The stages in a row, each reading what the one before it stored."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from shelfrank.sources.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, odd_documents, prose, table
+from tests.support import sample_tables
 
 COLUMNS = f"{DOCUMENTS}, n_chars long"
 
@@ -37,3 +42,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     table(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_executors_need_not_have_the_library(tmp_path):
+    """Only the application gets the library's folder; its Python workers start in an empty one."""
+    application = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from shelfrank.llm import queries
+from shelfrank.session import build_session
+
+spark = build_session({{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
+for query in (queries.packed_pieces, queries.predicted_languages, queries.toxicity_scores):
+    assert query(spark, {sample_tables()!r}).collect()
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", application], cwd=tmp_path, env=environment, check=True)
