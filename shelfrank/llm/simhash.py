@@ -1,6 +1,7 @@
 """The two measures of fuzzy line matching: SimHash to find candidates, edits to verify them."""
 
 from collections.abc import Hashable, Sequence
+from itertools import batched
 
 import numpy as np
 
@@ -40,21 +41,27 @@ def simhashes(words: np.ndarray, offsets: np.ndarray, n_bytes: int) -> np.ndarra
     return np.packbits(2 * ayes + casting_votes.view(np.uint8) > sizes[:, None], axis=1)
 
 
-def edit_distance(one: Sequence[Hashable], other: Sequence[Hashable]) -> int:
+def edit_distance(
+    one: Sequence[Hashable], other: Sequence[Hashable], strip_height: int = 4_096
+) -> int:
     """The fewest insertions, deletions and substitutions between two sequences (Myers, 1999).
 
-    A whole column of the usual table is held as two integers, with a bit per item of `one`: where
-    the column rises by one from cell to cell, and where it falls.
+    The usual table is filled in horizontal strips, which bounds the memory for any length. Within a
+    strip, a column is two integers with a bit per cell: where it rises by one, and where it falls.
     """
-    places: dict[Hashable, int] = {}
-    for position, item in enumerate(one):
-        places[item] = places.get(item, 0) | 1 << position
-    column = (1 << len(one)) - 1
-    rises, falls = column, 0
-    for item in other:
-        matches = places.get(item, 0) | falls
-        diagonal = (((matches & rises) + rises) ^ rises) | matches
-        grows = (falls | ~(diagonal | rises)) << 1 | 1
-        shrinks = (rises & diagonal) << 1
-        rises, falls = (shrinks | ~(diagonal | grows)) & column, diagonal & grows & column
-    return len(other) + rises.bit_count() - falls.bit_count()
+    # By how much each cell under the last strip exceeds the one to its left.
+    steps = [1] * len(other)
+    for strip in batched(one, strip_height):
+        places: dict[Hashable, int] = {}
+        for position, item in enumerate(strip):
+            places[item] = places.get(item, 0) | 1 << position
+        height, column = len(strip), (1 << len(strip)) - 1
+        rises, falls = column, 0
+        for no, (item, step) in enumerate(zip(other, steps)):
+            matches = places.get(item, 0) | falls | (step < 0)
+            diagonal = (((matches & rises) + rises) ^ rises) | matches
+            grows = ((falls | ~(diagonal | rises)) & column) << 1 | (step > 0)
+            shrinks = (rises & diagonal) << 1 | (step < 0)
+            steps[no] = (grows >> height) - (shrinks >> height)
+            rises, falls = (shrinks | ~(diagonal | grows)) & column, diagonal & grows & column
+    return len(one) + sum(steps)

@@ -72,7 +72,7 @@ def test_edit_distance_equals_the_full_table(one, other):
         above, row = row, [row[0] + 1]
         for no, facing in enumerate(other):
             row.append(min(row[-1] + 1, above[no + 1] + 1, above[no] + (letter != facing)))
-    assert edit_distance(one, other) == row[-1]
+    assert {edit_distance(one, other, height) for height in (1, 2, 7, 4_096)} == {row[-1]}
 
 
 @pytest.mark.parametrize("size", [40, 1_000])
