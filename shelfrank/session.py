@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterations and stream batches repeat the same plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Without this, MLlib leaves the last checkpoint of every fit behind.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Scheduled jobs have nobody watching; the event log tells the same afterwards.
