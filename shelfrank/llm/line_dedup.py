@@ -23,6 +23,7 @@ from shelfrank.llm.columnar import (
     binary_column,
     byte_lengths,
     chunks,
+    scramble,
     sequence_hashes,
     slices_by_size,
     starts_of_runs,
@@ -189,13 +190,17 @@ def _candidate_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .mapInArrow(partial(_keep_partnered, matching), "bucket long, node long")
     )
     found = partnered.union(entries.join(crowded, "bucket", "left_semi").drop("check"))
-    return found.repartition("node").groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    return found.repartition("node").groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
 
 
 def _keep_partnered(
     matching: LineMatching, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each line walks round its bucket until it meets close check bits, or has met all others."""
+    """Each line walks round its bucket until it meets close check bits, or has met all others.
+
+    What is left of a bucket is named after its lines. Near copies meet in several blocks, and are
+    thus verified only once.
+    """
     for batch in whole_runs(batches, "bucket"):
         checks = batch["check"].to_numpy().view(np.uint64)
         firsts = starts_of_runs(batch["bucket"].to_numpy())
@@ -208,7 +213,11 @@ def _keep_partnered(
             distance = np.bitwise_count(checks[walker] ^ checks[met])
             has_partner[walker] = distance <= matching.max_check_distance
             met = following[met]
-        yield batch.select(["bucket", "node"]).filter(has_partner)
+        buckets, nodes = (batch[name].to_numpy()[has_partner] for name in ("bucket", "node"))
+        firsts = starts_of_runs(buckets)
+        names = np.add.reduceat(scramble(nodes.view(np.uint64)), firsts).view(np.int64)
+        sizes = np.diff(firsts, append=len(nodes))
+        yield pa.record_batch({"bucket": np.repeat(names, sizes), "node": nodes})
 
 
 def _with_words(candidates: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
