@@ -1,7 +1,8 @@
 """The two measures of fuzzy line matching: SimHash to find candidates, edits to verify them."""
 
+import operator
 from collections.abc import Hashable, Sequence
-from itertools import batched
+from itertools import batched, takewhile
 
 import numpy as np
 
@@ -49,6 +50,7 @@ def edit_distance(
     The usual table is filled in horizontal strips, which bounds the memory for any length. Within a
     strip, a column is two integers with a bit per cell: where it rises by one, and where it falls.
     """
+    one, other = _without_common_ends(one, other)
     # By how much each cell under the last strip exceeds the one to its left.
     steps = [1] * len(other)
     for strip in batched(one, strip_height):
@@ -65,3 +67,11 @@ def edit_distance(
             steps[no] = (grows >> height) - (shrinks >> height)
             rises, falls = (shrinks | ~(diagonal | grows)) & column, diagonal & grows & column
     return len(one) + sum(steps)
+
+
+def _without_common_ends(one: Sequence, other: Sequence) -> tuple[Sequence, Sequence]:
+    """What two sequences start or end with alike needs no edit."""
+    for _ in range(2):
+        n_common = sum(takewhile(bool, map(operator.eq, one, other)))
+        one, other = one[n_common:][::-1], other[n_common:][::-1]
+    return one, other
