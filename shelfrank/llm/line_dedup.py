@@ -2,8 +2,9 @@
 
 Lines are reduced to hashes where they are read, and equal ones collapse in a partial aggregate.
 Each distinct line's SimHash is cut into blocks, so by the pigeonhole principle two hashes that
-differ in fewer bits than there are blocks agree in a whole block; those somewhat further apart
-mostly do too. Only the lines that have such a partner are read again, to verify their edits.
+differ in fewer bits than there are blocks agree in a whole block. The votes are weighted so that
+differing bits bunch together, and hashes further apart mostly agree in a block too. Only the lines
+that have such a partner are read again, to verify their edits.
 """
 
 import operator
@@ -38,16 +39,16 @@ from shelfrank.llm.frames import (
     text_or_empty,
 )
 from shelfrank.llm.linking import CELL_ITEMS, Similar, connect_similar
-from shelfrank.llm.simhash import edit_distance, simhashes
+from shelfrank.llm.simhash import edit_distance, simhashes, weighted_simhashes
 from shelfrank.partitioning import forget_partitioning, task_count
 from shelfrank.sources.scratch import materialize
 
-# After its blocks, a SimHash has this many further bytes, which expose chance agreements.
+# A second SimHash of this many bytes, with an equal vote per word, exposes chance agreements.
 CHECK_BYTES = 8
 # How often a bucket of exactly the cell limit is expected in the probe for crowded buckets.
 PROBE_HITS = 8
-# A line's counters take as much memory as this many bytes of its text do.
-LINE_OVERHEAD = 64
+# A line's votes and counters take as much memory as this many bytes of its text do.
+LINE_OVERHEAD = 256
 
 OCCURRENCES = "doc_no long, text_hash long, line_no int, node long, blocks binary, check long"
 CANDIDATES = "node long, buckets array<long>, oddness long, size long, content binary"
@@ -153,8 +154,7 @@ def _hash_lines(
                 continue
             worded = np.flatnonzero(np.diff(offsets))
             offsets, owner = np.append(offsets[worded], len(words)), owners[rows][worded]
-            hashes = simhashes(words, offsets, block_bytes + CHECK_BYTES)
-            blocks, check = (part.ravel() for part in np.hsplit(hashes, [block_bytes]))
+            blocks = weighted_simhashes(words, offsets, block_bytes).ravel()
             line_no = rows.start + worded - split.offsets.to_numpy()[owner]
             yield pa.record_batch(
                 {
@@ -162,7 +162,7 @@ def _hash_lines(
                     "line_no": line_no.astype(np.int32),
                     "node": sequence_hashes(words, offsets),
                     "blocks": binary_column(blocks, block_bytes * np.arange(len(offsets))),
-                    "check": check.view("<i8"),
+                    "check": simhashes(words, offsets, CHECK_BYTES).ravel().view("<i8"),
                 }
             )
 

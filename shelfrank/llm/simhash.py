@@ -6,13 +6,30 @@ from itertools import batched, takewhile
 
 import numpy as np
 
-from shelfrank.llm.columnar import distinct_per_row, offsets_of, ranges, row_numbers, scramble
+from shelfrank.llm.columnar import (
+    SPREAD,
+    distinct_per_row,
+    offsets_of,
+    ranges,
+    row_numbers,
+    scramble,
+)
 
 # Eight counters of one byte each fit a 64-bit number, and each can count this far.
 LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
 BYTE_COUNTER_LIMIT = 255
 FEATURE_BITS = 40
 
+# Weighted votes go to 16-bit counters, four to a 64-bit number, which start in their middle.
+UNDECIDED = 1 << 15
+MAX_WEIGHT = UNDECIDED // 8 - 1
+# For each pattern of four ayes and noes, what it adds to such a number.
+FOUR_VOTES = np.array(
+    [sum((1 if ayes >> no & 1 else -1) << 16 * no for no in range(4)) for ayes in range(16)]
+)
+# On average, this many of the votes on a byte have a weight that does not round to zero.
+VOTES_PER_BYTE = 4
+
 
 def simhashes(words: np.ndarray, offsets: np.ndarray, n_bytes: int) -> np.ndarray:
     """For each row of word hashes, `n_bytes` of majority votes by its distinct words.
@@ -42,6 +59,38 @@ def simhashes(words: np.ndarray, offsets: np.ndarray, n_bytes: int) -> np.ndarra
     return np.packbits(2 * ayes + casting_votes.view(np.uint8) > sizes[:, None], axis=1)
 
 
+def weighted_simhashes(words: np.ndarray, offsets: np.ndarray, n_bytes: int) -> np.ndarray:
+    """For each row of word hashes, `n_bytes` of weighted votes by its distinct pairs of neighbours.
+
+    With equal votes, a few edits flip bits all over a hash and leave hardly a block of it whole.
+    These weights have a heavy tail (sign stable projections: Li, Samorodnitsky and Hopcroft, NIPS
+    2013) and hold for one byte, so a few pairs carry each byte and edits elsewhere do not move it.
+
+    A pair votes once per unit of time, on a byte that its hash picks, with a weight that falls with
+    the square of the time. A row stops when the weights round to zero. None is empty.
+    """
+    n_rows, before = len(offsets) - 1, np.roll(words, 1)
+    before[offsets[:-1]] = 0
+    pairs = scramble(before * SPREAD + words)
+    features, offsets = distinct_per_row(row_numbers(offsets), pairs, FEATURE_BITS, n_rows)
+    horizons = (VOTES_PER_BYTE * n_bytes / np.diff(offsets)).astype(np.float32)
+    n_turns = np.ceil(horizons).astype(np.int64)
+    row, turn = np.repeat(np.arange(n_rows), n_turns), ranges(0, n_turns)
+
+    n_voters = np.diff(offsets)[row]
+    voters = features[ranges(offsets[row], n_voters)]
+    draws = scramble(voters | np.repeat(turn.view(np.uint64) << FEATURE_BITS, n_voters))
+    place, moment, *halves = draws.view(np.uint16).reshape(-1, 4).T
+    times = np.repeat(turn.astype(np.float32), n_voters) + (moment + np.float32(1)) / 2**16
+    weights = np.minimum((np.repeat(horizons[row], n_voters) / times) ** 2, MAX_WEIGHT).astype(int)
+    byte = np.repeat(row * n_bytes, n_voters) + (place.astype(int) * n_bytes >> 16)
+
+    counters = np.full((2, n_rows * n_bytes, 4), UNDECIDED, np.uint16).view(np.int64)
+    for counter, ayes in zip(counters, halves):
+        np.add.at(counter.ravel(), byte, weights * FOUR_VOTES.take(ayes & 15))
+    return np.packbits(np.hstack(counters).view(np.uint16) > UNDECIDED).reshape(n_rows, n_bytes)
+
+
 def edit_distance(
     one: Sequence[Hashable], other: Sequence[Hashable], strip_height: int = 4_096
 ) -> int:

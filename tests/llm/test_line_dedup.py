@@ -34,12 +34,13 @@ def test_the_first_of_equal_lines_stays_and_odd_rows_survive(spark):
     assert Counter(map(tuple, found)) == Counter(changed + unchanged)
 
 
-def test_most_lines_with_one_changed_word_go_and_no_other(spark):
+@pytest.mark.parametrize("n_edits, share", [(1, 0.99), (3, 0.98), (6, 0.92), (12, 0.5)])
+def test_most_lines_with_some_changed_words_go_and_no_other(spark, n_edits, share):
     originals = [(no, prose(no, 60)) for no in range(200)]
-    copies = [(no + 200, with_edits(text, no, 1)) for no, text in originals]
+    copies = [(no + 200, with_edits(text, no, n_edits)) for no, text in originals]
     left = texts_left(spark, originals + copies)
     assert all(left[no] == text for no, text in originals)
-    assert sum(left[no] == "" for no in range(200, 400)) > 0.8 * 200
+    assert sum(left[no] == "" for no in range(200, 400)) > share * 200
 
 
 @pytest.mark.parametrize("cell_items", [CELL_ITEMS.default, 10])

@@ -15,7 +15,7 @@ from shelfrank.llm.cross_polytope import CrossPolytopeHash
 from shelfrank.llm.lattice import Lattice, PieceTrie
 from shelfrank.llm.linking import first_connected
 from shelfrank.llm.mixing import poisson_quantiles
-from shelfrank.llm.simhash import edit_distance, simhashes
+from shelfrank.llm.simhash import edit_distance, simhashes, weighted_simhashes
 from shelfrank.llm.tokenizing import TextEncoder, vocabulary_file
 from tests.llm.corpora import components
 
@@ -88,6 +88,22 @@ def test_simhash_distance_follows_the_angle_between_word_sets(size):
     assert first.mean() == pytest.approx(0.5, abs=0.03)
 
 
+@pytest.mark.parametrize("size", [20, 60, 5_000])
+def test_edits_move_far_fewer_bytes_of_weighted_votes_than_of_equal_ones(size):
+    def hashes_of(rows, vote=weighted_simhashes):
+        return vote(rows.ravel(), offsets_of(np.full(len(rows), rows.shape[1])), n_bytes=36)
+
+    def share_moved(vote):
+        shortened = np.delete(rows, slice(10, None, 20), axis=1)
+        return (hashes_of(rows, vote) != hashes_of(shortened, vote)).mean()
+
+    rows = np.random.default_rng(size).integers(0, 2**64, (100, size), np.uint64)
+    hashes = hashes_of(rows)
+    assert (hashes[7] == hashes_of(rows[7:8])).all()
+    assert share_moved(weighted_simhashes) < share_moved(simhashes) / 2
+    assert (hashes[1:] == hashes[:-1]).mean() < 0.01
+
+
 @patient
 @given(st.lists(st.tuples(st.integers(0, 11), st.integers(0, 11))))
 def test_the_search_in_a_cell_finds_whole_components(pairs):
