@@ -80,6 +80,14 @@ def release_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def reuse_array_memory() -> None:
+    """Have short-lived arrays reuse each other's memory instead of faulting in fresh pages.
+
+    The GNU C library does so for sizes up to that of the largest block freed so far, below 32 MiB.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection in which each input bit affects every output bit."""
     numbers = numbers ^ (numbers >> 30)

@@ -7,10 +7,10 @@ differing bits bunch together, and hashes further apart mostly agree in a block
 that have such a partner are read again, to verify their edits.
 """
 
-import operator
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from fractions import Fraction
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from shelfrank.llm.columnar import (
     binary_column,
     byte_lengths,
     chunks,
+    reuse_array_memory,
     scramble,
     sequence_hashes,
     slices_by_size,
@@ -39,7 +40,7 @@ from shelfrank.llm.frames import (
     text_or_empty,
 )
 from shelfrank.llm.linking import CELL_ITEMS, Similar, connect_similar
-from shelfrank.llm.simhash import edit_distance, simhashes, weighted_simhashes
+from shelfrank.llm.simhash import simhashes, weighted_simhashes, within_edits
 from shelfrank.partitioning import forget_partitioning, task_count
 from shelfrank.sources.scratch import materialize
 
@@ -72,6 +73,11 @@ class LineMatching:
         if not 0 < self.min_similarity <= 1 or min(self.n_blocks, self.block_bytes) <= 0:
             raise ValueError(f"min_similarity must be in (0, 1], and the blocks not empty: {self}")
 
+    @cached_property
+    def edits_per_words(self) -> tuple[int, int]:
+        """The allowed rate of edits as whole numbers, so that rounding loses no pair on it."""
+        return (1 - Fraction(self.min_similarity).limit_denominator(10**6)).as_integer_ratio()
+
 
 def dedup_lines(
     documents: DataFrame,
@@ -145,6 +151,7 @@ def _hash_lines(
 ) -> Iterator[pa.RecordBatch]:
     """For every line that has a word: its place, a hash of its words, and their SimHash."""
     block_bytes = matching.n_blocks * matching.block_bytes
+    reuse_array_memory()
     for chunk in chunks(batches):
         split = pc.split_pattern(chunk["text"], "\n")
         lines, owners = split.flatten(), split.value_parent_indices().to_numpy()
@@ -248,15 +255,11 @@ def _compare_lines(matching: LineMatching, contents: pa.Array) -> Similar:
     raw = contents.to_pylist()
     checks = np.frombuffer(b"".join(content[:CHECK_BYTES] for content in raw), np.uint64)
     words = [memoryview(content)[CHECK_BYTES:].cast("I") for content in raw]
+    n_edits, n_words = matching.edits_per_words
 
     def needs_few_edits(one: memoryview, other: memoryview) -> bool:
-        shorter, longer = sorted((len(one), len(other)))
-        if shorter / longer < matching.min_similarity:
-            return False
-        # Words that agree in place need no edit, and mostly they alone are enough.
-        if sum(map(operator.eq, one, other)) / longer >= matching.min_similarity:
-            return True
-        return (longer - edit_distance(one, other)) / longer >= matching.min_similarity
+        limit = max(len(one), len(other)) * n_edits // n_words
+        return within_edits(one.tolist(), other.tolist(), limit)
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
         is_close = np.bitwise_count(checks[one] ^ checks[others]) <= matching.max_check_distance

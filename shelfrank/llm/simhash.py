@@ -23,13 +23,13 @@ FEATURE_BITS = 40
 # Weighted votes go to 16-bit counters, four to a 64-bit number, which start in their middle.
 UNDECIDED = 1 << 15
 MAX_WEIGHT = UNDECIDED // 8 - 1
-# For each pattern of four ayes and noes, what it adds to such a number.
-FOUR_VOTES = np.array(
-    [sum((1 if ayes >> no & 1 else -1) << 16 * no for no in range(4)) for ayes in range(16)]
-)
+ONE_IN_EACH_COUNTER = 0x0001000100010001
 # On average, this many of the votes on a byte have a weight that does not round to zero.
 VOTES_PER_BYTE = 4
 
+# Up to this many edits are found faster along diagonals than by filling the whole table.
+FEW_EDITS = 6
+
 
 def simhashes(words: np.ndarray, offsets: np.ndarray, n_bytes: int) -> np.ndarray:
     """For each row of word hashes, `n_bytes` of majority votes by its distinct words.
@@ -80,17 +80,46 @@ def weighted_simhashes(words: np.ndarray, offsets: np.ndarray, n_bytes: int) ->
     n_voters = np.diff(offsets)[row]
     voters = features[ranges(offsets[row], n_voters)]
     draws = scramble(voters | np.repeat(turn.view(np.uint64) << FEATURE_BITS, n_voters))
-    place, moment, *halves = draws.view(np.uint16).reshape(-1, 4).T
+    place, moment, *_ = draws.view(np.uint16).reshape(-1, 4).T
     times = np.repeat(turn.astype(np.float32), n_voters) + (moment + np.float32(1)) / 2**16
     weights = np.minimum((np.repeat(horizons[row], n_voters) / times) ** 2, MAX_WEIGHT).astype(int)
     byte = np.repeat(row * n_bytes, n_voters) + (place.astype(int) * n_bytes >> 16)
 
     counters = np.full((2, n_rows * n_bytes, 4), UNDECIDED, np.uint16).view(np.int64)
-    for counter, ayes in zip(counters, halves):
-        np.add.at(counter.ravel(), byte, weights * FOUR_VOTES.take(ayes & 15))
+    for half, counter in enumerate(counters):
+        signs = (draws.view(np.int64) >> half & 2 * ONE_IN_EACH_COUNTER) - ONE_IN_EACH_COUNTER
+        np.add.at(counter.ravel(), byte, signs * weights)
     return np.packbits(np.hstack(counters).view(np.uint16) > UNDECIDED).reshape(n_rows, n_bytes)
 
 
+def within_edits(one: Sequence[Hashable], other: Sequence[Hashable], limit: int) -> bool:
+    """Whether the edit distance is at most `limit`. Cheap bounds settle most cases, all exactly."""
+    shorter, longer = sorted((one, other), key=len)
+    n_unedited = len(longer) - limit
+    if len(shorter) < n_unedited:
+        return False
+    if sum(map(operator.eq, one, other)) >= n_unedited:
+        return True
+    if sum(map(set(shorter).__contains__, longer)) < n_unedited:
+        return False
+    return _ends_meet(one, other, min(limit, FEW_EDITS)) or edit_distance(one, other) <= limit
+
+
+def _ends_meet(one: Sequence, other: Sequence, limit: int) -> bool:
+    """Follow each diagonal as far as 0, 1, ... `limit` edits lead (Ukkonen, 1985)."""
+    reached = [-1]
+    for edits in range(limit + 1):
+        last, reached = [-1, -1, *reached, -1, -1], []
+        for shift, left, own, right in zip(range(-edits, edits + 1), last, last[1:], last[2:]):
+            at, end = max(left, own + 1, right + 1), min(len(one), len(other) - shift)
+            while at < end and one[at] == other[at + shift]:
+                at += 1
+            if at >= end and shift == len(other) - len(one):
+                return True
+            reached.append(at)
+    return False
+
+
 def edit_distance(
     one: Sequence[Hashable], other: Sequence[Hashable], strip_height: int = 4_096
 ) -> int:

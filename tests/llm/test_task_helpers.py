@@ -15,7 +15,7 @@ from shelfrank.llm.cross_polytope import CrossPolytopeHash
 from shelfrank.llm.lattice import Lattice, PieceTrie
 from shelfrank.llm.linking import first_connected
 from shelfrank.llm.mixing import poisson_quantiles
-from shelfrank.llm.simhash import edit_distance, simhashes, weighted_simhashes
+from shelfrank.llm.simhash import edit_distance, simhashes, weighted_simhashes, within_edits
 from shelfrank.llm.tokenizing import TextEncoder, vocabulary_file
 from tests.llm.corpora import components
 
@@ -75,6 +75,15 @@ def test_edit_distance_equals_the_full_table(one, other):
     assert {edit_distance(one, other, height) for height in (1, 2, 7, 4_096)} == {row[-1]}
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.text("abc"), st.text("abcd"), st.text("abc"))
+def test_the_shortcuts_agree_with_the_edit_distance_at_every_limit(start, shared, end):
+    one, other = start + shared, shared + end
+    limits = range(len(one + other) + 1)
+    distance = edit_distance(one, other)
+    assert [limit for limit in limits if within_edits(one, other, limit)] == [*limits[distance:]]
+
+
 @pytest.mark.parametrize("size", [40, 1_000])
 def test_simhash_distance_follows_the_angle_between_word_sets(size):
     words = np.random.default_rng(size).integers(0, 2**64, 2 * size, np.uint64)
