@@ -13,7 +13,7 @@ from shelfrank.schemas import PRODUCT, REVIEWS
 
 @dataclass(frozen=True)
 class Revision:
-    """All interactions of the customers in a delivery, `before` and `after` it."""
+    """All stored rows of the customers or pairs in a delivery, `before` and `after` it."""
 
     before: DataFrame
     after: DataFrame

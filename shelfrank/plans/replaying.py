@@ -22,6 +22,7 @@ from shelfrank.streaming.feeds import REPLAY_BATCHES, StreamJob, arrival, replay
 from shelfrank.streaming.ingest import LOADED_REVIEWS, load_shards
 from shelfrank.streaming.interactions import follow_reviews
 from shelfrank.streaming.model_updates import follow_model, published_model
+from shelfrank.streaming.monthly import follow_months
 from shelfrank.streaming.recommendations import LISTS, follow_lists
 from shelfrank.streaming.weekly import WEEKLY_LEADERS, follow_weekly_leaders
 
@@ -52,8 +53,7 @@ STREAM_INTERACTIONS_SQL = statement("SELECT * FROM streamed", interactions_of("c
 
 def stream_reviews_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """The monthly report kept current over the stream of reviews."""
-    job = partial(follow_reviews, followers=[followers.monthly_report])
-    store = replay(read_table(spark, tables, "reviews"), job)
+    store = replay(read_table(spark, tables, "reviews"), follow_months)
     return store.read(followers.MONTHLY_REPORT).orderBy("month")
 
 

@@ -24,6 +24,7 @@ from shelfrank.streaming.feeds import REPLAY_BATCHES, watch_folder
 from shelfrank.streaming.ingest import LOADED_REVIEWS, SHARD_LOG, load_shards
 from shelfrank.streaming.interactions import follow_reviews
 from shelfrank.streaming.model_updates import follow_model, published_model
+from shelfrank.streaming.monthly import LATEST_RATINGS, follow_months
 from shelfrank.streaming.recommendations import LISTS, SEEN_PAIRS, follow_lists
 from shelfrank.streaming.weekly import WEEKLY_LEADERS, follow_weekly_leaders
 from tests.brute_force import best_vectors, latest_ratings, lists_of, transposed, vectors_of
@@ -90,6 +91,15 @@ def test_a_newer_review_moves_its_pair_and_its_customer(deliver):
     assert_rows(store.read(followers.PRODUCT_STATISTICS), statistics)
 
 
+def test_the_monthly_report_writes_only_the_pairs_of_a_batch_across_a_stop(deliver, interrupted):
+    history = [("a", f"P{no}", 2, None, JANUARY) for no in range(50)]
+    interrupted(lambda: deliver(follow_months, history))
+    years_late = ("a", "P2", 1, None, day("2012-05-05"))
+    store = deliver(follow_months, [("a", "P1", 5, None, MARCH), years_late])
+    assert_rows(store.read(followers.MONTHLY_REPORT), [(JANUARY, 49, 2.0), (MARCH, 1, 5.0)])
+    assert store.spark.read.parquet(*store.read(LATEST_RATINGS).inputFiles()).count() == 50 + 2
+
+
 @pytest.mark.parametrize("table", [INTERACTIONS, SEEN_PAIRS], ids=lambda table: table.name)
 def test_a_small_batch_reads_a_small_share_of_the_files(
     spark, deliver, odd_tables, monkeypatch, table
