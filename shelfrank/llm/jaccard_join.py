@@ -39,7 +39,7 @@ from shelfrank.llm.frames import (
     stored_result,
     text_or_empty,
 )
-from shelfrank.llm.linking import Similar, connect_similar
+from shelfrank.llm.linking import Similar, connect_similar, count_similar
 from shelfrank.partitioning import forget_partitioning
 from shelfrank.sources.scratch import materialize
 
@@ -73,7 +73,9 @@ class Resemblance:
         return F.expr(f"n_shingles * {denominator - numerator} DIV {denominator}")
 
 
-def similarity_classes(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
+def similarity_classes(
+    documents: DataFrame, rule: Resemblance = Resemblance(), count_links: bool = False
+) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
     Words lie between ASCII white space, with A-Z in lower case. A text of any length gives the set
@@ -83,9 +85,13 @@ def similarity_classes(documents: DataFrame, rule: Resemblance = Resemblance())
 
     A null text or one without words has an empty set and no link. Repeated rows each get their
     result. A row with a null id links others but names no component. Other columns are ignored.
+
+    `count_links` adds `n_links`, the exact number of other rows that a row is linked to directly.
+    Unlike the classes, it takes time in the square of a group's number of distinct sets.
     """
-    classes = _classes(documents, rule)
-    return classes.select("doc_id", "n_shingles", "component_id", "component_size")
+    columns = ["doc_id", "n_shingles", "component_id", "component_size"]
+    classes = _classes(documents, rule, count_links)
+    return classes.select([*columns, "n_links"] if count_links else columns)
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -120,7 +126,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return tokens[is_new], offsets_of(is_new)[offsets]
 
 
-def _classes(documents: DataFrame, rule: Resemblance) -> DataFrame:
+def _classes(documents: DataFrame, rule: Resemblance, count_links: bool = False) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty())
 
     def classify() -> DataFrame:
@@ -128,7 +134,8 @@ def _classes(documents: DataFrame, rule: Resemblance) -> DataFrame:
         sets = materialize(_read_sets(texts, _linkable(summaries, rule), rule))
         placed = materialize(_place_in_groups(sets, rule))
         opened = materialize(_open_groups(placed, sets, rule))
-        return _label(summaries, connect_similar(opened, partial(_compare_sets, rule)))
+        rows = _with_link_counts(summaries, opened, rule) if count_links else summaries
+        return _label(rows, connect_similar(opened, partial(_compare_sets, rule)))
 
     return stored_result(documents.sparkSession, classify)
 
@@ -255,6 +262,16 @@ def _compare_sets(rule: Resemblance, contents: pa.Array) -> Similar:
     return lambda one, others: is_linked[one, others]
 
 
+def _with_link_counts(summaries: DataFrame, opened: DataFrame, rule: Resemblance) -> DataFrame:
+    """Add `n_links`. Sets visit only smaller groups than their own, so two meet in one home."""
+    sets = summaries.where(F.col("n_shingles") > 0).groupBy("node")
+    copies = materialize(sets.agg(F.count("*").alias("weight")))
+    near = count_similar(opened.join(copies, "node"), partial(_compare_sets, rule))
+    n_links = (F.col("weight") - 1 + F.zeroifnull("n_similar")).alias("n_links")
+    counts = materialize(copies.join(near, "node", "left").select("node", n_links))
+    return summaries.join(counts, "node", "left").fillna({"n_links": 0})
+
+
 def _label(summaries: DataFrame, components: DataFrame) -> DataFrame:
     """Give every row its component's smallest id and size, and say whether it is the first."""
     own = F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.xxhash64(*DOCUMENT_KEY))

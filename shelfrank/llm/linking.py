@@ -13,14 +13,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import whole_runs
 from shelfrank.llm.columnar import runs_of
 from shelfrank.operators.components import smallest_connected
 from shelfrank.operators.groups import top_per_group
-from shelfrank.partitioning import task_count
+from shelfrank.partitioning import forget_partitioning, task_count
 from shelfrank.settings import Limit
 from shelfrank.sources.scratch import materialize
 
@@ -43,8 +43,7 @@ def connect_similar(items: DataFrame, comparer: Comparer) -> DataFrame:
     Two items are linked if they share a bucket and `comparer` finds them similar.
     """
     members = items.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    load = F.sum(1 + F.floor(F.col("size") / ITEM_SIZE)) / CELL_ITEMS.of(items.sparkSession)
-    n_slices = F.ceil(F.least(load, F.count("*") / (2 * ANCHORS))).alias("n_slices")
+    n_slices = _slices_needed(items.sparkSession)
     crowded = materialize(members.groupBy("bucket").agg(n_slices).where(F.col("n_slices") > 1))
     if crowded.isEmpty():
         return smallest_connected(_link(_in_cell(members), comparer).select("node", "root"))
@@ -59,6 +58,52 @@ def connect_similar(items: DataFrame, comparer: Comparer) -> DataFrame:
     return smallest_connected(links.select("node", "root"))
 
 
+def count_similar(items: DataFrame, comparer: Comparer) -> DataFrame:
+    """For every `node`, the total `weight` of the other items that it is linked to: `n_similar`.
+
+    `items` are those of `connect_similar`, each at home in the last of its `buckets`. A pair counts
+    in a bucket that is home to either. Every such pair is compared, in tiles of bounded size, so
+    the time grows with the square of a bucket. Only a sum per item leaves a tile.
+    """
+
+    def count_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_runs(batches, "cell"):
+            nodes, weights, at_home, asks = (
+                batch[name].to_numpy(zero_copy_only=False)
+                for name in ("node", "weight", "at_home", "asks")
+            )
+            totals = np.zeros(len(batch), np.int64)
+            for cell in runs_of(batch["cell"].to_numpy()):
+                similar, first = comparer(batch["content"][cell]), cell.start
+                asked = first + np.flatnonzero(~asks[cell])
+                for one in first + np.flatnonzero(asks[cell]):
+                    others = asked[(nodes[asked] != nodes[one]) & (at_home[asked] | at_home[one])]
+                    totals[one] = weights[others] @ similar(one - first, others - first)
+            yield pa.record_batch({"node": nodes[asks], "total": totals[asks]})
+
+    spark, members = items.sparkSession, items.withColumn("bucket", F.explode("buckets"))
+    sizes = forget_partitioning(members.groupBy("bucket").agg(_slices_needed(spark)))
+    own = _own_slice("n_slices")
+    across, down = F.xxhash64("bucket", own, "other"), F.xxhash64("bucket", "other", own)
+    tiles = (
+        members.join(sizes, "bucket")
+        .withColumn("at_home", F.col("bucket") == F.element_at("buckets", -1))
+        .withColumn("asks", F.explode(F.lit([True, False])))
+        .withColumn("other", _all_slices("n_slices"))
+        .withColumn("cell", F.when(F.col("asks"), across).otherwise(down))
+        .select("cell", "node", "weight", "at_home", "asks", "content")
+    )
+    in_order = tiles.repartition(task_count(spark), "cell").sortWithinPartitions("cell")
+    totals = in_order.mapInArrow(count_in_cells, "node long, total long")
+    return totals.groupBy("node").agg(F.sum("total").alias("n_similar"))
+
+
+def _slices_needed(spark: SparkSession) -> Column:
+    """The aggregate `n_slices` over the members of a bucket."""
+    load = F.sum(1 + F.floor(F.col("size") / ITEM_SIZE)) / CELL_ITEMS.of(spark)
+    return F.ceil(F.least(load, F.count("*") / (2 * ANCHORS))).alias("n_slices")
+
+
 def _settled(links: DataFrame, crowded: DataFrame) -> DataFrame:
     """In each crowded bucket, the root that most items have reached, and those items."""
     links = links.join(crowded, "bucket", "left_semi")

@@ -1,6 +1,7 @@
 """The classes of the join against the Jaccard similarity of every pair."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -31,7 +32,8 @@ def classes_of_all_pairs(rows, rule):
     links = [(a, b) for a, b in combinations(places, 2) if is_linked(sets[a], sets[b])]
     groups = components(places, links)
     names = [min({rows[other][0] for other in groups[no]} - {None}, default=None) for no in places]
-    return [(rows[no][0], len(sets[no]), names[no], len(groups[no])) for no in places]
+    n_links = Counter(end for link in links for end in link)
+    return [(rows[no][0], len(sets[no]), names[no], len(groups[no]), n_links[no]) for no in places]
 
 
 def tangled_texts():
@@ -49,10 +51,10 @@ def tangled_texts():
     "rule, cell_items",
     [(Resemblance(3, 0.9), 10), (Resemblance(), CELL_ITEMS.default), (Resemblance(2, 0.5), 10)],
 )
-def test_classes_equal_those_of_all_pairs(spark, rule, cell_items):
+def test_classes_and_link_counts_equal_those_of_all_pairs(spark, rule, cell_items):
     rows = tangled_texts() + odd_documents()
     with session_settings(spark, {CELL_ITEMS: cell_items}):
-        found = similarity_classes(documents(spark, rows), rule)
+        found = similarity_classes(documents(spark, rows), rule, count_links=True)
     assert_rows(found, classes_of_all_pairs(rows, rule))
 
 
@@ -66,6 +68,7 @@ def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert similarity_classes(documents(spark, []), count_links=True).collect() == []
 
 
 def test_the_sample_corpus_gets_the_classes_of_the_statement(spark):
