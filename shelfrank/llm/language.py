@@ -3,6 +3,9 @@
 Each language has its own probability for every piece. The probability of a word is the sum over all
 ways to cut it into pieces, so no single tokenization favours a language. The probabilities are
 learnt by expectation-maximisation; the vocabulary itself is never changed.
+
+One further model, in which all pieces are equally likely, stands for every language that was not
+learnt. Without it, a page in a foreign script would pass as English for a single English word.
 """
 
 from collections.abc import Collection, Iterator
@@ -43,7 +46,7 @@ SPLIT_AT_NON_LETTERS = folding_table(bytes(byte for byte in range(128) if not ch
 WORD_BYTES = 240
 # Bytes of words in one lattice, which takes about a hundred times as much memory.
 LATTICE_BYTES = 1 << 18
-# The share of probability spread evenly over all pieces, so that one never seen is merely unlikely.
+# The least share of probability spread over all pieces, so that one never seen is merely unlikely.
 SMOOTHING = 0.01
 # Bounds the broadcast model, which takes four bytes per language and piece.
 MAX_LANGUAGES = 500
@@ -83,10 +86,12 @@ def fit_languages(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole `text`, and its posterior `score`.
 
-    All languages are equally likely beforehand, and a tie goes to the first by name. A text that is
-    null or has no letter is `und` with score 0, as is every text if no language was learnt. Every
-    row stays, repeated or not, with all its columns, null or not; only namesakes of the two new
-    columns are replaced. Nothing is shuffled.
+    Beforehand, each learnt language is as likely as that the text is in none of them. A text that
+    fits none thus gets the nearest, with a score close to 0. A tie goes to the first by name.
+
+    A text that is null or has no letter is `und` with score 0, as is every text if no language was
+    learnt. Every row stays, repeated or not, with all its columns, null or not; only namesakes of
+    the two new columns are replaced. Nothing is shuffled.
     """
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -118,6 +123,8 @@ class TextScorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        unlearnt = _log_shares(np.ones((model.trie.n_pieces, 1)))
+        self.log_probabilities = np.hstack([model.log_probabilities, unlearnt])
         # Every word takes a number per language, so more languages mean fewer words at a time.
         self.chunk_bytes = (16 << 20) // max(4, len(model.languages))
         self.memo = WordMemo(capacity=2 * self.chunk_bytes)
@@ -127,26 +134,27 @@ class TextScorer:
         pieces = slices_by_size(byte_lengths(texts), self.chunk_bytes)
         totals = np.concatenate([self.log_likelihoods(texts[rows]) for rows in pieces])
         release_memory()
-        best = pa.array(self.model.languages).take(totals.argmax(axis=1))
-        posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+        best = pa.array(self.model.languages).take(totals[:, :-1].argmax(axis=1))
+        odds = np.exp(totals - totals.max(axis=1, keepdims=True))
+        posterior = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         has_letter = pc.match_substring_regex(texts, HAS_LETTER)
         language = pc.if_else(has_letter, best, UNDETERMINED)
         score = pc.if_else(has_letter, posterior, 0.0)
         return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language."""
+        """A row per text, a column per learnt language, and a last column for all others."""
         words, offsets = split_words(texts)
         per_word = self.memo.lookup(words, self._score_words).flatten().to_numpy()
-        by_language = per_word.reshape(-1, len(self.model.languages)).T
+        by_language = per_word.reshape(-1, self.log_probabilities.shape[1]).T
         text_no = row_numbers(offsets)
         return np.column_stack([np.bincount(text_no, each, len(texts)) for each in by_language])
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        scores = np.empty((len(words), len(self.model.languages)), np.float32)
+        scores = np.empty((len(words), self.log_probabilities.shape[1]), np.float32)
         for rows in slices_by_size(byte_lengths(words), LATTICE_BYTES):
             lattice = Lattice(words[rows], self.model.trie)
-            scores[rows] = lattice.log_likelihoods(self.model.log_probabilities)
+            scores[rows] = lattice.log_likelihoods(self.log_probabilities)
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
 
 
@@ -212,5 +220,8 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def _log_shares(counts: np.ndarray) -> np.ndarray:
-    shares = (1 - SMOOTHING) * counts / counts.sum(axis=0) + SMOOTHING / len(counts)
+    """The less a language's pieces repeat, the more it keeps for unseen ones (Witten and Bell)."""
+    n_seen, n_distinct = counts.sum(axis=0), np.minimum(counts, 1).sum(axis=0)
+    reserved = np.maximum(SMOOTHING, n_distinct / (n_seen + n_distinct))
+    shares = (1 - reserved) * counts / n_seen + reserved / len(counts)
     return np.log(shares).astype(np.float32)

@@ -60,7 +60,9 @@ def test_odd_documents_are_judged_by_their_whole_text(spark, model):
     predicted = {row.doc_id: row.lang_pred for row in found}
     assert (predicted[1], predicted[2]) == ("en", "de")
     assert {no for no, lang in predicted.items() if lang == "und"} == {9_000, 9_001, 9_002, 2**62}
-    assert all(row.score == 0 if row.lang_pred == "und" else 0.5 <= row.score <= 1 for row in found)
+    assert all(row.score == 0 if row.lang_pred == "und" else 0 <= row.score <= 1 for row in found)
+    scores = {row.doc_id: row.score for row in found}
+    assert [scores[no] for no in (1, 2, 9_003, -9_005)] == pytest.approx([1, 1, 0, 0], abs=1e-6)
 
 
 def test_only_clear_and_wanted_languages_are_kept(spark, model):
@@ -69,6 +71,17 @@ def test_only_clear_and_wanted_languages_are_kept(spark, model):
     assert [row.doc_id for row in keep_languages(given, model, ["de"]).collect()] == [2]
 
 
+def test_a_few_known_words_do_not_pass_off_an_unlearnt_language(spark, model):
+    foreign = ["Дети гуляли по саду с мамой и собакой. ", "孩子们和妈妈带着狗在花园里散步。"]
+    rows = [(no, text * 5 + "the garden", None) for no, text in enumerate(foreign)]
+    rows += [(no + 10, ENGLISH * 5 + text, None) for no, text in enumerate(foreign)]
+    found = {row.doc_id: row for row in identify_languages(documents(spark, rows), model).collect()}
+    assert {row.lang_pred for row in found.values()} == {"en"}
+    assert [found[no].score for no in (0, 1, 10, 11)] == pytest.approx([0, 0, 1, 1], abs=1e-6)
+    kept = keep_languages(documents(spark, rows), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [10, 11]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit(spark, [(1, ENGLISH, "b"), (2, ENGLISH, "a")], iterations=1)
     (row,) = identify_languages(documents(spark, TAUGHT[:1]), twins).collect()

@@ -20,6 +20,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     rows = [(no, f"{prose(no, 40)}\n{footer}", "en", source) for no, source in enumerate(sources)]
     rows += [(100, story, "en", "web"), (101, story, "en", "web")]
     rows += [(102, story.replace(" ", "\n", 150), "en", "web"), *odd_documents()]
+    rows += [(None, prose("unnumbered", 40), None, "web")]
 
     docs, kept = table(spark, COLUMNS, rows), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -29,6 +30,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     ids = {name: {row.doc_id for row in kept[name]} for name in kept}
 
     assert {row[0] for row in rows} - ids["language_id"] == {9_000, 9_001, 9_002, 2**62}
+    # Of the two rows without an id, the other is in no language that the corpus teaches.
+    assert [row.text for row in kept["language_id"] if row.doc_id is None] == [rows[-1][1]]
     assert ids["language_id"] - ids["line_dedup"] == {101}
     assert [row.doc_id for row in kept["line_dedup"] if footer in row.text] == [0]
     assert all(row.n_chars == len(row.text) for row in kept["line_dedup"])
