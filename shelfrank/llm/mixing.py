@@ -82,8 +82,9 @@ def mix_sources(
     run = F.sequence("first", F.least(last, F.col("first") + COPIES_PER_RUN - 1))
     copies = runs.withColumn("copy", F.explode(run))
 
-    place = F.xxhash64("identity", "copy")
-    shuffled = copies.repartition(place).sortWithinPartitions(place)
+    placed = copies.withColumn("place", F.xxhash64("identity", "copy"))
+    # Repeated rows share their places. Unlike a repartition, a rebalance lets Spark split those.
+    shuffled = placed.hint("rebalance", "place").sortWithinPartitions("place")
     return shuffled.select(restored(documents, {copy_column: F.col("copy")}))
 
 

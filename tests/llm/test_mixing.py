@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm.mixing import mix_sources, source_rates
+from shelfrank.sources.scratch import materialize
 from tests.llm.corpora import documents, odd_documents
 from tests.support import assert_rows, session_settings
 
@@ -49,6 +50,16 @@ def test_a_high_rate_numbers_all_its_copies(spark):
     assert sorted(copies) == list(range(len(copies))) and 1_800 < len(copies) < 2_200
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_tasks(spark):
+    same = ["7L AS doc_id", "'text' AS text", "'web' AS source", "id AS row_no"]
+    given = materialize(spark.range(30_000, numPartitions=6).selectExpr(*same))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        mixed = mix_sources(given, source_rates(given, epochs=5))
+        rows = mixed.select(F.spark_partition_id().alias("task"), "copy", "row_no").collect()
+    per_task = Counter(row.task for row in rows if row.copy == 0)
+    assert per_task.total() == 30_000 and max(per_task.values()) <= 10_000
+
+
 def test_odd_documents_are_copied_unchanged(spark):
     given = documents(spark, odd_documents())
     rates = source_rates(given, {"web": 6, None: 2, "books": 1}, epochs=12)
