@@ -27,9 +27,6 @@ ONE_IN_EACH_COUNTER = 0x0001000100010001
 # On average, this many of the votes on a byte have a weight that does not round to zero.
 VOTES_PER_BYTE = 4
 
-# Up to this many edits are found faster along diagonals than by filling the whole table.
-FEW_EDITS = 6
-
 
 def simhashes(words: np.ndarray, offsets: np.ndarray, n_bytes: int) -> np.ndarray:
     """For each row of word hashes, `n_bytes` of majority votes by its distinct words.
@@ -102,22 +99,31 @@ def within_edits(one: Sequence[Hashable], other: Sequence[Hashable], limit: int)
         return True
     if sum(map(set(shorter).__contains__, longer)) < n_unedited:
         return False
-    return _ends_meet(one, other, min(limit, FEW_EDITS)) or edit_distance(one, other) <= limit
-
-
-def _ends_meet(one: Sequence, other: Sequence, limit: int) -> bool:
-    """Follow each diagonal as far as 0, 1, ... `limit` edits lead (Ukkonen, 1985)."""
-    reached = [-1]
-    for edits in range(limit + 1):
-        last, reached = [-1, -1, *reached, -1, -1], []
-        for shift, left, own, right in zip(range(-edits, edits + 1), last, last[1:], last[2:]):
-            at, end = max(left, own + 1, right + 1), min(len(one), len(other) - shift)
-            while at < end and one[at] == other[at + shift]:
-                at += 1
-            if at >= end and shift == len(other) - len(one):
-                return True
-            reached.append(at)
-    return False
+    return greedy_edits(one, other) <= limit or edit_distance(one, other) <= limit
+
+
+def greedy_edits(one: Sequence[Hashable], other: Sequence[Hashable]) -> int:
+    """An upper bound on the edit distance, in linear time, and mostly tight for near copies.
+
+    After a difference, both sequences are read on until one shows an item that the other has just
+    passed. The alignment resumes there.
+    """
+    edits = at = to = 0
+    passed_in_one: dict[Hashable, int] = {}
+    passed_in_other: dict[Hashable, int] = {}
+    while at < len(one) and to < len(other):
+        if one[at] == other[to]:
+            if passed_in_one:
+                passed_in_one, passed_in_other = {}, {}
+            at, to = at + 1, to + 1
+        elif one[at] in passed_in_other:
+            to = passed_in_other[one[at]]
+        elif other[to] in passed_in_one:
+            at = passed_in_one[other[to]]
+        else:
+            passed_in_one[one[at]], passed_in_other[other[to]] = at, to
+            edits, at, to = edits + 1, at + 1, to + 1
+    return edits + max(len(one) - at, len(other) - to)
 
 
 def edit_distance(

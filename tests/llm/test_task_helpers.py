@@ -15,7 +15,13 @@ from shelfrank.llm.cross_polytope import CrossPolytopeHash
 from shelfrank.llm.lattice import Lattice, PieceTrie
 from shelfrank.llm.linking import first_connected
 from shelfrank.llm.mixing import poisson_quantiles
-from shelfrank.llm.simhash import edit_distance, simhashes, weighted_simhashes, within_edits
+from shelfrank.llm.simhash import (
+    edit_distance,
+    greedy_edits,
+    simhashes,
+    weighted_simhashes,
+    within_edits,
+)
 from shelfrank.llm.tokenizing import TextEncoder, vocabulary_file
 from tests.llm.corpora import components
 
@@ -84,6 +90,12 @@ def test_the_shortcuts_agree_with_the_edit_distance_at_every_limit(start, shared
     assert [limit for limit in limits if within_edits(one, other, limit)] == [*limits[distance:]]
 
 
+def test_the_greedy_alignment_resumes_after_scattered_edits():
+    one = list(range(100))
+    other = [*one[:10], *one[13:40], -1, -2, *one[40:70], -3, *one[71:], -4]
+    assert greedy_edits(one, other) == greedy_edits(other, one) == edit_distance(one, other) == 7
+
+
 @pytest.mark.parametrize("size", [40, 1_000])
 def test_simhash_distance_follows_the_angle_between_word_sets(size):
     words = np.random.default_rng(size).integers(0, 2**64, 2 * size, np.uint64)
