@@ -48,7 +48,7 @@ def connect_similar(items: DataFrame, comparer: Comparer) -> DataFrame:
     if crowded.isEmpty():
         return smallest_connected(_link(_in_cell(members), comparer).select("node", "root"))
 
-    sliced = members.join(crowded, "bucket")
+    sliced = materialize(members.join(crowded, "bucket"))
     anchors = top_per_group(sliced, ["bucket"], ["oddness", "node"], ANCHORS)
     cells = _in_cell(members.join(crowded, "bucket", "left"), _own_slice("n_slices"))
     links = materialize(_link(cells.union(_in_cell(anchors, _all_slices("n_slices"))), comparer))
