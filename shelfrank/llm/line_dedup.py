@@ -15,14 +15,16 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import whole_runs
 from shelfrank.llm.columnar import (
     SPLIT_AT_PUNCTUATION,
+    SPREAD,
     binary_column,
     byte_lengths,
+    bytes_of,
     chunks,
     reuse_array_memory,
     scramble,
@@ -42,14 +44,20 @@ from shelfrank.llm.frames import (
 from shelfrank.llm.linking import CELL_ITEMS, Similar, connect_similar
 from shelfrank.llm.simhash import simhashes, weighted_simhashes, within_edits
 from shelfrank.partitioning import forget_partitioning, task_count
+from shelfrank.settings import Limit
 from shelfrank.sources.scratch import materialize
 
 # A second SimHash of this many bytes, with an equal vote per word, exposes chance agreements.
 CHECK_BYTES = 8
 # How often a bucket of exactly the cell limit is expected in the probe for crowded buckets.
 PROBE_HITS = 8
+# Crowded buckets are marked in a bitmap of this many bits, 8 MB, however many there are.
+CROWD_BITS = 1 << 26
 # A line's votes and counters take as much memory as this many bytes of its text do.
 LINE_OVERHEAD = 256
+# Bucket entries that a task sorts at once, and the form in which they are shuffled.
+SHARD_ENTRIES = Limit("spark.shelfrank.maxShardEntries", 500_000)
+ENTRY = np.dtype([("bucket", "<u8"), ("node", "<i8"), ("check", "<u8")])
 
 OCCURRENCES = "doc_no long, text_hash long, line_no int, node long, blocks binary, check long"
 CANDIDATES = "node long, buckets array<long>, oddness long, size long, content binary"
@@ -177,54 +185,102 @@ def _hash_lines(
 def _candidate_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Per `node` that may have a close SimHash beside it, the `buckets` in which it may.
 
-    A bucket is one value of one block. A thin probe finds the crowded ones, whose lines all go on
-    to verification without meeting in one task here. The result is the same on either route.
+    A bucket is one value of one block. The lines of a crowded one all go on to verification without
+    meeting in one task here. The result is the same on either route.
     """
-    spark, width = lines.sparkSession, matching.block_bytes
-    blocks = [F.substring("blocks", 1 + no * width, width) for no in range(matching.n_blocks)]
-    buckets = F.array(*(F.xxhash64(F.lit(no), block) for no, block in enumerate(blocks)))
-    columns = [F.explode(buckets).alias("bucket"), "node", "check"]
-
-    probe = lines.sample(fraction=min(1.0, PROBE_HITS / CELL_ITEMS.of(spark)), seed=0)
-    hits = probe.select(columns).groupBy("bucket").count()
-    crowded = materialize(hits.where(F.col("count") >= PROBE_HITS).select("bucket"))
-
-    entries = lines.select(columns)
-    partnered = (
-        entries.join(crowded, "bucket", "left_anti")
-        .repartition(task_count(spark), "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_keep_partnered, matching), "bucket long, node long")
-    )
-    found = partnered.union(entries.join(crowded, "bucket", "left_semi").drop("check"))
+    spark, hashes = lines.sparkSession, lines.select("node", "blocks", "check")
+    crowds = spark.sparkContext.broadcast(_mark_crowds(hashes, matching))
+    n_tasks, n_entries = task_count(spark), lines.count() * matching.n_blocks
+    n_shards = n_tasks * (1 + n_entries // (n_tasks * SHARD_ENTRIES.of(spark)))
+
+    def sift(shard: pa.Table) -> pa.Table:
+        entries = bytes_of(shard["entries"].combine_chunks())[0].view(ENTRY)
+        in_crowd = _is_marked(crowds.value, entries["bucket"])
+        partnered = _keep_partnered(matching, entries.compress(~in_crowd))
+        kept = np.concatenate([partnered, entries.compress(in_crowd)])
+        return pa.table({name: kept[name].astype(np.int64) for name in ("bucket", "node")})
+
+    pack = partial(_pack_entries, matching, crowds, n_shards)
+    shards = hashes.mapInArrow(pack, "shard int, entries binary").repartitionById(n_tasks, "shard")
+    found = shards.groupBy("shard").applyInArrow(sift, "bucket long, node long")
     return found.repartition("node").groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
 
 
-def _keep_partnered(
-    matching: LineMatching, batches: Iterator[pa.RecordBatch]
+def _entries(matching: LineMatching, lines: pa.RecordBatch) -> np.ndarray:
+    """An `ENTRY` for each line and block."""
+    blocks = bytes_of(lines["blocks"])[0].reshape(len(lines), matching.n_blocks, -1)
+    buckets = np.arange(matching.n_blocks, dtype=np.uint64) * SPREAD
+    for byte in np.moveaxis(blocks, -1, 0):
+        buckets = scramble(buckets + byte)
+    entries = np.empty(buckets.shape, ENTRY)
+    entries["bucket"] = buckets
+    for name in ("node", "check"):
+        entries[name] = lines[name].to_numpy()[:, None]
+    return entries.ravel()
+
+
+def _mark_crowds(lines: DataFrame, matching: LineMatching) -> np.ndarray:
+    """A bitmap of the buckets that a thin probe finds crowded. A few others share their bits."""
+
+    def list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "blocks"):
+            yield pa.record_batch({"bucket": _entries(matching, chunk)["bucket"].astype(np.int64)})
+
+    probe = lines.sample(fraction=min(1.0, PROBE_HITS / CELL_ITEMS.of(lines.sparkSession)), seed=0)
+    hits = probe.mapInArrow(list_buckets, "bucket long").groupBy("bucket").count()
+    crowded = hits.where(F.col("count") >= PROBE_HITS)
+    word_no = F.shiftright(F.pmod("bucket", CROWD_BITS), 6)
+    words = crowded.groupBy(word_no).agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63)))"))
+    places, values = (column.to_numpy() for column in words.toArrow().columns)
+    bitmap = np.zeros(CROWD_BITS // 64, np.int64)
+    bitmap[places] = values
+    return bitmap.view(np.uint64)
+
+
+def _is_marked(bitmap: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    return (bitmap[buckets % CROWD_BITS >> 6] >> (buckets & 63) & 1).astype(bool)
+
+
+def _pack_entries(
+    matching: LineMatching, crowds: Broadcast, n_shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Deal entries to shards by their bucket, or by their line where the bucket is crowded.
+
+    They are so small that a row for each would cost Spark far more than one per shard does.
+    """
+    for lines in chunks(batches, "blocks"):
+        entries = _entries(matching, lines)
+        in_crowd = _is_marked(crowds.value, entries["bucket"])
+        keys = np.where(in_crowd, entries["node"].view(np.uint64), entries["bucket"])
+        shards = (keys % n_shards).astype(np.min_scalar_type(n_shards))
+        order = np.argsort(shards, kind="stable")
+        firsts = starts_of_runs(shards[order])
+        packed = binary_column(entries.take(order), np.append(firsts, len(order)))
+        yield pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), "entries": packed})
+
+
+def _keep_partnered(matching: LineMatching, entries: np.ndarray) -> np.ndarray:
     """Each line walks round its bucket until it meets close check bits, or has met all others.
 
     What is left of a bucket is named after its lines. Near copies meet in several blocks, and are
     thus verified only once.
     """
-    for batch in whole_runs(batches, "bucket"):
-        checks = batch["check"].to_numpy().view(np.uint64)
-        firsts = starts_of_runs(batch["bucket"].to_numpy())
-        following = np.arange(1, len(batch) + 1)
-        following[np.append(firsts[1:], len(batch)) - 1] = firsts
-        has_partner = np.zeros(len(batch), bool)
-        walker, met = np.arange(len(batch)), following
-        while (goes_on := (walker != met) & ~has_partner[walker]).any():
-            walker, met = walker[goes_on], met[goes_on]
-            distance = np.bitwise_count(checks[walker] ^ checks[met])
-            has_partner[walker] = distance <= matching.max_check_distance
-            met = following[met]
-        buckets, nodes = (batch[name].to_numpy()[has_partner] for name in ("bucket", "node"))
-        firsts = starts_of_runs(buckets)
-        names = np.add.reduceat(scramble(nodes.view(np.uint64)), firsts).view(np.int64)
-        sizes = np.diff(firsts, append=len(nodes))
-        yield pa.record_batch({"bucket": np.repeat(names, sizes), "node": nodes})
+    entries = entries.take(np.argsort(entries["bucket"]))
+    checks, firsts = entries["check"], starts_of_runs(entries["bucket"])
+    following = np.arange(1, len(entries) + 1)
+    following[np.append(firsts, len(entries))[1:] - 1] = firsts
+    has_partner = np.zeros(len(entries), bool)
+    walker, met = np.arange(len(entries)), following
+    while (goes_on := (walker != met) & ~has_partner[walker]).any():
+        walker, met = walker[goes_on], met[goes_on]
+        distance = np.bitwise_count(checks[walker] ^ checks[met])
+        has_partner[walker] = distance <= matching.max_check_distance
+        met = following[met]
+    kept = entries.compress(has_partner)
+    firsts = starts_of_runs(kept["bucket"])
+    names = np.add.reduceat(scramble(kept["node"].view(np.uint64)), firsts)
+    kept["bucket"] = np.repeat(names, np.diff(firsts, append=len(kept)))
+    return kept
 
 
 def _with_words(candidates: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from shelfrank.llm.line_dedup import LineMatching, dedup_lines
+from shelfrank.llm.line_dedup import SHARD_ENTRIES, LineMatching, dedup_lines
 from shelfrank.llm.linking import CELL_ITEMS
 from shelfrank.llm.simhash import edit_distance
 from tests.llm.corpora import components, documents, odd_documents, prose, with_edits
@@ -64,6 +64,13 @@ def test_ample_blocks_find_the_groups_of_all_similar_pairs(spark, cell_items):
         assert texts_left(spark, list(enumerate(lines)), ample) == expected
 
 
+def test_the_result_does_not_depend_on_shards_or_broadcasts(spark):
+    rows = [(no, with_edits(prose(no % 100, 40), no, no % 7)) for no in range(400)]
+    expected = texts_left(spark, rows)
+    with session_settings(spark, {SHARD_ENTRIES: 15, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert texts_left(spark, rows) == expected and "" in expected.values()
+
+
 def test_a_text_of_very_many_lines_takes_linear_time_under_a_filter(spark):
     lines = [f"line{no}" for no in range(40_000)]
     result = dedup_lines(documents(spark, [(1, "\n".join(lines * 2))])).where("text LIKE '%9'")
