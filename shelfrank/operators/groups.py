@@ -13,7 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.partitioning import forget_partitioning, task_count
+from shelfrank.functions.measures import total
+from shelfrank.partitioning import forget_partitioning, spread, tasks_for
 from shelfrank.settings import BROADCAST_KEYS, GROUP_ROWS
 from shelfrank.sources.scratch import materialize
 
@@ -95,15 +96,20 @@ def per_key(
 
     Ordinary keys are shuffled once, after which no window or aggregate that includes `key` needs
     another shuffle. `probed` may be a table with the same keys that is cheaper to read. A
-    step that `is_costly` per row gets all tasks, where Spark would go by the size of its input.
+    step that `is_costly` per row gets all tasks, however small its input. A large input gets tasks
+    in proportion to its rows.
     """
-    hot = hot_groups(rows if probed is None else probed, key)
-    partitioning = [task_count(rows.sparkSession), key] if is_costly else [key]
+    hot, n_rows = _probe(rows if probed is None else probed, key)
+    n_tasks = tasks_for(rows.sparkSession, n_rows) if is_costly else None
+
+    def in_whole_groups(part: DataFrame) -> DataFrame:
+        shuffled = part.repartition(n_tasks, key) if n_tasks else spread(part, key, n_rows)
+        return step(shuffled, OrdinaryGroups(key))
+
     if hot is None:
-        return step(rows.repartition(*partitioning), OrdinaryGroups(key))
+        return in_whole_groups(rows)
     of_ordinary, of_hot = (part.select(rows.columns) for part in hot.split(rows))
-    ordinary = step(of_ordinary.repartition(*partitioning), OrdinaryGroups(key))
-    return ordinary.unionByName(step(of_hot, hot))
+    return in_whole_groups(of_ordinary).unionByName(step(of_hot, hot))
 
 
 def hot_groups(rows: DataFrame, key: str, limit: int | None = None) -> HotGroups | None:
@@ -112,14 +118,20 @@ def hot_groups(rows: DataFrame, key: str, limit: int | None = None) -> HotGroups
     The sizes are estimates from a thin probe of one column. They only choose each key's route;
     every row is processed, with the same result, on either.
     """
+    return _probe(rows, key, limit)[0]
+
+
+def _probe(rows: DataFrame, key: str, limit: int | None = None) -> tuple[HotGroups | None, float]:
+    """`hot_groups`, and about how many rows all keys have together."""
     limit = limit or GROUP_ROWS.of(rows.sparkSession)
     share = min(1.0, PROBE_HITS / limit)
     probe = rows.select(key).dropna().sample(fraction=share, seed=0)
-    crowded = probe.groupBy(key).count().where(F.col("count") > limit * share / 2).select(key)
-    if crowded.isEmpty():
-        return None
-    keys = materialize(crowded)
-    return HotGroups(key, keys, keys.count())
+    sizes, is_crowded = probe.groupBy(key).count(), F.col("count") > limit * share / 2
+    n_crowded, n_probed = sizes.agg(F.count_if(is_crowded), total("count")).first()
+    if not n_crowded:
+        return None, n_probed / share
+    keys = materialize(sizes.where(is_crowded).select(key))
+    return HotGroups(key, keys, keys.count()), n_probed / share
 
 
 def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:

@@ -1,12 +1,33 @@
-"""Two small ways of steering how Spark divides work into tasks."""
+"""Small ways of steering how Spark divides work into tasks."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.settings import TASK_ROWS
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where the work per row, not the number of bytes, sets the pace."""
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_width)
+    return max(_cores_and_shuffle_width(spark))
+
+
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """`task_count`, or as many tasks per core as it takes to hold each to `TASK_ROWS` rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(task_count(spark), cores * math.ceil(n_rows / (cores * TASK_ROWS.of(spark))))
+
+
+def spread(rows: DataFrame, key: str, n_rows: float) -> DataFrame:
+    """Shuffle about `n_rows` rows by `key`, into tasks whose size does not grow with the table.
+
+    Spark never exceeds the session's shuffle width, and merges tasks by their compressed bytes,
+    which say little about the memory that grouping takes. That is left to it for small tables only.
+    """
+    spark = rows.sparkSession
+    if n_rows <= min(_cores_and_shuffle_width(spark)) * TASK_ROWS.of(spark):
+        return rows.repartition(key)
+    return rows.repartition(tasks_for(spark, n_rows), key)
 
 
 def forget_partitioning(rows: DataFrame) -> DataFrame:
@@ -16,3 +37,8 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     shuffle, and if no later step counts on the join's partitioning.
     """
     return rows.coalesce(task_count(rows.sparkSession))
+
+
+def _cores_and_shuffle_width(spark: SparkSession) -> tuple[int, int]:
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.sparkContext.defaultParallelism, shuffle_width

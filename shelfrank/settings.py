@@ -54,6 +54,8 @@ class Limit:
 
 # Rows of one key that may meet in one task.
 GROUP_ROWS = Limit("spark.shelfrank.maxGroupRows", 100_000)
+# Rows that one task should sort or group. More rows get more tasks.
+TASK_ROWS = Limit("spark.shelfrank.maxTaskRows", 500_000)
 # Hot keys that may be broadcast. With more of them, Spark splits the joins that route their rows.
 BROADCAST_KEYS = Limit("spark.shelfrank.maxBroadcastKeys", 100_000)
 # Rows in one bucket of a stored table, all of which are read when a key in it is looked up.

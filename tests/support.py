@@ -5,7 +5,8 @@ import io
 import math
 import os
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -129,6 +130,22 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's own record of each stage that an action ran, in the order of their ids."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    stages = map(inner.statusStore().lastStageAttempt, numbers)
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: dict[Limit | str, object]) -> Iterator[None]:
     """Override size limits or Spark settings for the length of a block."""
