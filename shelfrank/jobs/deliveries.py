@@ -34,7 +34,8 @@ def merge_reviews(
     """
     with store.transaction():
         revision = write_reviews(store, reviews, followers)
-    return merging.outcomes(revision.before, revision.after, PAIR, REVIEWS.names)
+    compared = [name for name in REVIEWS.names if name not in PAIR]
+    return merging.outcomes(revision.before, revision.after, PAIR, compared)
 
 
 def write_reviews(store: Store, reviews: DataFrame, followers: Sequence[Follower]) -> Revision:
@@ -43,8 +44,8 @@ def write_reviews(store: Store, reviews: DataFrame, followers: Sequence[Follower
     if not store.is_empty:
         before = materialize(before)
     n_rows = before.select(CUSTOMER).union(reviews.select(CUSTOMER)).count()
-    after = store.write(INTERACTIONS, merging.merge_interactions(before, reviews), n_rows)
-    revision = Revision(before, after)
+    merge = partial(merging.merge_interactions, before, reviews)
+    revision = Revision(before, store.write_shuffled(INTERACTIONS, merge, n_rows))
     run_together(store.spark, *(partial(follow, store, revision) for follow in followers))
     return revision
 

@@ -91,16 +91,18 @@ def per_key(
     step: Callable[[DataFrame, Groups], DataFrame],
     probed: DataFrame | None = None,
     is_costly: bool = False,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Apply `step`, which treats every non-null `key` on its own, to all rows.
 
     Ordinary keys are shuffled once, after which no window or aggregate that includes `key` needs
     another shuffle. `probed` may be a table with the same keys that is cheaper to read. A
     step that `is_costly` per row gets all tasks, however small its input. A large input gets tasks
-    in proportion to its rows.
+    in proportion to its rows, unless the caller needs exactly `n_tasks`.
     """
     hot, n_rows = _probe(rows if probed is None else probed, key)
-    n_tasks = tasks_for(rows.sparkSession, n_rows) if is_costly else None
+    if is_costly:
+        n_tasks = n_tasks or tasks_for(rows.sparkSession, n_rows)
 
     def in_whole_groups(part: DataFrame) -> DataFrame:
         shuffled = part.repartition(n_tasks, key) if n_tasks else spread(part, key, n_rows)

@@ -69,13 +69,13 @@ def add_customer_features(interactions: DataFrame, customers: Groups) -> DataFra
     )
 
 
-def build_interactions(reviews: DataFrame) -> DataFrame:
-    """The latest reviews with their customer features."""
+def build_interactions(reviews: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """The latest reviews with their customer features. `n_tasks` is as in `per_key`."""
 
     def step(rows: DataFrame, customers: Groups) -> DataFrame:
         return add_customer_features(latest_reviews(rows), customers)
 
-    return per_key(reviews, CUSTOMER, step)
+    return per_key(reviews, CUSTOMER, step, n_tasks=n_tasks)
 
 
 def customer_profiles(interactions: DataFrame) -> DataFrame:

@@ -19,14 +19,16 @@ class Revision:
     after: DataFrame
 
 
-def merge_interactions(interactions: DataFrame, delivered: DataFrame) -> DataFrame:
+def merge_interactions(
+    interactions: DataFrame, delivered: DataFrame, n_tasks: int | None = None
+) -> DataFrame:
     """The interactions of some customers after a delivery of clean reviews from them.
 
     The newest review of a pair wins whenever it arrives, so merging is repeatable and the order
     of deliveries does not matter.
     """
     reviews = union_all(rows.select(REVIEWS.names) for rows in (interactions, delivered))
-    return build_interactions(reviews)
+    return build_interactions(reviews, n_tasks)
 
 
 def outcomes(before: DataFrame, after: DataFrame, key: list[str], compared: list[str]) -> DataFrame:

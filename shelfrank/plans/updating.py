@@ -11,6 +11,7 @@ from shelfrank.operators.cleaning import clean_reviews, type_products
 from shelfrank.operators.indexing import both_sides
 from shelfrank.plans.sql_parts import RECOMMENDED, exact_mean, interactions_of, statement
 from shelfrank.schemas import PAIR, PRODUCT
+from shelfrank.sieve import sift
 from shelfrank.sources.scratch import materialize, scratch_folder
 from shelfrank.sources.store import Store
 from shelfrank.sources.tables import read_table
@@ -41,7 +42,9 @@ def _merge_delivery(
 def merge_new_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """The stored interactions after the delivery, each with what the merge did to it."""
     store, changed = _merge_delivery(spark, tables)
-    merged = store.read(deliveries.INTERACTIONS).join(materialize(changed), PAIR, "left")
+    changed = materialize(changed)
+    likely, others = sift(store.read(deliveries.INTERACTIONS), PAIR, changed)
+    merged = likely.join(changed, PAIR, "left").unionByName(others, allowMissingColumns=True)
     return merged.fillna("unchanged", "outcome")
 
 

@@ -60,6 +60,8 @@ TASK_ROWS = Limit("spark.shelfrank.maxTaskRows", 500_000)
 BROADCAST_KEYS = Limit("spark.shelfrank.maxBroadcastKeys", 100_000)
 # Rows in one bucket of a stored table, all of which are read when a key in it is looked up.
 BUCKET_ROWS = Limit("spark.shelfrank.maxBucketRows", 1_000_000)
+# 64-bit words in the broadcast sieve of a join. A fuller sieve lets more rows into the shuffle.
+SIEVE_WORDS = Limit("spark.shelfrank.maxSieveWords", 500_000)
 # Vectors that may be broadcast or held by one task: 13 MB at rank 32.
 BLOCK_VECTORS = Limit("spark.shelfrank.maxBlockVectors", 50_000)
 # Products of one customer that are counted against each other in one piece.

@@ -12,7 +12,7 @@ keys, so what a batch reads follows the size of the batch and not that of the ta
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -21,15 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.partitioning import forget_partitioning
+from shelfrank.partitioning import forget_partitioning, tasks_for
 from shelfrank.settings import BUCKET_ROWS
+from shelfrank.sieve import sift
 from shelfrank.sources.folders import child_names, exists, publish_text, read_text, size_of
 from shelfrank.sources.scratch import materialize
 
 # A table with more folders than this has its newer ones folded together.
 MAX_PARTS = 12
-# The name of a folder that is divided into buckets ends in this and their number.
-BUCKETED = "-buckets-"
+# The name of a folder that is divided into buckets ends in its layout and their number.
+BUCKETED, AS_SHUFFLED = "-buckets-", "-shuffled-"
+# The second layout has the hash by which Spark itself deals keys out to tasks.
+HASH_OF = {BUCKETED: F.xxhash64, AS_SHUFFLED: F.hash}
 
 
 @dataclass(frozen=True)
@@ -49,10 +52,10 @@ class Table:
     def upserts(self) -> bool:
         return bool(self.key) and not self.append
 
-    def bucket(self, n_buckets: int) -> Column:
+    def bucket(self, n_buckets: int, layout: str = BUCKETED) -> Column:
         """The column `bucket`: where among `n_buckets` the rows of a key lie."""
         typed = [F.col(name).cast(self.schema[name].dataType) for name in self.key]
-        return F.pmod(F.xxhash64(*typed), n_buckets).alias("bucket")
+        return F.pmod(HASH_OF[layout](*typed), n_buckets).alias("bucket")
 
 
 class Store:
@@ -94,16 +97,20 @@ class Store:
 
         Which part holds each key is settled first, on the keys alone. The stored rows then pass a
         single join, which Spark broadcasts if the keys are few and splits if one of them is hot.
+        A large table is sifted before that, so that mostly the wanted rows are shuffled.
         """
         key, parts = list(table.key), self._parts(table)
         wanted = keys.select(key).distinct()
         folders = [self._buckets_of(table, part, wanted) for part in parts]
         if not table.upserts or len(parts) < 2:
-            rows = self._scan(table, sum(folders, []))
-            return rows.join(forget_partitioning(wanted), key, "left_semi")
-        rows, rewritten = self._numbered(table, folders)
-        holders = materialize(wanted.join(rewritten, key, "left").fillna(0, "part"))
-        return rows.join(holders, holders.columns, "left_semi").select(table.schema.names)
+            rows, holders = self._scan(table, sum(folders, [])), forget_partitioning(wanted)
+        else:
+            rows, rewritten = self._numbered(table, folders)
+            holders = materialize(wanted.join(rewritten, key, "left").fillna(0, "part"))
+        if not any(map(_layout, parts)):
+            return rows.join(holders, holders.columns, "left_semi").select(table.schema.names)
+        likely, _ = sift(rows, key, keys)
+        return likely.join(holders, holders.columns).select(table.schema.names)
 
     @contextmanager
     def transaction(self, batch: int | None = None) -> Iterator[None]:
@@ -120,10 +127,20 @@ class Store:
 
         For a table whose keys are looked up, a rough number of `expected_rows` sizes the buckets.
         """
-        if self._written is None or table in self._written:
-            raise RuntimeError(f"{table.name} must be written in a transaction, and only once")
-        self._written[table] = self._write_part(table, rows, expected_rows)
-        return self._scan(table, [self._written[table]])
+        return self._write(table, rows, expected_rows, BUCKETED)
+
+    def write_shuffled(
+        self, table: Table, build: Callable[[int | None], DataFrame], expected_rows: int
+    ) -> DataFrame:
+        """`write` for rows that are shuffled by the key anyway, without a second shuffle.
+
+        `build` is told into how many tasks to shuffle, or None if that does not matter. The number
+        is a multiple of that of the buckets, so each task's rows belong in a single one.
+        """
+        n_buckets, n_tasks = self._bucket_count(expected_rows), None
+        if n_buckets > 1:
+            n_tasks = n_buckets * math.ceil(tasks_for(self.spark, expected_rows) / n_buckets)
+        return self._write(table, build(n_tasks), expected_rows, AS_SHUFFLED)
 
     def unused_folders(self) -> list[str]:
         """The data folders that only older versions or stopped transactions refer to."""
@@ -158,28 +175,39 @@ class Store:
         first = next(outgrown, len(parts) - 2)
         folded = self._resolve(table, parts[first:])
         n_rows = self._scan(table, parts[first:]).count()
-        return [*parts[:first], self._write_part(table, folded, n_rows)]
+        return [*parts[:first], self._write_part(table, folded, n_rows, BUCKETED)]
 
-    def _write_part(self, table: Table, rows: DataFrame, expected_rows: int) -> str:
+    def _write(self, table: Table, rows: DataFrame, expected_rows: int, layout: str) -> DataFrame:
+        if self._written is None or table in self._written:
+            raise RuntimeError(f"{table.name} must be written in a transaction, and only once")
+        self._written[table] = self._write_part(table, rows, expected_rows, layout)
+        return self._scan(table, [self._written[table]])
+
+    def _bucket_count(self, expected_rows: int) -> int:
+        return math.ceil(expected_rows / BUCKET_ROWS.of(self.spark))
+
+    def _write_part(self, table: Table, rows: DataFrame, expected_rows: int, layout: str) -> str:
         part = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
-        n_buckets = math.ceil(expected_rows / BUCKET_ROWS.of(self.spark))
+        n_buckets = self._bucket_count(expected_rows)
         if not table.key or n_buckets < 2:
             typed.write.parquet(self._part_path(part))
             return part
-        part = f"{part}{BUCKETED}{n_buckets}"
-        # Unlike a repartition, a rebalance lets Spark split the bucket of a hot key.
-        bucketed = typed.select("*", table.bucket(n_buckets)).hint("rebalance", "bucket")
+        part = f"{part}{layout}{n_buckets}"
+        bucketed = typed.select("*", table.bucket(n_buckets, layout))
+        if layout == BUCKETED:
+            # Unlike a repartition, a rebalance lets Spark split the bucket of a hot key.
+            bucketed = bucketed.hint("rebalance", "bucket")
         in_order = bucketed.sortWithinPartitions("bucket", *table.key)
         in_order.write.partitionBy("bucket").parquet(self._part_path(part))
         return part
 
     def _buckets_of(self, table: Table, part: str, keys: DataFrame) -> list[str]:
         """A part's folders in which `keys` can lie. At most a number per bucket is collected."""
-        _, is_bucketed, n_buckets = part.rpartition(BUCKETED)
-        if not is_bucketed:
+        if not (layout := _layout(part)):
             return [part]
-        numbers = keys.select(table.bucket(int(n_buckets))).distinct().collect()
+        bucket = table.bucket(int(part.rpartition(layout)[2]), layout)
+        numbers = keys.select(bucket).distinct().collect()
         folders = (f"{part}/bucket={number}" for (number,) in numbers)
         return [folder for folder in folders if exists(self.spark, self._part_path(folder))]
 
@@ -188,8 +216,13 @@ class Store:
         if not table.upserts or len(parts) < 2:
             return self._scan(table, parts)
         rows, rewritten = self._numbered(table, [[part] for part in parts])
-        untouched = rows.where("part = 0").join(rewritten, list(table.key), "left_anti")
-        newer = rows.where("part > 0")
+        key, oldest, newer = list(table.key), rows.where("part = 0"), rows.where("part > 0")
+        if _layout(parts[0]):
+            doubtful, spared = sift(oldest, key, newer)
+            checked = doubtful.join(rewritten.withColumnRenamed("part", "last_part"), key, "left")
+            untouched = spared.unionByName(checked.where(F.isnull("last_part")).drop("last_part"))
+        else:
+            untouched = oldest.join(rewritten, key, "left_anti")
         if len(parts) > 2:
             newer = newer.join(rewritten, rewritten.columns, "left_semi")
         return newer.unionByName(untouched).select(table.schema.names)
@@ -224,3 +257,8 @@ class Store:
 
     def _part_path(self, part: str) -> str:
         return f"{self.folder}/tables/{part}"
+
+
+def _layout(part: str) -> str | None:
+    """How a part is divided into buckets, if it is large enough for that."""
+    return next((layout for layout in HASH_OF if layout in part.rpartition("/")[2]), None)

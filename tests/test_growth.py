@@ -4,12 +4,28 @@ import random
 
 import pytest
 
+from shelfrank.jobs.deliveries import INTERACTIONS, merge_reviews
 from shelfrank.plans import features
 from shelfrank.plans.catalog import sql_of
-from shelfrank.settings import TASK_ROWS
-from tests.support import assert_matches_sql, day, session_settings, stages_of, write_tables
+from shelfrank.schemas import REVIEWS
+from shelfrank.settings import BUCKET_ROWS, SIEVE_WORDS, TASK_ROWS
+from shelfrank.sieve import sift
+from shelfrank.sources.store import Store
+from shelfrank.sources.tables import read_table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    frame,
+    session_settings,
+    stages_of,
+    write_tables,
+)
 
 N_CUSTOMERS, N_REVIEWS, ROWS_PER_TASK = 4_000, 12_000, 600
+# Settings under which the made-up shop is stored and joined as a large one is.
+AS_IF_LARGE = {BUCKET_ROWS: 3_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+DELIVERY = [(f"c{number}", "P20", 5, None, day("2024-04-05")) for number in range(40)]
 
 
 @pytest.fixture(scope="module")
@@ -34,5 +50,31 @@ def assert_tasks_stay_small(spark, query, tables: str) -> None:
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= ROWS_PER_TASK
 
 
+def rows_shuffled(spark, action) -> list[int]:
+    with session_settings(spark, AS_IF_LARGE):
+        return [stage.shuffleWriteRecords() for stage in stages_of(spark, action)]
+
+
 def test_category_totals_are_grouped_in_small_tasks(spark, tables):
     assert_tasks_stay_small(spark, features.category_brand_totals, tables)
+
+
+def test_a_merge_does_not_shuffle_the_rows_of_other_customers(spark, tables, tmp_path):
+    store, reviews = Store(spark, str(tmp_path)), read_table(spark, tables, "reviews")
+    assert rows_shuffled(spark, lambda: merge_reviews(store, reviews)).count(N_REVIEWS) == 1
+
+    def merge_and_read() -> None:
+        merge_reviews(store, frame(spark, REVIEWS, DELIVERY))
+        assert len(store.read(INTERACTIONS).collect()) == N_REVIEWS + len(DELIVERY)
+
+    assert sum(rows_shuffled(spark, merge_and_read)) < N_REVIEWS / 4
+
+
+@pytest.mark.parametrize("n_words", [1, 20, SIEVE_WORDS.default])
+def test_a_sieve_of_any_size_loses_no_row_and_no_match(spark, n_words):
+    rows = spark.range(2_000).selectExpr("nullif(id % 1000, 1) AS key")
+    others = spark.range(0, 1_000, 5).selectExpr("int(id) AS key")
+    with session_settings(spark, {SIEVE_WORDS: n_words}):
+        likely, rest = (part.collect() for part in sift(rows, ["key"], others))
+    assert_rows(likely + rest, rows.collect())
+    assert not set(rest) & set(others.collect())
