@@ -14,7 +14,7 @@ from shelfrank.concurrency import run_together
 from shelfrank.functions.least_squares import Runs, rating_sums, solve_runs, solve_sums, sums_width
 from shelfrank.functions.vectors import find_runs, to_lists, to_matrix, whole_runs
 from shelfrank.operators.solving import solve_side, solved_schema
-from shelfrank.partitioning import task_count
+from shelfrank.partitioning import task_count, tasks_for
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
 from shelfrank.settings import BLOCK_VECTORS, ModelSettings
 from shelfrank.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -69,7 +69,8 @@ class BroadcastAlternation:
     def __init__(self, ratings: DataFrame, products: DataFrame, model: ModelSettings):
         self.model = model
         shared = self.last_shared = _share(products)
-        bundles = _by_customer(ratings).mapInArrow(lambda rows: _bundle(rows, shared.value), BUNDLE)
+        rows = _by_customer(ratings, task_count(ratings.sparkSession))
+        bundles = rows.mapInArrow(lambda own: _bundle(own, shared.value), BUNDLE)
         self.bundles, n_ratings = run_together(
             ratings.sparkSession, lambda: materialize(bundles), ratings.count
         )
@@ -108,17 +109,24 @@ def alternation(
     return JoinedAlternation(ratings, model)
 
 
-def solve_customers(ratings: DataFrame, products: DataFrame, model: ModelSettings) -> DataFrame:
-    """Half an iteration on its own. Ratings of products without a vector play no part."""
+def solve_customers(
+    ratings: DataFrame, products: DataFrame, model: ModelSettings, n_tasks: int | None = None
+) -> DataFrame:
+    """Half an iteration on its own. Ratings of products without a vector play no part.
+
+    With `n_tasks`, the vectors lie as if they had been shuffled into that many by customer.
+    """
     if not _fit_one_block(products):
-        return JoinedAlternation(ratings, model).customers(products)
+        solved = JoinedAlternation(ratings, model).customers(products)
+        return solved.repartition(n_tasks, CUSTOMER) if n_tasks else solved
     shared = _share(products)
 
     def run(rows: Batches) -> Iterator[pa.RecordBatch]:
         return _customer_vectors(_bundle(rows, shared.value), shared.value, model)
 
     known = ratings.join(products.select(PRODUCT), PRODUCT, "left_semi")
-    return _by_customer(known).mapInArrow(run, CUSTOMER_VECTORS)
+    n_tasks = n_tasks or tasks_for(ratings.sparkSession, ratings.count())
+    return _by_customer(known, n_tasks).mapInArrow(run, CUSTOMER_VECTORS)
 
 
 def _fit_one_block(products: DataFrame) -> bool:
@@ -131,9 +139,9 @@ def _share(products: DataFrame) -> Broadcast:
     return products.sparkSession.sparkContext.broadcast(block)
 
 
-def _by_customer(ratings: DataFrame) -> DataFrame:
+def _by_customer(ratings: DataFrame, n_tasks: int) -> DataFrame:
     rows = ratings.select(*PAIR, F.col("rating").cast("long"))
-    return rows.repartition(task_count(ratings.sparkSession), CUSTOMER).sortWithinPartitions(PAIR)
+    return rows.repartition(n_tasks, CUSTOMER).sortWithinPartitions(PAIR)
 
 
 def _bundle(rows: Batches, products: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -60,12 +60,15 @@ def fit_model(train: DataFrame, settings: ModelSettings) -> FactorModel:
     return FactorModel(single_precision(steps.customers(products), CUSTOMER), products)
 
 
-def fold_in(ratings: DataFrame, products: DataFrame, settings: ModelSettings) -> DataFrame:
+def fold_in(
+    ratings: DataFrame, products: DataFrame, settings: ModelSettings, n_tasks: int | None = None
+) -> DataFrame:
     """Double-precision vectors for the customers of stored `ratings`, keeping `products` fixed.
 
     Only positive ratings of products with a vector count; a customer without any gets no row.
+    `n_tasks` is as in `solve_customers`.
     """
-    return solve_customers(ratings.where(F.col("rating") > 0), products, settings)
+    return solve_customers(ratings.where(F.col("rating") > 0), products, settings, n_tasks)
 
 
 def model_lists(

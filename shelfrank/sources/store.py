@@ -216,13 +216,10 @@ class Store:
         if not table.upserts or len(parts) < 2:
             return self._scan(table, parts)
         rows, rewritten = self._numbered(table, [[part] for part in parts])
-        key, oldest, newer = list(table.key), rows.where("part = 0"), rows.where("part > 0")
         if _layout(parts[0]):
-            doubtful, spared = sift(oldest, key, newer)
-            checked = doubtful.join(rewritten.withColumnRenamed("part", "last_part"), key, "left")
-            untouched = spared.unionByName(checked.where(F.isnull("last_part")).drop("last_part"))
-        else:
-            untouched = oldest.join(rewritten, key, "left_anti")
+            return _sifted_latest(table, rows, rewritten, len(parts) - 1)
+        untouched = rows.where("part = 0").join(rewritten, list(table.key), "left_anti")
+        newer = rows.where("part > 0")
         if len(parts) > 2:
             newer = newer.join(rewritten, rewritten.columns, "left_semi")
         return newer.unionByName(untouched).select(table.schema.names)
@@ -262,3 +259,13 @@ class Store:
 def _layout(part: str) -> str | None:
     """How a part is divided into buckets, if it is large enough for that."""
     return next((layout for layout in HASH_OF if layout in part.rpartition("/")[2]), None)
+
+
+def _sifted_latest(table: Table, rows: DataFrame, rewritten: DataFrame, last: int) -> DataFrame:
+    """Resolve the numbered parts of a large table, joining only rows that a later part may hide."""
+    key, part = list(table.key), F.col("part")
+    hidden = rewritten.withColumn("part", F.explode(F.sequence(F.lit(0), part - 1)))
+    doubtful, spared = sift(rows.where(part < last), [*key, "part"], hidden)
+    checked = doubtful.join(rewritten.withColumnRenamed("part", "last_part"), key, "left")
+    kept = checked.where(part == F.zeroifnull("last_part")).drop("last_part")
+    return rows.where(part == last).unionByName(spared).unionByName(kept).select(table.schema.names)

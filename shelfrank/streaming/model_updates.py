@@ -33,6 +33,7 @@ from shelfrank.operators.interactions import build_interactions
 from shelfrank.operators.merging import Revision
 from shelfrank.schemas import CUSTOMER, DOUBLE, INT, PRODUCT, TABLES, schema
 from shelfrank.settings import ModelSettings
+from shelfrank.sieve import sift
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store, Table
 from shelfrank.streaming.interactions import follow_reviews
@@ -73,8 +74,10 @@ def _write_starting_point(
     store: Store, model: FactorModel, earlier: DataFrame, settings: ModelSettings
 ) -> None:
     def write_sums() -> None:
-        interactions = store.write(INTERACTIONS, build_interactions(earlier), earlier.count())
-        terms = _terms(interactions, model.customers, settings)
+        build = partial(build_interactions, earlier)
+        interactions = store.write_shuffled(INTERACTIONS, build, earlier.count())
+        likely, _ = sift(interactions, [CUSTOMER], model.customers)
+        terms = _terms(likely, model.customers, settings)
         store.write(PRODUCT_SUMS, solving.total_sums(terms, PRODUCT))
 
     customers = model.customers.withColumn("version", F.lit(0))
@@ -90,14 +93,23 @@ def _write_starting_point(
 def _learn(store: Store, revision: Revision, settings: ModelSettings) -> None:
     """Solve the revision's customers against the stored products, then all products again."""
     stored, version = store.read(PRODUCT_VECTORS), store.version + 1
-    liked = starting_vectors(revision.after.where(F.col("rating") > 0), settings)
-    starts = materialize(union_all([stored, liked.join(stored, PRODUCT, "left_anti")]))
-    old, solved = run_together(
+    liked = revision.after.where(F.col("rating") > 0)
+    launches = starting_vectors(liked, settings).join(stored, PRODUCT, "left_anti")
+    starts, old, (n_customers,) = run_together(
         store.spark,
+        lambda: materialize(union_all([stored, launches])),
         lambda: materialize(store.lookup(CUSTOMER_VECTORS, revision.after)),
-        lambda: materialize(fold_in(revision.after, starts, settings)),
+        revision.after.agg(F.approx_count_distinct(CUSTOMER)).first,
     )
-    new = store.write(CUSTOMER_VECTORS, _overlay(old, solved, CUSTOMER, version), solved.count())
+
+    def solve(n_tasks: int | None) -> DataFrame:
+        solved = single_precision(fold_in(revision.after, starts, settings, n_tasks), CUSTOMER)
+        # Every liked product has a vector, so only a customer who likes none is not solved again.
+        kept = old.join(liked.select(CUSTOMER).distinct(), CUSTOMER, "left_anti")
+        kept = kept.repartition(n_tasks, CUSTOMER) if n_tasks else kept
+        return solved.withColumn("version", F.lit(version)).unionByName(kept)
+
+    new = store.write_shuffled(CUSTOMER_VECTORS, solve, n_customers)
 
     parts = [
         store.read(PRODUCT_SUMS),

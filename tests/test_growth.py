@@ -1,17 +1,21 @@
 """More reviews mean more tasks, not larger ones, and no row is shuffled without need."""
 
 import random
+from functools import partial
 
 import pytest
 
 from shelfrank.jobs.deliveries import INTERACTIONS, merge_reviews
+from shelfrank.jobs.models import load_model
 from shelfrank.plans import features
 from shelfrank.plans.catalog import sql_of
 from shelfrank.schemas import REVIEWS
 from shelfrank.settings import BUCKET_ROWS, SIEVE_WORDS, TASK_ROWS
 from shelfrank.sieve import sift
-from shelfrank.sources.store import Store
+from shelfrank.sources.store import Store, Table
 from shelfrank.sources.tables import read_table
+from shelfrank.streaming.feeds import replay
+from shelfrank.streaming.model_updates import follow_model
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -78,3 +82,21 @@ def test_a_sieve_of_any_size_loses_no_row_and_no_match(spark, n_words):
         likely, rest = (part.collect() for part in sift(rows, ["key"], others))
     assert_rows(likely + rest, rows.collect())
     assert not set(rest) & set(others.collect())
+
+
+def test_model_updates_shuffle_the_earlier_reviews_only_once(spark, tables, odd_tables):
+    model, earlier = load_model(spark, odd_tables), read_table(spark, tables, "reviews")
+    job = partial(follow_model, model=model, earlier=earlier)
+    shuffled = rows_shuffled(spark, lambda: replay(frame(spark, REVIEWS, DELIVERY), job, 1))
+    assert [n_rows for n_rows in shuffled if n_rows > N_REVIEWS * 0.9] == [N_REVIEWS]
+
+
+def test_reading_many_batches_back_shuffles_keys_rather_than_rows(spark, tables, tmp_path):
+    store, table = Store(spark, str(tmp_path)), Table("reviews", REVIEWS, key=("author_id",))
+    reviews = read_table(spark, tables, "reviews")
+    for batch in range(3):
+        with session_settings(spark, AS_IF_LARGE), store.transaction():
+            own = reviews.where(f"author_id = 'c0' OR pmod(hash(author_id), 3) = {batch}")
+            store.write(table, own, N_REVIEWS)
+    shuffled = rows_shuffled(spark, lambda: assert_rows(store.read(table), reviews.collect()))
+    assert max(shuffled) < N_CUSTOMERS
