@@ -11,6 +11,7 @@ which is what lets the ratings of one popular product be spread over the cluster
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ class Runs(NamedTuple):
 
     def transposed(self, n_partners: int) -> "Runs":
         """The same ratings in one run per partner."""
-        order = np.argsort(self.partners, kind="stable")
+        order = _stable_order(self.partners)
         owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
         sizes = np.bincount(self.partners, minlength=n_partners)
         return Runs(sizes, owners[order], self.ratings[order])
@@ -41,11 +42,36 @@ class Runs(NamedTuple):
     def by_size(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Non-empty runs of one length, with a matrix of their ratings' places, a few at a time."""
         starts = np.cumsum(self.sizes) - self.sizes
-        for size in np.unique(self.sizes[self.sizes > 0]):
-            alike = np.flatnonzero(self.sizes == size)
-            n_at_once = max(1, RATINGS_PER_STEP // size)
-            for runs in np.split(alike, range(n_at_once, len(alike), n_at_once)):
-                yield runs, starts[runs, None] + np.arange(size)
+        order = _stable_order(self.sizes)
+        firsts = np.flatnonzero(np.diff(self.sizes[order], prepend=0))
+        for first, end in pairwise([*firsts.tolist(), len(order)]):
+            within = np.arange(self.sizes[order[first]])
+            n_at_once = max(1, RATINGS_PER_STEP // len(within))
+            for step in range(first, end, n_at_once):
+                runs = order[step : min(step + n_at_once, end)]
+                yield runs, starts[runs, None] + within
+
+    def condensed(self) -> tuple["Runs", np.ndarray]:
+        """These runs with equal ones of a single rating kept once, and how many each stands for."""
+        is_single = self.sizes == 1
+        is_alone = np.repeat(is_single, self.sizes)
+        alone, others = np.flatnonzero(is_alone), np.flatnonzero(~is_alone)
+        stars, kinds = np.unique(self.ratings[alone], return_inverse=True)
+        cells = self.partners[alone].astype(np.int64) * len(stars) + kinds
+        cells, copies = np.unique(cells, return_counts=True)
+        partners, kinds = np.divmod(cells, len(stars))
+        sizes = self.sizes[~is_single]
+        runs = Runs(
+            np.append(sizes, np.ones_like(copies)),
+            np.append(self.partners[others], partners),
+            np.append(self.ratings[others], stars[kinds]),
+        )
+        return runs, np.append(np.ones(len(sizes)), copies)
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each run, the sum of its ratings' `values`."""
+        owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return np.bincount(owners, values, minlength=len(self.sizes))
 
 
 def sums_width(rank: int) -> int:
@@ -53,22 +79,26 @@ def sums_width(rank: int) -> int:
     return rank * (rank + 1) // 2 + rank + 2
 
 
-def rating_sums(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.ndarray:
-    """One row of sums for each run, given the other side's `vectors`."""
+def rating_sums(
+    runs: Runs, vectors: np.ndarray, model: ModelSettings, copies: np.ndarray | None = None
+) -> np.ndarray:
+    """One row of sums for each run, given the other side's `vectors` and any `copies` of each."""
     rank = vectors.shape[1]
     upper = np.flatnonzero(np.triu(np.ones((rank, rank))))
-    extra, target = rating_weights(runs.ratings, model)
-    is_positive = runs.ratings > 0
+    times = 1.0 if copies is None else copies.take(runs.partners)
+    extra, target = (weights * times for weights in rating_weights(runs.ratings, model))
+    n_positive = (runs.ratings > 0) * times
     # The loss of a zero vector, with the regularisation that these ratings cost the other side.
     penalty = model.reg_param * np.einsum("ij,ij->i", vectors, vectors)
-    scalars = np.column_stack([is_positive, target + is_positive * penalty[runs.partners]])
 
     sums = np.zeros((len(runs.sizes), sums_width(rank)))
+    sums[:, -2] = runs.totals(n_positive)
+    sums[:, -1] = runs.totals(target + n_positive * penalty.take(runs.partners))
     for ids, at in runs.by_size():
-        y = vectors.take(runs.partners[at], axis=0)
-        triangle = ((y * extra[at, None]).mT @ y).reshape(len(ids), -1).take(upper, axis=1)
-        right = (y.mT @ target[at, None])[..., 0]
-        sums[ids] = np.hstack([triangle, right, scalars[at].sum(axis=1)])
+        y = vectors.take(runs.partners.take(at), axis=0)
+        square = np.einsum("nkr,nk->nkr", y, extra.take(at)).mT @ y
+        sums[ids, : len(upper)] = square.reshape(len(ids), -1).take(upper, axis=1)
+        sums[ids, len(upper) : -2] = (target.take(at)[:, None] @ y)[:, 0]
     return sums
 
 
@@ -106,12 +136,14 @@ def solve_runs(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.ndar
     spectrum, basis = np.linalg.eigh(vectors.T @ vectors)
     rotated = vectors @ basis
     extra, target = rating_weights(runs.ratings, model)
+    n_positive = np.maximum(runs.totals(runs.ratings > 0), 1)
 
     best = np.zeros((len(runs.sizes), rank))
     for ids, at in runs.by_size():
-        y, c, right = rotated.take(runs.partners[at], axis=0), extra[at, None], target[at, None]
-        n_positive = np.maximum(np.count_nonzero(right, axis=1), 1)
-        scaled = (y / (spectrum + model.reg_param * n_positive)[:, None]).mT
+        y = rotated.take(runs.partners.take(at), axis=0)
+        c, right = extra.take(at)[..., None], target.take(at)[..., None]
+        diagonal = spectrum + model.reg_param * n_positive[ids, None]
+        scaled = np.einsum("nkr,nr->nkr", y, 1 / diagonal).mT
         if at.shape[1] < rank:
             found = scaled @ np.linalg.solve(np.eye(at.shape[1]) + c * (y @ scaled), right)
         else:
@@ -124,3 +156,8 @@ def rating_weights(ratings: np.ndarray, model: ModelSettings) -> tuple[np.ndarra
     """Each rating's c and (1 + c) * p."""
     extra = model.alpha * np.abs(ratings.astype(np.float64))
     return extra, (1 + extra) * (ratings > 0)
+
+
+def _stable_order(counts: np.ndarray) -> np.ndarray:
+    """NumPy sorts numbers of up to 16 bits in linear time, so they are made as narrow as can be."""
+    return np.argsort(counts.astype(np.min_scalar_type(counts.max(initial=0))), kind="stable")

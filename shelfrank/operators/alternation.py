@@ -158,21 +158,19 @@ def _bundle(rows: Batches, products: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({name: pa.ListArray.from_arrays(*it) for name, it in fields.items()})
 
 
-def _solve(
-    bundles: Batches, products: pa.Table, model: ModelSettings
-) -> Iterator[tuple[pa.RecordBatch, Runs, np.ndarray]]:
-    """A few bundles at a time, with their ratings and a vector for each of their customers."""
+def _steps(bundles: Batches) -> Iterator[tuple[pa.RecordBatch, Runs]]:
+    """A few bundles at a time, with their ratings."""
     for batch in bundles:
         for start in range(0, len(batch), BUNDLES_PER_STEP):
             step = batch.slice(start, BUNDLES_PER_STEP)
-            runs = Runs(*(pc.list_flatten(step[name]).to_numpy() for name in Runs._fields))
-            yield step, runs, solve_runs(runs, to_matrix(products["features"]), model)
+            yield step, Runs(*(pc.list_flatten(step[name]).to_numpy() for name in Runs._fields))
 
 
 def _customer_vectors(
     bundles: Batches, products: pa.Table, model: ModelSettings
 ) -> Iterator[pa.RecordBatch]:
-    for step, _, vectors in _solve(bundles, products, model):
+    for step, runs in _steps(bundles):
+        vectors = solve_runs(runs, to_matrix(products["features"]), model)
         customers = pc.list_flatten(step["customers"])
         yield pa.record_batch({CUSTOMER: customers, "features": to_lists(vectors)})
 
@@ -183,11 +181,14 @@ def _section_sums(
     # Zeros take up memory only where they are written to.
     sums = np.zeros((len(products), sums_width(model.rank)))
     gram, is_touched = np.zeros((model.rank, model.rank)), np.zeros(len(products), dtype=bool)
-    for _, runs, vectors in _solve(bundles, products, model):
+    for _, all_runs in _steps(bundles):
+        runs, copies = all_runs.condensed()
+        vectors = solve_runs(runs, to_matrix(products["features"]), model)
         by_product = runs.transposed(len(products))
         rated = np.flatnonzero(by_product.sizes)
         non_empty = by_product._replace(sizes=by_product.sizes[rated])
-        sums[rated] += rating_sums(non_empty, vectors, model)
+        sums[rated] += rating_sums(non_empty, vectors, model, copies)
+        vectors *= np.sqrt(copies)[:, None]
         gram += vectors.T @ vectors
         is_touched[rated] = True
     for section, first in enumerate(range(0, len(products), SECTION_PRODUCTS)):

@@ -31,6 +31,9 @@ from shelfrank.schemas import (
 )
 from shelfrank.settings import LIST_LENGTH, ListSettings
 
+# Places beyond a list's length to which a pool is searched in turn, before all of it is.
+SPARE_PLACES = (4, 10, 30)
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -77,15 +80,33 @@ def _lists_from_one_block(
     seen: DataFrame | None,
     ranking: Ranking,
 ) -> DataFrame:
+    """A customer who has seen little needs only the head of their pool, which is cheaper to rank.
+
+    Such a list is final if all of it beats the head's last score, which may tie with one left out.
+    """
+    spare = SPARE_PLACES if ranking.search is best_matches else ()
+    heads = [lists.length + places for places in spare if lists.length + places < lists.pool_size]
+    is_all_new = seen is None
+
     def kernel(batches: Batches, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns, scores, is_new = _pools(batch, block, lists.pool_size, ranking)
-            kept = is_new & (np.cumsum(is_new, axis=1) <= lists.length)
-            entries = to_struct_lists(
-                kept.sum(axis=1), product_id=block[PRODUCT].take(columns[kept]), score=scores[kept]
-            )
-            found = pa.record_batch({CUSTOMER: batch[CUSTOMER], LIST: entries})
-            yield found.filter(kept.any(axis=1))
+            n_seen = 0 if is_all_new else batch["seen"].value_lengths().to_numpy()
+            is_open = np.ones(len(batch), dtype=bool)
+            for depth in [*heads, lists.pool_size]:
+                is_whole = depth == lists.pool_size
+                rows = np.flatnonzero(is_open & (is_whole | (n_seen + lists.length < depth)))
+                if not len(rows):
+                    continue
+                some = batch.take(rows)
+                columns, scores, is_new = _pools(some, block, depth, ranking)
+                kept = is_new & (np.cumsum(is_new, axis=1) <= lists.length)
+                n_clear = (kept & (scores > scores[:, -1:])).sum(axis=1)
+                is_final = is_whole | (n_clear == lists.length)
+                is_open[rows[is_final]] = False
+                listed = block[PRODUCT].take(columns[kept])
+                entries = to_struct_lists(kept.sum(axis=1), product_id=listed, score=scores[kept])
+                found = pa.record_batch({CUSTOMER: some[CUSTOMER], LIST: entries})
+                yield found.filter(is_final & kept.any(axis=1))
 
     return blocks.meet(customers, kernel, list_schema(ranking.score_type), seen)
 

@@ -3,14 +3,16 @@
 import random
 from functools import partial
 
+import numpy as np
 import pytest
 
 from shelfrank.jobs.deliveries import INTERACTIONS, merge_reviews
 from shelfrank.jobs.models import load_model
+from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.plans import features
 from shelfrank.plans.catalog import sql_of
-from shelfrank.schemas import REVIEWS
-from shelfrank.settings import BUCKET_ROWS, SIEVE_WORDS, TASK_ROWS
+from shelfrank.schemas import REVIEWS, TABLES
+from shelfrank.settings import BUCKET_ROWS, SIEVE_WORDS, TASK_ROWS, ListSettings
 from shelfrank.sieve import sift
 from shelfrank.sources.store import Store, Table
 from shelfrank.sources.tables import read_table
@@ -100,3 +102,16 @@ def test_reading_many_batches_back_shuffles_keys_rather_than_rows(spark, tables,
             store.write(table, own, N_REVIEWS)
     shuffled = rows_shuffled(spark, lambda: assert_rows(store.read(table), reviews.collect()))
     assert max(shuffled) < N_CUSTOMERS
+
+
+def test_a_tie_that_reaches_past_the_head_of_a_pool_goes_to_the_smaller_ids(spark):
+    products = [(f"P{number:02d}", [1 + number / 100]) for number in range(90)]
+    found = best_products(
+        frame(spark, TABLES["customer_factors"], [("tied", [1.0]), ("clear", [1_000.0])]),
+        frame(spark, TABLES["product_factors"], products),
+        ListSettings(length=2),
+        frame(spark, REVIEWS, [("tied", "P00"), ("clear", "P88")]),
+        Ranking(np.floor),
+    )
+    expected = [("tied", ["P01", "P02"]), ("clear", ["P89", "P87"])]
+    assert_rows(found.select("author_id", "recommendations.product_id"), expected)

@@ -78,6 +78,22 @@ def test_both_ways_of_solving_agree_with_dense_algebra(histories):
     assert np.allclose(solve_sums(sums, vectors.T @ vectors, model)[0], expected)
 
 
+@repeatable
+@given(st.lists(st.dictionaries(st.integers(0, 1), st.integers(-1, 1), min_size=1), min_size=1))
+def test_equal_single_ratings_are_solved_once_and_counted_in_full(histories):
+    model, vectors = ModelSettings(rank=4), np.random.default_rng(2).normal(size=(2, 4))
+    entries = [entry for own in histories for entry in own.items()]
+    runs = Runs(np.array([len(own) for own in histories]), *np.array(entries).T)
+
+    def product_sums(runs: Runs, copies=None) -> np.ndarray:
+        return rating_sums(runs.transposed(2), solve_runs(runs, vectors, model), model, copies)
+
+    condensed, copies = runs.condensed()
+    singles = {entry for own in histories if len(own) == 1 for entry in own.items()}
+    assert (condensed.sizes == 1).sum() == len(singles) and copies.sum() == len(histories)
+    assert np.allclose(product_sums(condensed, copies), product_sums(runs))
+
+
 BASKETS = st.dictionaries(
     st.sampled_from([0, 1, 2, 3, 4, 2**31 - 1]), st.tuples(st.integers(-1, 1), st.integers(4, 5))
 )
