@@ -1,5 +1,6 @@
 """One iteration of alternating least squares: new customer vectors, then new product vectors."""
 
+import copy
 import math
 from collections.abc import Iterable, Iterator
 
@@ -10,7 +11,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.concurrency import run_together
 from shelfrank.functions.least_squares import Runs, rating_sums, solve_runs, solve_sums, sums_width
 from shelfrank.functions.vectors import find_runs, to_lists, to_matrix, whole_runs
 from shelfrank.operators.solving import solve_side, solved_schema
@@ -27,6 +27,8 @@ BUNDLES_PER_STEP = 500
 CUSTOMER_VECTORS = f"{CUSTOMER} string, features array<double>"
 # A task may send sums for every product, so it should digest this many ratings for each.
 MIN_RATINGS_PER_SUM = 20
+# Enough tasks, over all models, to keep the cores busy while one model waits for its sums.
+TASKS_PER_CORE = 2
 # Products are solved in sections, by their place in id order. A task sends each section one row:
 # its part of the customers' Gram matrix, and its sums for the products that it has `touched`.
 SECTION_PRODUCTS = 512
@@ -42,6 +44,10 @@ class JoinedAlternation:
         self.ratings = ratings
         self.model = model
 
+    def for_model(self, model: ModelSettings, n_models: int) -> "JoinedAlternation":
+        """The steps for one of `n_models` that are fitted side by side on these ratings."""
+        return JoinedAlternation(self.ratings, model)
+
     def customers(self, products: DataFrame) -> DataFrame:
         """The best customer vectors for the given product vectors."""
         return solve_side(self.ratings, products, CUSTOMER, self.model).drop("loss")
@@ -69,14 +75,22 @@ class BroadcastAlternation:
     def __init__(self, ratings: DataFrame, products: DataFrame, model: ModelSettings):
         self.model = model
         shared = self.last_shared = _share(products)
-        rows = _by_customer(ratings, task_count(ratings.sparkSession))
-        bundles = rows.mapInArrow(lambda own: _bundle(own, shared.value), BUNDLE)
-        self.bundles, n_ratings = run_together(
-            ratings.sparkSession, lambda: materialize(bundles), ratings.count
-        )
+        n_ratings = ratings.count()
+        rows = _by_customer(ratings, tasks_for(ratings.sparkSession, n_ratings))
+        self.bundles = materialize(rows.mapInArrow(lambda own: _bundle(own, shared.value), BUNDLE))
         worthwhile = math.ceil((n_ratings + 1) / ((len(shared.value) + 1) * MIN_RATINGS_PER_SUM))
         self.n_tasks = min(task_count(ratings.sparkSession), worthwhile)
 
+    def for_model(self, model: ModelSettings, n_models: int) -> "BroadcastAlternation":
+        """The steps for one of `n_models` that are fitted side by side on these ratings.
+
+        They share the bundles, and the cores too, since every further task sends sums of its own.
+        """
+        steps, cores = copy.copy(self), self.bundles.sparkSession.sparkContext.defaultParallelism
+        steps.model = model
+        steps.n_tasks = min(self.n_tasks, math.ceil(TASKS_PER_CORE * cores / n_models))
+        return steps
+
     def customers(self, products: DataFrame) -> DataFrame:
         """The best customer vectors for the given product vectors."""
         shared, model = _share(products), self.model

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
 from shelfrank.operators.evaluation import compare_methods, compare_on_many_products, metric_names
-from shelfrank.operators.factorization import FACTOR_MODEL, fit_model, model_lists
+from shelfrank.operators.factorization import (
+    FACTOR_MODEL,
+    FactorModel,
+    fit_model,
+    fit_models,
+    model_lists,
+)
 from shelfrank.operators.groups import stack
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.lists import Methods
@@ -26,19 +32,12 @@ TUNING_GRID = {
 LOW_BELOW_STARS = 3
 
 
-def _fit_side_by_side(
-    trials: dict[str, tuple[DataFrame, ModelSettings]],
-    holdout: Holdout,
-    ids: IdDictionaries,
-    lists: ListSettings,
+def _lists_of(
+    models: dict[str, FactorModel], holdout: Holdout, ids: IdDictionaries, lists: ListSettings
 ) -> Methods:
-    """Fit a model on each trial's rows with its settings, and list for the test customers."""
-
-    def try_out(train: DataFrame, settings: ModelSettings) -> DataFrame:
-        return model_lists(fit_model(train, settings), holdout, lists, ids)
-
-    fits = (partial(try_out, *trial) for trial in trials.values())
-    return Methods.named(dict(zip(trials, run_together(holdout.rows.sparkSession, *fits))))
+    """Each model's lists for the test customers."""
+    plans = (partial(model_lists, model, holdout, lists, ids) for model in models.values())
+    return Methods.named(dict(zip(models, run_together(holdout.rows.sparkSession, *plans))))
 
 
 def tune(
@@ -52,8 +51,8 @@ def tune(
     """
     validation = Holdout.of_history(history, recency=2)
     ids = IdDictionaries.fit(validation.train)
-    trials = {name: (validation.train, settings) for name, settings in grid.items()}
-    methods = _fit_side_by_side(trials, validation, ids, lists)
+    models = fit_models(validation.train, list(grid.values()))
+    methods = _lists_of(dict(zip(grid, models)), validation, ids, lists)
     results = materialize(compare_methods(validation.test, methods, lists.length))
 
     recall, ndcg = metric_names(lists.length)
@@ -95,8 +94,9 @@ def low_star_variants(
         "drop_low": holdout.train.where(~is_low),
         "low_as_dislike": holdout.train.withColumn("rating", signed_rating),
     }
-    trials = {name: (train, settings) for name, train in variants.items()}
-    methods = _fit_side_by_side(trials, holdout, ids, lists)
+    fits = (partial(fit_model, train, settings) for train in variants.values())
+    models = run_together(holdout.rows.sparkSession, *fits)
+    methods = _lists_of(dict(zip(variants, models)), holdout, ids, lists)
     results = compare_methods(holdout.test.where(~is_low), methods, lists.length)
 
     counts = F.count("*").alias("n_fitted"), F.count_if(rating > 0).alias("n_positive")

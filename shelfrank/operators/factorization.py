@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
 from shelfrank.operators.alternation import alternation, solve_customers
-from shelfrank.operators.groups import with_key_in
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.splitting import Holdout
 from shelfrank.schemas import CUSTOMER, FLOAT, PAIR, PRODUCT, VECTOR
 from shelfrank.settings import ListSettings, ModelSettings
+from shelfrank.sieve import sift
 from shelfrank.sources.scratch import materialize
 
 # The name under which reports show the model.
@@ -51,13 +52,24 @@ def fit_model(train: DataFrame, settings: ModelSettings) -> FactorModel:
     minimises the same loss, but gathers all ratings of an id in one task, and a bestseller can hold
     a large share of them.
     """
+    return fit_models(train, [settings])[0]
+
+
+def fit_models(train: DataFrame, grid: list[ModelSettings]) -> list[FactorModel]:
+    """`fit_model` for each of several settings, side by side, arranging the ratings only once."""
     ratings = train.select(*PAIR, "rating")
-    products = materialize(starting_vectors(ratings, settings))
-    steps = alternation(ratings, products, settings)
-    for _ in range(settings.iterations):
-        products = steps.next_products(products)
-    products = materialize(single_precision(products, PRODUCT))
-    return FactorModel(single_precision(steps.customers(products), CUSTOMER), products)
+    first = materialize(starting_vectors(ratings, grid[0]))
+    arranged = alternation(ratings, first, grid[0])
+
+    def fit(settings: ModelSettings) -> FactorModel:
+        steps = arranged.for_model(settings, len(grid))
+        products = first if settings == grid[0] else materialize(starting_vectors(first, settings))
+        for _ in range(settings.iterations):
+            products = steps.next_products(products)
+        products = materialize(single_precision(products, PRODUCT))
+        return FactorModel(single_precision(steps.customers(products), CUSTOMER), products)
+
+    return run_together(train.sparkSession, *(partial(fit, settings) for settings in grid))
 
 
 def fold_in(
@@ -82,7 +94,8 @@ def model_lists(
     With `ids`, scores have the vectors' own single precision and ties go to the product with the
     smaller index. Without, scores are doubles and ties go to the smaller product id.
     """
-    customers = with_key_in(model.customers, CUSTOMER, holdout.test)
+    likely, _ = sift(model.customers, [CUSTOMER], holdout.test)
+    customers = likely.join(holdout.test.select(CUSTOMER).distinct(), CUSTOMER)
     if ids is None:
         return best_products(customers, model.products, lists, holdout.seen)
     indexed = model.products.join(ids.products, PRODUCT)

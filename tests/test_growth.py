@@ -8,16 +8,18 @@ import pytest
 
 from shelfrank.jobs.deliveries import INTERACTIONS, merge_reviews
 from shelfrank.jobs.models import load_model
+from shelfrank.operators.factorization import fit_model, fit_models
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.plans import features
 from shelfrank.plans.catalog import sql_of
 from shelfrank.schemas import REVIEWS, TABLES
-from shelfrank.settings import BUCKET_ROWS, SIEVE_WORDS, TASK_ROWS, ListSettings
+from shelfrank.settings import BUCKET_ROWS, SIEVE_WORDS, TASK_ROWS, ListSettings, ModelSettings
 from shelfrank.sieve import sift
 from shelfrank.sources.store import Store, Table
 from shelfrank.sources.tables import read_table
 from shelfrank.streaming.feeds import replay
 from shelfrank.streaming.model_updates import follow_model
+from tests.brute_force import vectors_of
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -31,6 +33,7 @@ from tests.support import (
 N_CUSTOMERS, N_REVIEWS, ROWS_PER_TASK = 4_000, 12_000, 600
 # Settings under which the made-up shop is stored and joined as a large one is.
 AS_IF_LARGE = {BUCKET_ROWS: 3_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+BRIEF = ModelSettings(rank=4, iterations=1)
 DELIVERY = [(f"c{number}", "P20", 5, None, day("2024-04-05")) for number in range(40)]
 
 
@@ -115,3 +118,15 @@ def test_a_tie_that_reaches_past_the_head_of_a_pool_goes_to_the_smaller_ids(spar
     )
     expected = [("tied", ["P01", "P02"]), ("clear", ["P89", "P87"])]
     assert_rows(found.select("author_id", "recommendations.product_id"), expected)
+
+
+def test_models_fitted_together_share_one_shuffle_of_the_ratings(spark, tables):
+    train, models = read_table(spark, tables, "reviews"), []
+    grid = [BRIEF, ModelSettings(rank=3, iterations=1, alpha=40.0, seed=7)]
+    shuffled = rows_shuffled(spark, lambda: models.extend(fit_models(train, grid)))
+    assert shuffled.count(N_REVIEWS) == 1
+
+    together = vectors_of(models[1].customers.collect())
+    alone = vectors_of(fit_model(train, grid[1]).customers.collect())
+    assert together.keys() == alone.keys()
+    assert np.allclose([together[customer] for customer in alone], list(alone.values()))
