@@ -22,8 +22,9 @@ from shelfrank.sources.scratch import materialize, scratch_folder, scratch_scope
 # A bundle is one row with all ratings of some customers, as the fields of `Runs`. Spark hands
 # long arrays of numbers to a task far faster than it does one row per customer.
 BUNDLE = "customers array<string>, sizes array<long>, partners array<int>, ratings array<long>"
-CUSTOMERS_PER_BUNDLE = 200
-BUNDLES_PER_STEP = 500
+# Spark sends a task 10,000 rows at a time whatever they hold, so bundles have to be small.
+RATINGS_PER_BUNDLE = 32
+BUNDLES_PER_STEP = 10_000
 CUSTOMER_VECTORS = f"{CUSTOMER} string, features array<double>"
 # A task may send sums for every product, so it should digest this many ratings for each.
 MIN_RATINGS_PER_SUM = 20
@@ -162,7 +163,8 @@ def _bundle(rows: Batches, products: pa.Table) -> Iterator[pa.RecordBatch]:
     for batch in whole_runs(rows, CUSTOMER):
         customers, starts = find_runs(batch[CUSTOMER])
         bounds = np.append(starts, len(batch))
-        cuts = np.append(np.arange(0, len(customers), CUSTOMERS_PER_BUNDLE), len(customers))
+        firsts = np.flatnonzero(np.diff(starts // RATINGS_PER_BUNDLE, prepend=-1))
+        cuts = np.append(firsts, len(customers))
         fields = {
             "customers": (cuts, customers),
             "sizes": (cuts, np.diff(bounds)),

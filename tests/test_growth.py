@@ -8,7 +8,8 @@ import pytest
 
 from shelfrank.jobs.deliveries import INTERACTIONS, merge_reviews
 from shelfrank.jobs.models import load_model
-from shelfrank.operators.factorization import fit_model, fit_models
+from shelfrank.operators.alternation import BroadcastAlternation
+from shelfrank.operators.factorization import fit_model, fit_models, starting_vectors
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.plans import features
 from shelfrank.plans.catalog import sql_of
@@ -130,3 +131,11 @@ def test_models_fitted_together_share_one_shuffle_of_the_ratings(spark, tables):
     alone = vectors_of(fit_model(train, grid[1]).customers.collect())
     assert together.keys() == alone.keys()
     assert np.allclose([together[customer] for customer in alone], list(alone.values()))
+
+
+def test_a_batch_of_bundles_holds_a_bounded_number_of_ratings(spark, tables):
+    ratings = read_table(spark, tables, "reviews")
+    bundles = BroadcastAlternation(ratings, starting_vectors(ratings, BRIEF), BRIEF).bundles
+    sizes = [len(bundle.ratings) for bundle in bundles.collect()]
+    per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    assert sum(sizes) == N_REVIEWS and max(sizes) * per_batch <= TASK_ROWS.default
