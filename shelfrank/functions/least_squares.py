@@ -152,6 +152,31 @@ def solve_runs(runs: Runs, vectors: np.ndarray, model: ModelSettings) -> np.ndar
     return best
 
 
+def score_terms(
+    runs: Runs, vectors: np.ndarray, offered: np.ndarray, model: ModelSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What each rating adds to the scores that its run's best vector gives to some `vectors`.
+
+    `offered` has a row of their positions per run. Each step of `by_size` comes with its terms, by
+    run, rating and offer. As in `solve_runs`, a short run takes only one equation per rating.
+    """
+    rank = vectors.shape[1]
+    spectrum, basis = np.linalg.eigh(vectors.T @ vectors)
+    rotated = vectors @ basis
+    extra, target = rating_weights(runs.ratings, model)
+    n_positive = np.maximum(runs.totals(runs.ratings > 0), 1)
+
+    for ids, at in runs.by_size():
+        y, c = rotated.take(runs.partners[at], axis=0), extra[at, None]
+        inverse = 1 / (spectrum + model.reg_param * n_positive[ids, None, None])
+        scaled, offers = (c * y * inverse).mT, (rotated.take(offered[ids], axis=0) * inverse).mT
+        if at.shape[1] < rank:
+            overlaps = np.linalg.solve(np.eye(at.shape[1]) + y @ scaled, y @ offers)
+        else:
+            overlaps = y @ np.linalg.solve(np.eye(rank) + scaled @ y, offers)
+        yield ids, at, target[at, None] * overlaps
+
+
 def rating_weights(ratings: np.ndarray, model: ModelSettings) -> tuple[np.ndarray, np.ndarray]:
     """Each rating's c and (1 + c) * p."""
     extra = model.alpha * np.abs(ratings.astype(np.float64))

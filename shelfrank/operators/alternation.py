@@ -75,7 +75,7 @@ class BroadcastAlternation:
 
     def __init__(self, ratings: DataFrame, products: DataFrame, model: ModelSettings):
         self.model = model
-        shared = self.last_shared = _share(products)
+        shared = self.last_shared = share_vectors(products)
         n_ratings = ratings.count()
         rows = _by_customer(ratings, tasks_for(ratings.sparkSession, n_ratings))
         self.bundles = materialize(rows.mapInArrow(lambda own: _bundle(own, shared.value), BUNDLE))
@@ -94,14 +94,14 @@ class BroadcastAlternation:
 
     def customers(self, products: DataFrame) -> DataFrame:
         """The best customer vectors for the given product vectors."""
-        shared, model = _share(products), self.model
+        shared, model = share_vectors(products), self.model
         return self.bundles.mapInArrow(
             lambda bundles: _customer_vectors(bundles, shared.value, model), CUSTOMER_VECTORS
         )
 
     def next_products(self, products: DataFrame) -> DataFrame:
         """The best product vectors for those `customers`, with each one's part of the `loss`."""
-        shared, model = _share(products), self.model
+        shared, model = share_vectors(products), self.model
         self.last_shared.unpersist()
         self.last_shared = shared
         n_sections = max(1, math.ceil(len(shared.value) / SECTION_PRODUCTS))
@@ -119,7 +119,7 @@ def alternation(
 
     Each iteration broadcasts its input or stores its result, so lineage does not pile up.
     """
-    if _fit_one_block(products):
+    if fit_one_block(products):
         return BroadcastAlternation(ratings, products, model)
     return JoinedAlternation(ratings, model)
 
@@ -131,10 +131,10 @@ def solve_customers(
 
     With `n_tasks`, the vectors lie as if they had been shuffled into that many by customer.
     """
-    if not _fit_one_block(products):
+    if not fit_one_block(products):
         solved = JoinedAlternation(ratings, model).customers(products)
         return solved.repartition(n_tasks, CUSTOMER) if n_tasks else solved
-    shared = _share(products)
+    shared = share_vectors(products)
 
     def run(rows: Batches) -> Iterator[pa.RecordBatch]:
         return _customer_vectors(_bundle(rows, shared.value), shared.value, model)
@@ -144,12 +144,13 @@ def solve_customers(
     return _by_customer(known, n_tasks).mapInArrow(run, CUSTOMER_VECTORS)
 
 
-def _fit_one_block(products: DataFrame) -> bool:
+def fit_one_block(products: DataFrame) -> bool:
+    """Whether there are few enough product vectors to send all of them to every task."""
     return products.count() <= BLOCK_VECTORS.of(products.sparkSession)
 
 
-def _share(products: DataFrame) -> Broadcast:
-    """Broadcast product vectors that `_fit_one_block`, in the order of their ids."""
+def share_vectors(products: DataFrame) -> Broadcast:
+    """Broadcast product vectors that `fit_one_block`, in the order of their ids."""
     block = products.select(PRODUCT, "features").toArrow().sort_by(PRODUCT)
     return products.sparkSession.sparkContext.broadcast(block)
 

@@ -11,18 +11,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.least_squares import Runs, normal_equations, rating_sums, rating_weights
+from shelfrank.functions.least_squares import (
+    Runs,
+    normal_equations,
+    rating_sums,
+    rating_weights,
+    score_terms,
+)
 from shelfrank.functions.matching import round_half_away
-from shelfrank.functions.vectors import to_matrix
+from shelfrank.functions.vectors import find_runs, locate, to_matrix, whole_runs
+from shelfrank.operators.alternation import fit_one_block, share_vectors
 from shelfrank.operators.factorization import fold_in
-from shelfrank.operators.groups import Groups, best_per_group, per_key
+from shelfrank.operators.groups import Groups, best_per_group, per_key, union_all
 from shelfrank.operators.lists import list_entries
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.solving import gram_matrix, partial_sums, sums_matrix, total_sums
-from shelfrank.schemas import CUSTOMER, DOUBLE, INT, PRODUCT, TEXT, schema
+from shelfrank.partitioning import tasks_for
+from shelfrank.schemas import CUSTOMER, DOUBLE, INT, LIST, PAIR, PRODUCT, TEXT, schema
 from shelfrank.settings import GROUP_ROWS, ListSettings, ModelSettings
 from shelfrank.sources.scratch import materialize
 
@@ -47,13 +56,72 @@ def explained_lists(
 ) -> DataFrame:
     """Each customer's best unseen products, each with the liked one that adds most to its score.
 
-    `ratings` is a stored table with one row per pair. A hot customer's are searched in pieces.
+    `ratings` is a stored table with one row per pair.
     """
     rounded = Ranking(partial(round_half_away, decimals=COMPARED_DECIMALS))
     customers = fold_in(ratings, products, model)
-    entries = list_entries(materialize(best_products(customers, products, lists, ratings, rounded)))
+    found = best_products(customers, products, lists, ratings, rounded)
     liked = ratings.where(F.col("rating") > 0).select(CUSTOMER, PRODUCT, "rating")
-    spark, gram = ratings.sparkSession, gram_matrix(products, model.rank)
+    explain = _by_broadcast if fit_one_block(products) else _by_joins
+    return explain(found, liked, products, model)
+
+
+def _by_broadcast(
+    lists: DataFrame, liked: DataFrame, products: DataFrame, model: ModelSettings
+) -> DataFrame:
+    """Only ids are shuffled. No customer is hot, as none has more rows than there are products."""
+    shared = share_vectors(products)
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_runs(batches, CUSTOMER):
+            listed = batch.select([CUSTOMER, "listed"]).drop_null()
+            rated = batch.select([*PAIR, "rating"]).drop_null()
+            if len(listed):
+                rated = rated.filter(pc.is_in(rated[CUSTOMER], listed[CUSTOMER]))
+                yield _explain_in_block(listed, rated, shared.value, model)
+
+    known = liked.join(products.select(PRODUCT), PRODUCT, "left_semi")
+    both = union_all([known, lists.select(CUSTOMER, F.col(LIST)[PRODUCT].alias("listed"))])
+    shuffled = both.repartition(tasks_for(liked.sparkSession, liked.count()), CUSTOMER)
+    return shuffled.sortWithinPartitions(PAIR).mapInArrow(explain, EXPLANATIONS)
+
+
+def _explain_in_block(
+    listed: pa.RecordBatch, rated: pa.RecordBatch, products: pa.Table, model: ModelSettings
+) -> pa.RecordBatch:
+    """`listed` has a row per customer, and `rated` all their ratings, both in the order of ids."""
+    ids, vectors = products[PRODUCT].combine_chunks(), to_matrix(products["features"])
+    sizes = np.diff(find_runs(rated[CUSTOMER])[1], append=len(rated))
+    runs = Runs(sizes, pc.index_in(rated[PRODUCT], ids).to_numpy(), rated["rating"].to_numpy())
+    owner, positions = locate(listed["listed"], ids)
+    place = np.arange(len(owner)) - np.flatnonzero(np.diff(owner, prepend=-1))[owner]
+    offered = np.zeros((len(listed), place.max() + 1), dtype=np.int64)
+    offered[owner, place] = positions
+
+    reasons, (scores, contributions) = np.zeros_like(offered), np.zeros((2, *offered.shape))
+    for alike, at, terms in score_terms(runs, vectors, offered, model):
+        strongest = round_half_away(terms, COMPARED_DECIMALS).argmax(axis=1)
+        reasons[alike] = np.take_along_axis(at, strongest, axis=1)
+        contributions[alike] = np.take_along_axis(terms, strongest[:, None], axis=1)[:, 0]
+        scores[alike] = terms.sum(axis=1)
+    return pa.record_batch(
+        {
+            CUSTOMER: listed[CUSTOMER].take(owner),
+            "rank": (place + 1).astype(np.int32),
+            PRODUCT: ids.take(positions),
+            "score": scores[owner, place],
+            "because_product_id": rated[PRODUCT].take(reasons[owner, place]),
+            "contribution": contributions[owner, place],
+        }
+    )
+
+
+def _by_joins(
+    lists: DataFrame, liked: DataFrame, products: DataFrame, model: ModelSettings
+) -> DataFrame:
+    """For any number of products. A hot customer's ratings are searched in pieces."""
+    entries = list_entries(materialize(lists))
+    spark, gram = liked.sparkSession, gram_matrix(products, model.rank)
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,13 +7,14 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 
 from shelfrank.plans import recommending, training
-from shelfrank.settings import GROUP_ROWS
+from shelfrank.settings import BLOCK_VECTORS, GROUP_ROWS
 from tests.brute_force import latest_ratings, vectors_of
 from tests.support import (
     assert_rows,
     command,
     sample_tables,
     session_settings,
+    stages_of,
     table_rows,
     write_tables,
 )
@@ -94,6 +95,22 @@ def test_explanations(spark, odd_tables, limits):
         assert_rows(found, explanations_by_dense_algebra(odd_tables))
 
 
+def test_explanations_with_hot_customers_and_many_products(spark, odd_tables):
+    with session_settings(spark, {GROUP_ROWS: 40, BLOCK_VECTORS: 45}):
+        found = recommending.explain_recommendations(spark, odd_tables)
+        assert_rows(found, explanations_by_dense_algebra(odd_tables))
+
+
+def test_lists_are_explained_without_shuffling_a_row_per_entry(spark, odd_tables):
+    found, rows = recommending.explain_recommendations(spark, odd_tables), []
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        stages = stages_of(spark, lambda: rows.extend(found.collect()))
+    assert_rows(rows, explanations_by_dense_algebra(odd_tables))
+    n_pairs = len(latest_ratings(table_rows(odd_tables, "reviews")))
+    n_lists = len({row.author_id for row in rows})
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= n_pairs + n_lists
+
+
 def test_an_empty_shop_has_nothing_to_predict_or_explain(spark, empty_tables):
     assert training.cold_start_products(spark, empty_tables).collect() == []
     assert recommending.explain_recommendations(spark, empty_tables).collect() == []
