@@ -9,10 +9,16 @@ import pytest
 from shelfrank.jobs.deliveries import INTERACTIONS, merge_reviews
 from shelfrank.jobs.models import load_model
 from shelfrank.operators.alternation import BroadcastAlternation
-from shelfrank.operators.factorization import fit_model, fit_models, starting_vectors
+from shelfrank.operators.factorization import (
+    fit_and_recommend,
+    fit_model,
+    fit_models,
+    starting_vectors,
+)
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.plans import features
 from shelfrank.plans.catalog import sql_of
+from shelfrank.plans.inputs import read_holdout
 from shelfrank.schemas import REVIEWS, TABLES
 from shelfrank.settings import BUCKET_ROWS, SIEVE_WORDS, TASK_ROWS, ListSettings, ModelSettings
 from shelfrank.sieve import sift
@@ -139,3 +145,17 @@ def test_a_batch_of_bundles_holds_a_bounded_number_of_ratings(spark, tables):
     sizes = [len(bundle.ratings) for bundle in bundles.collect()]
     per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     assert sum(sizes) == N_REVIEWS and max(sizes) * per_batch <= TASK_ROWS.default
+
+
+def test_long_histories_do_not_enlarge_the_batches_of_a_fit(spark, planted_tables, monkeypatch):
+    iterate, sizes = BroadcastAlternation.next_products, []
+
+    def watched(steps, products):
+        sizes.extend(len(bundle.ratings) for bundle in steps.bundles.collect())
+        return iterate(steps, products)
+
+    monkeypatch.setattr(BroadcastAlternation, "next_products", watched)
+    holdout = read_holdout(spark, planted_tables)
+    fit_and_recommend(holdout, BRIEF)
+    per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    assert sum(sizes) == holdout.train.count() and np.mean(sizes) * per_batch <= TASK_ROWS.default
