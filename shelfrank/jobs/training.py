@@ -15,7 +15,7 @@ from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.interactions import RATING_COLUMNS, latest_ratings
 from shelfrank.operators.solving import solved_schema
 from shelfrank.operators.splitting import split_interactions
-from shelfrank.schemas import CUSTOMER, INT, PAIR, PRODUCT, TEXT, schema
+from shelfrank.schemas import CUSTOMER, INT, PRODUCT, TEXT, schema
 from shelfrank.settings import MIN_REVIEWS, ModelSettings
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.store import Store, Table
@@ -35,17 +35,12 @@ def train_model(
 ) -> None:
     """Split the stored `interactions` into `train` and `test`, and fit and save the model."""
     interactions = read_table(spark, stage, "interactions")
-    train, test = split_interactions(interactions, min_reviews)
-
-    def store_split() -> IdDictionaries:
-        ids = IdDictionaries.fit(interactions)
-        replace_table(ids.encode(train), stage, "train")
-        replace_table(ids.encode(test), stage, "test")
-        return ids
-
-    # The fit goes by id, so it need not wait for the indices.
-    ids, model = run_together(
-        spark, store_split, lambda: fit_model(materialize(train.select(*PAIR, "rating")), settings)
+    ids = IdDictionaries.fit(interactions)
+    train, test = split_interactions(interactions, min_reviews, ids.encode)
+    model, _ = run_together(
+        spark,
+        lambda: fit_model(replace_table(train, stage, "train"), settings),
+        lambda: replace_table(test, stage, "test"),
     )
     # The old model is left alone until the fit has succeeded.
     save_model(model, settings, model_folder, ids)

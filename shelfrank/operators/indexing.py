@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
 from shelfrank.operators.groups import number_rows, stack
-from shelfrank.schemas import CUSTOMER, PRODUCT
+from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
 
 # The column that holds the index of each id column.
 INDEX_OF = {CUSTOMER: "user_idx", PRODUCT: "item_idx"}
@@ -69,5 +69,6 @@ class IdDictionaries:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add `user_idx` and `item_idx` to rows whose ids the dictionaries hold."""
-        with_items = rows.join(self.products.select(PRODUCT, "item_idx"), PRODUCT)
-        return with_items.join(self.customers.select(CUSTOMER, "user_idx"), CUSTOMER)
+        with_users = rows.join(self.customers.select(CUSTOMER, "user_idx"), CUSTOMER)
+        encoded = with_users.join(self.products.select(PRODUCT, "item_idx"), PRODUCT)
+        return encoded.select(*PAIR, *rows.drop(*PAIR).columns, "item_idx", "user_idx")

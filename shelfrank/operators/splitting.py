@@ -1,6 +1,7 @@
 """Setting reviews aside so that recommendations can be judged on what the method has not seen."""
 
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -92,15 +93,19 @@ def add_recency(interactions: DataFrame, customers: Groups) -> DataFrame:
 
 
 def split_interactions(
-    interactions: DataFrame, min_reviews: int = MIN_REVIEWS
+    interactions: DataFrame,
+    min_reviews: int = MIN_REVIEWS,
+    encode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> tuple[DataFrame, DataFrame]:
     """The training and test rows of stored interactions, each as a plan of its own.
 
     Only the training rows need everybody's `recency`; the test rows are picked before the shuffle.
+    `encode` adds columns while rows lie by customer, so a join on that id does not move them again.
     """
-    train = Holdout.of_history(per_key(interactions, CUSTOMER, add_recency), min_reviews).train
+    history = per_key(interactions, CUSTOMER, lambda rows, ids: encode(add_recency(rows, ids)))
+    train = Holdout.of_history(history, min_reviews).train
     regular = interactions.where(F.col("user_review_count") >= min_reviews)
-    return train, top_per_group(regular, [CUSTOMER], _newest_first(), 1, "recency")
+    return train, encode(top_per_group(regular, [CUSTOMER], _newest_first(), 1, "recency"))
 
 
 def to_history(reviews: DataFrame, customers: Groups) -> DataFrame:

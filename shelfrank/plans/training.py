@@ -10,6 +10,7 @@ from shelfrank.operators import experiments, splitting
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.indexing import IdDictionaries, both_sides
 from shelfrank.operators.interactions import RATING_COLUMNS, reviewed_pairs
+from shelfrank.partitioning import spread
 from shelfrank.plans.inputs import read_history, read_holdout, run_training
 from shelfrank.plans.sql_parts import statement
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
@@ -87,7 +88,7 @@ def train_model(spark: SparkSession, tables: str) -> DataFrame:
 
     def describe(vectors: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
         counts = train.groupBy(key).agg(F.count("*").alias("n_train"))
-        return vectors.join(dictionary, key).join(counts, key)
+        return spread(vectors, key, vectors.count()).join(dictionary, key).join(counts, key)
 
     customers = describe(model.customers, ids.customers, CUSTOMER)
     products = describe(model.products, ids.products, PRODUCT)

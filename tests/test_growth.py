@@ -8,6 +8,7 @@ import pytest
 
 from shelfrank.jobs.deliveries import INTERACTIONS, merge_reviews
 from shelfrank.jobs.models import load_model
+from shelfrank.jobs.training import train_model
 from shelfrank.operators.alternation import BroadcastAlternation
 from shelfrank.operators.factorization import (
     fit_and_recommend,
@@ -15,6 +16,7 @@ from shelfrank.operators.factorization import (
     fit_models,
     starting_vectors,
 )
+from shelfrank.operators.interactions import build_interactions
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.plans import features
 from shelfrank.plans.catalog import sql_of
@@ -23,7 +25,7 @@ from shelfrank.schemas import REVIEWS, TABLES
 from shelfrank.settings import BUCKET_ROWS, SIEVE_WORDS, TASK_ROWS, ListSettings, ModelSettings
 from shelfrank.sieve import sift
 from shelfrank.sources.store import Store, Table
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_table, replace_table
 from shelfrank.streaming.feeds import replay
 from shelfrank.streaming.model_updates import follow_model
 from tests.brute_force import vectors_of
@@ -159,3 +161,12 @@ def test_long_histories_do_not_enlarge_the_batches_of_a_fit(spark, planted_table
     fit_and_recommend(holdout, BRIEF)
     per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     assert sum(sizes) == holdout.train.count() and np.mean(sizes) * per_batch <= TASK_ROWS.default
+
+
+def test_training_shuffles_its_rows_once_to_split_and_once_to_fit(spark, tables, tmp_path):
+    stage, folder = str(tmp_path / "stage"), str(tmp_path / "model")
+    replace_table(build_interactions(read_table(spark, tables, "reviews")), stage, "interactions")
+    # As in a large shop, the product index is broadcast and the customer index is not.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        stages = stages_of(spark, lambda: train_model(spark, stage, folder, BRIEF))
+    assert [stage.shuffleWriteRecords() for stage in stages].count(N_REVIEWS) == 2
