@@ -11,13 +11,16 @@ from shelfrank.jobs.models import load_model
 from shelfrank.jobs.training import train_model
 from shelfrank.operators.alternation import BroadcastAlternation
 from shelfrank.operators.factorization import (
+    FactorModel,
     fit_and_recommend,
     fit_model,
     fit_models,
+    model_lists,
     starting_vectors,
 )
 from shelfrank.operators.interactions import build_interactions
 from shelfrank.operators.scoring import Ranking, best_products
+from shelfrank.operators.splitting import Holdout
 from shelfrank.plans import features
 from shelfrank.plans.catalog import sql_of
 from shelfrank.plans.inputs import read_holdout
@@ -170,3 +173,15 @@ def test_training_shuffles_its_rows_once_to_split_and_once_to_fit(spark, tables,
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
         stages = stages_of(spark, lambda: train_model(spark, stage, folder, BRIEF))
     assert [stage.shuffleWriteRecords() for stage in stages].count(N_REVIEWS) == 2
+
+
+def test_evaluation_shuffles_only_the_vectors_of_test_customers(spark, tables):
+    holdout = Holdout.of_tables(frame(spark, REVIEWS, []), frame(spark, REVIEWS, DELIVERY))
+    customers = [(f"c{number}", [1.0] * BRIEF.rank) for number in range(N_CUSTOMERS)]
+    products = starting_vectors(read_table(spark, tables, "reviews"), BRIEF)
+    model = FactorModel(frame(spark, TABLES["customer_factors"], customers), products)
+
+    def recommend() -> None:
+        assert len(model_lists(model, holdout).collect()) == len(DELIVERY)
+
+    assert sum(rows_shuffled(spark, recommend)) < N_CUSTOMERS / 4
