@@ -21,7 +21,7 @@ from shelfrank.operators.factorization import (
 from shelfrank.operators.interactions import build_interactions
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.splitting import Holdout
-from shelfrank.plans import features
+from shelfrank.plans import features, loading
 from shelfrank.plans.catalog import sql_of
 from shelfrank.plans.inputs import read_holdout
 from shelfrank.schemas import REVIEWS, TABLES
@@ -185,3 +185,7 @@ def test_evaluation_shuffles_only_the_vectors_of_test_customers(spark, tables):
         assert len(model_lists(model, holdout).collect()) == len(DELIVERY)
 
     assert sum(rows_shuffled(spark, recommend)) < N_CUSTOMERS / 4
+
+
+def test_repeated_reviews_are_counted_in_small_tasks(spark, tables):
+    assert_tasks_stay_small(spark, loading.review_value_audit, tables)
