@@ -38,8 +38,14 @@ def cells_in(cells: Cells, step: slice) -> Cells:
 
 def leading(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """Of values in row order, where each row's `count` highest stand. Ties go to the earlier."""
-    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    return np.lexsort((-values, rows))[place < count]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    sizes = np.diff(starts, append=len(rows))
+    is_filled = np.arange(sizes.max(initial=0)) < sizes[:, None]
+    # Many short sorts are faster than one long one. The padding sorts last.
+    padded = np.full(is_filled.shape, np.nan)
+    padded[is_filled] = -values
+    order = np.argsort(padded, axis=1, kind="stable")[:, :count]
+    return (starts[:, None] + order)[is_filled[:, :count]]
 
 
 def best_matches(

@@ -29,6 +29,7 @@ from shelfrank.operators.scoring import best_products
 from shelfrank.operators.splitting import Holdout
 from shelfrank.schemas import CUSTOMER, DOUBLE, LIST, LONG, PRODUCT, SKIN, TEXT, schema
 from shelfrank.settings import ListSettings, ModelSettings
+from shelfrank.sieve import sift
 from shelfrank.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -110,7 +111,10 @@ class Candidates:
             lambda: _blocks_with_popularity(model.products, holdout.train),
             lambda: _popular_offers(holdout, pool_size),
         )
-        customers = offers.join(model.customers, CUSTOMER)
+        likely, _ = sift(model.customers, [CUSTOMER], holdout.test)
+        tested = holdout.test.select(CUSTOMER, SKIN, F.col(PRODUCT).alias("chosen"))
+        # The offers come last, since they are by far the widest part of a row.
+        customers = tested.join(likely, CUSTOMER).join(offers, is_own_pool()).drop("pool_type")
         if blocks.count == 1:
             return cls(customers, blocks, holdout.seen, pool_size)
         # No task sees all products, so the model's pool has to be found beforehand.
@@ -167,13 +171,10 @@ def _blocks_with_popularity(products: DataFrame, train: DataFrame) -> ProductBlo
 
 
 def _popular_offers(holdout: Holdout, pool_size: int) -> DataFrame:
-    """Per test customer: their skin type, both baselines' `offered` products, and the `chosen`."""
+    """Per `pool_type`, the products that are `offered` by either baseline."""
     pools = store_pools(training_pools(holdout, pool_size))
     overall = pools.where(F.isnull("pool_type")).select("pool.product_id").scalar()
-    offers = pools.select("pool_type", F.array_union("pool.product_id", overall).alias("offered"))
-    return holdout.test.join(offers, is_own_pool()).select(
-        CUSTOMER, SKIN, "offered", F.col(PRODUCT).alias("chosen")
-    )
+    return pools.select("pool_type", F.array_union("pool.product_id", overall).alias("offered"))
 
 
 def _find(batch: pa.RecordBatch, block: pa.RecordBatch, pool_size: int | None) -> _Found:

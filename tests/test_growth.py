@@ -19,6 +19,7 @@ from shelfrank.operators.factorization import (
     starting_vectors,
 )
 from shelfrank.operators.interactions import build_interactions
+from shelfrank.operators.reranking import Candidates
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.splitting import Holdout
 from shelfrank.plans import features, loading
@@ -189,3 +190,17 @@ def test_evaluation_shuffles_only_the_vectors_of_test_customers(spark, tables):
 
 def test_repeated_reviews_are_counted_in_small_tasks(spark, tables):
     assert_tasks_stay_small(spark, loading.review_value_audit, tables)
+
+
+def test_reranking_shuffles_only_the_vectors_of_test_customers(spark):
+    train = frame(spark, TABLES["interactions"], [("other", "P20", 5)])
+    holdout = Holdout.of_tables(train, frame(spark, TABLES["interactions"], DELIVERY))
+    customers = [(f"c{number}", [1.0] * BRIEF.rank) for number in range(N_CUSTOMERS)]
+    products = starting_vectors(train, BRIEF)
+    model = FactorModel(frame(spark, TABLES["customer_factors"], customers), products)
+
+    def recommend() -> None:
+        lists = Candidates.of(holdout, model, 5).best([1.0, 1.0, 1.0], 3)
+        assert len(lists.collect()) == len(DELIVERY)
+
+    assert sum(rows_shuffled(spark, recommend)) < N_CUSTOMERS / 4

@@ -54,6 +54,16 @@ def test_only_strictly_higher_scores_count_however_small_the_lead(left, right):
     assert n_higher.tolist() == (left @ right.T > scores[:, None]).sum(axis=1).tolist()
 
 
+@repeatable
+@given(st.lists(st.lists(st.sampled_from([-np.inf, 0, 1, np.nan]))), st.integers(1, 4))
+def test_leading_values_of_uneven_rows(lists, count):
+    rows = np.repeat(np.arange(len(lists)), np.array([len(own) for own in lists], dtype=int))
+    values = np.array(sum(lists, []), dtype=float)
+    order = np.lexsort((-values, rows))
+    expected = [at for row in range(len(lists)) for at in order[rows == row][:count]]
+    assert matching.leading(rows, values, count).tolist() == expected
+
+
 def test_equal_vectors_tie_wherever_they_stand():
     dice = np.random.default_rng(1)
     left, right = dice.normal(size=(19, 32)), np.tile(dice.normal(size=32), (1_003, 1))
