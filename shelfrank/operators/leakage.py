@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.groups import Groups, per_key, top_per_group
 from shelfrank.operators.lists import entries_by_rank
 from shelfrank.operators.splitting import Holdout, to_history
+from shelfrank.partitioning import spread
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, SKIN
 from shelfrank.settings import MIN_REVIEWS, ListSettings
 from shelfrank.sources.scratch import materialize
@@ -90,7 +91,8 @@ def monthly_backtest(reviews: DataFrame, lists: ListSettings = ListSettings()) -
     n_skipped = F.size(F.array_intersect(F.slice("pool", 1, rank), "had"))
     within_reach = rank.between(1, lists.length + F.size("had"))
     hits = (
-        pooled.withColumn("had", F.collect_list(PRODUCT).over(earlier))
+        spread(pooled, CUSTOMER, events.count())
+        .withColumn("had", F.collect_list(PRODUCT).over(earlier))
         .join(pools, "month")
         .where(within_reach & (rank - n_skipped <= lists.length))
         .groupBy("month")

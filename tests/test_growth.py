@@ -22,7 +22,7 @@ from shelfrank.operators.interactions import build_interactions
 from shelfrank.operators.reranking import Candidates
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.splitting import Holdout
-from shelfrank.plans import features, loading
+from shelfrank.plans import evaluating, features, loading
 from shelfrank.plans.catalog import sql_of
 from shelfrank.plans.inputs import read_holdout
 from shelfrank.schemas import REVIEWS, TABLES
@@ -204,3 +204,7 @@ def test_reranking_shuffles_only_the_vectors_of_test_customers(spark):
         assert len(lists.collect()) == len(DELIVERY)
 
     assert sum(rows_shuffled(spark, recommend)) < N_CUSTOMERS / 4
+
+
+def test_the_backtest_replays_histories_in_small_tasks(spark, tables):
+    assert_tasks_stay_small(spark, evaluating.monthly_backtest, tables)
