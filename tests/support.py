@@ -7,12 +7,13 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -140,10 +141,17 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
         context.removeJobTag(tag)
     inner = context._jsc.sc()
     inner.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
-    numbers = sorted({number for job in jobs for number in job.stageIds})
-    stages = map(inner.statusStore().lastStageAttempt, numbers)
-    return [stage for stage in stages if stage.numCompleteTasks()]
+    records, stages = inner.statusStore(), {}
+    for job in inner.statusTracker().getJobIdsForTag(tag):
+        own = {}
+        for number in context.statusTracker().getJobInfo(job).stageIds:
+            # A long session forgets skipped stages at once.
+            with suppress(Py4JJavaError):
+                own[number] = records.lastStageAttempt(number)
+        own = {no: stage for no, stage in own.items() if stage.status().toString() == "COMPLETE"}
+        assert len(own) >= records.job(job).numCompletedStages(), "a stage that ran is forgotten"
+        stages |= own
+    return [stages[number] for number in sorted(stages)]
 
 
 @contextmanager

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from shelfrank.jobs.deliveries import INTERACTIONS, merge_reviews
+from shelfrank.jobs.followers import skin_type_ranking
 from shelfrank.jobs.models import load_model
 from shelfrank.jobs.training import train_model
 from shelfrank.operators.alternation import BroadcastAlternation
@@ -31,6 +32,7 @@ from shelfrank.sieve import sift
 from shelfrank.sources.store import Store, Table
 from shelfrank.sources.tables import read_table, replace_table
 from shelfrank.streaming.feeds import replay
+from shelfrank.streaming.interactions import follow_reviews
 from shelfrank.streaming.model_updates import follow_model
 from tests.brute_force import vectors_of
 from tests.support import (
@@ -208,3 +210,9 @@ def test_reranking_shuffles_only_the_vectors_of_test_customers(spark):
 
 def test_the_backtest_replays_histories_in_small_tasks(spark, tables):
     assert_tasks_stay_small(spark, evaluating.monthly_backtest, tables)
+
+
+def test_a_streamed_ranking_shuffles_a_batch_only_once(spark, tables):
+    job = partial(follow_reviews, followers=[skin_type_ranking])
+    reviews = read_table(spark, tables, "reviews")
+    assert rows_shuffled(spark, lambda: replay(reviews, job, 1)).count(N_REVIEWS) == 1
