@@ -3,6 +3,7 @@
 import copy
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,10 @@ from shelfrank.sources.scratch import materialize, scratch_folder, scratch_scope
 BUNDLE = "customers array<string>, sizes array<long>, partners array<int>, ratings array<long>"
 # Spark sends a task 10,000 rows at a time whatever they hold, so bundles have to be small.
 RATINGS_PER_BUNDLE = 32
-BUNDLES_PER_STEP = 10_000
+# One long history overfills its bundle, so the work that a task does at once is counted in ratings.
+RATINGS_AT_ONCE = 400_000
+# Vectors are copied several times on their way back to Spark, so they leave in small batches.
+VECTORS_PER_BATCH = 10_000
 CUSTOMER_VECTORS = f"{CUSTOMER} string, features array<double>"
 # A task may send sums for every product, so it should digest this many ratings for each.
 MIN_RATINGS_PER_SUM = 20
@@ -176,10 +180,12 @@ def _bundle(rows: Batches, products: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def _steps(bundles: Batches) -> Iterator[tuple[pa.RecordBatch, Runs]]:
-    """A few bundles at a time, with their ratings."""
+    """Some bundles at a time with their ratings, at most one bundle over `RATINGS_AT_ONCE`."""
     for batch in bundles:
-        for start in range(0, len(batch), BUNDLES_PER_STEP):
-            step = batch.slice(start, BUNDLES_PER_STEP)
+        sizes = batch["ratings"].value_lengths().to_numpy()
+        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // RATINGS_AT_ONCE, prepend=-1))
+        for first, end in pairwise([*firsts, len(batch)]):
+            step = batch.slice(first, end - first)
             yield step, Runs(*(pc.list_flatten(step[name]).to_numpy() for name in Runs._fields))
 
 
@@ -189,7 +195,11 @@ def _customer_vectors(
     for step, runs in _steps(bundles):
         vectors = solve_runs(runs, to_matrix(products["features"]), model)
         customers = pc.list_flatten(step["customers"])
-        yield pa.record_batch({CUSTOMER: customers, "features": to_lists(vectors)})
+        order = np.arange(len(vectors))
+        for some in np.split(order, range(VECTORS_PER_BATCH, len(order), VECTORS_PER_BATCH)):
+            features = to_lists(vectors[some])
+            yield pa.record_batch({CUSTOMER: customers.take(some), "features": features})
+        del vectors
 
 
 def _section_sums(
