@@ -1,13 +1,15 @@
 """The feature job: staged reviews become interactions and product and skin type statistics."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.concurrency import run_together
 from shelfrank.jobs.findings import Findings, store_findings
 from shelfrank.operators import reports, statistics
 from shelfrank.operators.interactions import build_interactions
+from shelfrank.partitioning import tasks_for
 from shelfrank.schemas import SKIN
-from shelfrank.sources.tables import read_table, replace_table
+from shelfrank.settings import BUCKET_ROWS
+from shelfrank.sources.tables import read_table, replace_by_customer, replace_table
 
 
 def build_features(spark: SparkSession, source: str, stage: str) -> Findings:
@@ -31,7 +33,7 @@ def store_features(spark: SparkSession, source: str, stage: str) -> None:
     `source` holds the tables `reviews` and `products`, and may be the same folder as `stage`.
     """
     reviews, products = (read_table(spark, source, name) for name in ("reviews", "products"))
-    interactions = replace_table(build_interactions(reviews), stage, "interactions")
+    interactions = store_interactions(reviews, stage)
 
     def store_product_features() -> None:
         features = statistics.product_features(interactions, products)
@@ -42,3 +44,15 @@ def store_features(spark: SparkSession, source: str, stage: str) -> None:
         replace_table(ranked, stage, "product_skin_stats")
 
     run_together(spark, store_product_features, store_skin_type_stats)
+
+
+def store_interactions(reviews: DataFrame, stage: str) -> DataFrame:
+    """Replace the stage table `interactions` by those of stored `reviews`.
+
+    A large table keeps the division by customer in which it is built, so training need not redo it.
+    """
+    spark, n_rows = reviews.sparkSession, reviews.count()
+    if n_rows <= BUCKET_ROWS.of(spark):
+        return replace_table(build_interactions(reviews), stage, "interactions")
+    n_tasks = tasks_for(spark, n_rows)
+    return replace_by_customer(build_interactions(reviews, n_tasks), stage, "interactions", n_tasks)

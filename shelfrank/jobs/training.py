@@ -19,7 +19,7 @@ from shelfrank.schemas import CUSTOMER, INT, PRODUCT, TEXT, schema
 from shelfrank.settings import MIN_REVIEWS, ModelSettings
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.store import Store, Table
-from shelfrank.sources.tables import read_table, replace_table
+from shelfrank.sources.tables import read_by_customer, replace_table
 
 # The progress of a refresh: version 0 holds its input, and version n the result of iteration n.
 RATINGS = Table("ratings", schema(author_id=TEXT, product_id=TEXT, rating=INT))
@@ -34,9 +34,9 @@ def train_model(
     min_reviews: int = MIN_REVIEWS,
 ) -> None:
     """Split the stored `interactions` into `train` and `test`, and fit and save the model."""
-    interactions = read_table(spark, stage, "interactions")
+    interactions, n_buckets = read_by_customer(spark, stage, "interactions")
     ids = IdDictionaries.fit(interactions)
-    train, test = split_interactions(interactions, min_reviews, ids.encode)
+    train, test = split_interactions(interactions, min_reviews, ids.encode, n_buckets)
     model, _ = run_together(
         spark,
         lambda: fit_model(replace_table(train, stage, "train"), settings),

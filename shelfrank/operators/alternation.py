@@ -93,7 +93,7 @@ class BroadcastAlternation:
         """
         steps, cores = copy.copy(self), self.bundles.sparkSession.sparkContext.defaultParallelism
         steps.model = model
-        steps.n_tasks = min(self.n_tasks, math.ceil(TASKS_PER_CORE * cores / n_models))
+        steps.n_tasks = min(self.n_tasks, cores, math.ceil(TASKS_PER_CORE * cores / n_models))
         return steps
 
     def customers(self, products: DataFrame) -> DataFrame:
@@ -195,7 +195,8 @@ def _customer_vectors(
     for step, runs in _steps(bundles):
         vectors = solve_runs(runs, to_matrix(products["features"]), model)
         customers = pc.list_flatten(step["customers"])
-        order = np.arange(len(vectors))
+        # Equal histories give equal vectors, which take little room when stored side by side.
+        order = np.argsort(vectors[:, 0], kind="stable")
         for some in np.split(order, range(VECTORS_PER_BATCH, len(order), VECTORS_PER_BATCH)):
             features = to_lists(vectors[some])
             yield pa.record_batch({CUSTOMER: customers.take(some), "features": features})

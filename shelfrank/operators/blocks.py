@@ -95,7 +95,9 @@ class ProductBlocks:
         return left.groupBy(tile).cogroup(right.groupBy(tile)).applyInArrow(run, schema)
 
     def _with_seen(self, customers: DataFrame, seen: DataFrame, *block: Column) -> DataFrame:
-        known = seen.select(PAIR).join(self.products.select(PRODUCT), PRODUCT, "left_semi")
+        ids = self.products.select(PRODUCT)
+        ids = F.broadcast(ids) if self.count == 1 else ids
+        known = seen.select(PAIR).join(ids, PRODUCT, "left_semi")
         lists = known.groupBy(CUSTOMER, *block).agg(F.collect_set(PRODUCT).alias("seen"))
         joined = customers.join(lists, lists.drop("seen").columns, "left")
         return joined.withColumn("seen", F.coalesce("seen", F.array()))

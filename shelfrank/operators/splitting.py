@@ -96,13 +96,17 @@ def split_interactions(
     interactions: DataFrame,
     min_reviews: int = MIN_REVIEWS,
     encode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    n_buckets: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The training and test rows of stored interactions, each as a plan of its own.
 
     Only the training rows need everybody's `recency`; the test rows are picked before the shuffle.
     `encode` adds columns while rows lie by customer, so a join on that id does not move them again.
+    Interactions that are read in `n_buckets` by customer stay where they are.
     """
-    history = per_key(interactions, CUSTOMER, lambda rows, ids: encode(add_recency(rows, ids)))
+    history = per_key(
+        interactions, CUSTOMER, lambda rows, ids: encode(add_recency(rows, ids)), n_tasks=n_buckets
+    )
     train = Holdout.of_history(history, min_reviews).train
     regular = interactions.where(F.col("user_review_count") >= min_reviews)
     return train, encode(top_per_group(regular, [CUSTOMER], _newest_first(), 1, "recency"))

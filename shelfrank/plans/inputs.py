@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.concurrency import run_together
+from shelfrank.jobs.features import store_interactions
 from shelfrank.jobs.training import train_model
 from shelfrank.operators.interactions import build_interactions
 from shelfrank.operators.splitting import Holdout, stored_history
 from shelfrank.sources.csv_files import CATALOG_NAME, replace_csv
 from shelfrank.sources.landing import unpack_files
 from shelfrank.sources.scratch import scratch_folder
-from shelfrank.sources.tables import read_table, replace_table
+from shelfrank.sources.tables import read_table
 
 
 def restore_landing(spark: SparkSession, tables: str) -> str:
@@ -41,6 +42,6 @@ def read_holdout(spark: SparkSession, tables: str) -> Holdout:
 def run_training(spark: SparkSession, tables: str) -> tuple[str, str]:
     """Stage the interactions and run the training job. Returns the stage and model folders."""
     stage, model_folder = scratch_folder(spark), scratch_folder(spark)
-    replace_table(build_interactions(read_table(spark, tables, "reviews")), stage, "interactions")
+    store_interactions(read_table(spark, tables, "reviews"), stage)
     train_model(spark, stage, model_folder)
     return stage, model_folder

@@ -1,8 +1,16 @@
 """Named Parquet tables in a folder."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.schemas import TABLES
+from shelfrank.schemas import CUSTOMER, TABLES
+from shelfrank.sources.folders import exists, hadoop_path, read_text, write_text
+
+# Holds the number of buckets of a table that is bucketed by customer. Parquet readers skip it.
+BUCKETS_FILE = "_customer_buckets"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,3 +27,50 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store the table's declared columns in place of its old content, and read them back."""
     rows.select(TABLES[name].names).write.parquet(table_path(folder, name), mode="overwrite")
     return read_table(rows.sparkSession, folder, name)
+
+
+def replace_by_customer(rows: DataFrame, folder: str, name: str, n_buckets: int) -> DataFrame:
+    """`replace_table` in Spark's buckets, for rows that lie in as many tasks by customer."""
+    spark, path = rows.sparkSession, _full_path(rows.sparkSession, folder, name)
+    writer = rows.select(TABLES[name].names).write.bucketBy(n_buckets, CUSTOMER)
+    with _catalog_entry(spark) as entry:
+        writer.saveAsTable(entry, "parquet", "overwrite", path=path)
+    write_text(spark, f"{path}/{BUCKETS_FILE}", str(n_buckets))
+    return read_table(spark, folder, name)
+
+
+def read_by_customer(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, int | None]:
+    """`read_table`, and the number of buckets if it has any.
+
+    Windows, aggregates and joins by customer then need no shuffle of the table.
+    """
+    path = _full_path(spark, folder, name)
+    if not exists(spark, f"{path}/{BUCKETS_FILE}"):
+        return read_table(spark, folder, name), None
+    n_buckets = int(read_text(spark, f"{path}/{BUCKETS_FILE}"))
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_entry(spark) as entry:
+        spark.sql(
+            f"CREATE TABLE {entry} ({TABLES[name].toDDL()}) USING parquet "
+            f"CLUSTERED BY ({CUSTOMER}) INTO {n_buckets} BUCKETS LOCATION '{quoted}'"
+        )
+        return spark.table(entry), n_buckets
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, because Spark knows buckets only through its catalog.
+
+    Dropping the name leaves the files, and any scan of them, as they are.
+    """
+    entry = f"shelfrank_{uuid.uuid4().hex}"
+    try:
+        yield entry
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+
+def _full_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The catalog would look for a relative path in its warehouse."""
+    system, location = hadoop_path(spark, table_path(folder, name))
+    return system.makeQualified(location).toString()

@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -25,9 +26,16 @@ from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.splitting import Holdout
 from shelfrank.plans import evaluating, features, loading
 from shelfrank.plans.catalog import sql_of
-from shelfrank.plans.inputs import read_holdout
+from shelfrank.plans.inputs import read_holdout, run_training
 from shelfrank.schemas import REVIEWS, TABLES
-from shelfrank.settings import BUCKET_ROWS, SIEVE_WORDS, TASK_ROWS, ListSettings, ModelSettings
+from shelfrank.settings import (
+    BUCKET_ROWS,
+    GROUP_ROWS,
+    SIEVE_WORDS,
+    TASK_ROWS,
+    ListSettings,
+    ModelSettings,
+)
 from shelfrank.sieve import sift
 from shelfrank.sources.store import Store, Table
 from shelfrank.sources.tables import read_table, replace_table
@@ -216,3 +224,26 @@ def test_a_streamed_ranking_shuffles_a_batch_only_once(spark, tables):
     job = partial(follow_reviews, followers=[skin_type_ranking])
     reviews = read_table(spark, tables, "reviews")
     assert rows_shuffled(spark, lambda: replay(reviews, job, 1)).count(N_REVIEWS) == 1
+
+
+def test_staged_interactions_are_split_where_they_lie(spark, tables):
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        stages = stages_of(spark, lambda: run_training(spark, tables))
+    # Once to build the interactions, and once to fit.
+    assert [stage.shuffleWriteRecords() for stage in stages].count(N_REVIEWS) == 2
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_bucketed_interactions_give_the_same_split_with_heavy_customers(spark, odd_tables):
+    plain, _ = run_training(spark, odd_tables)
+    with session_settings(spark, AS_IF_LARGE | {BUCKET_ROWS: 10, GROUP_ROWS: 20}):
+        bucketed, _ = run_training(spark, odd_tables)
+    for name in ("interactions", "train", "test"):
+        assert_rows(read_table(spark, bucketed, name), read_table(spark, plain, name).collect())
+
+
+def test_equal_customer_vectors_lie_side_by_side(spark):
+    rows = [(f"c{number}", f"P{number % 5}", 5) for number in range(N_CUSTOMERS)]
+    customers = fit_model(frame(spark, REVIEWS, rows), BRIEF).customers.collect()
+    assert len(customers) == N_CUSTOMERS
+    assert len(list(groupby(customers, lambda row: row.features))) < N_CUSTOMERS / 10
