@@ -1,10 +1,10 @@
 """Checks for faults that loading lets through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import total
-from shelfrank.operators.groups import per_key, stack, union_all
+from shelfrank.operators.groups import Groups, per_key, stack, union_all
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, REVIEWS
 from shelfrank.settings import SKIN_TYPES
 
@@ -33,7 +33,7 @@ def catalog_keys(export: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def review_faults(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One row per kind of fault in stored reviews, with how often it occurs."""
-    repeats = per_key(reviews, CUSTOMER, lambda rows, _: _repeats_per_pair(rows))
+    repeats = per_key(reviews, CUSTOMER, _repeats)
     counts = union_all([_odd_values_per_product(reviews, products), repeats]).drop(*PAIR)
     found = counts.select([total(name).alias(name) for name in counts.columns])
     checks = found.unpivot("n_rows", None, "check_name", "n_found")
@@ -55,6 +55,29 @@ def _odd_values_per_product(reviews: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def _repeats(reviews: DataFrame, customers: Groups) -> DataFrame:
+    """Counts that add up to the repeats. Only partial aggregates keep a hot pair spread out."""
+    return _repeats_per_pair(reviews) if customers.are_hot else _repeats_per_row(reviews)
+
+
+def _repeats_per_row(reviews: DataFrame) -> DataFrame:
+    """Judge each row by those before it in one sort, where every aggregate would hold a hash table.
+
+    Equal rows share a rank. A pair has a conflict if its second version is as new as its first.
+    """
+    others = reviews.select(REVIEWS.names).drop(*PAIR, "review_date").columns
+    newest_first = Window.partitionBy(PAIR).orderBy(F.desc("review_date"), *others)
+    number, version = F.row_number().over(newest_first), F.dense_rank().over(newest_first)
+    is_copy = number > F.rank().over(newest_first)
+    is_same_day = F.lag("review_date").over(newest_first) == F.col("review_date")
+    faults = {
+        "exact_repeat": is_copy,
+        "repeated_pair": number > 1,
+        "same_day_conflict": (version == 2) & ~is_copy & is_same_day,
+    }
+    return reviews.select(*PAIR, *(flag.cast("long").alias(name) for name, flag in faults.items()))
+
+
 def _repeats_per_pair(reviews: DataFrame) -> DataFrame:
     """Fold equal rows into versions, versions into days and days into pairs."""
     versions = reviews.groupBy(REVIEWS.names).count()
