@@ -16,6 +16,7 @@ from shelfrank.operators.indexing import IdDictionaries, index_ids
 from shelfrank.operators.interactions import reviewed_pairs
 from shelfrank.operators.merging import Revision
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT, PRODUCT_ATTRIBUTES, REVIEWS, TABLES
+from shelfrank.settings import BUCKET_ROWS
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Store, Table
 
@@ -23,6 +24,9 @@ INTERACTIONS = Table("interactions", TABLES["interactions"], key=(CUSTOMER,))
 CATALOG = Table("products", TABLES["products"], key=(PRODUCT,))
 CUSTOMER_IDS = Table("customer_ids", TABLES["customer_ids"], append=True)
 PRODUCT_IDS = Table("product_ids", TABLES["product_ids"], append=True)
+# A delivery of this share of the stored rows touches so many of them that picking those out, which
+# shuffles them an extra time, costs more than shuffling all of them once.
+BULK_SHARE = 0.25
 
 
 def merge_reviews(
@@ -39,15 +43,32 @@ def merge_reviews(
 
 
 def write_reviews(store: Store, reviews: DataFrame, followers: Sequence[Follower]) -> Revision:
-    """The writes of `merge_reviews`. Only the buckets of its customers are read."""
+    """The writes of `merge_reviews`."""
+    revision = _merge_in_bulk(store, reviews) or _merge_by_lookup(store, reviews)
+    run_together(store.spark, *(partial(follow, store, revision) for follow in followers))
+    return revision
+
+
+def _merge_in_bulk(store: Store, reviews: DataFrame) -> Revision | None:
+    """Shuffle the delivery together with all stored rows, if it is large enough for that to pay."""
+    if store.is_empty or (n_delivered := reviews.count()) <= BUCKET_ROWS.of(store.spark):
+        return None
+    versions = store.versions(INTERACTIONS)
+    n_stored = versions.count()
+    if not 0 < n_stored * BULK_SHARE <= n_delivered:
+        return None
+    revise = partial(merging.revise_interactions, versions, reviews)
+    return Revision(*store.write_revised(INTERACTIONS, revise, n_stored + n_delivered))
+
+
+def _merge_by_lookup(store: Store, reviews: DataFrame) -> Revision:
+    """Only the buckets of the delivery's customers are read."""
     before = store.lookup(INTERACTIONS, reviews)
     if not store.is_empty:
         before = materialize(before)
     n_rows = before.select(CUSTOMER).union(reviews.select(CUSTOMER)).count()
     merge = partial(merging.merge_interactions, before, reviews)
-    revision = Revision(before, store.write_shuffled(INTERACTIONS, merge, n_rows))
-    run_together(store.spark, *(partial(follow, store, revision) for follow in followers))
-    return revision
+    return Revision(before, store.write_shuffled(INTERACTIONS, merge, n_rows))
 
 
 def upsert_catalog(store: Store, export: DataFrame) -> DataFrame:

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.measures import round_statistic
-from shelfrank.operators.groups import best_per_group, union_all
-from shelfrank.operators.interactions import build_interactions
-from shelfrank.schemas import PRODUCT, REVIEWS
+from shelfrank.operators.groups import Groups, best_per_group, per_key, stack, union_all
+from shelfrank.operators.interactions import (
+    add_customer_features,
+    build_interactions,
+    latest_reviews,
+)
+from shelfrank.schemas import CUSTOMER, PRODUCT, REVIEWS
 
 
 @dataclass(frozen=True)
@@ -31,6 +35,26 @@ def merge_interactions(
     return build_interactions(reviews, n_tasks)
 
 
+def revise_interactions(versions: DataFrame, delivered: DataFrame, n_tasks: int) -> DataFrame:
+    """Both sides of the `Revision` that a delivery makes, told apart by `side`, in one shuffle.
+
+    `versions` are stored interactions of any customers, each of whose last `part` is in force.
+    """
+
+    def step(rows: DataFrame, customers: Groups) -> DataFrame:
+        is_new = F.isnull("part")
+        marked = customers.add_totals(rows, last_part=F.max("part"), is_touched=F.max(is_new))
+        own = marked.where(F.col("is_touched") & (is_new | (F.col("part") == F.col("last_part"))))
+        # Spark shares the shuffle only if both sides need the same columns, so features are redone.
+        sides = {"before": own.where(~is_new), "after": latest_reviews(own)}
+        reviews = {side: kept.select(REVIEWS.names) for side, kept in sides.items()}
+        featured = {side: add_customer_features(kept, customers) for side, kept in reviews.items()}
+        return stack("side", featured)
+
+    rows = union_all([versions.select(*REVIEWS.names, "part"), delivered.select(REVIEWS.names)])
+    return per_key(rows, CUSTOMER, step, n_tasks=n_tasks)
+
+
 def outcomes(before: DataFrame, after: DataFrame, key: list[str], compared: list[str]) -> DataFrame:
     """For each `key` of `after`: whether its row was 'inserted', 'updated' or 'unchanged'."""
     old = before.select(*key, F.struct(compared).alias("old"))

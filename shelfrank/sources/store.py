@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from shelfrank.partitioning import forget_partitioning, tasks_for
 from shelfrank.settings import BUCKET_ROWS
 from shelfrank.sieve import sift
-from shelfrank.sources.folders import child_names, exists, publish_text, read_text, size_of
+from shelfrank.sources.folders import child_names, exists, move, publish_text, read_text, size_of
 from shelfrank.sources.scratch import materialize
 
 # A table with more folders than this has its newer ones folded together.
@@ -52,6 +52,10 @@ class Table:
     def upserts(self) -> bool:
         return bool(self.key) and not self.append
 
+    @property
+    def typed_columns(self) -> list[Column]:
+        return [F.col(column.name).cast(column.dataType) for column in self.schema]
+
     def bucket(self, n_buckets: int, layout: str = BUCKETED) -> Column:
         """The column `bucket`: where among `n_buckets` the rows of a key lie."""
         typed = [F.col(name).cast(self.schema[name].dataType) for name in self.key]
@@ -112,6 +116,14 @@ class Store:
         likely, _ = sift(rows, key, keys)
         return likely.join(holders, holders.columns).select(table.schema.names)
 
+    def versions(self, table: Table) -> DataFrame:
+        """Every stored row that has a key, with the number of its `part`, and without a shuffle.
+
+        Replaced rows are among them: only those of a key's last part are in force.
+        """
+        rows, _ = self._numbered(table, [[part] for part in self._parts(table)] or [[]])
+        return rows.dropna(subset=table.key)
+
     @contextmanager
     def transaction(self, batch: int | None = None) -> Iterator[None]:
         """Commit the writes of a block as one new version, or none of them if the block fails."""
@@ -137,11 +149,30 @@ class Store:
         `build` is told into how many tasks to shuffle, or None if that does not matter. The number
         is a multiple of that of the buckets, so each task's rows belong in a single one.
         """
-        n_buckets, n_tasks = self._bucket_count(expected_rows), None
-        if n_buckets > 1:
-            n_tasks = n_buckets * math.ceil(tasks_for(self.spark, expected_rows) / n_buckets)
+        n_tasks = self._task_count(expected_rows) if self._bucket_count(expected_rows) > 1 else None
         return self._write(table, build(n_tasks), expected_rows, AS_SHUFFLED)
 
+    def write_revised(
+        self, table: Table, build: Callable[[int], DataFrame], expected_rows: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """`write_shuffled` for many rows, whose shuffle also yields the rows that they replace.
+
+        `build` marks the two by `side`, as 'after' and 'before'. One job writes both, and scans of
+        the rows before and after are returned. The former stay behind among the `unused_folders`.
+        """
+        self._check_unwritten(table)
+        both, n_buckets = self._new_part(table), self._bucket_count(expected_rows)
+        rows = build(self._task_count(expected_rows)).select("side", *table.typed_columns)
+        bucketed = rows.select("*", table.bucket(n_buckets, AS_SHUFFLED))
+        in_order = bucketed.sortWithinPartitions("side", "bucket", *table.key)
+        in_order.write.partitionBy("side", "bucket").parquet(self._part_path(both))
+
+        before, after = f"{both}/side=before", f"{both}{AS_SHUFFLED}{n_buckets}"
+        move(self.spark, self._part_path(f"{both}/side=after"), self._part_path(after))
+        self._written[table] = after
+        replaced = [before] if exists(self.spark, self._part_path(before)) else []
+        return self._scan(table, replaced), self._scan(table, [after])
+
     def unused_folders(self) -> list[str]:
         """The data folders that only older versions or stopped transactions refer to."""
         present = {
@@ -178,17 +209,26 @@ class Store:
         return [*parts[:first], self._write_part(table, folded, n_rows, BUCKETED)]
 
     def _write(self, table: Table, rows: DataFrame, expected_rows: int, layout: str) -> DataFrame:
-        if self._written is None or table in self._written:
-            raise RuntimeError(f"{table.name} must be written in a transaction, and only once")
+        self._check_unwritten(table)
         self._written[table] = self._write_part(table, rows, expected_rows, layout)
         return self._scan(table, [self._written[table]])
 
+    def _check_unwritten(self, table: Table) -> None:
+        if self._written is None or table in self._written:
+            raise RuntimeError(f"{table.name} must be written in a transaction, and only once")
+
+    def _new_part(self, table: Table) -> str:
+        return f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _task_count(self, expected_rows: int) -> int:
+        n_buckets = self._bucket_count(expected_rows)
+        return n_buckets * math.ceil(tasks_for(self.spark, expected_rows) / n_buckets)
+
     def _bucket_count(self, expected_rows: int) -> int:
         return math.ceil(expected_rows / BUCKET_ROWS.of(self.spark))
 
     def _write_part(self, table: Table, rows: DataFrame, expected_rows: int, layout: str) -> str:
-        part = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        typed = rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
+        part, typed = self._new_part(table), rows.select(table.typed_columns)
         n_buckets = self._bucket_count(expected_rows)
         if not table.key or n_buckets < 2:
             typed.write.parquet(self._part_path(part))
