explain_recommendations: solve, rank and explain after one shuffle

Symptom: Explaining the lists for 4 million reviews (0.04 GB) shuffled 729 MB.
Evidence: Spark forgets the partitioning after each Python step, so the ratings went by customer three times (87, 80 and, with the lists, 197 MB) and the customer vectors once more (262 MB).
Fix: Shuffle the ratings by customer once, and run fold_in, best_products and the explanation one after another in the worker that holds them. Product vectors and ids are broadcast only after a count shows that they fit one block; larger catalogs keep the joins.
Effect: at 1 GB of input CPU 1880 -> 1228 s, shuffle 7.46 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 0.82 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8395 -> 5685 s, shuffle 48.94 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 10.78 -> 4.91 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1463 -> 1036 s, shuffle 6.13 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 0.69 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.least_squares import Runs, rating_sums, solve_runs, solve_sums, sums_width
 from shelfrank.functions.vectors import find_runs, to_lists, to_matrix, whole_runs
+from shelfrank.operators.histories import Histories
 from shelfrank.operators.solving import solve_side, solved_schema
 from shelfrank.partitioning import task_count, tasks_for
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
@@ -129,11 +130,15 @@ def alternation(
 
 
 def solve_customers(
-    ratings: DataFrame, products: DataFrame, model: ModelSettings, n_tasks: int | None = None
-) -> DataFrame:
+    ratings: DataFrame | Histories,
+    products: DataFrame,
+    model: ModelSettings,
+    n_tasks: int | None = None,
+) -> DataFrame | Histories:
     """Half an iteration on its own. Ratings of products without a vector play no part.
 
-    With `n_tasks`, the vectors lie as if they had been shuffled into that many by customer.
+    With `n_tasks`, the vectors lie as if they had been shuffled into that many by customer. Given
+    the `histories_in_block` of these products, solving becomes their next step.
     """
     if not fit_one_block(products):
         solved = JoinedAlternation(ratings, model).customers(products)
@@ -143,6 +148,8 @@ def solve_customers(
     def run(rows: Batches) -> Iterator[pa.RecordBatch]:
         return _customer_vectors(_bundle(rows, shared.value), shared.value, model)
 
+    if isinstance(ratings, Histories):
+        return ratings.then(lambda rows, _: run([rows]))
     known = ratings.join(products.select(PRODUCT), PRODUCT, "left_semi")
     n_tasks = n_tasks or tasks_for(ratings.sparkSession, ratings.count())
     return _by_customer(known, n_tasks).mapInArrow(run, CUSTOMER_VECTORS)
@@ -159,6 +166,16 @@ def share_vectors(products: DataFrame) -> Broadcast:
     return products.sparkSession.sparkContext.broadcast(block)
 
 
+def histories_in_block(ratings: DataFrame, products: DataFrame) -> Histories:
+    """Each named customer's stored `ratings` of `products` that `fit_one_block`.
+
+    No customer is hot here, as none has more rows than there are products.
+    """
+    ids = F.broadcast(products.select(PRODUCT))
+    known = ratings.dropna(subset=CUSTOMER).join(ids, PRODUCT, "left_semi")
+    return Histories(_by_customer(known, tasks_for(ratings.sparkSession, ratings.count())))
+
+
 def _by_customer(ratings: DataFrame, n_tasks: int) -> DataFrame:
     rows = ratings.select(*PAIR, F.col("rating").cast("long"))
     return rows.repartition(n_tasks, CUSTOMER).sortWithinPartitions(PAIR)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.operators.histories import Histories, with_seen
 from shelfrank.partitioning import task_count
 from shelfrank.schemas import CUSTOMER, PAIR, PRODUCT
 from shelfrank.settings import BLOCK_VECTORS
@@ -37,17 +38,21 @@ class ProductBlocks:
 
     def meet(
         self,
-        customers: DataFrame,
+        customers: DataFrame | Histories,
         kernel: Kernel,
         schema: StructType,
-        seen: DataFrame | None = None,
+        seen: DataFrame | Histories | None = None,
         spread_by: Sequence[str] = (CUSTOMER,),
-    ) -> DataFrame:
+    ) -> DataFrame | Histories:
         """Run `kernel` over all rows of `customers`, whose key is `spread_by`, for every block.
 
         If `seen` pairs are given, each customer comes with a column `seen` that lists those of
         their products that are in the block. That bounds the list by the size of the block.
+
+        Customers who come from `Histories` stay in their tasks, with `kernel` as the next step.
         """
+        if isinstance(customers, Histories):
+            return self._in_place(customers, kernel, seen)
         if self.count == 1:
             spread = customers.repartition(task_count(self.spark), *spread_by)
             return self._by_broadcast(spread, kernel, schema, seen)
@@ -57,15 +62,26 @@ class ProductBlocks:
         sharded = customers.withColumn("shard", _bucket(spread_by, n_shards))
         return self._by_tiles(sharded, n_shards, kernel, schema, seen)
 
-    def _by_broadcast(
-        self, customers: DataFrame, kernel: Kernel, schema: StructType, seen: DataFrame | None
-    ) -> DataFrame:
+    def _with_block(self, kernel: Kernel) -> Callable[[Batches], Batches]:
         shared = self.spark.sparkContext.broadcast(_one_batch(self.products.toArrow(), self.order))
 
         def run(batches: Batches) -> Iterator[pa.RecordBatch]:
             for block in shared.value:
                 yield from kernel(batches, block)
 
+        return run
+
+    def _in_place(self, customers: Histories, kernel: Kernel, seen: Histories) -> Histories:
+        is_own = isinstance(seen, Histories) and seen.ratings is customers.ratings
+        if self.count > 1 or not is_own:
+            raise ValueError("histories need products in one block, and themselves as seen pairs")
+        run = self._with_block(kernel)
+        return customers.then(lambda some, rated: run([with_seen(some.sort_by(CUSTOMER), rated)]))
+
+    def _by_broadcast(
+        self, customers: DataFrame, kernel: Kernel, schema: StructType, seen: DataFrame | None
+    ) -> DataFrame:
+        run = self._with_block(kernel)
         if seen is not None:
             customers = self._with_seen(customers, seen)
         return customers.sortWithinPartitions(CUSTOMER).mapInArrow(run, schema)

@@ -24,13 +24,13 @@ from shelfrank.functions.least_squares import (
 )
 from shelfrank.functions.matching import round_half_away
 from shelfrank.functions.vectors import find_runs, locate, to_matrix, whole_runs
-from shelfrank.operators.alternation import fit_one_block, share_vectors
+from shelfrank.operators.alternation import fit_one_block, histories_in_block, share_vectors
 from shelfrank.operators.factorization import fold_in
-from shelfrank.operators.groups import Groups, best_per_group, per_key, union_all
+from shelfrank.operators.groups import Groups, best_per_group, per_key
+from shelfrank.operators.histories import Histories, liked_only
 from shelfrank.operators.lists import list_entries
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.solving import gram_matrix, partial_sums, sums_matrix, total_sums
-from shelfrank.partitioning import tasks_for
 from shelfrank.schemas import CUSTOMER, DOUBLE, INT, LIST, PAIR, PRODUCT, TEXT, schema
 from shelfrank.settings import GROUP_ROWS, ListSettings, ModelSettings
 from shelfrank.sources.scratch import materialize
@@ -59,31 +59,28 @@ def explained_lists(
     `ratings` is a stored table with one row per pair.
     """
     rounded = Ranking(partial(round_half_away, decimals=COMPARED_DECIMALS))
-    customers = fold_in(ratings, products, model)
-    found = best_products(customers, products, lists, ratings, rounded)
+    is_one_block = fit_one_block(products)
+    rated = histories_in_block(ratings, products) if is_one_block else ratings
+    customers = fold_in(rated, products, model)
+    found = best_products(customers, products, lists, rated, rounded)
+    if is_one_block:
+        return _by_broadcast(found, products, model)
     liked = ratings.where(F.col("rating") > 0).select(CUSTOMER, PRODUCT, "rating")
-    explain = _by_broadcast if fit_one_block(products) else _by_joins
-    return explain(found, liked, products, model)
+    return _by_joins(found, liked, products, model)
 
 
-def _by_broadcast(
-    lists: DataFrame, liked: DataFrame, products: DataFrame, model: ModelSettings
-) -> DataFrame:
-    """Only ids are shuffled. No customer is hot, as none has more rows than there are products."""
+def _by_broadcast(lists: Histories, products: DataFrame, model: ModelSettings) -> DataFrame:
+    """A list is explained in the task that made it, so neither it nor its vector is shuffled."""
     shared = share_vectors(products)
 
-    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_runs(batches, CUSTOMER):
-            listed = batch.select([CUSTOMER, "listed"]).drop_null()
-            rated = batch.select([*PAIR, "rating"]).drop_null()
-            if len(listed):
-                rated = rated.filter(pc.is_in(rated[CUSTOMER], listed[CUSTOMER]))
-                yield _explain_in_block(listed, rated, shared.value, model)
-
-    known = liked.join(products.select(PRODUCT), PRODUCT, "left_semi")
-    both = union_all([known, lists.select(CUSTOMER, F.col(LIST)[PRODUCT].alias("listed"))])
-    shuffled = both.repartition(tasks_for(liked.sparkSession, liked.count()), CUSTOMER)
-    return shuffled.sortWithinPartitions(PAIR).mapInArrow(explain, EXPLANATIONS)
+    def explain(found: pa.RecordBatch, rated: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        entries = found[LIST]
+        offered = pa.ListArray.from_arrays(entries.offsets, entries.values.field(PRODUCT))
+        listed = pa.record_batch({CUSTOMER: found[CUSTOMER], "listed": offered}).sort_by(CUSTOMER)
+        liked = liked_only(rated.filter(pc.is_in(rated[CUSTOMER], listed[CUSTOMER])))
+        yield _explain_in_block(listed, liked, shared.value, model)
+
+    return lists.then(explain).result(EXPLANATIONS)
 
 
 def _explain_in_block(

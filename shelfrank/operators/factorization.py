@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import run_together
 from shelfrank.operators.alternation import alternation, solve_customers
+from shelfrank.operators.histories import Histories, liked_only
 from shelfrank.operators.indexing import IdDictionaries
 from shelfrank.operators.scoring import Ranking, best_products
 from shelfrank.operators.splitting import Holdout
@@ -73,14 +74,21 @@ def fit_models(train: DataFrame, grid: list[ModelSettings]) -> list[FactorModel]
 
 
 def fold_in(
-    ratings: DataFrame, products: DataFrame, settings: ModelSettings, n_tasks: int | None = None
-) -> DataFrame:
+    ratings: DataFrame | Histories,
+    products: DataFrame,
+    settings: ModelSettings,
+    n_tasks: int | None = None,
+) -> DataFrame | Histories:
     """Double-precision vectors for the customers of stored `ratings`, keeping `products` fixed.
 
     Only positive ratings of products with a vector count; a customer without any gets no row.
-    `n_tasks` is as in `solve_customers`.
+    `Histories` and `n_tasks` are as in `solve_customers`.
     """
-    return solve_customers(ratings.where(F.col("rating") > 0), products, settings, n_tasks)
+    if isinstance(ratings, Histories):
+        liked = ratings.then(lambda rows, _: [liked_only(rows)])
+    else:
+        liked = ratings.where(F.col("rating") > 0)
+    return solve_customers(liked, products, settings, n_tasks)
 
 
 def model_lists(

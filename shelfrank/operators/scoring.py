@@ -17,6 +17,7 @@ from shelfrank.functions.matching import best_matches, own_standing
 from shelfrank.functions.vectors import locate, to_matrix, to_struct_lists
 from shelfrank.operators.blocks import Batches, ProductBlocks
 from shelfrank.operators.groups import top_per_group
+from shelfrank.operators.histories import Histories
 from shelfrank.schemas import (
     BOOLEAN,
     CUSTOMER,
@@ -46,13 +47,16 @@ class Ranking:
 
 
 def best_products(
-    customers: DataFrame,
+    customers: DataFrame | Histories,
     products: DataFrame,
     lists: ListSettings,
-    seen: DataFrame | None = None,
+    seen: DataFrame | Histories | None = None,
     ranking: Ranking = Ranking(),
-) -> DataFrame:
-    """Each customer's list: their best `pool_size` products, less the `seen`, cut to `length`."""
+) -> DataFrame | Histories:
+    """Each customer's list: their best `pool_size` products, less the `seen`, cut to `length`.
+
+    For customers who are folded in from the `Histories` given as `seen`, this is the next step.
+    """
     tie = F.col(ranking.ties).alias("tie")
     blocks = ProductBlocks(products.select(PRODUCT, "features", tie), order="tie")
     find_lists = _lists_from_one_block if blocks.count == 1 else _lists_from_many_blocks
@@ -74,12 +78,12 @@ def _pools(
 
 
 def _lists_from_one_block(
-    customers: DataFrame,
+    customers: DataFrame | Histories,
     blocks: ProductBlocks,
     lists: ListSettings,
-    seen: DataFrame | None,
+    seen: DataFrame | Histories | None,
     ranking: Ranking,
-) -> DataFrame:
+) -> DataFrame | Histories:
     """A customer who has seen little needs only the head of their pool, which is cheaper to rank.
 
     Such a list is final if all of it beats the head's last score, which may tie with one left out.

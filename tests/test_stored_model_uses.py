@@ -12,6 +12,7 @@ from tests.brute_force import latest_ratings, vectors_of
 from tests.support import (
     assert_rows,
     command,
+    day,
     sample_tables,
     session_settings,
     stages_of,
@@ -111,6 +112,34 @@ def test_lists_are_explained_without_shuffling_a_row_per_entry(spark, odd_tables
     assert max(stage.shuffleWriteRecords() for stage in stages) <= n_pairs + n_lists
 
 
+def test_lists_are_made_and_explained_after_one_shuffle_of_the_ratings(spark, odd_tables):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stages = stages_of(spark, recommending.explain_recommendations(spark, odd_tables).collect)
+    shuffled = [stage.shuffleWriteRecords() for stage in stages if stage.shuffleWriteRecords()]
+    assert len(shuffled) == 1
+    assert shuffled[0] <= len(latest_ratings(table_rows(odd_tables, "reviews")))
+
+
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_incomplete_and_repeated_reviews_are_seen_but_explain_nothing(spark, tmp_path, batch_rows):
+    # Reviews made up for the test, some of them deliberately without an id, rating or date.
+    today, vectors = day("2024-01-05"), np.random.default_rng(0).normal(size=(4, 32))
+    factors = [(f"P{no}", vector.tolist()) for no, vector in enumerate(vectors)]
+    whole = [("a", "P0", 5, None, today), ("", "P1", 3, None, today), ("b", "P9", 5, None, today)]
+    whole += [("has all", product, 4, None, today) for product, _ in factors]
+    unrated = [("a", "P1", None, None, today), ("a", "P2", 5), ("c", "P0", None, None, today)]
+    nameless = [(None, "P0", 5, None, today), ("a", None, 5, None, today)]
+    odd = 2 * (whole + unrated + nameless)
+    plain = whole + [(*review[:2], 0, None, today) for review in unrated]
+    given = write_tables(tmp_path / "odd", reviews=odd, product_factors=factors)
+    alike = write_tables(tmp_path / "plain", reviews=plain, product_factors=factors)
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = recommending.explain_recommendations(spark, given).collect()
+    assert Counter(row.author_id for row in found) == {"a": 1, "": 3}
+    assert_rows(found, explanations_by_dense_algebra(alike))
+
+
 def test_an_empty_shop_has_nothing_to_predict_or_explain(spark, empty_tables):
     assert training.cold_start_products(spark, empty_tables).collect() == []
     assert recommending.explain_recommendations(spark, empty_tables).collect() == []
